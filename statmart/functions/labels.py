@@ -76,8 +76,15 @@ def _grouped(number: str) -> str:
 
 
 def _formatted(number: str, places: int, pattern: str) -> str:
-    # format_number reads the exact binary value but sends ties to the even digit, so ties are rounded
-    # beforehand. A double is a tie exactly when doubling it once per place, and once more, makes it odd.
     size = f"abs(double({number}))"
+    # format_number rounds by the exact binary value but sends ties to the even digit, so ties are rounded
+    # beforehand. A double is a tie exactly when doubling it once per place, and once more, makes it odd.
     untied = f"if({size} * {2 ** (places + 1)} % 2 = 1, round({size}, {places}), {size})"
-    return f"concat(if(({number}) < 0, '-', ''), format_number({untied}, '{pattern}'))"
+    # It also stops at 17 digits, so a long number is rebuilt as a decimal from its exact binary parts.
+    high = f"CAST(bigint({size} / {2**56}) AS decimal(17, 0)) * {2**56}BD"
+    spelled_out = f"CAST({high} + bigint({size} % {2**56}) AS decimal(34, 0)) + CAST({size} % 1 AS decimal(4, {places}))"
+    digits = (
+        f"if({size} >= 1e12 AND {size} < 1e33,"
+        f" format_number({spelled_out}, '{pattern}'), format_number({untied}, '{pattern}'))"
+    )
+    return f"concat(if(({number}) < 0, '-', ''), {digits})"

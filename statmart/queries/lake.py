@@ -1,11 +1,9 @@
 """Queries over the monthly deliveries: the lake, the archive, and what changed between deliveries."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from statmart.functions.times import date_stamp
-from statmart.operators.cleaning import MIGRATION_COLUMNS, clean_migration
+from statmart.operators.cleaning import MIGRATION_COLUMNS
 from statmart.operators.deliveries import delivery_changes
 from statmart.plans import snapshots
 from statmart.queries.inputs import new_lake, new_warehouse
@@ -16,7 +14,7 @@ from statmart.sources.folders import scratch_folder
 
 def land_lake_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the deliveries in the raw zone, the latest one per date, and read the zone back."""
-    raw = new_lake(spark).land(_deliveries(spark, data_dir), "migration", "snapshots")
+    raw = snapshots.land_snapshots(new_lake(spark), _deliveries(spark, data_dir))
     stamp = date_stamp("snapshot_date").alias("date_stamp")
     return raw.read().select("line_no", "snapshot_date", stamp, *MIGRATION_COLUMNS)
 
@@ -24,8 +22,8 @@ def land_lake_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_processed_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every date of the raw zone into the processed zone, and read that back."""
     lake = new_lake(spark)
-    raw = lake.land(_deliveries(spark, data_dir), "migration", "snapshots")
-    processed = lake.process(raw, partial(clean_migration, span=None)).read()
+    raw = snapshots.land_snapshots(lake, _deliveries(spark, data_dir))
+    processed = snapshots.process_snapshots(lake, raw).read()
     return processed.selectExpr("line_no", "snapshot_date", "country_name AS country", "year", "arrivals AS estimate")
 
 
