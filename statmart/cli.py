@@ -11,8 +11,8 @@ from datetime import datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from statmart.errors import InputError
 from statmart.operators.responses import run_summary
-from statmart.operators.shaping import InputError
 from statmart.plans.dashboard import REPORT_KEYS, Dashboard
 from statmart.plans.ingest import Ingest
 from statmart.plans.load import WarehouseLoad, region_lookup

@@ -11,8 +11,13 @@ class YearSpan(NamedTuple):
 
     @property
     def years(self) -> range:
+        """Every year of the span."""
         return range(self.first, self.last + 1)
 
+    def covers(self, column: str) -> str:
+        """The SQL condition that the year in a column lies in the span."""
+        return f"{column} BETWEEN {self.first} AND {self.last}"
+
 
 CALENDAR = YearSpan(2013, 2026)
 DASHBOARD_YEARS = YearSpan(2013, 2023)

@@ -1 +1 @@
-"""Column expressions built from Spark's own functions; none of them leaves the JVM."""
+"""Expressions built from Spark's own functions; none of them leaves the JVM."""

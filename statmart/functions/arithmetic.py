@@ -1,4 +1,7 @@
-"""Percentages, rounding and scales. An undefined result is null, never an error or an infinity."""
+"""Percentages, rounding and scales of columns or numeric SQL expressions.
+
+An undefined result is null, never an error or an infinity.
+"""
 
 from collections.abc import Sequence
 
@@ -8,45 +11,40 @@ from pyspark.sql import functions as F
 from statmart.domain import COLOUR_CUTS
 
 
-def percent(part: Column | str, whole: Column | str) -> Column:
+def percent(part: str, whole: str) -> Column:
     """``part`` as a percentage of ``whole``; null if that is 0."""
-    return F.try_divide(part, whole) * 100
+    return F.expr(f"try_divide({part}, {whole}) * 100")
 
 
-def percent_change(old: Column | str, new: Column | str) -> Column:
+def percent_change(old: str, new: str) -> Column:
     """The change from ``old`` to ``new`` in percent; null if ``old`` is 0."""
-    return percent(_column(new).cast("double") - _column(old), old)
+    return percent(f"double({new}) - ({old})", old)
 
 
-def rounded_mean(total: Column | str, count: Column | str) -> Column:
+def rounded_mean(total: str, count: str) -> Column:
     """An integer total over a positive count, rounded with halves upward: 2.5 is 3 and -2.5 is -2."""
-    doubled = _column(total).cast("decimal(20,0)") * 2 + _column(count)
-    divisor = _column(count) * 2
-    return F.call_function("div", doubled - F.pmod(doubled, divisor), divisor)
+    remainder = f"({total}) % ({count}) * 2"
+    return F.expr(f"({total}) DIV ({count}) + int({remainder} >= ({count})) - int({remainder} < -({count}))")
 
 
-def rounded_quotient(dividend: Column, divisor: Column, precision: int, scale: int) -> Column:
+def rounded_quotient(dividend: str, divisor: str, precision: int, scale: int) -> Column:
     """The exact quotient of two decimals, rounded once with halves away from zero.
 
     Plain decimal division rounds to a scale of its own first, which can move a quotient onto a tie.
     The result is null unless the divisor is positive and the quotient fits ``decimal(precision, scale)``.
     """
-    in_range = (divisor > 0) & (F.abs(dividend) < divisor.cast("double") * 10 ** (precision - scale + 1))
-    units = F.call_function("div", F.abs(dividend) * (2 * 10**scale) + divisor, divisor * 2)
-    signed = (units * F.signum(dividend).cast("int")).cast("decimal(19,0)")
-    return F.when(in_range, (signed / 10**scale).try_cast(f"decimal({precision},{scale})"))
+    in_range = f"({divisor}) > 0 AND abs({dividend}) < double({divisor}) * 1e{precision - scale + 1}"
+    units = f"(abs({dividend}) * {2 * 10**scale} + ({divisor})) DIV (({divisor}) * 2)"
+    signed = f"CAST({units} * int(signum({dividend})) AS decimal(19, 0))"
+    return F.expr(f"if({in_range}, try_cast({signed} / {10**scale} AS decimal({precision}, {scale})), NULL)")
 
 
-def threshold_class(value: Column | str, cuts: Sequence[float] = COLOUR_CUTS) -> Column:
+def threshold_class(value: str, cuts: Sequence[float] = COLOUR_CUTS) -> Column:
     """How many of the cut points lie at or below the value; null stays null."""
-    value = _column(value)
-    return sum(((value >= cut).cast("int") for cut in cuts), F.lit(0))
+    return F.expr(" + ".join(f"int(({value}) >= {cut})" for cut in cuts))
 
 
-def rescale(value: Column, domain: tuple[float, float], target: tuple[float, float]) -> Column:
+def rescale(value: str, domain: tuple[float, float], target: tuple[float, float]) -> Column:
     """The linear map of ``domain`` onto ``target``, without clamping."""
-    return target[0] + (target[1] - target[0]) * (value - domain[0]) / (domain[1] - domain[0])
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+    (low, high), (start, end) = domain, target
+    return F.expr(f"{start}D + {end - start}D * (({value}) - ({low}D)) / {high - low}D")

@@ -1,4 +1,4 @@
-"""Reading text cells as labels and numbers.
+"""Reading text cells, given by their column's name, as labels and numbers.
 
 Published statistics carry footnote marks, padding and placeholders, so there are two ways to read a
 number. A *leading* number is whatever the cell starts with (``'42*'`` is 42, ``'1,234'`` is 1). A
@@ -6,101 +6,118 @@ number. A *leading* number is whatever the cell starts with (``'42*'`` is 42, ``
 type, is unreadable and gives null; no cell makes a job fail.
 """
 
-import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from statmart.functions.sql_text import quoted
+
 # ASCII and Unicode white space, and the byte-order mark: as characters and as a regex class.
-WHITE_SPACE = (
-    "\t\n\v\f\r \u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000\ufeff"
-)
-_SPACES = r"\s\p{Z}\ufeff"
-
-NUMBER_PATTERN = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_LEADING_INTEGER = rf"^[{_SPACES}]*?([+-]?[0-9]++)"
-_LEADING_NUMBER = rf"^[{_SPACES}]*?({NUMBER_PATTERN})"
+_UNICODE_SPACES = (0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0xFEFF)
+WHITE_SPACE = "\t\n\v\f\r " + "".join(map(chr, _UNICODE_SPACES))
+_SPACES = r"\s\p{Z}\x{FEFF}"
+
+_NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_LEADING_INTEGER = rf"^[{_SPACES}]*+([+-]?[0-9]++)"
+_LEADING_NUMBER = rf"^[{_SPACES}]*+({_NUMBER})"
 _WHOLE_NUMBER = rf"{_LEADING_NUMBER}[{_SPACES}]*+\z"
 
 
-def trimmed(cell: Column | str) -> Column:
+def trimmed(cell: str) -> Column:
     """The cell without white space at either end."""
-    return F.btrim(cell, F.lit(WHITE_SPACE))
+    # Trimming by a set of characters is slow, and comparing two bytes shows that few cells need it.
+    ends_in_ascii = f"substr(binary({cell}), -1) > X'20' AND substr(binary({cell}), -1) < X'7F'"
+    is_bare = f"{_starts_in_ascii(cell)} AND {ends_in_ascii}"
+    return F.expr(f"if({is_bare}, {cell}, btrim({cell}, '{WHITE_SPACE}'))")
 
 
-def label(cell: Column | str) -> Column:
+def label(cell: str) -> Column:
     """The trimmed cell, or null if it is blank."""
-    return F.nullif(trimmed(cell), F.lit(""))
+    return F.when(has_text(cell), trimmed(cell))
 
 
-def has_text(cell: Column | str) -> Column:
+def has_text(cell: str) -> Column:
     """Whether the cell holds more than white space; null for a null cell, so meant for filters."""
-    return F.regexp_like(cell, F.lit(f"[^{_SPACES}]"))
+    return F.expr(_has_text(cell))
 
 
-def is_blank(cell: Column | str) -> Column:
+def is_blank(cell: str) -> Column:
     """Whether the cell is null, empty or only white space."""
-    return ~F.ifnull(has_text(cell), F.lit(False))
+    return F.expr(f"({_has_text(cell)}) IS NOT TRUE")
+
+
+def contains_any(text: str, words: Iterable[str]) -> Column:
+    """Whether a text expression contains one of the words."""
+    return F.expr(" OR ".join(f"contains({text}, {quoted(word)})" for word in words) or "false")
 
 
-def leading_integer(cell: Column | str, dtype: str = "bigint") -> Column:
+def leading_integer(cell: str, dtype: str = "bigint") -> Column:
     """The signed digits that the cell starts with."""
-    return _matched_text(cell, _LEADING_INTEGER).try_cast(dtype)
+    # A miss must become null before the cast, which would raise and catch an exception for every ''.
+    return F.expr(f"try_cast(nullif(regexp_extract({cell}, r'{_LEADING_INTEGER}'), '') AS {dtype})")
 
 
-def leading_year(cell: Column | str) -> Column:
+def leading_year(cell: str) -> Column:
     """The year that the cell starts with: ``'2019-07'`` and ``'2019 P'`` are both 2019."""
     return leading_integer(cell, "int")
 
 
-def leading_number(cell: Column | str) -> Column:
+def leading_number(cell: str) -> Column:
     """The number, with optional fraction and exponent, that the cell starts with."""
-    return _finite_double(cell, _LEADING_NUMBER)
+    return F.expr(double_sql(cell, _LEADING_NUMBER))
 
 
-def stated_number(cell: Column | str) -> Column:
+def stated_number(cell: str) -> Column:
     """The number that fills the whole cell; null if the cell is blank."""
-    return _finite_double(cell, _WHOLE_NUMBER)
+    return F.expr(double_sql(cell))
 
 
-def whole_number(cell: Column | str) -> Column:
+def whole_number(cell: str) -> Column:
     """The number that fills the whole cell; a blank cell is 0."""
-    return F.ifnull(stated_number(cell), F.when(is_blank(cell), 0.0))
+    return F.expr(f"if({_has_text(cell)}, {double_sql(cell)}, 0D)")
 
 
-def whole_year(cell: Column | str) -> Column:
+def whole_year(cell: str) -> Column:
     """The year that fills the whole cell: ``'2019.0'`` is 2019, ``'2019 P'`` and ``'2019.5'`` are none."""
-    number = stated_number(cell)
-    return F.when(number == F.rint(number), number.try_cast("int"))
+    number = double_sql(cell)
+    return F.expr(rf"""
+        CASE WHEN {cell} RLIKE r'^[0-9]{{4}}\z' THEN int({cell})
+             WHEN {number} % 1 = 0 THEN try_cast({number} AS int)
+        END""")
 
 
-def leading_decimal(cell: Column | str, dtype: str) -> Column:
+def leading_decimal(cell: str, dtype: str) -> Column:
     """The leading number rounded from its decimal digits; 0 if there is none, null if it is too large."""
-    return _decimal(cell, _LEADING_NUMBER, dtype, unreadable=0)
+    return F.expr(decimal_sql(cell, dtype, _LEADING_NUMBER, unreadable="0"))
 
 
-def stated_decimal(cell: Column | str, dtype: str) -> Column:
+def stated_decimal(cell: str, dtype: str) -> Column:
     """The whole-cell number rounded from its decimal digits; null if blank, unreadable or too large."""
-    return _decimal(cell, _WHOLE_NUMBER, dtype, unreadable=None)
+    return F.expr(decimal_sql(cell, dtype))
 
 
-def _matched_text(cell: Column | str, pattern: str) -> Column:
-    # A miss must be null, not '': casting '' would raise and catch an exception for every such cell.
-    return F.get(F.regexp_extract_all(cell, F.lit(pattern)), 0)
+def double_sql(text: str, pattern: str = _WHOLE_NUMBER) -> str:
+    """SQL for the finite double that a text states, else null."""
+    # As an array of at most one match, infinities can be dropped without mentioning the text twice.
+    matches = f"CAST(regexp_extract_all({text}, r'{pattern}') AS array<double>)"
+    return f"get(array_remove(array_remove({matches}, double('inf')), double('-inf')), 0)"
 
 
-def _finite_double(cell: Column | str, pattern: str) -> Column:
-    numbers = F.regexp_extract_all(cell, F.lit(pattern)).cast("array<double>")
-    return F.get(F.array_remove(F.array_remove(numbers, math.inf), -math.inf), 0)
+def decimal_sql(text: str, dtype: str, pattern: str = _WHOLE_NUMBER, unreadable: str = "NULL") -> str:
+    """SQL for the decimal that a text states; null if the type can't hold it."""
+    # The double screens out extreme exponents, which a decimal cast would expand digit by digit.
+    number = double_sql(text, pattern)
+    return f"""
+        CASE WHEN {number} != 0 THEN try_cast(regexp_extract({text}, r'{pattern}') AS {dtype})
+             ELSE CAST(ifnull({number}, {unreadable}) AS {dtype})
+        END"""
 
 
-def _decimal(cell: Column | str, pattern: str, dtype: str, unreadable: int | None) -> Column:
-    # The double screens out extreme exponents, which a decimal cast would expand digit by digit.
-    number = _finite_double(cell, pattern)
-    return (
-        F.when(number != 0, _matched_text(cell, pattern).try_cast(dtype))
-        .when(number == 0, 0)
-        .otherwise(unreadable)
-        .cast(dtype)
-    )
+def _has_text(cell: str) -> str:
+    return f"{_starts_in_ascii(cell)} OR {cell} RLIKE r'[^{_SPACES}]'"
+
+
+def _starts_in_ascii(cell: str) -> str:
+    """Whether the first character is visible ASCII."""
+    return f"{cell} >= '!' AND {cell} < '~'"

@@ -1,43 +1,36 @@
-"""CSV held in a text column.
+"""SQL for CSV that is held in a text column.
 
 Fetched responses each bring their own header, so no schema is known for ``from_csv`` or ``to_csv``.
 These expressions work on arrays of cells instead. Quotes protect commas, line breaks and doubled
 quotes; a quote that doesn't open a cell is ordinary text.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Possessive quantifiers keep matching linear, and off the call stack, on long cells.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _LINE = rf'(?:(?<![^,\n]){_QUOTED}|[^"\r\n]++|\r(?!\n)|")++'
 _CELL = rf",({_QUOTED}(?=,|\z)|[^,]*+)"
 
 
-def split_lines(text: Column | str) -> Column:
+def split_lines(text: str) -> str:
     """The header and records of a CSV text, without a leading byte-order mark or empty lines."""
-    return F.regexp_extract_all(F.regexp_replace(text, r"^\ufeff", ""), F.lit(_LINE), 0)
+    return rf"regexp_extract_all(regexp_replace({text}, r'^\x{{FEFF}}', ''), r'{_LINE}', 0)"
 
 
-def split_cells(line: Column) -> Column:
+def split_cells(line: str) -> str:
     """The unquoted cells of one line."""
-    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL))
-    return F.when(line.contains('"'), F.transform(cells, _unquoted)).otherwise(F.split(line, ","))
+    inner = """replace(substr(cell, 2, length(cell) - 2), '""', '"')"""
+    unquoted = rf"cell -> if(cell RLIKE r'^{_QUOTED}\z', {inner}, cell)"
+    cells = f"transform(regexp_extract_all(',' || {line}, r'{_CELL}'), {unquoted})"
+    return f"""if(contains({line}, '"'), {cells}, split({line}, ','))"""
 
 
-def join_cells(cells: Column | str) -> Column:
+def join_cells(cells: str) -> str:
     """One CSV line; null cells are left empty."""
-    line = F.array_join(F.transform(cells, _quoted), ",", "")
+    protected = r"""cell -> if(cell RLIKE r'[",\r\n]', '"' || replace(cell, '"', '""') || '"', cell)"""
     # A lone empty cell is quoted, or readers would skip it as an empty line.
-    return F.regexp_replace(line, r"^\z", '""')
-
-
-def _unquoted(cell: Column) -> Column:
-    inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
-    return F.when(cell.rlike(rf"^{_QUOTED}\z"), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    return rf"""regexp_replace(array_join(transform({cells}, {protected}), ',', ''), r'^\z', '""')"""
 
 
-def _quoted(cell: Column) -> Column:
-    quote = F.lit('"')
-    escaped = F.concat(quote, F.replace(cell, quote, F.lit('""')), quote)
-    return F.when(cell.rlike(r'[",\r\n]'), escaped).otherwise(cell)
+def join_lines(rows: str) -> str:
+    """The CSV text of an array of rows of cells, without a final line break."""
+    return rf"array_join(transform({rows}, row_cells -> {join_cells('row_cells')}), '\n')"

@@ -1,77 +1,70 @@
-"""Looking into JSON values of unknown shape, which are held as variants."""
+"""SQL for looking into JSON values of unknown shape, which are held as variants.
 
-import math
-import sys
+The ``first_*`` functions and `difference` read ``record``, a JSON object's fields as a map of texts.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from statmart.functions.cells import NUMBER_PATTERN
+from statmart.functions.cells import decimal_sql, double_sql
+from statmart.functions.sql_text import listed, quoted
 
 # Wide enough for every 64-bit integer, with room for a fraction to cut off.
-_EXACT = "decimal(37,18)"
+_EXACT = "decimal(37, 18)"
 
 
-def kind_of(json_text: str) -> Column:
-    """What the valid JSON text in that column holds: object, array, string, number, boolean or null."""
-    return F.expr(rf"""
-        CASE regexp_extract({json_text}, r'\S', 0)
+def kind_of(json_text: str) -> str:
+    """What a valid JSON text holds: object, array, string, number, boolean or null."""
+    return rf"""
+        CASE left(ltrim(' \t\r\n', {json_text}), 1)
             WHEN '{{' THEN 'object' WHEN '[' THEN 'array' WHEN '"' THEN 'string'
             WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null'
             ELSE 'number'
-        END""")
-
-
-def elements(value: Column | str, path: str = "$") -> Column:
-    """The elements of the array at ``path``; null if there is no array."""
-    return F.try_variant_get(value, path, "array<variant>")
+        END"""
 
 
-def properties(value: Column | str) -> Column:
-    """An object's properties by name; null for any other value."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+def member(value: str, path: str = "$", dtype: str = "variant") -> str:
+    """What lies at a JSON path, as the given type. Any part of it that doesn't fit the type is null."""
+    return f"try_variant_get({value}, {quoted(path)}, '{dtype}')"
 
 
-def fields(value: Column | str) -> Column:
-    """An object's properties as texts, under their case-sensitive names; null for any other value."""
-    return F.try_variant_get(value, "$", "map<string,string>")
+def elements(value: str, path: str = "$") -> str:
+    """The elements of the array at ``path``; null if there is no array."""
+    return member(value, path, "array<variant>")
 
 
-def first_text(record: Column, *names: str) -> Column:
+def first_text(*names: str) -> str:
     """The first of the named fields that is present and not empty, else ''."""
-    return F.coalesce(*(F.nullif(record[name], F.lit("")) for name in names), F.lit(""))
+    return _first([f"nullif({_field(name)}, '')" for name in names], "''")
+
 
+def first_double(*names: str) -> str:
+    """The first of the named fields that holds a number other than zero, quoted or not; else 0."""
+    return _first([f"nullif({double_sql(_field(name))}, 0D)" for name in names], "0D")
 
-def first_number(record: Column, *names: str, dtype: str, default: Column | int | None = 0) -> Column:
-    """The first of the named fields that holds a number other than zero, quoted or not.
 
-    Integer types cut off a fraction, and pass over a number that they can't hold.
-    """
-    return F.coalesce(*(_nonzero(record[name], dtype) for name in names), F.lit(default)).cast(dtype)
+def first_integer(*names: str, dtype: str = "bigint", default: str = "0") -> str:
+    """Like `first_double`, but it cuts off a fraction and passes over a number that the type can't hold."""
 
+    def nonzero(text: str) -> str:
+        return rf"""
+            CASE WHEN {text} RLIKE r'^[1-9][0-9]{{0,8}}\z' THEN CAST({text} AS {dtype})
+                 WHEN {double_sql(text)} != 0 THEN try_cast(try_cast({text} AS {_EXACT}) AS {dtype})
+            END"""
 
-def number(text: Column) -> Column:
-    """A field's number, quoted or not, zero included; else null."""
-    value = text.try_cast("double")
-    return F.when(_is_numeric(text) & (F.abs(value) < math.inf), value)
+    return _first([nonzero(_field(name)) for name in names], default)
 
 
-def difference(record: Column, minuend: str, subtrahend: str) -> Column:
+def difference(minuend: str, subtrahend: str) -> str:
     """One field less another, cut to an integer. Null and empty are 0; absent or non-numeric voids it."""
 
-    def operand(name: str) -> Column:
-        text = F.coalesce(F.nullif(record[name], F.lit("")), F.when(F.map_contains_key(record, name), "0"))
-        value = number(text)
-        return F.when(value != 0, text.try_cast(_EXACT)).when(value == 0, 0)
+    def operand(name: str) -> str:
+        is_empty = f"map_contains_key(record, {quoted(name)}) AND ifnull({_field(name)}, '') = ''"
+        return f"if({is_empty}, 0, {decimal_sql(_field(name), _EXACT)})"
 
-    return (operand(minuend) - operand(subtrahend)).try_cast("bigint")
+    return f"try_cast({operand(minuend)} - {operand(subtrahend)} AS bigint)"
 
 
-def _nonzero(text: Column, dtype: str) -> Column:
-    value = text.try_cast("double")
-    usable = _is_numeric(text) & F.abs(value).between(math.ulp(0.0), sys.float_info.max)
-    return F.when(usable, value if dtype == "double" else text.try_cast(_EXACT).try_cast(dtype))
+def _field(name: str) -> str:
+    return f"record[{quoted(name)}]"
 
 
-def _is_numeric(text: Column) -> Column:
-    return F.regexp_like(text, F.lit(rf"^\s*{NUMBER_PATTERN}\s*\z"))
+def _first(options: list[str], default: str) -> str:
+    return f"coalesce({listed(options)}, {default})"

@@ -1,8 +1,8 @@
 """Numbers as the texts that panels, tooltips and axes show.
 
-Every function takes a column name, or any numeric SQL expression, and gives null for null. All of
-them round the exact binary value of the double with halves away from zero, as browsers do: 0.25 prints
-as ``0.3``, but 1.45, which is stored a little below, prints as ``1.4``.
+Every function takes a column name, or any numeric SQL expression. All of them round the exact binary
+value of the double with halves away from zero, as browsers do: 0.25 prints as ``0.3``, but 1.45, which
+is stored a little below, prints as ``1.4``.
 """
 
 from collections.abc import Sequence
@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+UNDEFINED = "N/A"
+
 # (size, decimal places, suffix) from the largest size down.
 _Steps = Sequence[tuple[float, int, str]]
-_AMOUNT_STEPS = ((1e6, 2, "M"), (1e3, 1, "K"))
 _MONEY_STEPS = ((1e12, 2, " trillion"), (1e9, 2, " billion"), (1e6, 2, " million"))
 _AXIS_AMOUNT_STEPS = ((1e3, 1, "k"),)
 _AXIS_MONEY_STEPS = ((1e12, 1, "T"), (1e9, 0, "B"))
@@ -25,7 +26,7 @@ def fixed(number: str, places: int) -> Column:
 
 def as_printed(number: str, places: int = 1) -> Column:
     """The value that a reader sees, for verdicts that must agree with the printed figure."""
-    return fixed(number, places).cast("double")
+    return F.expr(f"double({_fixed(number, places)})")
 
 
 def grouped(number: str) -> Column:
@@ -33,14 +34,19 @@ def grouped(number: str) -> Column:
     return F.expr(_grouped(number))
 
 
-def percent_text(number: str, places: int = 1, undefined: str = "N/A") -> Column:
-    """A percentage like ``-12.5%``, or the ``undefined`` text for null."""
-    return F.ifnull(F.expr(f"{_fixed(number, places)} || '%'"), F.lit(undefined))
+def percent_text(number: str, places: int = 1) -> Column:
+    """A percentage like ``-12.5%``; null reads ``N/A``."""
+    return F.expr(f"ifnull({_fixed(number, places)} || '%', '{UNDEFINED}')")
 
 
-def amount_text(number: str) -> Column:
+def amount_text(integer: str) -> Column:
     """A head count like ``1.23M``, ``1.2K`` or ``999``. Negative amounts are never shortened."""
-    return F.expr(_shortened(number, _AMOUNT_STEPS, _grouped(number)))
+    return F.expr(f"""
+        CASE WHEN ({integer}) >= 1000000 THEN {_short_digits(f"({integer}) / 1e6", 2, "0.00")} || 'M'
+             WHEN ({integer}) >= 1000 THEN {_short_digits(f"({integer}) / 1e3", 1, "0.0")} || 'K'
+             WHEN ({integer}) >= 0 THEN string({integer})
+             ELSE format_number({integer}, 0)
+        END""")
 
 
 def money_text(number: str) -> Column:
@@ -55,36 +61,48 @@ def axis_amount_text(number: str) -> Column:
 
 def axis_money_text(number: str) -> Column:
     """Dollars short enough for an axis: ``$1.2T``, ``$12B`` or ``$12M``."""
-    return F.expr(f"'$' || {_shortened(number, _AXIS_MONEY_STEPS, _scaled(number, 1e6, 0, 'M'))}")
+    millions = f"{_fixed(f'({number}) / 1e6', 0)} || 'M'"
+    return F.expr(f"'$' || {_shortened(number, _AXIS_MONEY_STEPS, millions)}")
 
 
 def _shortened(number: str, steps: _Steps, otherwise: str) -> str:
-    cases = " ".join(f"WHEN ({number}) >= {step[0]}D THEN {_scaled(number, *step)}" for step in steps)
-    return f"CASE {cases} ELSE {otherwise} END"
-
-
-def _scaled(number: str, size: float, places: int, suffix: str) -> str:
-    return f"{_fixed(f'({number}) / {size}D', places)} || '{suffix}'"
+    cases = []
+    for size, places, suffix in steps:
+        # Only the largest step has no upper end.
+        digits = _short_digits if cases else _digits
+        text = digits(f"({number}) / {size}D", places, _pattern(places))
+        cases.append(f"WHEN ({number}) >= {size}D THEN {text} || '{suffix}'")
+    return f"CASE {' '.join(cases)} ELSE {otherwise} END"
 
 
 def _fixed(number: str, places: int) -> str:
-    return _formatted(number, places, f"0.{'0' * places}" if places else "0")
+    return _signed(number, places, _pattern(places))
 
 
 def _grouped(number: str) -> str:
-    return _formatted(number, 3, "#,##0.###")
+    return _signed(number, 3, "#,##0.###")
+
+
+def _pattern(places: int) -> str:
+    return f"0.{'0' * places}" if places else "0"
+
 
+def _signed(number: str, places: int, pattern: str) -> str:
+    return f"concat(if(({number}) < 0, '-', ''), {_digits(f'abs(double({number}))', places, pattern)})"
 
-def _formatted(number: str, places: int, pattern: str) -> str:
-    size = f"abs(double({number}))"
+
+def _digits(size: str, places: int, pattern: str) -> str:
+    """A double that isn't negative."""
+    # format_number stops at 17 digits, so a long number is rebuilt as a decimal from its binary parts.
+    high = f"CAST(bigint({size} / {2**56}) AS decimal(17, 0)) * {2**56}BD"
+    whole = f"CAST({high} + bigint({size} % {2**56}) AS decimal(34, 0))"
+    spelled_out = f"format_number({whole} + CAST({size} % 1 AS decimal(4, {places})), '{pattern}')"
+    return f"if({size} >= 1e12 AND {size} < 1e33, {spelled_out}, {_short_digits(size, places, pattern)})"
+
+
+def _short_digits(size: str, places: int, pattern: str) -> str:
+    """A double that isn't negative and prints with no more than 15 digits."""
     # format_number rounds by the exact binary value but sends ties to the even digit, so ties are rounded
     # beforehand. A double is a tie exactly when doubling it once per place, and once more, makes it odd.
     untied = f"if({size} * {2 ** (places + 1)} % 2 = 1, round({size}, {places}), {size})"
-    # It also stops at 17 digits, so a long number is rebuilt as a decimal from its exact binary parts.
-    high = f"CAST(bigint({size} / {2**56}) AS decimal(17, 0)) * {2**56}BD"
-    spelled_out = f"CAST({high} + bigint({size} % {2**56}) AS decimal(34, 0)) + CAST({size} % 1 AS decimal(4, {places}))"
-    digits = (
-        f"if({size} >= 1e12 AND {size} < 1e33,"
-        f" format_number({spelled_out}, '{pattern}'), format_number({untied}, '{pattern}'))"
-    )
-    return f"concat(if(({number}) < 0, '-', ''), {digits})"
+    return f"format_number({untied}, '{pattern}')"

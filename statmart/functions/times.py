@@ -18,33 +18,32 @@ def in_utc(moment: datetime | None = None) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def utc_date(moment: Column | str) -> Column:
+def utc_date(moment: str) -> Column:
     """The UTC calendar date of a timestamp."""
-    return _utc_clock(moment).cast("date")
+    return F.expr(f"date({_utc_clock(moment)})")
 
 
-def date_stamp(day: Column | str) -> Column:
+def date_stamp(day: str) -> Column:
     """A date as ``YYYYMMDD``."""
-    return F.date_format(day, "yyyyMMdd")
+    return F.expr(f"replace(string({day}), '-', '')")
 
 
-def iso_stamp(moment: Column | str) -> Column:
+def iso_stamp(moment: str) -> Column:
     """A timestamp to the millisecond, like ``2024-03-01T06:30:00.250Z``."""
     # date_format would pass through the session's zone and shift times in a daylight-saving gap.
-    seconds = F.translate(F.substring(_utc_clock(moment).cast("string"), 1, 19), " ", "T")
-    millis = F.lpad(F.pmod(F.unix_millis(moment), 1000).cast("string"), 3, "0")
-    return F.concat(seconds, F.lit("."), millis, F.lit("Z"))
+    seconds = f"replace(left(string({_utc_clock(moment)}), 19), ' ', 'T')"
+    return F.expr(f"{seconds} || '.' || lpad(string(pmod(unix_millis({moment}), 1000)), 3, '0') || 'Z'")
 
 
-def file_stamp(moment: Column | str) -> Column:
+def file_stamp(moment: str) -> Column:
     """A timestamp that is safe in a file name, like ``2024-03-01T06-30-00-250Z``."""
     return F.translate(iso_stamp(moment), ":.", "--")
 
 
-def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
+def elapsed_seconds(start: str, end: str) -> Column:
     """Whole seconds between two timestamps cut to milliseconds, with halves upward."""
-    return F.floor((F.unix_millis(end) - F.unix_millis(start) + 500) / 1000)
+    return F.expr(f"floor((unix_millis({end}) - unix_millis({start}) + 500) / 1000)")
 
 
-def _utc_clock(moment: Column | str) -> Column:
-    return F.timestamp_add("MICROSECOND", F.unix_micros(moment), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+def _utc_clock(moment: str) -> str:
+    return f"timestampadd(MICROSECOND, unix_micros({moment}), TIMESTAMP_NTZ '1970-01-01')"

@@ -19,31 +19,35 @@ BLANK_COUNTRY = "blank_country"
 BAD_YEAR = "bad_year"
 OUTSIDE_CALENDAR = "year_outside_calendar"
 
+# Conditions on the rows of `screen_migration`.
+IS_LOADABLE = "reason IS NULL"
+IS_WELL_FORMED = f"reason IS NULL OR reason = '{OUTSIDE_CALENDAR}'"
+
 
 def screen_migration(feed: DataFrame, span: YearSpan | None = CALENDAR) -> DataFrame:
     """Add ``country_name``, ``year_no``, ``arrivals`` and the ``reason`` why a row can't be loaded.
 
     The reason is null for a loadable row. Without a span every readable year is accepted.
     """
-    outside = f"year_no NOT BETWEEN {span.first} AND {span.last}" if span else "false"
     reason = f"""
         CASE WHEN country_name IS NULL OR country_name = '' THEN '{BLANK_COUNTRY}'
              WHEN year_no IS NULL THEN '{BAD_YEAR}'
-             WHEN {outside} THEN '{OUTSIDE_CALENDAR}'
+             WHEN NOT ({span.covers("year_no") if span else "true"}) THEN '{OUTSIDE_CALENDAR}'
         END"""
+    arrivals = F.zeroifnull(leading_integer("estimate"))
     parsed = with_parsed(feed, country_name=trimmed("country"), year_no=leading_year("year"))
-    return parsed.withColumns({"arrivals": F.zeroifnull(leading_integer("estimate")), "reason": F.expr(reason)})
+    return parsed.withColumns({"arrivals": arrivals, "reason": F.expr(reason)})
 
 
 def clean_migration(feed: DataFrame, span: YearSpan | None = CALENDAR) -> DataFrame:
     """The loadable rows, with ``country_name``, an int ``year`` and ``arrivals`` for the three text cells."""
-    accepted = screen_migration(feed, span).where("reason IS NULL")
+    accepted = screen_migration(feed, span).where(IS_LOADABLE)
     return accepted.drop(*MIGRATION_COLUMNS, "reason").withColumnRenamed("year_no", "year")
 
 
 def rejected_migration(feed: DataFrame, span: YearSpan = CALENDAR) -> DataFrame:
     """The rows that `clean_migration` leaves out, unchanged, with the ``reason``."""
-    rejected = screen_migration(feed, span).where("reason IS NOT NULL")
+    rejected = screen_migration(feed, span).where(f"NOT ({IS_LOADABLE})")
     return rejected.select("line_no", *MIGRATION_COLUMNS, "reason")
 
 
@@ -54,11 +58,12 @@ def sum_demographics(feed: DataFrame) -> DataFrame:
         source_age=trimmed("age"),
         source_sex=trimmed("sex"),
         year=leading_year("year"),
+        estimate=leading_integer("estimate"),
     )
     return (
         arrivals.where("source_age != '' AND source_sex != '' AND year IS NOT NULL")
         .groupBy("source_age", "source_sex", "year")
-        .agg(F.zeroifnull(F.sum(leading_integer("estimate"))).alias("population_count"))
+        .agg(F.expr("ifnull(sum(estimate), 0) AS population_count"))
     )
 
 
@@ -74,24 +79,25 @@ def recode_demographics(sums: DataFrame, bands: Mapping[str, str] = AGE_BAND_OF_
 
 def nodes_to_categories(nodes: DataFrame) -> DataFrame:
     """Named tree nodes as category rows: a child is a subcategory of its parent, a root a category."""
-    named = nodes.where(has_text("name")).select(
-        "line_no",
-        trimmed("name").alias("name"),
-        label("parent").alias("parent"),
-        leading_decimal("value", "decimal(20,2)").alias("export_value"),
+    named = nodes.where(has_text("name")).withColumns(
+        {
+            "name": trimmed("name"),
+            "parent": label("parent"),
+            "value": leading_decimal("value", "decimal(20, 2)"),
+        }
     )
     return named.selectExpr(
         "line_no AS export_id",
         "coalesce(parent, name) AS category",
         "if(parent IS NULL, NULL, name) AS subcategory",
         "parent AS parent_category",
-        "export_value",
+        "value AS export_value",
     )
 
 
 def dated_rows(arrivals: DataFrame) -> DataFrame:
     """Rows with a country, as written, and a readable year; the ``estimate`` is null if unreadable."""
-    named = arrivals.select("line_no", *MIGRATION_COLUMNS).where(has_text("country"))
+    named = arrivals.where(has_text("country"))
     parsed = with_parsed(named, year=leading_year("year"), estimate=leading_integer("estimate"))
     return parsed.where("year IS NOT NULL")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from statmart.domain import VISA_AXES
 from statmart.operators.visas import visa_values
-from statmart.sources.folders import stage
+from statmart.scratch import stage
 
 # Shares are summed as whole multiples of one part in this many, so means don't depend on row order.
 _RESOLUTION = 10**15

@@ -4,12 +4,13 @@ A year's total is the published ``TOTAL`` row, because published totals are not
 ``points`` are the rows of `statmart.operators.cleaning.series_points`.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmart.domain import TOTAL_LABEL
 from statmart.functions.arithmetic import percent, percent_change, rounded_mean
 from statmart.functions.labels import as_printed
+from statmart.functions.sql_text import quoted
 from statmart.operators.numbering import top_per_group
 from statmart.operators.series import country_totals
 from statmart.operators.shaping import pick
@@ -25,11 +26,13 @@ def year_over_year(points: DataFrame, total_label: str = TOTAL_LABEL) -> DataFra
 
     ``source_count`` is the number of the year's rows that aren't subtotals.
     """
-    totals = points.groupBy("year").agg(
-        F.zeroifnull(pick("estimate", "first", F.upper("country") == total_label.upper())).alias("total"),
-        F.count_if(~mentions_subtotal()).alias("sources"),
+    is_total = f"upper(country) = {quoted(total_label.upper())}"
+    years = points.withColumn("is_subtotal", mentions_subtotal()).groupBy("year")
+    totals = years.agg(
+        F.zeroifnull(pick("estimate", "first", is_total)).alias("total"),
+        F.expr("count_if(NOT is_subtotal) AS sources"),
     )
-    # Each year hands its total to the next one. Unlike a lag, this bridges no gaps and needs no global sort.
+    # Each year hands its total to the next. Unlike a lag, this bridges no gaps and needs no global sort.
     handed_on = totals.selectExpr("*", "explode(array(0, 1)) AS step")
     paired = handed_on.groupBy(F.expr("try_add(year, step) AS year")).agg(
         F.expr("max(total) FILTER (WHERE step = 0) AS year_total"),
@@ -42,7 +45,8 @@ def year_over_year(points: DataFrame, total_label: str = TOTAL_LABEL) -> DataFra
 
 def top_sources_by_year(points: DataFrame, k: int = TOP_SOURCES) -> DataFrame:
     """Each year's largest source rows with their ``share``, beside that year's `year_over_year` figures."""
-    leaders = top_per_group(exclude_subtotals(points), ["year"], [F.desc("estimate"), "country", "line_no"], k)
+    largest_first = [F.desc("estimate"), "country", "line_no"]
+    leaders = top_per_group(exclude_subtotals(points), ["year"], largest_first, k)
     with_totals = leaders.drop("line_no").join(year_over_year(points), "year")
     return with_totals.withColumn("share", F.zeroifnull(share_of_year("estimate")))
 
@@ -52,7 +56,7 @@ def yearly_concentration(points: DataFrame, k: int = TOP_SOURCES) -> DataFrame:
     years = top_sources_by_year(points, k).groupBy("year", "year_total", "source_count")
     return years.agg(
         F.expr("sum(estimate) AS top_total"),
-        share_of_year(F.sum("estimate")).alias("concentration"),
+        share_of_year("sum(estimate)").alias("concentration"),
         F.expr("min_by(country, position) AS leader"),
         F.expr("min_by(share, position) AS leader_share"),
     )
@@ -64,23 +68,24 @@ def top_sources_overall(points: DataFrame, k: int = TOP_SOURCES) -> DataFrame:
     totals = country_totals(points).withColumn("scope", F.explode(scopes))
     grand_totals = totals.groupBy("scope").agg(F.expr("sum(total) AS grand_total"))
     leaders = top_per_group(totals, ["scope"], [F.desc("total"), "country"], k)
-    together = leaders.withColumn("top_total", F.sum("total").over(Window.partitionBy("scope")))
-    concentration = percent("top_total", "grand_total")
-    return together.join(grand_totals, "scope").select(
-        "scope",
-        "position",
-        "country",
-        "total",
-        percent("total", "grand_total").alias("share"),
-        concentration.alias("concentration"),
-        F.when(concentration > HIGH_RISK_SHARE, "High").otherwise("Moderate").alias("risk"),
+    shares = leaders.join(grand_totals, "scope").withColumns(
+        {
+            "share": percent("total", "grand_total"),
+            "concentration": percent("sum(total) OVER (PARTITION BY scope)", "grand_total"),
+        }
     )
+    risk = f"if(concentration > {HIGH_RISK_SHARE}, 'High', 'Moderate') AS risk"
+    return shares.selectExpr("scope", "position", "country", "total", "share", "concentration", risk)
 
 
 def dataset_overview(points: DataFrame) -> DataFrame:
-    """The whole series in one row, or none without points. The peak is the earliest tie, the low the latest."""
+    """The whole series in one row, or none without points.
+
+    Of years with equal sums, the earliest is the peak and the latest the low.
+    """
     # One scan gives a row per year and a row per country; the aggregates over years skip the latter.
-    sums = points.groupingSets([["year"], ["country"]], "year", "country").agg(F.expr("sum(estimate) AS total"))
+    groups = points.groupingSets([["year"], ["country"]], "year", "country")
+    sums = groups.agg(F.expr("sum(estimate) AS total"))
     ranked = sums.selectExpr("*", "if(year IS NULL, NULL, struct(total, -bigint(year))) AS standing")
     overview = ranked.selectExpr(
         "sum(total) FILTER (WHERE year IS NOT NULL) AS grand_total",
@@ -105,6 +110,6 @@ def dataset_overview(points: DataFrame) -> DataFrame:
     return derived.withColumn("growth_trend", trend)
 
 
-def share_of_year(amount: Column | str) -> Column:
+def share_of_year(amount: str) -> Column:
     """The amount as a percentage of ``year_total``; null unless that is positive."""
     return F.when(F.expr("year_total > 0"), percent(amount, "year_total"))

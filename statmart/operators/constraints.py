@@ -1,11 +1,13 @@
 """Not-null, unique and foreign-key rules, checked by counting, since Parquet enforces none of them."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statmart.functions.sql_text import listed, quoted
 from statmart.operators.shaping import union_all
 
 Tables = Mapping[str, DataFrame]
@@ -19,9 +21,6 @@ class NotNull:
     name: str
     column: str
 
-    def violations(self, tables: Tables) -> DataFrame:
-        return tables[self.table].where(F.isnull(self.column)).selectExpr("count(*) AS violations")
-
 
 @dataclass(frozen=True)
 class Unique:
@@ -31,10 +30,6 @@ class Unique:
     name: str
     columns: Sequence[str]
 
-    def violations(self, tables: Tables) -> DataFrame:
-        repeated = _key_counts(tables[self.table], self.columns).where("_rows > 1")
-        return repeated.selectExpr("count(*) AS violations")
-
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -46,26 +41,60 @@ class ForeignKey:
     parent: str
     parent_columns: Sequence[str] | None = None
 
-    def violations(self, tables: Tables) -> DataFrame:
-        # Both sides are reduced to distinct keys first, so a frequent key can't skew the join.
-        known = tables[self.parent].select(*(self.parent_columns or self.columns)).toDF(*self.columns)
-        used = _key_counts(tables[self.table], self.columns)
-        matched = used.join(known.distinct().withColumn("_known", F.lit(True)), list(self.columns), "left")
-        return matched.selectExpr("ifnull(sum(_rows) FILTER (WHERE _known IS NULL), 0) AS violations")
-
 
 Rule = NotNull | Unique | ForeignKey
 
 
 def check_constraints(tables: Tables, rules: Iterable[Rule]) -> DataFrame:
-    """One row per rule, with its ``table_name`` and its number of ``violations``."""
-    return union_all(
-        rule.violations(tables).select(
-            F.lit(rule.table).alias("table_name"), F.lit(rule.name).alias("rule"), "violations"
-        )
-        for rule in rules
+    """One row per rule, with its ``table_name`` and its number of ``violations``.
+
+    All not-null and foreign-key rules of a table share one scan of it; a unique rule takes its own.
+    """
+    reports, row_rules = [], defaultdict(list)
+    for rule in rules:
+        if isinstance(rule, Unique):
+            reports.append(_check_unique(tables[rule.table], rule))
+        else:
+            row_rules[rule.table].append(rule)
+    reports += [_check_rows(tables[table], own_rules, tables) for table, own_rules in row_rules.items()]
+    return union_all(reports)
+
+
+def _check_unique(rows: DataFrame, rule: Unique) -> DataFrame:
+    keys = _counted(rows.select(*rule.columns).dropna())
+    return _report(keys, [(rule, "count_if(_rows > 1)")])
+
+
+def _check_rows(rows: DataFrame, rules: Sequence[NotNull | ForeignKey], tables: Tables) -> DataFrame:
+    # Rows that look alike to every rule are combined first, so a frequent key can't skew the joins.
+    seen = []
+    for index, rule in enumerate(rules):
+        seen += [f"{rule.column} IS NULL AS _null_{index}"] if isinstance(rule, NotNull) else rule.columns
+    groups = _counted(rows.selectExpr(*dict.fromkeys(seen)))
+
+    counts = []
+    for index, rule in enumerate(rules):
+        if isinstance(rule, NotNull):
+            is_broken = f"_null_{index}"
+        else:
+            keys = tables[rule.parent].select(*(rule.parent_columns or rule.columns)).toDF(*rule.columns)
+            known = keys.distinct().selectExpr("*", f"true AS _known_{index}")
+            groups = groups.join(known, list(rule.columns), "left")
+            is_filled = " AND ".join(f"{column} IS NOT NULL" for column in rule.columns)
+            is_broken = f"{is_filled} AND _known_{index} IS NULL"
+        counts.append((rule, f"ifnull(sum(_rows) FILTER (WHERE {is_broken}), 0)"))
+    return _report(groups, counts)
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    """The distinct rows, each with the number of ``_rows`` that it stands for."""
+    return rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _rows"))
+
+
+def _report(groups: DataFrame, counts: Sequence[tuple[Rule, str]]) -> DataFrame:
+    """A row for each rule, from the aggregate that counts its violations."""
+    lines = (
+        f"struct({quoted(rule.table)} AS table_name, {quoted(rule.name)} AS rule, {count} AS violations)"
+        for rule, count in counts
     )
-
-
-def _key_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.dropna(subset=list(columns)).groupBy(*columns).agg(F.expr("count(*) AS _rows"))
+    return groups.selectExpr(f"inline(array({listed(lines)}))")

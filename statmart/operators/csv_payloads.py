@@ -2,73 +2,76 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmart.functions.cells import trimmed
+from statmart.functions.cells import WHITE_SPACE
 from statmart.functions.csv_text import split_cells, split_lines
-from statmart.operators.shaping import with_parsed
+from statmart.functions.sql_text import listed, quoted
+from statmart.operators.shaping import numbered_elements, with_parsed
 
 
-def parse_csv(rows: DataFrame, body: Column | str = "body") -> DataFrame:
+def parse_csv(rows: DataFrame, body: str = "body") -> DataFrame:
     """Add ``header``, the body's header cells, and ``lines``, its records still unsplit."""
-    parsed = with_parsed(rows, _lines=split_lines(body))
-    return parsed.withColumns(
-        {"header": split_cells(F.get("_lines", 0)), "lines": F.expr("slice(_lines, 2, array_size(_lines))")}
-    ).drop("_lines")
+    split = rows.selectExpr("*", f"{split_lines(body)} AS lines")
+    header, records = split_cells("get(lines, 0)"), "slice(lines, 2, array_size(lines))"
+    return with_parsed(split, header=F.expr(header), lines=F.expr(records))
 
 
-def cells_under(columns: Column, header: Column, lines: Column) -> Column:
-    """Each line's cells under the given columns, from the last header of that name; null where absent."""
+def with_cells_under(parsed: DataFrame, columns: str) -> DataFrame:
+    """Add ``columns``, from an array expression, and ``rows``: each record's cells in that order.
 
-    def place(name: Column) -> Column:
-        from_end = F.nullif(F.array_position(F.reverse(header), name), F.lit(0))
-        return (F.array_size(header) - from_end).cast("int")
-
-    def rows_at(places: Column) -> Column:
-        split = F.transform(lines, split_cells)
-        return F.transform(split, lambda cells: F.transform(places, lambda index: F.get(cells, index)))
-
-    # Passing the places through a one-element array works them out once per body, not once per line.
-    return F.get(F.transform(F.array(F.transform(columns, place)), rows_at), 0)
+    A cell comes from the last header of exactly that name, and is null if there is none.
+    """
+    place = "int(array_size(header) - nullif(array_position(reverse(header), name), 0))"
+    named = parsed.selectExpr("*", f"{columns} AS columns")
+    placed = with_parsed(named, _places=F.expr(f"transform(columns, name -> {place})"))
+    records = f"transform(lines, line -> {split_cells('line')})"
+    rows = f"transform({records}, cells -> transform(_places, place -> get(cells, place)))"
+    return placed.selectExpr("* EXCEPT (_places)", f"{rows} AS rows")
 
 
 def csv_records(parsed: DataFrame, keys: Sequence[str] = ("payload_id",)) -> DataFrame:
     """One row per record of `parse_csv`: the keys, ``record_no``, the ``header`` and the ``cells``."""
-    lines = parsed.select(*keys, "header", "lines").selectExpr(*keys, "header", "posexplode(lines) AS (index, line)")
-    return lines.select(*keys, F.expr("index + 1 AS record_no"), "header", split_cells(F.col("line")).alias("cells"))
+    lines = numbered_elements(parsed.select(*keys, "header", "lines"), "lines", "record_no", "line")
+    return lines.selectExpr(*keys, "record_no", "header", f"{split_cells('line')} AS cells")
 
 
 def csv_cells(records: DataFrame) -> DataFrame:
     """One row per record and header column. Empty and missing cells are null; surplus cells drop."""
-    columns = records.selectExpr("payload_id", "record_no", "cells", "posexplode(header) AS (index, name)")
-    return columns.selectExpr(
+    return numbered_elements(records, "header", "column_no", "name").selectExpr(
         "payload_id",
         "record_no",
-        "index + 1 AS column_no",
+        "column_no",
         "nullif(name, '') AS header",
-        "nullif(get(cells, index), '') AS cell",
+        "nullif(get(cells, column_no - 1), '') AS cell",
     )
 
 
 def check_headers(parsed: DataFrame, required: Sequence[str]) -> DataFrame:
     """Trim and lower-case the ``header``, and add the file's ``status`` and first ``missing_column``."""
-    normalized = with_parsed(parsed, header=F.transform("header", lambda name: F.lower(trimmed(name))))
+    normalized = f"transform(header, name -> lower(btrim(name, '{WHITE_SPACE}')))"
     status = """
         CASE WHEN ifnull(array_size(lines), 0) = 0 THEN 'empty'
              WHEN array_size(array_distinct(header)) < array_size(header) THEN 'clashing_header'
-             WHEN missing_column IS NOT NULL THEN 'missing_column'
+             WHEN _missing IS NOT NULL THEN 'missing_column'
              ELSE 'ok'
         END"""
     return (
-        normalized.withColumn("missing_column", F.get(F.array_except(F.lit(list(required)), "header"), 0))
-        .withColumn("status", F.expr(status))
-        .withColumn("missing_column", F.expr("if(status = 'missing_column', missing_column, NULL)"))
+        with_parsed(parsed, header=F.expr(normalized))
+        .selectExpr("*", f"get(array_except({_texts(required)}, header), 0) AS _missing")
+        .selectExpr("*", f"{status} AS status")
+        .selectExpr("* EXCEPT (_missing)", "if(status = 'missing_column', _missing, NULL) AS missing_column")
     )
 
 
 def bound_records(checked: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The records of the files that passed `check_headers`, with the given columns bound by name."""
-    records = csv_records(checked.where("status = 'ok'"))
-    cells = [F.try_element_at("cells", F.array_position("header", name).cast("int")).alias(name) for name in columns]
-    return records.select("payload_id", "record_no", *cells)
+    tables = with_cells_under(checked.where("status = 'ok'"), _texts(columns))
+    records = numbered_elements(tables.select("payload_id", "rows"), "rows", "record_no", "cells")
+    cells = (f"cells[{place}] AS `{name}`" for place, name in enumerate(columns))
+    return records.selectExpr("payload_id", "record_no", *cells)
+
+
+def _texts(names: Sequence[str]) -> str:
+    return f"array({listed(map(quoted, names))})"

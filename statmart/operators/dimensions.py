@@ -19,19 +19,18 @@ def with_region(rows: DataFrame, lookup: DataFrame, key: str = "country_name") -
 
 def feed_countries(feed: DataFrame, seen_at: datetime) -> DataFrame:
     """The distinct trimmed names of one feed, each with the ``first_line`` that it is on."""
-    names = _first_lines(feed, [])
-    return names.withColumns({"created_at": F.lit(seen_at), "updated_at": F.lit(seen_at)})
+    return _first_lines(feed).withColumns(dict.fromkeys(("created_at", "updated_at"), F.lit(seen_at)))
 
 
 def delivered_countries(deliveries: DataFrame) -> DataFrame:
     """Like `feed_countries` for any number of deliveries, with the first and last to bring each name."""
     return (
-        _first_lines(deliveries, ["fetched_at"])
+        _first_lines(deliveries, "fetched_at")
         .groupBy("country_name")
         .agg(
-            F.min_by("first_line", "fetched_at").alias("first_line"),
-            F.min("fetched_at").alias("created_at"),
-            F.max("fetched_at").alias("updated_at"),
+            F.expr("min_by(first_line, fetched_at) AS first_line"),
+            F.expr("min(fetched_at) AS created_at"),
+            F.expr("max(fetched_at) AS updated_at"),
         )
     )
 
@@ -51,28 +50,23 @@ def upsert_dimension(
     New members get the next keys in the given order, and absent members stay. Merging the same members
     again changes nothing.
     """
-    names = dict.fromkeys([*current.columns, *order])
 
     def merged(name: str) -> str:
-        if name == key or name not in incoming.columns or name not in current.columns:
-            return name
-        if name == "created_at":
-            return "coalesce(old.created_at, new.created_at)"
+        if name in (key, "created_at") or name not in incoming.columns:
+            return f"old.{name}"
         if name == "updated_at":
-            return "greatest(old.updated_at, new.updated_at)"
-        return f"if(_arrived, new.{name}, old.{name})"
-
-    arrived = incoming.withColumn("_arrived", F.lit(True))
-    both = current.alias("old").join(arrived.alias("new"), key, "full")
-    members = both.selectExpr(*(f"{merged(name)} AS {name}" for name in names))
-    # Members without a key sort first, so their positions are 1, 2, 3...
-    numbered = number_rows(members, [F.asc_nulls_first(surrogate), *order], "_position")
-    last_key = current.select(F.zeroifnull(F.max(surrogate))).scalar()
-    keyed = numbered.withColumn(surrogate, F.coalesce(surrogate, last_key + F.col("_position")))
-    return keyed.select(*current.columns)
-
-
-def _first_lines(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-    named = rows.where(has_text("country"))
-    by_name = named.groupBy(trimmed("country").alias("country_name"), *groups)
-    return by_name.agg(F.min("line_no").alias("first_line"))
+            return "greatest(old.updated_at, new.updated_at) AS updated_at"
+        return f"if(new.{key} IS NULL, old.{name}, new.{name}) AS {name}"
+
+    matched = current.alias("old").join(incoming.alias("new"), F.expr(f"old.{key} = new.{key}"), "left")
+    known = matched.selectExpr(*map(merged, current.columns))
+
+    last_key = current.selectExpr(f"ifnull(max({surrogate}), 0)").scalar()
+    numbered = number_rows(incoming.join(current, key, "left_anti"), order, surrogate)
+    added = numbered.withColumn(surrogate, last_key + F.col(surrogate))
+    return known.unionByName(added, allowMissingColumns=True).select(*current.columns)
+
+
+def _first_lines(rows: DataFrame, *groups: str) -> DataFrame:
+    named = rows.where(has_text("country")).withColumn("country_name", trimmed("country"))
+    return named.groupBy("country_name", *groups).agg(F.expr("min(line_no) AS first_line"))

@@ -1,15 +1,15 @@
 """Fetched JSON bodies: strict parsing, and finding the records in a document of unknown shape."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmart.functions.json_values import elements, kind_of, properties
-from statmart.operators.shaping import with_parsed
+from statmart.functions.json_values import elements, kind_of, member
+from statmart.operators.shaping import numbered_elements, with_parsed
 
 _REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
-def parse_documents(rows: DataFrame, body: Column | str = "body") -> DataFrame:
+def parse_documents(rows: DataFrame, body: str = "body") -> DataFrame:
     """Add ``document``: the body as a variant, or null unless all of it is one standard JSON value.
 
     Of repeated keys the last counts. Spark offers that only as a session setting, which is switched on
@@ -20,61 +20,50 @@ def parse_documents(rows: DataFrame, body: Column | str = "body") -> DataFrame:
         conf.set(_REPEATED_KEYS_SETTING, "true")
     # Spark stops reading after the first value and would accept trailing text. So the body is parsed as
     # the first element of an array, and must be followed directly by its own hash.
-    seal = F.xxhash64(body).cast("string")
-    sealed = with_parsed(rows, _sealed=F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]"))))
-    is_whole = F.try_variant_get("_sealed", "$[1]", "string") == seal
-    document = F.when(is_whole, F.try_variant_get("_sealed", "$[0]", "variant"))
-    return with_parsed(sealed, document=document).drop("_sealed")
+    seal = f"string(xxhash64({body}))"
+    sealed = rows.selectExpr("*", f"try_parse_json('[' || {body} || ',' || {seal} || ']') AS _sealed")
+    document = f"if({member('_sealed', '$[1]', 'string')} = {seal}, {member('_sealed', '$[0]')}, NULL)"
+    return with_parsed(sealed, document=F.expr(document)).drop("_sealed")
 
 
 def describe_documents(documents: DataFrame) -> DataFrame:
     """Add each parsed body's ``kind`` and ``member_count``, and its ``raw_text`` if it is invalid."""
-    is_invalid = F.isnull("document")
-    keys = F.map_keys(properties("document"))
-    return documents.withColumns(
-        {
-            "kind": F.when(is_invalid, "invalid").otherwise(kind_of("body")),
-            "member_count": F.ifnull(F.array_size(elements("document")), F.array_size(keys)),
-            "raw_text": F.when(is_invalid, F.col("body")),
-        }
+    keys = f"map_keys({member('document', dtype='map<string, variant>')})"
+    return documents.selectExpr(
+        "*",
+        f"if(document IS NULL, 'invalid', {kind_of('body')}) AS kind",
+        f"ifnull(array_size({elements('document')}), array_size({keys})) AS member_count",
+        "if(document IS NULL, body, NULL) AS raw_text",
     )
 
 
-def unwrapped() -> Column:
-    """The default reading of a parsed body, as a struct of ``property`` and ``records``.
+def find_records(documents: DataFrame, keep_whole: str = "false") -> DataFrame:
+    """Add the default reading of each parsed body: its ``records``, and the ``property`` that held them.
 
-    An array gives its elements, and an object those of its first array-valued property. Anything else
-    is a single record, which is null for an invalid body.
+    An array gives its elements, and an object those of its first array-valued property. Anything else,
+    and a body for which ``keep_whole`` holds, is a single record, which is null for an invalid body.
     """
-    # A variant sorts its keys, so their document order has to come from the text.
-    arrays = F.transform_values(properties("document"), lambda _, value: elements(value))
-    order = F.map_from_entries(F.transform(F.array_distinct(F.json_object_keys("body")), lambda key: F.struct(key, key)))
-    candidates = F.map_values(F.map_zip_with(order, arrays, lambda key, _, records: _found(key, records)))
-    first_array = F.get(F.filter(candidates, lambda candidate: F.isnotnull(candidate["records"])), 0)
-    whole = _found(F.lit(None).cast("string"), F.ifnull(elements("document"), F.array("document")))
-    return F.ifnull(first_array, whole)
-
+    opened = f"if({keep_whole}, NULL, document)"
+    properties = member(opened, dtype="map<string, array<variant>>")
+    # A variant sorts its keys, so a choice between several arrays needs their order in the text.
+    in_text_order = "array_intersect(json_object_keys(body), map_keys(_arrays))"
+    first_name = f"get(if(cardinality(_arrays) > 1, {in_text_order}, map_keys(_arrays)), 0)"
+    records = f"coalesce(_arrays[property], {elements(opened)}, array(document))"
+    return (
+        documents.selectExpr("*", f"map_filter({properties}, (key, found) -> found IS NOT NULL) AS _arrays")
+        .selectExpr("*", f"{first_name} AS property")
+        .selectExpr("* EXCEPT (_arrays)", f"{records} AS records")
+    )
 
-def unwrap_records(documents: DataFrame, keep_whole: Column | None = None) -> DataFrame:
-    """One row per record of `unwrapped`, with ``record_no``, ``property``, ``kind`` and its JSON text.
 
-    A body for which ``keep_whole`` holds is a single record, whatever its shape.
-    """
-    found = unwrapped()
-    if keep_whole is not None:
-        found = F.when(keep_whole, _found(F.lit(None).cast("string"), F.array("document"))).otherwise(found)
-    records = with_parsed(documents, found=found).selectExpr(
+def record_rows(found: DataFrame) -> DataFrame:
+    """One row per record of `find_records`, with its ``kind`` and JSON text, or the body if invalid."""
+    texts = "if(document IS NULL, array(body), transform(records, record -> to_json(record))) AS texts"
+    records = found.selectExpr("payload_id", "property", "document IS NULL AS is_invalid", texts)
+    return numbered_elements(records, "texts", "record_no", "record").selectExpr(
         "payload_id",
-        "found.property",
-        "if(document IS NULL, body, NULL) AS raw_text",
-        "found.records",
-    )
-    texts = records.selectExpr("* EXCEPT (records)", "posexplode(records) AS (index, value)").selectExpr(
-        "payload_id", "index + 1 AS record_no", "property", "raw_text", "ifnull(raw_text, to_json(value)) AS record"
+        "record_no",
+        "property",
+        f"if(is_invalid, 'invalid', {kind_of('record')}) AS kind",
+        "record",
     )
-    kind = F.when(F.isnull("raw_text"), kind_of("record")).otherwise("invalid").alias("kind")
-    return texts.select("payload_id", "record_no", "property", kind, "record")
-
-
-def _found(name: Column, records: Column) -> Column:
-    return F.struct(name.alias("property"), records.alias("records"))

@@ -1,139 +1,124 @@
 """Source-specific transforms, which turn a provider's JSON envelope into uniform records.
 
-A transform is a function from the parsed document, a variant column, to an array of structs. It gives
-null for a document that isn't in its envelope, and that document then gets the default unwrapping.
-Being column expressions, the transforms of all sources run in a single pass over the responses.
+A transform is declared in Spark SQL, so those of all sources run in a single pass over the responses.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from dataclasses import dataclass
 from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from statmart.functions.json_values import difference, elements, fields, first_number, first_text, number
-from statmart.operators.documents import unwrapped
-
-Transform = Callable[[Column], Column]
-
-
-def envelope(key: str) -> Callable[[Callable[[Column], Mapping[str, Column]]], Transform]:
-    """Make a transform from a function that maps the `fields` of each element under ``key`` to columns."""
-
-    def build(columns_of: Callable[[Column], Mapping[str, Column]]) -> Transform:
-        def transform(document: Column) -> Column:
-            records = F.transform(elements(document, f"$['{key}']"), lambda element: fields(element))
-            return F.transform(records, lambda record: _struct(**columns_of(record)))
-
-        transform.__doc__ = columns_of.__doc__
-        return transform
-
-    return build
-
-
-@envelope("results")
-def age_sex(record: Column) -> Mapping[str, Column]:
-    """People by age group and sex. The total is taken as sent, never recomputed."""
-    return {
-        "age_group": first_text(record, "age_group", "ageGroup"),
-        "male": first_number(record, "male", "Male", dtype="bigint"),
-        "female": first_number(record, "female", "Female", dtype="bigint"),
-        "total": first_number(record, "total", "Total", dtype="bigint"),
-    }
+from statmart.functions.cells import double_sql
+from statmart.functions.json_values import (
+    difference,
+    elements,
+    first_double,
+    first_integer,
+    first_text,
+    member,
+)
+from statmart.functions.sql_text import listed, quoted
+from statmart.operators.documents import find_records
+from statmart.operators.shaping import numbered_elements
 
 
-@envelope("data")
-def gdp(record: Column) -> Mapping[str, Column]:
-    """Output and population by country and year."""
-    return {
-        "country": first_text(record, "country", "countrycode"),
-        "year": first_number(record, "year", dtype="int", default=None),
-        "gdp": first_number(record, "rgdpe", "gdp", dtype="double"),
-        "population": first_number(record, "pop", "population", dtype="double"),
-    }
+@dataclass(frozen=True)
+class Transform:
+    """Where a source's records lie, and how each column is read from one of them.
 
+    ``records`` is an expression over the variant ``document`` that gives an array. It is null for a
+    document that isn't in the source's envelope, which then gets the default unwrapping. ``columns``
+    are expressions over ``record``, an element of that array.
+    """
 
-@envelope("dataset")
-def indicators(record: Column) -> Mapping[str, Column]:
-    """National indicators by year."""
-    return {
-        "indicator": first_text(record, "indicator"),
-        "value": first_number(record, "value", dtype="double"),
-        "year": first_number(record, "year", dtype="int", default=None),
-    }
+    records: str
+    columns: Mapping[str, str]
 
+    def as_structs(self) -> str:
+        """SQL for the document's records as typed structs."""
+        fields = listed(f"{quoted(name)}, {sql}" for name, sql in self.columns.items())
+        return f"transform({self.records}, record -> named_struct({fields}))"
 
-@envelope("migration")
-def flows(record: Column) -> Mapping[str, Column]:
-    """Yearly flows. A missing net is derived from the full field names only, not from their aliases."""
-    derived_net = F.zeroifnull(difference(record, "arrivals", "departures"))
-    return {
-        "year": first_number(record, "year", dtype="int", default=None),
-        "arrivals": first_number(record, "arrivals", "in", dtype="bigint"),
-        "departures": first_number(record, "departures", "out", dtype="bigint"),
-        "net_migration": first_number(record, "net", dtype="bigint", default=derived_net),
-    }
+    def as_cells(self) -> str:
+        """SQL for the document's records as maps from column name to text."""
+        entries = listed(f"{quoted(name)}, string({sql})" for name, sql in self.columns.items())
+        return f"transform({self.records}, record -> map({entries}))"
 
 
-@envelope("indicators")
-def radar(record: Column) -> Mapping[str, Column]:
-    """One value per category."""
-    return {
-        "category": first_text(record, "name", "category"),
-        "value": first_number(record, "value", dtype="double"),
-    }
+def envelope(key: str, /, **columns: str) -> Transform:
+    """The transform of a source that lists flat objects under a top-level key; ``record`` is a map."""
+    return Transform(member("document", f"$['{key}']", "array<map<string, string>>"), columns)
 
 
-def categories(document: Column) -> Column:
-    """One record per subcategory; a category without a list of them stands for itself as child 0."""
+_YEAR = first_integer("year", dtype="int", default="NULL")
 
-    def text(node: Column, name: str) -> Column:
-        return F.try_variant_get(node, f"$.{name}", "string")
+# The total is taken as sent, never recomputed.
+AGE_SEX = envelope(
+    "results",
+    age_group=first_text("age_group", "ageGroup"),
+    male=first_integer("male", "Male"),
+    female=first_integer("female", "Female"),
+    total=first_integer("total", "Total"),
+)
 
-    def records_of(category: Column, index: Column) -> Column:
-        def record(child_no: Column, subcategory: Column, node: Column) -> Column:
-            return _struct(
-                category_no=index + 1,
-                child_no=child_no,
-                category=text(category, "name"),
-                subcategory=subcategory,
-                value=number(text(node, "value")),
-            )
+GDP = envelope(
+    "data",
+    country=first_text("country", "countrycode"),
+    year=_YEAR,
+    gdp=first_double("rgdpe", "gdp"),
+    population=first_double("pop", "population"),
+)
 
-        children = elements(category, "$.subcategories")
-        return F.ifnull(
-            F.transform(children, lambda child, place: record(place + 1, text(child, "name"), child)),
-            F.array(record(F.lit(0), F.lit(""), category)),
-        )
+INDICATORS = envelope("dataset", indicator=first_text("indicator"), value=first_double("value"), year=_YEAR)
 
-    return F.flatten(F.transform(elements(document, "$.categories"), records_of))
+# A missing net is derived from the full field names only, not from their aliases.
+FLOWS = envelope(
+    "migration",
+    year=_YEAR,
+    arrivals=first_integer("arrivals", "in"),
+    departures=first_integer("departures", "out"),
+    net_migration=first_integer("net", default=f"ifnull({difference('arrivals', 'departures')}, 0)"),
+)
 
+RADAR = envelope("indicators", category=first_text("name", "category"), value=first_double("value"))
+
+# One record per subcategory; a category without a list of them stands for itself as child 0.
+CATEGORIES = Transform(
+    records=f"""
+        flatten(transform({elements("document", "$.categories")}, (category, i) -> ifnull(
+            transform({elements("category", "$.subcategories")}, (child, j) ->
+                struct(i + 1 AS category_no, j + 1 AS child_no, category, child AS node)),
+            array(struct(i + 1 AS category_no, 0 AS child_no, category, category AS node)))))""",
+    columns={
+        "category_no": "record.category_no",
+        "child_no": "record.child_no",
+        "category": member("record.category", "$.name", "string"),
+        "subcategory": f"if(record.child_no = 0, '', {member('record.node', '$.name', 'string')})",
+        "value": double_sql(member("record.node", "$.value", "string")),
+    },
+)
 
-# The transform of each known source. Pass ``{**TRANSFORMS, "new_source": ...}`` to the ingest job to add one.
+# Each known source's transform. To add one, pass ``{**TRANSFORMS, "new_source": ...}`` to the ingest job.
 TRANSFORMS: Mapping[str, Transform] = MappingProxyType(
     {
-        "age_sex": age_sex,
-        "gdp": gdp,
-        "indicators": indicators,
-        "flows": flows,
-        "radar": radar,
-        "treemap": categories,
+        "age_sex": AGE_SEX,
+        "gdp": GDP,
+        "indicators": INDICATORS,
+        "flows": FLOWS,
+        "radar": RADAR,
+        "treemap": CATEGORIES,
     }
 )
 
 
 def reshape(documents: DataFrame, transform: Transform) -> DataFrame:
-    """Add ``reshaped``, the transform's records, or where it doesn't apply the ``unwrapped`` ones."""
-    reshaped = documents.withColumn("reshaped", transform(F.col("document")))
-    return reshaped.withColumn("unwrapped", F.when(F.isnull("reshaped"), unwrapped()["records"]))
+    """Add ``reshaped``, the transform's records, or where it doesn't apply the default ``records``."""
+    reshaped = documents.selectExpr("*", f"{transform.as_structs()} AS reshaped")
+    return find_records(reshaped, keep_whole="reshaped IS NOT NULL")
 
 
 def reshaped_rows(reshaped: DataFrame) -> DataFrame:
     """One row per record that `reshape` found in an envelope, numbered within its payload."""
-    # The outer form keeps Spark from evaluating the transform a second time to test for emptiness.
-    records = reshaped.selectExpr("payload_id", "posexplode_outer(reshaped) AS (index, record)")
-    return records.where("index IS NOT NULL").selectExpr("payload_id", "index + 1 AS record_no", "record.*")
-
-
-def _struct(**columns: Column) -> Column:
-    return F.struct(*(column.alias(name) for name, column in columns.items()))
+    records = numbered_elements(reshaped.select("payload_id", "reshaped"), "reshaped", "record_no", "record")
+    return records.select("payload_id", "record_no", "record.*")

@@ -4,16 +4,16 @@ The calendar, age bands and genders have a fixed number of rows and are always b
 dimension grows with the data, so it is joined by size.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmart.domain import CALENDAR, EXPORTS_YEAR, YearSpan
 from statmart.functions.arithmetic import rounded_quotient
 from statmart.functions.cells import stated_decimal
-from statmart.operators.cleaning import recode_demographics
+from statmart.operators.cleaning import IS_LOADABLE, IS_WELL_FORMED, recode_demographics
 from statmart.operators.gdp import first_gdp_rows, with_gdp_name
 from statmart.operators.joins import join_lookup
-from statmart.operators.numbering import number_rows
+from statmart.operators.numbering import LineIndex, number_rows
 
 
 def country_year_key() -> Column:
@@ -21,23 +21,22 @@ def country_year_key() -> Column:
     return F.expr("country_id * 10000 + year")
 
 
-def number_migration(screened: DataFrame) -> DataFrame:
-    """Checkpoint the screened feed, with ``migration_id`` counting the loadable rows in file order.
+def index_migration(screened: DataFrame) -> LineIndex:
+    """Index the loadable lines of a screened feed, and count its ``feed_rows`` and ``well_formed`` ones."""
+    return LineIndex(screened, IS_LOADABLE, feed_rows="count(*)", well_formed=f"count_if({IS_WELL_FORMED})")
 
-    Rejected rows are numbered after those, so that they can be counted without parsing the feed again.
-    """
-    narrow = screened.select("line_no", "country_name", "year_no", "arrivals", "reason")
-    return number_rows(narrow, [F.isnotnull("reason"), "line_no"], "migration_id")
 
-
-def migration_facts(numbered: DataFrame, countries: DataFrame, months: DataFrame) -> DataFrame:
-    """One fact per loadable row of `number_migration`. The feed has no departures, so net is arrivals."""
-    loadable = numbered.where("reason IS NULL").selectExpr(
-        "migration_id", "country_name", "year_no AS year", "arrivals AS arrival_count", "arrivals AS net_migration"
-    )
+def migration_facts(
+    screened: DataFrame, index: LineIndex, countries: DataFrame, months: DataFrame
+) -> DataFrame:
+    """One fact per loadable row, numbered in file order. The feed has no departures, so net is arrivals."""
+    loadable = screened.where(IS_LOADABLE).withColumn("year", F.col("year_no"))
     keys = countries.select("country_name", "country_id")
-    keyed = join_lookup(loadable, keys, ["country_name"], spread_by=["migration_id"], how="inner")
-    return keyed.join(_januaries(months), "year")
+    keyed = join_lookup(loadable, keys, ["country_name"], spread_by=["line_no"], how="inner")
+    numbered = index.number(keyed.join(_januaries(months), "year"), "migration_id")
+    return numbered.selectExpr(
+        "migration_id", "country_id", "time_id", "arrivals AS arrival_count", "arrivals AS net_migration"
+    )
 
 
 def demographics_facts(
@@ -55,7 +54,7 @@ def demographics_facts(
 
 def export_facts(categories: DataFrame, months: DataFrame, year: int = EXPORTS_YEAR) -> DataFrame:
     """Category rows filed under January of one year; ``time_id`` is null if the calendar lacks it."""
-    january = months.where(f"year = {year} AND month = 1").select(F.min("time_id")).scalar()
+    january = months.where(f"year = {year} AND month = 1").select("time_id").scalar()
     return categories.withColumn("time_id", january)
 
 
@@ -63,19 +62,18 @@ def gdp_facts(
     gdp_feed: DataFrame, countries: DataFrame, lookup: DataFrame, months: DataFrame, span: YearSpan = CALENDAR
 ) -> DataFrame:
     """Output, output per head and growth for each country and calendar year that the GDP feed covers."""
-    stated = first_gdp_rows(gdp_feed, YearSpan(span.first - 1, span.last)).select(
-        "gdp_name",
-        "year",
-        stated_decimal("gdp", "decimal(20,2)").alias("gdp_value"),
-        stated_decimal("population", "decimal(15,0)").alias("population"),
+    stated = first_gdp_rows(
+        gdp_feed,
+        YearSpan(span.first - 1, span.last),
+        gdp_value=stated_decimal("gdp", "decimal(20, 2)"),
+        population=stated_decimal("population", "decimal(15, 0)"),
     )
     # An entity has at most one row per year of the span here, so the window stays small.
-    year_before = Window.partitionBy("gdp_name").orderBy("year").rangeBetween(-1, -1)
-    value, previous = F.col("gdp_value"), F.col("previous")
-    measured = stated.withColumn("previous", F.max(value).over(year_before)).withColumns(
+    year_before = "PARTITION BY gdp_name ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    measured = stated.selectExpr("*", f"max(gdp_value) OVER ({year_before}) AS previous").withColumns(
         {
-            "gdp_per_capita": rounded_quotient(value, F.col("population"), 15, 2),
-            "gdp_growth_rate": rounded_quotient((value - previous) * 100, previous, 5, 2),
+            "gdp_per_capita": rounded_quotient("gdp_value", "population", 15, 2),
+            "gdp_growth_rate": rounded_quotient("(gdp_value - previous) * 100", "previous", 5, 2),
             "unit": F.lit("dollars"),
         }
     )
@@ -86,7 +84,7 @@ def gdp_facts(
 
 def facts_per_month(cleaned: DataFrame, months: DataFrame) -> DataFrame:
     """The calendar with ``fact_rows``, the number of cleaned feed rows that attach to each month."""
-    counts = cleaned.groupBy("year").agg(F.count("*").alias("fact_rows")).withColumn("month", F.lit(1))
+    counts = cleaned.groupBy("year").agg(F.expr("1 AS month"), F.expr("count(*) AS fact_rows"))
     return months.join(counts, ["year", "month"], "left").fillna(0, ["fact_rows"])
 
 

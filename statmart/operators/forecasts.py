@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from statmart.domain import CALENDAR, DASHBOARD_YEARS, YearSpan
 from statmart.operators.shaping import pick, pick_per_key
-from statmart.sources.folders import stage
+from statmart.scratch import stage
 
 # Slopes and forecasts nearer to zero than this are rounding noise.
 NEGLIGIBLE = 1e-6
@@ -15,10 +15,10 @@ NEGLIGIBLE = 1e-6
 def forecast_trends(
     points: DataFrame, span: YearSpan = DASHBOARD_YEARS, until: int = CALENDAR.last, min_points: int = 3
 ) -> DataFrame:
-    """Extend each country's straight-line trend over the span to the years up to ``until``, floored at 0."""
+    """Extend each country's straight-line trend over the span up to the year ``until``, floored at 0."""
     if until <= span.last:
         raise ValueError(f"Nothing to forecast: {until} is not after {span.last}")
-    observed = pick_per_key(points.where(F.col("year").between(*span)), ["country", "year"], "first")
+    observed = pick_per_key(points.where(span.covers("year")), ["country", "year"], "first")
     lines = observed.groupBy("country").agg(
         F.expr("int(count(*)) AS points"),
         F.expr("regr_slope(estimate, year) AS slope"),
@@ -45,8 +45,8 @@ def fill_missing_years(points: DataFrame, span: YearSpan = DASHBOARD_YEARS) -> D
     countries; only that square of years is solved locally. ``fitted_level`` is null where no chain of
     shared countries and years links the two effects.
     """
-    firsts = F.array(*(pick("estimate", "first", F.expr(f"year = {year}")) for year in span.years))
-    usable = points.where(f"year BETWEEN {span.first} AND {span.last} AND estimate >= 0")
+    firsts = F.array(*(pick("estimate", "first", f"year = {year}") for year in span.years))
+    usable = points.where(span.covers("year")).where("estimate >= 0")
     series = usable.groupBy("country").agg(firsts.alias("observed"))
     series = stage(series.selectExpr("*", "transform(observed, v -> log1p(v)) AS logs"), "series")
 
@@ -57,8 +57,8 @@ def fill_missing_years(points: DataFrame, span: YearSpan = DASHBOARD_YEARS) -> D
         f"{_mean('zip_with(logs, year_effects, (v, effect) -> v - effect)')} AS country_effect",
         "array_max(zip_with(logs, year_groups, (v, g) -> if(v IS NULL, NULL, g))) AS country_group",
     )
-    cells = countries.selectExpr("*", "posexplode(year_groups) AS (slot, year_group)").where("year_group >= 0")
-    return cells.selectExpr(
+    cells = countries.selectExpr("*", "posexplode(year_groups) AS (slot, year_group)")
+    return cells.where("year_group >= 0").selectExpr(
         "country",
         f"{span.first} + slot AS year",
         "observed[slot] AS observed",

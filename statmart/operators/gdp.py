@@ -1,10 +1,10 @@
 """Arrivals against GDP. The GDP feed names some countries differently, so names go through the lookup."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmart.domain import DASHBOARD_YEARS, YearSpan
-from statmart.functions.cells import has_text, stated_number, whole_number, whole_year
+from statmart.functions.cells import has_text, whole_number, whole_year
 from statmart.functions.labels import axis_amount_text, axis_money_text
 from statmart.operators.shaping import pick_per_key, with_parsed
 
@@ -19,39 +19,47 @@ def with_gdp_name(rows: DataFrame, lookup: DataFrame, key: str = "country") -> D
     return rows.join(aliases, key, "left").withColumn("gdp_name", F.coalesce("gdp_name", key))
 
 
-def first_gdp_rows(gdp_feed: DataFrame, span: YearSpan | None = None) -> DataFrame:
-    """The first row per ``gdp_name`` and whole-cell ``year``; its other cells stay text."""
-    return _first_per_year(gdp_feed.withColumnRenamed("entity", "gdp_name"), "gdp_name", span)
+def first_gdp_rows(gdp_feed: DataFrame, span: YearSpan | None = None, **values: Column) -> DataFrame:
+    """The given values of the first row per ``gdp_name`` and whole-cell ``year``."""
+    return _first_per_year(gdp_feed.withColumnRenamed("entity", "gdp_name"), "gdp_name", span, values)
 
 
-def paired_cells(
+def paired_years(
     arrivals: DataFrame, gdp_feed: DataFrame, lookup: DataFrame, span: YearSpan = DASHBOARD_YEARS
 ) -> DataFrame:
-    """The first ``estimate`` and ``gdp`` texts per country and year that has a row in both feeds."""
-    firsts = _first_per_year(arrivals.where(has_text("country")), "country", span)
-    pairs = with_gdp_name(firsts, lookup).join(first_gdp_rows(gdp_feed, span), ["gdp_name", "year"])
-    return pairs.select("country", "year", "estimate", "gdp")
+    """The first ``migration`` and ``gdp`` numbers per country and year that has a row in both feeds.
 
-
-def scatter_points(pairs: DataFrame) -> DataFrame:
-    """The plotted `paired_cells`: those whose estimate isn't empty, numbered by year within the country."""
-    # A country has at most one pair per year of the span, so the window stays small.
-    return pairs.where("estimate != ''").select(
-        "country",
-        "year",
-        F.row_number().over(Window.partitionBy("country").orderBy("year")).alias("point_no"),
-        whole_number("estimate").alias("migration"),
-        whole_number("gdp").alias("gdp"),
+    A blank cell reads as 0. A pair ``is_plotted`` unless its estimate is null or empty, and
+    ``is_stated`` if neither cell is blank.
+    """
+    estimates = {
+        "migration": whole_number("estimate"),
+        "is_plotted": F.expr("estimate != ''"),
+        "has_estimate": has_text("estimate"),
+    }
+    firsts = _first_per_year(arrivals.where(has_text("country")), "country", span, estimates)
+    output = first_gdp_rows(gdp_feed, span, gdp=whole_number("gdp"), has_gdp=has_text("gdp"))
+    pairs = with_gdp_name(firsts, lookup).join(output, ["gdp_name", "year"])
+    return pairs.selectExpr(
+        "country", "year", "migration", "gdp", "is_plotted", "has_estimate AND has_gdp AS is_stated"
     )
 
 
-def scatter_extents(points: DataFrame) -> DataFrame:
-    """Each country's padded axis ranges, and short labels for their upper ends."""
-    ranges = points.groupBy("country").agg(
-        (F.min("gdp") * GDP_PADDING[0]).alias("gdp_low"),
-        (F.max("gdp") * GDP_PADDING[1]).alias("gdp_high"),
-        (F.min("migration") * MIGRATION_PADDING[0]).alias("migration_low"),
-        (F.max("migration") * MIGRATION_PADDING[1]).alias("migration_high"),
+def scatter_points(pairs: DataFrame) -> DataFrame:
+    """The plotted `paired_years`, numbered by year within the country."""
+    # A country has at most one pair per year of the span, so the window stays small.
+    point_no = "row_number() OVER (PARTITION BY country ORDER BY year) AS point_no"
+    return pairs.where("is_plotted").selectExpr("country", "year", point_no, "migration", "gdp")
+
+
+def scatter_extents(pairs: DataFrame) -> DataFrame:
+    """Each country's padded axis ranges over its plotted pairs, and short labels for their upper ends."""
+    by_country = pairs.where("is_plotted").groupBy("country")
+    ranges = by_country.agg(
+        F.expr(f"min(gdp) * {GDP_PADDING[0]}D AS gdp_low"),
+        F.expr(f"max(gdp) * {GDP_PADDING[1]}D AS gdp_high"),
+        F.expr(f"min(migration) * {MIGRATION_PADDING[0]}D AS migration_low"),
+        F.expr(f"max(migration) * {MIGRATION_PADDING[1]}D AS migration_high"),
     )
     return ranges.withColumns(
         {"gdp_label": axis_money_text("gdp_high"), "migration_label": axis_amount_text("migration_high")}
@@ -63,9 +71,9 @@ def fit_migration_to_gdp(pairs: DataFrame, min_points: int = 3) -> DataFrame:
 
     Pairs with a blank or unreadable cell are left out, and so are countries whose GDP never varies.
     """
-    numbers = with_parsed(pairs, y=stated_number("estimate"), x=stated_number("gdp") / 1e9)
     moments = (
-        numbers.where("x IS NOT NULL AND y IS NOT NULL")
+        pairs.where("is_stated AND gdp IS NOT NULL AND migration IS NOT NULL")
+        .selectExpr("country", "gdp / 1e9 AS x", "migration AS y")
         .groupBy("country")
         .agg(
             F.expr("int(count(*)) AS points"),
@@ -87,6 +95,8 @@ def fit_migration_to_gdp(pairs: DataFrame, min_points: int = 3) -> DataFrame:
     )
 
 
-def _first_per_year(rows: DataFrame, key: str, span: YearSpan | None) -> DataFrame:
-    wanted = F.col("year").between(*span) if span else F.isnotnull("year")
-    return pick_per_key(with_parsed(rows, year=whole_year("year")).where(wanted), [key, "year"], "first")
+def _first_per_year(rows: DataFrame, key: str, span: YearSpan | None, values: dict[str, Column]) -> DataFrame:
+    dated = with_parsed(rows, year=whole_year("year"))
+    wanted = dated.where(span.covers("year") if span else "year IS NOT NULL")
+    parsed = wanted.withColumns(values).select("line_no", key, "year", *values)
+    return pick_per_key(parsed, [key, "year"], "first")

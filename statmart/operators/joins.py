@@ -5,30 +5,47 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statmart.functions.sql_text import listed
+from statmart.scratch import stage
+from statmart.session import literal_rows
+
+# A hot key is cut into pieces, of which this many make up a shuffle partition's share of the rows.
+_PIECES_PER_PARTITION = 8
+
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], *, spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    *,
+    spread_by: Sequence[str],
+    how: str = "left",
+    costly: bool = False,
 ) -> DataFrame:
     """Join rows to a lookup with one row per key, without sending any key's rows to a single task.
 
-    A lookup within the session's broadcast threshold is broadcast. Otherwise each key that would
-    overfill a shuffle partition is salted: its rows are spread by a hash of ``spread_by``, which should
-    tell them apart, and only that key's lookup row is copied. The salt depends on the data alone, so
-    retried tasks agree. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    A lookup within the session's broadcast threshold is broadcast. Otherwise the keys are counted, and
+    each hot one is salted: its rows are spread by a hash of ``spread_by``, which should tell them apart,
+    and its lookup row is copied once per salt. The salt depends on the data alone, so retried tasks
+    agree. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Rows that are ``costly`` to
+    compute are staged before they are counted.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
 
-    shards = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_hashes = _hot_key_hashes(rows, on, shards)
-    if not hot_hashes:
+    rows = stage(rows, "lookup-rows") if costly else rows
+    salt_counts = _salt_counts(rows, on)
+    if not salt_counts:
         return rows.join(lookup, list(on), how)
+    hot_keys = F.broadcast(literal_rows(rows.sparkSession, salt_counts, "_key_hash bigint, _salts bigint"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(hot_keys, F.expr(f"xxhash64({listed(on)}) = _key_hash"), "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_key_hash", "_salts")
 
-    is_hot = F.xxhash64(*on).isin(hot_hashes)
-    salt = F.when(is_hot, F.pmod(F.xxhash64(*spread_by), shards)).otherwise(0).cast("int")
-    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, shards - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", salt).join(lookup.withColumn("_salt", all_salts), [*on, "_salt"], how)
-    return salted.drop("_salt")
+    spread = salted(rows, f"pmod(xxhash64({listed(spread_by)}), ifnull(_salts, 1))")
+    copies = salted(lookup, "explode(sequence(0L, ifnull(_salts, 1) - 1))")
+    return spread.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -37,8 +54,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def _hot_key_hashes(rows: DataFrame, on: Sequence[str], shards: int) -> list[int]:
-    """Hashes of the keys with over half a partition's share of the rows: fewer than ``2 * shards``."""
+def _salt_counts(rows: DataFrame, on: Sequence[str]) -> list[tuple[int, int]]:
+    """The hash and the number of pieces of each key that holds over half a partition's share of the rows.
+
+    Whatever the data, there are fewer such keys than twice the number of shuffle partitions.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(F.xxhash64(*on).alias("key_hash")).count()
-    total = counts.select(F.sum("count")).scalar()
-    return [row.key_hash for row in counts.where(F.col("count") > total / (2 * shards)).collect()]
+    share = F.col("count") / counts.select(F.sum("count")).scalar()
+    pieces = counts.select("key_hash", F.ceil(share * partitions * _PIECES_PER_PARTITION).alias("pieces"))
+    return [tuple(row) for row in pieces.where(f"pieces > {_PIECES_PER_PARTITION // 2}").collect()]

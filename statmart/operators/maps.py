@@ -6,42 +6,41 @@ from pyspark.sql import functions as F
 from statmart.domain import DASHBOARD_YEARS, YearSpan
 from statmart.functions.arithmetic import threshold_class
 from statmart.functions.cells import leading_number, leading_year, whole_number
-from statmart.functions.json_values import elements
+from statmart.functions.json_values import elements, member
 from statmart.functions.labels import grouped, money_text
 from statmart.operators.documents import parse_documents
 from statmart.operators.gdp import first_gdp_rows, with_gdp_name
 from statmart.operators.joins import join_lookup
-from statmart.operators.shaping import pick, with_parsed
+from statmart.operators.shaping import numbered_elements, pick
 
 NO_DATA = "No data"
 
 
 def geojson_features(documents: DataFrame) -> DataFrame:
     """One row per feature of every valid document, with the coordinates passed through as JSON text."""
-    features = parse_documents(documents).select(
-        "document_id", F.posexplode(elements("document", "$.features")).alias("index", "feature")
-    )
-    return features.selectExpr(
+    features = f"{elements('document', '$.features')} AS features"
+    lists = parse_documents(documents).selectExpr("document_id", features)
+    return numbered_elements(lists, "features", "feature_no", "feature").selectExpr(
         "document_id",
-        "index + 1 AS feature_no",
-        "try_variant_get(feature, '$.properties.name', 'string') AS name",
-        "try_variant_get(feature, '$.geometry.type', 'string') AS geometry_type",
-        "nullif(to_json(try_variant_get(feature, '$.geometry.coordinates')), 'null') AS coordinates",
+        "feature_no",
+        f"{member('feature', '$.properties.name', 'string')} AS name",
+        f"{member('feature', '$.geometry.type', 'string')} AS geometry_type",
+        f"nullif(to_json({member('feature', '$.geometry.coordinates')}), 'null') AS coordinates",
     )
 
 
 def with_point_count(features: DataFrame) -> DataFrame:
     """Add ``point_count``, the number of non-empty innermost arrays in the coordinates."""
-    return features.withColumn("point_count", F.zeroifnull(F.regexp_count("coordinates", F.lit(r"\[[^\[\]]++\]"))))
+    return features.selectExpr("*", r"ifnull(regexp_count(coordinates, r'\[[^\[\]]++\]'), 0) AS point_count")
 
 
 def map_layer(features: DataFrame, arrivals: DataFrame, span: YearSpan = DASHBOARD_YEARS) -> DataFrame:
     """Every feature in every year with its ``value`` and ``colour_class``, both null without data."""
-    shapes = features.select("document_id", "feature_no", "name")
-    matched = join_lookup(shapes, _values_by_year(arrivals, span), ["name"], spread_by=["document_id", "feature_no"])
-    return _per_year(matched, span).select(
-        "document_id", "feature_no", "year", "name", "value", threshold_class("value").alias("colour_class")
-    )
+    feature = ["document_id", "feature_no"]
+    names = features.select(*feature, "name")
+    matched = join_lookup(names, _values_by_year(arrivals, span), ["name"], spread_by=feature, costly=True)
+    layer = _per_year(matched, span).withColumn("colour_class", threshold_class("value"))
+    return layer.select(*feature, "year", "name", "value", "colour_class")
 
 
 def map_tooltips(
@@ -54,23 +53,23 @@ def map_tooltips(
     """The arrivals and GDP texts for every mapped name and year."""
     names = features.where("name IS NOT NULL").select("name").distinct()
     matched = with_gdp_name(names.join(_values_by_year(arrivals, span), "name", "left"), lookup, "name")
-    output = first_gdp_rows(gdp_feed, span).select("gdp_name", "year", whole_number("gdp").alias("gdp"))
-    return _per_year(matched, span).join(output, ["gdp_name", "year"], "left").select(
-        "name",
-        "year",
-        "gdp_name",
-        F.when(F.expr("value != 0"), grouped("value")).otherwise(NO_DATA).alias("migration_text"),
-        F.ifnull(money_text("gdp"), F.lit(NO_DATA)).alias("gdp_text"),
+    output = first_gdp_rows(gdp_feed, span, gdp=whole_number("gdp")).withColumn("gdp_text", money_text("gdp"))
+    return (
+        _per_year(matched, span)
+        .join(output, ["gdp_name", "year"], "left")
+        .withColumn("migration_text", F.when(F.expr("value != 0"), grouped("value")))
+        .fillna(NO_DATA, ["migration_text", "gdp_text"])
+        .select("name", "year", "gdp_name", "migration_text", "gdp_text")
     )
 
 
 def _values_by_year(arrivals: DataFrame, span: YearSpan) -> DataFrame:
     """Per name, the last row's number for each year of the span, so that a feature is joined only once."""
-    rows = with_parsed(arrivals, year=leading_year("year"), value=leading_number("estimate"))
-    values = F.array(*(pick("value", "last", F.expr(f"year = {year}")) for year in span.years))
+    rows = arrivals.withColumns({"year": leading_year("year"), "value": leading_number("estimate")})
+    values = F.array(*(pick("value", "last", f"year = {year}") for year in span.years))
     return rows.groupBy(F.expr("country AS name")).agg(values.alias("values"))
 
 
 def _per_year(matched: DataFrame, span: YearSpan) -> DataFrame:
     years = matched.selectExpr("*", f"explode(sequence({span.first}, {span.last})) AS year")
-    return years.withColumn("value", F.expr(f"values[year - {span.first}]")).drop("values")
+    return years.selectExpr("* EXCEPT (values)", f"values[year - {span.first}] AS value")

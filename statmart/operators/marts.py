@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmart.domain import AGE_BANDS, GENDERS
+from statmart.functions.sql_text import quoted
 from statmart.operators.numbering import number_rows, number_within, top_rows
 from statmart.operators.rollups import with_age_and_gender
-from statmart.operators.shaping import union_all
+from statmart.operators.shaping import matching, union_all
 
 _PLACE = ("country_name", "region", "continent")
 _MEASURES = ("total_arrivals AS arrivals", "total_net_migration AS net_migration")
@@ -20,7 +21,8 @@ _MEASURES = ("total_arrivals AS arrivals", "total_net_migration AS net_migration
 
 def list_countries(countries: DataFrame) -> DataFrame:
     """The country dimension by name."""
-    return number_rows(countries.select("country_name", "country_id", "region", "continent"), ["country_name"])
+    members = countries.select("country_name", "country_id", "region", "continent")
+    return number_rows(members, ["country_name"])
 
 
 def query_migration(
@@ -44,7 +46,9 @@ def year_ranking(yearly: DataFrame, year: int | None = None) -> DataFrame:
     """All countries ranked by arrivals, within one year or each."""
     rows = matching(yearly, year=year).selectExpr("year", *_PLACE, *_MEASURES)
     ranked = number_within(rows, ["year"], [F.desc("arrivals"), "country_name"])
-    return ranked.select("year", "country_name", "position", "region", "continent", "arrivals", "net_migration")
+    return ranked.select(
+        "year", "country_name", "position", "region", "continent", "arrivals", "net_migration"
+    )
 
 
 def yearly_totals(yearly: DataFrame) -> DataFrame:
@@ -93,7 +97,8 @@ def list_exports(categories: DataFrame) -> DataFrame:
         "parent_category AS parent",
         "export_value AS value",
     )
-    return number_rows(rows, [F.desc_nulls_last("value"), "name", "line_no"]).select("position", *rows.columns)
+    numbered = number_rows(rows, [F.desc_nulls_last("value"), "name", "line_no"])
+    return numbered.select("position", *rows.columns)
 
 
 def recent_runs(log: DataFrame, k: int = 50) -> DataFrame:
@@ -105,14 +110,6 @@ def recent_runs(log: DataFrame, k: int = 50) -> DataFrame:
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``row_count`` of each table."""
     return union_all(
-        rows.select(F.lit(name).alias("table_name"), F.expr("count(*) AS row_count"))
+        rows.selectExpr(f"{quoted(name)} AS table_name", "count(*) AS row_count")
         for name, rows in tables.items()
     )
-
-
-def matching(rows: DataFrame, **wanted: object) -> DataFrame:
-    """The rows whose named columns equal the given values; ``None`` matches everything."""
-    for name, value in wanted.items():
-        if value is not None:
-            rows = rows.where(F.col(name) == value)
-    return rows

@@ -6,48 +6,80 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statmart.functions.sql_text import listed
 from statmart.operators.joins import join_lookup
-from statmart.sources.folders import freeze
+from statmart.scratch import stage
 
 Order = Sequence[Column | str]
 
-# monotonically_increasing_id keeps a row's index within its partition in this many low bits.
-_INDEX_BITS = 33
+# monotonically_increasing_id keeps a row's index within its partition below this number.
+_INDEX_LIMIT = 2**33
 # The longest overall top list that one task merges.
-_MERGED_TOP_LIMIT = 100_000
+_MERGED_TOP_LIMIT = 10_000
 
 
 def number_rows(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
-    """Add a bigint that counts from 1 without gaps in the given order, which must have no ties.
+    """Add a bigint that counts from 1 without gaps in the given order, which must have no ties."""
+    ranges = _sorted_ranges(rows, order)
+    position = f"{_sum_before_range(ranges, '1')} + _index + 1"
+    return ranges.selectExpr("* EXCEPT (_range, _index)", f"{position} AS {name}")
 
-    The rows are sorted in ranges and checkpointed, so a retried task can't see other range bounds than
-    the ones counted. Only one count per partition is collected.
-    """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = freeze(ranges.withColumn("_slot", F.monotonically_increasing_id()))
-    partition = f"int(shiftright(_slot, {_INDEX_BITS}))"
-    sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    position = f"array({', '.join(f'{first}L' for first in firsts)})[{partition}] + _slot % {2**_INDEX_BITS}"
-    return placed.withColumn(name, F.expr(position)).drop("_slot")
+
+def running_sum(rows: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
+    """Add the sum of an integer expression over the rows up to each one, in an order without ties."""
+    ranges = _sorted_ranges(rows, order)
+    within_range = f"sum({amount}) OVER (PARTITION BY _range ORDER BY _index)"
+    total = f"{_sum_before_range(ranges, amount)} + {within_range}"
+    return ranges.selectExpr("* EXCEPT (_range, _index)", f"{total} AS {name}")
 
 
 def number_within(rows: DataFrame, groups: Sequence[str], order: Order, name: str = "position") -> DataFrame:
     """Like `number_rows`, but starting again in every group. A large group spans many tasks."""
     numbered = number_rows(rows, [*groups, *order], name)
-    starts = numbered.groupBy(*groups).agg(F.min(name).alias("_start"))
+    starts = numbered.groupBy(*groups).agg(F.expr(f"min({name}) AS _start"))
     joined = join_lookup(numbered, starts, groups, spread_by=[name])
-    return joined.withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
+    return joined.withColumn(name, F.expr(f"{name} - _start + 1")).drop("_start")
+
+
+class LineIndex:
+    """Numbers chosen rows in the order of their unique ``line_no``, without sorting or staging them.
+
+    One pass notes the chosen lines as bits, 64 consecutive lines to a word. Only these words are
+    sorted, to sum up the bits before each. A row's number is then found by a join that no key can skew.
+    The same pass works out ``measures``, named aggregates that add up, for `totals`.
+    """
+
+    def __init__(self, rows: DataFrame, chosen: str, **measures: str):
+        self._measures = list(measures)
+        words = rows.groupBy(F.expr("line_no >> 6 AS _word")).agg(
+            F.expr(f"bit_or(if({chosen}, 1L << int(line_no & 63), 0L)) AS _bits"),
+            *(F.expr(f"{aggregate} AS {name}") for name, aggregate in measures.items()),
+        )
+        self._words = running_sum(words, ["_word"], "bit_count(_bits)", "_last_number")
+
+    def number(self, chosen_rows: DataFrame, name: str) -> DataFrame:
+        """Add a bigint that counts the chosen lines from 1 without gaps."""
+        words = self._words.select("_word", "_bits", "_last_number")
+        joined = chosen_rows.join(words, F.expr("line_no >> 6 = _word"))
+        position = "_last_number + 1 - bit_count(_bits >>> int(line_no & 63))"
+        return joined.selectExpr("* EXCEPT (_word, _bits, _last_number)", f"{position} AS {name}")
+
+    def totals(self) -> dict[str, int]:
+        """The measures over all rows, chosen or not."""
+        sums = (f"ifnull(sum({name}), 0) AS {name}" for name in self._measures)
+        return self._words.selectExpr(*sums).first().asDict()
 
 
 def top_rows(rows: DataFrame, order: Order, k: int, name: str = "position") -> DataFrame:
-    """The first ``k`` rows in the given order with their int position; all rows if ``k`` is negative."""
+    """The first ``k`` rows in the given order with their position; all rows if ``k`` is negative.
+
+    The position is an int in a list of up to 10,000 rows, and a bigint in a longer one.
+    """
     if 0 <= k <= _MERGED_TOP_LIMIT:
         # Each task keeps its own best k, so the window sees no more than k rows.
         return rows.orderBy(*order).limit(k).withColumn(name, F.row_number().over(Window.orderBy(*order)))
     numbered = number_rows(rows, order, name)
-    kept = numbered if k < 0 else numbered.where(F.col(name) <= k)
-    return kept.withColumn(name, F.col(name).cast("int"))
+    return numbered if k < 0 else numbered.where(f"{name} <= {k}")
 
 
 def top_per_group(
@@ -55,8 +87,25 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of every group with their int position.
 
-    Spark applies such a limit before the shuffle too (up to ``spark.sql.optimizer.windowGroupLimitThreshold``,
-    1000 by default), so even the largest group sends only ``k`` rows from each task.
+    Spark applies such a limit before the shuffle too, for ``k`` up to 1000 by default, so even the
+    largest group sends only ``k`` rows from each task.
     """
     position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return rows.withColumn(name, position).where(F.col(name) <= k)
+    return rows.withColumn(name, position).where(f"{name} <= {k}")
+
+
+def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """The rows with the number of their ``_range`` of the order, and their ``_index`` within it.
+
+    They are staged because Spark draws new range bounds for every action.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    index = f"monotonically_increasing_id() % {_INDEX_LIMIT} AS _index"
+    return stage(ranges.selectExpr("*", "spark_partition_id() AS _range", index), "ranges")
+
+
+def _sum_before_range(ranges: DataFrame, amount: str) -> str:
+    """SQL for an amount's sum over the ranges before a row's own. One number per range is collected."""
+    sums = dict(ranges.groupBy("_range").agg(F.expr(f"sum({amount})")).collect())
+    before = accumulate((sums.get(index, 0) for index in range(max(sums, default=0))), initial=0)
+    return f"array({listed(f'{total}L' for total in before)})[_range]"

@@ -1,20 +1,13 @@
 """The dashboard's insight panels, as tables that cover every year, country and tree.
 
 A report has one row per printed line: its key, ``section_no``, ``row_no``, ``title``, ``heading``,
-``label`` and ``value``. Texts are written as templates in which ``{column}`` or ``{column:style}``
-stands for a figure.
+``label`` and ``value``. `statmart.operators.panels` explains the templates.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
-from string import Formatter
-
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from statmart.domain import AGE_ROOT
-from statmart.functions.labels import amount_text, percent_text
+from statmart.functions.labels import percent_text
 from statmart.operators.concentration import (
     TOP_SOURCES,
     dataset_overview,
@@ -22,7 +15,8 @@ from statmart.operators.concentration import (
     top_sources_by_year,
     top_sources_overall,
 )
-from statmart.operators.segments import segment_shares, top_segments
+from statmart.operators.panels import Section, panel
+from statmart.operators.segments import top_segments
 from statmart.operators.series import (
     IMPACT_YEARS,
     RECENT_ROWS,
@@ -31,51 +25,31 @@ from statmart.operators.series import (
     series_volatility,
 )
 
-LINE_COLUMNS = ("section_no", "row_no", "title", "heading", "label", "value")
-
-_STYLES = {
-    "": lambda name: F.expr(f"ifnull(string({name}), '')"),
-    "amount": amount_text,
-    "percent": percent_text,
-    "fine_percent": partial(percent_text, places=2),
-}
-
-
-@dataclass(frozen=True)
-class _Section:
-    """A heading over (label, value) lines. A ranked section repeats its one line for each top row."""
-
-    heading: str
-    lines: Mapping[str, str]
-    ranked: bool = False
-
 
 def year_report(points: DataFrame) -> DataFrame:
     """The map's panel for every year with sources: its total and change, leaders and their concentration."""
-    together = F.sum("estimate").over(Window.partitionBy("year"))
-    leaders = top_sources_by_year(points).withColumn("concentration", share_of_year(together))
-    figures = leaders.withColumns(
+    figures = top_sources_by_year(points).withColumns(
         {
-            "change": percent_text("change", undefined="N/A%"),
-            "concentration": percent_text("concentration", undefined="N/A%"),
-            "share": percent_text("if(year_total > 0, share, NULL)", undefined="0%"),
+            "share": share_of_year("estimate"),
+            "concentration": share_of_year("sum(estimate) OVER (PARTITION BY year)"),
         }
     )
     overview = {
         "Arrivals": "{year_total:amount}",
         "Source countries": "{source_count}",
-        "Change on the year before": "{change}",
+        "Change on the year before": "{change:percent or N/A%}",
     }
+    leaders = {"{position}. {country}": "{estimate:amount} ({share:percent or 0%})"}
     findings = {
-        f"Held by the top {TOP_SOURCES}": "{concentration} of year total",
-        "Leading source": "{country} leads with {share}",
+        f"Held by the top {TOP_SOURCES}": "{concentration:percent or N/A%} of year total",
+        "Leading source": "{country} leads with {share:percent or 0%}",
     }
     sections = [
-        _Section("Overview", overview),
-        _Section("Largest sources", {"{position}. {country}": "{estimate:amount} ({share})"}, ranked=True),
-        _Section("Concentration", findings),
+        Section("Overview", overview),
+        Section("Largest sources", leaders, ranked=True),
+        Section("Concentration", findings),
     ]
-    return _panel(figures, ["year"], "Arrivals in {year}", sections)
+    return panel(figures, ["year"], "Arrivals in {year}", sections)
 
 
 def series_report(points: DataFrame) -> DataFrame:
@@ -97,18 +71,19 @@ def series_report(points: DataFrame) -> DataFrame:
         "Latest figure ({last_year})": "{last_estimate:amount}",
     }
     sections = [
-        _Section("Period {first_year}-{last_year}", period),
-        _Section("Peak and low", extremes),
-        _Section("Trends", trends),
+        Section("Period {first_year}-{last_year}", period),
+        Section("Peak and low", extremes),
+        Section("Trends", trends),
     ]
-    return _panel(series_summary(points), ["country"], "Arrivals from {country}", sections)
+    return panel(series_summary(points), ["country"], "Arrivals from {country}", sections)
 
 
 def position_report(points: DataFrame) -> DataFrame:
     """The radar chart's panel for every country: its rank, share and stability."""
+    figures = rank_and_share(series_volatility(points)).withColumn("share", percent_text("share", places=2))
     standing = {
         "Rank": "#{position} of {ranked} countries",
-        "Share of all arrivals": "{share:fine_percent}",
+        "Share of all arrivals": "{share}",
         "Arrivals": "{total:amount}",
     }
     pattern = {
@@ -116,83 +91,52 @@ def position_report(points: DataFrame) -> DataFrame:
         "Stability": "{stability}",
         "Coefficient of variation": "{cv:percent}",
     }
-    sections = [_Section("Standing", standing), _Section("Pattern", pattern)]
-    return _panel(rank_and_share(series_volatility(points)), ["country"], "Position of {country}", sections)
+    sections = [Section("Standing", standing), Section("Pattern", pattern)]
+    return panel(figures, ["country"], "Position of {country}", sections)
 
 
 def segment_report(nodes: DataFrame) -> DataFrame:
     """The treemap's panel for every age tree: its largest bands and its working-age and young shares."""
-    figures = top_segments(nodes, AGE_ROOT).join(segment_shares(nodes, AGE_ROOT), "tree_id")
     segments = {
         "All ages": "{total:amount}",
         "Working age (20-49)": "{working_age_share:percent}",
         "Young adults (20-39)": "{young_adult_share:percent}",
     }
     sections = [
-        _Section("Largest bands", {"{name}": "{value:amount} ({share:percent})"}, ranked=True),
-        _Section("Segments", segments),
-        _Section("Leading band", {"Band": "{name}", "Share": "{share:percent} of total"}),
+        Section("Largest bands", {"{name}": "{value:amount} ({share:percent})"}, ranked=True),
+        Section("Segments", segments),
+        Section("Leading band", {"Band": "{name}", "Share": "{share:percent} of total"}),
     ]
-    return _panel(figures, ["tree_id"], "Age distribution", sections)
+    return panel(top_segments(nodes, AGE_ROOT), ["tree_id"], "Age distribution", sections)
 
 
 def summary_report(points: DataFrame) -> DataFrame:
     """The one panel over the whole series: totals, leaders, extreme years, growth and concentration risk."""
     overview = dataset_overview(points).selectExpr("struct(*)").scalar()
-    leaders = top_sources_overall(points).where("scope = 'all_labels'")
-    figures = leaders.withColumn("overview", overview).select(*leaders.columns, "overview.*")
+    top_sources = top_sources_overall(points).where("scope = 'all_labels'")
+    figures = top_sources.withColumn("overview", overview).select("*", "overview.*")
     totals = {
         "Arrivals {first_year}-{last_year}": "{grand_total:amount}",
         "Years covered": "{years}",
         "Source countries": "{countries}",
         "Yearly average": "{average_per_year:amount}",
     }
+    leaders = {"{position}. {country}": "{total:amount} ({share:percent})"}
     years = {
         "Peak year": "{peak_year} - {peak_total:amount}",
         "Lowest year": "{low_year} - {low_total:amount}",
         "Growth {first_year}-{last_year}": "{growth:percent}",
         f"Held by the top {TOP_SOURCES}": "{concentration:percent} of total",
     }
-    verdicts = {"Leading source": "{country}", "Growth trend": "{growth_trend}", "Concentration risk": "{risk}"}
+    verdicts = {
+        "Leading source": "{country}",
+        "Growth trend": "{growth_trend}",
+        "Concentration risk": "{risk}",
+    }
     sections = [
-        _Section("Totals", totals),
-        _Section("Largest sources", {"{position}. {country}": "{total:amount} ({share:percent})"}, ranked=True),
-        _Section("Over the years", years),
-        _Section("Assessment", verdicts),
+        Section("Totals", totals),
+        Section("Largest sources", leaders, ranked=True),
+        Section("Over the years", years),
+        Section("Assessment", verdicts),
     ]
-    return _panel(figures, [], "Migration at a glance", sections)
-
-
-def _panel(figures: DataFrame, keys: Sequence[str], title: str, sections: Sequence[_Section]) -> DataFrame:
-    """Unfold figures into lines.
-
-    There is one row of figures per key. With a ranked section there is one per key and ``position``,
-    and the leader's row supplies the other sections.
-    """
-    lines = [
-        (
-            F.lit(section_no),
-            F.col("position") if section.ranked else F.lit(row_no),
-            _text(section.heading),
-            _text(label),
-            _text(value),
-        )
-        for section_no, section in enumerate(sections, 1)
-        for row_no, (label, value) in enumerate(section.lines.items(), 1)
-    ]
-    stacked = F.stack(F.lit(len(lines)), *(part for line in lines for part in line))
-    rows = figures.select("*", _text(title).alias("title"), stacked.alias("section_no", "row_no", "heading", "label", "text"))
-    ranked = [section_no for section_no, section in enumerate(sections, 1) if section.ranked]
-    if ranked:
-        rows = rows.where(F.expr("position = 1") | F.col("section_no").isin(ranked))
-    return rows.withColumn("value", F.col("text")).select(*keys, *LINE_COLUMNS)
-
-
-def _text(template: str) -> Column:
-    parts = []
-    for literal, column, style, _ in Formatter().parse(template):
-        if literal:
-            parts.append(F.lit(literal))
-        if column:
-            parts.append(_STYLES[style](column))
-    return parts[0] if len(parts) == 1 else F.concat(*parts)
+    return panel(figures, [], "Migration at a glance", sections)

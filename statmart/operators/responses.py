@@ -1,89 +1,106 @@
 """From landed responses to outputs: each source's settings decide how a body is read and saved."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmart.functions.cells import is_blank
-from statmart.functions.csv_text import join_cells
-from statmart.functions.json_values import fields
-from statmart.operators.csv_payloads import cells_under, parse_csv
-from statmart.operators.documents import parse_documents
-from statmart.operators.envelopes import TRANSFORMS, Transform, reshape
+from statmart.functions.csv_text import join_lines
+from statmart.functions.json_values import member
+from statmart.functions.sql_text import quoted
+from statmart.operators.csv_payloads import parse_csv, with_cells_under
+from statmart.operators.documents import find_records, parse_documents
+from statmart.operators.envelopes import TRANSFORMS, Transform
 from statmart.operators.joins import join_lookup
-from statmart.operators.shaping import with_parsed
+from statmart.operators.shaping import matching
 
 OK = "ok"
 
 
 def distinct_payloads(rows: DataFrame) -> DataFrame:
-    """One row per ``payload_id``; a response can be stored more than once, as equal rows."""
+    """One row per ``payload_id``; a response can be stored more than once, as equal rows.
+
+    This shuffles the rows, so call it where they are smallest: before or after their bodies are read.
+    """
     return rows.dropDuplicates(["payload_id"])
 
 
 def with_settings(payloads: DataFrame, sources: DataFrame) -> DataFrame:
     """Add the source's settings, and the ``refusal`` that they or a failed fetch already imply."""
-    refusal = (
-        F.when(F.isnull("enabled"), "unknown_source")
-        .when(F.expr("NOT enabled"), "disabled")
-        .when(is_blank("url"), "no_url")
-        .when(F.isnull("body"), "fetch_failed")
-        .when(F.expr("output_format NOT IN ('csv', 'json')"), "bad_format")
-    )
-    return join_lookup(payloads, sources, ["source"], spread_by=["payload_id"]).withColumn("refusal", refusal)
+    refusal = """
+        CASE WHEN enabled IS NULL THEN 'unknown_source'
+             WHEN NOT enabled THEN 'disabled'
+             WHEN lacks_url THEN 'no_url'
+             WHEN body IS NULL THEN 'fetch_failed'
+             WHEN output_format NOT IN ('csv', 'json') THEN 'bad_format'
+        END"""
+    settings = sources.withColumn("lacks_url", is_blank("url"))
+    joined = join_lookup(payloads, settings, ["source"], spread_by=["payload_id"])
+    return joined.selectExpr("*", f"{refusal} AS refusal")
 
 
 def fetched_as(payloads: DataFrame, sources: DataFrame, input_format: str) -> DataFrame:
-    """The distinct non-null bodies of the sources that send the given format, with their ``output_format``."""
-    senders = sources.where(F.col("input_format") == input_format).select("source", "output_format")
+    """The non-null bodies of the sources that send the given format, with their ``output_format``."""
+    senders = matching(sources, input_format=input_format).select("source", "output_format")
     fetched = payloads.where("body IS NOT NULL")
-    return distinct_payloads(join_lookup(fetched, senders, ["source"], spread_by=["payload_id"], how="inner"))
+    return join_lookup(fetched, senders, ["source"], spread_by=["payload_id"], how="inner")
 
 
 def csv_outputs(payloads: DataFrame, sources: DataFrame) -> DataFrame:
-    """The records of the accepted CSV-to-CSV responses, laid out under their source's columns.
-
-    One row per record: ``source``, ``payload_id``, ``record_no``, the saved ``header`` and its ``cells``.
-    """
+    """The accepted CSV-to-CSV responses, each with its source's ``columns`` and its ``rows`` under them."""
     accepted = with_settings(payloads, sources).where(
         "refusal IS NULL AND input_format = 'csv' AND output_format = 'csv'"
     )
-    columns = F.expr("ifnull(headers, array_distinct(header))")
-    tables = parse_csv(distinct_payloads(accepted)).select(
-        "source",
-        "payload_id",
-        columns.alias("columns"),
-        F.posexplode(cells_under(columns, F.col("header"), F.col("lines"))).alias("index", "cells"),
-    )
-    return tables.selectExpr("source", "payload_id", "index + 1 AS record_no", "columns AS header", "cells")
+    parsed = parse_csv(distinct_payloads(accepted))
+    tables = with_cells_under(parsed, "ifnull(headers, array_distinct(header))")
+    return tables.select("source", "payload_id", "columns", "rows")
 
 
-def process_responses(
+def judge_responses(
     payloads: DataFrame, sources: DataFrame, transforms: Mapping[str, Transform] = TRANSFORMS
 ) -> DataFrame:
-    """Each response's ``status`` and, if that is ok, its ``record_count`` and the ``content`` to save.
+    """Parse each accepted response, and add its ``status`` and, if that is ok, its ``record_count``.
 
     All of this happens within the response's own row, so one bad body can't affect another.
     """
-    is_accepted, is_csv = F.isnull("refusal"), F.expr("input_format = 'csv'")
-    parsed = parse_csv(with_settings(payloads, sources), F.when(is_accepted & is_csv, F.col("body")))
-    parsed = parse_documents(parsed, F.when(is_accepted & ~is_csv, F.col("body")))
-    shaped = with_parsed(reshape(parsed, _by_source(transforms)), records=_json_records())
-
-    count = "CASE WHEN output_format = 'json' THEN 1L ELSE ifnull(array_size(lines), array_size(records)) END"
-    judged = shaped.withColumn("status", F.expr(f"ifnull(refusal, if({count} = 0, 'no_records', '{OK}'))"))
-    is_ok = F.col("status") == OK
-    return judged.select(
-        "payload_id",
-        "run_id",
-        "source",
-        "fetched_at",
-        "output_file",
-        "status",
-        F.when(is_ok, F.expr(count)).alias("record_count"),
-        F.when(is_ok & is_csv, _content_of_csv()).when(is_ok, _content_of_json()).alias("content"),
+    settled = with_settings(payloads, sources)
+    parsed = parse_csv(settled, "if(refusal IS NULL AND input_format = 'csv', body, NULL)")
+    parsed = parse_documents(parsed, "if(refusal IS NULL AND input_format != 'csv', body, NULL)")
+    in_envelope = _by_source(transforms, lambda transform: f"array_size({transform.records})")
+    found = find_records(
+        parsed.selectExpr("*", f"{in_envelope} AS in_envelope"),
+        keep_whole="in_envelope IS NOT NULL OR output_format = 'json'",
     )
+    count = "if(output_format = 'json', 1L, coalesce(array_size(lines), in_envelope, array_size(records)))"
+    judged = found.selectExpr("*", f"ifnull(refusal, if({count} = 0, 'no_records', '{OK}')) AS status")
+    return judged.selectExpr("*", f"if(status = '{OK}', {count}, NULL) AS record_count")
+
+
+def with_content(judged: DataFrame, transforms: Mapping[str, Transform] = TRANSFORMS) -> DataFrame:
+    """Add the ``content`` to save for each of `judge_responses` that is ok, as CSV or JSON text.
+
+    CSV has the source's headers. Without those it has the body's own columns: those of its header line,
+    of the transform, or of its first record in order of name. A record that is no object goes under
+    ``value``.
+    """
+    configured = "if(output_format = 'csv', headers, NULL)"
+    tabled = with_cells_under(judged, f"ifnull({configured}, array_distinct(header))")
+
+    plain_text = f"if(document IS NULL, body, {member('record', dtype='string')})"
+    fields = f"ifnull({member('record', dtype='map<string, string>')}, map('value', {plain_text}))"
+    objects = f"ifnull({_by_source(transforms, Transform.as_cells)}, transform(records, record -> {fields}))"
+    columns = "coalesce(columns, map_keys(get(objects, 0)))"
+    rows = "ifnull(rows, transform(objects, object -> transform(columns, name -> object[name])))"
+    content = f"""
+        CASE WHEN status != '{OK}' THEN NULL
+             WHEN output_format = 'csv' THEN {join_lines(f"array(columns) || {rows}")}
+             WHEN input_format = 'csv' THEN to_json(transform(rows, cells -> map_from_arrays(columns, cells)))
+             WHEN in_envelope IS NOT NULL THEN {_by_source(transforms, _as_json)}
+             ELSE body
+        END"""
+    shaped = tabled.withColumn("objects", F.expr(objects)).withColumn("columns", F.expr(columns))
+    return shaped.selectExpr(*judged.columns, f"{content} AS content")
 
 
 def run_summary(statuses: DataFrame) -> DataFrame:
@@ -96,42 +113,11 @@ def run_summary(statuses: DataFrame) -> DataFrame:
     )
 
 
-def _by_source(transforms: Mapping[str, Transform]) -> Transform:
-    """One transform for all sources. Their records differ in type, so it gives them as JSON text."""
-
-    def transform(document: Column) -> Column:
-        options = [
-            F.when(F.col("source") == source, F.to_json(own(document), {"ignoreNullFields": "false"}))
-            for source, own in transforms.items()
-        ]
-        return F.coalesce(*options, F.lit(None).cast("string"))
-
-    return transform
-
-
-def _json_records() -> Column:
-    """A JSON response's records as maps of text; a record that is no object goes under ``value``."""
-
-    def as_map(record: Column) -> Column:
-        text = F.when(F.isnull("document"), F.col("body")).otherwise(record.try_cast("string"))
-        return F.ifnull(fields(record), F.create_map(F.lit("value"), text))
-
-    return F.ifnull(F.from_json("reshaped", "array<map<string,string>>"), F.transform("unwrapped", as_map))
-
-
-def _content_of_json() -> Column:
-    columns = F.expr("ifnull(headers, map_keys(get(records, 0)))")
-    rows = F.transform("records", lambda record: F.transform(columns, lambda name: record[name]))
-    as_json = F.ifnull("reshaped", "body")
-    return F.when(F.expr("output_format = 'json'"), as_json).otherwise(_csv_document(columns, rows))
-
-
-def _content_of_csv() -> Column:
-    columns = F.expr("ifnull(if(output_format = 'csv', headers, NULL), array_distinct(header))")
-    rows = cells_under(columns, F.col("header"), F.col("lines"))
-    as_json = F.to_json(F.transform(rows, lambda cells: F.map_from_arrays(columns, cells)))
-    return F.when(F.expr("output_format = 'json'"), as_json).otherwise(_csv_document(columns, rows))
+def _by_source(transforms: Mapping[str, Transform], sql_of: Callable[[Transform], str]) -> str:
+    """SQL that applies each row's own transform; null for a source without one."""
+    cases = [f"WHEN {quoted(source)} THEN {sql_of(transform)}" for source, transform in transforms.items()]
+    return f"CASE source {' '.join(cases)} END" if cases else "NULL"
 
 
-def _csv_document(columns: Column, rows: Column) -> Column:
-    return F.array_join(F.transform(F.concat(F.array(columns), rows), lambda cells: join_cells(cells)), "\n")
+def _as_json(transform: Transform) -> str:
+    return f"to_json({transform.as_structs()}, map('ignoreNullFields', 'false'))"

@@ -22,19 +22,19 @@ def yearly_rollup(facts: DataFrame, months: DataFrame) -> DataFrame:
     return sums.withColumn("agg_id", country_year_key())
 
 
-def yearly_sums(cleaned: DataFrame, weight: str = "1L") -> DataFrame:
-    """The measures of `yearly_rollup` straight from a cleaned feed, by ``country_name`` and ``year``.
+def feed_rollup(cleaned: DataFrame, *keys: str) -> DataFrame:
+    """The measures of the stored rollups straight from a cleaned feed, by the given keys."""
+    groups = cleaned.groupBy(*keys)
+    return with_flows(groups.agg(F.expr("count(*) AS fact_rows"), F.expr("sum(arrivals) AS total_arrivals")))
 
-    If the rows are partial sums already, ``weight`` names the column with their number of feed rows.
-    """
-    sums = cleaned.groupBy("country_name", "year").agg(
-        F.expr(f"sum({weight}) AS fact_rows"), F.expr("sum(arrivals) AS total_arrivals")
-    )
+
+def with_flows(sums: DataFrame) -> DataFrame:
+    """Complete the feed's ``total_arrivals``: it has no departures, so net migration equals arrivals."""
     return sums.selectExpr("*", "0L AS total_departures", "total_arrivals AS total_net_migration")
 
 
 def add_to_yearly_rollup(rollup: DataFrame, sums: DataFrame, countries: DataFrame) -> DataFrame:
-    """The stored yearly rollup with the `yearly_sums` of further feed rows added."""
+    """The stored yearly rollup with the measures of further feed rows, by name and year, added."""
     measures = ["fact_rows", "total_arrivals", "total_departures", "total_net_migration"]
     columns = ["country_id", "year", *measures]
     keyed = sums.join(countries.select("country_name", "country_id"), "country_name")
@@ -43,9 +43,9 @@ def add_to_yearly_rollup(rollup: DataFrame, sums: DataFrame, countries: DataFram
     return added.withColumn("agg_id", country_year_key())
 
 
-def country_rollup(yearly: DataFrame, key: str = "country_id") -> DataFrame:
+def country_rollup(yearly: DataFrame) -> DataFrame:
     """All-time sums and the years covered per country, from rows unique on country and year."""
-    return yearly.groupBy(key).agg(
+    return yearly.groupBy("country_id").agg(
         F.expr("sum(total_arrivals) AS total_arrivals"),
         F.expr("sum(total_departures) AS total_departures"),
         F.expr("sum(total_net_migration) AS total_net_migration"),

@@ -1,46 +1,37 @@
 """Shares among the children of one parent. No links are followed here, so broken trees count too."""
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmart.domain import AGE_ROOT, WORKING_AGE_BANDS, YOUNG_ADULT_BANDS
 from statmart.functions.arithmetic import percent
-from statmart.functions.cells import leading_integer
+from statmart.functions.cells import contains_any, leading_integer
 from statmart.operators.numbering import top_per_group
-from statmart.operators.shaping import with_parsed
+from statmart.operators.shaping import matching, with_parsed
 
 TOP_SEGMENTS = 5
 
 
 def valued_children(nodes: DataFrame, parent: str | None = None) -> DataFrame:
     """The rows under one parent, or any, whose ``value`` has a leading integer."""
-    children = nodes.where("parent != ''" if parent is None else F.col("parent") == parent)
+    children = matching(nodes.where("parent != ''"), parent=parent)
     return with_parsed(children, value=leading_integer("value")).where("value IS NOT NULL")
 
 
-def top_segments(nodes: DataFrame, parent: str | None = None, k: int = TOP_SEGMENTS) -> DataFrame:
-    """The largest children of one parent or of each, with their ``share`` among all siblings."""
-    siblings = ["tree_id", "parent"]
-    children = valued_children(nodes, parent)
-    largest = top_per_group(children, siblings, [F.desc("value"), "name", "line_no"], k)
-    totals = children.groupBy(*siblings).agg(F.expr("sum(value) AS total"))
-    share = percent("value", "total").alias("share")
-    return largest.join(totals, siblings).select(*siblings, "position", "name", "value", share)
-
-
-def segment_shares(nodes: DataFrame, parent: str = AGE_ROOT) -> DataFrame:
-    """The total of each age tree, and the working-age and young-adult parts of it."""
+def segment_shares(nodes: DataFrame, parent: str | None = AGE_ROOT) -> DataFrame:
+    """Per tree and parent: the children's ``total``, and the working-age and young-adult parts of it."""
+    segments = {
+        "is_working_age": contains_any("name", WORKING_AGE_BANDS),
+        "is_young_adult": contains_any("name", YOUNG_ADULT_BANDS),
+    }
     sums = (
         valued_children(nodes, parent)
-        .groupBy("tree_id")
+        .withColumns(segments)
+        .groupBy("tree_id", "parent")
         .agg(
             F.expr("sum(value) AS total"),
-            _sum_of_bands(WORKING_AGE_BANDS).alias("working_age"),
-            _sum_of_bands(YOUNG_ADULT_BANDS).alias("young_adults"),
+            F.expr("sum(if(is_working_age, value, 0)) AS working_age"),
+            F.expr("sum(if(is_young_adult, value, 0)) AS young_adults"),
         )
     )
     return sums.withColumns(
@@ -51,6 +42,9 @@ def segment_shares(nodes: DataFrame, parent: str = AGE_ROOT) -> DataFrame:
     )
 
 
-def _sum_of_bands(bands: Sequence[str]) -> Column:
-    in_segment = reduce(or_, (F.contains("name", F.lit(band)) for band in bands))
-    return F.zeroifnull(F.sum(F.when(in_segment, F.col("value"))))
+def top_segments(nodes: DataFrame, parent: str | None = None, k: int = TOP_SEGMENTS) -> DataFrame:
+    """The largest children of one parent or of each, with their ``share``, beside its `segment_shares`."""
+    siblings = ["tree_id", "parent"]
+    largest = top_per_group(valued_children(nodes, parent), siblings, [F.desc("value"), "name", "line_no"], k)
+    joined = largest.drop("line_no").join(segment_shares(nodes, parent), siblings)
+    return joined.withColumn("share", percent("value", "total"))

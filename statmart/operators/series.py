@@ -32,40 +32,45 @@ def series_volatility(points: DataFrame, cuts: tuple[float, float] = STABILITY_C
     moments = points.groupBy("country").agg(
         F.expr("count(*) AS n"),
         F.expr("sum(estimate) AS total"),
-        rounded_mean(F.sum("estimate"), F.count("*")).alias("average"),
+        rounded_mean("sum(estimate)", "count(*)").alias("average"),
         F.expr("try_sum(CAST(estimate AS decimal(19, 0)) * estimate) AS squares"),
         F.expr("var_pop(estimate) AS float_variance"),
     )
     # Integer sums don't depend on the order of merging. Floats take over only beyond 38 digits.
     shift = "try_multiply(average, CAST(total AS decimal(20, 0)) * 2 - CAST(average AS decimal(19, 0)) * n)"
-    variance = f"coalesce(double(try_subtract(squares, {shift})) / n, float_variance + pow(total / n - average, 2))"
-    spread = moments.selectExpr("country", "total", "average", f"{variance} AS variance")
-    printed = as_printed("cv")
-    stability = F.when(printed < cuts[0], "High").when(printed < cuts[1], "Medium").otherwise("Low")
-    return spread.withColumn("cv", percent(F.sqrt("variance"), "average")).withColumn("stability", stability)
+    exact = f"double(try_subtract(squares, {shift})) / n"
+    approximate = "float_variance + pow(total / n - average, 2)"
+    stability = f"if(printed < {cuts[0]}, 'High', if(printed < {cuts[1]}, 'Medium', 'Low'))"
+    return (
+        moments.withColumn("variance", F.expr(f"coalesce({exact}, {approximate})"))
+        .withColumn("cv", percent("sqrt(variance)", "average"))
+        .withColumn("printed", as_printed("cv"))
+        .selectExpr("country", "total", "average", "variance", "cv", f"{stability} AS stability")
+    )
 
 
 def series_summary(
     points: DataFrame, impact_years: tuple[int, int] = IMPACT_YEARS, recent_rows: int = RECENT_ROWS
 ) -> DataFrame:
-    """`series_stats` with each series' ends and its changes: overall, between the impact years and of late."""
+    """`series_stats` with each series' ends and its changes: overall, across the impact years and of late."""
     ends = points.groupBy("country").agg(
         *_statistics(),
         F.expr("min(year) AS first_year"),
         F.expr("max(year) AS last_year"),
         F.expr("min_by(estimate, struct(year, line_no)) AS first_estimate"),
         F.expr("max_by(estimate, struct(year, line_no)) AS last_estimate"),
-        pick("estimate", "first", F.col("year") == impact_years[0]).alias("before_impact"),
-        pick("estimate", "first", F.col("year") == impact_years[1]).alias("after_impact"),
+        pick("estimate", "first", f"year = {impact_years[0]}").alias("before_impact"),
+        pick("estimate", "first", f"year = {impact_years[1]}").alias("after_impact"),
     )
     latest = top_per_group(points, ["country"], [F.desc("year"), F.desc("line_no")], recent_rows)
     recent = latest.where(f"position = {recent_rows}").selectExpr("country", "estimate AS recent_start")
-    changes = ends.join(recent, "country", "left").select(
-        "*",
-        percent_change("first_estimate", "last_estimate").alias("overall_change"),
-        percent_change("before_impact", "after_impact").alias("impact_change"),
-        percent_change("recent_start", "last_estimate").alias("recent_change"),
-        F.expr("if(last_estimate > recent_start, 'Increasing', 'Decreasing') AS trend"),
+    changes = ends.join(recent, "country", "left").withColumns(
+        {
+            "overall_change": percent_change("first_estimate", "last_estimate"),
+            "impact_change": percent_change("before_impact", "after_impact"),
+            "recent_change": percent_change("recent_start", "last_estimate"),
+            "trend": F.expr("if(last_estimate > recent_start, 'Increasing', 'Decreasing')"),
+        }
     )
     return changes.drop("before_impact", "after_impact", "recent_start")
 
@@ -111,7 +116,7 @@ def _statistics() -> list[Column]:
     return [
         F.expr("count(*) AS points"),
         F.expr("sum(estimate) AS total"),
-        rounded_mean(F.sum("estimate"), F.count("*")).alias("average"),
+        rounded_mean("sum(estimate)", "count(*)").alias("average"),
         F.expr("max(estimate) AS max_estimate"),
         F.expr("min(estimate) AS min_estimate"),
         F.expr("max(estimate) - min(estimate) AS spread"),

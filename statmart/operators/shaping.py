@@ -1,4 +1,4 @@
-"""General reshaping: header matching, declared schemas, and one row per key."""
+"""General reshaping: header matching, declared schemas, optional filters, and one row per key."""
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
@@ -9,15 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from statmart.errors import InputError
 from statmart.functions.cells import WHITE_SPACE
+from statmart.functions.sql_text import listed
 
 Keep = Literal["first", "last"]
 
 
-class InputError(ValueError):
-    """An input can't be used as it stands."""
-
-
 def normalize_headers(rows: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Trim and lower-case the column names, then apply ``aliases``. Names that clash are an error."""
     names = [name.strip(WHITE_SPACE).lower() for name in rows.columns]
@@ -45,32 +43,53 @@ def require_rows(rows: DataFrame) -> DataFrame:
 
 def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, object] | None = None) -> DataFrame:
     """Give the rows a declared schema. An absent column takes its default, else null; others drop."""
-    defaults = defaults or {}
-    absent = {name: F.lit(defaults.get(name)) for name in schema.names if name not in rows.columns}
-    casts = [f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-    return (rows.withColumns(absent) if absent else rows).selectExpr(*casts)
+    absent = [name for name in schema.names if name not in rows.columns]
+    filled = {name: F.lit(value) for name, value in (defaults or {}).items() if name in absent}
+
+    def cast(name: str) -> str:
+        value = "NULL" if name in absent and name not in filled else f"`{name}`"
+        return f"CAST({value} AS {schema[name].dataType.simpleString()}) AS `{name}`"
+
+    return (rows.withColumns(filled) if filled else rows).selectExpr(*map(cast, schema.names))
+
+
+def matching(rows: DataFrame, **wanted: object) -> DataFrame:
+    """The rows whose named columns equal the given values; ``None`` matches everything."""
+    for name, value in wanted.items():
+        if value is not None:
+            rows = rows.where(F.col(name) == value)
+    return rows
 
 
 def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, for costly expressions that later filters refer to.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, so a cell
-    would be parsed again for every mention. It does not push filters below a generator.
+    would be parsed again for every mention. It does not push filters below a generator, so the new
+    columns are passed through one that gives a single row.
     """
-    fields = [column.alias(f"_parsed_{name}") for name, column in columns.items()]
-    generated = rows.select("*", F.inline(F.array(F.struct(*fields))))
-    kept = [f"`{name}`" for name in rows.columns if name not in columns]
-    return generated.selectExpr(*kept, *(f"_parsed_{name} AS {name}" for name in columns))
+    names = listed(columns)
+    return rows.withColumns(columns).selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
+
+
+def numbered_elements(rows: DataFrame, array: str, number: str, element: str) -> DataFrame:
+    """Replace an array column by one row per ``element``, with its ``number`` counting from 1."""
+    # The plain form would make Spark compute the array a second time, to test it for emptiness.
+    exploded = rows.selectExpr(f"* EXCEPT ({array})", f"posexplode_outer({array}) AS ({number}, {element})")
+    return exploded.where(f"{number} IS NOT NULL").withColumn(number, F.expr(f"{number} + 1"))
 
 
-def pick(value: Column | str, keep: Keep, where: Column | None = None, order: str = "line_no") -> Column:
+def pick(value: str, keep: Keep, where: str = "true", order: str = "line_no") -> Column:
     """Aggregate: the value in the first or last row, even if it is null, among the rows that match."""
-    choose = {"first": F.min_by, "last": F.max_by}[keep]
-    return choose(value, order if where is None else F.when(where, F.col(order)))
+    choose = {"first": "min_by", "last": "max_by"}[keep]
+    return F.expr(f"{choose}({value}, {order}) FILTER (WHERE {where})")
 
 
 def pick_per_key(rows: DataFrame, keys: Sequence[str], keep: Keep, order: str = "line_no") -> DataFrame:
-    """Reduce repeated keys to their first or last row. Repeats are combined before the shuffle."""
+    """Reduce repeated keys to their first or last row. Repeats are combined before the shuffle.
+
+    Parse the other cells first where possible: Spark aggregates numbers by hashing, but texts by sorting.
+    """
     values = [name for name in rows.columns if name not in (*keys, order)]
     return rows.groupBy(*keys).agg(*(pick(name, keep, order=order).alias(name) for name in values))
 

@@ -1,24 +1,24 @@
 """Telling subtotal rows, which share the country column, from the countries themselves."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmart.domain import SUBTOTAL_WORDS
-from statmart.functions.cells import has_text, trimmed
+from statmart.functions.cells import contains_any, has_text, trimmed
 from statmart.operators.joins import join_lookup
+from statmart.operators.shaping import with_parsed
 
 
 def mentions_subtotal(words: Sequence[str] = SUBTOTAL_WORDS) -> Column:
     """Whether the lower-cased ``country`` contains one of the words, even inside another word."""
-    return F.lower("country").rlike("|".join(map(re.escape, words))) if words else F.lit(False)
+    return contains_any("lower(country)", words)
 
 
 def exclude_subtotals(rows: DataFrame, words: Sequence[str] = SUBTOTAL_WORDS) -> DataFrame:
     """The source countries under the dashboard's rule, which also drops names like 'South Africa'."""
-    return rows.where(~mentions_subtotal(words))
+    return with_parsed(rows, _dropped=mentions_subtotal(words)).where("NOT _dropped").drop("_dropped")
 
 
 def exclude_exact_subtotals(
@@ -29,7 +29,9 @@ def exclude_exact_subtotals(
     return flagged.where("NOT dropped_by_exact").select(*rows.columns)
 
 
-def subtotal_labels(arrivals: DataFrame, lookup: DataFrame, words: Sequence[str] = SUBTOTAL_WORDS) -> DataFrame:
+def subtotal_labels(
+    arrivals: DataFrame, lookup: DataFrame, words: Sequence[str] = SUBTOTAL_WORDS
+) -> DataFrame:
     """Every label with its number of rows, and whether each of the two rules drops it."""
     labels = arrivals.where(has_text("country")).groupBy("country").agg(F.expr("count(*) AS row_count"))
     return _with_exact_flag(labels, lookup, words).select(

@@ -1,8 +1,10 @@
 """Category trees given as rows that name their parent: validity, paths, subtree totals and leaves.
 
-Links are followed by pointer doubling. In every pass a node adopts its current ancestor's ancestor, so
-depth ``d`` takes about ``log2(d)`` joins, and nodes drop out as they reach the top. No tree is ever
-gathered in one task, and no table of all ancestor pairs is built.
+One aggregation reduces the rows to *families*: one per parent name, with its children counted and
+summed. Leaves take no further part, however many a parent has. The families then climb to their roots
+by pointer jumping: in every pass a node adopts its ancestor's ancestor, so depth ``d`` takes at most
+about ``log2(d)`` passes, and nodes drop out as they reach the top. No tree is ever gathered in one task,
+and no table of all ancestor pairs is built.
 """
 
 import logging
@@ -13,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmart.functions.arithmetic import rescale, threshold_class
-from statmart.functions.cells import whole_number
-from statmart.operators.joins import join_lookup
+from statmart.functions.cells import stated_number, whole_number
+from statmart.operators.joins import fits_broadcast, join_lookup
 from statmart.operators.shaping import union_all
-from statmart.sources.folders import stage
+from statmart.scratch import stage
 
 logger = logging.getLogger(__name__)
 
@@ -25,6 +27,11 @@ PATH_SEPARATOR = " > "
 OPACITY_DOMAIN = (1000, 100000)
 OPACITY_RANGE = (0.5, 1.0)
 
+_NODE = ["tree_id", "name"]
+_ANCESTOR = ["tree_id", "ancestor"]
+# Once the climbers are few enough to broadcast, a jump needs no shuffle and a pass makes this many.
+_BROADCAST_JUMPS = 3
+
 
 class Forest:
     """All trees of a node table (``line_no``, ``tree_id``, ``name``, ``parent``, ``value``).
@@ -35,30 +42,28 @@ class Forest:
     """
 
     def __init__(self, nodes: DataFrame, *, track_paths: bool = False):
-        self._links = stage(_link(nodes), "tree-links")
+        self._nodes = nodes.withColumn("own_value", F.zeroifnull(stated_number("value")))
+        self._families = stage(_families(self._nodes), "tree-families")
+        self._parents = self._families.where("matches = 1")
         self._track_paths = track_paths
-        if track_paths:
-            start = self._links.selectExpr(
-                "line_no", "tree_id", "ancestor", "int(ancestor IS NOT NULL) AS depth", "ifnull(name, '') AS path"
-            )
-            carried = {"depth": "upper_depth + depth", "path": f"upper_path || '{PATH_SEPARATOR}' || path"}
-            self._passes = _climb(start, carried)
-        else:
-            self._passes = _climb(self._links.select("line_no", "tree_id", "ancestor"), {})
+
+        route = ["int(ancestor IS NOT NULL) AS depth", "name AS path"] if track_paths else []
+        carried = {"depth": "upper_depth + depth", "path": f"upper_path || '{PATH_SEPARATOR}' || path"}
+        start = self._parents.selectExpr(*_NODE, "ancestor", *route)
+        self._passes = _climb(start, carried if track_paths else {})
 
     def validation(self) -> DataFrame:
-        """Per tree: its nodes, roots, missing and ambiguous parents, rows caught in cycles, and the verdict."""
-        endless = self._passes[-1].where("ancestor IS NOT NULL").selectExpr("tree_id", "'endless' AS link")
+        """Per tree: its nodes, roots, missing and ambiguous parents, rows caught in cycles, and a verdict."""
+        endless = self._passes[-1].where("ancestor IS NOT NULL").selectExpr(*_NODE, "true AS is_endless")
         counts = (
-            self._links.select("tree_id", "link")
-            .unionByName(endless)
+            self._families.join(endless, _NODE, "left")
             .groupBy("tree_id")
             .agg(
-                F.expr("count_if(link != 'endless') AS node_count"),
-                F.expr("count_if(link = 'root') AS root_count"),
-                F.expr("count_if(link = 'missing') AS missing_parents"),
-                F.expr("count_if(link = 'ambiguous') AS ambiguous_parents"),
-                F.expr("count_if(link = 'endless') AS cycle_rows"),
+                F.expr("sum(children) AS node_count"),
+                F.expr("sum(if(name = '', children, 0)) AS root_count"),
+                F.expr("sum(if(name != '' AND matches = 0, children, 0)) AS missing_parents"),
+                F.expr("sum(if(matches > 1, children, 0)) AS ambiguous_parents"),
+                F.expr("sum(if(is_endless, children, 0)) AS cycle_rows"),
             )
         )
         is_valid = "root_count = 1 AND missing_parents + ambiguous_parents + cycle_rows = 0"
@@ -68,48 +73,57 @@ class Forest:
     def invalid_trees(self) -> DataFrame:
         """The `validation` rows of the trees that are left out."""
         invalid = stage(self.validation().where("NOT is_valid"), "invalid-trees")
-        if examples := invalid.take(3):
-            logger.warning("Leaving out invalid trees, such as %s", [row.asDict() for row in examples])
+        if (example := invalid.first()) is not None:
+            logger.warning("Leaving out invalid trees, such as %s", example.asDict())
         return invalid
 
     def paths(self) -> DataFrame:
         """Every node with its ``depth``, its ``path`` of names from the root, and whether it is a leaf."""
         if not self._track_paths:
             raise ValueError("Paths need Forest(nodes, track_paths=True)")
-        routes = _arrived(self._passes).select("line_no", "depth", "path")
-        nodes = self._valid_nodes().join(routes, "line_no").join(self._parents(), "line_no", "left")
-        return nodes.selectExpr(
-            "line_no", "tree_id", "name", "parent", "depth", "path", "children IS NULL AS is_leaf"
+        routes = _arrived(self._passes).withColumnRenamed("name", "parent")
+        placed = join_lookup(self._valid_nodes(), routes, ["tree_id", "parent"], spread_by=["line_no"])
+        return placed.join(self._parents.select("line_no", "children"), "line_no", "left").selectExpr(
+            "line_no",
+            *_NODE,
+            "parent",
+            "ifnull(depth + 1, 0) AS depth",
+            f"concat_ws('{PATH_SEPARATOR}', path, ifnull(name, '')) AS path",
+            "children IS NULL AS is_leaf",
         )
 
     def totals(self) -> DataFrame:
-        """Every node with its ``own_value``, the ``total`` of its subtree and its number of ``descendants``."""
-        own_value = F.zeroifnull(whole_number("value")).alias("own_value")
-        nodes = self._valid_nodes().select("line_no", "tree_id", "name", own_value)
-        sums = nodes.selectExpr("line_no", "own_value AS total", "1L AS size")
-        # Before step k a node holds the sum over all nodes fewer than 2^k levels below it. Adding the
-        # sums of the nodes exactly 2^k levels below, whose ancestor it is in pass k, doubles that reach.
-        for ancestors in self._passes[:-1]:
+        """Every node with its ``own_value``, its subtree's ``total`` and its number of ``descendants``."""
+        # A node starts with the sums of the level below it. If it holds those of the next r levels, then
+        # the nodes that jumped over it from r, 2r, ... levels below hold those of the levels that follow.
+        sums = self._parents.selectExpr(*_NODE, "line_no", "children_value AS below", "children AS size")
+        for climbed in self._passes[1:]:
             sums = (
-                sums.join(ancestors.where("ancestor IS NOT NULL").select("line_no", "ancestor"), "line_no", "left")
-                .selectExpr("explode(array(line_no, ancestor)) AS line_no", "total", "size")
-                .where("line_no IS NOT NULL")
-                .groupBy("line_no")
-                .agg(F.expr("sum(total) AS total"), F.expr("sum(size) AS size"))
+                sums.join(climbed.select(*_NODE, "passed"), _NODE, "left")
+                .selectExpr("*", "posexplode(array(name) || ifnull(passed, array())) AS (jump, receiver)")
+                .groupBy("tree_id", F.expr("receiver AS name"))
+                .agg(
+                    F.expr("max(line_no) FILTER (WHERE jump = 0) AS line_no"),
+                    F.expr("sum(below) AS below"),
+                    F.expr("try_sum(size) AS size"),
+                )
             )
-        return nodes.join(sums, "line_no").selectExpr(*nodes.columns, "total", "size - 1 AS descendants")
+        return self._valid_nodes().join(sums.drop(*_NODE), "line_no", "left").selectExpr(
+            "line_no",
+            *_NODE,
+            "own_value",
+            "own_value + ifnull(below, 0) AS total",
+            "ifnull(size, 0) AS descendants",
+        )
 
     def leaves(self) -> DataFrame:
         """The nodes that are nobody's parent."""
-        leaves = self._valid_nodes().join(self._parents(), "line_no", "left_anti")
-        return leaves.select("line_no", "tree_id", "name", "value")
+        leaves = self._valid_nodes().join(self._parents, "line_no", "left_anti")
+        return leaves.select("line_no", *_NODE, "value")
 
     def _valid_nodes(self) -> DataFrame:
         invalid = self.invalid_trees.select("tree_id")
-        return join_lookup(self._links, invalid, ["tree_id"], spread_by=["line_no"], how="left_anti")
-
-    def _parents(self) -> DataFrame:
-        return self._links.groupBy(F.expr("ancestor AS line_no")).agg(F.expr("count(*) AS children"))
+        return join_lookup(self._nodes, invalid, ["tree_id"], spread_by=["line_no"], how="left_anti")
 
 
 def treemap_tiles(leaves: DataFrame) -> DataFrame:
@@ -117,50 +131,65 @@ def treemap_tiles(leaves: DataFrame) -> DataFrame:
     return leaves.withColumn("value", whole_number("value")).withColumns(
         {
             "colour_class": threshold_class("value"),
-            "opacity": rescale(F.col("value") / 10, OPACITY_DOMAIN, OPACITY_RANGE),
+            "opacity": rescale("value / 10", OPACITY_DOMAIN, OPACITY_RANGE),
         }
     )
 
 
-def _link(nodes: DataFrame) -> DataFrame:
-    """The nodes with the kind of their ``link`` and, if it is sound, the parent's line as ``ancestor``."""
-    names = (
-        nodes.where("name != ''")
-        .groupBy("tree_id", F.expr("name AS parent"))
-        .agg(F.expr("count(*) AS matches"), F.expr("min(line_no) AS parent_line"))
-    )
-    return join_lookup(nodes, names, ["tree_id", "parent"], spread_by=["line_no"]).selectExpr(
-        *nodes.columns,
-        "if(matches = 1, parent_line, NULL) AS ancestor",
-        """CASE WHEN matches = 1 THEN 'sound' WHEN matches > 1 THEN 'ambiguous'
-                WHEN parent != '' THEN 'missing' ELSE 'root'
-           END AS link""",
+def _families(nodes: DataFrame) -> DataFrame:
+    """One row per ``name`` that is given as a parent; the roots are the children of ''.
+
+    ``matches`` counts the rows of that name. If there is one, ``line_no`` and ``ancestor`` are its line
+    and its parent.
+    """
+    as_child = "ifnull(parent, ''), own_value, bigint(NULL), string(NULL)"
+    as_parent = "nullif(name, ''), double(NULL), line_no, nullif(parent, '')"
+    return (
+        nodes.selectExpr("tree_id", f"stack(2, {as_child}, {as_parent}) AS (name, value, line_no, ancestor)")
+        .where("name IS NOT NULL")
+        .groupBy(*_NODE)
+        .agg(
+            F.expr("count(value) AS children"),
+            F.expr("sum(value) AS children_value"),
+            F.expr("count(line_no) AS matches"),
+            F.expr("min(line_no) AS line_no"),
+            F.expr("min(ancestor) AS ancestor"),
+        )
+        .where("children > 0")
     )
 
 
 def _climb(start: DataFrame, carried: Mapping[str, str]) -> list[DataFrame]:
-    """The table of each doubling pass, beginning with ``start``.
+    """The table of each pass, beginning with ``start``.
 
-    In table ``k``, ``ancestor`` is the node 2^k links up, or null once a node has passed the top; such a
-    node is absent from later tables. ``carried`` gives the SQL that extends a column with the ancestor's
-    value of it, ``upper_<column>``. While any node can still reach a top, some node does so in every
-    pass. So the first pass without arrivals is the last, and what remains lies on or below a cycle.
+    A pass lists the ancestors that a node has ``passed`` and the ``ancestor`` it now points to. That is
+    null once the node has got beyond the top, and such a node is absent from later passes. ``carried``
+    gives the SQL that extends a column with an ancestor's value of it, ``upper_<column>``.
+
+    While any node can still reach a top, some node does so with every jump. So the climb ends when a
+    pass's last jump brings no arrivals, and the nodes that remain lie on or below a cycle.
     """
     passes = [start]
     while True:
-        climbing = passes[-1].where("ancestor IS NOT NULL")
+        climbing = passes[-1].where("ancestor IS NOT NULL").drop("passed")
         # Ancestors that have already arrived matter only for the values they carry.
-        ancestors = climbing.unionByName(_arrived(passes)) if carried else climbing
-        upper = ancestors.selectExpr(
-            "line_no AS ancestor", *(f"{name} AS upper_{name}" for name in ("ancestor", *carried))
-        )
-        climbed = join_lookup(climbing, upper, ["ancestor"], spread_by=["line_no"]).selectExpr(
-            "line_no", "tree_id", "upper_ancestor AS ancestor", *(f"{sql} AS {name}" for name, sql in carried.items())
+        known = climbing.unionByName(_arrived(passes)) if carried else climbing
+        upper = known.selectExpr(
+            "tree_id", "name AS ancestor", *(f"{name} AS upper_{name}" for name in ("ancestor", *carried))
         )
+        climbed = climbing.selectExpr("*", "CAST(array() AS array<string>) AS passed")
+        jumps = _BROADCAST_JUMPS if fits_broadcast(upper) else 1
+        for _ in range(jumps):
+            climbed = join_lookup(climbed, upper, _ANCESTOR, spread_by=["name"]).selectExpr(
+                *_NODE,
+                "upper_ancestor AS ancestor",
+                *(f"ifnull({sql}, {name}) AS {name}" for name, sql in carried.items()),
+                "if(ancestor IS NULL, passed, passed || array(ancestor)) AS passed",
+            )
         passes.append(stage(climbed, "tree-pass"))
-        if passes[-1].where("ancestor IS NULL").isEmpty():
+        if passes[-1].where(f"ancestor IS NULL AND array_size(passed) = {jumps}").isEmpty():
             return passes
 
 
 def _arrived(passes: list[DataFrame]) -> DataFrame:
-    return union_all(passes).where("ancestor IS NULL")
+    return union_all(climbed.drop("passed") for climbed in passes).where("ancestor IS NULL")

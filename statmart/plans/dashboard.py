@@ -5,14 +5,20 @@ from pyspark.sql import functions as F
 
 from statmart.operators import reports
 from statmart.operators.cleaning import MIGRATION_COLUMNS, series_points
-from statmart.operators.marts import matching
-from statmart.operators.shaping import require_columns, union_all
+from statmart.operators.panels import LINE_COLUMNS
+from statmart.operators.shaping import matching, require_columns, union_all
+from statmart.scratch import stage, temporary_stages
 from statmart.session import literal_rows, parse_schema
-from statmart.sources.folders import stage
 from statmart.sources.tables import VersionedTable
 
 # The SQL for each report's key.
-REPORT_KEYS = {"year": "year", "series": "country", "position": "country", "segment": "tree_id", "summary": "'all'"}
+REPORT_KEYS = {
+    "year": "year",
+    "series": "country",
+    "position": "country",
+    "segment": "tree_id",
+    "summary": "'all'",
+}
 
 _COLUMNS = (
     "report string, key string, section_no int, row_no int,"
@@ -24,24 +30,26 @@ class Dashboard:
     """The published reports in one folder. They are replaced together, so readers never see a mix."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
         self._table = VersionedTable(spark, root, parse_schema(_COLUMNS), partition_by=["report"])
 
     def refresh(self, arrivals: DataFrame, nodes: DataFrame) -> None:
         """Compute every report from one reading of the yearly arrivals and the trees, and publish them."""
-        points = stage(series_points(require_columns(arrivals, MIGRATION_COLUMNS)), "series-points")
-        built = {
-            "year": reports.year_report(points),
-            "series": reports.series_report(points),
-            "position": reports.position_report(points),
-            "segment": reports.segment_report(nodes),
-            "summary": reports.summary_report(points),
-        }
-        lines = union_all(
-            built[name].selectExpr(f"'{name}' AS report", f"string({key}) AS key", *reports.LINE_COLUMNS)
-            for name, key in REPORT_KEYS.items()
-        )
-        # Sorted keys let Parquet's page statistics skip to the one panel that a reader asks for.
-        self._table.replace(lines.sortWithinPartitions("report", "key", "section_no", "row_no"))
+        with temporary_stages(self._spark):
+            points = stage(series_points(require_columns(arrivals, MIGRATION_COLUMNS)), "series-points")
+            built = {
+                "year": reports.year_report(points),
+                "series": reports.series_report(points),
+                "position": reports.position_report(points),
+                "segment": reports.segment_report(nodes),
+                "summary": reports.summary_report(points),
+            }
+            lines = union_all(
+                built[name].selectExpr(f"'{name}' AS report", f"string({key}) AS key", *LINE_COLUMNS)
+                for name, key in REPORT_KEYS.items()
+            )
+            # Sorted keys let Parquet's page statistics skip to the one panel that a reader asks for.
+            self._table.replace(lines.sortWithinPartitions("report", "key"))
 
     def read(self, report: str | None = None, key: str | int | None = None) -> DataFrame:
         """Published lines: all of them, one report's, or one panel's."""
@@ -49,8 +57,9 @@ class Dashboard:
 
     def contents(self) -> DataFrame:
         """How many keys and lines each published report has."""
-        counts = self.read().groupBy("report").agg(
+        by_report = self.read().groupBy("report")
+        counts = by_report.agg(
             F.expr("count_if(section_no = 1 AND row_no = 1) AS key_count"), F.expr("count(*) AS row_count")
         )
-        names = literal_rows(self._table.spark, [(name,) for name in REPORT_KEYS], "report string")
+        names = literal_rows(self._spark, [(name,) for name in REPORT_KEYS], "report string")
         return names.join(counts, "report", "left").fillna(0)

@@ -1,5 +1,6 @@
 """The ingest job: turn landed responses into each source's current dataset, keeping earlier versions."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
@@ -8,58 +9,70 @@ from pyspark.sql import functions as F
 
 from statmart.functions.times import file_stamp, in_utc
 from statmart.operators.envelopes import TRANSFORMS, Transform
-from statmart.operators.marts import matching
-from statmart.operators.responses import OK, distinct_payloads, process_responses
+from statmart.operators.responses import OK, distinct_payloads, judge_responses, with_content
+from statmart.operators.shaping import matching
 from statmart.session import parse_schema
 from statmart.sources.archive import RETENTION
-from statmart.sources.folders import stage
 from statmart.sources.tables import VersionedFolder, VersionedTable
 
-_VERSION_COLUMNS = (
-    "source string, payload_id bigint, fetched_at timestamp, output_file string,"
-    " record_count bigint, content string"
+STATUS_COLUMNS = ("payload_id", "run_id", "source", "fetched_at", "status", "record_count")
+
+_OUTCOMES = (
+    "payload_id bigint, run_id bigint, source string, fetched_at timestamp, status string,"
+    " record_count bigint, output_file string, content string, attempt string"
 )
 
 
 class Ingest:
     """The outputs of ingest runs under one root folder. Nothing is fetched; responses must have landed.
 
-    ``versions`` is a table with the saved CSV or JSON text of every successful response. ``current``
-    holds the latest one of each source as a plain file, in ``source=<name>/output_file=<name>/``.
+    ``outcomes`` is a table with the status of every response in every attempt, and the saved CSV or JSON
+    text of those that succeeded. ``current`` holds each source's latest text as a plain file, in
+    ``source=<name>/output_file=<name>/``.
     """
 
     def __init__(self, spark: SparkSession, root: str, transforms: Mapping[str, Transform] = TRANSFORMS):
-        self._spark = spark
         self._transforms = transforms
-        self._versions = VersionedTable(spark, f"{root}/versions", parse_schema(_VERSION_COLUMNS))
+        self._outcomes = VersionedTable(spark, f"{root}/outcomes", parse_schema(_OUTCOMES), ["attempt"])
         self._current = VersionedFolder(spark, f"{root}/current")
 
     def run(self, payloads: DataFrame, sources: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
         """Process the responses of all sources, or the named ones, and return each one's status.
 
-        A response that fails only gets a status, so its source keeps its dataset. Running again over
-        the same responses adds no versions.
+        A response that fails only gets a status, so its source keeps its dataset. Running again tries
+        the failed responses anew, under the present settings, and doesn't parse the saved ones.
         """
         chosen = payloads if names is None else payloads.where(F.col("source").isin(list(names)))
-        results = stage(process_responses(distinct_payloads(chosen), sources, self._transforms), "ingest")
-        known = self._versions.read().select("payload_id")
-        self._versions.append(results.where(F.col("status") == OK).join(known, "payload_id", "left_anti"))
+        saved_before = self._saved()
+        pending = distinct_payloads(chosen).join(saved_before, "payload_id", "left_anti")
+
+        attempt = f"{in_utc():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        outcomes = with_content(judge_responses(pending, sources, self._transforms), self._transforms)
+        self._outcomes.append(outcomes.withColumn("attempt", F.lit(attempt)))
         self._publish_latest()
-        return results.select("payload_id", "run_id", "source", "fetched_at", "status", "record_count")
+
+        processed = matching(self._outcomes.read(), attempt=attempt)
+        skipped = saved_before.join(chosen.select("payload_id").distinct(), "payload_id", "left_semi")
+        return processed.unionByName(skipped).select(*STATUS_COLUMNS)
 
     def current_folder(self) -> str | None:
         """The folder with every source's current file, once a run has finished."""
         return self._current.current()
 
-    def versions(self, source: str | None = None, now: datetime | None = None, keep: timedelta = RETENTION) -> DataFrame:
+    def versions(
+        self, source: str | None = None, now: datetime | None = None, keep: timedelta = RETENTION
+    ) -> DataFrame:
         """The saved outputs fetched no more than ``keep`` before ``now``, each with a ``version_label``."""
-        recent = matching(self._versions.read(), source=source).where(F.col("fetched_at") >= in_utc(now) - keep)
-        return recent.withColumn("version_label", file_stamp("fetched_at"))
+        recent = matching(self._saved(), source=source).where(F.col("fetched_at") >= in_utc(now) - keep)
+        return recent.withColumn("version_label", file_stamp("fetched_at")).drop("status", "attempt")
+
+    def _saved(self) -> DataFrame:
+        return matching(self._outcomes.read(), status=OK)
 
     def _publish_latest(self) -> None:
-        versions = self._versions.read()
+        saved = self._saved()
         # One id per configured source. As a literal filter, the ids keep the scan away from older texts.
-        latest = versions.groupBy("source").agg(F.expr("max(struct(fetched_at, payload_id)).payload_id AS id"))
-        files = versions.where(F.col("payload_id").isin([row.id for row in latest.collect()]))
+        latest = saved.groupBy("source").agg(F.expr("max(struct(fetched_at, payload_id)).payload_id AS id"))
+        files = saved.where(F.col("payload_id").isin([row.id for row in latest.collect()]))
         writer = files.select("source", "output_file", "content").write.partitionBy("source", "output_file")
         self._current.publish(writer.text)

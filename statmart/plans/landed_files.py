@@ -3,15 +3,15 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from statmart.functions.times import in_utc
 from statmart.operators.cleaning import MIGRATION_COLUMNS
 from statmart.operators.csv_payloads import bound_records, check_headers, parse_csv
+from statmart.operators.numbering import number_rows
 from statmart.operators.responses import distinct_payloads
 from statmart.plans.load import WarehouseLoad
+from statmart.scratch import stage, temporary_stages
 from statmart.sources.feeds import Feeds
-from statmart.sources.folders import stage
 from statmart.sources.warehouse import Warehouse
 
 
@@ -20,13 +20,12 @@ def load_landed_files(warehouse: Warehouse, payloads: DataFrame, run_time: datet
 
     A file whose header is unusable goes to ``refused_files`` with the reason, and the others load.
     """
-    run_time = in_utc(run_time)
+    spark, run_time = warehouse.spark, in_utc(run_time)
     files = distinct_payloads(payloads.where("body IS NOT NULL").select("payload_id", "body"))
-    checked = stage(check_headers(parse_csv(files), MIGRATION_COLUMNS).drop("body"), "landed-files")
-    refused = checked.where("status != 'ok'").withColumnRenamed("status", "reason")
-    warehouse.replace("refused_files", refused, run_time)
+    with temporary_stages(spark):
+        checked = stage(check_headers(parse_csv(files), MIGRATION_COLUMNS).drop("body"), "landed-files")
+        refused = checked.where("status != 'ok'").withColumnRenamed("status", "reason")
+        warehouse.replace("refused_files", refused, run_time)
 
-    # The load only ever sorts by line_no, so the pair serves without numbering the records first.
-    feed = bound_records(checked, MIGRATION_COLUMNS).withColumn("line_no", F.struct("payload_id", "record_no"))
-    load = WarehouseLoad(warehouse, Feeds(warehouse.spark, migration_feed=feed), run_time, keep_going=False)
-    load.run()
+        feed = number_rows(bound_records(checked, MIGRATION_COLUMNS), ["payload_id", "record_no"], "line_no")
+        WarehouseLoad(warehouse, Feeds(spark, migration_feed=feed), run_time, keep_going=False).run()

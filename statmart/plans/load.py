@@ -1,6 +1,8 @@
 """The warehouse load: lake copies, the country dimension, the facts and the rollups."""
 
-from collections.abc import Callable, Mapping
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
@@ -11,12 +13,14 @@ from statmart.functions.times import in_utc
 from statmart.operators import cleaning, facts, rollups
 from statmart.operators.dimensions import feed_countries, upsert_countries
 from statmart.plans.run_log import Counters, Job, RunLog
+from statmart.scratch import stage, temporary_stages
 from statmart.session import run_together
 from statmart.sources.feeds import Feeds
-from statmart.sources.folders import stage
 from statmart.sources.lake import Lake
 from statmart.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # The lake's (domain, dataset) for the dated raw copy of each input.
 LAKE_PLACES = {
     "migration_feed": ("migration", "migration"),
@@ -46,7 +50,10 @@ class WarehouseLoad:
         self._keep_going = keep_going
 
     def run(self, lake: Lake | None = None, *, with_rollups: bool = True) -> None:
-        """Land the inputs in the lake, if one is given, and load the countries, three facts and two rollups."""
+        """Load the countries, three facts and two rollups, and land the inputs in the lake if one is given.
+
+        Jobs that don't depend on each other run side by side.
+        """
 
         def migration_tables() -> None:
             self.countries()
@@ -55,131 +62,127 @@ class WarehouseLoad:
                 self.yearly_rollup()
                 self.country_rollup()
 
-        copies = [partial(self.land, lake, feed) for feed in LAKE_PLACES] if lake else []
         seeds = partial(self.warehouse.write_missing_seeds, self.run_time)
-        run_together(self.warehouse.spark, [migration_tables, self.demographics, self.exports, seeds, *copies])
+        copies = [partial(self.land, lake, feed) for feed in LAKE_PLACES] if lake else []
+        steps = [migration_tables, self.demographics, self.exports, seeds, *copies]
+        run_together(self.warehouse.spark, steps)
 
     def land(self, lake: Lake, feed: str) -> None:
         """Keep a raw copy of an input under the run's date. A missing input is skipped."""
-
-        def work() -> None:
-            lake.land(self.feeds.raw(feed).withColumn("fetched_at", F.lit(self.run_time)), *LAKE_PLACES[feed])
-
-        if self.feeds.has(feed):
-            self._run(f"land_{feed}", feed, "/".join(("raw", *LAKE_PLACES[feed])), work)
+        if not self.feeds.has(feed):
+            return
+        domain, dataset = LAKE_PLACES[feed]
+        with self._job(f"land_{feed}", feed, f"raw/{domain}/{dataset}", log_success=False):
+            lake.copy(self.feeds.raw(feed), domain, dataset, self.run_time.date())
 
     def countries(self) -> None:
         """Upsert ``dim_country`` with the migration feed's names. Counts the distinct names."""
-
-        def work() -> Counters:
+        with self._job("etl_countries", "migration_feed", "dim_country") as counters:
             members = stage(feed_countries(self.feeds.read("migration_feed"), self.run_time), "countries")
-            self._replace("dim_country", upsert_countries(self._table("dim_country"), members, self._lookup()))
-            names = members.count()
-            return Counters(processed=names, inserted=names)
-
-        self._run("etl_countries", "migration_feed", "dim_country", work)
+            lookup = region_lookup(self.warehouse, self.feeds)
+            self._replace("dim_country", upsert_countries(self._table("dim_country"), members, lookup))
+            counters.processed = counters.inserted = members.count()
 
     def migration(self) -> None:
-        """Replace ``fact_migration``. Rows of countries that the dimension lacks count as failed."""
-
-        def work() -> Counters:
-            numbered = facts.number_migration(cleaning.screen_migration(self.feeds.read("migration_feed")))
-            rows = facts.migration_facts(numbered, self._table("dim_country"), self._table("dim_time"))
-            stored = self._replace("fact_migration", rows, "migration_feed")
-            return migration_counters(dict(numbered.groupBy("reason").count().collect()), stored.count())
+        """Replace ``fact_migration``.
 
-        def refuse() -> None:
+        A row with a country and a year counts as processed, even outside the calendar. Any row that
+        isn't inserted counts as failed.
+        """
+        with self._job("etl_migration", "migration_feed", "fact_migration") as counters:
             # Facts loaded against a stale dimension would lose their new countries and replace good rows.
-            raise self.failures["etl_countries"]
-
-        self._run("etl_migration", "migration_feed", "fact_migration", refuse if "etl_countries" in self.failures else work)
+            self._require_success("etl_countries")
+            screened = cleaning.screen_migration(self.feeds.read("migration_feed"))
+            index = facts.index_migration(screened)
+            rows = facts.migration_facts(screened, index, self._table("dim_country"), self._table("dim_time"))
+            counters.inserted = self._replace("fact_migration", rows, "migration_feed").count()
+            totals = index.totals()
+            counters.processed = totals["well_formed"]
+            counters.failed = totals["feed_rows"] - counters.inserted
 
     def demographics(self) -> None:
         """Replace ``fact_demographics``, if there is an age feed. Counts groups of age, sex and year."""
-
-        def work() -> Counters:
+        if not self.feeds.has("age_sex_feed"):
+            return
+        with self._job("etl_demographics", "age_sex_feed", "fact_demographics") as counters:
             sums = stage(cleaning.sum_demographics(self.feeds.read("age_sex_feed")), "demographics")
             dimensions = map(self._table, ("dim_time", "dim_age_group", "dim_gender"))
-            stored = self._replace("fact_demographics", facts.demographics_facts(sums, *dimensions), "age_sex_feed")
-            return Counters(processed=sums.count(), inserted=stored.count())
-
-        if self.feeds.has("age_sex_feed"):
-            self._run("etl_demographics", "age_sex_feed", "fact_demographics", work)
+            rows = facts.demographics_facts(sums, *dimensions)
+            counters.inserted = self._replace("fact_demographics", rows, "age_sex_feed").count()
+            counters.processed = sums.count()
 
     def exports(self) -> None:
         """Replace ``fact_exports``, if there is a tree feed. Counts nodes."""
-
-        def work() -> Counters:
+        if not self.feeds.has("tree_nodes"):
+            return
+        with self._job("etl_exports", "tree_nodes", "fact_exports") as counters:
             nodes = self.feeds.read("tree_nodes")
             rows = facts.export_facts(cleaning.nodes_to_categories(nodes), self._table("dim_time"))
-            stored = self._replace("fact_exports", rows, "tree_nodes")
-            return Counters(processed=nodes.count(), inserted=stored.count())
-
-        if self.feeds.has("tree_nodes"):
-            self._run("etl_exports", "tree_nodes", "fact_exports", work)
+            counters.inserted = self._replace("fact_exports", rows, "tree_nodes").count()
+            counters.processed = nodes.count()
 
     def gdp(self) -> None:
         """Replace ``fact_gdp`` for the dimension's countries, if there is a GDP feed. Counts feed rows."""
-
-        def work() -> Counters:
-            feed = self.feeds.read("gdp_feed")
-            rows = facts.gdp_facts(feed, self._table("dim_country"), self._lookup(), self._table("dim_time"))
-            return Counters(processed=feed.count(), inserted=self._replace("fact_gdp", rows, "gdp_feed").count())
-
-        if self.feeds.has("gdp_feed"):
-            self._run("etl_gdp", "gdp_feed", "fact_gdp", work)
+        if not self.feeds.has("gdp_feed"):
+            return
+        with self._job("etl_gdp", "gdp_feed", "fact_gdp") as counters:
+            feed, lookup = self.feeds.read("gdp_feed"), region_lookup(self.warehouse, self.feeds)
+            rows = facts.gdp_facts(feed, self._table("dim_country"), lookup, self._table("dim_time"))
+            counters.inserted = self._replace("fact_gdp", rows, "gdp_feed").count()
+            counters.processed = feed.count()
 
     def quarantine(self) -> None:
         """Replace ``rejected_rows`` with the migration rows that can't be loaded, and their reasons."""
-
-        def work() -> None:
+        with self._job("quarantine", "migration_feed", "rejected_rows", log_success=False):
             rejects = cleaning.rejected_migration(self.feeds.read("migration_feed"))
             self._replace("rejected_rows", rejects, "migration_feed")
 
-        self._run("quarantine", "migration_feed", "rejected_rows", work)
-
     def yearly_rollup(self) -> None:
         """Rebuild ``agg_migration_yearly`` from the stored facts."""
-
-        def work() -> None:
+        with self._job("yearly_rollup", None, "agg_migration_yearly", log_success=False):
             rows = rollups.yearly_rollup(self._table("fact_migration"), self._table("dim_time"))
             self._replace("agg_migration_yearly", rows)
 
-        self._run("yearly_rollup", None, "agg_migration_yearly", work)
-
     def country_rollup(self) -> None:
-        """Rebuild ``agg_migration_by_country`` from the yearly rollup, which spares a second scan of the facts."""
-
-        def work() -> None:
+        """Rebuild ``agg_migration_by_country`` from the yearly rollup, sparing a second scan of the facts."""
+        with self._job("country_rollup", None, "agg_migration_by_country", log_success=False):
+            self._require_success("yearly_rollup")
             rows = rollups.country_rollup(self._table("agg_migration_yearly"))
             self._replace("agg_migration_by_country", rows.withColumn("agg_id", F.col("country_id")))
 
-        self._run("country_rollup", None, "agg_migration_by_country", work)
-
-    def _run(self, name: str, feed: str | None, target: str, work: Callable[[], Counters | None]) -> None:
+    @contextmanager
+    def _job(self, name: str, feed: str | None, target: str, log_success: bool = True) -> Iterator[Counters]:
+        """Run the block as a job that fills in the counters. A supporting step is logged only if it fails."""
+        job = Job(name, self._source_file(feed), target)
+        started_at, counters = in_utc(), Counters()
         self.failures.pop(name, None)
-        error = self.log.run(Job(name, feed and self.feeds.file_name(feed), target), work)
-        if error is not None:
+        try:
+            with temporary_stages(self.warehouse.spark):
+                yield counters
+        except Exception as error:
+            logger.error("%s failed: %s", name, error)
             self.failures[name] = error
+            self.log.record(job, started_at, Counters(), error)
             if not self._keep_going:
-                raise error
+                raise
+        else:
+            if log_success:
+                self.log.record(job, started_at, counters)
+
+    def _require_success(self, job_name: str) -> None:
+        if job_name in self.failures:
+            raise self.failures[job_name]
 
     def _table(self, name: str) -> DataFrame:
         return self.warehouse.table(name)
 
     def _replace(self, name: str, rows: DataFrame, feed: str | None = None) -> DataFrame:
-        return self.warehouse.replace(name, rows, self.run_time, feed and self.feeds.file_name(feed))
+        return self.warehouse.replace(name, rows, self.run_time, source_file=self._source_file(feed))
 
-    def _lookup(self) -> DataFrame:
-        return region_lookup(self.warehouse, self.feeds)
+    def _source_file(self, feed: str | None) -> str | None:
+        return None if feed is None else self.feeds.file_name(feed)
 
 
 def region_lookup(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
     """The country lookup delivered with the feeds, else the one that the warehouse was set up with."""
     return feeds.read("country_lookup") if feeds.has("country_lookup") else warehouse.table("region_lookup")
-
-
-def migration_counters(rows_by_reason: Mapping[str | None, int], inserted: int) -> Counters:
-    """A row with a country and a year is processed, even outside the calendar; any row not inserted failed."""
-    processed = rows_by_reason.get(None, 0) + rows_by_reason.get(cleaning.OUTSIDE_CALENDAR, 0)
-    return Counters(processed=processed, inserted=inserted, failed=sum(rows_by_reason.values()) - inserted)

@@ -1,13 +1,10 @@
 """The run log: one row per load job, never changed once written."""
 
-import logging
-from collections.abc import Callable
 from dataclasses import astuple, dataclass
 from datetime import datetime
 from threading import Lock
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from statmart.functions.times import elapsed_seconds, in_utc, iso_stamp
 from statmart.operators.shaping import conform
@@ -15,11 +12,9 @@ from statmart.session import literal_rows
 from statmart.sources.feeds import LAYOUTS
 from statmart.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
-COUNTER_COLUMNS = ["records_processed", "records_inserted", "records_updated", "records_failed"]
+COUNTER_COLUMNS = ("records_processed", "records_inserted", "records_updated", "records_failed")
 
 
 @dataclass(frozen=True)
@@ -31,7 +26,7 @@ class Job:
     target_table: str
 
 
-@dataclass(frozen=True)
+@dataclass
 class Counters:
     """What a job did; each job says what it counts as a record."""
 
@@ -60,34 +55,23 @@ class RunLog:
             self._write(reports)
             self._last_id = None
 
-    def record(self, job: Job, started_at: datetime, counters: Counters, error: Exception | None = None) -> None:
+    def record(
+        self, job: Job, started_at: datetime, counters: Counters, error: Exception | None = None
+    ) -> None:
         """Append the entry of a job that has just ended, under the next ``log_id``."""
         outcome = (SUCCESS, None) if error is None else (FAILED, str(error) or repr(error))
         report = (*astuple(job), *astuple(counters), *outcome, started_at, in_utc())
         with self._lock:
-            if self._last_id is None:
-                is_new = self._table.current() is None
-                self._last_id = 0 if is_new else self._table.read().selectExpr("ifnull(max(log_id), 0)").first()[0]
-            self._last_id += 1
-            self._write(literal_rows(self._table.spark, [(self._last_id, *report)], LAYOUTS["load_runs"].schema))
-
-    def run(self, job: Job, work: Callable[[], Counters | None]) -> Exception | None:
-        """Do the work and log its outcome; a failure is returned instead of raised.
-
-        Work that returns no counters is a supporting step, and is logged only if it fails.
-        """
-        started_at = in_utc()
-        try:
-            counters = work()
-        except Exception as error:
-            logger.error("%s failed: %s", job.name, error)
-            self.record(job, started_at, Counters(), error)
-            return error
-        if counters is not None:
-            self.record(job, started_at, counters)
-        return None
+            self._last_id = (self._stored_last_id() if self._last_id is None else self._last_id) + 1
+            entry = literal_rows(self._table.spark, [(self._last_id, *report)], LAYOUTS["load_runs"].schema)
+            self._write(entry)
+
+    def _stored_last_id(self) -> int:
+        if self._table.current() is None:
+            return 0
+        return self._table.read().selectExpr("ifnull(max(log_id), 0)").first()[0]
 
     def _write(self, reports: DataFrame) -> None:
-        duration = F.zeroifnull(elapsed_seconds("started_at", "completed_at"))
-        entries = conform(reports.withColumn("duration_seconds", duration), self._table.schema)
-        self._table.append(entries.fillna(0, COUNTER_COLUMNS))
+        timed = reports.withColumn("duration_seconds", elapsed_seconds("started_at", "completed_at"))
+        entries = conform(timed, self._table.schema).fillna(0, [*COUNTER_COLUMNS, "duration_seconds"])
+        self._table.append(entries)

@@ -11,6 +11,7 @@ from statmart.operators import marts
 from statmart.operators.cleaning import nodes_to_categories
 from statmart.operators.constraints import check_constraints
 from statmart.operators.rollups import with_country
+from statmart.operators.shaping import matching
 from statmart.sources.feeds import Feeds
 from statmart.sources.star_schema import TABLES, declared_rules
 from statmart.sources.warehouse import Warehouse
@@ -34,11 +35,11 @@ class WarehouseAnswers:
 
     def yearly(self) -> DataFrame:
         """The yearly rollup with country names and regions."""
-        return with_country(self.warehouse.table("agg_migration_yearly"), self.warehouse.table("dim_country"))
+        return with_country(*map(self.warehouse.table, ("agg_migration_yearly", "dim_country")))
 
     def by_country(self) -> DataFrame:
         """The all-time rollup with country names and regions."""
-        return with_country(self.warehouse.table("agg_migration_by_country"), self.warehouse.table("dim_country"))
+        return with_country(*map(self.warehouse.table, ("agg_migration_by_country", "dim_country")))
 
     def countries(self) -> DataFrame:
         """All countries by name."""
@@ -109,7 +110,7 @@ class ChartData:
                 "year AS x",
                 "ifnull(nullif(arrivals, 0), net_migration) AS y",
             )
-        rows = marts.matching(self.feeds.read("migration_feed"), country=country).where(has_text("country"))
+        rows = matching(self.feeds.read("migration_feed"), country=country).where(has_text("country"))
         return rows.select(
             F.lit("raw").alias("origin"),
             "country",
@@ -120,7 +121,7 @@ class ChartData:
     def year_slice(self, year: int = DASHBOARD_YEARS.last) -> DataFrame:
         """One year's ``arrivals`` by ``country_name``, with their ``origin``."""
         if self.warehouse.has("agg_migration_yearly"):
-            rows = marts.matching(WarehouseAnswers(self.warehouse).yearly(), year=year)
+            rows = matching(WarehouseAnswers(self.warehouse).yearly(), year=year)
             return rows.selectExpr("'warehouse' AS origin", "country_name", "total_arrivals AS arrivals")
         rows = self.feeds.read("migration_feed").where(leading_year("year") == year)
         return rows.select(

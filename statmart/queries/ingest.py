@@ -9,10 +9,10 @@ from statmart.operators.csv_payloads import check_headers, csv_cells, csv_record
 from statmart.operators.maps import geojson_features, with_point_count
 from statmart.plans.ingest import Ingest
 from statmart.queries.inputs import payloads_of
-from statmart.sources.csv_bundles import read_bundles, save_bundles
+from statmart.sources.csv_bundles import CsvBundles
 from statmart.sources.feeds import read_feed
 from statmart.sources.files import read_csv, read_json, write_csv, write_json
-from statmart.sources.folders import scratch_folder
+from statmart.scratch import scratch_folder
 
 
 def ingest_sources_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,20 +23,21 @@ def ingest_sources_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many responses of each fetch run could be ingested, and how many could not."""
-    statuses = responses.process_responses(*_payloads_and_sources(spark, data_dir))
+    statuses = responses.judge_responses(*_payloads_and_sources(spark, data_dir))
     return responses.run_summary(responses.distinct_payloads(statuses))
 
 
 def save_feed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the CSV responses under their sources' columns, and read every saved cell back."""
-    records = responses.csv_outputs(*_payloads_and_sources(spark, data_dir))
-    return csv_cells(read_bundles(spark, save_bundles(records, scratch_folder(spark, "feed-csv"))))
+    bundles = CsvBundles(spark, scratch_folder(spark, "feed-csv"))
+    bundles.save(responses.csv_outputs(*_payloads_and_sources(spark, data_dir)))
+    return csv_cells(bundles.read())
 
 
 def scan_csv_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every CSV response, under that response's own header."""
     bodies = responses.fetched_as(*_payloads_and_sources(spark, data_dir), "csv")
-    return csv_cells(csv_records(parse_csv(bodies)))
+    return csv_cells(csv_records(parse_csv(responses.distinct_payloads(bodies))))
 
 
 def validate_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,13 +48,14 @@ def validate_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_json_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each JSON response holds at its top level, with the raw text of those that don't parse."""
-    described = documents.describe_documents(_json_responses(spark, data_dir))
-    return described.select("payload_id", "kind", "member_count", "raw_text")
+    described = documents.describe_documents(documents.parse_documents(_json_responses(spark, data_dir)))
+    return responses.distinct_payloads(described.select("payload_id", "kind", "member_count", "raw_text"))
 
 
 def unwrap_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the default transform finds in each JSON response. Those saved as JSON stay whole."""
-    return documents.unwrap_records(_json_responses(spark, data_dir), F.col("output_format") == "json")
+    parsed = documents.parse_documents(responses.distinct_payloads(_json_responses(spark, data_dir)))
+    return documents.record_rows(documents.find_records(parsed, keep_whole="output_format = 'json'"))
 
 
 def normalize_age_sex(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +107,7 @@ def _payloads_and_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 
 
 def _json_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents.parse_documents(responses.fetched_as(*_payloads_and_sources(spark, data_dir), "json"))
+    return responses.fetched_as(*_payloads_and_sources(spark, data_dir), "json")
 
 
 def _reshaped(spark: SparkSession, data_dir: str, source: str) -> DataFrame:

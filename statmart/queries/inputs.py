@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from statmart.operators.cleaning import series_points
 from statmart.plans.load import WarehouseLoad
 from statmart.sources.feeds import Feeds, read_feed
-from statmart.sources.folders import scratch_folder
+from statmart.scratch import scratch_folder
 from statmart.sources.lake import Lake
 from statmart.sources.warehouse import Warehouse
 

@@ -9,7 +9,7 @@ from statmart.plans import snapshots
 from statmart.queries.inputs import new_lake, new_warehouse
 from statmart.sources.archive import ArchivedDataset
 from statmart.sources.feeds import Feeds, read_feed
-from statmart.sources.folders import scratch_folder
+from statmart.scratch import scratch_folder
 
 
 def land_lake_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from statmart.operators.dimensions import with_region
 from statmart.plans.serving import ChartData, WarehouseAnswers
 from statmart.queries.inputs import load_migration, new_load
 from statmart.sources.feeds import Feeds, read_feed
-from statmart.sources.folders import scratch_folder
+from statmart.scratch import scratch_folder
 from statmart.sources.tables import VersionedTable
 
 LATEST_YEAR_SUMMARY = f"SELECT * FROM vw_migration_summary WHERE year = {DASHBOARD_YEARS.last}"
@@ -23,7 +23,7 @@ LATEST_YEAR_SUMMARY = f"SELECT * FROM vw_migration_summary WHERE year = {DASHBOA
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten countries that sent the most arrivals, from the all-time rollup."""
-    return marts.top_countries(rollups.country_rollup(_yearly(spark, data_dir), key="country_name"))
+    return marts.top_countries(rollups.feed_rollup(_cleaned(spark, data_dir), "country_name"))
 
 
 def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each year's countries, and estimate their number per year and overall from those."""
-    built = sketches.country_sketches(clean_migration(read_feed(spark, data_dir, "migration_feed")))
+    built = sketches.country_sketches(_cleaned(spark, data_dir))
     stored = VersionedTable(spark, scratch_folder(spark, "country-sketches"), built.schema).replace(built)
     return sketches.countries_per_year(stored).unionByName(sketches.countries_in_span(stored))
 
@@ -119,8 +119,12 @@ def _before_and_after_load(spark: SparkSession, data_dir: str, ask: Callable[[Ch
     return before.unionByName(ask(charts))
 
 
+def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_migration(read_feed(spark, data_dir, "migration_feed"))
+
+
 def _yearly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollups.yearly_sums(clean_migration(read_feed(spark, data_dir, "migration_feed")))
+    return rollups.feed_rollup(_cleaned(spark, data_dir), "country_name", "year")
 
 
 def _yearly_with_regions(spark: SparkSession, data_dir: str) -> DataFrame:

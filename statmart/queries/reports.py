@@ -6,7 +6,7 @@ from statmart.operators import reports
 from statmart.plans.dashboard import Dashboard
 from statmart.queries.inputs import read_points
 from statmart.sources.feeds import read_feed
-from statmart.sources.folders import scratch_folder
+from statmart.scratch import scratch_folder
 
 
 def year_report(spark: SparkSession, data_dir: str) -> DataFrame:

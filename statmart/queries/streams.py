@@ -6,7 +6,7 @@ from statmart.operators.cleaning import MIGRATION_COLUMNS
 from statmart.plans.serving import WarehouseAnswers
 from statmart.queries.inputs import new_lake, new_warehouse
 from statmart.sources.feeds import Feeds
-from statmart.sources.folders import scratch_folder
+from statmart.scratch import scratch_folder
 from statmart.streaming.fetch_health import watch_fetches
 from statmart.streaming.migration import MigrationStream
 from statmart.streaming.snapshots import refresh_on_arrival

@@ -29,12 +29,13 @@ def treemap_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest children of every parent, with their shares among their siblings."""
-    return segments.top_segments(_nodes(spark, data_dir))
+    largest = segments.top_segments(_nodes(spark, data_dir))
+    return largest.select("tree_id", "parent", "position", "name", "value", "share")
 
 
 def segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The working-age and young-adult shares of every age tree."""
-    return segments.segment_shares(_nodes(spark, data_dir))
+    return segments.segment_shares(_nodes(spark, data_dir)).drop("parent")
 
 
 def _nodes(spark: SparkSession, data_dir: str) -> DataFrame:

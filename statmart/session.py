@@ -17,7 +17,6 @@ T = TypeVar("T")
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -27,7 +26,8 @@ def start_session(name: str = "statmart", settings: Mapping[str, str] | None = N
     running = SparkSession.getActiveSession()
     if running is not None:
         return running
-    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS | dict(settings or {})).getOrCreate()
+    chosen = SESSION_SETTINGS | dict(settings or {})
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
 @cache
@@ -37,10 +37,10 @@ def parse_schema(ddl: str) -> StructType:
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """A few constant rows as a local relation, whose exact size the optimizer knows."""
+    """A few constant rows as a local relation: the optimizer knows its size, and it is saved as one file."""
     struct = parse_schema(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
 def run_together(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:

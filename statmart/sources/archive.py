@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from statmart.functions.times import epoch_micros, file_stamp
 from statmart.operators.deliveries import deliveries_after, delivery_sequence
 from statmart.operators.joins import join_lookup
+from statmart.scratch import temporary_stages
 from statmart.sources.tables import PartitionedTable, VersionedTable
 
 RETENTION = timedelta(days=90)
@@ -37,9 +38,10 @@ class ArchivedDataset:
         if newest is None:
             return
         contents = self.current.read().unionByName(newer)
-        dated = join_lookup(contents, delivery_sequence(contents), ["fetched_at"], spread_by=contents.columns)
-        replaced = dated.where("replaced_at IS NOT NULL").withColumn(_VERSION, F.unix_micros("replaced_at"))
-        self.history.replace_partitions(replaced)
+        with temporary_stages(deliveries.sparkSession):
+            versions = delivery_sequence(contents).withColumn(_VERSION, F.unix_micros("replaced_at"))
+            dated = join_lookup(contents, versions, ["fetched_at"], spread_by=contents.columns)
+            self.history.replace_partitions(dated.where("replaced_at IS NOT NULL"))
         self.current.replace(newer.where(f"fetched_at = timestamp_micros({newest})"), mark=newest)
 
     def retained(self, now: datetime | None = None, keep: timedelta = RETENTION) -> DataFrame:
@@ -49,5 +51,5 @@ class ArchivedDataset:
         """
         end = epoch_micros(now) if now else self.current.mark() or 0
         kept = self.history.read().where(F.col(_VERSION) >= end - keep // timedelta(microseconds=1))
-        version_ts = F.timestamp_micros(_VERSION)
-        return kept.withColumns({"version_ts": version_ts, "version_label": file_stamp(version_ts)}).drop(_VERSION)
+        stamped = kept.withColumn("version_ts", F.timestamp_micros(_VERSION)).drop(_VERSION)
+        return stamped.withColumn("version_label", file_stamp("version_ts"))

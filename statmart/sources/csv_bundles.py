@@ -1,53 +1,65 @@
 """Saving very many small CSV responses, whose columns may differ, as a moderate number of CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from statmart.functions.csv_text import join_cells
+from statmart.functions.csv_text import join_cells, join_lines
 from statmart.operators.csv_payloads import csv_records, parse_csv
-from statmart.sources.folders import stage
+from statmart.scratch import stage, temporary_stages
+from statmart.session import literal_rows
 from statmart.sources.tables import VersionedFolder
 
-# Every line starts with these, so that a bundle can be taken apart again.
-_ORIGIN = ["payload_id", "record_no"]
-BUNDLE_BYTES = 16 * 1024 * 1024
+BUNDLE_BYTES = 8 * 1024 * 1024
 
 
-def save_bundles(records: DataFrame, path: str, bundle_bytes: int = BUNDLE_BYTES) -> str:
-    """Replace the dataset at ``path`` with the given records, and return the folder of its files.
+class CsvBundles:
+    """A dataset of plain CSV files of about ``bundle_bytes``, in a folder per source.
 
-    ``records`` has ``source``, ``payload_id``, ``record_no``, ``header`` and ``cells``. Each file is plain
-    CSV of about ``bundle_bytes``: one header line, then whole responses of one source with that header.
+    A file has one header line, then whole responses with those columns. Every line starts with its
+    ``payload_id`` and ``record_no``, so that the responses can be told apart again.
     """
-    lines = stage(
-        records.select(
-            "source",
-            *_ORIGIN,
-            join_cells(F.concat(F.lit(_ORIGIN), "header")).alias("header_line"),
-            join_cells(F.concat(F.array(*_ORIGIN).cast("array<string>"), "cells")).alias("line"),
-        ),
-        "csv-lines",
-    )
-    bundles = lines.selectExpr(f"ifnull(sum(octet_length(line)), 0) DIV {bundle_bytes} + 1").first()[0]
-    bundled = lines.withColumn("bundle", F.expr(f"md5(header_line) || '-' || pmod(xxhash64(payload_id), {bundles})"))
-    files = ["source", "bundle"]
-    headers = bundled.selectExpr(*files, "header_line AS line").distinct()
-    # A header line has no origin, and nulls sort first.
-    ordered = (
-        bundled.select(*files, *_ORIGIN, "line")
-        .unionByName(headers, allowMissingColumns=True)
-        .repartition(*files)
-        .sortWithinPartitions(*files, *_ORIGIN)
-    )
-    writer = ordered.select(*files, "line").write.partitionBy(*files)
-    return VersionedFolder(records.sparkSession, path).publish(writer.text)
-
-
-def read_bundles(spark: SparkSession, folder: str) -> DataFrame:
-    """The records that `save_bundles` wrote, each under the header line of its own file."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return csv_records(parse_csv(files, "value"), keys=[]).selectExpr(
-        "bigint(cells[0]) AS payload_id",
-        "int(cells[1]) AS record_no",
-        *(f"slice({name}, {len(_ORIGIN) + 1}, array_size({name})) AS {name}" for name in ("header", "cells")),
-    )
+
+    def __init__(self, spark: SparkSession, path: str, bundle_bytes: int = BUNDLE_BYTES):
+        self._spark = spark
+        self._folder = VersionedFolder(spark, path)
+        self._bundle_bytes = bundle_bytes
+
+    def save(self, tables: DataFrame) -> str | None:
+        """Replace the dataset with responses from `statmart.operators.responses.csv_outputs`.
+
+        A response without records is refused. The result is the folder of the new files; if every
+        response is refused it is ``None``, and the earlier files stay current.
+        """
+        header = join_cells("array('payload_id', 'record_no') || columns")
+        origin = "array(string(payload_id), string(index + 1))"
+        records = join_lines(f"transform(rows, (cells, index) -> {origin} || cells)")
+        texts = tables.selectExpr("source", "payload_id", f"{header} AS header", f"{records} AS text")
+        with temporary_stages(self._spark):
+            accepted = stage(texts, "csv-texts").where("text != ''")
+            size = accepted.selectExpr("sum(octet_length(text))").first()[0]
+            return None if size is None else self._write(accepted, size // self._bundle_bytes + 1)
+
+    def read(self) -> DataFrame:
+        """The saved records, each under the header line of its own file."""
+        if (folder := self._folder.current()) is None:
+            files = literal_rows(self._spark, [], "value string")
+        else:
+            files = self._spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+        return csv_records(parse_csv(files, "value"), keys=[]).selectExpr(
+            "bigint(cells[0]) AS payload_id",
+            "int(cells[1]) AS record_no",
+            "slice(header, 3, array_size(header)) AS header",
+            "slice(cells, 3, array_size(cells)) AS cells",
+        )
+
+    def _write(self, texts: DataFrame, bundles: int) -> str:
+        file = ["source", "bundle"]
+        bundle = f"md5(header) || '-' || pmod(xxhash64(payload_id), {bundles})"
+        bundled = texts.selectExpr("*", f"{bundle} AS bundle")
+        headers = bundled.selectExpr(*file, "header AS text").distinct()
+        # A header line belongs to no payload, and nulls sort first.
+        ordered = (
+            bundled.unionByName(headers, allowMissingColumns=True)
+            .repartition(*file)
+            .sortWithinPartitions(*file, "payload_id")
+        )
+        return self._folder.publish(ordered.select(*file, "text").write.partitionBy(*file).text)

@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from statmart.errors import InputError, MissingInputError
 from statmart.operators.seeds import default_lookup
-from statmart.operators.shaping import InputError, normalize_headers, require_columns
+from statmart.operators.shaping import conform, normalize_headers, require_columns
+from statmart.scratch import lasting_stages
 from statmart.session import parse_schema
 from statmart.sources.files import scan_csv, scan_documents
 from statmart.sources.folders import exists
@@ -66,10 +68,6 @@ LAYOUTS = {
 _EXTENSIONS = ("parquet", "csv", "json")
 
 
-class MissingInputError(InputError):
-    """A feed that a job needs has not been delivered."""
-
-
 class Feeds:
     """A set of input feeds, each a file or folder named ``<feed>.parquet``, ``.csv`` or ``.json``.
 
@@ -84,6 +82,7 @@ class Feeds:
         self._folder = folder
         self._inputs = inputs
         self._opened: dict[str, DataFrame] = {}
+        self._opening = {name: Lock() for name in LAYOUTS}
 
     def only(self, *names: str) -> "Feeds":
         """The same set, as if nothing but these feeds had been delivered."""
@@ -99,13 +98,14 @@ class Feeds:
         return place.rstrip("/").rpartition("/")[2] if isinstance(place, str) else name
 
     def raw(self, name: str) -> DataFrame:
-        """The feed as delivered, under its own headers."""
-        if name not in self._opened:
-            self._opened[name] = self._open(self._require(name))
-        return self._opened[name]
+        """The feed as delivered, under its own headers. A CSV feed is parsed once for all jobs."""
+        with self._opening[name], lasting_stages():
+            if name not in self._opened:
+                self._opened[name] = self._open(self._require(name))
+            return self._opened[name]
 
     def read(self, name: str) -> DataFrame:
-        """The feed's declared columns, matched by trimmed, lower-cased header."""
+        """The feed's declared columns and types, matched by trimmed, lower-cased header."""
         layout = LAYOUTS[name]
         schema = parse_schema(layout.schema)
         rows = normalize_headers(self.raw(name), layout.aliases)
@@ -113,10 +113,7 @@ class Feeds:
             # Trees published as CSV come one to a file.
             rows = rows.withColumnRenamed("file_id", "tree_id")
         require_columns(rows, (column for column in schema.names if column not in layout.optional))
-        for column in layout.optional:
-            if column not in rows.columns:
-                rows = rows.withColumn(column, F.lit(None).cast(schema[column].dataType))
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+        return rows if rows.schema == schema else conform(rows, schema)
 
     def lookup(self) -> DataFrame:
         """The delivered country lookup, else the built-in one."""

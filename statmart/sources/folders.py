@@ -1,64 +1,24 @@
-"""Paths on any file system that Spark can reach, and the shared folder for intermediate results."""
+"""Looking at paths on any file system that Spark can reach."""
 
-import re
-import tempfile
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is absent."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = hadoop_path(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path under the cluster's shared checkpoint folder."""
-    return f"{_shared_folder(spark).rstrip('/')}/statmart/{purpose}-{uuid.uuid4().hex}"
-
-
-def stage(rows: DataFrame, purpose: str = "stage") -> DataFrame:
-    """Write the rows to the shared folder and read them back.
-
-    This cuts the lineage in a way that survives lost executors. Later steps read only the columns they
-    need, and joins see the true size of the rows.
-    """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def freeze(rows: DataFrame) -> DataFrame:
-    """Checkpoint the rows in the shared folder, keeping their partitions and the order within them."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(_shared_folder(spark))
-    return rows.checkpoint()
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="statmart-"))
-    return context.getCheckpointDir()
-
-
-def _resolve(spark: SparkSession, path: str) -> tuple:
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path, with the session's credentials."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -34,11 +34,20 @@ class Lake:
             raise ValueError(f"Not a lake dataset: {zone}/{domain}/{dataset}")
         return f"{self.root}/{zone}/{domain}/{dataset}"
 
-    def dataset(self, zone: str, domain: str, dataset: str, schema: StructType | None = None) -> PartitionedTable:
+    def dataset(
+        self, zone: str, domain: str, dataset: str, schema: StructType | None = None
+    ) -> PartitionedTable:
         """A dated dataset. Without a schema it must already hold files to take one from."""
         path = self.path(zone, domain, dataset)
         return PartitionedTable(self.spark, path, schema or self.spark.read.parquet(path).schema, DATE)
 
+    def copy(self, rows: DataFrame, domain: str, dataset: str, day: date) -> PartitionedTable:
+        """Make the rows the raw zone's copy for one date, in place of any earlier copy of that date."""
+        dated = rows.withColumn(DATE, F.lit(day))
+        raw = self.dataset("raw", domain, dataset, dated.schema)
+        raw.replace_partitions(dated)
+        return raw
+
     def land(self, deliveries: DataFrame | None, domain: str, dataset: str) -> PartitionedTable | None:
         """Copy whole deliveries, told apart by ``fetched_at``, into the raw zone under their UTC dates.
 

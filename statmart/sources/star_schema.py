@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from statmart.operators.constraints import ForeignKey, NotNull, Rule, Unique
 from statmart.session import parse_schema
@@ -27,7 +27,7 @@ class Table:
     @property
     def schema(self) -> StructType:
         """The columns as Parquet stores them, where every one may be null."""
-        return StructType([StructField(column.name, column.dataType) for column in parse_schema(self.columns)])
+        return parse_schema(self.columns).toNullable()
 
 
 TABLES = {
@@ -48,7 +48,9 @@ TABLES = {
         "visa_type_id bigint NOT NULL, visa_code string, visa_name string NOT NULL, visa_category string,"
         " description string, created_at timestamp"
     ),
-    "dim_gender": Table("gender_id bigint NOT NULL, gender_code string NOT NULL, gender_name string NOT NULL"),
+    "dim_gender": Table(
+        "gender_id bigint NOT NULL, gender_code string NOT NULL, gender_name string NOT NULL"
+    ),
     "fact_migration": Table(
         "migration_id bigint NOT NULL, country_id bigint NOT NULL, time_id bigint NOT NULL,"
         " visa_type_id bigint, age_group_id bigint, gender_id bigint,"
@@ -68,7 +70,8 @@ TABLES = {
     ),
     "fact_exports": Table(
         "export_id bigint NOT NULL, time_id bigint, category string, subcategory string,"
-        f" parent_category string, export_value decimal(20,2), quantity decimal(15,2), unit string, {_LINEAGE}"
+        " parent_category string, export_value decimal(20,2), quantity decimal(15,2),"
+        f" unit string, {_LINEAGE}"
     ),
     "agg_migration_yearly": Table(
         f"agg_id bigint NOT NULL, country_id bigint NOT NULL, year int NOT NULL, fact_rows bigint, {_TOTALS},"
@@ -104,7 +107,8 @@ def declared_rules() -> list[Rule]:
     for name, table in TABLES.items():
         columns = parse_schema(table.columns)
         rules += [NotNull(name, f"{each.name}_not_null", each.name) for each in columns if not each.nullable]
-        rules += [Unique(name, f"{'_'.join(key)}_unique", key) for key in (columns.names[:1], table.unique) if key]
+        keys = [key for key in (columns.names[:1], table.unique) if key]
+        rules += [Unique(name, f"{'_'.join(key)}_unique", key) for key in keys]
         rules += [
             ForeignKey(name, f"{column}_foreign_key", [column], dimensions[column])
             for column in columns.names[1:]

@@ -62,12 +62,18 @@ class Warehouse:
         return define(*map(self.table, inputs))
 
     def replace(
-        self, name: str, rows: DataFrame, run_time: datetime, source_file: str | None = None, mark: int | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        run_time: datetime,
+        *,
+        source_file: str | None = None,
+        mark: int | None = None,
     ) -> DataFrame:
         """Replace a table whole with the rows in its declared schema, and return them as stored."""
         table = TABLES[name]
-        defaults = {**dict.fromkeys(STAMP_COLUMNS, in_utc(run_time)), "source_file": source_file, **table.defaults}
-        return self.storage(name).replace(conform(rows, table.schema, defaults), mark)
+        lineage = {"source_file": source_file, **dict.fromkeys(STAMP_COLUMNS, in_utc(run_time))}
+        return self.storage(name).replace(conform(rows, table.schema, {**lineage, **table.defaults}), mark)
 
     def initialize(self, lookup: DataFrame | None = None, run_time: datetime | None = None) -> None:
         """Create every table, or reset it: the fixed dimensions and the lookup seeded, the others empty."""
@@ -86,11 +92,13 @@ class Warehouse:
 
     def register(self) -> None:
         """Make the tables and views, as they are now, available by name in the session."""
-        tables = {name: self.table(name) for name in TABLES}
-        views = {name: define(*(tables[each] for each in inputs)) for name, (define, inputs) in VIEWS.items()}
-        for name, rows in (tables | views).items():
+
+        def register_one(name: str) -> None:
+            rows = self.view(name) if name in VIEWS else self.table(name)
             rows.createOrReplaceTempView(name)
 
+        run_together(self.spark, [partial(register_one, name) for name in (*VIEWS, *TABLES)])
+
     def sql(self, query: str, parameters: Mapping[str, object] | Sequence[object] | None = None) -> DataFrame:
         """Answer a SELECT in Spark SQL, with ``:name`` or ``?`` parameters.
 
@@ -100,5 +108,9 @@ class Warehouse:
         self.register()
         return self.spark.sql(f"(\n{query.strip().rstrip(';')}\n)", args=parameters)
 
+    def superseded(self) -> list[str]:
+        """The folders of replaced table versions, which can be removed once their readers have finished."""
+        return [folder for name in TABLES for folder in self.storage(name).superseded()]
+
     def _write_all(self, contents: Mapping[str, DataFrame], run_time: datetime) -> None:
         run_together(self.spark, [partial(self.replace, *table, run_time) for table in contents.items()])

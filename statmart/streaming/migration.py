@@ -1,15 +1,17 @@
 """Loading the migration feed continuously, as files are appended to it."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmart.functions.times import in_utc
-from statmart.operators.cleaning import screen_migration
+from statmart.operators.cleaning import IS_LOADABLE, IS_WELL_FORMED, screen_migration
 from statmart.operators.dimensions import feed_countries, upsert_countries
-from statmart.operators.rollups import add_to_yearly_rollup, yearly_sums
-from statmart.plans.load import migration_counters
-from statmart.plans.run_log import Job, RunLog
-from statmart.sources.folders import stage
+from statmart.operators.rollups import add_to_yearly_rollup, with_flows
+from statmart.operators.shaping import matching
+from statmart.plans.run_log import Counters, Job, RunLog
+from statmart.scratch import stage, temporary_stages
 from statmart.sources.warehouse import Warehouse
 from statmart.streaming.draining import drain
 
@@ -20,9 +22,9 @@ _ROLLUP = "agg_migration_yearly"
 class MigrationStream:
     """Keeps a warehouse's ``dim_country`` and ``agg_migration_yearly`` current from a stream of feed rows.
 
-    The stored rollup is the only state, so there is no watermark and a late row always counts. The
-    stream owns that rollup: don't point a batch load, which rebuilds it from the facts, at the same
-    warehouse.
+    The stored rollup is the only state, so there is no watermark and a late row always counts. Every
+    batch rewrites that rollup, so prefer a few large batches to many small ones. The stream owns it:
+    don't point a batch load, which rebuilds it from the facts, at the same warehouse.
     """
 
     def __init__(self, warehouse: Warehouse, lookup: DataFrame):
@@ -32,7 +34,8 @@ class MigrationStream:
 
     def run(self, feed: DataFrame) -> None:
         """Load the files that have landed since the last run."""
-        drain(feed.writeStream.foreachBatch(self.load_batch), f"{self._warehouse.root}/checkpoints/{JOB_NAME}")
+        writer = feed.writeStream.foreachBatch(self.load_batch)
+        drain(writer, f"{self._warehouse.root}/checkpoints/{JOB_NAME}")
 
     def load_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Load one batch and log its accepted and rejected rows.
@@ -40,24 +43,43 @@ class MigrationStream:
         Spark replays a batch that it didn't see finish, so each step is safe to repeat: the upsert by
         its nature, the rollup by the batch number that it is published with, the log by its own entry.
         """
-        warehouse, started_at = self._warehouse, in_utc()
-        # The batch is parsed once, into sums that are far smaller than it.
-        groups = screen_migration(batch).groupBy("country_name", F.expr("year_no AS year"), "reason")
-        sums = groups.agg(
-            F.expr("min(line_no) AS line_no"), F.expr("count(*) AS feed_rows"), F.expr("sum(arrivals) AS arrivals")
-        )
-        sums = stage(sums, "migration-batch")
-
-        applied = warehouse.storage(_ROLLUP).mark()
-        if applied is None or applied < batch_id:
-            members = feed_countries(sums.withColumnRenamed("country_name", "country"), started_at)
-            merged = upsert_countries(warehouse.table("dim_country"), members, self._lookup)
-            countries = warehouse.replace("dim_country", merged, started_at)
-            added = yearly_sums(sums.where("reason IS NULL"), weight="feed_rows")
-            rollup = add_to_yearly_rollup(warehouse.table(_ROLLUP), added, countries)
-            warehouse.replace(_ROLLUP, rollup, started_at, mark=batch_id)
-
-        job = Job(JOB_NAME, f"batch {batch_id}", _ROLLUP)
-        if applied != batch_id or self._log.read().where(F.col("source_file") == job.source_file).isEmpty():
-            by_reason = dict(sums.groupBy("reason").sum("feed_rows").collect())
-            self._log.record(job, started_at, migration_counters(by_reason, inserted=by_reason.get(None, 0)))
+        applied = self._warehouse.storage(_ROLLUP).mark()
+        is_replay = applied == batch_id
+        if not is_replay and applied != (batch_id - 1 if batch_id else None):
+            raise RuntimeError(
+                f"Batch {batch_id} doesn't follow the rollup's batch {applied}:"
+                " the checkpoint or the rollup has been reset without the other"
+            )
+
+        job, started_at = Job(JOB_NAME, f"batch {batch_id}", _ROLLUP), in_utc()
+        with temporary_stages(batch.sparkSession):
+            sums = stage(_sum_batch(batch), "migration-batch")
+            if not is_replay:
+                self._apply(sums, batch_id, started_at)
+            if not is_replay or matching(self._log.read(), source_file=job.source_file).isEmpty():
+                self._log.record(job, started_at, _count_rows(sums))
+
+    def _apply(self, sums: DataFrame, batch_id: int, run_time: datetime) -> None:
+        warehouse = self._warehouse
+        members = feed_countries(sums.withColumnRenamed("country_name", "country"), run_time)
+        merged = upsert_countries(warehouse.table("dim_country"), members, self._lookup)
+        countries = warehouse.replace("dim_country", merged, run_time)
+        rollup = add_to_yearly_rollup(warehouse.table(_ROLLUP), sums.where(IS_LOADABLE), countries)
+        warehouse.replace(_ROLLUP, rollup, run_time, mark=batch_id)
+
+
+def _sum_batch(batch: DataFrame) -> DataFrame:
+    """Parse the batch once, into sums that also cover its rejected rows."""
+    groups = screen_migration(batch).groupBy("country_name", F.expr("year_no AS year"), "reason")
+    sums = groups.agg(
+        F.expr("min(line_no) AS line_no"),
+        F.expr("count(*) AS fact_rows"),
+        F.expr("sum(arrivals) AS total_arrivals"),
+    )
+    return with_flows(sums)
+
+
+def _count_rows(sums: DataFrame) -> Counters:
+    conditions = {"processed": IS_WELL_FORMED, "inserted": IS_LOADABLE, "failed": f"NOT ({IS_LOADABLE})"}
+    counts = (f"ifnull(sum(if({met}, fact_rows, 0)), 0) AS {name}" for name, met in conditions.items())
+    return Counters(**sums.selectExpr(*counts).first().asDict())

@@ -34,4 +34,4 @@ def refresh_on_arrival(
 
 def _from_day_of(rows: DataFrame, mark: int | None) -> DataFrame:
     """Skip the lake's folders from before a delivery's date."""
-    return rows if mark is None else rows.where(F.col(DATE) >= utc_date(F.timestamp_micros(F.lit(mark))))
+    return rows if mark is None else rows.where(F.col(DATE) >= utc_date(f"timestamp_micros({mark})"))
