@@ -20,13 +20,13 @@ from statmart.plans.quality import check_feeds
 from statmart.plans.serving import WarehouseAnswers
 from statmart.plans.snapshots import refresh_lake
 from statmart.queries.catalog import all_queries
-from statmart.session import start_session
+from statmart.session import literal_rows, start_session
 from statmart.sources.feeds import LAYOUTS, Feeds
-from statmart.sources.files import write_csv, write_json
+from statmart.sources.files import scan_responses, write_csv, write_json
 from statmart.sources.lake import Lake
 from statmart.sources.tables import VersionedFolder
 from statmart.sources.warehouse import Warehouse
-from statmart.streaming.fetch_health import watch_fetches
+from statmart.streaming.fetch_health import FetchHealth
 from statmart.streaming.migration import MigrationStream
 from statmart.streaming.snapshots import refresh_on_arrival
 
@@ -43,6 +43,8 @@ QUESTIONS = {
     "demographics": WarehouseAnswers.demographics,
     "exports": WarehouseAnswers.exports,
     "recent-runs": WarehouseAnswers.recent_runs,
+    "job-health": WarehouseAnswers.job_health,
+    "seeds": WarehouseAnswers.seeds,
     "table-counts": WarehouseAnswers.table_counts,
     "integrity": WarehouseAnswers.integrity,
 }
@@ -74,7 +76,8 @@ def init(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def ingest(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Turn landed responses into each source's current dataset."""
     feeds, job = _feeds(spark, arguments), Ingest(spark, arguments.datasets)
-    statuses = job.run(feeds.read("feed_payloads"), feeds.read("feed_sources"), arguments.sources or None)
+    payloads = scan_responses(spark, arguments.landing) if arguments.landing else feeds.read("feed_payloads")
+    statuses = job.run(payloads, feeds.read("feed_sources"), arguments.sources or None)
     return run_summary(statuses).orderBy("run_id", ascending=False)
 
 
@@ -117,6 +120,12 @@ def sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return _existing_warehouse(spark, arguments).sql(arguments.statement, parameters)
 
 
+def superseded(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """List the folders of replaced table versions, which housekeeping may remove."""
+    folders = _existing_warehouse(spark, arguments).superseded()
+    return literal_rows(spark, [(folder,) for folder in folders], "folder string")
+
+
 def dashboard(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Compute and publish all insight reports."""
     feeds, published = _feeds(spark, arguments), Dashboard(spark, arguments.reports)
@@ -136,7 +145,7 @@ def stream(spark: SparkSession, arguments: Arguments) -> DataFrame:
     if arguments.job == "snapshots":
         return refresh_on_arrival(feeds.stream("snapshot_rows", batch), Lake(spark, arguments.store))
     if arguments.job == "fetch-health":
-        return watch_fetches(feeds.stream("feed_payloads", batch), arguments.store)
+        return FetchHealth(spark, arguments.store).run(feeds.stream("feed_payloads", batch))
     warehouse = Warehouse(spark, arguments.store)
     MigrationStream(warehouse, region_lookup(warehouse, feeds)).run(feeds.stream("migration_feed", batch))
     return WarehouseAnswers(warehouse).yearly_totals()
@@ -165,10 +174,12 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     command(init, "warehouse")
-    command(ingest, "datasets").add_argument("sources", nargs="*", help="default: all")
+    sub = command(ingest, "datasets")
+    sub.add_argument("sources", nargs="*", help="default: all")
+    sub.add_argument("--landing", metavar="FOLDER", help="take responses from files in FOLDER/<source>/")
     sub = command(load, "warehouse")
     sub.add_argument("--lake", metavar="FOLDER", help="also keep dated raw copies here")
-    sub.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time, UTC unless given; default now")
+    sub.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time, in UTC unless it says")
     sub.add_argument("--gdp", action="store_true", help="also load the GDP facts")
     sub.add_argument("--quarantine", action="store_true", help="also store the rejected rows")
     command(check)
@@ -181,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(sql, "warehouse", feeds=False)
     sub.add_argument("statement")
     sub.add_argument("--param", type=_pair, action="append", default=[], metavar="NAME=VALUE")
+    command(superseded, "warehouse", feeds=False)
     command(dashboard, "reports")
     sub = command(panel, "reports", feeds=False)
     sub.add_argument("report", choices=REPORT_KEYS)

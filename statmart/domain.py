@@ -26,6 +26,10 @@ FISCAL_YEAR_FIRST_MONTH = 7
 # Category trees carry no date, so their facts are filed under this year.
 EXPORTS_YEAR = 2023
 
+# The outcomes of a job in the run log.
+SUCCESS = "SUCCESS"
+FAILED = "FAILED"
+
 # Genders as (code, name), in key order.
 GENDERS = (("M", "Male"), ("F", "Female"), ("O", "Other"), ("U", "Unknown"))
 

@@ -7,7 +7,9 @@ from statmart.functions.cells import has_text, leading_integer, leading_number,
 from statmart.operators.gdp import with_gdp_name
 
 
-def audit_names(features: DataFrame, arrivals: DataFrame, gdp_feed: DataFrame, lookup: DataFrame) -> DataFrame:
+def audit_names(
+    features: DataFrame, arrivals: DataFrame, gdp_feed: DataFrame, lookup: DataFrame
+) -> DataFrame:
     """For every name on the map or in the arrivals: how many features, arrivals and GDP rows it finds."""
     mentions = features.selectExpr("name", "true AS on_map").unionByName(
         arrivals.selectExpr("country AS name", "false AS on_map")

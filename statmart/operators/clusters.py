@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmart.domain import VISA_AXES
+from statmart.functions.sql_text import listed
 from statmart.operators.visas import visa_values
 from statmart.scratch import stage
 
@@ -19,6 +20,7 @@ _RESOLUTION = 10**15
 # A mean must be nearer by this much, in squared distance, for a country to count as misplaced.
 _MARGIN = 1e-12
 
+# The mean profile of each cluster that has members, under the axis that it started from.
 Centres = Mapping[int, Sequence[float]]
 
 
@@ -30,57 +32,64 @@ def cluster_visa_profiles(
     Passes stop once no more than ``tolerance`` of the countries lie nearer to another cluster's mean.
     Each pass is one aggregation that returns a row per cluster.
     """
-    profiles = stage(_profiles(visa_feed, axes), "visa-profiles")
-    assignment = "main_axis"
-    centres, _ = _means(profiles, len(axes), assignment, misplaced="false")
+    width = len(axes)
+    assigned = profiles = stage(_profiles(visa_feed, axes), "visa-profiles")
+    centres, _ = _means(assigned.selectExpr("*", "false AS has_moved"), width)
     while centres:
-        distances = _squared_distances(centres, len(axes))
-        nearest = f"int(array_position({distances}, array_min({distances}))) - 1"
-        is_misplaced = f"{distances}[{assignment}] > array_min({distances}) + {_MARGIN}"
-        moved_centres, misplaced_share = _means(profiles, len(axes), nearest, is_misplaced)
-        if misplaced_share <= tolerance:
+        moved = _reassign(assigned, centres, width)
+        moved_centres, moved_share = _means(moved, width)
+        if moved_share <= tolerance:
             break
-        assignment, centres = nearest, moved_centres
+        # Starting from the staged profiles again keeps the plan from growing with the passes.
+        assigned, centres = _reassign(profiles, centres, width), moved_centres
 
     # Clusters that stayed empty give up their numbers.
-    numbers = ", ".join(str(sum(other < slot for other in centres)) for slot in range(len(axes)))
-    return profiles.withColumn("slot", F.expr(assignment)).selectExpr(
-        "country",
-        "total",
-        f"array({numbers})[slot] AS cluster",
-        f"sqrt({_squared_distances(centres, len(axes))}[slot]) AS distance",
+    numbers = listed(sum(other < slot for other in centres) for slot in range(width))
+    return _with_distances(assigned, centres, width).selectExpr(
+        "country", "total", f"array({numbers})[slot] AS cluster", "sqrt(distances[slot]) AS distance"
     )
 
 
 def _profiles(visa_feed: DataFrame, axes: Sequence[str]) -> DataFrame:
-    counts = visa_values(visa_feed, axes).selectExpr("country", "transform(values, v -> greatest(v, 0)) AS values")
-    totals = counts.selectExpr("*", "aggregate(values, 0L, (total, v) -> total + v) AS total").where("total > 0")
-    return totals.selectExpr(
-        "country",
-        "total",
-        "int(array_position(values, array_max(values))) - 1 AS main_axis",
-        *(f"values[{axis}] / total AS share_{axis}" for axis in range(len(axes))),
+    """The countries with arrivals: their ``total``, their ``shares`` and, as ``slot``, their main axis."""
+    return (
+        visa_values(visa_feed, axes)
+        .selectExpr("country", "transform(values, people -> greatest(people, 0)) AS values")
+        .selectExpr("*", "aggregate(values, 0L, (total, people) -> total + people) AS total")
+        .where("total > 0")
+        .selectExpr(
+            "country",
+            "total",
+            "int(array_position(values, array_max(values))) - 1 AS slot",
+            "transform(values, people -> people / total) AS shares",
+        )
     )
 
 
-def _means(profiles: DataFrame, width: int, assignment: str, misplaced: str) -> tuple[Centres, float]:
-    """The mean profile of each cluster under an assignment, and the share of rows that are ``misplaced``."""
-    sums = ", ".join(f"sum(CAST(bigint(share_{axis} * {_RESOLUTION}) AS decimal(18, 0)))" for axis in range(width))
-    clusters = (
-        profiles.groupBy(F.expr(f"{assignment} AS slot"))
-        .agg(F.expr("count(*) AS size"), F.expr(f"array({sums}) AS sums"), F.expr(f"count_if({misplaced}) AS off"))
-        .collect()
+def _reassign(assigned: DataFrame, centres: Centres, width: int) -> DataFrame:
+    """Put every profile in the ``slot`` of the nearest centre, and tell whether it ``has_moved``."""
+    return _with_distances(assigned, centres, width).withColumns(
+        {
+            "slot": F.expr("int(array_position(distances, array_min(distances))) - 1"),
+            "has_moved": F.expr(f"distances[slot] > array_min(distances) + {_MARGIN}"),
+        }
     )
+
+
+def _means(assigned: DataFrame, width: int) -> tuple[Centres, float]:
+    """The mean profile of each slot, and the share of the profiles that have moved."""
+    sums = (f"sum(CAST(bigint(shares[{axis}] * {_RESOLUTION}) AS decimal(18)))" for axis in range(width))
+    measures = ["count(*) AS size", f"array({listed(sums)}) AS sums", "count_if(has_moved) AS moved"]
+    clusters = assigned.groupBy("slot").agg(*map(F.expr, measures)).collect()
     centres = {row.slot: [int(total) / (row.size * _RESOLUTION) for total in row.sums] for row in clusters}
-    return centres, sum(row.off for row in clusters) / max(sum(row.size for row in clusters), 1)
+    return centres, sum(row.moved for row in clusters) / max(sum(row.size for row in clusters), 1)
 
 
-def _squared_distances(centres: Centres, width: int) -> str:
-    """SQL for the array of a profile's squared distances to each centre; null for an empty cluster."""
+def _with_distances(profiles: DataFrame, centres: Centres, width: int) -> DataFrame:
+    """Add the squared ``distances`` to the centre of each slot; null for an empty one."""
 
     def to_centre(slot: int) -> str:
-        if slot not in centres:
-            return "double(NULL)"
-        return " + ".join(f"pow(share_{axis} - {share!r}D, 2)" for axis, share in enumerate(centres[slot]))
+        terms = (f"pow(shares[{axis}] - {share!r}D, 2)" for axis, share in enumerate(centres.get(slot, ())))
+        return " + ".join(terms) or "double(NULL)"
 
-    return f"array({', '.join(map(to_centre, range(width)))})"
+    return profiles.withColumn("distances", F.expr(f"array({listed(map(to_centre, range(width)))})"))

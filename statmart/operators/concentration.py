@@ -4,6 +4,8 @@ A year's total is the published ``TOTAL`` row, because published totals are not
 ``points`` are the rows of `statmart.operators.cleaning.series_points`.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,10 +45,14 @@ def year_over_year(points: DataFrame, total_label: str = TOTAL_LABEL) -> DataFra
     return paired.where("year_total IS NOT NULL").withColumn("change", change)
 
 
-def top_sources_by_year(points: DataFrame, k: int = TOP_SOURCES) -> DataFrame:
-    """Each year's largest source rows with their ``share``, beside that year's `year_over_year` figures."""
-    largest_first = [F.desc("estimate"), "country", "line_no"]
-    leaders = top_per_group(exclude_subtotals(points), ["year"], largest_first, k)
+def top_sources_by_year(
+    points: DataFrame, k: int = TOP_SOURCES, sources: Callable[[DataFrame], DataFrame] = exclude_subtotals
+) -> DataFrame:
+    """Each year's largest source rows with their ``share``, beside that year's `year_over_year` figures.
+
+    ``sources`` picks the rows that compete; see `statmart.operators.subtotals`.
+    """
+    leaders = top_per_group(sources(points), ["year"], [F.desc("estimate"), "country", "line_no"], k)
     with_totals = leaders.drop("line_no").join(year_over_year(points), "year")
     return with_totals.withColumn("share", F.zeroifnull(share_of_year("estimate")))
 

@@ -9,8 +9,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmart.domain import AGE_BANDS, GENDERS
+from statmart.domain import AGE_BANDS, FAILED, GENDERS
 from statmart.functions.sql_text import quoted
+from statmart.functions.times import elapsed_seconds, utc_date
 from statmart.operators.numbering import number_rows, number_within, top_rows
 from statmart.operators.rollups import with_age_and_gender
 from statmart.operators.shaping import matching, union_all
@@ -107,6 +108,24 @@ def recent_runs(log: DataFrame, k: int = 50) -> DataFrame:
     return latest.select("position", *log.columns)
 
 
+def job_health(log: DataFrame) -> DataFrame:
+    """Per job and UTC month of its start: how often it ran and failed, what it rejected, how long it took.
+
+    Entries without a start time form a month of null. Durations leave out entries that lack a time or
+    end before they start.
+    """
+    month = F.trunc(utc_date("started_at"), "month")
+    timed = log.withColumns({"month": month, "seconds": elapsed_seconds("started_at", "completed_at")})
+    return timed.groupBy("job_name", "month").agg(
+        F.expr("count(*) AS runs"),
+        F.expr(f"count_if(status = '{FAILED}') AS failed_runs"),
+        F.expr("ifnull(sum(records_inserted), 0) AS records_inserted"),
+        F.expr("ifnull(sum(records_failed), 0) AS records_failed"),
+        F.expr("avg(seconds) FILTER (WHERE completed_at >= started_at) AS mean_seconds"),
+        F.expr("max(seconds) FILTER (WHERE completed_at >= started_at) AS max_seconds"),
+    )
+
+
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``row_count`` of each table."""
     return union_all(

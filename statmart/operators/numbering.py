@@ -106,6 +106,8 @@ def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
 
 def _sum_before_range(ranges: DataFrame, amount: str) -> str:
     """SQL for an amount's sum over the ranges before a row's own. One number per range is collected."""
+    if len(ranges.inputFiles()) == 1:
+        return "0L"
     sums = dict(ranges.groupBy("_range").agg(F.expr(f"sum({amount})")).collect())
     before = accumulate((sums.get(index, 0) for index in range(max(sums, default=0))), initial=0)
     return f"array({listed(f'{total}L' for total in before)})[_range]"

@@ -57,7 +57,7 @@ def csv_outputs(payloads: DataFrame, sources: DataFrame) -> DataFrame:
     return tables.select("source", "payload_id", "columns", "rows")
 
 
-def judge_responses(
+def assess_responses(
     payloads: DataFrame, sources: DataFrame, transforms: Mapping[str, Transform] = TRANSFORMS
 ) -> DataFrame:
     """Parse each accepted response, and add its ``status`` and, if that is ok, its ``record_count``.
@@ -73,19 +73,19 @@ def judge_responses(
         keep_whole="in_envelope IS NOT NULL OR output_format = 'json'",
     )
     count = "if(output_format = 'json', 1L, coalesce(array_size(lines), in_envelope, array_size(records)))"
-    judged = found.selectExpr("*", f"ifnull(refusal, if({count} = 0, 'no_records', '{OK}')) AS status")
-    return judged.selectExpr("*", f"if(status = '{OK}', {count}, NULL) AS record_count")
+    assessed = found.selectExpr("*", f"ifnull(refusal, if({count} = 0, 'no_records', '{OK}')) AS status")
+    return assessed.selectExpr("*", f"if(status = '{OK}', {count}, NULL) AS record_count")
 
 
-def with_content(judged: DataFrame, transforms: Mapping[str, Transform] = TRANSFORMS) -> DataFrame:
-    """Add the ``content`` to save for each of `judge_responses` that is ok, as CSV or JSON text.
+def with_content(assessed: DataFrame, transforms: Mapping[str, Transform] = TRANSFORMS) -> DataFrame:
+    """Add the ``content`` to save for each of `assess_responses` that is ok, as CSV or JSON text.
 
     CSV has the source's headers. Without those it has the body's own columns: those of its header line,
     of the transform, or of its first record in order of name. A record that is no object goes under
     ``value``.
     """
     configured = "if(output_format = 'csv', headers, NULL)"
-    tabled = with_cells_under(judged, f"ifnull({configured}, array_distinct(header))")
+    tabled = with_cells_under(assessed, f"ifnull({configured}, array_distinct(header))")
 
     plain_text = f"if(document IS NULL, body, {member('record', dtype='string')})"
     fields = f"ifnull({member('record', dtype='map<string, string>')}, map('value', {plain_text}))"
@@ -100,7 +100,7 @@ def with_content(judged: DataFrame, transforms: Mapping[str, Transform] = TRANSF
              ELSE body
         END"""
     shaped = tabled.withColumn("objects", F.expr(objects)).withColumn("columns", F.expr(columns))
-    return shaped.selectExpr(*judged.columns, f"{content} AS content")
+    return shaped.selectExpr(*assessed.columns, f"{content} AS content")
 
 
 def run_summary(statuses: DataFrame) -> DataFrame:

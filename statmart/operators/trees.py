@@ -105,6 +105,7 @@ class Forest:
                 .agg(
                     F.expr("max(line_no) FILTER (WHERE jump = 0) AS line_no"),
                     F.expr("sum(below) AS below"),
+                    # Counts go round and round in a cycle, whose tree is left out anyway.
                     F.expr("try_sum(size) AS size"),
                 )
             )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from statmart.functions.times import file_stamp, in_utc
 from statmart.operators.envelopes import TRANSFORMS, Transform
-from statmart.operators.responses import OK, distinct_payloads, judge_responses, with_content
+from statmart.operators.responses import OK, distinct_payloads, assess_responses, with_content
 from statmart.operators.shaping import matching
 from statmart.session import parse_schema
 from statmart.sources.archive import RETENTION
@@ -47,7 +47,7 @@ class Ingest:
         pending = distinct_payloads(chosen).join(saved_before, "payload_id", "left_anti")
 
         attempt = f"{in_utc():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        outcomes = with_content(judge_responses(pending, sources, self._transforms), self._transforms)
+        outcomes = with_content(assess_responses(pending, sources, self._transforms), self._transforms)
         self._outcomes.append(outcomes.withColumn("attempt", F.lit(attempt)))
         self._publish_latest()
 
@@ -59,6 +59,12 @@ class Ingest:
         """The folder with every source's current file, once a run has finished."""
         return self._current.current()
 
+    def datasets(self) -> DataFrame:
+        """One row per source that has a dataset: which response is current, and how many were ever saved."""
+        latest = "max(struct(fetched_at, payload_id, output_file, record_count)) AS latest"
+        sources = self._saved().groupBy("source").agg(F.expr(latest), F.expr("count(*) AS saved_versions"))
+        return sources.select("source", "latest.*", "saved_versions")
+
     def versions(
         self, source: str | None = None, now: datetime | None = None, keep: timedelta = RETENTION
     ) -> DataFrame:
@@ -70,9 +76,8 @@ class Ingest:
         return matching(self._outcomes.read(), status=OK)
 
     def _publish_latest(self) -> None:
-        saved = self._saved()
         # One id per configured source. As a literal filter, the ids keep the scan away from older texts.
-        latest = saved.groupBy("source").agg(F.expr("max(struct(fetched_at, payload_id)).payload_id AS id"))
-        files = saved.where(F.col("payload_id").isin([row.id for row in latest.collect()]))
+        latest = [row.payload_id for row in self.datasets().collect()]
+        files = self._saved().where(F.col("payload_id").isin(latest))
         writer = files.select("source", "output_file", "content").write.partitionBy("source", "output_file")
         self._current.publish(writer.text)

@@ -6,14 +6,13 @@ from threading import Lock
 
 from pyspark.sql import DataFrame
 
+from statmart.domain import FAILED, SUCCESS
 from statmart.functions.times import elapsed_seconds, in_utc, iso_stamp
 from statmart.operators.shaping import conform
 from statmart.session import literal_rows
 from statmart.sources.feeds import LAYOUTS
 from statmart.sources.warehouse import Warehouse
 
-SUCCESS = "SUCCESS"
-FAILED = "FAILED"
 COUNTER_COLUMNS = ("records_processed", "records_inserted", "records_updated", "records_failed")
 
 

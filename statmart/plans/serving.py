@@ -11,7 +11,7 @@ from statmart.operators import marts
 from statmart.operators.cleaning import nodes_to_categories
 from statmart.operators.constraints import check_constraints
 from statmart.operators.rollups import with_country
-from statmart.operators.shaping import matching
+from statmart.operators.shaping import matching, union_all
 from statmart.sources.feeds import Feeds
 from statmart.sources.star_schema import TABLES, declared_rules
 from statmart.sources.warehouse import Warehouse
@@ -26,6 +26,14 @@ MAIN_TABLES = (
     "fact_exports",
 )
 
+# What each seeded table shows as its code, key, name and category.
+_SEED_COLUMNS = {
+    "dim_gender": ("gender_code", "gender_id", "gender_name", "NULL"),
+    "dim_age_group": ("age_group_code", "age_group_id", "age_group_name", "generation"),
+    "dim_visa_type": ("visa_code", "visa_type_id", "visa_name", "visa_category"),
+    "region_lookup": ("country", "NULL", "region", "continent"),
+}
+
 
 @dataclass(frozen=True)
 class WarehouseAnswers:
@@ -82,6 +90,20 @@ class WarehouseAnswers:
         """The latest run log entries."""
         return marts.recent_runs(self.warehouse.table("etl_log"), limit)
 
+    def job_health(self) -> DataFrame:
+        """Runs, failures and durations per job and month."""
+        return marts.job_health(self.warehouse.table("etl_log"))
+
+    def seeds(self) -> DataFrame:
+        """The genders, age bands, visa types and placed countries, in one list."""
+
+        def members(table: str) -> DataFrame:
+            ages = ("min_age", "max_age") if table == "dim_age_group" else ("NULL", "NULL")
+            listing = self.warehouse.table(table).selectExpr(f"'{table}'", *_SEED_COLUMNS[table], *ages)
+            return listing.toDF("seed_table", "code", "member_id", "name", "category", "min_age", "max_age")
+
+        return union_all(map(members, _SEED_COLUMNS)).where("name IS NOT NULL")
+
     def table_counts(self) -> DataFrame:
         """The number of rows in each main table."""
         return marts.table_counts({name: self.warehouse.table(name) for name in MAIN_TABLES})

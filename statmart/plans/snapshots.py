@@ -10,41 +10,42 @@ from statmart.functions.times import in_utc, utc_date
 from statmart.operators.cleaning import clean_migration
 from statmart.operators.deliveries import apply_changes, deliveries_after, delivery_changes
 from statmart.operators.dimensions import delivered_countries, upsert_countries
+from statmart.scratch import stage, temporary_stages
 from statmart.session import parse_schema
 from statmart.sources.archive import ArchivedDataset
 from statmart.sources.lake import Lake
 from statmart.sources.tables import PartitionedTable, VersionedTable
 from statmart.sources.warehouse import Warehouse
 
-_SNAPSHOTS = ("migration", "snapshots")
+# The lake's (domain, dataset) of the deliveries.
+SNAPSHOTS = ("migration", "snapshots")
+
 _ROLLUP_COLUMNS = "country_name string, year int, total_arrivals bigint, last_updated timestamp"
 
 
 def refresh_lake(lake: Lake, deliveries: DataFrame) -> DataFrame:
     """Take deliveries through all zones of the lake, and return the curated rollup. Safe to repeat."""
-    raw = land_snapshots(lake, deliveries)
+    raw = lake.land(deliveries, *SNAPSHOTS)
     # One row per calendar day.
-    days = deliveries.select(utc_date("fetched_at").alias("day")).distinct().collect()
-    process_snapshots(lake, raw, [row.day for row in days])
-    latest = ArchivedDataset(lake.spark, lake.path("curated", *_SNAPSHOTS), deliveries.schema)
-    latest.replace(deliveries)
+    days = [row.day for row in deliveries.select(utc_date("fetched_at").alias("day")).distinct().collect()]
+    process_snapshots(lake, raw, days)
+    ArchivedDataset(lake.spark, lake.path("curated", *SNAPSHOTS), deliveries.schema).replace(deliveries)
     return merge_rollup(revised_rollup(lake), deliveries)
 
 
-def land_snapshots(lake: Lake, deliveries: DataFrame) -> PartitionedTable:
-    """Keep each date's latest delivery in the raw zone."""
-    return lake.land(deliveries, *_SNAPSHOTS)
-
-
-def process_snapshots(lake: Lake, raw: PartitionedTable, dates: Sequence[date] | None = None) -> PartitionedTable:
+def process_snapshots(
+    lake: Lake, raw: PartitionedTable, dates: Sequence[date] | None = None
+) -> PartitionedTable:
     """Write typed copies of the given raw dates, or all. Years outside the calendar are kept here."""
     return lake.process(raw, partial(clean_migration, span=None), dates)
 
 
 def merge_countries(warehouse: Warehouse, deliveries: DataFrame, lookup: DataFrame) -> DataFrame:
     """Merge the countries of one or more deliveries into the stored ``dim_country``, and return it."""
-    merged = upsert_countries(warehouse.table("dim_country"), delivered_countries(deliveries), lookup)
-    return warehouse.replace("dim_country", merged, in_utc())
+    with temporary_stages(warehouse.spark):
+        members = stage(delivered_countries(deliveries), "countries")
+        merged = upsert_countries(warehouse.table("dim_country"), members, lookup)
+        return warehouse.replace("dim_country", merged, in_utc())
 
 
 def revised_rollup(lake: Lake) -> VersionedTable:
@@ -62,4 +63,5 @@ def merge_rollup(rollup: VersionedTable, deliveries: DataFrame) -> DataFrame:
     newer, newest = deliveries_after(deliveries, rollup.mark())
     if newest is None:
         return stored
-    return rollup.replace(apply_changes(stored, delivery_changes(newer, baseline=stored)), mark=newest)
+    with temporary_stages(rollup.spark):
+        return rollup.replace(apply_changes(stored, delivery_changes(newer, baseline=stored)), mark=newest)

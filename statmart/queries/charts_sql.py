@@ -18,7 +18,8 @@ _YEARS = "unnest(range(2013, 2024))::INTEGER AS year"
 
 _MAP_VALUES = f"""
 map_values AS (
-    SELECT country AS name, {integer("year", "INTEGER")} AS year, last({leading("estimate")} ORDER BY line_no) AS value
+    SELECT country AS name, {integer("year", "INTEGER")} AS year,
+           last({leading("estimate")} ORDER BY line_no) AS value
     FROM annual_arrivals GROUP BY 1, 2)"""
 
 _OUTPUT = f"""
@@ -93,7 +94,8 @@ FROM numbers WHERE x + y IS NOT NULL GROUP BY country HAVING count(*) >= 3 AND c
 
 VISA_PROFILES = f"""
 WITH {_VISAS}
-SELECT country, v[1] AS citizens, v[2] AS visitor, v[3] AS work, v[4] AS student, v[5] AS resident, v[6] AS other
+SELECT country, v[1] AS citizens, v[2] AS visitor, v[3] AS work, v[4] AS student,
+       v[5] AS resident, v[6] AS other
 FROM (SELECT country, list(value ORDER BY axis_no) AS v FROM profiles GROUP BY country)"""
 
 VISA_PROFILES_SCALED = f"""
@@ -109,11 +111,13 @@ sums AS (
     FROM profiles GROUP BY country)
 SELECT *, published_total - axes_total AS difference,
        CASE WHEN difference = 0 THEN 'equal' WHEN difference != 0 THEN 'differs' ELSE 'no_total' END AS status
-FROM sums LEFT JOIN (SELECT country, people AS published_total FROM latest WHERE visa = 'TOTAL') USING (country)"""
+FROM sums
+LEFT JOIN (SELECT country, people AS published_total FROM latest WHERE visa = 'TOTAL') USING (country)"""
 
 COUNTRY_SCORECARD = f"""
 WITH {POINTS}, {_VISAS}, {_OUTPUT},
-totals AS (SELECT country, sum(estimate)::BIGINT AS total, max(year) AS last_year FROM points GROUP BY country),
+totals AS (
+    SELECT country, sum(estimate)::BIGINT AS total, max(year) AS last_year FROM points GROUP BY country),
 mains AS (
     SELECT country, first(visa ORDER BY value DESC, axis_no) AS main_visa
     FROM profiles WHERE value > 0 GROUP BY country)

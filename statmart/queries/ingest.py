@@ -9,10 +9,10 @@ from statmart.operators.csv_payloads import check_headers, csv_cells, csv_record
 from statmart.operators.maps import geojson_features, with_point_count
 from statmart.plans.ingest import Ingest
 from statmart.queries.inputs import payloads_of
+from statmart.scratch import scratch_folder
 from statmart.sources.csv_bundles import CsvBundles
 from statmart.sources.feeds import read_feed
 from statmart.sources.files import read_csv, read_json, write_csv, write_json
-from statmart.scratch import scratch_folder
 
 
 def ingest_sources_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,10 +23,17 @@ def ingest_sources_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many responses of each fetch run could be ingested, and how many could not."""
-    statuses = responses.judge_responses(*_payloads_and_sources(spark, data_dir))
+    statuses = responses.assess_responses(*_payloads_and_sources(spark, data_dir))
     return responses.run_summary(responses.distinct_payloads(statuses))
 
 
+def current_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ingest job, and list the response that ends up as each source's current dataset."""
+    ingest = Ingest(spark, scratch_folder(spark, "datasets"))
+    ingest.run(*_payloads_and_sources(spark, data_dir))
+    return ingest.datasets()
+
+
 def save_feed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the CSV responses under their sources' columns, and read every saved cell back."""
     bundles = CsvBundles(spark, scratch_folder(spark, "feed-csv"))
@@ -89,7 +96,7 @@ def flatten_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_geojson_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the map documents into features, save those as JSON and read them back with their point counts."""
+    """Split the map documents into features, save those as JSON and read them back with point counts."""
     features = geojson_features(read_feed(spark, data_dir, "map_documents"))
     saved = write_json(features, scratch_folder(spark, "features"))
     return with_point_count(read_json(spark, saved, features.schema))
@@ -98,7 +105,8 @@ def ingest_geojson_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_migration_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the migration feed as CSV and read it back. Only the difference of empty and null is lost."""
     feed = read_feed(spark, data_dir, "migration_feed")
-    saved = write_csv(feed, scratch_folder(spark, "export"), ["line_no", *MIGRATION_COLUMNS], allow_empty=True)
+    headers = ["line_no", *MIGRATION_COLUMNS]
+    saved = write_csv(feed, scratch_folder(spark, "export"), headers, allow_empty=True)
     return read_csv(spark, saved).withColumn("line_no", F.col("line_no").cast("bigint"))
 
 

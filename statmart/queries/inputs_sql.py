@@ -42,7 +42,7 @@ def percent(part: str, total: str) -> str:
 def fixed(number: str, places: int, commas: str = "") -> str:
     """The number printed from its exact value with halves away from zero."""
     size = f"abs(({number})::DOUBLE)"
-    untied = f"CASE WHEN fmod({size} * {2 ** (places + 1)}, 2) = 1 THEN nextafter({size}, 1e308) ELSE {size} END"
+    untied = f"if(fmod({size} * {2 ** (places + 1)}, 2) = 1, nextafter({size}, 1e308), {size})"
     return f"(CASE WHEN {number} < 0 THEN '-' ELSE '' END || printf('%{commas}.{places}f', {untied}))"
 
 
@@ -67,6 +67,7 @@ def _finite(digits: str, dtype: str) -> str:
 
 
 YEAR = integer("year", "INTEGER")
+SECONDS = "floor((epoch_us(completed_at) // 1000 - epoch_us(started_at) // 1000) / 1000 + 0.5)::BIGINT"
 PLACE = "coalesce(region, 'Other') AS region, coalesce(continent, 'Other') AS continent"
 SUBTOTAL_WORDS = "asia|europe|americas|africa|oceania|middle east|not stated|total|all|other"
 IS_SOURCE = f"NOT regexp_matches(lower(country), '{SUBTOTAL_WORDS}')"
@@ -81,7 +82,8 @@ countries AS (
     SELECT country_name, row_number() OVER (ORDER BY min(line_no)) AS country_id
     FROM typed WHERE country_name IS NOT NULL GROUP BY country_name),
 yearly AS (
-    SELECT country_name, year, count(*) AS fact_rows, sum(arrivals)::BIGINT AS arrivals FROM facts GROUP BY ALL)"""
+    SELECT country_name, year, count(*) AS fact_rows, sum(arrivals)::BIGINT AS arrivals
+    FROM facts GROUP BY ALL)"""
 
 PLACED_FACTS = f"""{FACTS},
 placed AS (SELECT yearly.*, {PLACE} FROM yearly LEFT JOIN country_lookup ON country = country_name)"""

@@ -1,5 +1,7 @@
 """Figures from the yearly arrivals series, for every country or year at once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from statmart.operators import concentration, forecasts, series, sketches, subtotals
@@ -7,6 +9,8 @@ from statmart.operators.cleaning import dated_rows
 from statmart.queries.inputs import read_points
 from statmart.sources.feeds import Feeds, read_feed
 
+_LEADER_COLUMNS = ("year", "position", "country", "estimate", "year_total", "share")
+
 
 def series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's total, average, peak, low and range."""
@@ -54,7 +58,14 @@ def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_sources_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's five largest sources, with their shares of the published total."""
     leaders = concentration.top_sources_by_year(read_points(spark, data_dir))
-    return leaders.select("year", "position", "country", "estimate", "year_total", "share")
+    return leaders.select(*_LEADER_COLUMNS)
+
+
+def top_sources_by_year_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `top_sources_by_year`, but only true subtotals are left out, so South Africa can compete."""
+    sources = partial(subtotals.exclude_exact_subtotals, lookup=Feeds(spark, data_dir).lookup())
+    leaders = concentration.top_sources_by_year(read_points(spark, data_dir), sources=sources)
+    return leaders.select(*_LEADER_COLUMNS)
 
 
 def yearly_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

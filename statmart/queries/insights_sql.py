@@ -2,7 +2,13 @@
 
 from statmart.queries.inputs_sql import IS_SOURCE, POINTS, SUBTOTAL_WORDS, fixed, percent, text
 
-_YEAR_TOTALS = f"""{POINTS},
+_WORDS = f"""
+    SELECT unnest(string_split('{SUBTOTAL_WORDS}', '|')) AS word
+    UNION SELECT lower(region) FROM country_lookup UNION SELECT lower(continent) FROM country_lookup"""
+
+
+def _ranked_sources(is_source: str) -> str:
+    return f"""{POINTS},
 year_totals AS (
     SELECT year, coalesce(arg_min(estimate, line_no) FILTER (upper(country) = 'TOTAL'), 0) AS year_total
     FROM points GROUP BY year),
@@ -10,11 +16,15 @@ ranked_sources AS (
     SELECT year, row_number() OVER (PARTITION BY year ORDER BY estimate DESC, country, line_no)::INTEGER
                AS position,
            country, estimate, year_total, if(year_total > 0, {percent("estimate", "year_total")}, 0) AS share
-    FROM points JOIN year_totals USING (year) WHERE {IS_SOURCE})"""
+    FROM points JOIN year_totals USING (year) WHERE {is_source})"""
+
+
+_YEAR_TOTALS = _ranked_sources(IS_SOURCE)
 
 SERIES_STATS = f"""
 WITH {POINTS}
-SELECT country, count(*) AS points, sum(estimate)::BIGINT AS total, floor(avg(estimate) + 0.5)::BIGINT AS average,
+SELECT country, count(*) AS points, sum(estimate)::BIGINT AS total,
+       floor(avg(estimate) + 0.5)::BIGINT AS average,
        max(estimate) AS max_estimate, min(estimate) AS min_estimate, max(estimate) - min(estimate) AS spread,
        first(year ORDER BY estimate DESC, year) AS peak_year, first(year ORDER BY estimate, year) AS low_year
 FROM points GROUP BY country"""
@@ -60,13 +70,12 @@ FROM totals"""
 RESOLVE_REPEATED_YEARS = f"""
 WITH {POINTS}
 SELECT country, year, count(*) AS row_count, first(estimate ORDER BY line_no) AS first_estimate,
-       last(estimate ORDER BY line_no) AS last_estimate, first_estimate IS DISTINCT FROM last_estimate AS differs
+       last(estimate ORDER BY line_no) AS last_estimate,
+       first_estimate IS DISTINCT FROM last_estimate AS differs
 FROM dated GROUP BY country, year"""
 
 SUBTOTAL_LABELS = f"""
-WITH words AS (
-    SELECT unnest(string_split('{SUBTOTAL_WORDS}', '|')) AS word
-    UNION SELECT lower(region) FROM country_lookup UNION SELECT lower(continent) FROM country_lookup),
+WITH words AS ({_WORDS}),
 labels AS (
     SELECT country, count(*) AS row_count FROM annual_arrivals WHERE {text("country")} IS NOT NULL GROUP BY 1)
 SELECT country, row_count, NOT {IS_SOURCE} AS dropped_by_substring, word IS NOT NULL AS dropped_by_exact
@@ -80,6 +89,10 @@ FROM year_totals AS this LEFT JOIN year_totals AS before ON before.year = this.y
 
 TOP_SOURCES_BY_YEAR = f"WITH {_YEAR_TOTALS} SELECT * FROM ranked_sources WHERE position <= 5"
 
+TOP_SOURCES_BY_YEAR_STRICT = f"""
+WITH {_ranked_sources(f"lower({text('country')}) NOT IN (FROM ({_WORDS}) WHERE word IS NOT NULL)")}
+SELECT * FROM ranked_sources WHERE position <= 5"""
+
 YEARLY_CONCENTRATION = f"""
 WITH {_YEAR_TOTALS}
 SELECT year, year_total, count(*) AS source_count, sum(estimate) FILTER (position <= 5)::BIGINT AS top_total,
@@ -89,9 +102,12 @@ FROM ranked_sources GROUP BY year, year_total"""
 
 TOP_SOURCES_OVERALL = f"""
 WITH {POINTS},
-scoped AS (SELECT 'all_labels' AS scope, * FROM points UNION ALL SELECT 'sources', * FROM points WHERE {IS_SOURCE}),
+scoped AS (
+    SELECT 'all_labels' AS scope, * FROM points
+    UNION ALL SELECT 'sources', * FROM points WHERE {IS_SOURCE}),
 leaders AS (
-    SELECT scope, country, sum(estimate)::BIGINT AS total, sum(sum(estimate)) OVER (PARTITION BY scope) AS grand,
+    SELECT scope, country, sum(estimate)::BIGINT AS total,
+           sum(sum(estimate)) OVER (PARTITION BY scope) AS grand,
            row_number() OVER (PARTITION BY scope ORDER BY sum(estimate) DESC, country)::INTEGER AS position
     FROM scoped GROUP BY scope, country QUALIFY position <= 5)
 SELECT scope, position, country, total, {percent("total", "grand")} AS share,

@@ -7,14 +7,14 @@ from statmart.operators.cleaning import MIGRATION_COLUMNS
 from statmart.operators.deliveries import delivery_changes
 from statmart.plans import snapshots
 from statmart.queries.inputs import new_lake, new_warehouse
+from statmart.scratch import scratch_folder
 from statmart.sources.archive import ArchivedDataset
 from statmart.sources.feeds import Feeds, read_feed
-from statmart.scratch import scratch_folder
 
 
 def land_lake_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the deliveries in the raw zone, the latest one per date, and read the zone back."""
-    raw = snapshots.land_snapshots(new_lake(spark), _deliveries(spark, data_dir))
+    raw = new_lake(spark).land(_deliveries(spark, data_dir), *snapshots.SNAPSHOTS)
     stamp = date_stamp("snapshot_date").alias("date_stamp")
     return raw.read().select("line_no", "snapshot_date", stamp, *MIGRATION_COLUMNS)
 
@@ -22,9 +22,11 @@ def land_lake_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_processed_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every date of the raw zone into the processed zone, and read that back."""
     lake = new_lake(spark)
-    raw = snapshots.land_snapshots(lake, _deliveries(spark, data_dir))
+    raw = lake.land(_deliveries(spark, data_dir), *snapshots.SNAPSHOTS)
     processed = snapshots.process_snapshots(lake, raw).read()
-    return processed.selectExpr("line_no", "snapshot_date", "country_name AS country", "year", "arrivals AS estimate")
+    return processed.selectExpr(
+        "line_no", "snapshot_date", "country_name AS country", "year", "arrivals AS estimate"
+    )
 
 
 def archive_and_expire_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +34,8 @@ def archive_and_expire_versions(spark: SparkSession, data_dir: str) -> DataFrame
     deliveries = _deliveries(spark, data_dir)
     dataset = ArchivedDataset(spark, scratch_folder(spark, "archive"), deliveries.schema)
     dataset.replace(deliveries)
-    return dataset.retained().select("line_no", "version_ts", "version_label", "fetched_at", *MIGRATION_COLUMNS)
+    backups = dataset.retained()
+    return backups.select("line_no", "version_ts", "version_label", "fetched_at", *MIGRATION_COLUMNS)
 
 
 def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,20 +21,10 @@ _TOTALS = ("total_arrivals", "total_departures", "total_net_migration")
 
 
 def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create an empty warehouse, and list the genders, age bands, visa types and regions it is seeded with."""
+    """Create an empty warehouse, and list its seeded genders, age bands, visa types and regions."""
     warehouse = new_warehouse(spark)
     warehouse.initialize(Feeds(spark, data_dir).lookup())
-    listings = {
-        "dim_gender": ("gender_code", "gender_id", "gender_name", "NULL", "NULL", "NULL"),
-        "dim_age_group": ("age_group_code", "age_group_id", "age_group_name", "generation", "min_age", "max_age"),
-        "dim_visa_type": ("visa_code", "visa_type_id", "visa_name", "visa_category", "NULL", "NULL"),
-        "region_lookup": ("country", "NULL", "region", "continent", "NULL", "NULL"),
-    }
-    names = ("seed_table", "code", "member_id", "name", "category", "min_age", "max_age")
-    members = union_all(
-        warehouse.table(table).selectExpr(f"'{table}'", *columns).toDF(*names) for table, columns in listings.items()
-    )
-    return members.where("name IS NOT NULL")
+    return WarehouseAnswers(warehouse).seeds()
 
 
 def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +58,9 @@ def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         "agg_migration_by_country": "ifnull(sum(total_arrivals), 0)",
     }
     return union_all(
-        warehouse.table(name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count", f"{total} AS total_arrivals")
+        warehouse.table(name).selectExpr(
+            f"'{name}' AS table_name", "count(*) AS row_count", f"{total} AS total_arrivals"
+        )
         for name, total in totals.items()
     )
 
@@ -81,7 +73,7 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load everything, GDP included, and count the violations of each declared key and reference."""
+    """Load everything, GDP included, and count the violations of every declared constraint."""
     load = new_load(spark, data_dir)
     load.run()
     load.gdp()
@@ -92,7 +84,9 @@ def build_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the monthly calendar, and count the migration facts that attach to each month."""
     months = new_warehouse(spark).replace("dim_time", seeds.months(spark), in_utc())
     counted = facts_per_month(clean_migration(read_feed(spark, data_dir, "migration_feed")), months)
-    return counted.select("time_id", "full_date", "year", "quarter", "month", "month_name", "fiscal_year", "fact_rows")
+    return counted.select(
+        "time_id", "full_date", "year", "quarter", "month", "month_name", "fiscal_year", "fact_rows"
+    )
 
 
 def load_dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +99,9 @@ def load_dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_fact_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the migration facts, and return their keys and measures."""
     facts = load_migration(spark, data_dir).warehouse.table("fact_migration")
-    return facts.select("migration_id", "country_id", "time_id", "arrival_count", "departure_count", "net_migration")
+    return facts.select(
+        "migration_id", "country_id", "time_id", "arrival_count", "departure_count", "net_migration"
+    )
 
 
 def load_fact_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +109,9 @@ def load_fact_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     load = new_load(spark, data_dir)
     load.demographics()
     facts = load.warehouse.table("fact_demographics")
-    return facts.select("source_age", "source_sex", "time_id", "age_group_id", "gender_id", "population_count")
+    return facts.select(
+        "source_age", "source_sex", "time_id", "age_group_id", "gender_id", "population_count"
+    )
 
 
 def load_fact_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +129,9 @@ def load_fact_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
     load.gdp()
     facts, countries, months = map(load.warehouse.table, ("fact_gdp", "dim_country", "dim_time"))
     named = with_country(facts, countries).join(months.select("time_id", "year"), "time_id")
-    return named.select("country_name", "year", "gdp_value", "population", "gdp_per_capita", "gdp_growth_rate")
+    return named.select(
+        "country_name", "year", "gdp_value", "population", "gdp_per_capita", "gdp_growth_rate"
+    )
 
 
 def build_yearly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,16 @@
 """DuckDB SQL for `statmart.queries.loads`."""
 
-from statmart.queries.inputs_sql import CATEGORIES, DEMOGRAPHICS, FACTS, PLACE, YEAR, stated, text, utc
+from statmart.queries.inputs_sql import (
+    CATEGORIES,
+    DEMOGRAPHICS,
+    FACTS,
+    PLACE,
+    SECONDS,
+    YEAR,
+    stated,
+    text,
+    utc,
+)
 
 _COUNTS = f"""{FACTS}, {DEMOGRAPHICS}, {CATEGORIES},
 counts AS (
@@ -33,7 +43,8 @@ SELECT * FROM (VALUES
     ('dim_visa_type', 'OTHER', 8, 'Other', 'Other', NULL, NULL)
 ) AS seeds(seed_table, code, member_id, name, category, min_age, max_age)
 UNION ALL
-SELECT 'region_lookup', country, NULL, region, continent, NULL, NULL FROM country_lookup WHERE region IS NOT NULL"""
+SELECT 'region_lookup', country, NULL, region, continent, NULL, NULL
+FROM country_lookup WHERE region IS NOT NULL"""
 
 # The full load's log without its durations, which differ from run to run.
 FULL_LOAD_COUNTERS = f"""
@@ -107,9 +118,11 @@ output AS (
 hundredths AS (
     SELECT country_name, this.y::INTEGER AS year, this.gdp_value, this.people AS population,
            if(this.people > 0, sign(this.cents)
-              * ((2 * abs(this.cents) + this.people::HUGEINT) // (2 * this.people::HUGEINT)), NULL) AS per_head,
+              * ((2 * abs(this.cents) + this.people::HUGEINT) // (2 * this.people::HUGEINT)),
+              NULL) AS per_head,
            if(before.cents > 0, sign(this.cents - before.cents)
-              * ((20000 * abs(this.cents - before.cents) + before.cents) // (2 * before.cents)), NULL) AS growth
+              * ((20000 * abs(this.cents - before.cents) + before.cents) // (2 * before.cents)),
+              NULL) AS growth
     FROM countries LEFT JOIN country_lookup ON country = country_name
     JOIN output AS this ON this.entity = coalesce(gdp_name, country_name)
     LEFT JOIN output AS before ON before.entity = this.entity AND before.y = this.y - 1
@@ -152,7 +165,8 @@ UNION ALL SELECT 'fact_migration', 'visa_foreign_key', count(*) FROM migration
 UNION ALL SELECT 'fact_gdp', 'country_not_null', count(*) - count(country) FROM output
 UNION ALL SELECT 'fact_gdp', 'time_not_null', count(*) - count(y) FROM output
 UNION ALL SELECT 'fact_gdp', 'time_foreign_key', count(*) FROM output WHERE y < 2013 OR y > 2026
-UNION ALL SELECT 'fact_gdp', 'country_foreign_key', count(country) FROM output ANTI JOIN migration USING (country)
+UNION ALL SELECT 'fact_gdp', 'country_foreign_key', count(country)
+    FROM output ANTI JOIN migration USING (country)
 UNION ALL SELECT 'agg_migration_yearly', 'country_year_unique', count(country || y) FROM pairs WHERE n > 1"""
 
 APPEND_RUN_LOG = f"""
@@ -161,6 +175,5 @@ SELECT log_id, job_name, status, error_message, coalesce(records_processed, 0) A
        coalesce(records_failed, 0) AS records_failed,
        strftime({utc("started_at")}, '%Y-%m-%dT%H:%M:%S.%gZ') AS started_iso,
        strftime({utc("completed_at")}, '%Y-%m-%dT%H:%M:%S.%gZ') AS completed_iso,
-       coalesce(floor((epoch_us(completed_at) // 1000 - epoch_us(started_at) // 1000) / 1000 + 0.5), 0)::BIGINT
-           AS duration_seconds
+       coalesce({SECONDS}, 0) AS duration_seconds
 FROM load_runs"""

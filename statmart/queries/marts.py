@@ -9,13 +9,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from statmart.domain import DASHBOARD_YEARS
-from statmart.operators import marts, rollups, sketches
+from statmart.operators import breakdowns, marts, rollups, seeds, sketches
 from statmart.operators.cleaning import clean_migration
 from statmart.operators.dimensions import with_region
 from statmart.plans.serving import ChartData, WarehouseAnswers
 from statmart.queries.inputs import load_migration, new_load
-from statmart.sources.feeds import Feeds, read_feed
 from statmart.scratch import scratch_folder
+from statmart.sources.feeds import Feeds, read_feed
 from statmart.sources.tables import VersionedTable
 
 LATEST_YEAR_SUMMARY = f"SELECT * FROM vw_migration_summary WHERE year = {DASHBOARD_YEARS.last}"
@@ -53,6 +53,16 @@ def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.region_rollup(_yearly_with_regions(spark, data_dir))
 
 
+def migration_by_visa(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's arrivals by visa type and category, with their shares."""
+    return breakdowns.arrivals_by_visa(read_feed(spark, data_dir, "migration_feed"), seeds.visa_types(spark))
+
+
+def migration_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals by calendar month, with their running sum through each fiscal year."""
+    return breakdowns.arrivals_by_month(read_feed(spark, data_dir, "migration_feed"), seeds.months(spark))
+
+
 def approx_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each year's countries, and estimate their number per year and overall from those."""
     built = sketches.country_sketches(_cleaned(spark, data_dir))
@@ -67,7 +77,10 @@ def migration_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adhoc_sql(
-    spark: SparkSession, data_dir: str, statement: str = LATEST_YEAR_SUMMARY, parameters: dict | list | None = None
+    spark: SparkSession,
+    data_dir: str,
+    statement: str = LATEST_YEAR_SUMMARY,
+    parameters: dict | list | None = None,
 ) -> DataFrame:
     """A SELECT of one's own over a warehouse freshly loaded with countries and migration facts."""
     return load_migration(spark, data_dir).warehouse.sql(statement, parameters)
@@ -99,17 +112,26 @@ def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.recent_runs(read_feed(spark, data_dir, "load_runs"))
 
 
+def load_job_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each load job's runs, failures, rejected records and durations, month by month."""
+    return marts.job_health(read_feed(spark, data_dir, "load_runs"))
+
+
 def country_series_with_fallback(spark: SparkSession, data_dir: str, country: str | None = None) -> DataFrame:
     """Line chart points as served before the warehouse is loaded, from the raw feed, and after."""
     return _before_and_after_load(spark, data_dir, lambda charts: charts.series(country))
 
 
-def year_slice_with_fallback(spark: SparkSession, data_dir: str, year: int = DASHBOARD_YEARS.last) -> DataFrame:
+def year_slice_with_fallback(
+    spark: SparkSession, data_dir: str, year: int = DASHBOARD_YEARS.last
+) -> DataFrame:
     """One year's arrivals as served before the warehouse is loaded, from the raw feed, and after."""
     return _before_and_after_load(spark, data_dir, lambda charts: charts.year_slice(year))
 
 
-def _before_and_after_load(spark: SparkSession, data_dir: str, ask: Callable[[ChartData], DataFrame]) -> DataFrame:
+def _before_and_after_load(
+    spark: SparkSession, data_dir: str, ask: Callable[[ChartData], DataFrame]
+) -> DataFrame:
     load = new_load(spark, data_dir)
     charts = ChartData(load.warehouse, load.feeds)
     before = ask(charts)

@@ -1,6 +1,18 @@
 """DuckDB SQL for `statmart.queries.marts`."""
 
-from statmart.queries.inputs_sql import CATEGORIES, DEMOGRAPHICS, FACTS, PLACED_FACTS, YEAR, integer, text, utc
+from statmart.queries.inputs_sql import (
+    CATEGORIES,
+    DEMOGRAPHICS,
+    FACTS,
+    PLACED_FACTS,
+    SECONDS,
+    YEAR,
+    integer,
+    percent,
+    text,
+    utc,
+)
+from statmart.queries.loads_sql import BUILD_DIM_TIME, WAREHOUSE_INIT
 
 TOP_COUNTRIES = f"""
 WITH {FACTS}
@@ -24,7 +36,8 @@ COUNTRY_SERIES = f"WITH {FACTS} SELECT country_name, year, arrivals, arrivals AS
 
 YEAR_RANKING = f"""
 WITH {PLACED_FACTS}
-SELECT year, country_name, row_number() OVER (PARTITION BY year ORDER BY arrivals DESC, country_name) AS position,
+SELECT year, country_name,
+       row_number() OVER (PARTITION BY year ORDER BY arrivals DESC, country_name) AS position,
        region, continent, arrivals, arrivals AS net_migration
 FROM placed"""
 
@@ -38,6 +51,29 @@ SELECT year, level, continent, region, sum(arrivals)::BIGINT AS arrivals,
        count(DISTINCT country_name) AS countries
 FROM levels GROUP BY ALL"""
 
+MIGRATION_BY_VISA = f"""
+WITH {FACTS},
+sums AS (
+    SELECT facts.year, code AS visa_code, name AS visa_name, category AS visa_category,
+           count(*) AS fact_rows, sum(arrivals)::BIGINT AS arrivals
+    FROM facts JOIN migration_feed USING (line_no) JOIN ({WAREHOUSE_INIT}) ON code = upper({text("visa")})
+    WHERE seed_table = 'dim_visa_type' GROUP BY ALL)
+SELECT *, {percent("arrivals", "sum(arrivals) OVER (PARTITION BY year)")} AS share FROM sums"""
+
+MIGRATION_BY_MONTH = f"""
+WITH {FACTS},
+periods AS (
+    SELECT facts.year, arrivals, string_split(migration_feed.year, '-') AS parts,
+           regexp_extract(parts[2], '^[0-9]+') AS digits
+    FROM facts JOIN migration_feed USING (line_no)),
+sums AS (
+    SELECT year, TRY_CAST(digits AS INTEGER) AS month, count(*) AS n, sum(arrivals) AS people
+    FROM periods WHERE length(digits) = 2 AND parts[1][-1] BETWEEN '0' AND '9' GROUP BY ALL)
+SELECT time_id, year, month, fiscal_year, coalesce(n, 0) AS fact_rows,
+       coalesce(people, 0)::BIGINT AS arrivals,
+       sum(arrivals) OVER (PARTITION BY fiscal_year ORDER BY time_id)::BIGINT AS fiscal_year_to_date
+FROM ({BUILD_DIM_TIME}) LEFT JOIN sums USING (year, month)"""
+
 MIGRATION_SUMMARY_VIEW = f"""
 WITH {PLACED_FACTS}
 SELECT country_name, year, 1 AS month, region, continent, arrivals AS total_arrivals,
@@ -69,6 +105,14 @@ SELECT row_number() OVER (ORDER BY started_at DESC NULLS LAST, job_name, log_id)
        * REPLACE ({utc("started_at")} AS started_at, {utc("completed_at")} AS completed_at)
 FROM load_runs QUALIFY position <= 50"""
 
+LOAD_JOB_HEALTH = f"""
+SELECT job_name, date_trunc('month', {utc("started_at")})::DATE AS month, count(*) AS runs,
+       count(*) FILTER (status = 'FAILED') AS failed_runs,
+       coalesce(sum(records_inserted), 0)::BIGINT AS records_inserted,
+       coalesce(sum(records_failed), 0)::BIGINT AS records_failed,
+       avg(seconds) AS mean_seconds, max(seconds) AS max_seconds
+FROM (SELECT *, if(completed_at >= started_at, {SECONDS}, NULL) AS seconds FROM load_runs) GROUP BY 1, 2"""
+
 COUNTRY_SERIES_WITH_FALLBACK = f"""
 WITH {FACTS}
 SELECT 'raw' AS origin, country, {YEAR} AS x, {integer("estimate")} AS y

@@ -20,8 +20,8 @@ years AS (
         {amount("estimate")} || ' (' || {_SOURCE_SHARE} || ')' FROM tops
     UNION ALL SELECT year, 3, 1, 'Concentration', 'Held by the top 5',
         {percent_text("concentration", undefined="N/A%")} || ' of year total' FROM years
-    UNION ALL SELECT year, 3, 2, 'Concentration', 'Leading source', country || ' leads with ' || {_SOURCE_SHARE}
-        FROM tops WHERE position = 1)
+    UNION ALL SELECT year, 3, 2, 'Concentration', 'Leading source',
+        country || ' leads with ' || {_SOURCE_SHARE} FROM tops WHERE position = 1)
 SELECT year, section_no, row_no, 'Arrivals in ' || year AS title, heading, label, value FROM lines"""
 
 SERIES_REPORT = f"""
@@ -43,8 +43,8 @@ WITH figures AS (
         trend || ' (' || {percent_text("recent_change")} || ')' FROM figures
     UNION ALL SELECT country, 3, 2, 'Trends', 'Change from 2019 to 2020', {percent_text("impact_change")}
         FROM figures
-    UNION ALL SELECT country, 3, 3, 'Trends', 'First figure (' || first_year || ')', {amount("first_estimate")}
-        FROM figures
+    UNION ALL SELECT country, 3, 3, 'Trends', 'First figure (' || first_year || ')',
+        {amount("first_estimate")} FROM figures
     UNION ALL SELECT country, 3, 4, 'Trends', 'Latest figure (' || last_year || ')', {amount("last_estimate")}
         FROM figures)
 SELECT country, section_no, row_no, 'Arrivals from ' || country AS title, heading, label, value FROM lines"""
@@ -54,7 +54,8 @@ WITH figures AS (
     SELECT * FROM ({insights_sql.RANK_AND_SHARE}) JOIN ({insights_sql.SERIES_VOLATILITY}) USING (country)),
 {_LINES.format(key="country, ")} AS (
     SELECT country, 1, 1, 'Standing', 'Rank', '#' || position || ' of ' || ranked || ' countries' FROM figures
-    UNION ALL SELECT country, 1, 2, 'Standing', 'Share of all arrivals', {percent_text("share", 2)} FROM figures
+    UNION ALL SELECT country, 1, 2, 'Standing', 'Share of all arrivals', {percent_text("share", 2)}
+        FROM figures
     UNION ALL SELECT country, 1, 3, 'Standing', 'Arrivals', {amount("total")} FROM figures
     UNION ALL SELECT country, 2, 1, 'Pattern', 'Yearly average', {amount("average")} FROM figures
     UNION ALL SELECT country, 2, 2, 'Pattern', 'Stability', stability FROM figures
@@ -80,7 +81,8 @@ SELECT tree_id, section_no, row_no, 'Age distribution' AS title, heading, label,
 SUMMARY_REPORT = f"""
 WITH tops AS (SELECT * FROM ({insights_sql.TOP_SOURCES_OVERALL}) WHERE scope = 'all_labels'),
 overall AS (
-    SELECT *, (SELECT min(first_year) || '-' || max(last_year) FROM ({insights_sql.LINE_CHART_EXTENTS})) AS period
+    SELECT *, (SELECT min(first_year) || '-' || max(last_year)
+               FROM ({insights_sql.LINE_CHART_EXTENTS})) AS period
     FROM ({insights_sql.DATASET_OVERVIEW})),
 {_LINES.format(key="")} AS (
     SELECT 1, 1, 'Totals', 'Arrivals ' || period, {amount("grand_total")} FROM overall
@@ -94,15 +96,16 @@ overall AS (
     UNION ALL SELECT 3, 2, 'Over the years', 'Lowest year', low_year || ' - ' || {amount("low_total")}
         FROM overall
     UNION ALL SELECT 3, 3, 'Over the years', 'Growth ' || period, {percent_text("growth")} FROM overall
-    UNION ALL SELECT 3, 4, 'Over the years', 'Held by the top 5', {percent_text("concentration")} || ' of total'
-        FROM tops WHERE position = 1
+    UNION ALL SELECT 3, 4, 'Over the years', 'Held by the top 5',
+        {percent_text("concentration")} || ' of total' FROM tops WHERE position = 1
     UNION ALL SELECT 4, 1, 'Assessment', 'Leading source', country FROM tops WHERE position = 1
     UNION ALL SELECT 4, 2, 'Assessment', 'Growth trend', growth_trend FROM overall
     UNION ALL SELECT 4, 3, 'Assessment', 'Concentration risk', risk FROM tops WHERE position = 1)
 SELECT section_no, row_no, 'Migration at a glance' AS title, heading, label, value FROM lines"""
 
 DASHBOARD_REFRESH = f"""
-SELECT 'year' AS report, count(*) AS key_count, coalesce(sum(5 + least(source_count, 5)), 0)::BIGINT AS row_count
+SELECT 'year' AS report, count(*) AS key_count,
+       coalesce(sum(5 + least(source_count, 5)), 0)::BIGINT AS row_count
 FROM ({insights_sql.YEARLY_CONCENTRATION})
 UNION ALL SELECT 'series', count(*), 10 * count(*) FROM ({insights_sql.SERIES_STATS})
 UNION ALL SELECT 'position', count(*), 6 * count(*) FROM ({insights_sql.SERIES_STATS})

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from statmart.operators.cleaning import MIGRATION_COLUMNS
 from statmart.plans.serving import WarehouseAnswers
 from statmart.queries.inputs import new_lake, new_warehouse
-from statmart.sources.feeds import Feeds
 from statmart.scratch import scratch_folder
-from statmart.streaming.fetch_health import watch_fetches
+from statmart.sources.feeds import Feeds
+from statmart.streaming.fetch_health import FetchHealth
 from statmart.streaming.migration import MigrationStream
 from statmart.streaming.snapshots import refresh_on_arrival
 
@@ -28,4 +28,5 @@ def stream_migration_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed responses into monthly counts of fetches and failures per source."""
-    return watch_fetches(Feeds(spark, data_dir).stream("feed_payloads"), scratch_folder(spark, "fetch-health"))
+    health = FetchHealth(spark, scratch_folder(spark, "fetch-health"))
+    return health.run(Feeds(spark, data_dir).stream("feed_payloads"))

@@ -3,7 +3,8 @@
 from statmart.queries.inputs_sql import integer, percent, whole
 
 _FOREST = """
-names AS (SELECT tree_id, name AS parent, count(*) AS matches, min(line_no) AS up FROM tree_nodes GROUP BY 1, 2),
+names AS (
+    SELECT tree_id, name AS parent, count(*) AS matches, min(line_no) AS up FROM tree_nodes GROUP BY 1, 2),
 links AS (
     SELECT tree_nodes.*, coalesce(tree_nodes.parent, '') = '' AS is_root, coalesce(matches, 0) AS matches,
            if(matches = 1 AND NOT is_root, up, NULL) AS parent_line
@@ -25,11 +26,14 @@ sound AS (
     SELECT *, line_no NOT IN (SELECT parent_line FROM links WHERE parent_line IS NOT NULL) AS is_leaf
     FROM links JOIN walk USING (line_no) WHERE tree_id IN (SELECT tree_id FROM verdicts WHERE is_valid))"""
 
-COLOUR_CLASS = " + ".join(f"(value >= {cut})::INTEGER" for cut in (10, 50, 200, 1000, 2000, 4000, 5000, 10000))
+_COLOUR_CUTS = (10, 50, 200, 1000, 2000, 4000, 5000, 10000)
+COLOUR_CLASS = " + ".join(f"(value >= {cut})::INTEGER" for cut in _COLOUR_CUTS)
 
 TREE_VALIDATION = f"WITH RECURSIVE {_FOREST} SELECT * FROM verdicts"
 
-TREE_PATHS = f"WITH RECURSIVE {_FOREST} SELECT line_no, tree_id, name, parent, depth, path, is_leaf FROM sound"
+TREE_PATHS = f"""
+WITH RECURSIVE {_FOREST}
+SELECT line_no, tree_id, name, parent, depth, path, is_leaf FROM sound"""
 
 TREE_TOTALS = f"""
 WITH RECURSIVE {_FOREST},
@@ -47,8 +51,8 @@ FROM (SELECT line_no, tree_id, name, {whole("value")} AS value FROM sound WHERE
 TOP_SEGMENTS = f"""
 WITH children AS (SELECT * REPLACE ({integer("value")} AS value) FROM tree_nodes WHERE parent != '')
 SELECT tree_id, parent,
-       row_number() OVER (PARTITION BY tree_id, parent ORDER BY value DESC, name NULLS FIRST, line_no)::INTEGER
-           AS position,
+       row_number() OVER (
+           PARTITION BY tree_id, parent ORDER BY value DESC, name NULLS FIRST, line_no)::INTEGER AS position,
        name, value, {percent("value", "sum(value) OVER (PARTITION BY tree_id, parent)")} AS share
 FROM children WHERE value IS NOT NULL QUALIFY position <= 5"""
 

@@ -11,20 +11,24 @@ from statmart.operators.seeds import default_lookup
 from statmart.operators.shaping import conform, normalize_headers, require_columns
 from statmart.scratch import lasting_stages
 from statmart.session import parse_schema
-from statmart.sources.files import scan_csv, scan_documents
+from statmart.sources.files import read_json, scan_csv, scan_documents
 from statmart.sources.folders import exists
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A feed's columns, those that it may lack, and other headers that publishers use for them."""
+    """A feed's columns, those that it may lack, and other headers that publishers use for them.
+
+    A feed of ``documents`` has a row for each JSON file, and any other a row for each line of one.
+    """
 
     schema: str
     optional: tuple[str, ...] = ()
     aliases: Mapping[str, str] = field(default_factory=dict)
+    documents: bool = False
 
 
-# Cells stay text, as published. line_no is file order, which decides between repeated keys.
+# Cells stay text, as published. line_no is unique and gives file order, which decides between repeated keys.
 LAYOUTS = {
     "migration_feed": Layout(
         "line_no bigint, country string, year string, estimate string, visa string, citizenship string",
@@ -46,7 +50,7 @@ LAYOUTS = {
         "line_no bigint, visa string, country string, visa_sum string", aliases={"sum": "visa_sum"}
     ),
     "tree_nodes": Layout("line_no bigint, tree_id bigint, name string, parent string, value string"),
-    "map_documents": Layout("document_id bigint, body string"),
+    "map_documents": Layout("document_id bigint, body string", documents=True),
     "feed_payloads": Layout(
         "payload_id bigint, run_id bigint, source string, fetched_at timestamp, body string"
     ),
@@ -65,7 +69,7 @@ LAYOUTS = {
     ),
 }
 
-_EXTENSIONS = ("parquet", "csv", "json")
+_EXTENSIONS = ("parquet", "csv", "json", "geojson")
 
 
 class Feeds:
@@ -101,7 +105,7 @@ class Feeds:
         """The feed as delivered, under its own headers. A CSV feed is parsed once for all jobs."""
         with self._opening[name], lasting_stages():
             if name not in self._opened:
-                self._opened[name] = self._open(self._require(name))
+                self._opened[name] = self._open(self._require(name), LAYOUTS[name])
             return self._opened[name]
 
     def read(self, name: str) -> DataFrame:
@@ -144,14 +148,16 @@ class Feeds:
         paths = [f"{self._folder}/{name}.{extension}" for extension in _EXTENSIONS] if self._folder else []
         return next((path for path in paths if exists(self.spark, path)), None)
 
-    def _open(self, place: str | DataFrame) -> DataFrame:
+    def _open(self, place: str | DataFrame, layout: Layout) -> DataFrame:
         if not isinstance(place, str):
             return place
         if _extension(place) == "csv":
             return scan_csv(self.spark, place)
-        if _extension(place) in ("json", "geojson"):
+        if _extension(place) not in ("json", "geojson"):
+            return self.spark.read.parquet(place)
+        if layout.documents:
             return scan_documents(self.spark, place)
-        return self.spark.read.parquet(place)
+        return read_json(self.spark, place, layout.schema)
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""CSV and JSON files."""
+"""CSV and JSON files, and landed responses."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from statmart.functions.times import date_stamp, utc_date
 from statmart.operators.numbering import number_rows
 from statmart.operators.shaping import require_rows
 from statmart.sources.tables import VersionedFolder
@@ -29,22 +30,37 @@ def read_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataF
 
 
 def scan_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
-    """`read_csv` with ``line_no``, the record's place in file order, and ``file_id``, its file's hash."""
+    """`read_csv` with ``file_id``, a hash of the file's path, and ``line_no``.
+
+    Unless the files have a ``line_no`` of their own, it counts the records in order of path and place.
+    """
     rows = read_csv(spark, path, multiline=multiline)
-    located = rows.select(
-        "*",
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()).alias("_at"),
-    )
+    file_id = "xxhash64(_metadata.file_path) AS file_id"
     if "line_no" in rows.columns:
-        return located.withColumn("line_no", F.col("line_no").cast("bigint")).drop("_at")
-    return number_rows(located, ["_at"], "line_no").drop("_at")
+        return rows.selectExpr("*", file_id).withColumn("line_no", F.col("line_no").cast("bigint"))
+    place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS _place"
+    return number_rows(rows.selectExpr("*", file_id, place), ["_place"], "line_no").drop("_place")
 
 
 def scan_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One row per text file, however many lines it has: ``document_id``, a hash of its path, and ``body``."""
+    """One row per text file of any number of lines: ``document_id``, a hash of its path, and ``body``."""
     files = spark.read.text(path, wholetext=True)
-    return files.select(F.xxhash64("_metadata.file_path").alias("document_id"), F.col("value").alias("body"))
+    return files.selectExpr("xxhash64(_metadata.file_path) AS document_id", "value AS body")
+
+
+def scan_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Files landed as ``<folder>/<source>/<any name>``, in the layout of the ``feed_payloads`` feed.
+
+    A file was fetched when it was last modified, and the files of one UTC date form a run, ``YYYYMMDD``.
+    """
+    files = spark.read.text(f"{folder}/*/*", wholetext=True).selectExpr(
+        "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS payload_id",
+        "element_at(split(_metadata.file_path, '/'), -2) AS source",
+        "_metadata.file_modification_time AS fetched_at",
+        "value AS body",
+    )
+    dated = files.withColumn("day", utc_date("fetched_at"))
+    return dated.withColumn("run_id", date_stamp("day").cast("bigint")).drop("day")
 
 
 def write_csv(
@@ -58,8 +74,8 @@ def write_csv(
     if not allow_empty:
         require_rows(rows)
     if headers is not None:
-        absent = {name: F.lit(None).cast("string") for name in headers if name not in rows.columns}
-        rows = rows.withColumns(absent).select(*(f"`{name}`" for name in headers))
+        cells = (f"`{name}`" if name in rows.columns else f"string(NULL) AS `{name}`" for name in headers)
+        rows = rows.selectExpr(*cells)
     writer = rows.write.options(**_CSV_OPTIONS, emptyValue="")
     return VersionedFolder(rows.sparkSession, path).publish(writer.csv)
 

@@ -73,12 +73,12 @@ class VersionedTable(VersionedFolder):
 
     def replace(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
         """Make the rows the table's new content, and return them as stored."""
-        writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
+        writer = _in_order(rows, self.schema).write.partitionBy(*self.partition_by)
         return _read(self.spark, self.publish(writer.parquet, mark), self.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows to the current version, leaving its files as they are."""
-        writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
+        writer = _in_order(rows, self.schema).write.partitionBy(*self.partition_by)
         current = self.current()
         if current is None:
             self.publish(writer.parquet)
@@ -104,11 +104,16 @@ class PartitionedTable:
 
         The rows are not shuffled by partition, so a very large one is still written by many tasks.
         """
-        writer = rows.select(*self.schema.names).write.option("partitionOverwriteMode", "dynamic")
+        writer = _in_order(rows, self.schema).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
 
 
 def _read(spark: SparkSession, folder: str | None, schema: StructType) -> DataFrame:
     if folder is None:
         return literal_rows(spark, [], schema)
-    return spark.read.schema(schema).parquet(folder).select(*schema.names)
+    return _in_order(spark.read.schema(schema).parquet(folder), schema)
+
+
+def _in_order(rows: DataFrame, schema: StructType) -> DataFrame:
+    # Raw copies keep their publisher's headers, which may contain dots.
+    return rows if rows.columns == schema.names else rows.select(*(f"`{name}`" for name in schema.names))

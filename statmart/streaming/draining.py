@@ -1,7 +1,9 @@
-"""Running a stream over what has landed so far."""
+"""Running a stream over what has landed so far, and adding its batches to a table exactly once."""
 
 from pyspark.sql.streaming import DataStreamWriter
 
+from statmart.sources.tables import VersionedFolder
+
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process every file that the checkpoint hasn't seen, then stop. A failed batch raises here."""
@@ -10,3 +12,18 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> None:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def is_replay(table: VersionedFolder, batch_id: int) -> bool:
+    """Whether a table that is marked with each batch's number holds this batch already.
+
+    Spark replays a batch that it didn't see finish. Any other break in the numbers would lose or double
+    rows, and is an error.
+    """
+    applied = table.mark()
+    if batch_id not in ((0,) if applied is None else (applied, applied + 1)):
+        raise RuntimeError(
+            f"Batch {batch_id} doesn't follow batch {applied} in {table.path}:"
+            " the table or the stream's checkpoint was reset without the other"
+        )
+    return batch_id == applied

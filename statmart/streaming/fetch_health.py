@@ -7,50 +7,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.functions.times import utc_date
-from statmart.operators.responses import distinct_payloads
+from statmart.session import parse_schema
 from statmart.sources.tables import VersionedTable
-from statmart.streaming.draining import drain
+from statmart.streaming.draining import drain, is_replay
+
+_COUNTERS = ("fetches", "failed", "empty_bodies", "body_bytes")
+_COLUMNS = (
+    "source string, month date, fetches bigint, failed bigint, empty_bodies bigint, body_bytes bigint,"
+    " last_fetched_at timestamp"
+)
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def fetch_health(payloads: DataFrame) -> DataFrame:
-    """Fetches, failures, empty bodies and bytes per source and UTC month, of a batch or a stream.
+class FetchHealth:
+    """Fetches, failures, empty bodies and bytes per source and UTC month, stored under one root folder.
 
-    Bodies are reduced to their length before repeats are dropped, so none is shuffled or kept as state.
+    A response counts once, in the month that it was fetched, however late it or a copy of it lands. So
+    there is no watermark, and the stream's state keeps a few dozen bytes for every response.
     """
-    month = F.trunc(utc_date("fetched_at"), "month").alias("month")
-    sizes = payloads.select("payload_id", "source", month, "fetched_at", F.octet_length("body").alias("bytes"))
-    return (
-        distinct_payloads(sizes)
-        .groupBy("source", "month")
-        .agg(
-            F.expr("count(*) AS fetches"),
-            F.expr("count_if(bytes IS NULL) AS failed"),
-            F.expr("count_if(bytes = 0) AS empty_bodies"),
-            F.expr("ifnull(sum(bytes), 0) AS body_bytes"),
-            F.expr("max(fetched_at) AS last_fetched_at"),
-        )
-    )
 
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self._checkpoint = f"{root}/checkpoints/fetch_health"
+        self._table = VersionedTable(spark, f"{root}/fetch_health", parse_schema(_COLUMNS))
 
-def watch_fetches(payloads: DataFrame, root: str) -> DataFrame:
-    """Add newly landed responses to the `fetch_health` table stored under ``root``, and return it.
+    def run(self, payloads: DataFrame) -> DataFrame:
+        """Add the responses that have landed since the last run, and return the counts."""
+        writer = _first_sightings(payloads).writeStream.outputMode("update").foreachBatch(self._add_batch)
+        with _state_on_disk(self._spark):
+            drain(writer, self._checkpoint)
+        return self._table.read()
+
+    def _add_batch(self, responses: DataFrame, batch_id: int) -> None:
+        if is_replay(self._table, batch_id):
+            # The counts are stored, but the state advances only if the batch is consumed.
+            responses.write.format("noop").mode("append").save()
+            return
+        counted = responses.withColumn("month", F.trunc(utc_date("fetched_at"), "month")).selectExpr(
+            "source",
+            "month",
+            "1L AS fetches",
+            "bigint(bytes IS NULL) AS failed",
+            "bigint(bytes <=> 0) AS empty_bodies",
+            "ifnull(bytes, 0L) AS body_bytes",
+            "fetched_at AS last_fetched_at",
+        )
+        months = counted.unionByName(self._table.read()).groupBy("source", "month")
+        sums = [F.expr(f"sum({name}) AS {name}") for name in _COUNTERS]
+        self._table.replace(months.agg(*sums, F.expr("max(last_fetched_at) AS last_fetched_at")), batch_id)
 
-    A copy may arrive any time after its original, so there is no watermark and the state keeps every
-    payload id. Each batch publishes the complete counts, which makes a replayed batch harmless.
-    """
-    spark = payloads.sparkSession
-    health = fetch_health(payloads)
-    table = VersionedTable(spark, f"{root}/fetch_health", health.schema)
 
-    def publish(counts: DataFrame, batch_id: int) -> None:
-        table.replace(counts, mark=batch_id)
+def _first_sightings(payloads: DataFrame) -> DataFrame:
+    """Each response, with its body reduced to its ``bytes``, in the batch that first brings it.
 
-    with _state_on_disk(spark):
-        drain(health.writeStream.outputMode("complete").foreachBatch(publish), f"{root}/checkpoints/fetch_health")
-    return table.read()
+    Unlike ``dropDuplicates`` on a stream, an aggregation combines copies before the shuffle, so any
+    number of them can't overload one task. In a stream, the current time is that of the batch.
+    """
+    sizes = payloads.selectExpr("payload_id", "source", "fetched_at", "octet_length(body) AS bytes")
+    sightings = sizes.withColumn("seen_at", F.current_timestamp()).groupBy(*sizes.columns)
+    return sightings.agg(F.expr("min(seen_at) = max(seen_at) AS is_new")).where("is_new")
 
 
 @contextmanager

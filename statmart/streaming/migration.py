@@ -13,7 +13,7 @@ from statmart.operators.shaping import matching
 from statmart.plans.run_log import Counters, Job, RunLog
 from statmart.scratch import stage, temporary_stages
 from statmart.sources.warehouse import Warehouse
-from statmart.streaming.draining import drain
+from statmart.streaming.draining import drain, is_replay
 
 JOB_NAME = "stream_migration"
 _ROLLUP = "agg_migration_yearly"
@@ -40,23 +40,16 @@ class MigrationStream:
     def load_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Load one batch and log its accepted and rejected rows.
 
-        Spark replays a batch that it didn't see finish, so each step is safe to repeat: the upsert by
-        its nature, the rollup by the batch number that it is published with, the log by its own entry.
+        Each step is safe to repeat: the upsert by its nature, the rollup by the batch number that it is
+        published with, and the log by its own entry.
         """
-        applied = self._warehouse.storage(_ROLLUP).mark()
-        is_replay = applied == batch_id
-        if not is_replay and applied != (batch_id - 1 if batch_id else None):
-            raise RuntimeError(
-                f"Batch {batch_id} doesn't follow the rollup's batch {applied}:"
-                " the checkpoint or the rollup has been reset without the other"
-            )
-
+        is_applied = is_replay(self._warehouse.storage(_ROLLUP), batch_id)
         job, started_at = Job(JOB_NAME, f"batch {batch_id}", _ROLLUP), in_utc()
         with temporary_stages(batch.sparkSession):
             sums = stage(_sum_batch(batch), "migration-batch")
-            if not is_replay:
+            if not is_applied:
                 self._apply(sums, batch_id, started_at)
-            if not is_replay or matching(self._log.read(), source_file=job.source_file).isEmpty():
+            if not is_applied or matching(self._log.read(), source_file=job.source_file).isEmpty():
                 self._log.record(job, started_at, _count_rows(sums))
 
     def _apply(self, sums: DataFrame, batch_id: int, run_time: datetime) -> None:

@@ -29,6 +29,9 @@ def refresh_on_arrival(
     if newest is None:
         return published.read()
     rows = _from_day_of(candidates, newest).where(f"fetched_at = timestamp_micros({newest})")
+    # Pieces are only ever added, so a delivery with as many rows as before hasn't changed.
+    if newest == published.mark() and rows.count() == published.read().count():
+        return published.read()
     return published.replace(rows, mark=newest)
 
 
