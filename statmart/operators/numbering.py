@@ -38,7 +38,7 @@ def number_within(rows: DataFrame, groups: Sequence[str], order: Order, name: st
     numbered = number_rows(rows, [*groups, *order], name)
     starts = numbered.groupBy(*groups).agg(F.expr(f"min({name}) AS _start"))
     joined = join_lookup(numbered, starts, groups, spread_by=[name])
-    return joined.withColumn(name, F.expr(f"{name} - _start + 1")).drop("_start")
+    return joined.selectExpr(*rows.columns, f"{name} - _start + 1 AS {name}")
 
 
 class LineIndex:
@@ -49,7 +49,7 @@ class LineIndex:
     The same pass works out ``measures``, named aggregates that add up, for `totals`.
     """
 
-    def __init__(self, rows: DataFrame, chosen: str, **measures: str):
+    def __init__(self, rows: DataFrame, chosen: str, /, **measures: str):
         self._measures = list(measures)
         words = rows.groupBy(F.expr("line_no >> 6 AS _word")).agg(
             F.expr(f"bit_or(if({chosen}, 1L << int(line_no & 63), 0L)) AS _bits"),

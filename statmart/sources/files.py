@@ -55,7 +55,7 @@ def scan_responses(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = spark.read.text(f"{folder}/*/*", wholetext=True).selectExpr(
         "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS payload_id",
-        "element_at(split(_metadata.file_path, '/'), -2) AS source",
+        "url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B')) AS source",
         "_metadata.file_modification_time AS fetched_at",
         "value AS body",
     )

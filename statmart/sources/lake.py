@@ -45,7 +45,7 @@ class Lake:
         """Make the rows the raw zone's copy for one date, in place of any earlier copy of that date."""
         dated = rows.withColumn(DATE, F.lit(day))
         raw = self.dataset("raw", domain, dataset, dated.schema)
-        raw.replace_partitions(dated)
+        raw.replace_partitions(dated, including=[day])
         return raw
 
     def land(self, deliveries: DataFrame | None, domain: str, dataset: str) -> PartitionedTable | None:
@@ -76,5 +76,5 @@ class Lake:
         rows = raw.read() if dates is None else raw.read().where(F.col(DATE).isin(list(dates)))
         cleaned = clean(rows)
         processed = self.dataset("processed", *raw.path.split("/")[-2:], cleaned.schema)
-        processed.replace_partitions(cleaned)
+        processed.replace_partitions(cleaned, including=raw.partitions() if dates is None else dates)
         return processed

@@ -1,7 +1,7 @@
 """Stored datasets that readers never see half-written."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,13 +99,25 @@ class PartitionedTable:
         """All rows; a filter on the partition column opens only the matching folders."""
         return _read(self.spark, self.path if exists(self.spark, self.path) else None, self.schema)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in the rows, and leave the others untouched.
+    def partitions(self) -> list[str]:
+        """The partition values that have a folder, as text."""
+        prefix = f"{self.partition}="
+        names = children(self.spark, self.path)
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def replace_partitions(self, rows: DataFrame, including: Iterable[object] = ()) -> None:
+        """Replace the partitions that occur in the rows or in ``including``, and leave the others untouched.
 
         The rows are not shuffled by partition, so a very large one is still written by many tasks.
         """
+        emptied = set(map(str, including)).intersection(self.partitions())
+        if emptied:
+            emptied -= {row[0] for row in rows.selectExpr(f"string({self.partition})").distinct().collect()}
         writer = _in_order(rows, self.schema).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
+        for value in emptied:
+            no_rows = literal_rows(self.spark, [], self.schema).drop(self.partition)
+            no_rows.write.parquet(f"{self.path}/{self.partition}={value}", mode="overwrite")
 
 
 def _read(spark: SparkSession, folder: str | None, schema: StructType) -> DataFrame:

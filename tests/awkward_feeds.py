@@ -17,17 +17,17 @@ PLAIN_PLACES = ["Alba", "Brio", "Cora", "Dune", "Eyre", "Fenn", "TOTAL"]
 ODD_PLACES = [
     *(None, "", " \t", "\xa0", "Alba ", "\N{ZERO WIDTH NO-BREAK SPACE}Alba\N{LINE SEPARATOR}", "alba"),
     *("Total", " TOTAL", "South Africa", "Norvia", " europe ", "Caf\xe9", "Cafe\N{COMBINING ACUTE ACCENT}"),
-    *('Isle, "Old"', "Two\nLines", "Two\r\nLines", "Back\\slash", "#hash", "100%", "\N{EARTH GLOBE AMERICAS}"),
-    "\N{FULLWIDTH LATIN CAPITAL LETTER A}",
+    *('Isle, "Old"', "Two\nLines", "Two\r\nLines", "Back\\slash", "#hash", "100%"),
+    *("\N{EARTH GLOBE AMERICAS}", "\N{FULLWIDTH LATIN CAPITAL LETTER A}"),
 ]
 ODD_YEARS = [
-    *(None, "", " ", "2019 P", "2019.0", "2019.5", "2.02e3", "FY2019", "2020-07", "+2021", "02022", "\xa02023"),
-    *("2012", "2026", "2027", "-5", "0", "2147483647", "99999999999"),
+    *(None, "", " ", "2019 P", "2019.0", "2019.5", "2.02e3", "FY2019", "2020-07", "+2021", "02022"),
+    *("\xa02023", "2012", "2026", "2027", "-5", "0", "2147483647", "99999999999"),
 ]
 ODD_NUMBERS = [
-    *(None, "", "  ", "0", "-0", "-3", "-2500", "+7", "007", "12.7", ".5", "5.", "1,234", "1e3", "1.2E+03", "1e"),
-    *("42*", "<5", "..", "n/a", "NaN", "Infinity", "0x10", "1d", "\t42\n", "0.005", "-0.005", "0.0625", "2.675"),
-    *("999999", "1250", "1125000", "1e999", "1e-400", "9" * 24, "\N{ARABIC-INDIC DIGIT FIVE}"),
+    *(None, "", "  ", "0", "-0", "-3", "-2500", "+7", "007", "12.7", ".5", "5.", "1,234", "1e3", "1.2E+03"),
+    *("1e", "42*", "<5", "..", "n/a", "NaN", "Infinity", "0x10", "1d", "\t42\n", "0.005", "-0.005", "0.0625"),
+    *("2.675", "999999", "1250", "1125000", "1e999", "1e-400", "9" * 24, "\N{ARABIC-INDIC DIGIT FIVE}"),
 ]
 VISAS = ["Citizens", "Visitor", "Work", "Student", "Resident", "Other", "TOTAL", "work", " Work", "", None]
 AGES = ["0-4 years", "5-9 years", " 25-29 years", "65-69 years", "65+ years", "70-74 years", "75+ years"]
@@ -53,17 +53,23 @@ ENVELOPES = {
     "radar": ("indicators", ["name", "category"], ["value"]),
     "treemap": ("categories", ["name"], ["value"]),
 }
-JSON_NUMBERS = [0, 5, -8, 2.75, -0.5, 2020, 2**62 + 1, 1e30, "12", " 7.9 ", "0", "1e2", "", "n/a", None, True, [1]]
+JSON_NUMBERS = [
+    *(0, 5, -8, 2.75, -0.5, 2020, 2**62 + 1, 1e30),
+    *("12", " 7.9 ", "0", "1e2", "", "n/a", None, True, [1]),
+]
 ODD_JSON = [
-    *(None, "", " ", "null", "false", " 404 ", '"text"', '"[1]"', "[]", "{}", '[1,"a",null,[2],{"k":true},-1.50]'),
-    *('{"z":1,"y":[{"k":1}],"a":[2]}', '{"b":[],"a":[1]}', '{"s":"[1]","t":{"u":[1]}}', '{"a.b\\"":[1],"":[2]}'),
+    *(None, "", " ", "null", "false", " 404 ", '"text"', '"[1]"', "[]", "{}"),
+    *('[1,"a",null,[2],{"k":true},-1.50]', '{"z":1,"y":[{"k":1}],"a":[2]}', '{"b":[],"a":[1]}'),
+    *('{"s":"[1]","t":{"u":[1]}}', '{"a.b\\"":[1],"":[2]}'),
     *('{"a":[1],"b":[2],"a":0}', '{"a":0,"b":[2],"a":[3]}', '{"results":"[{}]","data":{},"dataset":null}'),
     *('{"results":[{"male":1,"male":2},7,"{\\"male\\":3}",null]}', '{"categories":[{"subcategories":[]}]}'),
-    *('{"data":[{"year":1}]} trailing', "1,2", "1] ", "{'a':[1]}", "[NaN]", "[1,]", '{"data":[{"year":20', "<html>"),
+    *('{"data":[{"year":1}]} trailing', "1,2", "1] ", "{'a':[1]}", "[NaN]", "[1,]"),
+    *('{"data":[{"year":20', "<html>"),
 ]
 CSV_HEADERS = [
-    *("country,year,estimate", "estimate,country,year", " Country ,YEAR,estimate,visa", '"country",year,estimate'),
-    *("country,year,estimate,estimate", "country,year,estimate,Year ", "country,period", "year,,estimate"),
+    *("country,year,estimate", "estimate,country,year", " Country ,YEAR,estimate,visa"),
+    *('"country",year,estimate', "country,year,estimate,estimate", "country,year,estimate,Year "),
+    *("country,period", "year,,estimate"),
 ]
 SOURCES = [
     ("migration", True, "file:migration", "migration.csv", "csv", "csv", ["country", "year", "estimate"]),
@@ -156,8 +162,10 @@ class _Draw(random.Random):
         names = names[: self.randint(1, len(names))]
         parents = [self.choice([None, ""])]
         parents += [self.either(names[place - 1], names[: min(place, 2)]) for place in range(1, len(names))]
-        links = [*zip(names, parents), *((self.choice([None, "", " ", "twin"]), "age") for _ in range(tree_id % 7))]
-        faults = [[("x", None)], [("x", "absent")], [("age", "age")], [("x", "y"), ("y", "x"), ("z", "y")], [("x", "x")]]
+        odd_leaves = [(self.choice([None, "", " ", "twin"]), "age") for _ in range(tree_id % 7)]
+        links = [*zip(names, parents), *odd_leaves]
+        cycle = [("x", "y"), ("y", "x"), ("z", "y")]
+        faults = [[("x", None)], [("x", "absent")], [("age", "age")], cycle, [("x", "x")]]
         return [(tree_id, name, parent, self.number()) for name, parent in links + self.either([], faults)]
 
     def map_document(self) -> str:
@@ -169,12 +177,14 @@ class _Draw(random.Random):
             }
             for _ in range(self.randint(0, 8))
         ]
-        text = json.dumps({"features": features + self.either([], [[None], [3]])}, indent=self.choice([None, 1]))
+        features += self.either([], [[None], [3]])
+        text = json.dumps({"features": features}, indent=self.choice([None, 1]))
         return self.either(text, [text[:-1], text + "}", text])
 
     def record(self, source: str, nested: bool = False) -> dict:
         _, texts, numbers = ENVELOPES[source]
-        record = {name: self.place() for name in texts} | {name: self.choice(JSON_NUMBERS) for name in numbers}
+        record = {name: self.place() for name in texts}
+        record |= {name: self.choice(JSON_NUMBERS) for name in numbers}
         if source == "treemap" and not nested:
             children = [self.record(source, nested=True) for _ in range(self.randint(0, 3))]
             record["subcategories"] = self.either(children, [None])
@@ -185,9 +195,11 @@ class _Draw(random.Random):
             value = value or ""
             return '"' + value.replace('"', '""') + '"' if set(value) & set(',"\r\n') else value
 
-        records = [",".join(map(cell, (*self.figure(), "9")[: self.randint(1, 4)])) for _ in range(self.randint(0, 12))]
+        rows = [(*self.figure(), "9")[: self.randint(1, 4)] for _ in range(self.randint(0, 12))]
+        records = [",".join(map(cell, row)) for row in rows]
         start = self.choice(["", "\n", "\N{ZERO WIDTH NO-BREAK SPACE}"])
-        return start + self.choice(["\n", "\r\n"]).join([self.choice(CSV_HEADERS), *records, *self.choice([[], [""]])])
+        line_break = self.choice(["\n", "\r\n"])
+        return start + line_break.join([self.choice(CSV_HEADERS), *records, *self.choice([[], [""]])])
 
     def payloads(self) -> list[tuple]:
         bodies = [(source, body) for source in ("bulletin", "outlines", *ENVELOPES) for body in ODD_JSON]
@@ -197,13 +209,15 @@ class _Draw(random.Random):
                 records = [self.record(source) for _ in range(size)]
                 bodies.append((source, json.dumps({"notes": ["first"], key: records}, ensure_ascii=size < 5)))
         for source, files in (("migration", 40), ("ports", 15), ("census", 5)):
-            bodies += [(source, body) for body in (None, "", "\r\n", *(self.csv_body() for _ in range(files)))]
+            bodies += [(source, body) for body in (None, "", "\r\n")]
+            bodies += [(source, self.csv_body()) for _ in range(files)]
         rows = [(n, n % 9, source, self.choice(DELIVERIES), body) for n, (source, body) in enumerate(bodies)]
         return rows + self.sample(rows, 40)
 
     def job_report(self, log_id: int) -> tuple:
         start = self.choice(DELIVERIES)
-        end = start + timedelta(microseconds=self.choice([0, 499_999, 500_000, 2_500_000, -2_500_000, -2_500_001]))
+        micros = self.choice([0, 499_999, 500_000, 2_500_000, -2_500_000, -2_500_001])
+        end = start + timedelta(microseconds=micros)
         counters = [self.choice([None, 0, 7]) for _ in range(4)]
         outcome = self.choice([("SUCCESS", None), ("FAILED", "first line\nsecond line"), (None, None)])
         times = self.either(start, [None, start]), self.either(end, [None, end])

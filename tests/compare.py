@@ -1,7 +1,9 @@
 """Comparing query results with expected rows, regardless of row order."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from itertools import zip_longest
 
@@ -40,6 +42,13 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(got, rows_of(wanted))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0].removeprefix("large_")) for field in table.schema]
 
@@ -58,7 +67,10 @@ def _sort_key(row: tuple) -> tuple:
 def _same(row: tuple | None, other: tuple | None) -> bool:
     if row is None or other is None or len(row) != len(other):
         return False
-    return all(
-        math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) if isinstance(a, float) and isinstance(b, float) else a == b
-        for a, b in zip(row, other)
-    )
+    return all(map(_same_value, row, other))
+
+
+def _same_value(value: object, other: object) -> bool:
+    if isinstance(value, float) and isinstance(other, float):
+        return math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-9)
+    return value == other

@@ -1,13 +1,15 @@
-"""The shared session and the folders of feeds that tests run on."""
+"""The shared session, and the feeds that tests run on."""
 
 import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from statmart.session import literal_rows, start_session
+from statmart.session import literal_rows, parse_schema, start_session
 from statmart.sources.feeds import LAYOUTS
+from statmart.sources.lake import Lake
+from statmart.sources.warehouse import Warehouse
 from tests.awkward_feeds import awkward_rows, write_feeds
 
 
@@ -16,15 +18,17 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = start_session(
         "statmart-tests",
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Far from UTC and with daylight saving, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -50,19 +54,39 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 
 
 @pytest.fixture
+def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def lake(spark: SparkSession, tmp_path) -> Lake:
+    return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture(scope="session")
 def feed(spark: SparkSession) -> Callable[..., DataFrame]:
     """Build a feed from its rows. ``line_no`` is filled in, and omitted trailing cells are null."""
 
     def build(name: str, *rows: tuple) -> DataFrame:
-        schema = LAYOUTS[name].schema
-        if schema.startswith("line_no"):
+        schema = parse_schema(LAYOUTS[name].schema)
+        if schema.names[0] == "line_no":
             rows = [(line_no, *row) for line_no, row in enumerate(rows, 1)]
-        width = schema.count(",") + 1
-        return literal_rows(spark, [row + (None,) * (width - len(row)) for row in rows], schema)
+        return literal_rows(spark, [row + (None,) * (len(schema) - len(row)) for row in rows], schema)
 
     return build
 
 
+@pytest.fixture(scope="session")
+def evaluate(spark: SparkSession) -> Callable[..., list]:
+    """The results of an expression over a column ``x`` with the given values."""
+
+    def results(expression: Column, values: list, dtype: str = "string") -> list:
+        rows = literal_rows(spark, [(value,) for value in values], f"x {dtype}")
+        return [row[0] for row in rows.select(expression).collect()]
+
+    return results
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
     """Change session settings for one test."""
@@ -74,7 +98,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
             spark.conf.set(key, value)
 
     yield change
-    for key, value in earlier.items():
+    for key, value in reversed(earlier.items()):
         if value is None:
             spark.conf.unset(key)
         else:
@@ -84,4 +108,6 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 @pytest.fixture
 def as_if_large(configure: Callable[[dict], None]) -> None:
     """Make small inputs take the paths of large ones: nothing is broadcast and no partitions are merged."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure(
+        {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    )

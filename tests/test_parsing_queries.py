@@ -32,6 +32,10 @@ def leading_integer(cell):
     return int(digits[0]) if digits and abs(int(digits[0])) < 2**63 else 0
 
 
+def fetched_at(response):
+    return response["fetched_at"].astimezone(UTC).replace(tzinfo=None)
+
+
 def canonical(value):
     """JSON text in which equal values are spelled alike."""
     return json.dumps(json.loads(json.dumps(value), parse_int=float), sort_keys=True)
@@ -56,7 +60,11 @@ RESHAPES = {
     ),
     "indicators": (
         ingest.normalize_indicators,
-        lambda record: (plain.first_text(record, "indicator"), plain.first_float(record, "value"), year_of(record)),
+        lambda record: (
+            plain.first_text(record, "indicator"),
+            plain.first_float(record, "value"),
+            year_of(record),
+        ),
     ),
     "flows": (
         ingest.normalize_flows,
@@ -175,13 +183,24 @@ def test_ingest_sources_run(spark, data_dir):
     assert_rows(ingest.ingest_sources_run(spark, data_dir), expected)
 
 
+def test_current_datasets(spark, data_dir):
+    saved = defaultdict(list)
+    for response in plain.responses(data_dir):
+        status, record_count = plain.ingest_status(response)
+        if status == "ok":
+            version = (fetched_at(response), response["payload_id"], response["output_file"], record_count)
+            saved[response["source"]].append(version)
+    expected = [(source, *max(versions), len(versions)) for source, versions in saved.items()]
+    assert_rows(ingest.current_datasets(spark, data_dir), expected)
+
+
 def test_ingest_run_summary(spark, data_dir):
     runs = defaultdict(list)
     for response in plain.responses(data_dir):
         runs[response["run_id"]].append(response)
     expected = []
     for run_id, responses in runs.items():
-        started_at = min(response["fetched_at"] for response in responses).astimezone(UTC).replace(tzinfo=None)
+        started_at = min(map(fetched_at, responses))
         succeeded = sum(plain.ingest_status(response)[0] == "ok" for response in responses)
         expected.append((run_id, started_at, succeeded, len(responses) - succeeded, len(responses)))
     assert_rows(ingest.ingest_run_summary(spark, data_dir), expected)

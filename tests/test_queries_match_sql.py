@@ -1,12 +1,13 @@
 """Every query that has checking SQL returns the same columns, types and rows as that SQL."""
 
 import importlib
+import re
 
 import pytest
 
 from statmart.queries import loads, loads_sql
 from statmart.queries.catalog import all_queries
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 
 
 def sql_of(query):
@@ -18,7 +19,9 @@ CHECKED = {name: query for name, query in all_queries().items() if sql_of(query)
 
 @pytest.mark.parametrize("name", CHECKED)
 def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(CHECKED[name](spark, data_dir), sql_of(CHECKED[name]), data_dir)
+    result = CHECKED[name](spark, data_dir)
+    assert_matches_sql(result, sql_of(CHECKED[name]), data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
 def test_full_load_logs_the_expected_counters(spark, data_dir):
@@ -33,3 +36,22 @@ def test_full_load_logs_the_expected_counters(spark, data_dir):
 )
 def test_salted_joins_and_ranged_numbering_give_the_same_rows(spark, awkward_dir, name):
     assert_matches_sql(CHECKED[name](spark, awkward_dir), sql_of(CHECKED[name]), awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "table_counts",
+        "export_migration_csv",
+        "write_processed_zone",
+        "archive_and_expire_versions",
+        "merge_yearly_rollup",
+        "check_constraints",
+        "dashboard_refresh",
+        "tree_totals",
+        "stream_refresh_on_arrival",
+        "stream_migration_load",
+    ],
+)
+def test_jobs_cope_with_empty_feeds(spark, empty_dir, name):
+    assert_matches_sql(CHECKED[name](spark, empty_dir), sql_of(CHECKED[name]), empty_dir)
