@@ -41,6 +41,7 @@ QUESTIONS = {
     "top-countries": WarehouseAnswers.top_countries,
     "regions": WarehouseAnswers.regions,
     "demographics": WarehouseAnswers.demographics,
+    "gdp": WarehouseAnswers.gdp,
     "exports": WarehouseAnswers.exports,
     "recent-runs": WarehouseAnswers.recent_runs,
     "job-health": WarehouseAnswers.job_health,

@@ -1,16 +1,28 @@
-"""Not-null, unique and foreign-key rules, checked by counting, since Parquet enforces none of them."""
+"""Not-null, unique and foreign-key rules, checked by counting, since Parquet enforces none of them.
+
+Every rule names the keys that it wants counted. The keys of all rules go through one aggregation, so each
+table is scanned once, no two tables are joined, and a frequent key is combined before the shuffle.
+"""
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmart.functions.sql_text import listed, quoted
+from statmart.functions.sql_text import listed
 from statmart.operators.shaping import union_all
+from statmart.session import literal_rows
+
 
-Tables = Mapping[str, DataFrame]
+class _Keys(NamedTuple):
+    """SQL for the key that each row of a table uses or, as a parent, provides; null for none."""
+
+    table: str
+    sql: str
+    is_parent: bool = False
 
 
 @dataclass(frozen=True)
@@ -21,6 +33,12 @@ class NotNull:
     name: str
     column: str
 
+    violations_per_key: ClassVar[str] = "uses"
+
+    def keys(self) -> list[_Keys]:
+        """One and the same key for every row that breaks the rule."""
+        return [_Keys(self.table, f"if({self.column} IS NULL, array(''), NULL)")]
+
 
 @dataclass(frozen=True)
 class Unique:
@@ -30,10 +48,16 @@ class Unique:
     name: str
     columns: Sequence[str]
 
+    violations_per_key: ClassVar[str] = "bigint(uses > 1)"
+
+    def keys(self) -> list[_Keys]:
+        """The table's keys."""
+        return [_Keys(self.table, _key(self.columns))]
+
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """Counts the rows whose key the parent table lacks. A key with a null in it passes."""
+    """Counts the rows whose key, as text, the parent table lacks. A key with a null in it passes."""
 
     table: str
     name: str
@@ -41,60 +65,42 @@ class ForeignKey:
     parent: str
     parent_columns: Sequence[str] | None = None
 
+    violations_per_key: ClassVar[str] = "if(has_parent, 0, uses)"
+
+    def keys(self) -> list[_Keys]:
+        """The keys that the table uses, and those that the parent has."""
+        provided = _Keys(self.parent, _key(self.parent_columns or self.columns), is_parent=True)
+        return [_Keys(self.table, _key(self.columns)), provided]
+
 
 Rule = NotNull | Unique | ForeignKey
 
 
-def check_constraints(tables: Tables, rules: Iterable[Rule]) -> DataFrame:
-    """One row per rule, with its ``table_name`` and its number of ``violations``.
-
-    All not-null and foreign-key rules of a table share one scan of it; a unique rule takes its own.
-    """
-    reports, row_rules = [], defaultdict(list)
-    for rule in rules:
-        if isinstance(rule, Unique):
-            reports.append(_check_unique(tables[rule.table], rule))
-        else:
-            row_rules[rule.table].append(rule)
-    reports += [_check_rows(tables[table], own_rules, tables) for table, own_rules in row_rules.items()]
-    return union_all(reports)
-
-
-def _check_unique(rows: DataFrame, rule: Unique) -> DataFrame:
-    keys = _counted(rows.select(*rule.columns).dropna())
-    return _report(keys, [(rule, "count_if(_rows > 1)")])
-
-
-def _check_rows(rows: DataFrame, rules: Sequence[NotNull | ForeignKey], tables: Tables) -> DataFrame:
-    # Rows that look alike to every rule are combined first, so a frequent key can't skew the joins.
-    seen = []
-    for index, rule in enumerate(rules):
-        seen += [f"{rule.column} IS NULL AS _null_{index}"] if isinstance(rule, NotNull) else rule.columns
-    groups = _counted(rows.selectExpr(*dict.fromkeys(seen)))
-
-    counts = []
-    for index, rule in enumerate(rules):
-        if isinstance(rule, NotNull):
-            is_broken = f"_null_{index}"
-        else:
-            keys = tables[rule.parent].select(*(rule.parent_columns or rule.columns)).toDF(*rule.columns)
-            known = keys.distinct().selectExpr("*", f"true AS _known_{index}")
-            groups = groups.join(known, list(rule.columns), "left")
-            is_filled = " AND ".join(f"{column} IS NOT NULL" for column in rule.columns)
-            is_broken = f"{is_filled} AND _known_{index} IS NULL"
-        counts.append((rule, f"ifnull(sum(_rows) FILTER (WHERE {is_broken}), 0)"))
-    return _report(groups, counts)
-
-
-def _counted(rows: DataFrame) -> DataFrame:
-    """The distinct rows, each with the number of ``_rows`` that it stands for."""
-    return rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _rows"))
-
-
-def _report(groups: DataFrame, counts: Sequence[tuple[Rule, str]]) -> DataFrame:
-    """A row for each rule, from the aggregate that counts its violations."""
-    lines = (
-        f"struct({quoted(rule.table)} AS table_name, {quoted(rule.name)} AS rule, {count} AS violations)"
-        for rule, count in counts
+def check_constraints(tables: Mapping[str, DataFrame], rules: Iterable[Rule]) -> DataFrame:
+    """One row for each of one or more rules, with its ``table_name`` and its number of ``violations``."""
+    numbered = dict(enumerate(rules))
+    wanted = defaultdict(list)
+    for rule_no, rule in numbered.items():
+        for keys in rule.keys():
+            fields = f"{rule_no} AS rule_no, {keys.sql} AS key, {keys.is_parent} AS is_parent"
+            wanted[keys.table].append(f"struct({fields})")
+
+    all_keys = union_all(
+        tables[table].selectExpr(f"inline(array({listed(keys)}))") for table, keys in wanted.items()
     )
-    return groups.selectExpr(f"inline(array({listed(lines)}))")
+    per_key = " ".join(f"WHEN {no} THEN {rule.violations_per_key}" for no, rule in numbered.items())
+    violations = (
+        all_keys.where("key IS NOT NULL")
+        .groupBy("rule_no", "key")
+        .agg(F.expr("count_if(NOT is_parent) AS uses"), F.expr("bool_or(is_parent) AS has_parent"))
+        .groupBy("rule_no")
+        .agg(F.expr(f"sum(CASE rule_no {per_key} END) AS violations"))
+    )
+    names = [(rule_no, rule.table, rule.name) for rule_no, rule in numbered.items()]
+    report = literal_rows(all_keys.sparkSession, names, "rule_no int, table_name string, rule string")
+    return report.join(violations, "rule_no", "left").fillna(0).drop("rule_no")
+
+
+def _key(columns: Sequence[str]) -> str:
+    is_filled = " AND ".join(f"{column} IS NOT NULL" for column in columns)
+    return f"if({is_filled}, array({listed(f'string({column})' for column in columns)}), NULL)"

@@ -23,16 +23,15 @@ def deliveries_after(deliveries: DataFrame, mark: int | None) -> tuple[DataFrame
 
 
 def delivery_sequence(rows: DataFrame) -> DataFrame:
-    """Each delivery's ``fetched_at`` and the next one's as ``replaced_at``, which is null for the newest."""
+    """Each delivery's ``position``, its ``fetched_at``, and the next one's as ``replaced_at`` or null."""
     numbered = number_rows(rows.select("fetched_at").distinct(), ["fetched_at"])
     neighbours = numbered.selectExpr("*", "explode(array(0, 1)) AS step").where("position > step")
     return (
-        neighbours.groupBy(F.expr("position - step"))
+        neighbours.groupBy(F.expr("position - step AS position"))
         .agg(
             F.expr("min(fetched_at) AS fetched_at"),
             F.expr("max(fetched_at) FILTER (WHERE step = 1) AS replaced_at"),
         )
-        .select("fetched_at", "replaced_at")
     )
 
 
@@ -43,18 +42,18 @@ def delivery_changes(deliveries: DataFrame, baseline: DataFrame | None = None) -
     it is only the starting point and reports no changes.
     """
     sequence = delivery_sequence(deliveries)
-    earliest = sequence.select(F.min("fetched_at")).scalar()
     sums = clean_migration(deliveries).groupBy("fetched_at", *_KEY).agg(F.expr("sum(arrivals) AS total"))
     # A sum is the new value in its own delivery and the old value in the next.
+    own = "if(position > 1, fetched_at, NULL)" if baseline is None else "fetched_at"
     sides = join_lookup(sums, sequence, ["fetched_at"], spread_by=_KEY).selectExpr(
-        *_KEY, "total", "stack(2, fetched_at, true, replaced_at, false) AS (fetched_at, is_new)"
+        *_KEY, "total", f"stack(2, {own}, true, replaced_at, false) AS (fetched_at, is_new)"
     )
-    if baseline is None:
-        sides = sides.where(F.col("fetched_at") > earliest)
-    else:
+    if baseline is not None:
+        earliest = sequence.where("position = 1").select("fetched_at").scalar()
         before = baseline.selectExpr(*_KEY, "total_arrivals AS total", "false AS is_new")
-        sides = sides.unionByName(before.withColumn("fetched_at", earliest)).where("fetched_at IS NOT NULL")
-    compared = sides.groupBy("fetched_at", *_KEY).agg(
+        sides = sides.unionByName(before.withColumn("fetched_at", earliest))
+    keys = sides.where("fetched_at IS NOT NULL").groupBy("fetched_at", *_KEY)
+    compared = keys.agg(
         F.expr("max(total) FILTER (WHERE NOT is_new) AS old_estimate"),
         F.expr("max(total) FILTER (WHERE is_new) AS new_estimate"),
     )

@@ -13,7 +13,7 @@ from statmart.domain import AGE_BANDS, FAILED, GENDERS
 from statmart.functions.sql_text import quoted
 from statmart.functions.times import elapsed_seconds, utc_date
 from statmart.operators.numbering import number_rows, number_within, top_rows
-from statmart.operators.rollups import with_age_and_gender
+from statmart.operators.rollups import with_age_and_gender, with_country, with_year
 from statmart.operators.shaping import matching, union_all
 
 _PLACE = ("country_name", "region", "continent")
@@ -90,6 +90,13 @@ def demographics_breakdown(facts: DataFrame, age_groups: DataFrame, genders: Dat
     return top_rows(sums, ["min_age", "gender_name"], every_pair).drop("min_age")
 
 
+def list_gdp(facts: DataFrame, countries: DataFrame, months: DataFrame) -> DataFrame:
+    """The GDP facts by country name and year."""
+    return with_country(with_year(facts, months), countries).select(
+        "country_name", "year", "gdp_value", "population", "gdp_per_capita", "gdp_growth_rate"
+    )
+
+
 def list_exports(categories: DataFrame) -> DataFrame:
     """All categories under their own name, by value from the largest down."""
     rows = categories.selectExpr(

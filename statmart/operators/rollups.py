@@ -12,7 +12,7 @@ from statmart.operators.facts import country_year_key
 
 def yearly_rollup(facts: DataFrame, months: DataFrame) -> DataFrame:
     """Stored migration facts summed by ``country_id`` and ``year``."""
-    dated = facts.join(F.broadcast(months.select("time_id", "year")), "time_id")
+    dated = with_year(facts, months)
     sums = dated.groupBy("country_id", "year").agg(
         F.expr("count(*) AS fact_rows"),
         F.expr("sum(arrival_count) AS total_arrivals"),
@@ -76,9 +76,8 @@ def demographics_summary(
     facts: DataFrame, months: DataFrame, age_groups: DataFrame, genders: DataFrame
 ) -> DataFrame:
     """Arrivals by year, age band and gender."""
-    dated = facts.join(F.broadcast(months.select("time_id", "year")), "time_id")
     return (
-        with_age_and_gender(dated, age_groups, genders)
+        with_age_and_gender(with_year(facts, months), age_groups, genders)
         .groupBy("year", "age_group_name", "gender_name")
         .agg(
             F.expr("sum(population_count) AS total_population"),
@@ -87,6 +86,11 @@ def demographics_summary(
     )
 
 
+def with_year(facts: DataFrame, months: DataFrame) -> DataFrame:
+    """Add the calendar ``year`` to facts."""
+    return facts.join(F.broadcast(months.select("time_id", "year")), "time_id")
+
+
 def with_age_and_gender(facts: DataFrame, age_groups: DataFrame, genders: DataFrame) -> DataFrame:
     """Add the band's name and ``min_age`` and the gender's name to demographics facts."""
     bands = F.broadcast(age_groups.select("age_group_id", "age_group_name", "min_age"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from statmart.functions.times import in_utc
 from statmart.operators import cleaning, facts, rollups
 from statmart.operators.dimensions import feed_countries, upsert_countries
+from statmart.operators.numbering import LineIndex
 from statmart.plans.run_log import Counters, Job, RunLog
 from statmart.scratch import stage, temporary_stages
 from statmart.session import run_together
@@ -56,7 +57,6 @@ class WarehouseLoad:
         """
 
         def migration_tables() -> None:
-            self.countries()
             self.migration()
             if with_rollups:
                 self.yearly_rollup()
@@ -84,16 +84,20 @@ class WarehouseLoad:
             counters.processed = counters.inserted = members.count()
 
     def migration(self) -> None:
-        """Replace ``fact_migration``.
+        """Load the `countries`, indexing the feed's lines meanwhile, and then replace ``fact_migration``.
 
         A row with a country and a year counts as processed, even outside the calendar. Any row that
         isn't inserted counts as failed.
         """
+
+        def read_feed() -> tuple[DataFrame, LineIndex]:
+            screened = cleaning.screen_migration(self.feeds.read("migration_feed"))
+            return screened, facts.index_migration(screened)
+
         with self._job("etl_migration", "migration_feed", "fact_migration") as counters:
+            _, (screened, index) = run_together(self.warehouse.spark, [self.countries, read_feed])
             # Facts loaded against a stale dimension would lose their new countries and replace good rows.
             self._require_success("etl_countries")
-            screened = cleaning.screen_migration(self.feeds.read("migration_feed"))
-            index = facts.index_migration(screened)
             rows = facts.migration_facts(screened, index, self._table("dim_country"), self._table("dim_time"))
             counters.inserted = self._replace("fact_migration", rows, "migration_feed").count()
             totals = index.totals()

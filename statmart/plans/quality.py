@@ -18,19 +18,19 @@ FEED_RULES = (
     NotNull("fact_gdp", "country_not_null", "country"),
     NotNull("fact_gdp", "time_not_null", "year"),
     ForeignKey("fact_gdp", "time_foreign_key", ["year"], "dim_time"),
-    ForeignKey("fact_gdp", "country_foreign_key", ["country"], "dim_country"),
+    # The country dimension is made of the migration feed's names.
+    ForeignKey("fact_gdp", "country_foreign_key", ["country"], "fact_migration"),
     Unique("agg_migration_yearly", "country_year_unique", ["country", "year"]),
 )
 
 
 def check_feeds(feeds: Feeds, rules: Iterable[Rule] = FEED_RULES) -> DataFrame:
     """The violations that the feeds would cause, each standing in for the table that it fills."""
-    migration = _keyed(feeds.read("migration_feed"), "country")
+    migration = feeds.read("migration_feed").withColumn("visa_code", F.upper(label("visa")))
     tables = {
-        "fact_migration": migration.withColumn("visa_code", F.upper(label("visa"))),
+        "fact_migration": _keyed(migration, "country"),
         "fact_gdp": _keyed(feeds.read("gdp_feed"), "entity"),
         "agg_migration_yearly": _keyed(feeds.read("annual_arrivals"), "country"),
-        "dim_country": migration.select("country"),
         "dim_time": seeds.months(feeds.spark),
         "dim_visa_type": seeds.visa_types(feeds.spark),
     }

@@ -82,6 +82,11 @@ class WarehouseAnswers:
         tables = map(self.warehouse.table, ("fact_demographics", "dim_age_group", "dim_gender"))
         return marts.demographics_breakdown(*tables)
 
+    def gdp(self, year: int | None = None, country: str | None = None) -> DataFrame:
+        """Output, population, output per head and growth by country and year."""
+        tables = map(self.warehouse.table, ("fact_gdp", "dim_country", "dim_time"))
+        return matching(marts.list_gdp(*tables), year=year, country_name=country)
+
     def exports(self) -> DataFrame:
         """Categories by value."""
         return marts.list_exports(self.warehouse.table("fact_exports"))

@@ -39,6 +39,5 @@ def new_load(spark: SparkSession, data_dir: str) -> WarehouseLoad:
 def load_migration(spark: SparkSession, data_dir: str) -> WarehouseLoad:
     """A `new_load` that has stored the countries and the migration facts."""
     load = new_load(spark, data_dir)
-    load.countries()
     load.migration()
     return load

@@ -7,7 +7,6 @@ from statmart.functions.times import in_utc
 from statmart.operators import marts, seeds
 from statmart.operators.cleaning import MIGRATION_COLUMNS, clean_migration
 from statmart.operators.facts import facts_per_month
-from statmart.operators.rollups import with_country
 from statmart.operators.shaping import union_all
 from statmart.plans.landed_files import load_landed_files
 from statmart.plans.load import WarehouseLoad
@@ -127,11 +126,7 @@ def load_fact_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
     load = new_load(spark, data_dir)
     load.countries()
     load.gdp()
-    facts, countries, months = map(load.warehouse.table, ("fact_gdp", "dim_country", "dim_time"))
-    named = with_country(facts, countries).join(months.select("time_id", "year"), "time_id")
-    return named.select(
-        "country_name", "year", "gdp_value", "population", "gdp_per_capita", "gdp_growth_rate"
-    )
+    return WarehouseAnswers(load.warehouse).gdp()
 
 
 def build_yearly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

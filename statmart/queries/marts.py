@@ -135,7 +135,6 @@ def _before_and_after_load(
     load = new_load(spark, data_dir)
     charts = ChartData(load.warehouse, load.feeds)
     before = ask(charts)
-    load.countries()
     load.migration()
     load.yearly_rollup()
     return before.unionByName(ask(charts))

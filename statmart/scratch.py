@@ -37,7 +37,7 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def temporary_stages(spark: SparkSession) -> Iterator[None]:
-    """Remove the folders that `stage` makes within the block, in this thread, when the block ends.
+    """Remove the folders that `stage` makes within the block, when the block ends.
 
     It is for jobs that store their results: a DataFrame built in the block can't be used after it.
     """

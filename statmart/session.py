@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cache
 from typing import TypeVar
 
@@ -49,5 +50,6 @@ def run_together(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[
     Every step runs to its end; after that the first error, if there was one, is raised.
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        with_job_properties = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, with_job_properties(step)) for step in steps]
     return [future.result() for future in futures]

@@ -1,4 +1,4 @@
-"""Looking at paths on any file system that Spark can reach."""
+"""Folders on any file system that Spark can reach."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -18,6 +18,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create an empty folder, and any that it lies in."""
+    file_system, location = hadoop_path(spark, folder)
+    file_system.mkdirs(location)
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` for a path, with the session's credentials."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

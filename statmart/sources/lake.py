@@ -1,4 +1,4 @@
-"""The data lake: ``<zone>/<domain>/<dataset>/snapshot_date=<date>/``.
+"""The data lake: ``<zone>/<domain>/<dataset>/``, with a folder per date in each version of a dataset.
 
 The raw zone keeps deliveries as they came, the processed zone their cleaned copies, and the curated
 zone tables that are ready for analysis.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statmart.functions.times import utc_date
-from statmart.sources.tables import PartitionedTable
+from statmart.sources.tables import VERSION_COLUMN, PartitionedTable
 
 ZONES = ("raw", "processed", "curated")
 DOMAINS = ("migration", "demographics", "economic", "geographic")
@@ -39,7 +39,8 @@ class Lake:
     ) -> PartitionedTable:
         """A dated dataset. Without a schema it must already hold files to take one from."""
         path = self.path(zone, domain, dataset)
-        return PartitionedTable(self.spark, path, schema or self.spark.read.parquet(path).schema, DATE)
+        schema = schema or self.spark.read.parquet(path).drop(VERSION_COLUMN).schema
+        return PartitionedTable(self.spark, path, schema, DATE)
 
     def copy(self, rows: DataFrame, domain: str, dataset: str, day: date) -> PartitionedTable:
         """Make the rows the raw zone's copy for one date, in place of any earlier copy of that date."""

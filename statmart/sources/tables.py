@@ -1,25 +1,27 @@
-"""Stored datasets that readers never see half-written."""
+"""Stored datasets that readers never see half-written. Replacing one removes no files."""
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from statmart.session import literal_rows
-from statmart.sources.folders import children, exists
+from statmart.sources.folders import children, exists, make_folder
 
-_VERSION_NAME = re.compile(r"v(?P<number>\d{10})(?:_(?P<mark>-?\d+))?")
+# Version folders are named like partitions, so that one scan can read from several.
+VERSION_COLUMN = "table_version"
+_VERSION_NAME = re.compile(VERSION_COLUMN + r"=(?P<number>\d{10})(?:_(?P<mark>-?\d+))?")
 
 
 @dataclass(frozen=True)
 class VersionedFolder:
-    """A dataset that is replaced whole, by writing a numbered subfolder beside the earlier ones.
+    """A dataset that is replaced by writing a numbered subfolder beside the earlier ones.
 
     The current version is the newest that Spark has closed with its ``_SUCCESS`` file. A failed write
     therefore changes nothing, and a job can read the version that it is replacing. There must be one
-    writer at a time. Nothing is deleted here; `superseded` lists what housekeeping may remove.
+    writer at a time. `superseded` lists what housekeeping may remove.
     """
 
     spark: SparkSession
@@ -27,13 +29,12 @@ class VersionedFolder:
 
     def current(self) -> str | None:
         """The folder of the current version, if there is one."""
-        folders = (f"{self.path}/{name}" for name in reversed(self._names()))
-        return next((folder for folder in folders if exists(self.spark, f"{folder}/_SUCCESS")), None)
+        return next(self._finished(), None)
 
     def mark(self) -> int | None:
         """The progress mark that the current version was published with."""
         current = self.current()
-        mark = current and _VERSION_NAME.fullmatch(current.rpartition("/")[2])["mark"]
+        mark = current and _parse_name(current)["mark"]
         return int(mark) if mark else None
 
     def publish(self, write: Callable[[str], None], mark: int | None = None) -> str:
@@ -42,9 +43,9 @@ class VersionedFolder:
         ``mark`` says how far the input has been applied, such as a batch number. It becomes visible
         together with the rows, so a replayed step can tell that it has nothing to do.
         """
-        names = self._names()
-        number = int(_VERSION_NAME.fullmatch(names[-1])["number"]) + 1 if names else 1
-        folder = f"{self.path}/v{number:010d}" + ("" if mark is None else f"_{mark}")
+        earlier = self._versions()
+        number = int(_parse_name(earlier[-1])["number"]) + 1 if earlier else 1
+        folder = f"{self.path}/{VERSION_COLUMN}={number:010d}" + ("" if mark is None else f"_{mark}")
         write(folder)
         if not exists(self.spark, f"{folder}/_SUCCESS"):
             raise RuntimeError(f"{folder} has no _SUCCESS file; the output committer must write one")
@@ -52,78 +53,101 @@ class VersionedFolder:
 
     def superseded(self) -> list[str]:
         """The folders before the current version, which new readers no longer use."""
-        current = self.current()
-        folders = [f"{self.path}/{name}" for name in self._names()]
+        current, folders = self.current(), self._versions()
         return folders[: folders.index(current)] if current else []
 
-    def _names(self) -> list[str]:
-        return [name for name in children(self.spark, self.path) if _VERSION_NAME.fullmatch(name)]
+    def _versions(self) -> list[str]:
+        names = filter(_VERSION_NAME.fullmatch, children(self.spark, self.path))
+        return [f"{self.path}/{name}" for name in names]
+
+    def _finished(self) -> Iterator[str]:
+        """The versions that were written to the end, newest first."""
+        return (folder for folder in reversed(self._versions()) if exists(self.spark, f"{folder}/_SUCCESS"))
 
 
 @dataclass(frozen=True)
 class VersionedTable(VersionedFolder):
-    """A versioned Parquet table with a declared schema. It reads as empty until it is first written."""
+    """A Parquet table that is replaced whole. It reads as empty until it is first written."""
 
     schema: StructType
     partition_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """The rows of the current version; later replacements don't affect the returned DataFrame."""
-        return _read(self.spark, self.current(), self.schema)
+        current = self.current()
+        if current is None:
+            return literal_rows(self.spark, [], self.schema)
+        return _in_order(self.spark.read.schema(self.schema).parquet(current), self.schema)
 
     def replace(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
         """Make the rows the table's new content, and return them as stored."""
-        writer = _in_order(rows, self.schema).write.partitionBy(*self.partition_by)
-        return _read(self.spark, self.publish(writer.parquet, mark), self.schema)
+        self.publish(self._writer(rows).parquet, mark)
+        return self.read()
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows to the current version, leaving its files as they are."""
-        writer = _in_order(rows, self.schema).write.partitionBy(*self.partition_by)
         current = self.current()
         if current is None:
-            self.publish(writer.parquet)
+            self.publish(self._writer(rows).parquet)
         else:
-            writer.parquet(current, mode="append")
+            self._writer(rows).parquet(current, mode="append")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return _in_order(rows, self.schema).write.partitionBy(*self.partition_by)
 
 
 @dataclass(frozen=True)
-class PartitionedTable:
-    """A Parquet table that is replaced one partition at a time."""
+class PartitionedTable(VersionedFolder):
+    """A Parquet table that is replaced by partition: a version holds only the partitions it replaces."""
 
-    spark: SparkSession
-    path: str
     schema: StructType
     partition: str
 
     def read(self) -> DataFrame:
-        """All rows; a filter on the partition column opens only the matching folders."""
-        return _read(self.spark, self.path if exists(self.spark, self.path) else None, self.schema)
+        """The rows of each partition's newest version. A filter on the partition opens only its folders."""
+        folders = self.partitions().values()
+        if not folders:
+            return literal_rows(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return _in_order(reader.parquet(*folders), self.schema)
 
-    def partitions(self) -> list[str]:
-        """The partition values that have a folder, as text."""
-        prefix = f"{self.partition}="
-        names = children(self.spark, self.path)
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+    def partitions(self) -> dict[str, str]:
+        """Each partition's value, as text, and its current folder."""
+        return dict(self._partition_folders())
 
     def replace_partitions(self, rows: DataFrame, including: Iterable[object] = ()) -> None:
         """Replace the partitions that occur in the rows or in ``including``, and leave the others untouched.
 
         The rows are not shuffled by partition, so a very large one is still written by many tasks.
         """
-        emptied = set(map(str, including)).intersection(self.partitions())
-        if emptied:
-            emptied -= {row[0] for row in rows.selectExpr(f"string({self.partition})").distinct().collect()}
-        writer = _in_order(rows, self.schema).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
-        for value in emptied:
-            no_rows = literal_rows(self.spark, [], self.schema).drop(self.partition)
-            no_rows.write.parquet(f"{self.path}/{self.partition}={value}", mode="overwrite")
-
-
-def _read(spark: SparkSession, folder: str | None, schema: StructType) -> DataFrame:
-    if folder is None:
-        return literal_rows(spark, [], schema)
-    return _in_order(spark.read.schema(schema).parquet(folder), schema)
+        replaced_anyway = self.partitions().keys() & map(str, including)
+
+        def write(folder: str) -> None:
+            for value in replaced_anyway:
+                make_folder(self.spark, f"{folder}/{self.partition}={value}")
+            _in_order(rows, self.schema).write.parquet(folder, mode="append", partitionBy=self.partition)
+
+        self.publish(write)
+
+    def superseded(self) -> list[str]:
+        """The partition folders that later versions have replaced."""
+        folders = self._partition_folders()
+        current = dict(folders)
+        return [folder for value, folder in folders if folder != current[value]]
+
+    def _partition_folders(self) -> list[tuple[str, str]]:
+        """The value and the folder of every partition in every finished version, oldest first."""
+        prefix = f"{self.partition}="
+        return [
+            (name.removeprefix(prefix), f"{version}/{name}")
+            for version in sorted(self._finished())
+            for name in children(self.spark, version)
+            if name.startswith(prefix)
+        ]
+
+
+def _parse_name(folder: str) -> re.Match:
+    return _VERSION_NAME.fullmatch(folder.rpartition("/")[2])
 
 
 def _in_order(rows: DataFrame, schema: StructType) -> DataFrame:

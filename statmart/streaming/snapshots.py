@@ -18,21 +18,23 @@ def refresh_on_arrival(
     Spark's file sink commits each batch exactly once. The published delivery is chosen from the lake
     after the stream has ended, so it has all its landed pieces however they were batched.
     """
-    dated = arrivals.withColumn(DATE, utc_date("fetched_at"))
-    raw = lake.dataset("raw", domain, dataset, dated.schema)
-    writer = dated.writeStream.format("parquet").partitionBy(DATE).option("path", raw.path)
+    dated, raw_path = arrivals.withColumn(DATE, utc_date("fetched_at")), lake.path("raw", domain, dataset)
+    writer = dated.writeStream.format("parquet").partitionBy(DATE).option("path", raw_path)
     drain(writer, f"{lake.root}/checkpoints/{domain}/{dataset}")
 
     published = VersionedTable(lake.spark, lake.path("curated", domain, dataset), arrivals.schema)
-    candidates = _from_day_of(raw.read(), published.mark())
-    _, newest = deliveries_after(candidates, None)
+    _publish_newest(lake.spark.read.schema(dated.schema).parquet(raw_path), published)
+    return published.read()
+
+
+def _publish_newest(landed: DataFrame, published: VersionedTable) -> None:
+    _, newest = deliveries_after(_from_day_of(landed, published.mark()), None)
     if newest is None:
-        return published.read()
-    rows = _from_day_of(candidates, newest).where(f"fetched_at = timestamp_micros({newest})")
+        return
+    rows = _from_day_of(landed, newest).where(f"fetched_at = timestamp_micros({newest})")
     # Pieces are only ever added, so a delivery with as many rows as before hasn't changed.
-    if newest == published.mark() and rows.count() == published.read().count():
-        return published.read()
-    return published.replace(rows, mark=newest)
+    if newest != published.mark() or rows.count() != published.read().count():
+        published.replace(rows, mark=newest)
 
 
 def _from_day_of(rows: DataFrame, mark: int | None) -> DataFrame:

@@ -43,7 +43,7 @@ def test_from_csv_files_to_answers(run, feeds, tmp_path, capsys):
     growth = "SELECT gdp_growth_rate FROM fact_gdp JOIN dim_time USING (time_id) WHERE year = :year"
     assert run("sql", growth, "--param", "year=2021", *store) == [{"gdp_growth_rate": 10}]
     assert run("sql", "SELECT line_no FROM rejected_rows", *store) == [{"line_no": 4}]
-    assert {"folder": f"{store[1]}/dim_country/v0000000001"} in run("superseded", *store)
+    assert {"folder": f"{store[1]}/dim_country/table_version=0000000001"} in run("superseded", *store)
 
     assert main(["ask", "countries", *map(str, store)]) == 0
     assert "Korea, Republic of|2         |East Asia" in capsys.readouterr().out

@@ -42,7 +42,17 @@ def test_a_date_keeps_its_latest_delivery_in_any_landing_order(lake, delivery):
         raw = lake.land(delivery(fetched_at, country, country), "migration", "arrivals")
     expected = [("late", date(2024, 3, 1)), ("next", date(2024, 3, 2))] * 2
     assert_rows(raw.read().select("country", "snapshot_date"), expected)
-    assert Path(lake.root, "raw/migration/arrivals/snapshot_date=2024-03-01").is_dir()
+    first_copy = Path(lake.root, "raw/migration/arrivals/table_version=0000000001/snapshot_date=2024-03-01")
+    assert raw.superseded() == [str(first_copy)]
+    assert_rows(lake.dataset("raw", "migration", "arrivals").read(), rows_of(raw.read()))
+
+
+def test_a_failed_landing_leaves_the_dates_copy(lake, delivery):
+    raw = lake.copy(delivery(MORNING, "Alba"), "migration", "arrivals", MORNING.date())
+    with pytest.raises(Exception, match="made-up fault"):
+        lake.copy(breaking(delivery(EVENING, "Brio"), "country"), "migration", "arrivals", MORNING.date())
+    assert_rows(raw.read().select("country"), [("Alba",)])
+    assert lake.copy(delivery(EVENING), "migration", "arrivals", MORNING.date()).read().isEmpty()
 
 
 def test_a_missing_input_is_skipped_and_names_stay_inside_the_lake(lake, delivery):

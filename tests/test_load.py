@@ -89,7 +89,8 @@ def test_a_load_logs_one_row_per_job(loaded):
 def test_a_load_keeps_dated_copies_of_the_delivered_inputs(spark, loaded):
     raw = Path(loaded.root).with_name("lake") / "raw"
     datasets = ("demographics/age_sex", "economic/exports", "migration/migration")
-    assert sorted(raw.glob("*/*/snapshot*")) == [raw / name / "snapshot_date=2024-05-01" for name in datasets]
+    copies = [(folder.parents[1], folder.name) for folder in sorted(raw.rglob("snapshot_date=*"))]
+    assert copies == [(raw / name, "snapshot_date=2024-05-01") for name in datasets]
     assert_rows(spark.read.parquet(str(raw / datasets[2])).select("country", "year", "estimate"), MIGRATION)
 
 
@@ -182,7 +183,7 @@ def test_a_feed_without_a_required_column_loads_nothing(spark, feed, warehouse):
     feeds = Feeds(spark, migration_feed=feed("migration_feed", *MIGRATION).drop("estimate"))
     with pytest.raises(InputError, match="estimate"):
         WarehouseLoad(warehouse, feeds, keep_going=False).run()
-    assert_rows(outcomes(warehouse), [("etl_countries", "FAILED")])
+    assert_rows(outcomes(warehouse), [("etl_countries", "FAILED"), ("etl_migration", "FAILED")])
     assert not warehouse.has("dim_country")
 
 
@@ -192,7 +193,6 @@ def test_lost_tasks_change_no_fact_or_counter_and_no_stage_is_left(spark, feed,
     earlier = set(shared.glob("*"))
     rows = failing_once(feed("migration_feed", *MIGRATION).repartition(2))
     load = WarehouseLoad(warehouse, Feeds(spark, migration_feed=rows), keep_going=False)
-    load.countries()
     load.migration()
     assert_rows(facts_of(warehouse), FACTS)
     assert_rows(warehouse.table("etl_log").select("records_processed", "records_failed"), [(3, 0), (5, 2)])
