@@ -8,11 +8,12 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from statmart.errors import InputError
 from statmart.operators.responses import run_summary
+from statmart.operators.shaping import require_rows
 from statmart.plans.dashboard import REPORT_KEYS, Dashboard
 from statmart.plans.ingest import Ingest
 from statmart.plans.load import WarehouseLoad, region_lookup
@@ -20,6 +21,7 @@ from statmart.plans.quality import check_feeds
 from statmart.plans.serving import WarehouseAnswers
 from statmart.plans.snapshots import refresh_lake
 from statmart.queries.catalog import all_queries
+from statmart.scratch import temporary_stages
 from statmart.session import literal_rows, start_session
 from statmart.sources.feeds import LAYOUTS, Feeds
 from statmart.sources.files import scan_responses, write_csv, write_json
@@ -59,9 +61,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    spark = start_session()
     try:
-        _deliver(arguments.run(start_session(), arguments), arguments)
-    except (CommandError, InputError, AnalysisException) as error:
+        with temporary_stages(spark):
+            _deliver(arguments.run(spark, arguments), arguments)
+    except (CommandError, InputError, PySparkException) as error:
         print(f"statmart: {error}", file=sys.stderr)
         return 1
     return 0
@@ -84,7 +88,10 @@ def ingest(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def load(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Load the warehouse from the feeds; failed jobs are logged and give exit status 1."""
-    job = WarehouseLoad(Warehouse(spark, arguments.warehouse), _feeds(spark, arguments), arguments.run_time)
+    feeds = _feeds(spark, arguments)
+    if feeds.has("migration_feed") and not arguments.allow_empty:
+        require_rows(feeds.raw("migration_feed"), "The migration feed")
+    job = WarehouseLoad(Warehouse(spark, arguments.warehouse), feeds, arguments.run_time)
     job.run(Lake(spark, arguments.lake) if arguments.lake else None)
     if arguments.gdp:
         job.gdp()
@@ -118,7 +125,10 @@ def ask(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Answer a SELECT over the warehouse's tables and views."""
     parameters = {name: _typed(value) for name, value in arguments.param}
-    return _existing_warehouse(spark, arguments).sql(arguments.statement, parameters)
+    try:
+        return _existing_warehouse(spark, arguments).sql(arguments.statement, parameters)
+    except ParseException as error:
+        raise CommandError(f"Expected one well-formed query:{error}") from error
 
 
 def superseded(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -136,8 +146,10 @@ def dashboard(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def panel(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Read a published report, or one key's panel of it."""
-    lines = Dashboard(spark, arguments.reports).read(arguments.report, arguments.key)
-    return lines.orderBy("key", "section_no", "row_no")
+    published = Dashboard(spark, arguments.reports)
+    if not published.is_published():
+        raise CommandError(f"There are no reports in {arguments.reports}; run dashboard first")
+    return published.read(arguments.report, arguments.key).orderBy("key", "section_no", "row_no")
 
 
 def stream(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -183,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time, in UTC unless it says")
     sub.add_argument("--gdp", action="store_true", help="also load the GDP facts")
     sub.add_argument("--quarantine", action="store_true", help="also store the rejected rows")
+    sub.add_argument("--allow-empty", action="store_true", help="let an empty migration feed clear the facts")
     command(check)
     command(snapshots, "lake")
     sub = command(ask, "warehouse", feeds=False)

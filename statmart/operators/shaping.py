@@ -34,10 +34,10 @@ def require_columns(rows: DataFrame, required: Iterable[str]) -> DataFrame:
     return rows
 
 
-def require_rows(rows: DataFrame) -> DataFrame:
+def require_rows(rows: DataFrame, what: str = "The dataset") -> DataFrame:
     """Return the rows if there is at least one."""
     if rows.isEmpty():
-        raise InputError("The dataset has no records")
+        raise InputError(f"{what} has no records")
     return rows
 
 

@@ -51,6 +51,10 @@ class Dashboard:
             # Sorted keys let Parquet's page statistics skip to the one panel that a reader asks for.
             self._table.replace(lines.sortWithinPartitions("report", "key"))
 
+    def is_published(self) -> bool:
+        """Whether a refresh has finished in this folder."""
+        return self._table.current() is not None
+
     def read(self, report: str | None = None, key: str | int | None = None) -> DataFrame:
         """Published lines: all of them, one report's, or one panel's."""
         return matching(self._table.read(), report=report, key=None if key is None else str(key))

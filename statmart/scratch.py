@@ -52,16 +52,6 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
             file_system.delete(path, True)
 
 
-@contextmanager
-def lasting_stages() -> Iterator[None]:
-    """Exempt the block from an enclosing `temporary_stages`, for rows that later jobs read too."""
-    token = _temporary_folders.set(None)
-    try:
-        yield
-    finally:
-        _temporary_folders.reset(token)
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -1,6 +1,7 @@
 """The input feeds: what they hold, where they lie and how they are read."""
 
 from collections.abc import Mapping
+from contextvars import copy_context
 from dataclasses import dataclass, field
 from threading import Lock
 
@@ -9,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from statmart.errors import InputError, MissingInputError
 from statmart.operators.seeds import default_lookup
 from statmart.operators.shaping import conform, normalize_headers, require_columns
-from statmart.scratch import lasting_stages
 from statmart.session import parse_schema
 from statmart.sources.files import read_json, scan_csv, scan_documents
 from statmart.sources.folders import exists
@@ -87,6 +87,8 @@ class Feeds:
         self._inputs = inputs
         self._opened: dict[str, DataFrame] = {}
         self._opening = {name: Lock() for name in LAYOUTS}
+        # What is staged to open a feed must last as long as this object, not just as the job that asks first.
+        self._owner = copy_context()
 
     def only(self, *names: str) -> "Feeds":
         """The same set, as if nothing but these feeds had been delivered."""
@@ -103,9 +105,9 @@ class Feeds:
 
     def raw(self, name: str) -> DataFrame:
         """The feed as delivered, under its own headers. A CSV feed is parsed once for all jobs."""
-        with self._opening[name], lasting_stages():
+        with self._opening[name]:
             if name not in self._opened:
-                self._opened[name] = self._open(self._require(name), LAYOUTS[name])
+                self._opened[name] = self._owner.copy().run(self._open, self._require(name), LAYOUTS[name])
             return self._opened[name]
 
     def read(self, name: str) -> DataFrame:

@@ -52,8 +52,9 @@ def scan_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Files landed as ``<folder>/<source>/<any name>``, in the layout of the ``feed_payloads`` feed.
 
     A file was fetched when it was last modified, and the files of one UTC date form a run, ``YYYYMMDD``.
+    Spark passes over files of no length.
     """
-    files = spark.read.text(f"{folder}/*/*", wholetext=True).selectExpr(
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).selectExpr(
         "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS payload_id",
         "url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B')) AS source",
         "_metadata.file_modification_time AS fetched_at",

@@ -49,6 +49,9 @@ def test_from_csv_files_to_answers(run, feeds, tmp_path, capsys):
     assert "Korea, Republic of|2         |East Asia" in capsys.readouterr().out
     assert main(["ask", "countries", "--year", "2020", *map(str, store)]) == 1
     assert "countries takes no --year" in capsys.readouterr().err
+    for statement, message in (("DELETE FROM etl_log", "well-formed query"), ("SELECT 1 / 0", "DIVIDE_BY")):
+        assert main(["sql", statement, *map(str, store)]) == 1
+        assert message in capsys.readouterr().err
 
 
 def test_from_csv_files_to_a_panel(run, feeds, tmp_path):
@@ -86,8 +89,14 @@ def test_commands_over_parquet_feeds(run, sample_dir, tmp_path, command):
 
 @pytest.mark.parametrize(
     ("command", "message"),
-    [("load", "migration_feed has not been delivered"), ("ask countries", "There is no warehouse")],
+    [
+        ("load --warehouse {folder}/new", "migration_feed has not been delivered"),
+        ("load --warehouse {folder}/new --feeds {folder}", "The migration feed has no records"),
+        ("ask countries --warehouse {folder}", "There is no warehouse"),
+        ("panel year --reports {folder}", "There are no reports"),
+    ],
 )
 def test_failures_give_a_message_and_an_exit_status(spark, tmp_path, capsys, command, message):
-    assert main([*command.split(), "--warehouse", str(tmp_path)]) == 1
+    (tmp_path / "migration_feed.csv").write_text("country,year,estimate\n")
+    assert main(command.format(folder=tmp_path).split()) == 1
     assert message in capsys.readouterr().err

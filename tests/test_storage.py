@@ -55,14 +55,14 @@ def test_stages_go_to_the_folder_that_the_session_names(spark, configure, tmp_pa
     assert tmp_path in folder_of(scratch.stage(spark.range(3), "test")).parents
 
 
-def test_only_the_stages_of_a_temporary_block_are_removed(spark):
-    before = folder_of(scratch.stage(spark.range(1), "test"))
+def test_only_the_stages_of_a_temporary_block_are_removed(spark, tmp_path):
+    (tmp_path / "annual_arrivals.csv").write_text("country,year,estimate\nAlba,2020,1\n")
+    before, feeds = folder_of(scratch.stage(spark.range(1), "test")), Feeds(spark, str(tmp_path))
     with pytest.raises(ZeroDivisionError), scratch.temporary_stages(spark):
         inside = folder_of(scratch.stage(spark.range(1), "test"))
-        with scratch.lasting_stages():
-            exempt = folder_of(scratch.stage(spark.range(1), "test"))
+        of_earlier_feeds = folder_of(feeds.raw("annual_arrivals"))
         raise ZeroDivisionError
-    assert (before.exists(), inside.exists(), exempt.exists()) == (True, False, True)
+    assert (before.exists(), inside.exists(), of_earlier_feeds.exists()) == (True, False, True)
 
 
 def test_steps_run_to_their_end_before_an_error_is_raised(spark):
