@@ -181,6 +181,8 @@ def _parser() -> argparse.ArgumentParser:
         if feeds:
             sub.add_argument("--feeds", metavar="FOLDER", help="holds <feed>.parquet, .csv or .json")
             sub.add_argument("--feed", type=_feed_path, action="append", default=[], metavar="NAME=PATH")
+            sub.add_argument("--ingested", metavar="FOLDER", help="lets a PATH name a source ingested there")
+            sub.add_argument("--split-csv", action="store_true", help="no CSV cell holds a line break")
         sub.add_argument("--output", metavar="FOLDER", help="save the whole result instead of showing it")
         sub.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
         sub.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print (default 50)")
@@ -231,7 +233,9 @@ def _deliver(result: DataFrame, arguments: Arguments) -> None:
 
 
 def _feeds(spark: SparkSession, arguments: Arguments) -> Feeds:
-    return Feeds(spark, arguments.feeds, **dict(arguments.feed))
+    ingested = Ingest(spark, arguments.ingested).current_folders() if arguments.ingested else {}
+    places = {name: ingested.get(path, path) for name, path in arguments.feed}
+    return Feeds(spark, arguments.feeds, multiline_csv=not arguments.split_csv, **places)
 
 
 def _existing_warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:

@@ -25,13 +25,11 @@ def deliveries_after(deliveries: DataFrame, mark: int | None) -> tuple[DataFrame
 def delivery_sequence(rows: DataFrame) -> DataFrame:
     """Each delivery's ``position``, its ``fetched_at``, and the next one's as ``replaced_at`` or null."""
     numbered = number_rows(rows.select("fetched_at").distinct(), ["fetched_at"])
+    # Each delivery hands its time to the one before. Unlike a lead, this needs no window over all of them.
     neighbours = numbered.selectExpr("*", "explode(array(0, 1)) AS step").where("position > step")
-    return (
-        neighbours.groupBy(F.expr("position - step AS position"))
-        .agg(
-            F.expr("min(fetched_at) AS fetched_at"),
-            F.expr("max(fetched_at) FILTER (WHERE step = 1) AS replaced_at"),
-        )
+    return neighbours.groupBy(F.expr("position - step AS position")).agg(
+        F.expr("min(fetched_at) AS fetched_at"),
+        F.expr("max(fetched_at) FILTER (WHERE step = 1) AS replaced_at"),
     )
 
 

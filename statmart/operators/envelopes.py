@@ -29,11 +29,17 @@ class Transform:
 
     ``records`` is an expression over the variant ``document`` that gives an array. It is null for a
     document that isn't in the source's envelope, which then gets the default unwrapping. ``columns``
-    are expressions over ``record``, an element of that array.
+    are expressions over ``record``, an element of that array. ``countable`` may give an array of the
+    same length that is cheaper to build.
     """
 
     records: str
     columns: Mapping[str, str]
+    countable: str | None = None
+
+    def count(self) -> str:
+        """SQL for the number of the document's records."""
+        return f"array_size({self.countable or self.records})"
 
     def as_structs(self) -> str:
         """SQL for the document's records as typed structs."""
@@ -48,7 +54,9 @@ class Transform:
 
 def envelope(key: str, /, **columns: str) -> Transform:
     """The transform of a source that lists flat objects under a top-level key; ``record`` is a map."""
-    return Transform(member("document", f"$['{key}']", "array<map<string, string>>"), columns)
+    path = f"$['{key}']"
+    records = member("document", path, "array<map<string, string>>")
+    return Transform(records, columns, countable=elements("document", path))
 
 
 _YEAR = first_integer("year", dtype="int", default="NULL")

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmart.domain import AGE_BANDS, FAILED, GENDERS
+from statmart.domain import FAILED
 from statmart.functions.sql_text import quoted
 from statmart.functions.times import elapsed_seconds, utc_date
 from statmart.operators.numbering import number_rows, number_within, top_rows
@@ -86,8 +86,9 @@ def demographics_breakdown(facts: DataFrame, age_groups: DataFrame, genders: Dat
         .groupBy("min_age", "age_group_name", "gender_name")
         .agg(F.expr("sum(population_count) AS population"))
     )
-    every_pair = len(AGE_BANDS) * len(GENDERS)
-    return top_rows(sums, ["min_age", "gender_name"], every_pair).drop("min_age")
+    # There is one row per band and gender here, so the window stays small.
+    position = "row_number() OVER (ORDER BY min_age, gender_name) AS position"
+    return sums.selectExpr("age_group_name", "gender_name", "population", position)
 
 
 def list_gdp(facts: DataFrame, countries: DataFrame, months: DataFrame) -> DataFrame:

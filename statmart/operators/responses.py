@@ -67,9 +67,8 @@ def assess_responses(
     settled = with_settings(payloads, sources)
     parsed = parse_csv(settled, "if(refusal IS NULL AND input_format = 'csv', body, NULL)")
     parsed = parse_documents(parsed, "if(refusal IS NULL AND input_format != 'csv', body, NULL)")
-    in_envelope = _by_source(transforms, lambda transform: f"array_size({transform.records})")
     found = find_records(
-        parsed.selectExpr("*", f"{in_envelope} AS in_envelope"),
+        parsed.selectExpr("*", f"{_by_source(transforms, Transform.count)} AS in_envelope"),
         keep_whole="in_envelope IS NOT NULL OR output_format = 'json'",
     )
     count = "if(output_format = 'json', 1L, coalesce(array_size(lines), in_envelope, array_size(records)))"
@@ -84,23 +83,14 @@ def with_content(assessed: DataFrame, transforms: Mapping[str, Transform] = TRAN
     of the transform, or of its first record in order of name. A record that is no object goes under
     ``value``.
     """
-    configured = "if(output_format = 'csv', headers, NULL)"
-    tabled = with_cells_under(assessed, f"ifnull({configured}, array_distinct(header))")
-
-    plain_text = f"if(document IS NULL, body, {member('record', dtype='string')})"
-    fields = f"ifnull({member('record', dtype='map<string, string>')}, map('value', {plain_text}))"
-    objects = f"ifnull({_by_source(transforms, Transform.as_cells)}, transform(records, record -> {fields}))"
-    columns = "coalesce(columns, map_keys(get(objects, 0)))"
-    rows = "ifnull(rows, transform(objects, object -> transform(columns, name -> object[name])))"
     content = f"""
         CASE WHEN status != '{OK}' THEN NULL
-             WHEN output_format = 'csv' THEN {join_lines(f"array(columns) || {rows}")}
+             WHEN output_format = 'csv' THEN {join_lines("array(columns) || rows")}
              WHEN input_format = 'csv' THEN to_json(transform(rows, cells -> map_from_arrays(columns, cells)))
              WHEN in_envelope IS NOT NULL THEN {_by_source(transforms, _as_json)}
              ELSE body
         END"""
-    shaped = tabled.withColumn("objects", F.expr(objects)).withColumn("columns", F.expr(columns))
-    return shaped.selectExpr(*assessed.columns, f"{content} AS content")
+    return _with_table(assessed, transforms).selectExpr(*assessed.columns, f"{content} AS content")
 
 
 def run_summary(statuses: DataFrame) -> DataFrame:
@@ -113,6 +103,26 @@ def run_summary(statuses: DataFrame) -> DataFrame:
     )
 
 
+def _with_table(assessed: DataFrame, transforms: Mapping[str, Transform]) -> DataFrame:
+    """Add the ``columns`` and ``rows`` of cells of each response that is read or saved as CSV."""
+    headers = "if(output_format = 'csv', headers, NULL)"
+    of_csv = with_cells_under(assessed, f"ifnull({headers}, array_distinct(header))")
+
+    plain_text = f"if(document IS NULL, body, {member('record', dtype='string')})"
+    fields = f"ifnull({member('record', dtype='map<string, string>')}, map('value', {plain_text}))"
+    objects = f"""
+        CASE WHEN input_format = 'csv' OR output_format != 'csv' THEN NULL
+             WHEN in_envelope IS NOT NULL THEN {_by_source(transforms, Transform.as_cells)}
+             ELSE transform(records, record -> {fields})
+        END"""
+    cells = "transform(objects, object -> transform(columns, name -> object[name]))"
+    return (
+        of_csv.withColumn("objects", F.expr(objects))
+        .withColumn("columns", F.expr("ifnull(columns, map_keys(get(objects, 0)))"))
+        .withColumn("rows", F.expr(f"ifnull(rows, {cells})"))
+    )
+
+
 def _by_source(transforms: Mapping[str, Transform], sql_of: Callable[[Transform], str]) -> str:
     """SQL that applies each row's own transform; null for a source without one."""
     cases = [f"WHEN {quoted(source)} THEN {sql_of(transform)}" for source, transform in transforms.items()]

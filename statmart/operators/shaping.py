@@ -16,10 +16,14 @@ from statmart.functions.sql_text import listed
 Keep = Literal["first", "last"]
 
 
+def header_name(header: str) -> str:
+    """A header as it is matched: trimmed and in lower case."""
+    return header.strip(WHITE_SPACE).lower()
+
+
 def normalize_headers(rows: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Trim and lower-case the column names, then apply ``aliases``. Names that clash are an error."""
-    names = [name.strip(WHITE_SPACE).lower() for name in rows.columns]
-    names = [(aliases or {}).get(name, name) for name in names]
+    names = [(aliases or {}).get(name, name) for name in map(header_name, rows.columns)]
     clashes = sorted(name for name, uses in Counter(names).items() if uses > 1)
     if clashes:
         raise InputError(f"Clashing headers: {', '.join(clashes)}")

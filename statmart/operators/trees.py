@@ -174,7 +174,7 @@ def _climb(start: DataFrame, carried: Mapping[str, str]) -> list[DataFrame]:
     while True:
         climbing = passes[-1].where("ancestor IS NOT NULL").drop("passed")
         # Ancestors that have already arrived matter only for the values they carry.
-        known = climbing.unionByName(_arrived(passes)) if carried else climbing
+        known = _reachable(climbing, _arrived(passes)) if carried else climbing
         upper = known.selectExpr(
             "tree_id", "name AS ancestor", *(f"{name} AS upper_{name}" for name in ("ancestor", *carried))
         )
@@ -192,5 +192,14 @@ def _climb(start: DataFrame, carried: Mapping[str, str]) -> list[DataFrame]:
             return passes
 
 
+def _reachable(climbing: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The nodes that climbers may jump to. For a few climbers, only those that they point to."""
+    nodes = climbing.unionByName(arrived)
+    wanted = climbing.selectExpr("tree_id", "ancestor AS name")
+    if fits_broadcast(nodes) or not fits_broadcast(wanted):
+        return nodes
+    return stage(nodes.join(F.broadcast(wanted), _NODE, "left_semi"), "tree-ancestors")
+
+
 def _arrived(passes: list[DataFrame]) -> DataFrame:
     return union_all(climbed.drop("passed") for climbed in passes).where("ancestor IS NULL")

@@ -31,7 +31,9 @@ class Dashboard:
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self._table = VersionedTable(spark, root, parse_schema(_COLUMNS), partition_by=["report"])
+        self._table = VersionedTable(
+            spark, root, parse_schema(_COLUMNS), partition_by=["report"], sort_by=["key"]
+        )
 
     def refresh(self, arrivals: DataFrame, nodes: DataFrame) -> None:
         """Compute every report from one reading of the yearly arrivals and the trees, and publish them."""
@@ -48,8 +50,7 @@ class Dashboard:
                 built[name].selectExpr(f"'{name}' AS report", f"string({key}) AS key", *LINE_COLUMNS)
                 for name, key in REPORT_KEYS.items()
             )
-            # Sorted keys let Parquet's page statistics skip to the one panel that a reader asks for.
-            self._table.replace(lines.sortWithinPartitions("report", "key"))
+            self._table.replace(lines)
 
     def is_published(self) -> bool:
         """Whether a refresh has finished in this folder."""

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from statmart.operators.responses import OK, distinct_payloads, assess_responses
 from statmart.operators.shaping import matching
 from statmart.session import parse_schema
 from statmart.sources.archive import RETENTION
+from statmart.sources.folders import children
 from statmart.sources.tables import VersionedFolder, VersionedTable
 
 STATUS_COLUMNS = ("payload_id", "run_id", "source", "fetched_at", "status", "record_count")
@@ -55,9 +57,15 @@ class Ingest:
         skipped = saved_before.join(chosen.select("payload_id").distinct(), "payload_id", "left_semi")
         return processed.unionByName(skipped).select(*STATUS_COLUMNS)
 
-    def current_folder(self) -> str | None:
-        """The folder with every source's current file, once a run has finished."""
-        return self._current.current()
+    def current_folders(self) -> dict[str, str]:
+        """The folder of each source's current file. It is named like that file, so it can serve as a feed."""
+        spark, current = self._current.spark, self._current.current()
+        return {
+            unquote(source.removeprefix("source=")): f"{current}/{source}/{output_file}"
+            for source in (children(spark, current) if current else [])
+            if source.startswith("source=")
+            for output_file in children(spark, f"{current}/{source}")
+        }
 
     def datasets(self) -> DataFrame:
         """One row per source that has a dataset: which response is current, and how many were ever saved."""

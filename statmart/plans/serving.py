@@ -41,9 +41,14 @@ class WarehouseAnswers:
 
     warehouse: Warehouse
 
-    def yearly(self) -> DataFrame:
-        """The yearly rollup with country names and regions."""
-        return with_country(*map(self.warehouse.table, ("agg_migration_yearly", "dim_country")))
+    def yearly(self, country: str | None = None) -> DataFrame:
+        """The yearly rollup with country names and regions, of one country or all."""
+        rollup = self.warehouse.table("agg_migration_yearly")
+        countries = matching(self.warehouse.table("dim_country"), country_name=country)
+        if country is not None:
+            # Unlike the join, a filter on the country's key reaches the rollup's sorted files.
+            rollup = rollup.where(F.col("country_id").isin([row.country_id for row in countries.take(1)]))
+        return with_country(rollup, countries)
 
     def by_country(self) -> DataFrame:
         """The all-time rollup with country names and regions."""
@@ -55,11 +60,11 @@ class WarehouseAnswers:
 
     def migration(self, year: int | None = None, country: str | None = None, limit: int = 1000) -> DataFrame:
         """Country-year rows, newest and largest first."""
-        return marts.query_migration(self.yearly(), year, country, limit)
+        return marts.query_migration(self.yearly(country), year, country, limit)
 
     def country_series(self, country: str | None = None) -> DataFrame:
         """Arrivals year by year."""
-        return marts.country_series(self.yearly(), country)
+        return marts.country_series(self.yearly(country))
 
     def year_ranking(self, year: int | None = None) -> DataFrame:
         """Countries ranked by a year's arrivals."""

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statmart.errors import InputError, MissingInputError
 from statmart.operators.seeds import default_lookup
-from statmart.operators.shaping import conform, normalize_headers, require_columns
+from statmart.operators.shaping import conform, header_name, normalize_headers, require_columns
 from statmart.session import parse_schema
-from statmart.sources.files import read_json, scan_csv, scan_documents
+from statmart.sources.files import read_csv, scan_documents, with_file_order
 from statmart.sources.folders import exists
 
 
@@ -75,15 +75,24 @@ _EXTENSIONS = ("parquet", "csv", "json", "geojson")
 class Feeds:
     """A set of input feeds, each a file or folder named ``<feed>.parquet``, ``.csv`` or ``.json``.
 
-    Keyword arguments place a feed elsewhere: at a path, in a DataFrame, or nowhere (``None``).
+    A keyword argument named after a feed places it elsewhere: at a path, in a DataFrame, or nowhere
+    (``None``). Turn ``multiline_csv`` off if no cell holds a line break, so that large files are split.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **inputs: str | DataFrame | None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        *,
+        multiline_csv: bool = True,
+        **inputs: str | DataFrame | None,
+    ):
         unknown = sorted(inputs.keys() - LAYOUTS.keys())
         if unknown:
             raise ValueError(f"Unknown feeds: {', '.join(unknown)}")
         self.spark = spark
         self._folder = folder
+        self._multiline_csv = multiline_csv
         self._inputs = inputs
         self._opened: dict[str, DataFrame] = {}
         self._opening = {name: Lock() for name in LAYOUTS}
@@ -92,7 +101,8 @@ class Feeds:
 
     def only(self, *names: str) -> "Feeds":
         """The same set, as if nothing but these feeds had been delivered."""
-        return Feeds(self.spark, **{name: self._locate(name) for name in names})
+        places = {name: self._locate(name) for name in names}
+        return Feeds(self.spark, multiline_csv=self._multiline_csv, **places)
 
     def has(self, name: str) -> bool:
         """Whether the feed has been delivered."""
@@ -104,7 +114,7 @@ class Feeds:
         return place.rstrip("/").rpartition("/")[2] if isinstance(place, str) else name
 
     def raw(self, name: str) -> DataFrame:
-        """The feed as delivered, under its own headers. A CSV feed is parsed once for all jobs."""
+        """The feed as delivered, under its own headers. Files without ``line_no`` are numbered, once."""
         with self._opening[name]:
             if name not in self._opened:
                 self._opened[name] = self._owner.copy().run(self._open, self._require(name), LAYOUTS[name])
@@ -153,13 +163,18 @@ class Feeds:
     def _open(self, place: str | DataFrame, layout: Layout) -> DataFrame:
         if not isinstance(place, str):
             return place
-        if _extension(place) == "csv":
-            return scan_csv(self.spark, place)
-        if _extension(place) not in ("json", "geojson"):
-            return self.spark.read.parquet(place)
+        rows = self._scan(place, layout)
+        absent = set(parse_schema(layout.schema).names) - set(map(header_name, rows.columns))
+        return with_file_order(rows) if "line_no" in absent else rows
+
+    def _scan(self, path: str, layout: Layout) -> DataFrame:
+        if _extension(path) == "csv":
+            return read_csv(self.spark, path, multiline=self._multiline_csv)
+        if _extension(path) not in ("json", "geojson"):
+            return self.spark.read.parquet(path)
         if layout.documents:
-            return scan_documents(self.spark, place)
-        return read_json(self.spark, place, layout.schema)
+            return scan_documents(self.spark, path)
+        return self.spark.read.json(path, primitivesAsString=True, mode="FAILFAST")
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statmart.functions.times import date_stamp, utc_date
@@ -29,17 +28,14 @@ def read_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataF
     return spark.read.options(**_CSV_OPTIONS, multiLine=multiline, enforceSchema=False).csv(path)
 
 
-def scan_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
-    """`read_csv` with ``file_id``, a hash of the file's path, and ``line_no``.
+def with_file_order(scanned: DataFrame) -> DataFrame:
+    """Add ``line_no`` and ``file_id`` to rows straight from a file scan of any format.
 
-    Unless the files have a ``line_no`` of their own, it counts the records in order of path and place.
+    The first counts the rows in order of path and place, and the second is a hash of the path.
     """
-    rows = read_csv(spark, path, multiline=multiline)
-    file_id = "xxhash64(_metadata.file_path) AS file_id"
-    if "line_no" in rows.columns:
-        return rows.selectExpr("*", file_id).withColumn("line_no", F.col("line_no").cast("bigint"))
     place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS _place"
-    return number_rows(rows.selectExpr("*", file_id, place), ["_place"], "line_no").drop("_place")
+    placed = scanned.selectExpr("*", "xxhash64(_metadata.file_path) AS file_id", place)
+    return number_rows(placed, ["_place"], "line_no").drop("_place")
 
 
 def scan_documents(spark: SparkSession, path: str) -> DataFrame:

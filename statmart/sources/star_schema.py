@@ -17,11 +17,12 @@ STAMP_COLUMNS = ("created_at", "updated_at", "load_timestamp", "last_updated")
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns, further unique columns, folder partitioning and column defaults."""
+    """A table's columns, further unique columns, folder partitioning, file order and column defaults."""
 
     columns: str
     unique: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
 
     @property
@@ -78,6 +79,7 @@ TABLES = {
         " avg_monthly_arrivals decimal(10,2), last_updated timestamp",
         unique=("country_id", "year"),
         partition_by=("year",),
+        sort_by=("country_id",),
     ),
     "agg_migration_by_country": Table(
         f"agg_id bigint NOT NULL, country_id bigint NOT NULL, {_TOTALS},"

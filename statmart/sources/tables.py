@@ -67,10 +67,14 @@ class VersionedFolder:
 
 @dataclass(frozen=True)
 class VersionedTable(VersionedFolder):
-    """A Parquet table that is replaced whole. It reads as empty until it is first written."""
+    """A Parquet table that is replaced whole. It reads as empty until it is first written.
+
+    Its files are sorted by ``sort_by``, so that a filter on those columns skips most Parquet pages.
+    """
 
     schema: StructType
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """The rows of the current version; later replacements don't affect the returned DataFrame."""
@@ -93,7 +97,10 @@ class VersionedTable(VersionedFolder):
             self._writer(rows).parquet(current, mode="append")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return _in_order(rows, self.schema).write.partitionBy(*self.partition_by)
+        rows = _in_order(rows, self.schema)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        return rows.write.partitionBy(*self.partition_by)
 
 
 @dataclass(frozen=True)

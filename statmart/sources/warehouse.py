@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +34,9 @@ VIEWS = {
     ),
 }
 
+# Warehouses share the session's view names, so one must not register while another's SQL is resolved.
+_VIEW_NAMES = RLock()
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -43,8 +47,8 @@ class Warehouse:
 
     def storage(self, name: str) -> VersionedTable:
         """The stored form of a declared table."""
-        table = TABLES[name]
-        return VersionedTable(self.spark, f"{self.root}/{name}", table.schema, table.partition_by)
+        table, path = TABLES[name], f"{self.root}/{name}"
+        return VersionedTable(self.spark, path, table.schema, table.partition_by, table.sort_by)
 
     def has(self, name: str) -> bool:
         """Whether the table has been written."""
@@ -97,16 +101,19 @@ class Warehouse:
             rows = self.view(name) if name in VIEWS else self.table(name)
             rows.createOrReplaceTempView(name)
 
-        run_together(self.spark, [partial(register_one, name) for name in (*VIEWS, *TABLES)])
+        with _VIEW_NAMES:
+            run_together(self.spark, [partial(register_one, name) for name in (*VIEWS, *TABLES)])
 
     def sql(self, query: str, parameters: Mapping[str, object] | Sequence[object] | None = None) -> DataFrame:
         """Answer a SELECT in Spark SQL, with ``:name`` or ``?`` parameters.
 
         The text is put in parentheses, where Spark's grammar admits a query and nothing else, so any
-        statement that would change a table fails to parse.
+        statement that would change a table fails to parse. This guards against mistakes; against untrusted
+        users, rely on storage permissions.
         """
-        self.register()
-        return self.spark.sql(f"(\n{query.strip().rstrip(';')}\n)", args=parameters)
+        with _VIEW_NAMES:
+            self.register()
+            return self.spark.sql(f"(\n{query.strip().rstrip(';')}\n)", args=parameters)
 
     def superseded(self) -> list[str]:
         """The folders of replaced table versions, which can be removed once their readers have finished."""

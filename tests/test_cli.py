@@ -60,16 +60,22 @@ def test_from_csv_files_to_a_panel(run, feeds, tmp_path):
     assert run("panel", "position", "China", *reports)[0]["value"] == "#1 of 2 countries"
 
 
-def test_ingest_from_a_landing_folder(run, feeds, tmp_path):
-    settings = {"source": "radar", "enabled": True, "url": "file:x", "output_file": "radar.csv"}
+def test_from_landed_responses_to_the_warehouse(run, feeds, tmp_path):
+    settings = {"source": "border", "enabled": True, "url": "file:x", "output_file": "border.csv"}
     formats = {"input_format": "json", "output_format": "csv"}
     (feeds / "feed_sources.json").write_text(json.dumps(settings | formats))
-    for source in ("radar", "unlisted"):
-        (tmp_path / "landing" / source).mkdir(parents=True)
-        (tmp_path / "landing" / source / "1.json").write_text('{"indicators": [{"name": "a", "value": 2}]}')
-    folders = ("--datasets", tmp_path / "datasets", "--feeds", feeds, "--landing", tmp_path / "landing")
-    (summary,) = run("ingest", *folders)
+    for source in ("border", "unlisted"):
+        path = tmp_path / "landing" / source / "1.json"
+        path.parent.mkdir(parents=True)
+        path.write_text('{"rows": [{"country": "Alba", "year": 2020, "estimate": 2}]}')
+
+    datasets, store = tmp_path / "datasets", ("--warehouse", tmp_path / "warehouse")
+    (summary,) = run("ingest", "--datasets", datasets, "--feeds", feeds, "--landing", tmp_path / "landing")
+    run("load", *store, "--ingested", datasets, "--feed", "migration_feed=border")
+
     assert (summary["succeeded"], summary["failed"]) == (1, 1)
+    expected = {"country_name": "Alba", "year": 2020, "arrivals": 2, "net_migration": 2}
+    assert run("ask", "country-series", "--country", "Alba", *store) == [expected]
 
 
 @pytest.mark.parametrize(

@@ -43,8 +43,11 @@ def sources(feed):
 
 
 def current_texts(ingest):
-    paths = Path(ingest.current_folder()).glob("source=*/output_file=out/part*")
-    return {path.parts[-3].removeprefix("source="): path.read_text().removesuffix("\n") for path in paths}
+    return {
+        source: path.read_text().removesuffix("\n")
+        for source, folder in ingest.current_folders().items()
+        for path in Path(folder).glob("part*")
+    }
 
 
 def test_each_source_is_saved_in_its_own_format(spark, tmp_path, payloads, sources):

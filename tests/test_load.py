@@ -23,6 +23,7 @@ from tests.compare import assert_rows, plan_of, rows_of
 from tests.faults import breaking, failing_once
 
 RUN_TIME = datetime(2024, 5, 1, 23, 30, tzinfo=UTC)
+# All figures in these tests are made up.
 MIGRATION = [
     ("China ", "2020", "10"),
     ("Brio", "2012", "99"),
@@ -102,15 +103,16 @@ def test_standard_questions_take_filters_and_limits(loaded):
 
     assert listed() == listed(limit=-1) == [("China", 2021), ("Alba", 2021), ("China", 2020)]
     assert listed(limit=1) == listed(year=2021, country="China") == [("China", 2021)]
-    assert listed(year=2020, country="Alba") == []
+    assert listed(year=2020, country="Alba") == listed(country="Nowhere") == []
     assert_rows(answers.top_countries(1), [(1, "China", 17, 17)])
     assert_rows(answers.yearly_totals(), [(2020, 10, 10, 1), (2021, 12, 12, 2)])
     assert_rows(answers.year_ranking(2021).select("country_name", "position"), [("China", 1), ("Alba", 2)])
     assert_rows(answers.exports().select("position", "name"), [(1, "wool"), (2, "goods")])
 
 
-def test_a_question_about_one_year_opens_only_its_folder(loaded):
-    assert re.search(r"PartitionFilters: .* = 2021\)", plan_of(WarehouseAnswers(loaded).migration(year=2021)))
+def test_filters_on_year_and_country_reach_the_rollups_files(loaded):
+    plan = plan_of(WarehouseAnswers(loaded).migration(year=2021, country="Alba"))
+    assert re.search(r"PartitionFilters: .* = 2021\)\]\nPushedFilters: .*EqualTo\(country_id,3\)", plan)
 
 
 def test_sql_takes_parameters_and_any_form_of_query(loaded):

@@ -104,7 +104,7 @@ def test_split_csv_files_are_numbered_in_file_order(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 1000})
     for name, numbers in (("b.csv", range(500, 2000)), ("a.csv", range(500))):
         (tmp_path / name).write_text("\n".join(["n", *map(str, numbers)]))
-    rows = files.scan_csv(spark, str(tmp_path), multiline=False)
+    rows = files.with_file_order(files.read_csv(spark, str(tmp_path), multiline=False))
     assert_rows(rows.select("n", "line_no"), [(str(n), n + 1) for n in range(2000)])
 
 
@@ -115,6 +115,15 @@ def test_a_csv_feed_is_matched_by_trimmed_lower_cased_headers_and_aliases(spark,
     assert_rows(Feeds(spark, str(tmp_path)).read("gdp_feed"), expected)
 
 
+@pytest.mark.parametrize("extension", ["parquet", "json"])
+def test_other_files_without_line_numbers_get_them_too(spark, tmp_path, extension):
+    schema = "Country string, Year int, Estimate int"
+    rows = literal_rows(spark, [("Brio", 2020, 5), ("Alba", 2021, 7)], schema)
+    rows.write.save(str(tmp_path / f"annual_arrivals.{extension}"), extension)
+    expected = [(1, "Brio", "2020", "5"), (2, "Alba", "2021", "7")]
+    assert_rows(Feeds(spark, str(tmp_path)).read("annual_arrivals"), expected)
+
+
 @pytest.mark.parametrize(
     ("header", "message"),
     [("country,year", "Missing required columns: estimate"), ("country,year,estimate,Year ", "Clashing")],

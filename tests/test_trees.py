@@ -6,10 +6,12 @@ from statmart.operators.trees import Forest
 from tests.compare import assert_rows
 
 
-@pytest.fixture(params=["broadcast", "shuffled"])
-def either_way(request):
+@pytest.fixture(params=["broadcast", "shuffled", "shuffled at first"])
+def any_way(request, configure):
     if request.param == "shuffled":
         request.getfixturevalue("as_if_large")
+    elif request.param == "shuffled at first":
+        configure({"spark.sql.autoBroadcastJoinThreshold": 2000})
 
 
 def chain(tree_id, depth):
@@ -17,7 +19,7 @@ def chain(tree_id, depth):
     return [(tree_id, str(n), str(n - 1) if n else None, str(n)) for n in range(depth, -1, -1)]
 
 
-@pytest.mark.usefixtures("either_way")
+@pytest.mark.usefixtures("any_way")
 def test_chains_of_every_length_have_whole_paths_and_totals(feed):
     depths = [*range(19), 33]
     forest = Forest(feed("tree_nodes", *(node for n in depths for node in chain(n, n))), track_paths=True)
