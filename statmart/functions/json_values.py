@@ -3,7 +3,7 @@
 The ``first_*`` functions and `difference` read ``record``, a JSON object's fields as a map of texts.
 """
 
-from statmart.functions.cells import decimal_sql, double_sql
+from statmart.functions.cells import WHITE_SPACE, decimal_sql, double_sql
 from statmart.functions.sql_text import listed, quoted
 
 # Wide enough for every 64-bit integer, with room for a fraction to cut off.
@@ -44,9 +44,10 @@ def first_integer(*names: str, dtype: str = "bigint", default: str = "0") -> str
     """Like `first_double`, but it cuts off a fraction and passes over a number that the type can't hold."""
 
     def nonzero(text: str) -> str:
+        exact = f"try_cast(btrim({text}, '{WHITE_SPACE}') AS {_EXACT})"
         return rf"""
             CASE WHEN {text} RLIKE r'^[1-9][0-9]{{0,8}}\z' THEN CAST({text} AS {dtype})
-                 WHEN {double_sql(text)} != 0 THEN try_cast(try_cast({text} AS {_EXACT}) AS {dtype})
+                 WHEN {double_sql(text)} != 0 THEN try_cast({exact} AS {dtype})
             END"""
 
     return _first([nonzero(_field(name)) for name in names], default)

@@ -73,8 +73,9 @@ class Forest:
     def invalid_trees(self) -> DataFrame:
         """The `validation` rows of the trees that are left out."""
         invalid = stage(self.validation().where("NOT is_valid"), "invalid-trees")
-        if (example := invalid.first()) is not None:
-            logger.warning("Leaving out invalid trees, such as %s", example.asDict())
+        count, nodes, first = invalid.selectExpr("count(*)", "sum(node_count)", "min(tree_id)").first()
+        if count:
+            logger.warning("Leaving out %d invalid trees with %d nodes; the first is %d", count, nodes, first)
         return invalid
 
     def paths(self) -> DataFrame:

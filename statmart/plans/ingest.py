@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from statmart.functions.times import file_stamp, in_utc
 from statmart.operators.envelopes import TRANSFORMS, Transform
-from statmart.operators.responses import OK, distinct_payloads, assess_responses, with_content
+from statmart.operators.responses import OK, assess_responses, distinct_payloads, with_content
 from statmart.operators.shaping import matching
 from statmart.session import parse_schema
 from statmart.sources.archive import RETENTION

@@ -20,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             # A failed task gets a second attempt, as it would on a cluster.
             "spark.master": "local[*,2]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.ui.showConsoleProgress": "false",

@@ -115,6 +115,12 @@ def test_a_body_outside_its_envelope_gets_the_default_unwrapping(payloads):
     assert_rows(reshaped.selectExpr("reshaped", "property", "to_json(records)"), [(None, "rows", "[7,8]")])
 
 
+def test_a_quoted_number_may_be_padded_like_any_cell(payloads):
+    body = '{"migration": [{"arrivals": "\N{NO-BREAK SPACE}12.9 ", "departures": "+2"}]}'
+    reshaped = envelopes.reshape(parse_documents(payloads(("flows", body))), envelopes.FLOWS)
+    assert_rows(envelopes.reshaped_rows(reshaped), [(0, 1, None, 12, 2, 10)])
+
+
 def test_bundles_are_plain_csv_and_are_replaced_only_by_records(spark, tmp_path, payloads, sources):
     bundles = CsvBundles(spark, str(tmp_path), bundle_bytes=100)
     settings = sources(ports=("csv", "csv", ["b", "a"]))

@@ -2,6 +2,7 @@
 
 import importlib
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -17,10 +18,25 @@ def sql_of(query):
 CHECKED = {name: query for name, query in all_queries().items() if sql_of(query)}
 
 
+def compare_with_sql(spark, folder, name):
+    result = CHECKED[name](spark, folder)
+    assert_matches_sql(result, sql_of(CHECKED[name]), folder)
+    return result
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def comparisons(spark, request):
+    """The selected comparisons, run several at a time because each leaves most cores idle."""
+    folder = request.getfixturevalue(request.param)
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in selected)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare_with_sql, spark, folder, name) for name in names}
+
+
 @pytest.mark.parametrize("name", CHECKED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = CHECKED[name](spark, data_dir)
-    assert_matches_sql(result, sql_of(CHECKED[name]), data_dir)
+def test_query_matches_its_sql(comparisons, name):
+    result = comparisons[name].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
@@ -35,7 +51,7 @@ def test_full_load_logs_the_expected_counters(spark, data_dir):
     ["load_fact_migration", "year_ranking", "map_layer", "tree_paths", "archive_and_expire_versions"],
 )
 def test_salted_joins_and_ranged_numbering_give_the_same_rows(spark, awkward_dir, name):
-    assert_matches_sql(CHECKED[name](spark, awkward_dir), sql_of(CHECKED[name]), awkward_dir)
+    compare_with_sql(spark, awkward_dir, name)
 
 
 @pytest.mark.parametrize(
@@ -54,4 +70,4 @@ def test_salted_joins_and_ranged_numbering_give_the_same_rows(spark, awkward_dir
     ],
 )
 def test_jobs_cope_with_empty_feeds(spark, empty_dir, name):
-    assert_matches_sql(CHECKED[name](spark, empty_dir), sql_of(CHECKED[name]), empty_dir)
+    compare_with_sql(spark, empty_dir, name)

@@ -69,6 +69,6 @@ def test_every_kind_of_fault_is_counted_and_spares_the_other_trees(feed, caplog)
     assert_rows(forest.totals().select("tree_id", "name", "total"), expected)
     assert_rows(forest.leaves().select("tree_id"), [(1,), (1,), (1,), (7,)])
     assert_rows(forest.invalid_trees.select("tree_id"), [(2,), (3,), (4,), (5,), (6,)])
-    assert "Leaving out invalid trees" in caplog.text
+    assert "Leaving out 5 invalid trees with 36 nodes; the first is 2" in caplog.text
     with pytest.raises(ValueError, match="track_paths"):
         forest.paths()
