@@ -6,7 +6,7 @@ names and loads an unreadable estimate as 0. The dashboard keeps names as writte
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmart.domain import AGE_BAND_OF_LABEL, CALENDAR, YearSpan
@@ -25,18 +25,19 @@ IS_WELL_FORMED = f"reason IS NULL OR reason = '{OUTSIDE_CALENDAR}'"
 
 
 def screen_migration(feed: DataFrame, span: YearSpan | None = CALENDAR) -> DataFrame:
-    """Add ``country_name``, ``year_no``, ``arrivals`` and the ``reason`` why a row can't be loaded.
+    """Add ``country_name``, ``year_no``, ``arrivals`` and, as ``reason``, the `rejection_reason`."""
+    arrivals = F.zeroifnull(leading_integer("estimate"))
+    parsed = with_parsed(feed, country_name=trimmed("country"), year_no=leading_year("year"))
+    return parsed.withColumns({"arrivals": arrivals, "reason": rejection_reason(span)})
+
 
-    The reason is null for a loadable row. Without a span every readable year is accepted.
-    """
-    reason = f"""
+def rejection_reason(span: YearSpan | None = CALENDAR) -> Column:
+    """Why a ``country_name`` and ``year_no`` can't be loaded, or null. Without a span any year will do."""
+    return F.expr(f"""
         CASE WHEN country_name IS NULL OR country_name = '' THEN '{BLANK_COUNTRY}'
              WHEN year_no IS NULL THEN '{BAD_YEAR}'
              WHEN NOT ({span.covers("year_no") if span else "true"}) THEN '{OUTSIDE_CALENDAR}'
-        END"""
-    arrivals = F.zeroifnull(leading_integer("estimate"))
-    parsed = with_parsed(feed, country_name=trimmed("country"), year_no=leading_year("year"))
-    return parsed.withColumns({"arrivals": arrivals, "reason": F.expr(reason)})
+        END""")
 
 
 def clean_migration(feed: DataFrame, span: YearSpan | None = CALENDAR) -> DataFrame:

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from statmart.functions.json_values import elements, kind_of, member
 from statmart.operators.shaping import numbered_elements, with_parsed
-
-_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+from statmart.session import set_default
 
 
 def parse_documents(rows: DataFrame, body: str = "body") -> DataFrame:
@@ -15,9 +14,7 @@ def parse_documents(rows: DataFrame, body: str = "body") -> DataFrame:
     Of repeated keys the last counts. Spark offers that only as a session setting, which is switched on
     here unless the session has chosen for itself.
     """
-    conf = rows.sparkSession.conf
-    if conf.get(_REPEATED_KEYS_SETTING, None) is None:
-        conf.set(_REPEATED_KEYS_SETTING, "true")
+    set_default(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")
     # Spark stops reading after the first value and would accept trailing text. So the body is parsed as
     # the first element of an array, and must be followed directly by its own hash.
     seal = f"string(xxhash64({body}))"

@@ -21,8 +21,9 @@ _temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path under the cluster's shared folder."""
-    return f"{_shared_folder(spark).rstrip('/')}/statmart/{purpose}-{uuid.uuid4().hex}"
+    """A new path in this application's part of the cluster's shared folder."""
+    own_part = f"{_shared_folder(spark).rstrip('/')}/statmart/{spark.sparkContext.applicationId}"
+    return f"{own_part}/{purpose}-{uuid.uuid4().hex}"
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:

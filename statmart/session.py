@@ -14,11 +14,12 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-# No result depends on these; they are what the command line starts its own session with.
-SESSION_SETTINGS = {
-    "spark.ui.enabled": "false",
+# The jobs work in any session; these are for the one that the command line starts.
+START_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A join needn't sort its rows once every partition of one side has been measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
@@ -27,8 +28,18 @@ def start_session(name: str = "statmart", settings: Mapping[str, str] | None = N
     running = SparkSession.getActiveSession()
     if running is not None:
         return running
-    chosen = SESSION_SETTINGS | dict(settings or {})
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=START_SETTINGS | dict(settings or {})).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        set_default(spark, key, value)
+    return spark
+
+
+def set_default(spark: SparkSession, key: str, value: str) -> bool:
+    """Change a session setting unless it has been chosen already, and tell whether it was changed."""
+    is_unset = spark.conf.get(key, None) is None
+    if is_unset:
+        spark.conf.set(key, value)
+    return is_unset
 
 
 @cache

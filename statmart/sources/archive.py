@@ -49,7 +49,15 @@ class ArchivedDataset:
 
         Age counts back from ``now``, by default the current delivery's time. Expired folders aren't read.
         """
-        end = epoch_micros(now) if now else self.current.mark() or 0
-        kept = self.history.read().where(F.col(_VERSION) >= end - keep // timedelta(microseconds=1))
+        kept = self.history.read().where(F.col(_VERSION) >= self._oldest_kept(now, keep))
         stamped = kept.withColumn("version_ts", F.timestamp_micros(_VERSION)).drop(_VERSION)
         return stamped.withColumn("version_label", file_stamp("version_ts"))
+
+    def expired(self, now: datetime | None = None, keep: timedelta = RETENTION) -> list[str]:
+        """The folders of the backups that `retained` no longer serves, which housekeeping may remove."""
+        oldest_kept = self._oldest_kept(now, keep)
+        return [folder for version, folder in self.history.partitions().items() if int(version) < oldest_kept]
+
+    def _oldest_kept(self, now: datetime | None, keep: timedelta) -> int:
+        end = epoch_micros(now) if now else self.current.mark() or 0
+        return end - keep // timedelta(microseconds=1)

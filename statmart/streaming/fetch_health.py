@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.functions.times import utc_date
-from statmart.session import parse_schema
+from statmart.session import parse_schema, set_default
 from statmart.sources.tables import VersionedTable
 from statmart.streaming.draining import drain, is_replay
 
@@ -73,11 +73,9 @@ def _first_sightings(payloads: DataFrame) -> DataFrame:
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Keep state in RocksDB instead of the executors' heaps, unless the session has chosen a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    is_changed = set_default(spark, _STATE_STORE_SETTING, _ROCKSDB)
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        if is_changed:
+            spark.conf.unset(_STATE_STORE_SETTING)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmart.functions.times import in_utc
-from statmart.operators.cleaning import IS_LOADABLE, IS_WELL_FORMED, screen_migration
+from statmart.operators.cleaning import IS_LOADABLE, IS_WELL_FORMED, rejection_reason, screen_migration
 from statmart.operators.dimensions import feed_countries, upsert_countries
 from statmart.operators.rollups import add_to_yearly_rollup, with_flows
 from statmart.operators.shaping import matching
@@ -63,13 +63,13 @@ class MigrationStream:
 
 def _sum_batch(batch: DataFrame) -> DataFrame:
     """Parse the batch once, into sums that also cover its rejected rows."""
-    groups = screen_migration(batch).groupBy("country_name", F.expr("year_no AS year"), "reason")
+    groups = screen_migration(batch).groupBy("country_name", "year_no")
     sums = groups.agg(
         F.expr("min(line_no) AS line_no"),
         F.expr("count(*) AS fact_rows"),
         F.expr("sum(arrivals) AS total_arrivals"),
     )
-    return with_flows(sums)
+    return with_flows(sums).withColumn("reason", rejection_reason()).withColumnRenamed("year_no", "year")
 
 
 def _count_rows(sums: DataFrame) -> Counters:

@@ -96,7 +96,10 @@ def test_a_backup_is_served_for_exactly_ninety_days(spark, tmp_path, delivery):
     dataset.replace(deliveries)
     last_moment = NEXT_DAY + timedelta(days=90)
     assert_rows(dataset.retained(last_moment).select("country"), [("old",)])
-    assert dataset.retained(last_moment + timedelta(microseconds=1)).isEmpty()
+    assert dataset.expired(last_moment) == []
+    too_late = last_moment + timedelta(microseconds=1)
+    assert dataset.retained(too_late).isEmpty()
+    assert_rows(spark.read.parquet(*dataset.expired(too_late)).select("country"), [("old",)])
 
 
 def test_merging_in_instalments_equals_merging_at_once(lake, instalments, awkward_dir):
