@@ -21,6 +21,7 @@ def join_lookup(
     spread_by: Sequence[str],
     how: str = "left",
     costly: bool = False,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a lookup with one row per key, without sending any key's rows to a single task.
 
@@ -28,13 +29,17 @@ def join_lookup(
     each hot one is salted: its rows are spread by a hash of ``spread_by``, which should tell them apart,
     and its lookup row is copied once per salt. The salt depends on the data alone, so retried tasks
     agree. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Rows that are ``costly`` to
-    compute are staged before they are counted.
+    compute are staged before they are counted. A caller that has counted them already spares that pass by
+    giving ``key_counts``: the keys with their number of rows as ``count``.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
 
-    rows = stage(rows, "lookup-rows") if costly else rows
-    salt_counts = _salt_counts(rows, on)
+    if key_counts is None:
+        rows = stage(rows, "lookup-rows") if costly else rows
+        salt_counts = _salt_counts(rows.groupBy(F.xxhash64(*on).alias("key_hash")).count())
+    else:
+        salt_counts = _salt_counts(key_counts.select(F.xxhash64(*on).alias("key_hash"), "count"))
     if not salt_counts:
         return rows.join(lookup, list(on), how)
     hot_keys = F.broadcast(literal_rows(rows.sparkSession, salt_counts, "_key_hash bigint, _salts bigint"))
@@ -54,13 +59,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def _salt_counts(rows: DataFrame, on: Sequence[str]) -> list[tuple[int, int]]:
+def _salt_counts(counts: DataFrame) -> list[tuple[int, int]]:
     """The hash and the number of pieces of each key that holds over half a partition's share of the rows.
 
     Whatever the data, there are fewer such keys than twice the number of shuffle partitions.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(F.xxhash64(*on).alias("key_hash")).count()
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = F.col("count") / counts.select(F.sum("count")).scalar()
     pieces = counts.select("key_hash", F.ceil(share * partitions * _PIECES_PER_PARTITION).alias("pieces"))
     return [tuple(row) for row in pieces.where(f"pieces > {_PIECES_PER_PARTITION // 2}").collect()]
