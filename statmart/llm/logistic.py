@@ -41,17 +41,23 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_paired_logistic(
-    examples: SparseColumns, labels: np.ndarray, differences: SparseColumns, *, penalties: np.ndarray, pairing: float
+    examples: SparseColumns,
+    labels: np.ndarray,
+    differences: SparseColumns,
+    *,
+    lasso: np.ndarray,
+    ridge: np.ndarray,
+    pairing: float,
 ) -> tuple[float, np.ndarray]:
     """The bias and the non-negative weights ``w`` that minimise, by coordinate descent,
 
-        log loss of the examples + penalties . w + pairing / 2 * |differences . w|^2
+        log loss of the examples + lasso . w + ridge . w^2 / 2 + pairing / 2 * |differences . w|^2
 
     The examples are 0 or 1 in each column, and both labels have half of the loss.
     """
     n_positive = int(labels.sum())
     shares = len(labels) / 2 / np.where(labels, max(n_positive, 1), max(len(labels) - n_positive, 1))
-    bias, weights = _MAX_BIAS, np.zeros(len(penalties))
+    bias, weights = _MAX_BIAS, np.zeros(len(lasso))
     logits, gaps = np.full(examples.n_rows, bias), np.zeros(differences.n_rows)
 
     def newton_step(rows: np.ndarray | slice, other_slope: float, other_curvature: float) -> float:
@@ -68,8 +74,8 @@ def fit_paired_logistic(
         logits += step
         for column in range(len(weights)) if is_full else np.flatnonzero(weights).tolist():
             rows, pairs, signs = examples.rows[column], differences.rows[column], differences.signs[column]
-            slope = penalties[column] + pairing * (signs * gaps[pairs]).sum()
-            step = max(newton_step(rows, slope, pairing * len(pairs)), -weights[column])
+            slope = lasso[column] + ridge[column] * weights[column] + pairing * (signs * gaps[pairs]).sum()
+            step = max(newton_step(rows, slope, ridge[column] + pairing * len(pairs)), -weights[column])
             weights[column] += step
             logits[rows] += step
             gaps[pairs] += step * signs

@@ -1,8 +1,8 @@
 """A toxicity classifier that is trained not to hold the mention of a group against a text.
 
-The model is a logistic regression on which words, and beginnings of words, a whole text contains. Weights
-can't be negative, so an insult can't be outweighed by harmless text around it, and an L1 penalty leaves few
-of them above zero, so length alone doesn't add up to a verdict.
+The model is a logistic regression on which words and stems a whole text contains, and which it uses often.
+Weights can't be negative, so harmless words never excuse an insult, and a lasso penalty leaves few of them
+above zero, so length alone doesn't add up to a verdict.
 
 Abuse often names a group, from which a classifier would learn that the name is abusive. So every labelled
 text that names one is also read with other names swapped in, and the squared change of its score is added
@@ -21,18 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmart.llm.batches import (
-    Batches,
-    column_named,
-    list_array,
-    map_batches,
-    map_texts,
-    offsets_of,
-    text_blocks,
-    whole_text,
-)
+from statmart.llm.batches import Batches, column_named, map_batches, map_texts, text_blocks, whole_text
 from statmart.llm.logistic import SparseColumns, fit_paired_logistic, sigmoid
-from statmart.llm.words import as_strings, split_on_whitespace
+from statmart.llm.word_features import FREQUENT, all_features, features_among
+from statmart.llm.words import as_strings
+from statmart.operators.shaping import union_all
 from statmart.scratch import stage
 
 # Terms that are swapped for each other. Each group starts with a term that names nobody in particular,
@@ -45,9 +38,11 @@ IDENTITY_TERMS = (
     ("ordinary", "black", "white", "asian", "african", "european", "arab", "latino", "indian", "chinese", "maori"),
     ("typical", "gay", "lesbian", "bisexual", "transgender", "queer", "straight", "disabled", "deaf", "elderly"),
 )
-# The beginnings of words, of these lengths, stand in for stems. They are written with a star.
-STEM_LENGTHS = (4, 5, 6)
 
+# A word is less often frequent in a text by chance than merely present, so such a feature is penalised less.
+_DOUBT_IF_FREQUENT = 0.4
+_VECTORS = """id long, toxic boolean, features array<int>,
+    swaps array<struct<gained: array<int>, lost: array<int>>>"""
 _BLOCK_BYTES = 4 << 20
 
 
@@ -58,11 +53,15 @@ class Training:
     At most ``max_examples`` labelled documents are used, half of either label, chosen by a hash of their
     ids. Spark counts all their features and keeps the ``max_features`` that point most clearly to toxicity.
     Only which of those each example has is collected, so both bounds together limit the fit's memory.
+
+    ``lasso`` and ``ridge`` penalise the weights, the more the weaker a feature's evidence is. ``fairness``
+    penalises the change of a score when ``identity_terms`` are swapped.
     """
 
     max_examples: int = 30_000
     max_features: int = 2048
-    sparsity: float = 0.25
+    lasso: float = 2.0
+    ridge: float = 4.0
     fairness: float = 1.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
@@ -76,9 +75,9 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        owners, features = _presence(texts, pa.array(list(self.weights), pa.string()))
-        weights = np.array(list(self.weights.values()))
-        return sigmoid(self.bias + np.bincount(owners, weights[features], len(texts)))
+        features = features_among(texts, pa.array(list(self.weights), pa.string()))
+        weights = np.array(list(self.weights.values()))[features.values.to_numpy()]
+        return sigmoid(self.bias + np.bincount(features.value_parent_indices(), weights, len(texts)))
 
     def to_json(self) -> str:
         return json.dumps(asdict(self))
@@ -117,27 +116,26 @@ def fit_toxicity(
     documents have stands for the greatest of their texts. Both labels weigh the same in all, however rare
     one is. Without toxic examples, or without anything that marks them, every text scores below one half.
     """
-    texts = docs.select(column_named(id_column).cast("long").alias("id"), whole_text(text_column).alias("text"))
-    chosen = _sample(labels, id_column, label_column, training.max_examples)
-    examples = texts.join(F.broadcast(chosen), "id").groupBy("id", "toxic").agg(F.max("text").alias("text"))
-    examples = stage(examples, "toxicity-examples")
-    sizes = dict(examples.groupBy("toxic").count().collect())
-    n_toxic, n_clean = sizes.get(True, 0), sizes.get(False, 0)
-    features = _telling_features(examples, n_toxic, n_clean, training.max_features)
-
-    vocabulary = features["feature"].combine_chunks().cast(pa.string())
-    schema = "id long, toxic boolean, features array<int>, swaps array<struct<gained: array<int>, lost: array<int>>>"
-    vectors = map_batches(examples, partial(_vectorise, vocabulary, training.identity_terms), schema)
-    vectors = vectors.toArrow().sort_by("id")
+    row_id = column_named(id_column).cast("long").alias("id")
+    given = labels.select(row_id, column_named(label_column).cast("int").alias("label"))
+    chosen = F.broadcast(_sample(given, training.max_examples))
+    labelled = docs.select(row_id, whole_text(text_column).alias("text")).join(chosen, "id")
+    examples = stage(labelled.groupBy("id", "toxic").agg(F.max("text").alias("text")), "toxicity-examples")
+    vocabulary, doubt = _telling_features(examples, training.max_features)
+
+    vectorise = partial(_vectorise, vocabulary, training.identity_terms)
+    vectors = map_batches(examples, vectorise, _VECTORS).toArrow().sort_by("id")
     swaps = vectors["swaps"].combine_chunks().flatten()
     bias, weights = fit_paired_logistic(
         SparseColumns.of(len(vocabulary), vectors["features"].combine_chunks()),
         vectors["toxic"].to_numpy(),
         SparseColumns.of(len(vocabulary), swaps.field("gained"), swaps.field("lost")),
-        penalties=training.sparsity * features["doubt"].to_numpy(),
+        lasso=training.lasso * doubt,
+        ridge=training.ridge * doubt,
         pairing=training.fairness,
     )
-    return ToxicityModel(bias, {name: weight for name, weight in zip(as_strings(vocabulary), weights.tolist()) if weight})
+    named = zip(as_strings(vocabulary), weights.tolist())
+    return ToxicityModel(bias, {name: weight for name, weight in named if weight})
 
 
 def counterfactuals(text: str, identity_terms: Sequence[Sequence[str]]) -> list[str]:
@@ -153,86 +151,61 @@ def counterfactuals(text: str, identity_terms: Sequence[Sequence[str]]) -> list[
     return variants
 
 
-def _sample(labels: DataFrame, id_column: str, label_column: str, size: int) -> DataFrame:
-    given = labels.select(column_named(id_column).cast("long"), column_named(label_column).cast("int")).toDF("id", "label")
-    verdicts = given.where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.expr("max(label) = 1 AS toxic"))
-    toxic, clean = (verdicts.where(test).orderBy(F.xxhash64("id"), "id").limit(size // 2) for test in ("toxic", "NOT toxic"))
-    return toxic.union(clean)
+def _sample(labels: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows of an ``id`` and whether it is ``toxic``."""
+    usable = labels.where("id IS NOT NULL AND label IN (0, 1)")
+    verdicts = usable.groupBy("id").agg(F.expr("max(label) = 1 AS toxic"))
+    halves = (verdicts.where(test).orderBy(F.xxhash64("id"), "id") for test in ("toxic", "NOT toxic"))
+    return union_all(half.limit(size // 2) for half in halves)
 
 
-def _telling_features(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -> pa.Table:
-    """The features that are clearly more common in toxic examples, each with how much ``doubt`` is left.
+def _telling_features(examples: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
+    """The features that are clearly more common in toxic examples, and how much doubt is left about each.
 
     Evidence is the lower end of a confidence interval for the log ratio of the two rates.
     """
-    partial_counts = map_batches(examples, _count_features, "feature string, toxic long, clean long")
-    counts = partial_counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    toxic, clean = F.col("toxic"), F.col("clean") + 1
-    evidence = F.log(toxic / (n_toxic + 1) / (clean / (n_clean + 1))) - 2 / F.sqrt(toxic)
-    ranked = counts.where("toxic > 1").select("feature", "toxic", evidence.alias("evidence")).where("evidence > 0.5")
-    best = ranked.orderBy(F.desc(F.col("evidence") * F.sqrt("toxic")), "feature").limit(limit)
-    return best.select("feature", F.pow(4 / F.col("evidence"), 2).alias("doubt")).toArrow()
+    sizes = dict(examples.groupBy("toxic").count().collect())
+    blocks = map_batches(examples, _count_features, "feature string, toxic long, clean long")
+    counts = blocks.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    toxic_rate = F.col("toxic") / (sizes.get(True, 0) + 1)
+    clean_rate = (F.col("clean") + 1) / (sizes.get(False, 0) + 1)
+    evidence = F.log(toxic_rate / clean_rate) - 2 * F.pow("toxic", -0.5)
+    telling = counts.withColumn("evidence", evidence).where("toxic > 1 AND evidence > 0.5")
+    best = telling.orderBy(F.desc(F.col("evidence") * F.sqrt("toxic")), "feature").limit(limit).toArrow()
+    names = best["feature"].combine_chunks().cast(pa.string())
+    is_frequent = pc.ends_with(names, FREQUENT).to_numpy(zero_copy_only=False)
+    return names, np.where(is_frequent, _DOUBT_IF_FREQUENT, 1) / best["evidence"].to_numpy() ** 2
 
 
 def _count_features(batches: Batches) -> Iterator[dict]:
     """In how many toxic and how many clean texts of each block a feature occurs."""
     for batch in batches:
         for block in text_blocks(batch["text"], _BLOCK_BYTES):
-            names, features = _features(batch["text"][block])
-            owners, found = _distinct_pairs(features)
-            is_toxic = batch["toxic"][block].to_numpy(zero_copy_only=False)[owners]
-            toxic, clean = (np.bincount(found[rows], minlength=len(names)) for rows in (is_toxic, ~is_toxic))
-            yield {"feature": names, "toxic": toxic, "clean": clean}
+            names, features = all_features(batch["text"][block])
+            toxic, clean = (
+                np.bincount(features.filter(rows).flatten().to_numpy(), minlength=len(names))
+                for rows in (batch["toxic"][block], pc.invert(batch["toxic"][block]))
+            )
+            found = toxic + clean > 0
+            yield {"feature": names.filter(found), "toxic": toxic[found], "clean": clean[found]}
 
 
-def _vectorise(vocabulary: pa.Array, identity_terms: Sequence[Sequence[str]], batches: Batches) -> Iterator[dict]:
+def _vectorise(vocabulary: pa.Array, groups: Sequence[Sequence[str]], batches: Batches) -> Iterator[dict]:
     """Each example's features, and those that it gains and loses by each swap of its identity terms."""
-    terms = pa.array(sorted({term for group in identity_terms for term in group}), pa.string())
+
+    def swaps_of(text: str) -> list[tuple[list[int], list[int]]]:
+        variants = pa.array([text, *counterfactuals(text, groups)])
+        own, *swapped = map(set, features_among(variants, vocabulary).to_pylist())
+        return [(sorted(other - own), sorted(own - other)) for other in swapped if other != own]
+
+    terms = pa.array(sorted({term for group in groups for term in group}), pa.string())
     for batch in batches:
         for block in text_blocks(batch["text"], _BLOCK_BYTES):
             texts = batch["text"][block]
-            swaps = [[] for _ in range(len(texts))]
-            for row in np.unique(_presence(texts, terms)[0]).tolist():
-                # Features don't depend on the order or number of words, so one of each is enough to swap.
-                text = " ".join(dict.fromkeys(texts[row].as_py().split()))
-                variants = pa.array([text, *counterfactuals(text, identity_terms)])
-                original, *swapped = map(set, _feature_lists(variants, vocabulary).to_pylist())
-                swaps[row] = [(sorted(other - original), sorted(original - other)) for other in swapped if other != original]
-            features = _feature_lists(texts, vocabulary)
-            yield {"id": batch["id"][block], "toxic": batch["toxic"][block], "features": features, "swaps": swaps}
-
-
-def _feature_lists(texts: pa.Array, vocabulary: pa.Array) -> pa.ListArray:
-    owners, features = _presence(texts, vocabulary)
-    return list_array(np.searchsorted(owners, np.arange(len(texts) + 1)), features.astype(np.int32))
-
-
-def _presence(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of a text and of a feature in the vocabulary, once for each feature that a text has."""
-    return _distinct_pairs(_features(texts, vocabulary)[1])
-
-
-def _features(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[pa.Array, pa.ListArray]:
-    """The vocabulary, which by default is every feature found, and each text's occurrences of its features."""
-    chunks = split_on_whitespace(texts)
-    split = pc.split_pattern_regex(pc.utf8_lower(chunks.distinct), r"[^\p{L}\p{M}\p{N}]+")
-    words, chunk_of_word = split.values, split.value_parent_indices()
-    lengths = pc.utf8_length(words).to_numpy()
-    names, owners = [words.filter(lengths > 0)], [chunk_of_word.filter(lengths > 0)]
-    for length in STEM_LENGTHS:
-        names.append(pc.utf8_replace_slice(words.filter(lengths >= length), length, 2**31, "*"))
-        owners.append(chunk_of_word.filter(lengths >= length))
-    names, owners = pa.concat_arrays(names), pa.concat_arrays(owners)
-
-    vocabulary = names.unique() if vocabulary is None else vocabulary
-    numbers = pc.index_in(names, vocabulary)
-    owners = owners.filter(numbers.is_valid()).to_numpy()
-    offsets = offsets_of(np.bincount(owners, minlength=len(chunks.distinct)))
-    return vocabulary, chunks.concatenated(list_array(offsets, numbers.drop_null().take(np.argsort(owners))))
-
-
-def _distinct_pairs(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a list's number and one of its values, in order."""
-    pairs = np.sort(lists.value_parent_indices().to_numpy().astype(np.int64) << 32 | lists.flatten().to_numpy())
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+            mentions = features_among(texts, terms).value_lengths().to_pylist()
+            yield {
+                "id": batch["id"][block],
+                "toxic": batch["toxic"][block],
+                "features": features_among(texts, vocabulary),
+                "swaps": [swaps_of(text.as_py()) if count else [] for text, count in zip(texts, mentions)],
+            }
