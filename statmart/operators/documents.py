@@ -3,13 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statmart.functions.json_text import bound, element_texts, is_json, member_texts
 from statmart.functions.json_values import elements, kind_of, member
 from statmart.operators.shaping import numbered_elements, with_parsed
 from statmart.session import set_default
 
+# A condition on the rows of `parse_documents`: valid JSON of which a single element is beyond the parser.
+IS_UNREADABLE = "is_json AND document IS NULL AND items IS NULL AND arrays IS NULL"
+
 
 def parse_documents(rows: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``document``: the body as a variant, or null unless all of it is one standard JSON value.
+    """Add ``is_json``, whether all of the body is one standard JSON value, and its contents as variants.
+
+    ``items`` are the elements of a top-level array, and ``arrays`` maps an object's array-valued properties
+    to their elements. ``document`` is the whole value. It is null for a body that is too large for one
+    variant, whose arrays are cut into their elements as text instead.
 
     Of repeated keys the last counts. Spark offers that only as a session setting, which is switched on
     here unless the session has chosen for itself.
@@ -20,17 +28,41 @@ def parse_documents(rows: DataFrame, body: str = "body") -> DataFrame:
     seal = f"string(xxhash64({body}))"
     sealed = rows.selectExpr("*", f"try_parse_json('[' || {body} || ',' || {seal} || ']') AS _sealed")
     document = f"if({member('_sealed', '$[1]', 'string')} = {seal}, {member('_sealed', '$[0]')}, NULL)"
-    return with_parsed(sealed, document=F.expr(document)).drop("_sealed")
+    parsed = sealed.selectExpr("* EXCEPT (_sealed)", f"{document} AS document")
+    checked = with_parsed(
+        parsed, document=F.col("document"), is_json=F.expr(f"document IS NOT NULL OR {is_json(body)}")
+    )
+
+    properties = member("document", dtype="map<string, array<variant>>")
+    listed_in_document = f"map_filter({properties}, (key, list) -> list IS NOT NULL)"
+    listed = f"map_filter({member_texts(body)}, (key, text) -> startswith(text, '['))"
+    split = f"transform_values({listed}, (key, text) -> {_parsed_elements('text')})"
+    all_split = bound(split, "lists", "if(exists(map_values(lists), list -> list IS NULL), NULL, lists)")
+    return checked.selectExpr(
+        "*",
+        f"{_whole_or_split(elements('document'), _parsed_elements(body))} AS items",
+        f"{_whole_or_split(listed_in_document, all_split)} AS arrays",
+    )
+
+
+def require_readable(documents: DataFrame, key: str) -> DataFrame:
+    """Make the use of an unreadable body's ``arrays`` fail the job, instead of passing for a lack of them."""
+    message = f"'The body with {key} ' || {key} || ' is valid JSON, but an element is too large or too deep'"
+    return documents.withColumn("arrays", F.expr(f"if({IS_UNREADABLE}, raise_error({message}), arrays)"))
 
 
 def describe_documents(documents: DataFrame) -> DataFrame:
     """Add each parsed body's ``kind`` and ``member_count``, and its ``raw_text`` if it is invalid."""
-    keys = f"map_keys({member('document', dtype='map<string, variant>')})"
+
+    def count(array: str, members: str) -> str:
+        return f"ifnull(array_size({array}), array_size(map_keys({members})))"
+
+    of_document = count(elements("document"), member("document", dtype="map<string, variant>"))
     return documents.selectExpr(
         "*",
-        f"if(document IS NULL, 'invalid', {kind_of('body')}) AS kind",
-        f"ifnull(array_size({elements('document')}), array_size({keys})) AS member_count",
-        "if(document IS NULL, body, NULL) AS raw_text",
+        f"if(is_json, {kind_of('body')}, 'invalid') AS kind",
+        f"{_whole_or_split(of_document, count(element_texts('body'), member_texts('body')))} AS member_count",
+        "if(is_json, NULL, body) AS raw_text",
     )
 
 
@@ -38,29 +70,38 @@ def find_records(documents: DataFrame, keep_whole: str = "false") -> DataFrame:
     """Add the default reading of each parsed body: its ``records``, and the ``property`` that held them.
 
     An array gives its elements, and an object those of its first array-valued property. Anything else,
-    and a body for which ``keep_whole`` holds, is a single record, which is null for an invalid body.
+    and a body for which ``keep_whole`` holds, ``is_whole``: its single record is its ``document``.
     """
-    opened = f"if({keep_whole}, NULL, document)"
-    properties = member(opened, dtype="map<string, array<variant>>")
     # A variant sorts its keys, so a choice between several arrays needs their order in the text.
-    in_text_order = "array_intersect(json_object_keys(body), map_keys(_arrays))"
-    first_name = f"get(if(cardinality(_arrays) > 1, {in_text_order}, map_keys(_arrays)), 0)"
-    records = f"coalesce(_arrays[property], {elements(opened)}, array(document))"
+    in_text_order = "array_intersect(json_object_keys(body), map_keys(arrays))"
+    first_name = f"get(if(cardinality(arrays) > 1, {in_text_order}, map_keys(arrays)), 0)"
     return (
-        documents.selectExpr("*", f"map_filter({properties}, (key, found) -> found IS NOT NULL) AS _arrays")
-        .selectExpr("*", f"{first_name} AS property")
-        .selectExpr("* EXCEPT (_arrays)", f"{records} AS records")
+        documents.selectExpr("*", f"if({keep_whole}, NULL, {first_name}) AS property")
+        .selectExpr("*", f"if({keep_whole}, true, property IS NULL AND items IS NULL) AS is_whole")
+        .selectExpr("*", "if(is_whole, array(document), ifnull(items, arrays[property])) AS records")
     )
 
 
 def record_rows(found: DataFrame) -> DataFrame:
-    """One row per record of `find_records`, with its ``kind`` and JSON text, or the body if invalid."""
-    texts = "if(document IS NULL, array(body), transform(records, record -> to_json(record))) AS texts"
-    records = found.selectExpr("payload_id", "property", "document IS NULL AS is_invalid", texts)
+    """One row per record of `find_records`, with its ``kind`` and its JSON text as the body spells it.
+
+    A body that is ``invalid`` or ``unreadable`` has that as its kind, and is its own single record.
+    """
+    array = f"if(property IS NULL, body, {member_texts('body')}[property])"
+    spelled = bound(array, "text", element_texts("text"))
+    texts = f"if(is_whole, array(body), ifnull({spelled}, transform(records, record -> to_json(record))))"
+    fault = f"CASE WHEN NOT is_json THEN 'invalid' WHEN {IS_UNREADABLE} THEN 'unreadable' END"
+    records = found.selectExpr("payload_id", "property", f"{fault} AS fault", f"{texts} AS texts")
     return numbered_elements(records, "texts", "record_no", "record").selectExpr(
-        "payload_id",
-        "record_no",
-        "property",
-        f"if(is_invalid, 'invalid', {kind_of('record')}) AS kind",
-        "record",
+        "payload_id", "record_no", "property", f"ifnull(fault, {kind_of('record')}) AS kind", "record"
     )
+
+
+def _whole_or_split(from_document: str, from_text: str) -> str:
+    return f"CASE WHEN document IS NOT NULL THEN {from_document} WHEN is_json THEN {from_text} END"
+
+
+def _parsed_elements(text: str) -> str:
+    """The elements of an array, each parsed on its own; null unless all of them can be."""
+    parsed = f"transform({element_texts(text)}, element -> try_parse_json(element))"
+    return bound(parsed, "parsed", "if(exists(parsed, element -> element IS NULL), NULL, parsed)")

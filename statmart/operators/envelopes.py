@@ -19,7 +19,7 @@ from statmart.functions.json_values import (
     member,
 )
 from statmart.functions.sql_text import listed, quoted
-from statmart.operators.documents import find_records
+from statmart.operators.documents import find_records, require_readable
 from statmart.operators.shaping import numbered_elements
 
 
@@ -27,8 +27,8 @@ from statmart.operators.shaping import numbered_elements
 class Transform:
     """Where a source's records lie, and how each column is read from one of them.
 
-    ``records`` is an expression over the variant ``document`` that gives an array. It is null for a
-    document that isn't in the source's envelope, which then gets the default unwrapping. ``columns``
+    ``records`` is an expression that gives an array, over the columns of `parse_documents`. It is null for
+    a document that isn't in the source's envelope, which then gets the default unwrapping. ``columns``
     are expressions over ``record``, an element of that array. ``countable`` may give an array of the
     same length that is cheaper to build.
     """
@@ -54,9 +54,9 @@ class Transform:
 
 def envelope(key: str, /, **columns: str) -> Transform:
     """The transform of a source that lists flat objects under a top-level key; ``record`` is a map."""
-    path = f"$['{key}']"
-    records = member("document", path, "array<map<string, string>>")
-    return Transform(records, columns, countable=elements("document", path))
+    found = f"arrays[{quoted(key)}]"
+    records = f"transform({found}, element -> {member('element', dtype='map<string, string>')})"
+    return Transform(records, columns, countable=found)
 
 
 _YEAR = first_integer("year", dtype="int", default="NULL")
@@ -94,7 +94,7 @@ RADAR = envelope("indicators", category=first_text("name", "category"), value=fi
 # One record per subcategory; a category without a list of them stands for itself as child 0.
 CATEGORIES = Transform(
     records=f"""
-        flatten(transform({elements("document", "$.categories")}, (category, i) -> ifnull(
+        flatten(transform(arrays['categories'], (category, i) -> ifnull(
             transform({elements("category", "$.subcategories")}, (child, j) ->
                 struct(i + 1 AS category_no, j + 1 AS child_no, category, child AS node)),
             array(struct(i + 1 AS category_no, 0 AS child_no, category, category AS node)))))""",
@@ -122,7 +122,8 @@ TRANSFORMS: Mapping[str, Transform] = MappingProxyType(
 
 def reshape(documents: DataFrame, transform: Transform) -> DataFrame:
     """Add ``reshaped``, the transform's records, or where it doesn't apply the default ``records``."""
-    reshaped = documents.selectExpr("*", f"{transform.as_structs()} AS reshaped")
+    readable = require_readable(documents, "payload_id")
+    reshaped = readable.selectExpr("*", f"{transform.as_structs()} AS reshaped")
     return find_records(reshaped, keep_whole="reshaped IS NOT NULL")
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from statmart.domain import DASHBOARD_YEARS, YearSpan
 from statmart.functions.arithmetic import threshold_class
 from statmart.functions.cells import leading_number, leading_year, whole_number
-from statmart.functions.json_values import elements, member
+from statmart.functions.json_values import member
 from statmart.functions.labels import grouped, money_text
-from statmart.operators.documents import parse_documents
+from statmart.operators.documents import parse_documents, require_readable
 from statmart.operators.gdp import first_gdp_rows, with_gdp_name
 from statmart.operators.joins import join_lookup
 from statmart.operators.shaping import numbered_elements, pick
@@ -18,8 +18,8 @@ NO_DATA = "No data"
 
 def geojson_features(documents: DataFrame) -> DataFrame:
     """One row per feature of every valid document, with the coordinates passed through as JSON text."""
-    features = f"{elements('document', '$.features')} AS features"
-    lists = parse_documents(documents).selectExpr("document_id", features)
+    parsed = require_readable(parse_documents(documents), "document_id")
+    lists = parsed.selectExpr("document_id", "arrays['features'] AS features")
     return numbered_elements(lists, "features", "feature_no", "feature").selectExpr(
         "document_id",
         "feature_no",

@@ -10,7 +10,7 @@ from statmart.functions.csv_text import join_lines
 from statmart.functions.json_values import member
 from statmart.functions.sql_text import quoted
 from statmart.operators.csv_payloads import parse_csv, with_cells_under
-from statmart.operators.documents import find_records, parse_documents
+from statmart.operators.documents import IS_UNREADABLE, find_records, parse_documents
 from statmart.operators.envelopes import TRANSFORMS, Transform
 from statmart.operators.joins import join_lookup
 from statmart.operators.shaping import matching
@@ -40,6 +40,12 @@ def with_settings(payloads: DataFrame, sources: DataFrame) -> DataFrame:
     return joined.selectExpr("*", f"{refusal} AS refusal")
 
 
+def without_refused_bodies(payloads: DataFrame, sources: DataFrame) -> DataFrame:
+    """Empty the bodies that won't be read, so that a shuffle needn't carry them. Refusals stay the same."""
+    body = F.expr("if(refusal IS NULL, body, left(body, 0))")
+    return with_settings(payloads, sources).withColumn("body", body).select(*payloads.columns)
+
+
 def fetched_as(payloads: DataFrame, sources: DataFrame, input_format: str) -> DataFrame:
     """The non-null bodies of the sources that send the given format, with their ``output_format``."""
     senders = matching(sources, input_format=input_format).select("source", "output_format")
@@ -62,7 +68,8 @@ def assess_responses(
 ) -> DataFrame:
     """Parse each accepted response, and add its ``status`` and, if that is ok, its ``record_count``.
 
-    All of this happens within the response's own row, so one bad body can't affect another.
+    All of this happens within the response's own row, so one bad body can't affect another. Valid JSON
+    with a record that is beyond the parser has the status ``unreadable``.
     """
     settled = with_settings(payloads, sources)
     parsed = parse_csv(settled, "if(refusal IS NULL AND input_format = 'csv', body, NULL)")
@@ -72,7 +79,14 @@ def assess_responses(
         keep_whole="in_envelope IS NOT NULL OR output_format = 'json'",
     )
     count = "if(output_format = 'json', 1L, coalesce(array_size(lines), in_envelope, array_size(records)))"
-    assessed = found.selectExpr("*", f"ifnull(refusal, if({count} = 0, 'no_records', '{OK}')) AS status")
+    is_one_large_row = "document IS NULL AND is_json AND is_whole AND in_envelope IS NULL"
+    status = f"""
+        CASE WHEN refusal IS NOT NULL THEN refusal
+             WHEN {IS_UNREADABLE} OR {is_one_large_row} AND output_format = 'csv' THEN 'unreadable'
+             WHEN {count} = 0 THEN 'no_records'
+             ELSE '{OK}'
+        END"""
+    assessed = found.selectExpr("*", f"{status} AS status")
     return assessed.selectExpr("*", f"if(status = '{OK}', {count}, NULL) AS record_count")
 
 

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from statmart.functions.times import file_stamp, in_utc
 from statmart.operators.envelopes import TRANSFORMS, Transform
-from statmart.operators.responses import OK, assess_responses, distinct_payloads, with_content
+from statmart.operators.responses import (
+    OK,
+    assess_responses,
+    distinct_payloads,
+    with_content,
+    without_refused_bodies,
+)
 from statmart.operators.shaping import matching
 from statmart.session import parse_schema
 from statmart.sources.archive import RETENTION
@@ -46,7 +52,8 @@ class Ingest:
         """
         chosen = payloads if names is None else payloads.where(F.col("source").isin(list(names)))
         saved_before = self._saved()
-        pending = distinct_payloads(chosen).join(saved_before, "payload_id", "left_anti")
+        distinct = distinct_payloads(without_refused_bodies(chosen, sources))
+        pending = distinct.join(saved_before, "payload_id", "left_anti")
 
         attempt = f"{in_utc():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         outcomes = with_content(assess_responses(pending, sources, self._transforms), self._transforms)
