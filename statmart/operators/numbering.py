@@ -35,9 +35,12 @@ def running_sum(rows: DataFrame, order: Order, amount: str, name: str) -> DataFr
 
 def number_within(rows: DataFrame, groups: Sequence[str], order: Order, name: str = "position") -> DataFrame:
     """Like `number_rows`, but starting again in every group. A large group spans many tasks."""
-    numbered = number_rows(rows, [*groups, *order], name)
-    starts = numbered.groupBy(*groups).agg(F.expr(f"min({name}) AS _start"))
-    joined = join_lookup(numbered, starts, groups, spread_by=[name])
+    # As a struct, a group with a null in it finds itself in a join.
+    numbered = number_rows(rows, [*groups, *order], name).withColumn("_group", F.struct(*groups))
+    # Unless they are staged, Spark takes the groups for as large as the rows and never broadcasts them.
+    counted = numbered.groupBy("_group").agg(F.expr(f"min({name}) AS _start"), F.expr("count(*) AS count"))
+    starts = stage(counted, "group-starts")
+    joined = join_lookup(numbered, starts.drop("count"), ["_group"], spread_by=[name], key_counts=starts)
     return joined.selectExpr(*rows.columns, f"{name} - _start + 1 AS {name}")
 
 
@@ -71,15 +74,11 @@ class LineIndex:
 
 
 def top_rows(rows: DataFrame, order: Order, k: int, name: str = "position") -> DataFrame:
-    """The first ``k`` rows in the given order with their position; all rows if ``k`` is negative.
-
-    The position is an int in a list of up to 10,000 rows, and a bigint in a longer one.
-    """
+    """The first ``k`` rows in the given order with their int position; all rows if ``k`` is negative."""
     if 0 <= k <= _MERGED_TOP_LIMIT:
         # Each task keeps its own best k, so the window sees no more than k rows.
         return rows.orderBy(*order).limit(k).withColumn(name, F.row_number().over(Window.orderBy(*order)))
-    numbered = number_rows(rows, order, name)
-    return numbered if k < 0 else numbered.where(f"{name} <= {k}")
+    return _first_positions(number_rows(rows, order, name), k, name)
 
 
 def top_per_group(
@@ -87,13 +86,20 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of every group with their int position.
 
-    Spark applies such a limit before the shuffle too, for ``k`` up to 1000 by default, so even the
-    largest group sends only ``k`` rows from each task.
+    Up to a threshold, 1000 by default, Spark applies such a limit before the shuffle too, so even the largest
+    group sends only ``k`` rows from each task. For a longer list the groups are split into ranges.
     """
+    if not 0 <= k <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return _first_positions(number_within(rows, groups, order, name), k, name)
     position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn(name, position).where(f"{name} <= {k}")
 
 
+def _first_positions(numbered: DataFrame, k: int, name: str) -> DataFrame:
+    kept = numbered if k < 0 else numbered.where(f"{name} <= {k}")
+    return kept.withColumn(name, F.col(name).cast("int"))
+
+
 def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
     """The rows with the number of their ``_range`` of the order, and their ``_index`` within it.
 

@@ -43,10 +43,21 @@ def test_numbering_starts_again_in_every_group(scores):
     assert_rows(numbering.number_within(scores, ["team"], [F.desc("score"), "id"]), rows_of(by_window))
 
 
-@pytest.mark.parametrize(("k", "kept"), [(0, 0), (7, 7), (-1, 3000), (1_000_000, 3000)])
+@pytest.mark.parametrize(("k", "kept"), [(0, 0), (7, 7), (1000, 1000), (-1, 3000), (10_001, 3000)])
 def test_top_rows(scores, k, kept):
     expected = [(*row, place) for place, row in enumerate(best_first(scores)[:kept], 1)]
-    assert_rows(numbering.top_rows(scores, [F.desc("score"), "id"], k), expected)
+    top = numbering.top_rows(scores, [F.desc("score"), "id"], k)
+    assert top.dtypes[-1] == ("position", "int")
+    assert_rows(top, expected)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_long_list_per_group_is_cut_without_a_window(scores):
+    rows = scores.withColumn("team", F.expr("nullif(team % 2, 0)"))
+    by_window = rows.selectExpr("*", "row_number() OVER (PARTITION BY team ORDER BY score, id) AS position")
+    top = numbering.top_per_group(rows, ["team"], ["score", "id"], 1001)
+    assert "Window" not in plan_of(top) and top.dtypes == by_window.dtypes
+    assert_rows(top, rows_of(by_window.where("position <= 1001")))
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -75,10 +86,11 @@ def test_a_salted_lookup_equals_the_plain_join(spark, scores, how):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("hot_key", ["0", "NULL"])
-def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, hot_key):
+@pytest.mark.parametrize(("hot_key", "is_counted"), [("0", False), ("NULL", False), ("0", True)])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, hot_key, is_counted):
     rows = spark.range(60_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key")
-    joined = join_lookup(rows, spark.range(60_000).toDF("key"), ["key"], spread_by=["id"])
+    counts = rows.groupBy("key").count() if is_counted else None
+    joined = join_lookup(rows, spark.range(60_000).toDF("key"), ["key"], spread_by=["id"], key_counts=counts)
     sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 60_000
     assert max(sizes) < 60_000 / 4
