@@ -93,11 +93,26 @@ def _signed(number: str, places: int, pattern: str) -> str:
 
 def _digits(size: str, places: int, pattern: str) -> str:
     """A double that isn't negative."""
-    # format_number stops at 17 digits, so a long number is rebuilt as a decimal from its binary parts.
-    high = f"CAST(bigint({size} / {2**56}) AS decimal(17, 0)) * {2**56}BD"
-    whole = f"CAST({high} + bigint({size} % {2**56}) AS decimal(34, 0))"
-    spelled_out = f"format_number({whole} + CAST({size} % 1 AS decimal(4, {places})), '{pattern}')"
-    return f"if({size} >= 1e12 AND {size} < 1e33, {spelled_out}, {_short_digits(size, places, pattern)})"
+    # format_number stops at 17 digits, so a long number is spelled out from its binary parts.
+    exact = f"CAST(bigint({size}) AS decimal(19, 0)) + CAST({size} % 1 AS decimal(4, {places}))"
+    if "," in pattern:
+        longest = rf"regexp_replace({_whole_digits(size)}, r'\B(?=(\d{{3}})+$)', ',')"
+    else:
+        longest = f"{_whole_digits(size)} || '{pattern.removeprefix('0')}'"
+    return f"""
+        CASE WHEN {size} < 1e12 OR {size} >= double('inf') THEN {_short_digits(size, places, pattern)}
+             WHEN {size} < {2**62}D THEN format_number({exact}, '{pattern}')
+             ELSE {longest}
+        END"""
+
+
+def _whole_digits(size: str) -> str:
+    """A double beyond 64 bits: an integer that fits them, doubled digit by digit as often as it takes."""
+    doublings = f"(int(log2({size})) - 60)"
+    start = f"CAST(split(lpad(string(bigint({size} / pow(2, {doublings}))), 310, '0'), '') AS array<int>)"
+    doubled = "transform(digits, (digit, at) -> digit * 2 % 10 + if(get(digits, at + 1) > 4, 1, 0))"
+    digits = f"aggregate(sequence(1, {doublings}), {start}, (digits, n) -> {doubled})"
+    return f"ltrim('0', array_join({digits}, ''))"
 
 
 def _short_digits(size: str, places: int, pattern: str) -> str:

@@ -17,7 +17,8 @@ def test_fixed_rounds_the_exact_value_of_the_double(evaluate, places):
     numbers = [thousandths / 1000 for thousandths in range(-2000, 2001, 5)]
     numbers += [draw.uniform(-1, 1) * 10 ** draw.randint(-3, 30) for _ in range(2000)]
     numbers += [10**digits + eighths / 8 for digits in range(10, 16) for eighths in range(8)]
-    unit, exact = Decimal(10) ** -places, Context(prec=60, rounding=ROUND_HALF_UP)
+    numbers += [1.1 * 10.0**power for power in (18, 19, 32, 33, 34, 100, 308)] + [2.0**62, -(2.0**200)]
+    unit, exact = Decimal(10) ** -places, Context(prec=400, rounding=ROUND_HALF_UP)
     expected = [f"{exact.quantize(Decimal(number), unit):f}" for number in numbers]
     assert evaluate(labels.fixed("x", places), numbers, "double") == expected
 
@@ -35,6 +36,7 @@ def test_fixed_rounds_the_exact_value_of_the_double(evaluate, places):
             "bigint",
             {1_125_000: "1.13M", 2**63 - 1: "9223372036854.78M", -5000: "-5,000", None: None},
         ),
+        (labels.grouped, "double", {1.1e32: f"{int(1.1e32):,}", 1.1e33: f"{int(1.1e33):,}"}),
         (labels.percent_text, "double", {-0.04: "-0.0%", 12.25: "12.3%", None: "N/A"}),
         (labels.grouped, "double", {1234.5: "1,234.5", 0.0625: "0.063", -1e6: "-1,000,000", None: None}),
         (
