@@ -3,11 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statmart.functions.times import date_stamp, utc_date
-from statmart.operators.numbering import number_rows
+from statmart.operators.joins import join_lookup
+from statmart.operators.numbering import running_sum
 from statmart.operators.shaping import require_rows
+from statmart.scratch import stage
+from statmart.session import literal_rows
+from statmart.sources.folders import modified_at
 from statmart.sources.tables import VersionedFolder
 
 # Standard quoting, with cells left exactly as they are.
@@ -25,17 +30,25 @@ def read_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataF
     Files whose headers differ fail the read instead of being bound by position. ``multiline`` allows
     line breaks in quoted cells, at the price of one task per file; turn it off for a few huge files.
     """
-    return spark.read.options(**_CSV_OPTIONS, multiLine=multiline, enforceSchema=False).csv(path)
+    # Left to itself, the parser takes NUL for the character that escapes an escape, and drops it.
+    reader = spark.read.options(**_CSV_OPTIONS, charToEscapeQuoteEscaping='"')
+    return reader.csv(path, multiLine=multiline, enforceSchema=False)
 
 
 def with_file_order(scanned: DataFrame) -> DataFrame:
     """Add ``line_no`` and ``file_id`` to rows straight from a file scan of any format.
 
-    The first counts the rows in order of path and place, and the second is a hash of the path.
+    The first counts the rows in order of path and place, and the second is a hash of the path. Only the
+    files' splits are sorted: within one, the rows' increasing ids have no gaps.
     """
-    place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS _place"
-    placed = scanned.selectExpr("*", "xxhash64(_metadata.file_path) AS file_id", place)
-    return number_rows(placed, ["_place"], "line_no").drop("_place")
+    split = "struct(_metadata.file_path, _metadata.file_block_start) AS _split"
+    ids = "xxhash64(_metadata.file_path) AS file_id", "monotonically_increasing_id() AS _row"
+    placed = stage(scanned.selectExpr("*", split, *ids), "file-rows")
+    splits = placed.groupBy("_split").agg(F.expr("count(*) AS count"), F.expr("max(_row) AS last_row"))
+    ends = running_sum(splits, ["_split"], "count", "last_line")
+    shifts = ends.selectExpr("_split", "last_line - last_row AS _shift")
+    shifted = join_lookup(placed, shifts, ["_split"], spread_by=["_row"], key_counts=ends)
+    return shifted.selectExpr("* EXCEPT (_split, _row, _shift)", "_row + _shift AS line_no")
 
 
 def scan_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -48,13 +61,16 @@ def scan_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Files landed as ``<folder>/<source>/<any name>``, in the layout of the ``feed_payloads`` feed.
 
     A file was fetched when it was last modified, and the files of one UTC date form a run, ``YYYYMMDD``.
-    Spark passes over files of no length.
+    A file of no length is a failed fetch, whose body is null.
     """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).selectExpr(
-        "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS payload_id",
-        "url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B')) AS source",
-        "_metadata.file_modification_time AS fetched_at",
-        "value AS body",
+    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_modification_time AS fetched_at", "value AS body"
+    )
+    files = texts.unionByName(_empty_files(spark, folder), allowMissingColumns=True).selectExpr(
+        "xxhash64(path, fetched_at) AS payload_id",
+        "url_decode(replace(split_part(path, '/', -2), '+', '%2B')) AS source",
+        "fetched_at",
+        "body",
     )
     dated = files.withColumn("day", utc_date("fetched_at"))
     return dated.withColumn("run_id", date_stamp("day").cast("bigint")).drop("day")
@@ -85,3 +101,13 @@ def write_json(rows: DataFrame, path: str) -> str:
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read JSON Lines files with a declared schema; a malformed line fails the read."""
     return spark.read.schema(schema).json(path, mode="FAILFAST")
+
+
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and ``fetched_at`` of the files of no length, which Spark lists but never scans."""
+    scanned = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    listed = literal_rows(spark, [(path,) for path in scanned.inputFiles()], "path string")
+    is_same = F.expr("replace(path, ':///', ':/') = replace(file_path, ':///', ':/')")
+    empty = listed.join(scanned.select("_metadata.file_path"), is_same, "left_anti")
+    rows = ((row.path, modified_at(spark, row.path)) for row in empty.collect())
+    return literal_rows(spark, rows, "path string, fetched_at timestamp")

@@ -1,5 +1,8 @@
 """Folders on any file system that Spark can reach."""
 
+from datetime import UTC, datetime
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,6 +21,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def modified_at(spark: SparkSession, uri: str) -> datetime:
+    """When the file with this URI was last changed."""
+    file_system, location = hadoop_path(spark, unquote(uri))
+    return datetime.fromtimestamp(file_system.getFileStatus(location).getModificationTime() / 1000, UTC)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create an empty folder, and any that it lies in."""
     file_system, location = hadoop_path(spark, folder)

@@ -4,6 +4,7 @@ import csv
 import json
 import os
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -74,6 +75,7 @@ def test_steps_run_to_their_end_before_an_error_is_raised(spark):
 
 def test_csv_is_standard_and_reads_back_without_loss(spark, tmp_path):
     cells = [" padded\t", "a,b", 'say "hi"', "two\nlines", "two\r\nlines", "007", "back\\slash\\", "#1", '"']
+    cells += ["".join(parts) for length in range(1, 5) for parts in product('a",\0\n\\', repeat=length)]
     rows = literal_rows(spark, [(cell, n, 0) for n, cell in enumerate(cells)], "b string, a int, c int")
     folder = files.write_csv(rows, str(tmp_path), ["a", "absent", "b"])
 
@@ -155,7 +157,7 @@ def test_missing_and_unknown_feeds(spark, tmp_path):
 
 
 def test_landed_files_become_responses(spark, tmp_path):
-    for source, body in (("flows", '{\n"a": 1}'), ("a+b census", "a,b\r\n")):
+    for source, body in (("flows", '{\n"a": 1}'), ("a+b census", "a,b\r\n"), ("é 5% off", "")):
         path = tmp_path / source / "answer"
         path.parent.mkdir()
         path.write_bytes(body.encode())
@@ -163,5 +165,6 @@ def test_landed_files_become_responses(spark, tmp_path):
     responses = files.scan_responses(spark, str(tmp_path))
     fetched = (20240301, datetime(2024, 3, 1))
     expected = [("flows", *fetched, '{\n"a": 1}'), ("a+b census", *fetched, "a,b\r\n")]
+    expected.append(("é 5% off", *fetched, None))
     assert_rows(responses.select("source", "run_id", "fetched_at", "body"), expected)
-    assert responses.select("payload_id").distinct().count() == 2
+    assert responses.select("payload_id").distinct().count() == 3
