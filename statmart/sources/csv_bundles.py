@@ -1,21 +1,27 @@
 """Saving very many small CSV responses, whose columns may differ, as a moderate number of CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statmart.functions.csv_text import join_cells, join_lines
 from statmart.operators.csv_payloads import csv_records, parse_csv
 from statmart.scratch import stage, temporary_stages
 from statmart.session import literal_rows
+from statmart.sources.folders import children
 from statmart.sources.tables import VersionedFolder
 
-BUNDLE_BYTES = 8 * 1024 * 1024
+BUNDLE_BYTES = 32 * 1024 * 1024
+
+# A file is known by its folder's layout and the number of the task that wrote it.
+_FILE = ["layout", "part"]
+_INDEX = "layout string, part int, payload_id bigint, first_record int, records int"
 
 
 class CsvBundles:
-    """A dataset of plain CSV files of about ``bundle_bytes``, in a folder per source.
+    """A dataset of plain CSV files of up to about ``bundle_bytes``, in a folder per source and header line.
 
-    A file has one header line, then whole responses with those columns. Every line starts with its
-    ``payload_id`` and ``record_no``, so that the responses can be told apart again.
+    A file has that header line and then the records of whole responses, under the configured columns only.
+    The Parquet table in ``index`` tells which records of which file are those of a response.
     """
 
     def __init__(self, spark: SparkSession, path: str, bundle_bytes: int = BUNDLE_BYTES):
@@ -29,37 +35,54 @@ class CsvBundles:
         A response without records is refused. The result is the folder of the new files; if every
         response is refused it is ``None``, and the earlier files stay current.
         """
-        header = join_cells("array('payload_id', 'record_no') || columns")
-        origin = "array(string(payload_id), string(index + 1))"
-        records = join_lines(f"transform(rows, (cells, index) -> {origin} || cells)")
-        texts = tables.selectExpr("source", "payload_id", f"{header} AS header", f"{records} AS text")
+        header, records = f"{join_cells('columns')} AS header", f"{join_lines('rows')} AS text"
+        texts = tables.selectExpr("source", "payload_id", "array_size(rows) AS records", header, records)
         with temporary_stages(self._spark):
-            accepted = stage(texts, "csv-texts").where("text != ''")
+            accepted = stage(texts, "csv-texts").where("records > 0")
             size = accepted.selectExpr("sum(octet_length(text))").first()[0]
             return None if size is None else self._write(accepted, size // self._bundle_bytes + 1)
 
     def read(self) -> DataFrame:
         """The saved records, each under the header line of its own file."""
-        if (folder := self._folder.current()) is None:
-            files = literal_rows(self._spark, [], "value string")
-        else:
-            files = self._spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-        return csv_records(parse_csv(files, "value"), keys=[]).selectExpr(
-            "bigint(cells[0]) AS payload_id",
-            "int(cells[1]) AS record_no",
-            "slice(header, 3, array_size(header)) AS header",
-            "slice(cells, 3, array_size(cells)) AS cells",
+        files, index = self._stored()
+        name = r"r'/layout=(\w+)/part-(\d+)[^/]*$'"
+        named = files.selectExpr(
+            f"regexp_extract(path, {name}, 1) AS layout",
+            f"int(regexp_extract(path, {name}, 2)) AS part",
+            "body",
         )
+        # A file's entries are fewer than its lines.
+        entries = F.expr("collect_list(struct(payload_id, first_record, records)) AS entries")
+        parsed = parse_csv(named.join(index.groupBy(*_FILE).agg(entries), _FILE))
+        own_lines = "e -> struct(e.payload_id, slice(lines, e.first_record, e.records) AS lines)"
+        return csv_records(parsed.selectExpr("header", f"inline_outer(transform(entries, {own_lines}))"))
+
+    def _stored(self) -> tuple[DataFrame, DataFrame]:
+        spark, folder = self._spark, self._folder.current()
+        if folder is None:
+            return literal_rows(spark, [], "path string, body string"), literal_rows(spark, [], _INDEX)
+        sources = [f"{folder}/{name}" for name in children(spark, folder) if name.startswith("source=")]
+        files = spark.read.text(sources, wholetext=True, recursiveFileLookup=True)
+        index = spark.read.schema(_INDEX).parquet(f"{folder}/index")
+        return files.selectExpr("_metadata.file_path AS path", "value AS body"), index
 
-    def _write(self, texts: DataFrame, bundles: int) -> str:
-        file = ["source", "bundle"]
-        bundle = f"md5(header) || '-' || pmod(xxhash64(payload_id), {bundles})"
-        bundled = texts.selectExpr("*", f"{bundle} AS bundle")
-        headers = bundled.selectExpr(*file, "header AS text").distinct()
+    def _write(self, texts: DataFrame, parts: int) -> str:
+        layout = "md5(to_json(array(source, header))) AS layout"
+        placed = texts.selectExpr("*", layout, f"int(pmod(xxhash64(payload_id), {parts})) AS part")
+        first = "int(sum(records) OVER (PARTITION BY layout, part ORDER BY payload_id)) - records + 1"
+        index = placed.selectExpr(*_FILE, "payload_id", f"{first} AS first_record", "records")
+        headers = placed.selectExpr("source", *_FILE, "header AS text").distinct()
         # A header line belongs to no payload, and nulls sort first.
-        ordered = (
-            bundled.unionByName(headers, allowMissingColumns=True)
-            .repartition(*file)
-            .sortWithinPartitions(*file, "payload_id")
+        lines = (
+            placed.unionByName(headers, allowMissingColumns=True)
+            .repartitionById(parts, "part")
+            .sortWithinPartitions("source", "layout", "payload_id")
+            .select("source", "layout", "text")
         )
-        return self._folder.publish(ordered.select(*file, "text").write.partitionBy(*file).text)
+
+        def write(folder: str) -> None:
+            index.write.parquet(f"{folder}/index")
+            writer = lines.write.mode("append").option("maxRecordsPerFile", 0)
+            writer.partitionBy("source", "layout").text(folder)
+
+        return self._folder.publish(write)

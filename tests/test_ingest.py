@@ -125,15 +125,17 @@ def test_bundles_are_plain_csv_and_are_replaced_only_by_records(spark, tmp_path,
     bundles = CsvBundles(spark, str(tmp_path), bundle_bytes=100)
     settings = sources(ports=("csv", "csv", ["b", "a"]))
     bundles.save(csv_outputs(payloads(("ports", "a,b\nold,old")), settings))
-    folder = bundles.save(csv_outputs(payloads(*[("ports", 'a,b\n1,"x\ny"\n2')] * 30), settings))
+    responses = payloads(*(("ports", f'a,b\n{n},"x\ny"\n2') for n in range(30)))
+    folder = bundles.save(csv_outputs(responses, settings))
     assert bundles.save(csv_outputs(payloads(("ports", "a,b\n")), settings)) is None
 
-    files = [list(csv.reader(io.StringIO(path.read_text()))) for path in Path(folder).rglob("part*")]
-    assert len(files) > 1
-    assert all(lines[0] == ["payload_id", "record_no", "b", "a"] for lines in files)
-    expected = [[str(n), *record] for n in range(30) for record in (["1", "x\ny", "1"], ["2", "", "2"])]
-    assert sorted(line for lines in files for line in lines[1:]) == sorted(expected)
-    assert bundles.read().count() == len(expected)
+    paths = list(Path(folder).glob("source=ports/*/part*"))
+    files = [list(csv.reader(io.StringIO(path.read_text()))) for path in paths]
+    assert len(files) > 1 and len({path.parent for path in paths}) == 1
+    assert all(lines[0] == ["b", "a"] for lines in files)
+    expected = [(n, *record) for n in range(30) for record in ((1, ["x\ny", str(n)]), (2, ["", "2"]))]
+    assert sorted(line for lines in files for line in lines[1:]) == sorted(cells for *_, cells in expected)
+    assert_rows(bundles.read().select("payload_id", "record_no", "cells"), expected)
 
 
 def test_csv_text_round_trips_even_with_very_long_cells(evaluate):
