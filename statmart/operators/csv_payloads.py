@@ -65,12 +65,12 @@ def check_headers(parsed: DataFrame, required: Sequence[str]) -> DataFrame:
     )
 
 
-def bound_records(checked: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The records of the files that passed `check_headers`, with the given columns bound by name."""
+def bound_records(checked: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """The records of the files that passed `check_headers`: the keys, ``record_no`` and the named columns."""
     tables = with_cells_under(checked.where("status = 'ok'"), _texts(columns))
-    records = numbered_elements(tables.select("payload_id", "rows"), "rows", "record_no", "cells")
+    records = numbered_elements(tables.select(*keys, "rows"), "rows", "record_no", "cells")
     cells = (f"cells[{place}] AS `{name}`" for place, name in enumerate(columns))
-    return records.selectExpr("payload_id", "record_no", *cells)
+    return records.selectExpr(*keys, "record_no", *cells)
 
 
 def _texts(names: Sequence[str]) -> str:

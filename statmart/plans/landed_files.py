@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from statmart.functions.times import in_utc
 from statmart.operators.cleaning import MIGRATION_COLUMNS
 from statmart.operators.csv_payloads import bound_records, check_headers, parse_csv
-from statmart.operators.numbering import number_rows
+from statmart.operators.numbering import running_sum
 from statmart.operators.responses import distinct_payloads
 from statmart.plans.load import WarehouseLoad
 from statmart.scratch import stage, temporary_stages
@@ -23,9 +23,19 @@ def load_landed_files(warehouse: Warehouse, payloads: DataFrame, run_time: datet
     spark, run_time = warehouse.spark, in_utc(run_time)
     files = distinct_payloads(payloads.where("body IS NOT NULL").select("payload_id", "body"))
     with temporary_stages(spark):
-        checked = stage(check_headers(parse_csv(files), MIGRATION_COLUMNS).drop("body"), "landed-files")
+        parsed = check_headers(parse_csv(files), MIGRATION_COLUMNS)
+        checked = stage(parsed.selectExpr("* EXCEPT (body)", "array_size(lines) AS records"), "landed-files")
         refused = checked.where("status != 'ok'").withColumnRenamed("status", "reason")
         warehouse.replace("refused_files", refused, run_time)
 
-        feed = number_rows(bound_records(checked, MIGRATION_COLUMNS), ["payload_id", "record_no"], "line_no")
+        feed = stage(_numbered_records(checked), "landed-records")
         WarehouseLoad(warehouse, Feeds(spark, migration_feed=feed), run_time, keep_going=False).run()
+
+
+def _numbered_records(checked: DataFrame) -> DataFrame:
+    """The accepted files' records, with a ``line_no`` that runs through them. Only the files are sorted."""
+    sizes = checked.where("status = 'ok'").select("payload_id", "records")
+    ends = running_sum(sizes, ["payload_id"], "records", "last_line")
+    files = checked.join(ends.selectExpr("payload_id", "last_line - records AS lines_before"), "payload_id")
+    records = bound_records(files, MIGRATION_COLUMNS, keys=["lines_before"])
+    return records.selectExpr("lines_before + record_no AS line_no", *MIGRATION_COLUMNS)
