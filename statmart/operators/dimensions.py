@@ -10,6 +10,9 @@ from statmart.domain import UNPLACED
 from statmart.functions.cells import has_text, trimmed
 from statmart.operators.numbering import number_rows
 
+# The country dimension's natural key, its surrogate key, and the order in which new members get theirs.
+_COUNTRY_KEYS = ("country_name", "country_id", ("created_at", "first_line"))
+
 
 def with_region(rows: DataFrame, lookup: DataFrame, key: str = "country_name") -> DataFrame:
     """Add ``region`` and ``continent`` to rows that are already aggregated by country."""
@@ -18,7 +21,7 @@ def with_region(rows: DataFrame, lookup: DataFrame, key: str = "country_name") -
 
 
 def feed_countries(feed: DataFrame, seen_at: datetime) -> DataFrame:
-    """The distinct trimmed names of one feed, each with the ``first_line`` that it is on."""
+    """The distinct trimmed names of one feed, each with its ``first_line`` and its ``count`` of rows."""
     return _first_lines(feed).withColumns(dict.fromkeys(("created_at", "updated_at"), F.lit(seen_at)))
 
 
@@ -37,8 +40,12 @@ def delivered_countries(deliveries: DataFrame) -> DataFrame:
 
 def upsert_countries(current: DataFrame, members: DataFrame, lookup: DataFrame) -> DataFrame:
     """The country dimension after merging in members from `feed_countries` or `delivered_countries`."""
-    incoming = with_region(members, lookup)
-    return upsert_dimension(current, incoming, "country_name", "country_id", ["created_at", "first_line"])
+    return upsert_dimension(current, with_region(members, lookup), *_COUNTRY_KEYS)
+
+
+def new_countries(current: DataFrame, members: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Only the rows that `upsert_countries` would add."""
+    return _new_members(current, with_region(members, lookup), *_COUNTRY_KEYS)
 
 
 def upsert_dimension(
@@ -60,13 +67,19 @@ def upsert_dimension(
 
     matched = current.alias("old").join(incoming.alias("new"), F.expr(f"old.{key} = new.{key}"), "left")
     known = matched.selectExpr(*map(merged, current.columns))
+    added = _new_members(current, incoming, key, surrogate, order)
+    return known.unionByName(added, allowMissingColumns=True).select(*current.columns)
 
+
+def _new_members(
+    current: DataFrame, incoming: DataFrame, key: str, surrogate: str, order: Sequence[str]
+) -> DataFrame:
     last_key = current.selectExpr(f"ifnull(max({surrogate}), 0)").scalar()
     numbered = number_rows(incoming.join(current, key, "left_anti"), order, surrogate)
-    added = numbered.withColumn(surrogate, last_key + F.col(surrogate))
-    return known.unionByName(added, allowMissingColumns=True).select(*current.columns)
+    return numbered.withColumn(surrogate, last_key + F.col(surrogate))
 
 
 def _first_lines(rows: DataFrame, *groups: str) -> DataFrame:
     named = rows.where(has_text("country")).withColumn("country_name", trimmed("country"))
-    return named.groupBy("country_name", *groups).agg(F.expr("min(line_no) AS first_line"))
+    measures = F.expr("min(line_no) AS first_line"), F.expr("count(*) AS count")
+    return named.groupBy("country_name", *groups).agg(*measures)

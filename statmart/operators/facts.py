@@ -27,12 +27,17 @@ def index_migration(screened: DataFrame) -> LineIndex:
 
 
 def migration_facts(
-    screened: DataFrame, index: LineIndex, countries: DataFrame, months: DataFrame
+    screened: DataFrame, index: LineIndex, members: DataFrame, countries: DataFrame, months: DataFrame
 ) -> DataFrame:
-    """One fact per loadable row, numbered in file order. The feed has no departures, so net is arrivals."""
+    """One fact per loadable row, numbered in file order. The feed has no departures, so net is arrivals.
+
+    ``members`` are the feed's own names with their counts, which tell the join where the feed is skewed.
+    """
     loadable = screened.where(IS_LOADABLE).withColumn("year", F.col("year_no"))
     keys = countries.select("country_name", "country_id")
-    keyed = join_lookup(loadable, keys, ["country_name"], spread_by=["line_no"], how="inner")
+    keyed = join_lookup(
+        loadable, keys, ["country_name"], spread_by=["line_no"], how="inner", key_counts=members
+    )
     numbered = index.number(keyed.join(_januaries(months), "year"), "migration_id")
     return numbered.selectExpr(
         "migration_id", "country_id", "time_id", "arrivals AS arrival_count", "arrivals AS net_migration"

@@ -4,11 +4,14 @@ Facts are always summed before they meet a dimension, so a dominant country is r
 inside each task and never skews a join.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmart.operators.facts import country_year_key
 
+_TOTALS = ("total_arrivals", "total_departures", "total_net_migration")
+_YEAR_AS_SPAN = ("year AS first_year", "year AS last_year")
+
 
 def yearly_rollup(facts: DataFrame, months: DataFrame) -> DataFrame:
     """Stored migration facts summed by ``country_id`` and ``year``."""
@@ -33,26 +36,31 @@ def with_flows(sums: DataFrame) -> DataFrame:
     return sums.selectExpr("*", "0L AS total_departures", "total_arrivals AS total_net_migration")
 
 
-def add_to_yearly_rollup(rollup: DataFrame, sums: DataFrame, countries: DataFrame) -> DataFrame:
-    """The stored yearly rollup with the measures of further feed rows, by name and year, added."""
-    measures = ["fact_rows", "total_arrivals", "total_departures", "total_net_migration"]
-    columns = ["country_id", "year", *measures]
+def with_country_id(sums: DataFrame, countries: DataFrame) -> DataFrame:
+    """Feed sums by ``country_name`` and ``year`` as rows of the yearly rollup."""
     keyed = sums.join(countries.select("country_name", "country_id"), "country_name")
-    both = rollup.select(*columns).unionByName(keyed.select(*columns))
-    added = both.groupBy("country_id", "year").agg(*(F.sum(name).alias(name) for name in measures))
-    return added.withColumn("agg_id", country_year_key())
+    return keyed.select("country_id", "year", "fact_rows", *_TOTALS)
+
+
+def add_to_yearly_rollup(rollup: DataFrame, added: DataFrame) -> DataFrame:
+    """Rows of the yearly rollup with further ones added to them."""
+    both = rollup.select(*added.columns).unionByName(added)
+    sums = both.groupBy("country_id", "year").agg(*_sums("fact_rows", *_TOTALS))
+    return sums.withColumn("agg_id", country_year_key())
 
 
 def country_rollup(yearly: DataFrame) -> DataFrame:
     """All-time sums and the years covered per country, from rows unique on country and year."""
-    return yearly.groupBy("country_id").agg(
-        F.expr("sum(total_arrivals) AS total_arrivals"),
-        F.expr("sum(total_departures) AS total_departures"),
-        F.expr("sum(total_net_migration) AS total_net_migration"),
-        F.expr("min(year) AS first_year"),
-        F.expr("max(year) AS last_year"),
-        F.expr("count(*) AS years_count"),
+    return _by_country(yearly.selectExpr("*", *_YEAR_AS_SPAN, "1L AS years_count"))
+
+
+def add_to_country_rollup(rollup: DataFrame, added: DataFrame, yearly_before: DataFrame) -> DataFrame:
+    """The all-time rollup with yearly rows added. A year that ``yearly_before`` has isn't counted again."""
+    known = yearly_before.selectExpr("country_id", "year", "0L AS new_years")
+    spans = added.join(known, ["country_id", "year"], "left").selectExpr(
+        "country_id", *_TOTALS, *_YEAR_AS_SPAN, "ifnull(new_years, 1) AS years_count"
     )
+    return _by_country(rollup.select(*spans.columns).unionByName(spans))
 
 
 def with_country(rollup: DataFrame, countries: DataFrame) -> DataFrame:
@@ -96,3 +104,13 @@ def with_age_and_gender(facts: DataFrame, age_groups: DataFrame, genders: DataFr
     bands = F.broadcast(age_groups.select("age_group_id", "age_group_name", "min_age"))
     names = F.broadcast(genders.select("gender_id", "gender_name"))
     return facts.join(bands, "age_group_id").join(names, "gender_id")
+
+
+def _by_country(spans: DataFrame) -> DataFrame:
+    ends = F.expr("min(first_year) AS first_year"), F.expr("max(last_year) AS last_year")
+    sums = spans.groupBy("country_id").agg(*_sums(*_TOTALS), *ends, *_sums("years_count"))
+    return sums.withColumn("agg_id", F.col("country_id"))
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.expr(f"sum({name}) AS {name}") for name in names]

@@ -7,7 +7,6 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from statmart.functions.times import in_utc
 from statmart.operators import cleaning, facts, rollups
@@ -77,11 +76,8 @@ class WarehouseLoad:
 
     def countries(self) -> None:
         """Upsert ``dim_country`` with the migration feed's names. Counts the distinct names."""
-        with self._job("etl_countries", "migration_feed", "dim_country") as counters:
-            members = stage(feed_countries(self.feeds.read("migration_feed"), self.run_time), "countries")
-            lookup = region_lookup(self.warehouse, self.feeds)
-            self._replace("dim_country", upsert_countries(self._table("dim_country"), members, lookup))
-            counters.processed = counters.inserted = members.count()
+        with temporary_stages(self.warehouse.spark):
+            self._load_countries()
 
     def migration(self) -> None:
         """Load the `countries`, indexing the feed's lines meanwhile, and then replace ``fact_migration``.
@@ -95,10 +91,11 @@ class WarehouseLoad:
             return screened, facts.index_migration(screened)
 
         with self._job("etl_migration", "migration_feed", "fact_migration") as counters:
-            _, (screened, index) = run_together(self.warehouse.spark, [self.countries, read_feed])
+            members, (screened, index) = run_together(self.warehouse.spark, [self._load_countries, read_feed])
             # Facts loaded against a stale dimension would lose their new countries and replace good rows.
             self._require_success("etl_countries")
-            rows = facts.migration_facts(screened, index, self._table("dim_country"), self._table("dim_time"))
+            dimensions = map(self._table, ("dim_country", "dim_time"))
+            rows = facts.migration_facts(screened, index, members, *dimensions)
             counters.inserted = self._replace("fact_migration", rows, "migration_feed").count()
             totals = index.totals()
             counters.processed = totals["well_formed"]
@@ -152,17 +149,33 @@ class WarehouseLoad:
         with self._job("country_rollup", None, "agg_migration_by_country", log_success=False):
             self._require_success("yearly_rollup")
             rows = rollups.country_rollup(self._table("agg_migration_yearly"))
-            self._replace("agg_migration_by_country", rows.withColumn("agg_id", F.col("country_id")))
+            self._replace("agg_migration_by_country", rows)
+
+    def _load_countries(self) -> DataFrame | None:
+        """The job behind `countries`. Unless it fails, it returns the feed's names, which stay staged."""
+        with self._logged("etl_countries", "migration_feed", "dim_country", log_success=True) as counters:
+            members = stage(feed_countries(self.feeds.read("migration_feed"), self.run_time), "countries")
+            lookup = region_lookup(self.warehouse, self.feeds)
+            self._replace("dim_country", upsert_countries(self._table("dim_country"), members, lookup))
+            counters.processed = counters.inserted = members.count()
+            return members
+        return None
 
     @contextmanager
     def _job(self, name: str, feed: str | None, target: str, log_success: bool = True) -> Iterator[Counters]:
+        """Run the block as a `_logged` job, and remove what it has staged."""
+        spark = self.warehouse.spark
+        with self._logged(name, feed, target, log_success) as counters, temporary_stages(spark):
+            yield counters
+
+    @contextmanager
+    def _logged(self, name: str, feed: str | None, target: str, log_success: bool) -> Iterator[Counters]:
         """Run the block as a job that fills in the counters. A supporting step is logged only if it fails."""
         job = Job(name, self._source_file(feed), target)
         started_at, counters = in_utc(), Counters()
         self.failures.pop(name, None)
         try:
-            with temporary_stages(self.warehouse.spark):
-                yield counters
+            yield counters
         except Exception as error:
             logger.error("%s failed: %s", name, error)
             self.failures[name] = error

@@ -17,11 +17,15 @@ STAMP_COLUMNS = ("created_at", "updated_at", "load_timestamp", "last_updated")
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns, further unique columns, folder partitioning, file order and column defaults."""
+    """A table's columns, further unique columns, folder partitioning, file order and column defaults.
+
+    A table with a ``replaced_by`` column is partitioned by it, and can be replaced a partition at a time.
+    """
 
     columns: str
     unique: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    replaced_by: str | None = None
     sort_by: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
 
@@ -78,7 +82,7 @@ TABLES = {
         f"agg_id bigint NOT NULL, country_id bigint NOT NULL, year int NOT NULL, fact_rows bigint, {_TOTALS},"
         " avg_monthly_arrivals decimal(10,2), last_updated timestamp",
         unique=("country_id", "year"),
-        partition_by=("year",),
+        replaced_by="year",
         sort_by=("country_id",),
     ),
     "agg_migration_by_country": Table(

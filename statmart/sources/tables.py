@@ -97,10 +97,7 @@ class VersionedTable(VersionedFolder):
             self._writer(rows).parquet(current, mode="append")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = _in_order(rows, self.schema)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        return rows.write.partitionBy(*self.partition_by)
+        return _writer(rows, self.schema, self.partition_by, self.sort_by)
 
 
 @dataclass(frozen=True)
@@ -109,6 +106,7 @@ class PartitionedTable(VersionedFolder):
 
     schema: StructType
     partition: str
+    sort_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """The rows of each partition's newest version. A filter on the partition opens only its folders."""
@@ -122,7 +120,19 @@ class PartitionedTable(VersionedFolder):
         """Each partition's value, as text, and its current folder."""
         return dict(self._partition_folders())
 
-    def replace_partitions(self, rows: DataFrame, including: Iterable[object] = ()) -> None:
+    def written_in(self) -> dict[str, int]:
+        """Each partition's value, as text, and the number of the version that last replaced it."""
+        versions = {value: folder.rpartition("/")[0] for value, folder in self.partitions().items()}
+        return {value: int(_parse_name(version)["number"]) for value, version in versions.items()}
+
+    def replace(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
+        """Make the rows the whole table's new content, and return them as stored."""
+        self.replace_partitions(rows, self.partitions(), mark)
+        return self.read()
+
+    def replace_partitions(
+        self, rows: DataFrame, including: Iterable[object] = (), mark: int | None = None
+    ) -> None:
         """Replace the partitions that occur in the rows or in ``including``, and leave the others untouched.
 
         The rows are not shuffled by partition, so a very large one is still written by many tasks.
@@ -132,9 +142,9 @@ class PartitionedTable(VersionedFolder):
         def write(folder: str) -> None:
             for value in replaced_anyway:
                 make_folder(self.spark, f"{folder}/{self.partition}={value}")
-            _in_order(rows, self.schema).write.parquet(folder, mode="append", partitionBy=self.partition)
+            _writer(rows, self.schema, [self.partition], self.sort_by).parquet(folder, mode="append")
 
-        self.publish(write)
+        self.publish(write, mark)
 
     def superseded(self) -> list[str]:
         """The partition folders that later versions have replaced."""
@@ -153,6 +163,15 @@ class PartitionedTable(VersionedFolder):
         ]
 
 
+def _writer(
+    rows: DataFrame, schema: StructType, partition_by: Sequence[str], sort_by: Sequence[str]
+) -> DataFrameWriter:
+    rows = _in_order(rows, schema)
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+    return rows.write.partitionBy(*partition_by)
+
+
 def _parse_name(folder: str) -> re.Match:
     return _VERSION_NAME.fullmatch(folder.rpartition("/")[2])
 

@@ -14,7 +14,7 @@ from statmart.operators.rollups import demographics_summary, migration_summary
 from statmart.operators.shaping import conform
 from statmart.session import literal_rows, run_together
 from statmart.sources.star_schema import STAMP_COLUMNS, TABLES
-from statmart.sources.tables import VersionedTable
+from statmart.sources.tables import PartitionedTable, VersionedTable
 
 # The tables that start out with rows.
 SEEDS = {
@@ -45,9 +45,11 @@ class Warehouse:
     spark: SparkSession
     root: str
 
-    def storage(self, name: str) -> VersionedTable:
+    def storage(self, name: str) -> VersionedTable | PartitionedTable:
         """The stored form of a declared table."""
         table, path = TABLES[name], f"{self.root}/{name}"
+        if table.replaced_by:
+            return PartitionedTable(self.spark, path, table.schema, table.replaced_by, table.sort_by)
         return VersionedTable(self.spark, path, table.schema, table.partition_by, table.sort_by)
 
     def has(self, name: str) -> bool:
@@ -75,9 +77,7 @@ class Warehouse:
         mark: int | None = None,
     ) -> DataFrame:
         """Replace a table whole with the rows in its declared schema, and return them as stored."""
-        table = TABLES[name]
-        lineage = {"source_file": source_file, **dict.fromkeys(STAMP_COLUMNS, in_utc(run_time))}
-        return self.storage(name).replace(conform(rows, table.schema, {**lineage, **table.defaults}), mark)
+        return self.storage(name).replace(as_declared(name, rows, run_time, source_file), mark)
 
     def initialize(self, lookup: DataFrame | None = None, run_time: datetime | None = None) -> None:
         """Create every table, or reset it: the fixed dimensions and the lookup seeded, the others empty."""
@@ -121,3 +121,10 @@ class Warehouse:
 
     def _write_all(self, contents: Mapping[str, DataFrame], run_time: datetime) -> None:
         run_together(self.spark, [partial(self.replace, *table, run_time) for table in contents.items()])
+
+
+def as_declared(name: str, rows: DataFrame, run_time: datetime, source_file: str | None = None) -> DataFrame:
+    """The rows in a table's declared schema, with its defaults and time stamps where they bring none."""
+    table = TABLES[name]
+    lineage = {"source_file": source_file, **dict.fromkeys(STAMP_COLUMNS, in_utc(run_time))}
+    return conform(rows, table.schema, {**lineage, **table.defaults})

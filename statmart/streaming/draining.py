@@ -2,7 +2,7 @@
 
 from pyspark.sql.streaming import DataStreamWriter
 
-from statmart.sources.tables import VersionedFolder
+from statmart.sources.tables import PartitionedTable, VersionedTable
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -14,13 +14,15 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> None:
         query.stop()
 
 
-def is_replay(table: VersionedFolder, batch_id: int) -> bool:
+def is_replay(table: VersionedTable | PartitionedTable, batch_id: int) -> bool:
     """Whether a table that is marked with each batch's number holds this batch already.
 
     Spark replays a batch that it didn't see finish. Any other break in the numbers would lose or double
-    rows, and is an error.
+    rows, and is an error. So are rows without a mark, which may come from the very files of the stream.
     """
     applied = table.mark()
+    if applied is None and table.current() and not table.read().isEmpty():
+        raise RuntimeError(f"{table.path} holds rows that no stream wrote, so a stream can't add to it")
     if batch_id not in ((0,) if applied is None else (applied, applied + 1)):
         raise RuntimeError(
             f"Batch {batch_id} doesn't follow batch {applied} in {table.path}:"

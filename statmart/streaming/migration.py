@@ -6,25 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmart.functions.times import in_utc
-from statmart.operators.cleaning import IS_LOADABLE, IS_WELL_FORMED, rejection_reason, screen_migration
-from statmart.operators.dimensions import feed_countries, upsert_countries
-from statmart.operators.rollups import add_to_yearly_rollup, with_flows
+from statmart.operators import rollups
+from statmart.operators.cleaning import IS_LOADABLE, IS_WELL_FORMED
 from statmart.operators.shaping import matching
+from statmart.plans.feed_sums import add_countries, sum_feed
 from statmart.plans.run_log import Counters, Job, RunLog
-from statmart.scratch import stage, temporary_stages
-from statmart.sources.warehouse import Warehouse
+from statmart.scratch import temporary_stages
+from statmart.session import run_together
+from statmart.sources.warehouse import Warehouse, as_declared
 from statmart.streaming.draining import drain, is_replay
 
 JOB_NAME = "stream_migration"
-_ROLLUP = "agg_migration_yearly"
+_YEARLY, _BY_COUNTRY = "agg_migration_yearly", "agg_migration_by_country"
 
 
 class MigrationStream:
-    """Keeps a warehouse's ``dim_country`` and ``agg_migration_yearly`` current from a stream of feed rows.
+    """Keeps a warehouse's ``dim_country`` and both its rollups current from a stream of feed rows.
 
-    The stored rollup is the only state, so there is no watermark and a late row always counts. Every
-    batch rewrites that rollup, so prefer a few large batches to many small ones. The stream owns it:
-    don't point a batch load, which rebuilds it from the facts, at the same warehouse.
+    The stored rollups are the only state, so there is no watermark and a late row always counts. A batch
+    writes its new countries, the years that it touches and one all-time row per country. The stream owns
+    the rollups: it refuses to add to those that a batch load has built.
     """
 
     def __init__(self, warehouse: Warehouse, lookup: DataFrame):
@@ -40,39 +41,43 @@ class MigrationStream:
     def load_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Load one batch and log its accepted and rejected rows.
 
-        Each step is safe to repeat: the upsert by its nature, the rollup by the batch number that it is
+        Each step is safe to repeat: adding countries by its nature, a rollup by the batch number that it is
         published with, and the log by its own entry.
         """
-        is_applied = is_replay(self._warehouse.storage(_ROLLUP), batch_id)
-        job, started_at = Job(JOB_NAME, f"batch {batch_id}", _ROLLUP), in_utc()
+        is_applied = is_replay(self._warehouse.storage(_YEARLY), batch_id)
+        job, started_at = Job(JOB_NAME, f"batch {batch_id}", _YEARLY), in_utc()
         with temporary_stages(batch.sparkSession):
-            sums = stage(_sum_batch(batch), "migration-batch")
+            sums = sum_feed(batch)
+            counters, years = _summarise(sums)
             if not is_applied:
-                self._apply(sums, batch_id, started_at)
-            if not is_applied or matching(self._log.read(), source_file=job.source_file).isEmpty():
-                self._log.record(job, started_at, _count_rows(sums))
-
-    def _apply(self, sums: DataFrame, batch_id: int, run_time: datetime) -> None:
+                self._apply(sums, years, batch_id, started_at)
+        if self._warehouse.storage(_BY_COUNTRY).mark() != batch_id:
+            # An earlier attempt stopped between the two rollups.
+            rebuilt = rollups.country_rollup(self._warehouse.table(_YEARLY))
+            self._warehouse.replace(_BY_COUNTRY, rebuilt, started_at, mark=batch_id)
+        if not is_applied or matching(self._log.read(), source_file=job.source_file).isEmpty():
+            self._log.record(job, started_at, counters)
+
+    def _apply(self, sums: DataFrame, years: list[int], batch_id: int, run_time: datetime) -> None:
         warehouse = self._warehouse
-        members = feed_countries(sums.withColumnRenamed("country_name", "country"), run_time)
-        merged = upsert_countries(warehouse.table("dim_country"), members, self._lookup)
-        countries = warehouse.replace("dim_country", merged, run_time)
-        rollup = add_to_yearly_rollup(warehouse.table(_ROLLUP), sums.where(IS_LOADABLE), countries)
-        warehouse.replace(_ROLLUP, rollup, run_time, mark=batch_id)
+        added = add_countries(warehouse, sums, self._lookup, run_time)
+        touched = warehouse.table(_YEARLY).where(F.col("year").isin(years))
+
+        def write_years() -> None:
+            rows = as_declared(_YEARLY, rollups.add_to_yearly_rollup(touched, added), run_time)
+            warehouse.storage(_YEARLY).replace_partitions(rows, mark=batch_id)
 
+        def write_countries() -> None:
+            if not is_replay(warehouse.storage(_BY_COUNTRY), batch_id):
+                rows = rollups.add_to_country_rollup(warehouse.table(_BY_COUNTRY), added, touched)
+                warehouse.replace(_BY_COUNTRY, rows, run_time, mark=batch_id)
 
-def _sum_batch(batch: DataFrame) -> DataFrame:
-    """Parse the batch once, into sums that also cover its rejected rows."""
-    groups = screen_migration(batch).groupBy("country_name", "year_no")
-    sums = groups.agg(
-        F.expr("min(line_no) AS line_no"),
-        F.expr("count(*) AS fact_rows"),
-        F.expr("sum(arrivals) AS total_arrivals"),
-    )
-    return with_flows(sums).withColumn("reason", rejection_reason()).withColumnRenamed("year_no", "year")
+        run_together(warehouse.spark, [write_years, write_countries])
 
 
-def _count_rows(sums: DataFrame) -> Counters:
+def _summarise(sums: DataFrame) -> tuple[Counters, list[int]]:
+    """The batch's counters, and the calendar years that it has facts for."""
     conditions = {"processed": IS_WELL_FORMED, "inserted": IS_LOADABLE, "failed": f"NOT ({IS_LOADABLE})"}
-    counts = (f"ifnull(sum(if({met}, fact_rows, 0)), 0) AS {name}" for name, met in conditions.items())
-    return Counters(**sums.selectExpr(*counts).first().asDict())
+    counts = (f"ifnull(sum(if({met}, fact_rows, 0)), 0)" for met in conditions.values())
+    years, *totals = sums.selectExpr(f"collect_set(year) FILTER (WHERE {IS_LOADABLE})", *counts).first()
+    return Counters(**dict(zip(conditions, totals))), years

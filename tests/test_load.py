@@ -15,6 +15,7 @@ from statmart.plans.run_log import Counters, Job, RunLog
 from statmart.plans.serving import ChartData, WarehouseAnswers
 from statmart.queries import loads
 from statmart.scratch import scratch_folder
+from statmart.session import literal_rows
 from statmart.sources.feeds import Feeds
 from statmart.sources.lake import Lake
 from statmart.sources.star_schema import TABLES, declared_rules
@@ -237,3 +238,21 @@ def test_landed_files_are_bound_by_their_own_header_or_refused(feed, warehouse):
 def test_a_loaded_warehouse_violates_no_declared_constraint(spark, awkward_dir):
     expected = [(rule.table, rule.name, 0) for rule in declared_rules()]
     assert_rows(loads.warehouse_integrity(spark, awkward_dir), expected)
+
+
+def test_violations_planted_in_stored_tables_are_all_found(spark, warehouse):
+    def store(table, columns, *rows):
+        warehouse.replace(table, literal_rows(spark, rows, columns), RUN_TIME)
+
+    store("dim_country", "country_id long, country_name string", (1, "Alba"), (2, "Alba"), (3, None))
+    facts = [(1, 1, 1), (1, 9, 1), (2, 9, None), (3, 2, 999)]
+    store("fact_migration", "migration_id long, country_id long, time_id long", *facts)
+    expected = [
+        ("dim_country", "country_name_not_null", 1),
+        ("dim_country", "country_name_unique", 1),
+        ("fact_migration", "time_id_not_null", 1),
+        ("fact_migration", "migration_id_unique", 1),
+        ("fact_migration", "country_id_foreign_key", 2),
+        ("fact_migration", "time_id_foreign_key", 1),
+    ]
+    assert_rows(WarehouseAnswers(warehouse).integrity().where("violations > 0"), expected)

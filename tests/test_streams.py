@@ -4,11 +4,12 @@ from pathlib import Path
 
 import pytest
 
+from statmart.plans.load import WarehouseLoad
 from statmart.plans.run_log import RunLog
 from statmart.plans.serving import WarehouseAnswers
-from statmart.queries import streams_sql
+from statmart.queries import loads_sql, marts_sql, streams_sql
 from statmart.sources.feeds import Feeds
-from statmart.sources.tables import VersionedTable
+from statmart.sources.tables import PartitionedTable, VersionedTable
 from statmart.streaming.fetch_health import FetchHealth
 from statmart.streaming.migration import MigrationStream
 from statmart.streaming.snapshots import refresh_on_arrival
@@ -31,7 +32,7 @@ def land(spark, tmp_path):
     return land_pieces
 
 
-def crash(*arguments):
+def crash(*arguments, **options):
     raise RuntimeError("made-up crash")
 
 
@@ -55,6 +56,11 @@ def test_the_migration_stream_resumes_after_a_crash(spark, warehouse, land, awkw
     columns = ("country_name", "year", "region", "continent", "fact_rows", "total_arrivals")
     rollup = WarehouseAnswers(warehouse).yearly().select(*columns)
     assert_matches_sql(rollup, streams_sql.STREAM_MIGRATION_LOAD, awkward_dir)
+    answers = WarehouseAnswers(warehouse)
+    assert_matches_sql(answers.top_countries(), marts_sql.TOP_COUNTRIES, awkward_dir)
+    by_country = answers.by_country().selectExpr("country_name", "* EXCEPT (country_name)")
+    others = ("country_id", "agg_id", "last_updated", "region", "continent")
+    assert_matches_sql(by_country.drop(*others), loads_sql.BUILD_COUNTRY_ROLLUP, awkward_dir)
     assert first_ids < country_ids()
     assert sorted(key for key, _ in country_ids()) == list(range(1, len(country_ids()) + 1))
     log = warehouse.table("etl_log").selectExpr("records_inserted + records_failed", "records_failed > 0")
@@ -72,6 +78,49 @@ def test_a_replayed_batch_is_ignored_and_a_skipped_one_refused(warehouse, feed):
     assert warehouse.table("etl_log").count() == 1
 
 
+def test_rejected_rows_cannot_overflow_the_stream(warehouse, feed):
+    rejected = [(" ", "2020", "9000000000000000000"), ("Alba", "1999", "9000000000000000000")] * 2
+    batch = feed("migration_feed", *rejected, ("Alba", "2020", "5"))
+    MigrationStream(warehouse, feed("country_lookup")).load_batch(batch, 0)
+    assert_rows(WarehouseAnswers(warehouse).top_countries(), [(1, "Alba", 5, 5)])
+    assert_rows(warehouse.table("etl_log").select("records_inserted", "records_failed"), [(1, 4)])
+
+
+def test_a_rollup_that_a_batch_load_built_is_refused(spark, warehouse, feed):
+    rows = feed("migration_feed", ("Alba", "2020", "5"))
+    WarehouseLoad(warehouse, Feeds(spark, migration_feed=rows), keep_going=False).run()
+    with pytest.raises(RuntimeError, match="holds rows that no stream wrote"):
+        MigrationStream(warehouse, feed("country_lookup")).load_batch(rows, 0)
+    assert_rows(warehouse.table("agg_migration_yearly").select("total_arrivals"), [(5,)])
+
+
+def test_a_batch_leaves_the_files_of_other_years_and_known_countries(warehouse, feed):
+    def files_of(table, part=""):
+        return {path for path in warehouse.table(table).inputFiles() if part in path}
+
+    stream = MigrationStream(warehouse, feed("country_lookup"))
+    stream.load_batch(feed("migration_feed", ("Alba", "2020", "5"), ("Alba", "2021", "1")), 0)
+    countries, of_2020 = files_of("dim_country"), files_of("agg_migration_yearly", "year=2020")
+    stream.load_batch(feed("migration_feed", ("Brio", "2021", "2"), ("Alba", "2021", "1")), 1)
+
+    assert countries < files_of("dim_country")
+    assert of_2020 and of_2020 == files_of("agg_migration_yearly", "year=2020")
+    rollup = warehouse.table("agg_migration_yearly").select("country_id", "year", "total_arrivals")
+    assert_rows(rollup, [(1, 2020, 5), (1, 2021, 2), (2, 2021, 2)])
+
+
+@pytest.mark.parametrize("step", [(VersionedTable, "replace"), (PartitionedTable, "replace_partitions")])
+def test_a_batch_that_wrote_only_one_rollup_completes_the_other(warehouse, feed, monkeypatch, step):
+    stream = MigrationStream(warehouse, feed("country_lookup"))
+    batch = feed("migration_feed", ("Alba", "2020", "5"))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up crash"):
+        patch.setattr(*step, crash)
+        stream.load_batch(batch, 0)
+    stream.load_batch(batch, 0)
+    assert_rows(WarehouseAnswers(warehouse).top_countries(), [(1, "Alba", 5, 5)])
+    assert_rows(WarehouseAnswers(warehouse).yearly_totals(), [(2020, 5, 5, 1)])
+
+
 def test_the_newest_snapshot_is_published_from_all_its_pieces(spark, lake, land, awkward_dir):
     newest = [row for row in ROWS["snapshot_rows"] if row[1] == LAST_DELIVERY]
     older = [row for row in ROWS["snapshot_rows"] if row[1] != LAST_DELIVERY]
