@@ -54,17 +54,21 @@ AGE_BAND_OF_LABEL = {
 
 # Visa types as (code, name, category, description), in key order.
 VISA_TYPES = (
-    ("WORK", "Work Visa", "Temporary", "Visa for employment purposes"),
-    ("STUDENT", "Student Visa", "Temporary", "Visa for educational purposes"),
-    ("RESIDENT", "Resident Visa", "Permanent", "Permanent residency visa"),
-    ("VISITOR", "Visitor Visa", "Temporary", "Tourism and short visits"),
-    ("FAMILY", "Family Visa", "Permanent", "Family reunification"),
-    ("BUSINESS", "Business Visa", "Temporary", "Business activities"),
-    ("SKILLED", "Skilled Migrant", "Permanent", "Skilled worker category"),
-    ("OTHER", "Other", "Other", "Other visa categories"),
+    ("WORK", "Work Visa", "Temporary", "Lets the holder take a job for a limited time"),
+    ("STUDENT", "Student Visa", "Temporary", "Lasts as long as a course of study"),
+    ("RESIDENT", "Resident Visa", "Permanent", "Grants the right to stay indefinitely"),
+    ("VISITOR", "Visitor Visa", "Temporary", "A holiday or another brief stay, without work"),
+    ("FAMILY", "Family Visa", "Permanent", "Joining a partner or relative who lives in the country"),
+    ("BUSINESS", "Business Visa", "Temporary", "Trading, investing or running a company"),
+    ("SKILLED", "Skilled Migrant", "Permanent", "Settling on the strength of qualifications or experience"),
+    ("OTHER", "Other", "Other", "Any permit that fits none of the types above"),
 )
 
-# The visa labels that make up a country's profile, in axis order.
+# The labels in a feed's visa column that are no visa type, and any other label, as (code, name, category).
+NON_VISA_LABELS = (("CITIZENS", "Citizens", "No visa"), ("TOTAL", "Published total", "Subtotal"))
+UNCLASSIFIED_VISA = ("UNCLASSIFIED", "Unclassified", "Unknown")
+
+# The visa labels that make up a country's profile, in axis order, unless a feed has labels of its own.
 VISA_AXES = ("Citizens", "Visitor", "Work", "Student", "Resident", "Other")
 
 # The label of a published total, and the words that mark a label as a subtotal instead of a country.

@@ -6,25 +6,32 @@ Both work on the cleaned migration feed, and sum it before they meet the small,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statmart.domain import NON_VISA_LABELS, UNCLASSIFIED_VISA
 from statmart.functions.arithmetic import percent
 from statmart.functions.cells import trimmed
 from statmart.operators.cleaning import clean_migration
 from statmart.operators.rollups import feed_rollup
+from statmart.session import literal_rows
 
 # The month in a period like 2019-07.
 _MONTH = r"^[^-]*[0-9]-([0-9]{2})(?![0-9])"
 
 
 def arrivals_by_visa(feed: DataFrame, visa_types: DataFrame) -> DataFrame:
-    """Each year's arrivals per visa type, with their ``share`` of those on a known type.
+    """All of each year's arrivals by visa, with each row's ``share`` of them.
 
-    A row's visa is its trimmed, upper-cased label. Totals and other labels that are no type are left out.
+    A row's visa is its trimmed, upper-cased label. Citizens and published totals, which are no visa type, get
+    rows of their own, and all other labels share the row ``UNCLASSIFIED``. Subtotals count like any row, in
+    the visa and the country column alike, as everywhere in the warehouse; so a year adds up to its total.
     """
-    labelled = feed_rollup(clean_migration(feed), "year", "visa")
-    coded = labelled.withColumn("visa_code", F.upper(trimmed("visa")))
+    names = ["visa_code", "visa_name", "visa_category"]
+    further = literal_rows(feed.sparkSession, NON_VISA_LABELS, ", ".join(f"{name} string" for name in names))
+    known = F.broadcast(visa_types.select(names).union(further))
     sums = (
-        coded.join(F.broadcast(visa_types), "visa_code")
-        .groupBy("year", "visa_code", "visa_name", "visa_category")
+        feed_rollup(clean_migration(feed), "year", "visa")
+        .join(known, F.upper(trimmed("visa")) == F.col("visa_code"), "left")
+        .fillna(dict(zip(names, UNCLASSIFIED_VISA)))
+        .groupBy("year", *names)
         .agg(F.expr("sum(fact_rows) AS fact_rows"), F.expr("sum(total_arrivals) AS arrivals"))
     )
     # A year has one row per visa type here, so the window stays small.

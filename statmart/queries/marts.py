@@ -12,8 +12,9 @@ from statmart.domain import DASHBOARD_YEARS
 from statmart.operators import breakdowns, marts, rollups, seeds, sketches
 from statmart.operators.cleaning import clean_migration
 from statmart.operators.dimensions import with_region
+from statmart.plans.feed_sums import load_country_rollup
 from statmart.plans.serving import ChartData, WarehouseAnswers
-from statmart.queries.inputs import load_migration, new_load
+from statmart.queries.inputs import load_migration, new_load, new_warehouse
 from statmart.scratch import scratch_folder
 from statmart.sources.feeds import Feeds, read_feed
 from statmart.sources.tables import VersionedTable
@@ -23,7 +24,9 @@ LATEST_YEAR_SUMMARY = f"SELECT * FROM vw_migration_summary WHERE year = {DASHBOA
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten countries that sent the most arrivals, from the all-time rollup."""
-    return marts.top_countries(rollups.feed_rollup(_cleaned(spark, data_dir), "country_name"))
+    feeds, warehouse = Feeds(spark, data_dir), new_warehouse(spark)
+    load_country_rollup(warehouse, feeds.read("migration_feed"), feeds.lookup())
+    return WarehouseAnswers(warehouse).top_countries()
 
 
 def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +57,7 @@ def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def migration_by_visa(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's arrivals by visa type and category, with their shares."""
+    """All of each year's arrivals by visa type and category, with their shares."""
     return breakdowns.arrivals_by_visa(read_feed(spark, data_dir, "migration_feed"), seeds.visa_types(spark))
 
 

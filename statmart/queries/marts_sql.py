@@ -53,11 +53,15 @@ FROM levels GROUP BY ALL"""
 
 MIGRATION_BY_VISA = f"""
 WITH {FACTS},
+visas AS (
+    SELECT code, name, category FROM ({WAREHOUSE_INIT}) WHERE seed_table = 'dim_visa_type'
+    UNION ALL VALUES ('CITIZENS', 'Citizens', 'No visa'), ('TOTAL', 'Published total', 'Subtotal')),
 sums AS (
-    SELECT facts.year, code AS visa_code, name AS visa_name, category AS visa_category,
+    SELECT facts.year, coalesce(code, 'UNCLASSIFIED') AS visa_code,
+           coalesce(name, 'Unclassified') AS visa_name, coalesce(category, 'Unknown') AS visa_category,
            count(*) AS fact_rows, sum(arrivals)::BIGINT AS arrivals
-    FROM facts JOIN migration_feed USING (line_no) JOIN ({WAREHOUSE_INIT}) ON code = upper({text("visa")})
-    WHERE seed_table = 'dim_visa_type' GROUP BY ALL)
+    FROM facts JOIN migration_feed USING (line_no) LEFT JOIN visas ON code = upper({text("visa")})
+    GROUP BY ALL)
 SELECT *, {percent("arrivals", "sum(arrivals) OVER (PARTITION BY year)")} AS share FROM sums"""
 
 MIGRATION_BY_MONTH = f"""
