@@ -9,17 +9,32 @@ from pyspark.sql import functions as F
 from statmart.operators.cleaning import clean_migration
 from statmart.operators.joins import join_lookup
 from statmart.operators.numbering import number_rows
+from statmart.scratch import stage
 
 _KEY = ("country_name", "year")
+_ROW_KEY = ["fetched_at", "line_no"]
 
 
-def deliveries_after(deliveries: DataFrame, mark: int | None) -> tuple[DataFrame, int | None]:
-    """The deliveries later than a mark, and the newest one's mark if there is any.
+def newest_delivery(deliveries: DataFrame) -> int | None:
+    """The greatest ``fetched_at`` in microseconds since 1970, if there are any rows."""
+    return deliveries.selectExpr("unix_micros(max(fetched_at))").first()[0]
 
-    A mark is a ``fetched_at`` in microseconds since 1970.
+
+def grown_deliveries(stored: DataFrame, pieces: DataFrame) -> DataFrame:
+    """All rows, stored and new, of the deliveries to which the pieces add something.
+
+    A row is known by its ``fetched_at`` and ``line_no``, so pieces may come again. One that comes again with
+    other cells fails the job, as the line numbers then can't be trusted.
     """
-    newer = deliveries if mark is None else deliveries.where(f"fetched_at > timestamp_micros({mark})")
-    return newer, newer.selectExpr("unix_micros(max(fetched_at))").first()[0]
+    cells = [name for name in pieces.columns if name not in (*_ROW_KEY, "landed_at")]
+    known = stored.select(*_ROW_KEY, F.xxhash64(*cells).alias("_cells"))
+    is_same = F.col("_cells") == F.xxhash64(*cells)
+    clash = F.expr("'Line ' || line_no || ' of the delivery of ' || fetched_at || ' has changed'")
+    is_new = F.when(F.col("_cells").isNull(), True).when(is_same, False).otherwise(F.raise_error(clash))
+    added = stage(pieces.join(known, _ROW_KEY, "left").where(is_new).select(*pieces.columns), "new-rows")
+    # The broadcast holds one row per delivery.
+    grown = F.broadcast(added.select("fetched_at").distinct())
+    return added.unionByName(stored.join(grown, "fetched_at", "left_semi"))
 
 
 def delivery_sequence(rows: DataFrame) -> DataFrame:

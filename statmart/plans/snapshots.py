@@ -1,18 +1,26 @@
-"""Keeping stored tables in step with deliveries that are each a full snapshot."""
+"""Keeping stored tables in step with deliveries that are each a full snapshot.
+
+Deliveries land in pieces and in any order. A job that takes ``pieces`` may be given only the new ones or all
+of them again, and leaves its tables as if all pieces so far had come at once.
+"""
 
 from collections.abc import Sequence
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from statmart.functions.times import in_utc, utc_date
 from statmart.operators.cleaning import clean_migration
-from statmart.operators.deliveries import apply_changes, deliveries_after, delivery_changes
+from statmart.operators.deliveries import apply_changes, delivery_changes
 from statmart.operators.dimensions import delivered_countries, upsert_countries
+from statmart.plans.load import WarehouseLoad
 from statmart.scratch import stage, temporary_stages
-from statmart.session import parse_schema
-from statmart.sources.archive import ArchivedDataset
+from statmart.session import parse_schema, run_together
+from statmart.sources.archive import ArchivedDataset, DeliveryLog
+from statmart.sources.feeds import Feeds
 from statmart.sources.lake import Lake
 from statmart.sources.tables import PartitionedTable, VersionedTable
 from statmart.sources.warehouse import Warehouse
@@ -23,14 +31,54 @@ SNAPSHOTS = ("migration", "snapshots")
 _ROLLUP_COLUMNS = "country_name string, year int, total_arrivals bigint, last_updated timestamp"
 
 
-def refresh_lake(lake: Lake, deliveries: DataFrame) -> DataFrame:
-    """Take deliveries through all zones of the lake, and return the curated rollup. Safe to repeat."""
-    raw = lake.land(deliveries, *SNAPSHOTS)
+def refresh_warehouse(
+    lake: Lake,
+    warehouse: Warehouse,
+    pieces: DataFrame,
+    lookup: DataFrame | None = None,
+    run_time: datetime | None = None,
+) -> DataFrame:
+    """The recurring job: land the pieces, back up what they replace, and reload the warehouse.
+
+    The facts, rejected rows and rollups become those of the newest delivery, as far as it has landed, and
+    countries keep their ids. The result is one row that describes what is stored afterwards.
+    """
+    spark, dataset = lake.spark, current_snapshot(lake, pieces.schema)
+
+    def reload() -> None:
+        dataset.replace(pieces)
+        feeds = Feeds(spark, migration_feed=dataset.current.read(), country_lookup=lookup)
+        load = WarehouseLoad(warehouse, feeds, run_time, keep_going=False)
+        run_together(spark, [load.run, load.quarantine])
+
+    raw, _ = run_together(spark, [partial(lake.land, pieces, *SNAPSHOTS), reload])
+    figures = {
+        "current_fetched_at": (dataset.current.read(), "max(fetched_at)"),
+        "lake_rows": (raw.read(), "count(*)"),
+        "countries": (warehouse.table("dim_country"), "count(*)"),
+        "fact_rows": (warehouse.table("fact_migration"), "count(*)"),
+        "rejected_rows": (warehouse.table("rejected_rows"), "count(*)"),
+        "yearly_rows": (warehouse.table("agg_migration_yearly"), "count(*)"),
+        "total_arrivals": (warehouse.table("agg_migration_by_country"), "ifnull(sum(total_arrivals), 0)"),
+    }
+    values = (rows.selectExpr(measure).scalar().alias(name) for name, (rows, measure) in figures.items())
+    return spark.range(1, numPartitions=1).select(*values)
+
+
+def refresh_lake(lake: Lake, pieces: DataFrame) -> DataFrame:
+    """Take the pieces through all zones of the lake, and return the curated rollup."""
+    raw = lake.land(pieces, *SNAPSHOTS)
     # One row per calendar day.
-    days = [row.day for row in deliveries.select(utc_date("fetched_at").alias("day")).distinct().collect()]
+    days = [row.day for row in pieces.select(utc_date("fetched_at").alias("day")).distinct().collect()]
     process_snapshots(lake, raw, days)
-    ArchivedDataset(lake.spark, lake.path("curated", *SNAPSHOTS), deliveries.schema).replace(deliveries)
-    return merge_rollup(revised_rollup(lake), deliveries)
+    dataset = current_snapshot(lake, pieces.schema)
+    dataset.replace(pieces)
+    return _catch_up(revised_rollup(lake), dataset.history)
+
+
+def current_snapshot(lake: Lake, schema: StructType) -> ArchivedDataset:
+    """The curated dataset of the newest delivery, with its backups."""
+    return ArchivedDataset(lake.spark, lake.path("curated", *SNAPSHOTS), schema)
 
 
 def process_snapshots(
@@ -41,7 +89,7 @@ def process_snapshots(
 
 
 def merge_countries(warehouse: Warehouse, deliveries: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Merge the countries of one or more deliveries into the stored ``dim_country``, and return it."""
+    """Merge the countries of whole deliveries, oldest first, into ``dim_country``, and return that."""
     with temporary_stages(warehouse.spark):
         members = stage(delivered_countries(deliveries), "countries")
         merged = upsert_countries(warehouse.table("dim_country"), members, lookup)
@@ -54,14 +102,32 @@ def revised_rollup(lake: Lake) -> VersionedTable:
     return VersionedTable(lake.spark, path, parse_schema(_ROLLUP_COLUMNS))
 
 
-def merge_rollup(rollup: VersionedTable, deliveries: DataFrame) -> DataFrame:
-    """Merge what one or more deliveries changed into the stored rollup, and return it.
+def merge_rollup(lake: Lake, pieces: DataFrame) -> DataFrame:
+    """Add the pieces to the lake's deliveries, merge their changes into the stored rollup and return it."""
+    deliveries = current_snapshot(lake, pieces.schema).history
+    deliveries.add(pieces)
+    return _catch_up(revised_rollup(lake), deliveries)
 
-    The table remembers the newest delivery that it has seen; that one and older ones are ignored.
+
+def _catch_up(rollup: VersionedTable, deliveries: DeliveryLog) -> DataFrame:
+    """Bring the rollup up to date with the deliveries that have grown since it was last written.
+
+    The rollup as it was before the newest delivery is kept beside it. A further piece of that delivery, or
+    a newer one, is merged from there; only a piece of an older one makes the merge start from the first.
     """
-    stored = rollup.read()
-    newer, newest = deliveries_after(deliveries, rollup.mark())
-    if newest is None:
-        return stored
+    changes, seen = deliveries.last_changes(), rollup.mark() or 0
+    grown = [name for name, number in changes.items() if number > seen]
+    if not grown:
+        return rollup.read()
+    newest, earlier = max(changes), replace(rollup, path=f"{rollup.path}_before")
+    base, start = earlier.read(), earlier.mark()
+    if start is not None and start > min(grown):
+        base, start = base.limit(0), None
     with temporary_stages(rollup.spark):
-        return rollup.replace(apply_changes(stored, delivery_changes(newer, baseline=stored)), mark=newest)
+        if start != newest:
+            base = earlier.replace(_merged(base, deliveries.read(start, before=newest)), mark=newest)
+        return rollup.replace(_merged(base, deliveries.read(newest)), mark=max(changes.values()))
+
+
+def _merged(rollup: DataFrame, deliveries: DataFrame) -> DataFrame:
+    return apply_changes(rollup, delivery_changes(deliveries, baseline=rollup))

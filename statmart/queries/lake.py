@@ -1,10 +1,12 @@
 """Queries over the monthly deliveries: the lake, the archive, and what changed between deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statmart.functions.times import date_stamp
 from statmart.operators.cleaning import MIGRATION_COLUMNS
 from statmart.operators.deliveries import delivery_changes
+from statmart.operators.shaping import union_all
 from statmart.plans import snapshots
 from statmart.queries.inputs import new_lake, new_warehouse
 from statmart.scratch import scratch_folder
@@ -12,6 +14,21 @@ from statmart.sources.archive import ArchivedDataset
 from statmart.sources.feeds import Feeds, read_feed
 
 
+def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill for runs that fall between a delivery's pieces: what is stored after each of three refreshes.
+
+    They see what landed before the newest delivery's first piece, then that piece too, and then everything.
+    """
+    lake, warehouse, pieces = new_lake(spark), new_warehouse(spark), _deliveries(spark, data_dir)
+    lookup, landed = Feeds(spark, data_dir).lookup(), F.unix_micros("landed_at")
+    first_piece = F.lit(pieces.select(F.max_by(landed, F.struct("fetched_at", -landed))).first()[0])
+    runs = []
+    for run_no, is_seen in enumerate([landed < first_piece, landed <= first_piece, F.lit(True)], 1):
+        stored = snapshots.refresh_warehouse(lake, warehouse, pieces.where(is_seen), lookup)
+        runs.append(stored.selectExpr(f"{run_no} AS run_no", "*"))
+    return union_all(runs)
+
+
 def land_lake_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the deliveries in the raw zone, the latest one per date, and read the zone back."""
     raw = new_lake(spark).land(_deliveries(spark, data_dir), *snapshots.SNAPSHOTS)
@@ -45,7 +62,7 @@ def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_yearly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries' changes into a stored rollup, which tells when each figure last changed."""
-    return snapshots.merge_rollup(snapshots.revised_rollup(new_lake(spark)), _deliveries(spark, data_dir))
+    return snapshots.merge_rollup(new_lake(spark), _deliveries(spark, data_dir))
 
 
 def upsert_dim_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,23 @@ compared AS (
         USING (n, country_name, year)
     JOIN deliveries USING (n))"""
 
+MONTHLY_REFRESH = f"""
+WITH runs AS (SELECT unnest([1, 2, 3]) AS run_no),
+cut AS (SELECT first(landed_at ORDER BY fetched_at DESC, landed_at) AS first_piece FROM snapshot_rows),
+seen AS (
+    SELECT run_no, fetched_at, {text("country")} AS name, {YEAR} AS year_no,
+           coalesce({integer("estimate")}, 0) AS arrivals,
+           fetched_at = max(fetched_at) OVER (PARTITION BY run_no, {utc("fetched_at")}::DATE) AS is_landed,
+           fetched_at = max(fetched_at) OVER (PARTITION BY run_no) AS is_current,
+           is_current AND coalesce(name IS NOT NULL AND year_no BETWEEN 2013 AND 2026, false) AS is_fact
+    FROM snapshot_rows, cut, runs WHERE [landed_at < first_piece, landed_at <= first_piece, true][run_no])
+SELECT run_no, {utc("max(fetched_at)")} AS current_fetched_at, count(*) FILTER (is_landed) AS lake_rows,
+       (SELECT count(DISTINCT name) FROM seen s WHERE is_current AND s.run_no <= runs.run_no) AS countries,
+       count(*) FILTER (is_fact) AS fact_rows, count(*) FILTER (is_current AND NOT is_fact) AS rejected_rows,
+       count(DISTINCT (name, year_no)) FILTER (is_fact) AS yearly_rows,
+       coalesce(sum(arrivals) FILTER (is_fact), 0)::BIGINT AS total_arrivals
+FROM runs LEFT JOIN seen USING (run_no) GROUP BY runs.run_no"""
+
 LAND_LAKE_SNAPSHOTS = f"""
 WITH {_RAW_ZONE}
 SELECT line_no, snapshot_date, strftime(snapshot_date, '%Y%m%d') AS date_stamp, country, year, estimate

@@ -1,63 +1,103 @@
-"""A dataset that is backed up before each overwrite."""
+"""Deliveries put together from their pieces, and a dataset that is backed up before each overwrite."""
 
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from statmart.functions.times import epoch_micros, file_stamp
-from statmart.operators.deliveries import deliveries_after, delivery_sequence
-from statmart.operators.joins import join_lookup
+from statmart.operators.deliveries import grown_deliveries
 from statmart.scratch import temporary_stages
+from statmart.session import literal_rows
 from statmart.sources.tables import PartitionedTable, VersionedTable
 
 RETENTION = timedelta(days=90)
-_VERSION = "version_micros"
+_DELIVERY = "fetched_micros"
+
+
+class DeliveryLog:
+    """Every delivery with all its rows that have landed so far, in a folder of its own.
+
+    A delivery is named by its ``fetched_at`` in microseconds since 1970. ``schema`` is that of the rows, and
+    includes ``fetched_at`` and ``line_no``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        with_name = StructType([*schema.fields, StructField(_DELIVERY, LongType())])
+        self.table = PartitionedTable(spark, path, with_name, _DELIVERY)
+
+    def add(self, pieces: DataFrame) -> None:
+        """Add rows of any deliveries, in any order and however often. Only those that grow are rewritten."""
+        rows = pieces.withColumn(_DELIVERY, F.unix_micros("fetched_at"))
+        if not self.names():
+            self.table.replace_partitions(rows)
+            return
+        brought = [row[0] for row in rows.select(_DELIVERY).distinct().collect()]
+        with temporary_stages(rows.sparkSession):
+            stored = self.table.read().where(F.col(_DELIVERY).isin(brought))
+            self.table.replace_partitions(grown_deliveries(stored, rows))
+
+    def names(self) -> list[int]:
+        """The deliveries, oldest first."""
+        return sorted(map(int, self.table.partitions()))
+
+    def last_changes(self) -> dict[int, int]:
+        """For each delivery, the number of the addition in which it last grew."""
+        return {int(name): number for name, number in self.table.written_in().items()}
+
+    def read(self, first: int | None = None, before: int | None = None) -> DataFrame:
+        """The rows of all deliveries, or of a range of them. Other folders aren't opened."""
+        rows = self.table.read()
+        if first is not None:
+            rows = rows.where(F.col(_DELIVERY) >= first)
+        if before is not None:
+            rows = rows.where(F.col(_DELIVERY) < before)
+        return rows.drop(_DELIVERY)
 
 
 class ArchivedDataset:
-    """The ``current`` delivery of a dataset, and the ``history`` of those that it replaced.
+    """The ``current`` delivery of a dataset, and the ``history`` that serves those which it replaced.
 
-    ``schema`` is that of the deliveries and includes ``fetched_at``. The history has a folder per
-    version, named by the time of its replacement in microseconds since 1970.
+    A delivery enters the history as it lands, so it is backed up before anything can replace it. Its backup
+    is dated by the delivery that follows it in ``fetched_at`` order, whichever of them landed first.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
-        history_schema = StructType([*schema.fields, StructField(_VERSION, LongType())])
         self.current = VersionedTable(spark, f"{root}/current", schema)
-        self.history = PartitionedTable(spark, f"{root}/history", history_schema, _VERSION)
+        self.history = DeliveryLog(spark, f"{root}/history", schema)
 
-    def replace(self, deliveries: DataFrame) -> None:
-        """Apply deliveries in ``fetched_at`` order, archiving what each one replaces.
+    def replace(self, pieces: DataFrame) -> None:
+        """Add whole deliveries or pieces of them, and make all known rows of the newest the current dataset.
 
-        Deliveries that are not newer than the current one are ignored. The history is written first,
-        so a stop in between loses nothing and the call can simply be repeated.
+        The history is written first, so a stop in between loses nothing and the call can simply be repeated.
         """
-        newer, newest = deliveries_after(deliveries, self.current.mark())
-        if newest is None:
-            return
-        contents = self.current.read().unionByName(newer)
-        with temporary_stages(deliveries.sparkSession):
-            versions = delivery_sequence(contents).withColumn(_VERSION, F.unix_micros("replaced_at"))
-            dated = join_lookup(contents, versions, ["fetched_at"], spread_by=contents.columns)
-            self.history.replace_partitions(dated.where("replaced_at IS NOT NULL"))
-        self.current.replace(newer.where(f"fetched_at = timestamp_micros({newest})"), mark=newest)
+        self.history.add(pieces)
+        if changes := self.history.last_changes():
+            newest = max(changes)
+            if changes[newest] != self.current.mark():
+                self.current.replace(self.history.read(first=newest), mark=changes[newest])
 
     def retained(self, now: datetime | None = None, keep: timedelta = RETENTION) -> DataFrame:
-        """The archived rows no older than ``keep``, with ``version_ts`` and ``version_label``.
+        """The rows that were replaced no more than ``keep`` ago, with ``version_ts`` and ``version_label``.
 
         Age counts back from ``now``, by default the current delivery's time. Expired folders aren't read.
         """
-        kept = self.history.read().where(F.col(_VERSION) >= self._oldest_kept(now, keep))
-        stamped = kept.withColumn("version_ts", F.timestamp_micros(_VERSION)).drop(_VERSION)
+        oldest_kept = self._oldest_kept(now, keep)
+        kept = [pair for pair in pairwise(self.history.names()) if pair[1] >= oldest_kept]
+        rows = self.history.read(first=kept[0][0] if kept else None)
+        versions = literal_rows(rows.sparkSession, kept, "own bigint, next bigint").selectExpr(
+            "timestamp_micros(own) AS fetched_at", "timestamp_micros(next) AS version_ts"
+        )
+        stamped = rows.join(F.broadcast(versions), "fetched_at").select(*rows.columns, "version_ts")
         return stamped.withColumn("version_label", file_stamp("version_ts"))
 
     def expired(self, now: datetime | None = None, keep: timedelta = RETENTION) -> list[str]:
         """The folders of the backups that `retained` no longer serves, which housekeeping may remove."""
-        oldest_kept = self._oldest_kept(now, keep)
-        return [folder for version, folder in self.history.partitions().items() if int(version) < oldest_kept]
+        oldest_kept, folders = self._oldest_kept(now, keep), self.history.table.partitions()
+        return [folders[str(own)] for own, later in pairwise(self.history.names()) if later < oldest_kept]
 
     def _oldest_kept(self, now: datetime | None, keep: timedelta) -> int:
-        end = epoch_micros(now) if now else self.current.mark() or 0
+        end = epoch_micros(now) if now else max(self.history.names(), default=0)
         return end - keep // timedelta(microseconds=1)

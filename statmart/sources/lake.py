@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statmart.functions.times import utc_date
+from statmart.operators.deliveries import grown_deliveries
+from statmart.scratch import temporary_stages
 from statmart.sources.tables import VERSION_COLUMN, PartitionedTable
 
 ZONES = ("raw", "processed", "curated")
@@ -50,10 +52,10 @@ class Lake:
         return raw
 
     def land(self, deliveries: DataFrame | None, domain: str, dataset: str) -> PartitionedTable | None:
-        """Copy whole deliveries, told apart by ``fetched_at``, into the raw zone under their UTC dates.
+        """Copy deliveries, told apart by ``fetched_at``, into the raw zone under their UTC dates.
 
-        A date keeps only its latest delivery, whether that is among these or was landed before.
-        A missing input (``None``) is skipped.
+        A date keeps only its latest delivery, whether that is among these or was landed before. It may come
+        in pieces, which are put together by ``line_no``. A missing input (``None``) is skipped.
         """
         if deliveries is None:
             return None
@@ -63,8 +65,10 @@ class Lake:
         incoming = dated.groupBy(DATE).agg(F.expr("max(fetched_at) AS fetched_at"))
         stored = raw.read().join(F.broadcast(incoming.select(DATE)), DATE, "left_semi")
         both = incoming.unionByName(stored.select(DATE, "fetched_at"))
-        latest = both.groupBy(DATE).agg(F.expr("max(fetched_at) AS fetched_at"))
-        raw.replace_partitions(dated.join(F.broadcast(latest), "fetched_at", "left_semi"))
+        latest = F.broadcast(both.groupBy(DATE).agg(F.expr("max(fetched_at) AS fetched_at")))
+        earlier, pieces = (rows.join(latest, "fetched_at", "left_semi") for rows in (stored, dated))
+        with temporary_stages(self.spark):
+            raw.replace_partitions(grown_deliveries(earlier, pieces) if raw.partitions() else pieces)
         return raw
 
     def process(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmart.functions.times import utc_date
-from statmart.operators.deliveries import deliveries_after
+from statmart.operators.deliveries import newest_delivery
 from statmart.sources.lake import DATE, Lake
 from statmart.sources.tables import VersionedTable
 from statmart.streaming.draining import drain
@@ -28,7 +28,7 @@ def refresh_on_arrival(
 
 
 def _publish_newest(landed: DataFrame, published: VersionedTable) -> None:
-    _, newest = deliveries_after(_from_day_of(landed, published.mark()), None)
+    newest = newest_delivery(_from_day_of(landed, published.mark()))
     if newest is None:
         return
     rows = _from_day_of(landed, newest).where(f"fetched_at = timestamp_micros({newest})")

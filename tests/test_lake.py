@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from statmart.functions.times import date_stamp
 from statmart.plans import snapshots
 from statmart.queries import lake_sql
 from statmart.sources.archive import ArchivedDataset
 from statmart.sources.feeds import Feeds
-from tests.awkward_feeds import DELIVERIES
+from tests.awkward_feeds import DELIVERIES, LAST_DELIVERY
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.faults import breaking
 
@@ -104,7 +105,7 @@ def test_a_backup_is_served_for_exactly_ninety_days(spark, tmp_path, delivery):
 
 def test_merging_in_instalments_equals_merging_at_once(lake, instalments, awkward_dir):
     for deliveries in instalments:
-        merged = snapshots.merge_rollup(snapshots.revised_rollup(lake), deliveries)
+        merged = snapshots.merge_rollup(lake, deliveries)
     assert_matches_sql(merged, lake_sql.MERGE_YEARLY_ROLLUP, awkward_dir)
 
 
@@ -118,7 +119,7 @@ def test_upserting_in_instalments_equals_upserting_at_once(spark, warehouse, ins
 def test_a_failed_merge_leaves_the_previous_tables_and_can_be_repeated(lake, warehouse, feed, delivery):
     rollup, countries = snapshots.revised_rollup(lake), warehouse.storage("dim_country")
     merges = {
-        rollup.read: lambda rows: snapshots.merge_rollup(rollup, rows),
+        rollup.read: lambda rows: snapshots.merge_rollup(lake, rows),
         countries.read: lambda rows: snapshots.merge_countries(warehouse, rows, feed("country_lookup")),
     }
     for read, merge in merges.items():
@@ -127,3 +128,57 @@ def test_a_failed_merge_leaves_the_previous_tables_and_can_be_repeated(lake, war
             merge(breaking(delivery(NEXT_DAY, "Alba", "Brio"), "country"))
         assert_rows(read().select("country_name"), [("Alba",)])
         assert merge(delivery(NEXT_DAY, "Alba", "Brio")).count() == 2
+
+
+def assert_as_if_landed_at_once(lake, rollup, rows, data_dir):
+    cells = ("country", "year", "estimate")
+    raw = lake.dataset("raw", *snapshots.SNAPSHOTS).read()
+    raw = raw.withColumn("date_stamp", date_stamp("snapshot_date"))
+    landed = raw.select("line_no", "snapshot_date", "date_stamp", *cells)
+    assert_matches_sql(landed, lake_sql.LAND_LAKE_SNAPSHOTS, data_dir)
+    dataset = snapshots.current_snapshot(lake, rows.schema)
+    backups = dataset.retained().select("line_no", "version_ts", "version_label", "fetched_at", *cells)
+    assert_matches_sql(backups, lake_sql.ARCHIVE_AND_EXPIRE_VERSIONS, data_dir)
+    newest = rows.where(F.col("fetched_at") == rows.select(F.max("fetched_at")).scalar())
+    assert_rows(dataset.current.read(), rows_of(newest))
+    assert_matches_sql(rollup, lake_sql.MERGE_YEARLY_ROLLUP, data_dir)
+
+
+def test_pieces_in_landing_order_give_the_lake_of_one_landing(spark, lake, sample_dir):
+    rows = Feeds(spark, sample_dir).read("snapshot_rows")
+    landed = F.unix_micros("landed_at")
+    first_pieces = sorted(row[1] for row in rows.groupBy("fetched_at").agg(F.min(landed)).collect())
+    early, late = first_pieces[-4], first_pieces[-1]
+    for is_new in (landed <= early, (landed > early) & (landed <= late), landed > late):
+        rollup = snapshots.refresh_lake(lake, rows.where(is_new))
+    assert_as_if_landed_at_once(lake, rollup, rows, sample_dir)
+
+
+def test_late_and_repeated_pieces_of_old_and_new_deliveries_complete_them(spark, lake, awkward_dir):
+    rows = Feeds(spark, awkward_dir).read("snapshot_rows")
+    first_half, is_old = F.col("line_no") % 2 == 0, F.col("fetched_at") < LAST_DELIVERY
+    for is_seen in (first_half & (F.col("fetched_at") != DELIVERIES[-2]), is_old, F.lit(True)):
+        rollup = snapshots.refresh_lake(lake, rows.where(is_seen))
+    assert_as_if_landed_at_once(lake, rollup, rows, awkward_dir)
+    assert sorted(snapshots.refresh_lake(lake, rows).inputFiles()) == sorted(rollup.inputFiles())
+
+
+def test_a_line_that_comes_again_with_other_cells_is_refused(lake, delivery):
+    raw = lake.land(delivery(MORNING, "Alba"), *snapshots.SNAPSHOTS)
+    with pytest.raises(Exception, match="Line 1 of the delivery of .* has changed"):
+        lake.land(delivery(MORNING, "Brio", "Cora"), *snapshots.SNAPSHOTS)
+    assert_rows(raw.read().select("country"), [("Alba",)])
+
+
+def test_a_refresh_keeps_ids_and_backups_and_can_be_repeated(lake, warehouse, delivery):
+    snapshots.refresh_warehouse(lake, warehouse, delivery(MORNING, "Brio", "China"))
+    newer = delivery(NEXT_DAY, "Alba", "China", " ", estimate="4")
+    for _ in range(2):
+        figures = snapshots.refresh_warehouse(lake, warehouse, newer)
+        assert_rows(figures, [(NEXT_DAY.replace(tzinfo=None), 5, 3, 2, 1, 2, 8)])
+
+    countries = warehouse.table("dim_country").select("country_id", "country_name", "region")
+    assert_rows(countries, [(1, "Brio", "Other"), (2, "China", "East Asia"), (3, "Alba", "Other")])
+    backups = snapshots.current_snapshot(lake, newer.schema).retained()
+    assert_rows(backups.select("country"), [("Brio",), ("China",)])
+    assert_rows(warehouse.table("etl_log").select("job_name"), [("etl_countries",), ("etl_migration",)] * 3)
