@@ -11,15 +11,17 @@ from datetime import datetime
 from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from statmart.domain import VISA_AXES
 from statmart.errors import InputError
 from statmart.operators.responses import run_summary
 from statmart.operators.shaping import require_rows
+from statmart.plans.charts import DATASETS, Charts
 from statmart.plans.dashboard import REPORT_KEYS, Dashboard
 from statmart.plans.ingest import Ingest
 from statmart.plans.load import WarehouseLoad, region_lookup
 from statmart.plans.quality import check_feeds
 from statmart.plans.serving import WarehouseAnswers
-from statmart.plans.snapshots import refresh_lake
+from statmart.plans.snapshots import refresh_lake, refresh_warehouse
 from statmart.queries.catalog import all_queries
 from statmart.scratch import temporary_stages
 from statmart.session import literal_rows, start_session
@@ -112,6 +114,26 @@ def snapshots(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return refresh_lake(Lake(spark, arguments.lake), _feeds(spark, arguments).read("snapshot_rows"))
 
 
+def refresh(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Land and back up the deliveries, and reload the warehouse from the newest."""
+    feeds, warehouse = _feeds(spark, arguments), Warehouse(spark, arguments.warehouse)
+    pieces, lookup = feeds.read("snapshot_rows"), region_lookup(warehouse, feeds)
+    return refresh_warehouse(Lake(spark, arguments.lake), warehouse, pieces, lookup)
+
+
+def charts(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Compute the data of all charts, and publish it in the lake's curated zone."""
+    published = Charts(Lake(spark, arguments.lake))
+    published.publish(_feeds(spark, arguments), arguments.visa_labels or VISA_AXES)
+    return published.contents()
+
+
+def chart(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Read a published chart dataset, or one year's, country's or tree's part of it."""
+    key = DATASETS[arguments.dataset].keys[0]
+    return Charts(Lake(spark, arguments.lake)).read(arguments.dataset, **{key: arguments.key})
+
+
 def ask(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Answer a standard question from a loaded warehouse."""
     answer = QUESTIONS[arguments.question]
@@ -166,7 +188,12 @@ def stream(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def query(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run a ready-made query straight on a folder of feeds."""
-    return all_queries()[arguments.name](spark, arguments.feeds)
+    run = all_queries()[arguments.name]
+    if arguments.visa_labels is None:
+        return run(spark, arguments.feeds)
+    if "axes" not in inspect.signature(run).parameters:
+        raise CommandError(f"{arguments.name} takes no --visa-labels")
+    return run(spark, arguments.feeds, axes=arguments.visa_labels)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -188,6 +215,10 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print (default 50)")
         return sub
 
+    def with_visa_labels(sub: argparse.ArgumentParser) -> None:
+        explained = f"the visa feed's own names for {', '.join(VISA_AXES)}"
+        sub.add_argument("--visa-labels", nargs=len(VISA_AXES), metavar="LABEL", help=explained)
+
     command(init, "warehouse")
     sub = command(ingest, "datasets")
     sub.add_argument("sources", nargs="*", help="default: all")
@@ -200,6 +231,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--allow-empty", action="store_true", help="let an empty migration feed clear the facts")
     command(check)
     command(snapshots, "lake")
+    command(refresh, "lake", "warehouse")
+    with_visa_labels(command(charts, "lake"))
+    sub = command(chart, "lake", feeds=False)
+    sub.add_argument("dataset", choices=DATASETS)
+    sub.add_argument("key", nargs="?", help="a year, a country or a tree id")
     sub = command(ask, "warehouse", feeds=False)
     sub.add_argument("question", choices=QUESTIONS)
     sub.add_argument("--year", type=int)
@@ -218,6 +254,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--files-per-batch", type=int)
     sub = command(query, "feeds", feeds=False)
     sub.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    with_visa_labels(sub)
     return parser
 
 

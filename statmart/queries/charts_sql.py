@@ -12,7 +12,7 @@ from statmart.queries.inputs_sql import (
     text,
     whole,
 )
-from statmart.queries.trees_sql import COLOUR_CLASS
+from statmart.queries.trees_sql import COLOUR_CLASS, TREEMAP_LEAVES
 
 _YEARS = "unnest(range(2013, 2024))::INTEGER AS year"
 
@@ -144,3 +144,11 @@ SELECT estimate, count(*) AS row_count, {integer("estimate")} AS leading_integer
        {leading("estimate")} AS leading_number, {whole("estimate")} AS whole_number,
        coalesce(leading_integer = leading_number AND leading_number = whole_number, false) AS agree
 FROM migration_feed WHERE estimate IS NOT NULL GROUP BY estimate"""
+
+PUBLISH_CHART_DATA = f"""
+SELECT 'map' AS dataset, count(*) AS row_count FROM ({MAP_LAYER})
+UNION ALL SELECT 'tooltips', count(*) FROM ({MAP_TOOLTIPS})
+UNION ALL SELECT 'line', count({text("country")}) FROM annual_arrivals
+UNION ALL SELECT 'scatter', count(*) FROM ({MIGRATION_VS_GDP})
+UNION ALL SELECT 'radar', count(*) FROM ({VISA_PROFILES_SCALED})
+UNION ALL SELECT 'treemap', count(*) FROM ({TREEMAP_LEAVES})"""

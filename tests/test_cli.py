@@ -106,3 +106,21 @@ def test_failures_give_a_message_and_an_exit_status(spark, tmp_path, capsys, com
     (tmp_path / "migration_feed.csv").write_text("country,year,estimate\n")
     assert main(command.format(folder=tmp_path).split()) == 1
     assert message in capsys.readouterr().err
+
+
+def test_from_csv_files_to_a_chart_with_the_feeds_own_visa_labels(run, feeds, tmp_path):
+    (feeds / "annual_arrivals.csv").write_text(MIGRATION_CSV)
+    (feeds / "visa_feed.csv").write_text("visa,country,sum\nc,China,8\nd,China,2\n")
+    (feeds / "map_documents.json").write_text('{"features": [{"properties": {"name": "China"}}]}')
+    lake, labels = ("--lake", tmp_path / "lake"), ("--visa-labels", *"abcdef")
+    assert {"dataset": "radar", "row_count": 6} in run("charts", *lake, "--feeds", feeds, *labels)
+    assert [row["value"] for row in run("chart", "map", 2020, *lake)] == [10]
+    assert run("query", "visa_profiles", "--feeds", feeds, *labels)[0]["c"] == 8
+
+
+def test_a_refresh_loads_the_newest_delivery(run, tmp_path):
+    deliveries = "fetched_at,country,year,estimate\n2024-01-01,Alba,2020,1\n2024-02-01,Brio,2020,7\n"
+    (tmp_path / "snapshot_rows.csv").write_text(deliveries)
+    stores = ("--lake", tmp_path / "lake", "--warehouse", tmp_path / "warehouse")
+    (figures,) = run("refresh", *stores, "--feeds", tmp_path)
+    assert (figures["lake_rows"], figures["fact_rows"], figures["total_arrivals"]) == (2, 1, 7)
