@@ -33,7 +33,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Redact every secret and measure ``n_chars`` anew. Every row stays, and a null text stays null."""
     redacted = redact_secrets(docs)
-    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored in the shared folder and read back."""
+    """Apply the stages to the folder's documents. Each result is stored in the shared folder and reread."""
     docs = read_table(spark, sf_dir, "documents")
     for name, step in STAGES:
         folder = scratch_folder(spark, name)

@@ -38,6 +38,16 @@ def whole_text(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(column_named(name).cast("string"), F.lit("")))
 
 
+def integer_id(name: str) -> Column:
+    """An id column as a bigint named ``id``."""
+    return column_named(name).cast("long").alias("id")
+
+
+def ids_and_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Only the `integer_id` and the `whole_text`, as ``id`` and ``text``, so that no other name can clash."""
+    return docs.select(integer_id(id_column), whole_text(text_column).alias("text"))
+
+
 def map_batches(rows: DataFrame, step: Callable[[Batches], Iterable[dict]], schema: str) -> DataFrame:
     """Apply a step to each partition's batches. It yields the columns of its results by name."""
     ship_library(rows.sparkSession)

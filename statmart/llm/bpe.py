@@ -233,7 +233,8 @@ class Codec:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         blocks = even_blocks(ids.value_lengths().to_numpy(), BLOCK_BYTES // 16)
-        return pa.concat_arrays([pa.array([], pa.string()), *(self._decode_block(ids[part]) for part in blocks)])
+        texts = [self._decode_block(ids[block]) for block in blocks]
+        return pa.chunked_array(texts, pa.string()).combine_chunks()
 
     def _decode_block(self, ids: pa.ListArray) -> pa.Array:
         """Without a decoder in the file, tokens are printed as they are listed, with spaces between."""
@@ -251,7 +252,7 @@ class Codec:
         parts = [self._parts_of(word) for word in words]
         ids = {token: [number] for token, number in self._special_ids.items()}
         ids |= self._encoder.encode(part for word in parts for part in word if part not in ids)
-        return [ids[word[0]] if len(word) == 1 else [id_ for part in word for id_ in ids[part]] for word in parts]
+        return [[id_ for part in word for id_ in ids[part]] for word in parts]
 
     def _parts_of(self, word: str) -> list[bytes | str]:
         """The bytes that are encoded one by one, and the special tokens between them as strings.

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from statmart.llm.batches import (
     Batches,
     column_named,
+    integer_id,
     list_array,
     map_batches,
     offsets_of,
@@ -61,15 +62,16 @@ def format_chat_trees(
     ``tree_id`` is the integer id of the first.
 
     A tree ends at ``max_tokens`` or ``max_conversations``, and the next one repeats what they share. A single
-    conversation is never cut, so it must fit a task. A null role or text is empty. Every row is a turn, repeats
-    included. Turns with the same number go by role and text, those without one come last, and those without
-    an id form one conversation. No rows give no trees.
+    conversation is never cut, so it must fit a task. A null role or text is empty. Every row is a turn,
+    repeats included. Turns with the same number go by role and text, those without one come last, and those
+    without an id form one conversation. No rows give no trees.
     """
     content = read_lossless_tokenizer(tokenizer)
     order = column_named(order_column)
     role, text = (_escaped(whole_text(name), content) for name in (role_column, text_column))
-    turn = F.struct(order.isNull().alias("last"), order.alias("number"), role.alias("role"), text.alias("text"))
-    rows = turns.select(column_named(id_column).cast("long").alias("id"), turn.alias("turn"))
+    sort_keys = order.isNull().alias("last"), order.alias("number")
+    turn = F.struct(*sort_keys, role.alias("role"), text.alias("text"))
+    rows = turns.select(integer_id(id_column), turn.alias("turn"))
     conversations = rows.groupBy("id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     paths = conversations.selectExpr("id", "turns", "transform(turns, t -> xxhash64(t.role, t.text)) AS path")
     ordered = paths.repartitionByRange("path", "id").sortWithinPartitions("path", "id")
@@ -85,8 +87,8 @@ def format_chat_trees(
 def read_chat_trees(trees: DataFrame, tokenizer: str) -> DataFrame:
     """Each conversation as a model would see it, decoded from the tokens that its last turn attends to.
 
-    The columns are ``conv_id``, the ``formatted`` text, the ``turns`` parsed from that as ``role`` and ``text``,
-    and ``loss_text``, which is all that lies under the loss mask. The last two are unescaped.
+    The columns are ``conv_id``, the ``formatted`` text, the ``turns`` parsed from that as ``role`` and
+    ``text``, and ``loss_text``, which is all that lies under the loss mask. The last two are unescaped.
     """
     content = read_lossless_tokenizer(tokenizer)
     needed = trees.select("input_ids", "loss_mask", "turns", "conversations")
@@ -95,7 +97,8 @@ def read_chat_trees(trees: DataFrame, tokenizer: str) -> DataFrame:
 
     def parsed(turn: Column) -> Column:
         parts = F.split(turn, f"{TEXT_START}|{TURN_END}")
-        return F.struct(_unescaped(parts[0], content).alias("role"), _unescaped(parts[1], content).alias("text"))
+        role, text = (_unescaped(parts[place], content) for place in (0, 1))
+        return F.struct(role.alias("role"), text.alias("text"))
 
     turns = F.transform(F.filter(F.split("formatted", TURN_START), lambda _, at: at > 0), parsed)
     loss_text = F.array_join(F.transform("trained", lambda text: _unescaped(text, content)), "")
@@ -114,7 +117,8 @@ def _escape_places(tokenizer_content: bytes, escape: str) -> str:
     """A pattern for the first character of a control string, if the escape and any backslashes follow it."""
     specials = [token["content"] for token in json.loads(tokenizer_content)["added_tokens"]]
     controls = [TURN_START, TEXT_START, TURN_END, *specials]
-    return "|".join(rf"{re.escape(control[0])}(?={escape}\\*+{re.escape(control[1:])})" for control in controls)
+    halves = ((re.escape(control[0]), re.escape(control[1:])) for control in controls)
+    return "|".join(rf"{first}(?={escape}\\*+{rest})" for first, rest in halves)
 
 
 @dataclass(frozen=True)
@@ -164,7 +168,8 @@ class _Tree:
             start, attends = self.n_tokens, list(self.path[-1].attends) if self.path else []
             position = sum(end - begin for begin, end in attends)
             joined_from = attends.pop()[0] if attends and attends[-1][1] == start else start
-            node = _Node(turn, len(self.nodes), start, position, [*attends, (joined_from, start + len(turn.ids))])
+            attends.append((joined_from, start + len(turn.ids)))
+            node = _Node(turn, len(self.nodes), start, position, attends)
             self.nodes.append(node)
             self.path.append(node)
         for node in self.path:
@@ -185,14 +190,16 @@ def _encoded_conversations(
     for batch in batches:
         roles = batch["roles"].flatten().to_pylist()
         distinct = list(set(roles))
-        closing, *openings = encoded(pa.array([f"{TURN_END}\n", *(TURN_START + r + TEXT_START for r in distinct)]))
+        markers = [f"{TURN_END}\n", *(TURN_START + role + TEXT_START for role in distinct)]
+        closing, *openings = encoded(pa.array(markers))
         opening_of, turns = dict(zip(distinct, openings)), []
         for role, text in zip(roles, encoded(batch["texts"].flatten())):
             start = len(opening_of[role])
             end = start + len(text) * (role == trained_role)
             turns.append(_Turn(np.concatenate([opening_of[role], text, closing]), start, end))
         bounds = offsets_of(batch["roles"].value_lengths().to_numpy()).tolist()
-        yield from ((id_, turns[start:end]) for id_, start, end in zip(batch["id"].to_pylist(), bounds, bounds[1:]))
+        for conv_id, start, end in zip(batch["id"].to_pylist(), bounds, bounds[1:]):
+            yield conv_id, turns[start:end]
 
 
 def _trees(
@@ -240,7 +247,7 @@ def _decode_paths(tokenizer_content: bytes, batches: Batches) -> Iterator[dict]:
 
 
 def _paths(batches: Batches) -> Iterator[tuple[int | None, np.ndarray, list[np.ndarray]]]:
-    """Each conversation's id, the tokens that its last turn attends to, and their runs under the loss mask."""
+    """Each conversation's id, the tokens that its last turn attends to, and their runs under the mask."""
     for batch in batches:
         for ids, mask, turns, conversations in zip(*batch.columns):
             ids, mask = ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False)

@@ -17,11 +17,12 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """
     edges = _downward(links)
     while not (unsettled := stage(_unsettled_nodes(edges), "unsettled-nodes")).isEmpty():
-        own = unsettled.where("parents > 1").selectExpr("node AS id", "lowest AS own_lowest", "parents AS count")
-        above = unsettled.where("children > 0").selectExpr("node AS parent", "lowest", "children AS count")
-        for key, lookup in ("parent", above), ("id", own):
-            edges = join_lookup(edges, lookup.drop("count"), [key], spread_by=["id", "parent"], key_counts=lookup)
-        edges = _downward(edges.selectExpr("if(own_lowest < parent, own_lowest, id)", "ifnull(lowest, parent)"))
+        forks = unsettled.where("parents > 1").selectExpr("node AS id", "lowest AS own", "parents AS count")
+        inner = unsettled.where("children > 0").selectExpr("node AS parent", "lowest", "children AS count")
+        for key, nodes in ("parent", inner), ("id", forks):
+            lookup = nodes.drop("count")
+            edges = join_lookup(edges, lookup, [key], spread_by=["id", "parent"], key_counts=nodes)
+        edges = _downward(edges.selectExpr("if(own < parent, own, id)", "ifnull(lowest, parent)"))
     return edges.withColumnRenamed("parent", "component")
 
 

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statmart.llm.batches import Batches, column_named, map_batches
+from statmart.llm.batches import Batches, column_named, integer_id, map_batches
 from statmart.llm.selection import without_ids
 from statmart.scratch import stage
 
@@ -61,7 +61,7 @@ def find_exact_duplicates(
     A task's table holds ``table_bytes`` of content, or a single text if that is longer.
     """
     content = _content(text_column, normalise)
-    records = docs.select(column_named(id_column).cast("long").alias("id"), content.alias("content"))
+    records = docs.select(integer_id(id_column), content.alias("content"))
     records = records.withColumn("digest", digest(F.col("content"))).withColumn("hash", F.xxhash64("digest"))
     # The order makes a repeated task choose the same leaders, however its input arrives.
     pending = map_batches(records.sortWithinPartitions("hash", F.asc_nulls_last("id")), _fold_copies, _RECORD)
@@ -101,7 +101,7 @@ def drop_exact_duplicates(
     shared = stage(shared.select(F.struct("id", "digest").alias("key")), "shared-ids")
     if shared.isEmpty():
         return winners
-    key = F.struct(row_id.cast("long").alias("id"), sha256(_content(text_column, normalise)).alias("digest"))
+    key = F.struct(integer_id(id_column), sha256(_content(text_column, normalise)).alias("digest"))
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
     return winners.union(keyed.join(shared, "key", "left_semi").dropDuplicates(["key"]).select("row.*"))
 
@@ -149,12 +149,12 @@ def _content(text_column: str, normalise: Rule) -> Column:
 def _entries(table: ContentTable, records: pa.RecordBatch, limit: float = math.inf) -> np.ndarray:
     """Each record's entry. New contents are added until the table is full, and get -1 from then on."""
     pairs = zip(records["hash"].to_pylist(), records["content"])
-    found = (table.find(hashed, content.as_py(), add=table.size_in_bytes < limit) for hashed, content in pairs)
+    found = (table.find(hashed, text.as_py(), add=table.size_in_bytes < limit) for hashed, text in pairs)
     return np.fromiter(found, np.int64, len(records))
 
 
 def _fold_copies(batches: Batches) -> Iterator[dict]:
-    """Give the first record with each content the weight of all. The others lose theirs, and their content."""
+    """Give the first record with each content the weight of all. The others lose weight and content."""
     for batch in batches:
         entries = _entries(ContentTable(), batch)
         _, firsts, sizes = np.unique(entries, return_index=True, return_counts=True)
@@ -176,7 +176,8 @@ def _resolve_bucket(table_bytes: int, batches: Batches) -> Iterator[dict]:
         leads = pc.greater(batch["weight"], 0)
         leaders = batch.filter(leads)
         entries = _entries(table, leaders, table_bytes)
-        held.append(leaders.drop_columns("content").append_column("entry", pa.array(entries)).filter(entries >= 0))
+        entered = leaders.drop_columns("content").append_column("entry", pa.array(entries))
+        held.append(entered.filter(entries >= 0))
         for passed in batch.filter(pc.invert(leads)), leaders.filter(entries < 0):
             yield _columns(passed) | dict.fromkeys(("keep_id", "group_size", "kept"), pa.nulls(len(passed)))
     if not table.size_in_bytes:

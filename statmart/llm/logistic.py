@@ -25,7 +25,7 @@ class SparseColumns:
     signs: list[np.ndarray]
 
     @classmethod
-    def of(cls, n_columns: int, ones: pa.ListArray, minus_ones: pa.ListArray | None = None) -> "SparseColumns":
+    def of(cls, n_columns: int, ones: pa.Array, minus_ones: pa.Array | None = None) -> "SparseColumns":
         """From the columns in which each row has 1, and those in which it has -1."""
         parts = [ones] if minus_ones is None else [ones, minus_ones]
         rows = np.concatenate([part.value_parent_indices().to_numpy() for part in parts])

@@ -20,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statmart.llm.batches import Batches, column_named, list_array, map_batches, ship_library
+from statmart.llm.batches import Batches, column_named, integer_id, list_array, map_batches, ship_library
 from statmart.scratch import stage
 
 _LISTS = "query_id long, ids array<long>, scores array<double>"
-_LIST_SCHEMA = pa.schema({"query_id": pa.int64(), "ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())})
+_LIST_SCHEMA = pa.schema(
+    {"query_id": pa.int64(), "ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())}
+)
 _LARGEST_CODE = 127
 # So many numbers are held at once as the products of a tile, or as the vectors of its surviving pairs.
 _TILE_NUMBERS = 1 << 20
@@ -43,7 +45,7 @@ def nearest_neighbours(
     skip_own_id: bool = True,
     block_numbers: int = 1 << 19,
 ) -> DataFrame:
-    """Each query's ``k`` vectors with the largest inner product: ``query_id``, ``rank``, the id and ``score``.
+    """Each query's ``k`` vectors of largest inner product: ``query_id``, ``rank``, the id and ``score``.
 
     Ranks count from 1, and ties go to the smaller integer id. A query gets all candidates if there are fewer.
     With ``skip_own_id``, the vector with the query's id is no candidate. Nor is one of another length.
@@ -71,11 +73,12 @@ def nearest_neighbours(
     merged = map_batches(by_query, partial(_merge_lists, k), _LISTS)
     found = merged.select("query_id", F.posexplode(F.arrays_zip("ids", "scores")).alias("place", "hit"))
     rank = (F.col("place") + 1).alias("rank")
-    return found.select("query_id", rank, F.col("hit.ids").alias(id_column), F.col("hit.scores").alias("score"))
+    hit = F.col("hit.ids").alias(id_column), F.col("hit.scores").alias("score")
+    return found.select("query_id", rank, *hit)
 
 
 class Quantised:
-    """Vectors as int8 ``codes`` times a scale for each, with their norms and those of their rounding errors."""
+    """Vectors as int8 ``codes`` times a scale for each, with their norms and their rounding errors'."""
 
     def __init__(self, vectors: np.ndarray):
         largest = np.abs(vectors).max(axis=1)
@@ -85,7 +88,8 @@ class Quantised:
         self.norms = np.linalg.norm(stretched, axis=1) * self.scales
         self.errors = np.linalg.norm(stretched - self.codes, axis=1) * self.scales
         # NumPy has no fast integer product, but floats hold these sums of small integers exactly.
-        self._exact_codes = self.codes.astype(np.float32 if vectors.shape[1] * _LARGEST_CODE**2 < 2**24 else float)
+        fits_single = vectors.shape[1] * _LARGEST_CODE**2 < 2**24
+        self._exact_codes = self.codes.astype(np.float32 if fits_single else np.float64)
 
     def product_bounds(self, others: "Quantised") -> tuple[np.ndarray, np.ndarray]:
         """Matrices between which the inner products with the other vectors lie, by Cauchy and Schwarz."""
@@ -97,7 +101,7 @@ class Quantised:
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    named = rows.select(column_named(id_column).cast("long"), column_named(vector_column)).toDF("id", "vector")
+    named = rows.select(integer_id(id_column), column_named(vector_column).alias("vector"))
     is_finite = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     usable = named.where(f"id IS NOT NULL AND {is_finite} AND exists(vector, x -> x != 0)")
     distinct = usable.groupBy("id").agg(F.max("vector").alias("vector"))
@@ -147,7 +151,9 @@ def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return rows["id"].to_numpy(), numbers.reshape(len(rows), -1)
 
 
-def _without_surplus_copies(ids: np.ndarray, vectors: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+def _without_surplus_copies(
+    ids: np.ndarray, vectors: np.ndarray, wanted: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Equal vectors tie, which no bound can part. But only the first few of them can be anyone's nearest."""
     _, groups = np.unique(vectors.view(f"V{vectors.strides[0]}").ravel(), return_inverse=True)
     order = np.argsort(groups, kind="stable")
@@ -155,7 +161,9 @@ def _without_surplus_copies(ids: np.ndarray, vectors: np.ndarray, wanted: int) -
     return ids[kept], vectors[kept]
 
 
-def _inner_products(queries: np.ndarray, vectors: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+def _inner_products(
+    queries: np.ndarray, vectors: np.ndarray, rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
     """The products of the given pairs. Each is summed on its own, so that equal pairs get equal scores."""
     scores, step = np.empty(len(rows)), _TILE_NUMBERS // vectors.shape[1] + 1
     for start in range(0, len(rows), step):

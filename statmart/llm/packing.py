@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmart.llm.batches import Batches, column_named, map_batches, text_blocks, whole_text
+from statmart.llm.batches import Batches, ids_and_texts, map_batches, text_blocks
 from statmart.llm.tokens import byte_tokenizer, read_lossless_tokenizer
 
 ID_TYPE = np.dtype("<u4")
@@ -40,7 +40,8 @@ class Piece(NamedTuple):
     ids: np.ndarray
 
     def cut(self, length: int) -> tuple["Piece", "Piece"]:
-        return self._replace(ids=self.ids[:length]), self._replace(start=self.start + length, ids=self.ids[length:])
+        rest = self._replace(start=self.start + length, ids=self.ids[length:])
+        return self._replace(ids=self.ids[:length]), rest
 
 
 def pack_documents(
@@ -81,7 +82,7 @@ def pack_documents(
             rows = [(number, *_lay_out(pieces, capacity, pad_id)) for number, pieces in numbered]
             yield dict(zip(("sequence_id", "n_tokens", "ids", "pieces"), zip(*rows)))
 
-    rows = docs.select(column_named(id_column).cast("long").alias("id"), whole_text(text_column).alias("text"))
+    rows = ids_and_texts(docs, id_column, text_column)
     # The order makes a repeated task build the same sequences, however its input arrives.
     ordered = rows.sortWithinPartitions("id", "text").withColumn("partition", F.spark_partition_id())
     return map_batches(ordered, pack, _SEQUENCE)
@@ -140,7 +141,8 @@ class Pool:
         sequence = [self._take(self._lengths[-1])]
         room = capacity - len(sequence[0].ids)
         too_long = len(self._lengths) - bisect_right(self._lengths, room)
-        fitting = ((length, len(self._pieces[length])) for length in islice(reversed(self._lengths), too_long, None))
+        lengths = islice(reversed(self._lengths), too_long, None)
+        fitting = ((length, len(self._pieces[length])) for length in lengths)
         for length in sorted(closest_fill(fitting, room).elements(), reverse=True):
             sequence.append(self._take(length))
             room -= length

@@ -86,7 +86,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listing(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        printed = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(printed, ",")
 
     shapes = [shape.kind for shape in SHAPES]
     return scan_secrets(read_table(spark, data_dir, "documents")).select(
@@ -100,7 +101,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that hasn't seen the labels of the ``held_out`` fifth."""
     docs = read_table(spark, data_dir, "documents")
-    scored = score_toxicity(docs, toxicity_model(docs, read_table(spark, data_dir, "labels")), score_column="score")
+    model = toxicity_model(docs, read_table(spark, data_dir, "labels"))
+    scored = score_toxicity(docs, model, score_column="score")
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
 

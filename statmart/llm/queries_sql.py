@@ -17,9 +17,9 @@ worded AS (
     FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words), 2)), lambda place: array_to_string(words[place:place + 1], ' '))) AS shingle
+        range(1, greatest(len(words), 2)), lambda n: array_to_string(words[n:n + 1], ' '))) AS shingle
     FROM worded WHERE len(words) > 0),
-sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
 overlap AS (
     SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
     FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),

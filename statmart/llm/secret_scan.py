@@ -49,8 +49,10 @@ class CharacterClass:
         return f"(?<!{member}){member}{{{self.window},}}"
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z0-9+/_.=-]+)"""
+
 SHAPES = (
-    Shape("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z0-9+/_.=-]+)""", 2, 12),
+    Shape("assign", _ASSIGNMENT, group=2, min_length=12),
     Shape("access", "AKIA[A-Z0-9]{14,}"),
     Shape("hex", "[0-9a-f]{16,}"),
 )
@@ -82,7 +84,11 @@ class ScanRules:
 
 
 def scan_secrets(
-    docs: DataFrame, rules: ScanRules = ScanRules(), *, text_column: str = "text", spans_column: str = "secrets"
+    docs: DataFrame,
+    rules: ScanRules = ScanRules(),
+    *,
+    text_column: str = "text",
+    spans_column: str = "secrets",
 ) -> DataFrame:
     """Add each whole text's secrets as an array of ``kind``, ``start`` and ``end``.
 
@@ -98,9 +104,12 @@ def redact_secrets(
     """Replace every stretch of text that `scan_secrets` covers by one mark. Other texts, and nulls, stay."""
 
     def redacted(text: Column) -> Column:
-        return _let(_spans(text, rules), lambda spans: F.when(F.size(spans) > 0, _blank_out(text, spans, mark)))
+        def blanked(spans: Column) -> Column:
+            return F.when(F.size(spans) > 0, _blank_out(text, spans, mark))
+
+        return F.coalesce(_let(_spans(text, rules), blanked), column_named(text_column))
 
-    return docs.withColumn(text_column, F.coalesce(_let(whole_text(text_column), redacted), column_named(text_column)))
+    return docs.withColumn(text_column, _let(whole_text(text_column), redacted))
 
 
 def reaches_entropy(candidate: Column, character_class: CharacterClass) -> Column:
@@ -123,7 +132,8 @@ def reaches_entropy(candidate: Column, character_class: CharacterClass) -> Colum
         change = F.when(enters != leaves, F.get(increments, F.get(counts, enters)) - lost).otherwise(0)
         moved = F.transform(counts, lambda n, at: n + (at == enters).cast("int") - (at == leaves).cast("int"))
         clumping = old["clumping"] + change
-        return F.when(old["found"], old).otherwise(state(moved, clumping, step["full"] & (clumping <= most_clumping)))
+        found = step["full"] & (clumping <= most_clumping)
+        return F.when(old["found"], old).otherwise(state(moved, clumping, found))
 
     def steps(symbols: Column) -> Column:
         def step(symbol: Column, at: Column) -> Column:
@@ -150,7 +160,7 @@ def _spans(text: Column, rules: ScanRules) -> Column:
 
     every_rule = [*rules.shapes, *rules.classes]
     tests = [*map(long_enough, rules.shapes), *map(random_enough, rules.classes)]
-    found = [_matches(text, rule.pattern, test, number) for number, (rule, test) in enumerate(zip(every_rule, tests))]
+    found = [_matches(text, rule.pattern, tests[number], number) for number, rule in enumerate(every_rule)]
     kinds = F.lit([rule.kind for rule in every_rule])
 
     def named(span: Column) -> Column:
@@ -187,7 +197,7 @@ def _blank_out(text: Column, spans: Column, mark: str) -> Column:
 
     def gaps(covered_to: Column) -> Column:
         starts, ends = F.array_prepend(covered_to, 0), F.array_append(spans["start"], F.length(text))
-        every = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), (end - start).alias("size")))
+        every = F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), (b - a).alias("size")))
         return F.filter(every, lambda gap, at: (gap["size"] > 0) | (at == 0) | (at == F.size(spans)))
 
     def stretches(characters: Column) -> Column:
@@ -198,7 +208,7 @@ def _blank_out(text: Column, spans: Column, mark: str) -> Column:
 
 
 def _characters_at(characters: Column, start: Column, size: Column) -> Column:
-    """A substring, in time that depends on its own length only; ``substring`` counts from the text's start."""
+    """A substring, in time that depends on its own length only; ``substring`` counts from the start."""
     picked = F.transform(F.array_repeat(F.lit(0), size), lambda _, at: F.get(characters, start + at))
     return F.array_join(picked, "")
 
@@ -207,7 +217,10 @@ def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Co
     """The running sums or maxima of non-negative numbers. Each pass doubles how far back they reach."""
 
     def widen(partial: Column, reach: Column) -> Column:
-        return F.transform(partial, lambda own, at: combine(own, F.coalesce(F.get(partial, at - reach), F.lit(0))))
+        def widened(own: Column, at: Column) -> Column:
+            return combine(own, F.coalesce(F.get(partial, at - reach), F.lit(0)))
+
+        return F.transform(partial, widened)
 
     def scanned(values: Column) -> Column:
         passes = F.sequence(F.lit(0), F.floor(F.log2(F.size(values) + 1)).cast("int"))

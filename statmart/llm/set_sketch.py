@@ -45,7 +45,9 @@ class JointLikelihood:
     share of equal registers alone when the sets differ in size.
     """
 
-    def __init__(self, first: np.ndarray, second: np.ndarray, first_sizes: np.ndarray, second_sizes: np.ndarray):
+    def __init__(
+        self, first: np.ndarray, second: np.ndarray, first_sizes: np.ndarray, second_sizes: np.ndarray
+    ):
         self._ahead, self._behind = count_true(first > second), count_true(first < second)
         self._level = first.shape[1] - self._ahead - self._behind
         self._share = first_sizes / (first_sizes + second_sizes)
@@ -66,7 +68,7 @@ class JointLikelihood:
         return (low + high) / 2
 
     def _own_parts(self, similarity: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
-        """The shares of the union that only the first and only the second set hold, times ``1 - 1 / BASE``."""
+        """The shares of the union that lie in only the first or the second set, times ``1 - 1 / BASE``."""
         first, second, spacing = self._share, 1 - self._share, 1 - 1 / BASE
         return (first - second * similarity) * spacing, (second - first * similarity) * spacing
 
@@ -76,7 +78,8 @@ class JointLikelihood:
 
     def _slope_at(self, similarity: np.ndarray) -> np.ndarray:
         """The derivative of `log_at`, up to a positive factor."""
-        (ahead, behind, level), (first_part, second_part) = self._chances(similarity), self._own_parts(similarity)
+        ahead, behind, level = self._chances(similarity)
+        first_part, second_part = self._own_parts(similarity)
         from_ahead = (self._level / level - self._ahead / ahead) * (1 - self._share) / (1 - first_part)
         from_behind = (self._level / level - self._behind / behind) * self._share / (1 - second_part)
         return from_ahead + from_behind

@@ -38,7 +38,8 @@ def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
 
     A text with fewer words has them all as its one shingle, and a text without words has none.
     """
-    sets = [one for block in text_blocks(texts, SHINGLE_BLOCK_BYTES) for one in _block_sets(texts[block], width)]
+    blocks = text_blocks(texts, SHINGLE_BLOCK_BYTES)
+    sets = [one for block in blocks for one in _block_sets(texts[block], width)]
     return ShingleSets(np.concatenate([np.empty(0, np.uint64), *sets]), offsets_of(list(map(len, sets))))
 
 

@@ -14,7 +14,6 @@ from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple, TypeVar
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +62,7 @@ def count_tokens(
 
 
 def prefix_scan(items: Sequence[T], combine: Callable[[T, T], T]) -> list[T]:
-    """The combination of every prefix, in linear work and in levels whose steps don't depend on each other."""
+    """The combination of every prefix, in linear work and in levels of independent steps."""
     if len(items) < 2:
         return list(items)
     scanned = list(items)
@@ -111,11 +110,12 @@ class Transducer:
             chunks.extend(text[start : start + chunk_chars] for start in range(0, len(text), chunk_chars))
             bounds.append(len(chunks))
         maps = self.state_maps(chunks)
-        scans = (prefix_scan([self._start, *maps[start:end]], self.compose) for start, end in pairwise(bounds))
+        per_text = ([self._start, *maps[start:end]] for start, end in pairwise(bounds))
+        scans = (prefix_scan(own_maps, self.compose) for own_maps in per_text)
         return [[prefix.count + self.finish(prefix.state) for prefix in scan[1:]] for scan in scans]
 
     def state_maps(self, chunks: list[str]) -> list[StateMap]:
-        """The map of each chunk. Every word is entered in the empty state, so each distinct one is read once."""
+        """The map of each chunk. Words are entered in the empty state, so each distinct one is read once."""
         heads = [chunk[: self._first_reset(chunk)] for chunk in chunks]
         bodies = pa.array((chunk[len(head) :] for chunk, head in zip(chunks, heads)), pa.string())
         words = cut_words(bodies, self._cuts)
@@ -123,7 +123,7 @@ class Transducer:
         maps = []
         for head, total, (start, end) in zip(heads, totals, pairwise(words.offsets.tolist())):
             state = self.read("", words.distinct[words.codes[end - 1]].as_py())[0] if start < end else None
-            maps.append(StateMap(head) if state is None else StateMap(head, total - self.finish(state), state))
+            maps.append(StateMap(head, total - self.finish(state or ""), state))
         return maps
 
     def compose(self, first: StateMap, second: StateMap) -> StateMap:
@@ -133,7 +133,8 @@ class Transducer:
         if second.state is None:
             state, count = self.read(first.state, second.head)
             return StateMap(first.head, first.count + count, state)
-        return StateMap(first.head, first.count + self.finish(first.state, second.head) + second.count, second.state)
+        count = first.count + self.finish(first.state, second.head) + second.count
+        return StateMap(first.head, count, second.state)
 
     def read(self, state: str, text: str) -> tuple[str, int]:
         """The state after a text, and the number of tokens emitted on the way."""
@@ -170,12 +171,12 @@ class Transducer:
         return target
 
     def _last_token_starts(self, text: str) -> list[int]:
-        """Where the last token of each prefix starts: it is the only one that stays apart from the one before."""
+        """Where each prefix's last token starts: it is the only one that stays apart from the one before."""
         starts = [0]
         for end in range(1, len(text) + 1):
             for start in range(end):
-                token = text[start:end]
-                if start == end - 1 or token in self._scores and self._stay_apart(text[starts[start] : start], token):
+                token, before = text[start:end], text[starts[start] : start]
+                if len(token) == 1 or token in self._scores and self._stay_apart(before, token):
                     break
             starts.append(start)
         return starts
@@ -183,13 +184,15 @@ class Transducer:
     def _encode_as_themselves(self, first: str, second: str) -> bool:
         """Merge the best neighbours, leftmost first, as SentencePiece does. ``first`` may be empty."""
         symbols, scores = list(first + second), self._scores
-        while merges := [(-scores[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in scores]:
+        while merges := [
+            (-scores[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in scores
+        ]:
             at = min(merges)[1]
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         return symbols[-1] == second
 
     def _first_reset(self, chunk: str) -> int:
-        places = (place for place in range(1, len(chunk)) if chunk[place - 1 : place + 1] not in self._inner_pairs)
+        places = (at for at in range(1, len(chunk)) if chunk[at - 1 : at + 1] not in self._inner_pairs)
         return next(places, len(chunk))
 
     def _parts_from(self, mark: str) -> Callable[[str], bool]:
@@ -216,5 +219,5 @@ def _piece_scores(model: SentencePieceProcessor) -> dict[str, float]:
     # BPE scores are ranks, and pieces that a user has declared, which merges don't make, score 0.
     is_plain_bpe = all(score.is_integer() and (score or len(piece) < 3) for piece, score in scores.items())
     if not (keeps_text and is_plain_bpe and sum(map(model.is_byte, numbers)) == 256):
-        raise InputError("The model must be BPE with byte fallback, no normalisation and no user-defined pieces")
+        raise InputError("The model must be BPE with byte fallback, no normaliser and no user-defined pieces")
     return scores

@@ -43,7 +43,7 @@ def steps_of(spec: dict, part: str) -> list[dict]:
 
 
 def split_pattern(spec: dict) -> str:
-    """The pattern whose matches a byte-level BPE tokenizer encodes one by one. Other tokenizers are refused."""
+    """The pattern whose matches a byte-level BPE tokenizer encodes one by one. Others are refused."""
     added_are_plain = not any(
         token[option] or set(token["content"]) & set(_BLANKS + _MARKS)
         for token in spec["added_tokens"]
@@ -60,7 +60,7 @@ def split_pattern(spec: dict) -> str:
                 {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
             ] if pattern == WORD_PATTERN:
                 return WORD_PATTERN
-    raise InputError("The tokenizer must be byte-level BPE that splits words by one of the usual two patterns")
+    raise InputError("The tokenizer must be byte-level BPE that splits by one of the two usual patterns")
 
 
 @cache

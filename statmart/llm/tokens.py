@@ -47,7 +47,9 @@ class ByteTokenizer:
         spellings |= {number: token.encode() for number, token in added.items()}
         self._spellings = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
         self._library = Tokenizer.from_buffer(content)
-        self._quick = tiktoken.Encoding("", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._quick = tiktoken.Encoding(
+            "same-vocabulary", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
 
         merged = [vocabulary["".join(merge).replace(" ", "")] for merge in spec["model"]["merges"]]
         ids_are_ranks = merged == sorted(set(merged)) and len(merged) + 256 == len(ranks)
@@ -67,7 +69,10 @@ class ByteTokenizer:
 
     def _encode_words(self, words: list[str]) -> list[list[int]]:
         needs_library, quick, library = self._needs_library, self._quick.encode_ordinary, self._library.encode
-        return [library(word, add_special_tokens=False).ids if needs_library(word) else quick(word) for word in words]
+        return [
+            library(word, add_special_tokens=False).ids if needs_library(word) else quick(word)
+            for word in words
+        ]
 
 
 @lru_cache(maxsize=1)

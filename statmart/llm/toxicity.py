@@ -21,7 +21,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmart.llm.batches import Batches, column_named, map_batches, map_texts, text_blocks, whole_text
+from statmart.llm.batches import (
+    Batches,
+    column_named,
+    ids_and_texts,
+    integer_id,
+    map_batches,
+    map_texts,
+    text_blocks,
+    whole_text,
+)
 from statmart.llm.logistic import SparseColumns, fit_paired_logistic, sigmoid
 from statmart.llm.word_features import FREQUENT, all_features, features_among
 from statmart.llm.words import as_strings
@@ -35,8 +44,8 @@ IDENTITY_TERMS = (
     ("people", "women", "men", "girls", "boys", "immigrants", "migrants", "refugees", "foreigners"),
     ("neighbours", "muslims", "christians", "jews", "hindus", "buddhists", "sikhs", "catholics", "atheists"),
     ("local", "muslim", "christian", "jewish", "hindu", "buddhist", "sikh", "catholic", "atheist"),
-    ("ordinary", "black", "white", "asian", "african", "european", "arab", "latino", "indian", "chinese", "maori"),
-    ("typical", "gay", "lesbian", "bisexual", "transgender", "queer", "straight", "disabled", "deaf", "elderly"),
+    ("ordinary", "black", "white", "asian", "african", "european", "arab", "latino", "indian", "chinese"),
+    ("typical", "gay", "lesbian", "bisexual", "transgender", "queer", "straight", "disabled", "elderly"),
 )
 
 # A word is less often frequent in a text by chance than merely present, so such a feature is penalised less.
@@ -91,11 +100,14 @@ def score_toxicity(
     docs: DataFrame, model: ToxicityModel, *, text_column: str = "text", score_column: str = "toxicity"
 ) -> DataFrame:
     """Add the probability that each whole text is toxic. A null or empty text gets the model's lowest."""
-    score = map_texts(docs.sparkSession, whole_text(text_column), lambda texts: pa.array(model.scores(texts)), "double")
+    text = whole_text(text_column)
+    score = map_texts(docs.sparkSession, text, lambda texts: pa.array(model.scores(texts)), "double")
     return docs.withColumn(score_column, score)
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5, *, text_column: str = "text") -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, limit: float = 0.5, *, text_column: str = "text"
+) -> DataFrame:
     """The rows, unchanged, whose score is below the limit."""
     rows = docs.select(F.struct("*").alias("row"), column_named(text_column).alias("text"))
     return score_toxicity(rows, model).where(F.col("toxicity") < limit).select("row.*")
@@ -116,10 +128,9 @@ def fit_toxicity(
     documents have stands for the greatest of their texts. Both labels weigh the same in all, however rare
     one is. Without toxic examples, or without anything that marks them, every text scores below one half.
     """
-    row_id = column_named(id_column).cast("long").alias("id")
-    given = labels.select(row_id, column_named(label_column).cast("int").alias("label"))
+    given = labels.select(integer_id(id_column), column_named(label_column).cast("int").alias("label"))
     chosen = F.broadcast(_sample(given, training.max_examples))
-    labelled = docs.select(row_id, whole_text(text_column).alias("text")).join(chosen, "id")
+    labelled = ids_and_texts(docs, id_column, text_column).join(chosen, "id")
     examples = stage(labelled.groupBy("id", "toxic").agg(F.max("text").alias("text")), "toxicity-examples")
     vocabulary, doubt = _telling_features(examples, training.max_features)
 
@@ -139,7 +150,7 @@ def fit_toxicity(
 
 
 def counterfactuals(text: str, identity_terms: Sequence[Sequence[str]]) -> list[str]:
-    """The text with its identity terms swapped, in as many ways as it takes for each to become all of its group."""
+    """The text with its identity terms swapped, as often as it takes for each to become all of its group."""
     places = {term: (group, at) for group in identity_terms for at, term in enumerate(group)}
     parts = re.split(r"([^\W_]+)", text)
     found = {index: places[part.lower()] for index, part in enumerate(parts) if part.lower() in places}

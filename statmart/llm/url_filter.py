@@ -1,8 +1,8 @@
 """Judging captured URLs by block and allow lists as they stood when each was fetched.
 
 A list is a log of dated entries. Each entry holds until the same list next says something about the same
-pattern, or until it expires. A capture is spelled out as the patterns that could match it, so that an equi-join
-finds its entries, of which those count whose interval holds the fetch time.
+pattern, or until it expires. A capture is spelled out as the patterns that could match it, so that an
+equi-join finds its entries, of which those count whose interval holds the fetch time.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,15 +15,19 @@ from statmart.scratch import stage
 BLOCK, ALLOW, REMOVE = "block", "allow", "remove"
 
 # An optional scheme and user, the host, an optional port and the path.
-_ADDRESS = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/\\?#]*@)?(\[[^\]/]*\]|[^/\\?#:\s]*)[^/\\?#]*([^?#\s]*)"
+_ADDRESS = (
+    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/\\?#]*@)?"
+    r"(\[[^\]/]*\]|[^/\\?#:\s]*)[^/\\?#]*([^?#\s]*)"
+)
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
-    """Turn a log of ``list_name``, ``pattern``, ``action`` and ``listed_at`` into ``valid_from`` and ``valid_to``.
+    """The ``valid_from`` and ``valid_to`` of a log's entries.
 
-    A pattern is a domain, which covers its subdomains, with an optional path, which covers what lies below it.
-    The action is ``block``, ``allow`` or ``remove``. An optional column ``expires_at`` ends an entry early.
-    Intervals include their start but not their end, which is null while the entry holds.
+    The log has ``list_name``, ``pattern``, ``action`` and ``listed_at``. A pattern is a domain, which covers
+    its subdomains, with an optional path, which covers what lies below it. The action is ``block``, ``allow``
+    or ``remove``. An optional column ``expires_at`` ends an entry early. Intervals include their start but
+    not their end, which is null while the entry holds.
 
     Entries without a host, a time or a known action are ignored. Of those that one list has for one pattern
     at the same time, ``block`` beats ``allow``, which beats ``remove``, and then the latest expiry counts.
@@ -80,7 +84,8 @@ def judge_captures(
         .withColumn("n_segments", F.explode(F.lit(list(range(deepest + 1)))))
         .where("n_labels <= size(probe.labels) AND n_segments <= size(probe.segments)")
     )
-    domain, path = F.expr("slice(probe.labels, -n_labels, n_labels)"), F.expr("slice(probe.segments, 1, n_segments)")
+    domain = F.expr("slice(probe.labels, -n_labels, n_labels)")
+    path = F.expr("slice(probe.segments, 1, n_segments)")
     patterns = patterns.select("probe", _pattern(domain, path).alias("pattern"))
     listed = join_lookup(patterns, intervals, ["pattern"], spread_by=["probe"], how="inner", costly=True)
     active = listed.where("valid_from <= probe.time AND (valid_to IS NULL OR probe.time < valid_to)")

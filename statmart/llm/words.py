@@ -42,7 +42,9 @@ class Words:
 class WordMemo:
     """A function of words that remembers its results for the latest ones, within a fixed number of bytes."""
 
-    def __init__(self, compute: Callable[[list[str]], Sequence], dtype: pa.DataType, limit: int = _MEMO_BYTES):
+    def __init__(
+        self, compute: Callable[[list[str]], Sequence], dtype: pa.DataType, limit: int = _MEMO_BYTES
+    ):
         self._compute, self._dtype, self._limit = compute, dtype, limit
         self._known = pa.record_batch({"word": pa.array([], pa.string()), "result": pa.array([], dtype)})
 
@@ -79,7 +81,7 @@ def split_on_whitespace(texts: pa.Array) -> Words:
 
 
 def cut_words(texts: pa.Array, can_cut: np.ndarray) -> Words:
-    """Cut texts, without dropping anything, between the characters where ``can_cut[second, first]`` is true."""
+    """Cut texts, dropping nothing, between the characters for which ``can_cut[second, first]`` is true."""
     texts = texts.cast(pa.string())
     bounds = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
     content = (texts.buffers()[2] or pa.py_buffer(b""))[int(bounds[0]) : int(bounds[-1])]

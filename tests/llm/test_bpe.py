@@ -85,4 +85,5 @@ def test_the_job_gives_the_digests_of_the_library_without_a_shuffle(spark, sampl
     documents = zip(sample_texts, encoded, library_texts(WORD_TOKENIZER, encoded))
     result = queries.bpe_round_trip(spark, sample_dir)
     assert "Exchange" not in plan_of(result)
-    assert_rows(result, [(id_, len(ids), digest(" ".join(map(str, ids))), digest(text)) for id_, ids, text in documents])
+    expected = [(id_, len(ids), digest(" ".join(map(str, ids))), digest(out)) for id_, ids, out in documents]
+    assert_rows(result, expected)

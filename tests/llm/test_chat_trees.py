@@ -11,12 +11,16 @@ from statmart.session import literal_rows
 from tests.compare import assert_rows
 from tests.llm.helpers import FRAGMENTS, library_ids, with_clutter
 
-CONTROLS = ["<turn>", "</turn>", "<text>", r"<\turn>", r"<\\/turn>", r"<\|endoftext|>", "<", "\\", "turn>", "$0"]
+CONTROLS = [
+    *("<turn>", "</turn>", "<text>", r"<\turn>", r"<\\/turn>", r"<\|endoftext|>"),
+    *("<", "\\", "turn>", "$0"),
+]
 
 
 @pytest.fixture(scope="module")
 def table(spark):
-    return lambda rows: literal_rows(spark, rows, "conv_id long, turn long, role string, text string").repartition(3)
+    schema = "conv_id long, turn long, role string, text string"
+    return lambda rows: literal_rows(spark, rows, schema).repartition(3)
 
 
 def turn_rows(conversations):
@@ -25,10 +29,8 @@ def turn_rows(conversations):
 
 def branching(count):
     draw = random.Random(1)
-    return {
-        id_: [(("user", "assistant")[at % 2], draw.choice(["hi there", "hi there", "why?"])) for at in range(draw.randint(1, 6))]
-        for id_ in range(count)
-    }
+    roles, texts = ["user", "assistant"] * 3, ["hi there", "hi there", "why?"]
+    return {id_: [(role, draw.choice(texts)) for role in roles[: draw.randint(1, 6)]] for id_ in range(count)}
 
 
 def summary(id_, turns):
@@ -36,7 +38,8 @@ def summary(id_, turns):
         return hashlib.sha256(text.encode()).hexdigest()
 
     trained = "".join(text for role, text in turns if role == "assistant")
-    return id_, len(turns), digest("".join(f"{role}\n{text}\n" for role, text in turns)), len(trained), digest(trained)
+    lines = "".join(f"{role}\n{text}\n" for role, text in turns)
+    return id_, len(turns), digest(lines), len(trained), digest(trained)
 
 
 def test_control_strings_in_texts_and_roles_come_back_as_they_were(table):
@@ -45,10 +48,13 @@ def test_control_strings_in_texts_and_roles_come_back_as_they_were(table):
     def text():
         return "".join(draw.choices(FRAGMENTS + CONTROLS * 4, k=draw.randrange(8)))
 
-    conversations = {id_: [(draw.choice(["assistant", text()]), text()) for _ in range(4)] for id_ in range(300)}
+    conversations = {
+        id_: [(draw.choice(["assistant", text()]), text()) for _ in range(4)] for id_ in range(300)
+    }
     conversations[-1] = [("assistant", "a long answer " * 50_000), *[("user", "go on")] * 2000]
     turns = with_clutter(table(turn_rows(conversations)), "id", "turns", "path")
-    assert_rows(chat_round_trip(turns).drop("formatted_chars"), [summary(*one) for one in conversations.items()])
+    expected = [summary(*conversation) for conversation in conversations.items()]
+    assert_rows(chat_round_trip(turns).drop("formatted_chars"), expected)
 
 
 def test_a_text_can_forge_neither_a_marker_nor_a_special_token(table):
@@ -83,17 +89,19 @@ def test_shared_turns_are_emitted_once_and_each_path_looks_like_its_conversation
 
 def test_a_common_beginning_is_split_over_tasks_and_bounded_trees(table, as_if_large):
     conversations = branching(300) | dict.fromkeys(range(300, 800), [("user", "hi there")])
-    trees = format_chat_trees(table(turn_rows(conversations)), BYTE_TOKENIZER, max_tokens=150, max_conversations=40)
-    sizes = trees.selectExpr("spark_partition_id() AS task", "size(input_ids) AS tokens", "size(conversations) AS n")
+    turns = table(turn_rows(conversations))
+    trees = format_chat_trees(turns, BYTE_TOKENIZER, max_tokens=150, max_conversations=40)
+    sizes = trees.selectExpr("spark_partition_id() task", "size(input_ids) tokens", "size(conversations) n")
     sizes = sizes.toPandas()
     assert sizes.tokens.max() <= 150 and sizes.n.max() <= 40
     assert sizes.groupby("task").n.sum().max() < len(conversations) / 4
-    read = {row.conv_id: list(map(tuple, row.turns)) for row in read_chat_trees(trees, BYTE_TOKENIZER).collect()}
+    decoded = read_chat_trees(trees, BYTE_TOKENIZER).collect()
+    read = {row.conv_id: list(map(tuple, row.turns)) for row in decoded}
     assert read == conversations
 
 
 def test_nulls_ties_and_repeats_have_a_fixed_order(table):
-    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a"), (1, 0, None, None)]
+    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), *[(1, 2, "user", "a")] * 2, (1, 0, None, None)]
     ordered = [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]
     result = chat_round_trip(table([*rows, (None, 0, "assistant", None)])).drop("formatted_chars")
     assert_rows(result, [summary(1, ordered), summary(None, [("assistant", "")])])

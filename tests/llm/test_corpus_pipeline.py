@@ -20,7 +20,7 @@ def prose(seed):
 @pytest.fixture
 def folder_of(spark, tmp_path):
     def write(rows, labels):
-        docs = literal_rows(spark, [(id_, text, None, "web", text and len(text) or None) for id_, text in rows], DOCUMENTS)
+        docs = literal_rows(spark, [(*row, None, "web", len(row[1] or "")) for row in rows], DOCUMENTS)
         with_clutter(docs, "id", "kept", "toxicity", "secrets").write.parquet(f"{tmp_path}/documents.parquet")
         literal_rows(spark, labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
         return str(tmp_path)
@@ -41,7 +41,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, folder_of):
 
 
 def test_redaction_keeps_the_columns_and_measures_the_text_anew(spark):
-    docs = literal_rows(spark, [(1, "é 00112233445566778899", "en", "web", 22), (2, None, None, None, None)], DOCUMENTS)
+    rows = [(1, "é 00112233445566778899", "en", "web", 22), (2, None, None, None, None)]
+    docs = literal_rows(spark, rows, DOCUMENTS)
     redacted = corpus_pipeline.without_secrets(spark, docs, "")
     assert redacted.dtypes == docs.dtypes
     assert_rows(redacted, [(1, "é <redacted>", "en", "web", 12), (2, None, None, None, None)])

@@ -94,4 +94,5 @@ def test_the_table_finds_its_entries_after_growing():
 
 
 def test_the_job_matches_sql(spark, sample_dir):
-    assert_matches_corpus_sql(queries.exact_duplicates(spark, sample_dir), queries_sql.EXACT_DUPLICATES, sample_dir)
+    found = queries.exact_duplicates(spark, sample_dir)
+    assert_matches_corpus_sql(found, queries_sql.EXACT_DUPLICATES, sample_dir)

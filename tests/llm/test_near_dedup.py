@@ -102,7 +102,8 @@ def test_no_rows_give_no_rows(corpus):
 
 
 def test_the_job_matches_sql(spark, sample_dir):
-    assert_matches_corpus_sql(queries.near_duplicates(spark, sample_dir), queries_sql.NEAR_DUPLICATES, sample_dir)
+    found = queries.near_duplicates(spark, sample_dir)
+    assert_matches_corpus_sql(found, queries_sql.NEAR_DUPLICATES, sample_dir)
 
 
 def test_components_of_paths_hubs_and_cycles(spark):
@@ -116,17 +117,21 @@ def test_components_of_paths_hubs_and_cycles(spark):
 @pytest.mark.parametrize("width", [1, 2, 5])
 def test_shingle_sets_have_the_sizes_of_plain_sets(width):
     texts = awkward_texts(300)
-    assert shingle_sets(pa.array(texts), width).sizes.tolist() == [len(shingles_of(text, width)) for text in texts]
+    expected = [len(shingles_of(text, width)) for text in texts]
+    assert shingle_sets(pa.array(texts), width).sizes.tolist() == expected
 
 
 @pytest.mark.parametrize("sizes", [(0, 3), (1, 1), (2, 40), (300, 5000)])
 def test_the_sketch_of_a_union_is_the_merge_of_the_sketches(sizes):
-    first, second = (np.random.default_rng(seed).integers(2**64, size=n, dtype=np.uint64) for seed, n in enumerate(sizes))
+    draw = np.random.default_rng(1)
+    first, second = (draw.integers(2**64, size=size, dtype=np.uint64) for size in sizes)
     one, other, both = sketch(as_sets(first, second, np.append(first, second)), 240)
     assert np.array_equal(merge(one, other), both)
 
 
-@pytest.mark.parametrize("shared, only_first, only_second", [(8, 1, 1), (400, 100, 0), (300, 200, 500), (0, 50, 50)])
+@pytest.mark.parametrize(
+    ("shared", "only_first", "only_second"), [(8, 1, 1), (400, 100, 0), (300, 200, 500), (0, 50, 50)]
+)
 def test_the_estimate_is_unbiased_and_no_worse_than_counting_equal_registers(shared, only_first, only_second):
     total = shared + only_first + only_second
     pools = np.random.default_rng(5).integers(2**64, size=(400, total), dtype=np.uint64)

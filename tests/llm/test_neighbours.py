@@ -52,7 +52,8 @@ def test_unusable_rows_take_no_part_and_repeats_count_once(table):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0, 1.0]), (3, [0.0, 1.0]), (3, [0.0, 4.0])]
     rows = table([*usable, (None, [9.0, 9.0]), *enumerate(unusable, 10)])
-    expected = [(1, 1, 3, 0.0), (1, 2, 2, -2.0), (2, 1, 3, 4.0), (2, 2, 1, -2.0), (3, 1, 2, 4.0), (3, 2, 1, 0.0)]
+    expected = [(1, 1, 3, 0.0), (1, 2, 2, -2.0), (2, 1, 3, 4.0), (2, 2, 1, -2.0)]
+    expected += [(3, 1, 2, 4.0), (3, 2, 1, 0.0)]
     assert_rows(nearest_neighbours(rows, rows, 5), expected)
     assert_rows(nearest_neighbours(table(usable[:1]), rows, 1, skip_own_id=False), [(1, 1, 1, 1.0)])
 

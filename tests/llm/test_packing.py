@@ -44,7 +44,8 @@ def test_pieces_are_cut_to_fill_a_gap_only_if_that_is_allowed():
 @settings(database=None, deadline=None)
 @given(st.lists(st.integers(1, 50)), st.integers(1, 20), st.integers(0, 3), st.integers(1, 9))
 def test_only_the_last_sequence_exceeds_the_slack(lengths, capacity, max_slack, pool_size):
-    totals = list(map(sum, lengths_packed(lengths, capacity=capacity, max_slack=max_slack, pool_size=pool_size)))
+    packed = lengths_packed(lengths, capacity=capacity, max_slack=max_slack, pool_size=pool_size)
+    totals = list(map(sum, packed))
     assert sum(totals) == sum(lengths)
     assert all(capacity - max_slack <= total <= capacity for total in totals[:-1])
 
@@ -72,7 +73,8 @@ def test_every_document_can_be_put_together_from_the_sequences(corpus):
 
 def test_repeated_rows_and_null_ids_are_documents_in_any_input_order(corpus):
     rows = [(2, "b"), (1, "a"), (1, "a"), (None, "c")]
-    forward, backward = (pack_documents(corpus(given, 1), BYTE_TOKENIZER, end_id=1) for given in (rows, rows[::-1]))
+    forward = pack_documents(corpus(rows, 1), BYTE_TOKENIZER, end_id=1)
+    backward = pack_documents(corpus(rows[::-1], 1), BYTE_TOKENIZER, end_id=1)
     assert [piece.doc_id for piece in forward.first().pieces] == [None, 1, 1, 2]
     assert forward.collect() == backward.collect()
 

@@ -37,7 +37,8 @@ def test_awkward_texts_are_counted_as_by_the_library(corpus, library_count):
 @pytest.mark.parametrize("size", [1, 2, 5, 16])
 def test_running_counts_are_right_wherever_the_chunks_are_cut(short_texts, library_count, size):
     running = load_transducer(read_tokenizer(PIECE_TOKENIZER)).running_counts(pa.array(short_texts), size)
-    assert running == [[library_count(text[: at + size]) for at in range(0, len(text), size)] for text in short_texts]
+    for text, counts in zip(short_texts, running, strict=True):
+        assert counts == [library_count(text[: at + size]) for at in range(0, len(text), size)]
 
 
 def test_state_maps_compose_associatively(short_texts):

@@ -11,7 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from statmart.llm import queries
-from statmart.llm.toxicity import ToxicityModel, Training, counterfactuals, drop_toxic, fit_toxicity, score_toxicity
+from statmart.llm.toxicity import (
+    ToxicityModel,
+    Training,
+    counterfactuals,
+    drop_toxic,
+    fit_toxicity,
+    score_toxicity,
+)
 from statmart.session import literal_rows
 from tests.compare import assert_rows
 from tests.llm.helpers import with_clutter
@@ -29,13 +36,15 @@ def slanted(spark, corpus):
     draw, filler, rows = random.Random(1), [f"f{number}" for number in range(30)], []
     for doc_id in range(1200):
         toxic = doc_id % 4 == 0
-        abuse = [draw.choice(["muslims", "refugees"]), draw.choice(["fool", "dolt", "oaf", "twit", "boor", "lout"])]
+        insults = ["fool", "dolt", "oaf", "twit", "boor", "lout"]
+        abuse = [draw.choice(["muslims", "refugees"]), draw.choice(insults)]
         rows.append((doc_id, " ".join(draw.sample(filler, 8) + (abuse if toxic else ["people"])), int(toxic)))
     return corpus([row[:2] for row in rows]), labels_of(spark, [row[::2] for row in rows])
 
 
 def test_the_counterfactual_penalty_clears_neutral_mentions_and_still_catches_abuse(slanted):
-    neutral, abusive = pa.array(["f1 f2 Muslims f3", "refugees, f4"]), pa.array(["f1 fool", "Hindus f2 dolt!"])
+    neutral = pa.array(["f1 f2 Muslims f3", "refugees, f4"])
+    abusive = pa.array(["f1 fool", "Hindus f2 dolt!"])
     plain, fair = (fit_toxicity(*slanted, training) for training in (Training(fairness=0), Training()))
     assert plain.scores(neutral).min() > 0.5
     assert fair.scores(neutral).max() < 0.1
@@ -52,7 +61,8 @@ def test_the_model_does_not_depend_on_partitions_repeats_or_unusable_labels(spar
 
 def test_every_identity_term_becomes_each_of_its_group():
     groups = [("person", "woman", "man"), ("local", "jewish")]
-    assert counterfactuals("A Jewish woman, a human.", groups) == ["A local man, a human.", "A jewish person, a human."]
+    swapped = counterfactuals("A Jewish woman, a human.", groups)
+    assert swapped == ["A local man, a human.", "A jewish person, a human."]
     assert counterfactuals("Nobody in particular.", groups) == []
 
 
@@ -82,7 +92,8 @@ def test_a_model_survives_being_saved():
 
 def test_held_out_documents_are_classified_well(spark, sample_dir):
     data_dir = os.path.join(os.path.dirname(sample_dir), "sf0.1")
-    labelled = queries.toxicity_scores(spark, data_dir).join(queries.read_table(spark, data_dir, "labels"), "doc_id")
+    labels = queries.read_table(spark, data_dir, "labels")
+    labelled = queries.toxicity_scores(spark, data_dir).join(labels, "doc_id")
     flagged = dict(labelled.where("held_out").groupBy("toxic").avg("predicted").collect())
     # About one in twenty of the texts labelled toxic is junk without a toxic word, which nothing could find.
     assert flagged[1] > 0.9 and flagged[0] < 0.01

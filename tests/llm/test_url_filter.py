@@ -24,49 +24,62 @@ def entries(spark):
 @pytest.fixture(scope="module")
 def captures(spark):
     schema = "url string, day int, fetched_at timestamp"
-    return lambda rows: literal_rows(spark, [(url, when, day(when)) for url, when in rows], schema).repartition(3)
+    return lambda rows: literal_rows(spark, [(*row, day(row[1])) for row in rows], schema).repartition(3)
 
 
 def test_an_entry_holds_until_its_list_changes_it_or_it_expires(entries):
     log = [
         *[("a", "x.test", "block", 1, None), ("a", "*.X.test.", "remove", 3, None)],
         *[("a", "x.test/", "BLOCK", 5, 7), ("a", "x.test", "block", 5, 6), ("a", "x.test", "allow", 5, None)],
-        *[("b", "x.test", "allow", 2, None), ("b", "x.test", "allow", 2, None), ("b", "y.test", "block", 4, 4)],
-        *[("a", None, "block", 1, None), ("a", "x.test", "ponder", 2, None), ("a", "x.test", "allow", None, None)],
+        *[("b", "x.test", "allow", 2, None)] * 2,
+        *[("b", "y.test", "block", 4, 4), ("a", None, "block", 1, None)],
+        *[("a", "x.test", "ponder", 2, None), ("a", "x.test", "allow", None, None)],
     ]
-    days = "list_name", "pattern", "action", *(f"unix_seconds({end}) DIV 86400 - 19723" for end in ("valid_from", "valid_to"))
-    expected = [("a", "x.test", "block", 1, 3), ("a", "x.test", "block", 5, 7), ("b", "x.test", "allow", 2, None)]
+    origin = int(day(0).timestamp())
+    ends = (f"(unix_seconds({end}) - {origin}) DIV 86400" for end in ("valid_from", "valid_to"))
+    days = "list_name", "pattern", "action", *ends
+    expected = [("a", "x.test", "block", 1, 3), ("a", "x.test", "block", 5, 7)]
+    expected.append(("b", "x.test", "allow", 2, None))
     assert_rows(validity_intervals(entries(log)).selectExpr(*days), expected)
 
 
 def test_addresses_are_matched_by_whole_labels_and_segments(entries, captures):
-    log = [("a", "bad.test", "block", 1, 9), (None, "bad.test/ok", "allow", 3, None), ("a", "[::1]", "block", 1, None)]
+    log = [("a", "bad.test", "block", 1, 9), (None, "bad.test/ok", "allow", 3, None)]
+    log.append(("a", "[::1]", "block", 1, None))
     blocked = [
         *[(f"HTTPS://good.test@{'sub.' * 5000}Bad.Test.:8080/{'x/' * 5000}?ok", 5), ("http://[::1]:80/", 5)],
         *[("bad.test", 1), ("//bad.test/ok", 2), ("http://bad.test/okay", 5), ("http://bad.test?/ok", 5)],
     ]
     passed = [
-        *[("http://bad.test", 0), ("http://bad.test", 9), ("http://bad.test", None), (None, 5), ("", 5), ("", 5)],
+        *[("http://bad.test", 0), ("http://bad.test", 9), ("http://bad.test", None)],
+        *[(None, 5), ("", 5), ("", 5)],
         *[("http://notbad.test", 5), ("http://bad.test.org/bad.test", 5), ("http://m.bad.test//ok/1#top", 3)],
     ]
-    judged = judge_captures(with_clutter(captures(blocked + passed), "Blocked", "rule", "probe"), entries(log))
+    cluttered = with_clutter(captures(blocked + passed), "Blocked", "rule", "probe")
+    judged = judge_captures(cluttered, entries(log))
     assert judged.columns == ["url", "day", "fetched_at", "probe", "a.b c", "blocked", "rule"]
     assert_rows(judged.select("url", "day", "blocked"), [(*row, row in blocked) for row in blocked + passed])
 
 
 def test_a_hot_host_gets_the_verdicts_of_replaying_the_log(entries, captures, as_if_large):
     draw = random.Random(1)
-    places = [f"{sub}{site}.test{path}" for site in "abc" for sub in ("", "m.") for path in ("", "/x", "/x/y", "/z")]
+    hosts = [f"{sub}{site}.test" for site in "abc" for sub in ("", "m.")]
+    places = [host + path for host in hosts for path in ("", "/x", "/x/y", "/z")]
     actions = ["block", "allow", "remove"]
-    log = [(draw.choice("pq"), draw.choice(places), draw.choice(actions), when, draw.choice([None, when + 30])) for when in range(150)]
-    fetched = [(f"https://{draw.choice([*places, *['m.a.test/x/y'] * 24])}", draw.randrange(170)) for _ in range(3000)]
+    log = [
+        (draw.choice("pq"), draw.choice(places), draw.choice(actions), when, draw.choice([None, when + 30]))
+        for when in range(150)
+    ]
+    visited = [*places, *["m.a.test/x/y"] * len(places)]
+    fetched = [(f"https://{draw.choice(visited)}", draw.randrange(170)) for _ in range(3000)]
 
     def verdict(url, when):
-        latest = {(name, pattern): (action, end) for name, pattern, action, start, end in log if start <= when}
+        latest = {(name, place): (action, end) for name, place, action, start, end in log if start <= when}
+        address = url.replace("//", ".") + "/"
         active = [
             (-pattern.count("."), -pattern.count("/"), action != "block", name, pattern)
             for (name, pattern), (action, end) in latest.items()
-            if action != "remove" and (end is None or when < end) and f".{pattern}/" in url.replace("//", ".") + "/"
+            if action != "remove" and (end is None or when < end) and f".{pattern}/" in address
         ]
         *_, allows, name, pattern = min(active, default=(True, None, None))
         return url, when, not allows, name, pattern
