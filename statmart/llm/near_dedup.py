@@ -4,24 +4,24 @@ Documents with equal shingle sets are folded into one first. The others meet in
 registers of a band agree. A bucket is *open* while its members carry different component labels. Its largest
 component *leads* it, and the rest are *outsiders*.
 
-Open buckets are cut into blocks of bounded size, and a task compares one pair of blocks. Members of the
-leading component are never compared with each other. So that this saves nearly everything in a large group
-of near copies, such a group is first gathered by comparing each member with one pivot only. Nothing is capped:
-in the end, every two members of a bucket are in one component or have been found to differ.
+Every outsider is first compared with one pivot only, which gathers groups of near copies in linear work and
+closes most buckets. The rest are cut into blocks of bounded size, and a task compares one pair of blocks.
+Members of the leading component are never compared with each other. Nothing is capped: in the end, every
+two members of a bucket are in one component or have been found to differ.
 """
 
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmart.llm.batches import column_named, map_batches, whole_text
+from statmart.llm.batches import column_named, ids_and_texts, map_batches
 from statmart.llm.components import smallest_reachable
 from statmart.llm.near_pairs import (
-    ANY_BAND,
+    ALL_BANDS,
     BOTH,
     LEFT,
+    MAX_BANDS,
     RIGHT,
     Similarity,
     screen_tiles,
@@ -36,9 +36,11 @@ from statmart.scratch import stage
 BLOCK_MEMBERS = 2048
 # A document counts as one more member of its block for every so many shingles.
 _SHINGLES_PER_MEMBER = 1024
-# A pass with pivots costs about as much as screening so many pairs for each member of an open bucket.
-_PAIRS_PER_PIVOT = 64
-_BAND_MASK = 255
+# Taking a member to a tile costs about as much as screening so many pairs.
+_PAIRS_PER_MOVE = 64
+# The pairs in a group that have an outsider in them.
+_PAIRS = "outsiders * (count - outsiders / 2)"
+_BAND_MASK = MAX_BANDS - 1
 
 
 def find_near_duplicates(
@@ -84,29 +86,30 @@ def _link(
     docs: DataFrame, similarity: Similarity, id_column: str, text_column: str, block_members: int
 ) -> tuple[DataFrame, DataFrame]:
     """Every row's sketch, and the ``component`` of each ``id`` that isn't the smallest of its own."""
-    texts = docs.select(column_named(id_column).cast("long").alias("id"), whole_text(text_column).alias("text"))
+    texts = ids_and_texts(docs, id_column, text_column)
     schema = "id long, size long, set_key binary, registers binary"
     sketches = stage(map_batches(texts, partial(sketch_texts, similarity), schema), "sketches")
     linkable = sketches.where("size > 0 AND id IS NOT NULL")
     shared = [F.min(name).alias(name) for name in ("id", "size", "registers")]
     sets = stage(linkable.groupBy("set_key").agg(F.expr("count(*) AS count"), *shared), "sets")
     copied = sets.where("count > 1").selectExpr("set_key", "id AS first_id", "count")
-    copies = join_lookup(linkable, copied, ["set_key"], spread_by=["id"], how="inner", key_counts=copied)
+    copies = _with_group(linkable, copied, "set_key")
 
     members = _bucket_members(sets, similarity)
     candidates = stage(with_ids(texts, F.col("id"), members).distinct(), "candidate-texts")
     confirmed = partial(_confirmed_links, sets=sets, texts=candidates, similarity=similarity)
     labels = sets.selectExpr("id", "id AS component").limit(0)
-    buckets, pairs_before = OpenBuckets(members, labels, block_members), math.inf
-    while _PAIRS_PER_PIVOT * buckets.n_members < buckets.n_pairs < pairs_before / 2:
+    buckets, is_worth_a_pass = OpenBuckets(members, labels, block_members), True
+    while is_worth_a_pass:
         labels = smallest_reachable(labels.union(confirmed(buckets.pivot_tiles())))
-        buckets, pairs_before = OpenBuckets(members, labels, block_members), buckets.n_pairs
+        pairs_before, buckets = buckets.n_pairs, OpenBuckets(members, labels, block_members)
+        is_worth_a_pass = _PAIRS_PER_MOVE * buckets.n_members < buckets.n_pairs < pairs_before / 2
     links = labels.union(copies.select("id", "first_id"))
     return sketches, smallest_reachable(links.union(confirmed(buckets.all_tiles())))
 
 
 def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``id`` and ``weight`` of the members of each ``bucket`` that has several. Its last byte is its band."""
+    """The ``id`` and ``weight`` of all who share a ``bucket``, whose last bits are its band."""
     width = similarity.band_size * REGISTER.itemsize
     values = F.expr(f"xxhash64(substring(registers, band * {width} + 1, {width}))")
     banded = sets.withColumn("band", F.explode(F.lit(list(range(similarity.bands))))).select(
@@ -115,8 +118,7 @@ def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
         F.expr(f"1 + size DIV {_SHINGLES_PER_MEMBER} AS weight"),
     )
     shared = stage(banded.groupBy("bucket").count().where("count > 1"), "shared-buckets")
-    members = join_lookup(banded, shared, ["bucket"], spread_by=["id"], how="left_semi", key_counts=shared)
-    return stage(members, "bucket-members")
+    return stage(_with_group(banded, shared, "bucket").drop("count"), "bucket-members")
 
 
 class OpenBuckets:
@@ -124,7 +126,9 @@ class OpenBuckets:
 
     def __init__(self, members: DataFrame, labels: DataFrame, block_members: int):
         labelled = members.join(labels, "id", "left").withColumn("label", F.coalesce("component", "id"))
-        parts = labelled.groupBy("bucket", "label").agg(F.expr("sum(weight) AS weight"), F.expr("min(id) AS pivot"))
+        parts = labelled.groupBy("bucket", "label").agg(
+            F.expr("sum(weight) AS weight"), F.expr("min(id) AS pivot")
+        )
         largest_first = "struct(-weight, label)"
         buckets = parts.groupBy("bucket").agg(
             F.expr("sum(weight) AS count"),
@@ -133,44 +137,76 @@ class OpenBuckets:
             F.expr(f"min_by(pivot, {largest_first}) AS pivot"),
         )
         buckets = stage(buckets.where("outsiders > 0"), "open-buckets")
-        totals = buckets.selectExpr("sum(count)", "sum(outsiders * (count - outsiders / 2))").first()
+        totals = buckets.selectExpr("sum(count)", f"sum({_PAIRS})").first()
         self.n_members, self.n_pairs = (total or 0 for total in totals)
-
-        joined = join_lookup(labelled, buckets, ["bucket"], spread_by=["id"], how="inner", key_counts=buckets)
-        # The outsiders' blocks are numbered first, and then those of the leading component.
-        self._members = joined.withColumns(
-            {
-                "outer_blocks": F.expr(f"ceil(outsiders / {block_members})"),
-                "inner_blocks": F.expr(f"ceil((count - outsiders) / {block_members})"),
-            }
-        ).withColumn(
-            "block",
-            F.expr("if(label = leader, outer_blocks + pmod(hash(id), inner_blocks), pmod(hash(id), outer_blocks))"),
-        )
-
-    def all_tiles(self) -> DataFrame:
-        """Tiles that pair every outsider with every other member of its bucket."""
-        blocks_to_meet = "sequence(0, outer_blocks + if(label = leader, 0, inner_blocks) - 1)"
-        met = self._members.withColumn("other", F.explode(F.expr(blocks_to_meet)))
-        tile = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))
-        side = F.expr(f"CASE WHEN block = other THEN {BOTH} WHEN block < other THEN {LEFT} ELSE {RIGHT} END")
-        band = F.col("bucket").bitwiseAND(_BAND_MASK)
-        return met.select(tile.alias("tile"), band.alias("band"), side.alias("side"), "id", "label")
+        self._block_members = block_members
+        self._members = _with_group(labelled, buckets, "bucket")
 
     def pivot_tiles(self) -> DataFrame:
         """Tiles that pair each outsider with one pivot: that with which it shares most buckets."""
-        outsiders = self._members.where("label != leader")
+        outsiders = self._in_blocks(self._members).where("label != leader")
         shared = outsiders.groupBy("id", "label", "pivot", "leader").agg(
             F.expr("count(*) AS buckets"), F.expr("min(xxhash64(bucket, block)) AS tile")
         )
         best = F.expr("min_by(struct(tile, pivot, leader), struct(-buckets, pivot)) AS best")
         chosen = shared.groupBy("id", "label").agg(best)
         ends = f"stack(2, {LEFT}, id, label, {RIGHT}, best.pivot, best.leader) AS (side, id, label)"
-        return chosen.selectExpr("best.tile", f"{ANY_BAND} AS band", ends).distinct()
+        return chosen.selectExpr("best.tile", f"{ALL_BANDS}L AS bands", ends).distinct()
 
+    def all_tiles(self) -> DataFrame:
+        """Tiles that pair every outsider with every other member of its buckets."""
+        blocks_to_meet = "sequence(0, outer_blocks + if(label = leader, 0, inner_blocks) - 1)"
+        met = self._in_blocks(self._groups()).withColumn("other", F.explode(F.expr(blocks_to_meet)))
+        tile = F.xxhash64("leader", "bucket", F.least("block", "other"), F.greatest("block", "other"))
+        side = F.expr(f"CASE WHEN block = other THEN {BOTH} WHEN block < other THEN {LEFT} ELSE {RIGHT} END")
+        return met.select(tile.alias("tile"), "bands", side.alias("side"), "id", "label")
+
+    def _groups(self) -> DataFrame:
+        """The members of each group that is tiled, with the ``bands`` that they are there for as bits.
+
+        The buckets that one component leads tend to hold the same documents, band after band. They form one
+        group, without a ``bucket``, unless that would take more work than it saves.
+        """
+        members = self._members.withColumn("bands", F.expr(f"1L << int(bucket & {_BAND_MASK})"))
+        own_work = f"weight * (if(label = leader, outsiders, count) / 2 + {_PAIRS_PER_MOVE})"
+        pooled = members.groupBy("leader", "id", "label").agg(
+            F.expr("bit_or(bands) AS bands"),
+            F.expr("max(weight) AS weight"),
+            F.expr(f"sum({own_work}) AS work"),
+        )
+        pooled = stage(pooled, "pooled-members")
+        pools = pooled.groupBy("leader").agg(
+            F.expr("sum(weight) AS count"),
+            F.expr("sum(if(label = leader, 0, weight)) AS outsiders"),
+            F.expr("sum(work) AS work_apart"),
+        )
+        pools, pays = stage(pools, "pools"), F.expr(f"{_PAIRS} + {_PAIRS_PER_MOVE} * count <= work_apart")
+        left_apart = pools.where(~pays)
+        apart = join_lookup(
+            members, left_apart, ["leader"], spread_by=["id"], how="left_semi", key_counts=pools
+        )
+        return _with_group(pooled, pools.where(pays), "leader").unionByName(apart, allowMissingColumns=True)
+
+    def _in_blocks(self, members: DataFrame) -> DataFrame:
+        """Add each member's ``block``. Those of the outsiders are numbered first."""
+        counted = members.selectExpr(
+            "*",
+            f"ceil(outsiders / {self._block_members}) AS outer_blocks",
+            f"ceil((count - outsiders) / {self._block_members}) AS inner_blocks",
+        )
+        inner, outer = "outer_blocks + pmod(hash(id), inner_blocks)", "pmod(hash(id), outer_blocks)"
+        return counted.selectExpr("*", f"if(label = leader, {inner}, {outer}) AS block")
 
-def _confirmed_links(tiles: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links that tiles hold. Sketches go to every tile, and texts only where they leave a pair in doubt."""
+
+def _with_group(members: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """The members of the given groups with their group's row, whose ``count`` tells which to salt."""
+    return join_lookup(members, groups, [key], spread_by=["id"], how="inner", key_counts=groups)
+
+
+def _confirmed_links(
+    tiles: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The links in tiles. Sketches go to every tile, and texts only where those leave a pair in doubt."""
     sketched = tiles.join(sets.select("id", "size", "registers"), "id")
     suspects = map_batches(
         sketched.repartition("tile").sortWithinPartitions("tile", "side", "id"),

@@ -1,6 +1,6 @@
 """What a task does with a tile of near-duplicate candidates: screen pairs by sketch, then verify them.
 
-A tile is a bounded part of one band's bucket. Its members on the `LEFT` are compared with those on the
+A tile is a bounded part of some buckets. Its members on the `LEFT` are compared with those on the
 `RIGHT`, and those on `BOTH` sides with each other.
 """
 
@@ -20,8 +20,8 @@ from statmart.llm.set_sketch import REGISTER, JointLikelihood, count_true, sketc
 from statmart.llm.shingles import SHINGLE_BLOCK_BYTES, ShingleSets, shingle_sets
 
 BOTH, LEFT, RIGHT = range(3)
-# The band of a tile whose pairs are in no other tile.
-ANY_BAND = -1
+# The bands for which a member is in a tile are the bits of one integer.
+MAX_BANDS, ALL_BANDS = 64, -1
 
 _PAIRS_AT_ONCE = 4096
 
@@ -32,8 +32,8 @@ class Similarity:
 
     Texts are linked if their sets of ``shingle_words``-word shingles have a Jaccard similarity of
     ``threshold`` or more. A pair of similarity ``s`` shares no band with probability
-    ``(1 - s ** band_size) ** bands``, which by default is 5e-6 at 0.8 and 6e-9 at 0.85. The screen loses a pair
-    at the threshold with a probability of about ``screen_risk``.
+    ``(1 - s ** band_size) ** bands``, which by default is 5e-6 at 0.8 and 6e-9 at 0.85. The screen loses a
+    pair at the threshold with a probability of about ``screen_risk``.
     """
 
     shingle_words: int = 5
@@ -43,8 +43,10 @@ class Similarity:
     screen_risk: float = 1e-6
 
     def __post_init__(self):
-        if not (0 < self.threshold <= 1 and 0 < self.bands <= 256 and min(self.shingle_words, self.band_size) > 0):
-            raise ValueError("The threshold must lie in (0, 1], bands in 1 to 256, and both sizes be positive")
+        if not 0 < self.threshold <= 1:
+            raise ValueError("The threshold must be above 0 and at most 1")
+        if min(self.shingle_words, self.band_size, self.bands) < 1 or self.bands > MAX_BANDS:
+            raise ValueError(f"All sizes must be positive, and there can be at most {MAX_BANDS} bands")
 
     @property
     def registers(self) -> int:
@@ -80,22 +82,25 @@ def screen_tiles(similarity: Similarity, batches: Batches) -> Iterator[dict]:
     fewest_equal = similarity.fewest_equal_registers()
     for members in whole_groups(batches, "tile"):
         tiles, sides, bands, labels, sizes = (
-            members[name].to_numpy() for name in ("tile", "side", "band", "label", "size")
+            members[name].to_numpy() for name in ("tile", "side", "bands", "label", "size")
         )
-        registers = np.frombuffer(b"".join(members["registers"].to_numpy(False)), REGISTER).reshape(len(tiles), -1)
+        packed = b"".join(members["registers"].to_numpy(zero_copy_only=False))
+        registers = np.frombuffer(packed, REGISTER).reshape(len(tiles), -1)
         plausible = [np.empty((2, 0), np.int32)]
         for pairs in _pairs_within(tiles, sides):
-            ends = sizes[pairs]
-            pairs = pairs[:, (labels[pairs[0]] != labels[pairs[1]]) & similarity.reached_by(ends.min(0), ends.max(0))]
+            sizes_allow = similarity.reached_by(sizes[pairs].min(axis=0), sizes[pairs].max(axis=0))
+            pairs = pairs[:, sizes_allow & (labels[pairs[0]] != labels[pairs[1]])]
             equal = registers[pairs[0]] == registers[pairs[1]]
-            close = count_true(equal) >= fewest_equal
-            # A pair that shares several bands is left to the first of them.
-            pairs = pairs[:, close][:, _first_shared_band(equal[close], similarity) >= bands[pairs[0, close]]]
-            plausible.append(pairs.astype(np.int32))
+            is_close = count_true(equal) >= fewest_equal
+            pairs = pairs[:, is_close].astype(np.int32)
+            # A pair that shares several bands is left to the tile that is there for the first of them.
+            first_band = _first_shared_band(equal[is_close], similarity)
+            plausible.append(pairs[:, bands[pairs[0]] >> first_band & 1 == 1])
         first, second = _likely(np.concatenate(plausible, axis=1), registers, sizes, similarity)
         involved = np.flatnonzero(np.bincount(np.concatenate([first, second]), minlength=1))
-        partners = list_array(np.append(np.searchsorted(first, involved), len(first)), members["id"].take(second))
-        yield {name: members[name].take(involved) for name in ("tile", "id", "label")} | {"partners": partners}
+        offsets = np.append(np.searchsorted(first, involved), len(first))
+        partners = {"partners": list_array(offsets, members["id"].take(second))}
+        yield {name: members[name].take(involved) for name in ("tile", "id", "label")} | partners
 
 
 def verify_tiles(similarity: Similarity, batches: Batches) -> Iterator[dict]:
@@ -117,9 +122,11 @@ def _pairs_within(tiles: np.ndarray, sides: np.ndarray) -> Iterator[np.ndarray]:
     """The row numbers of the pairs to compare, a few thousand at a time. Rows are sorted by tile and side."""
     rows, ends = np.arange(len(tiles)), np.searchsorted(tiles, tiles, side="right")
     right_before = offsets_of(sides == RIGHT)
-    counts = np.select([sides == BOTH, sides == LEFT], [ends - rows - 1, right_before[ends] - right_before[rows]])
+    on_the_right = right_before[ends] - right_before[rows]
+    counts = np.select([sides == BOTH, sides == LEFT], [ends - rows - 1, on_the_right])
     for block in even_blocks(counts, _PAIRS_AT_ONCE):
-        yield np.stack([np.repeat(rows[block], counts[block]), _ranges(ends[block] - counts[block], counts[block])])
+        partners = _ranges(ends[block] - counts[block], counts[block])
+        yield np.stack([np.repeat(rows[block], counts[block]), partners])
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -133,7 +140,9 @@ def _first_shared_band(equal: np.ndarray, similarity: Similarity) -> np.ndarray:
     return np.logical_and.reduce([equal[:, place::step] for place in range(step)]).argmax(axis=1)
 
 
-def _likely(pairs: np.ndarray, registers: np.ndarray, sizes: np.ndarray, similarity: Similarity) -> np.ndarray:
+def _likely(
+    pairs: np.ndarray, registers: np.ndarray, sizes: np.ndarray, similarity: Similarity
+) -> np.ndarray:
     """The pairs whose estimate reaches the threshold, or isn't far more likely than the threshold is."""
     keep = np.zeros(pairs.shape[1], bool)
     for start in range(0, len(keep), _PAIRS_AT_ONCE):
@@ -145,7 +154,9 @@ def _likely(pairs: np.ndarray, registers: np.ndarray, sizes: np.ndarray, similar
     return pairs[:, keep]
 
 
-def _merged_labels(tile: pa.RecordBatch, sets: ShingleSets, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+def _merged_labels(
+    tile: pa.RecordBatch, sets: ShingleSets, similarity: Similarity
+) -> tuple[np.ndarray, np.ndarray]:
     """The labels of a tile's rows, which are sorted by id, before and after merging the similar ones.
 
     A partner that has come to share a row's label needn't be compared with it any more.
