@@ -32,7 +32,7 @@ from statmart.llm.batches import (
     whole_text,
 )
 from statmart.llm.logistic import SparseColumns, fit_paired_logistic, sigmoid
-from statmart.llm.word_features import FREQUENT, all_features, features_among
+from statmart.llm.word_features import FREQUENT, all_features, features_among, is_outdone
 from statmart.llm.words import as_strings
 from statmart.operators.shaping import union_all
 from statmart.scratch import stage
@@ -70,7 +70,7 @@ class Training:
     max_examples: int = 30_000
     max_features: int = 2048
     lasso: float = 2.0
-    ridge: float = 4.0
+    ridge: float = 3.0
     fairness: float = 1.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
@@ -183,6 +183,8 @@ def _telling_features(examples: DataFrame, limit: int) -> tuple[pa.Array, np.nda
     evidence = F.log(toxic_rate / clean_rate) - 2 * F.pow("toxic", -0.5)
     telling = counts.withColumn("evidence", evidence).where("toxic > 1 AND evidence > 0.5")
     best = telling.orderBy(F.desc(F.col("evidence") * F.sqrt("toxic")), "feature").limit(limit).toArrow()
+    tallies = list(zip(best["toxic"].to_pylist(), best["clean"].to_pylist()))
+    best = best.filter(~is_outdone(best["feature"].to_pylist(), tallies))
     names = best["feature"].combine_chunks().cast(pa.string())
     is_frequent = pc.ends_with(names, FREQUENT).to_numpy(zero_copy_only=False)
     return names, np.where(is_frequent, _DOUBT_IF_FREQUENT, 1) / best["evidence"].to_numpy() ** 2

@@ -47,6 +47,17 @@ def features_among(texts: pa.Array, vocabulary: pa.Array) -> pa.ListArray:
     return list_array(known_before[features.offsets.to_numpy()], places.drop_null())
 
 
+def is_outdone(features: list[str], counts: list[tuple[int, int]]) -> np.ndarray:
+    """Whether each feature is a stem that has the very counts of one that is a letter longer.
+
+    Such a stem was only ever seen as the start of the longer one. Nothing is known of the other words that
+    begin so, and a weight on ``wor*`` that comes from "worthless" would be held against "world".
+    """
+    parts = (feature.partition(STEM) for feature in features)
+    shortened = {(stem[:-1] + mark + rest, own) for (stem, mark, rest), own in zip(parts, counts) if mark}
+    return np.array([counted in shortened for counted in zip(features, counts)], bool)
+
+
 def _terms_of(chunks: pa.Array) -> tuple[pa.Array, pa.Array]:
     """The words and stems in some runs of text, and the number of the run that each is from."""
     split = pc.split_pattern_regex(pc.utf8_lower(chunks), r"[^\p{L}\p{M}\p{N}]+")

@@ -51,6 +51,11 @@ def test_the_counterfactual_penalty_clears_neutral_mentions_and_still_catches_ab
     assert fair.scores(abusive).min() > 0.9
 
 
+def test_words_that_only_begin_like_an_insult_count_for_nothing(slanted):
+    empty, alike, inflected = fit_toxicity(*slanted).scores(pa.array(["", "food twin book loud", "fools"]))
+    assert empty == alike < inflected
+
+
 def test_the_model_does_not_depend_on_partitions_repeats_or_unusable_labels(spark, slanted):
     docs, labels = slanted
     training = Training(max_examples=400)
