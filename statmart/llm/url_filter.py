@@ -3,13 +3,17 @@
 A list is a log of dated entries. Each entry holds until the same list next says something about the same
 pattern, or until it expires. A capture is spelled out as the patterns that could match it, so that an
 equi-join finds its entries, of which those count whose interval holds the fetch time.
+
+The join is also keyed by a cell of time, whose width follows from the interval's length. However often a list
+has changed its mind about a pattern, a capture therefore meets only a few dozen of those entries.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmart.llm.batches import column_named
 from statmart.operators.joins import join_lookup
+from statmart.operators.numbering import number_rows
 from statmart.scratch import stage
 
 BLOCK, ALLOW, REMOVE = "block", "allow", "remove"
@@ -20,6 +24,11 @@ _ADDRESS = (
     r"(\[[^\]/]*\]|[^/\\?#:\s]*)[^/\\?#]*([^?#\s]*)"
 )
 
+# A cell of time at scale s lasts 2 ** s microseconds. Scales are this far apart.
+_SCALE_STEP = 6
+# Few intervals fit end to end that outlast a cell of the first of these scales, 51 days. They get the second.
+_WIDEST_SCALE, _ALL_TIME = 42, 63
+
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """The ``valid_from`` and ``valid_to`` of a log's entries.
@@ -46,9 +55,12 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     ).where("labels > 0 AND valid_from IS NOT NULL AND strength > 0")
     strongest = F.expr("max(struct(strength, expires_at IS NULL AS lasts, expires_at, action)) AS entry")
     changes = stated.groupBy("list_name", "pattern", "labels", "depth", "valid_from").agg(strongest)
-    # A window holds one row for each time at which one list named one pattern.
-    next_change = F.lead("valid_from").over(Window.partitionBy("list_name", "pattern").orderBy("valid_from"))
-    ended = changes.select("*", "entry.action", F.least(next_change, "entry.expires_at").alias("valid_to"))
+    # A change finds the next by its place in the sorted log. A window would take a whole history to one task.
+    placed = number_rows(changes, ["pattern", "list_name", "valid_from"], "place")
+    own, previous = (f"struct(list_name, pattern, place - {back} AS place) AS key" for back in (0, 1))
+    following = placed.selectExpr(previous, "valid_from AS next")
+    paired = placed.selectExpr("*", own).join(following, "key", "left")
+    ended = paired.selectExpr(*changes.columns, "entry.action", "least(next, entry.expires_at) AS valid_to")
     return ended.where(f"action != '{REMOVE}' AND (valid_to IS NULL OR valid_to > valid_from)").drop("entry")
 
 
@@ -64,9 +76,11 @@ def judge_captures(
     A capture whose URL is null or has no host, or whose time is null, matches nothing and isn't blocked.
     With an empty list, none is. A host or URL that holds a large share of the captures is salted.
     """
-    intervals = stage(validity_intervals(entries), "list-intervals")
-    fewest, most, deepest = intervals.selectExpr("min(labels)", "max(labels)", "max(depth)").first()
-    fewest, most, deepest = fewest or 1, most or 1, deepest or 0
+    intervals = stage(_in_time_cells(validity_intervals(entries)), "list-intervals")
+    # A capture is looked up once for each shape that entries have. There are no more shapes for more entries.
+    shapes, most, deepest = intervals.selectExpr(
+        "collect_set(array(labels, depth, scale))", "ifnull(max(labels), 0)", "ifnull(max(depth), 0)"
+    ).first()
 
     # Labels and segments beyond those of every pattern can't matter, which makes many captures alike.
     labels, segments = _labels_and_segments(column_named(url_column))
@@ -77,17 +91,8 @@ def judge_captures(
     )
     keyed = captures.select(probe.alias("probe"), F.struct("*").alias("capture"))
 
-    patterns = (
-        keyed.select("probe")
-        .distinct()
-        .withColumn("n_labels", F.explode(F.lit(list(range(fewest, most + 1)))))
-        .withColumn("n_segments", F.explode(F.lit(list(range(deepest + 1)))))
-        .where("n_labels <= size(probe.labels) AND n_segments <= size(probe.segments)")
-    )
-    domain = F.expr("slice(probe.labels, -n_labels, n_labels)")
-    path = F.expr("slice(probe.segments, 1, n_segments)")
-    patterns = patterns.select("probe", _pattern(domain, path).alias("pattern"))
-    listed = join_lookup(patterns, intervals, ["pattern"], spread_by=["probe"], how="inner", costly=True)
+    lookups, keys = _lookups(keyed.select("probe").distinct(), shapes), ["pattern", "cell"]
+    listed = join_lookup(lookups, intervals, keys, spread_by=["probe"], how="inner", costly=True)
     active = listed.where("valid_from <= probe.time AND (valid_to IS NULL OR probe.time < valid_to)")
     rule = F.struct("list_name", "pattern", "action", "valid_from", "valid_to")
     precedence = F.struct(-F.col("labels"), -F.col("depth"), F.col("action") != BLOCK, "list_name")
@@ -99,6 +104,29 @@ def judge_captures(
     return judged.select(*(F.col("capture")[name].alias(name) for name in others), blocked, "rule")
 
 
+def _in_time_cells(intervals: DataFrame) -> DataFrame:
+    """Each interval with the least ``scale`` whose cells are as long, and each ``cell`` that it touches."""
+    start, end = F.unix_micros("valid_from"), F.unix_micros("valid_to")
+    fitting = F.ceil(F.log2(end - start) / _SCALE_STEP).cast("int") * _SCALE_STEP
+    scaled = intervals.withColumn("scale", F.when(fitting <= _WIDEST_SCALE, fitting).otherwise(_ALL_TIME))
+    ends = (_cell(moment, F.col("scale")) for moment in (start, F.coalesce(end - 1, F.lit(2**63 - 1))))
+    return scaled.withColumn("cell", F.explode(F.array_distinct(F.array(*ends))))
+
+
+def _lookups(probes: DataFrame, shapes: list[list[int]]) -> DataFrame:
+    """The ``pattern`` and ``cell`` under which an entry of each shape would match a ``probe``."""
+    shaped = probes.withColumn("shape", F.explode(F.lit(shapes).cast("array<array<int>>")))
+    labels, depth, scale = (F.col("shape")[place] for place in range(3))
+    pattern = _pattern(F.slice("probe.labels", -labels, labels), F.slice("probe.segments", 1, depth))
+    possible = shaped.where((labels <= F.size("probe.labels")) & (depth <= F.size("probe.segments")))
+    return possible.select("probe", pattern.alias("pattern"), _cell(F.unix_micros("probe.time"), scale))
+
+
+def _cell(microseconds: Column, scale: Column) -> Column:
+    number = F.call_function("shiftright", microseconds, scale)
+    return F.struct(scale.alias("scale"), number.alias("number")).alias("cell")
+
+
 def _labels_and_segments(address: Column) -> tuple[Column, Column]:
     """The labels of an address's host in lower case, and the segments of its path."""
     host, path = (F.regexp_extract(F.coalesce(address, F.lit("")), _ADDRESS, group) for group in (1, 2))

@@ -5,7 +5,9 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
+from statmart.llm import url_filter
 from statmart.llm.url_filter import judge_captures, validity_intervals
+from statmart.operators.joins import join_lookup
 from statmart.session import literal_rows
 from tests.compare import assert_rows
 from tests.llm.helpers import with_clutter
@@ -89,6 +91,23 @@ def test_a_hot_host_gets_the_verdicts_of_replaying_the_log(entries, captures, as
     assert_rows(judged.select(*columns), [verdict(*capture) for capture in fetched])
 
 
+def test_a_capture_meets_few_entries_of_a_long_history(entries, captures, as_if_large, monkeypatch):
+    # The list changes its mind every hour, over a time that includes the start of 1970.
+    days, actions = range(-19_823, -19_623), ["block", "allow", "remove", "block", "remove"]
+    hours = range(24 * days.start, 24 * days.stop)
+    log = [("a", "hot.test", actions[hour % 5], hour / 24, None) for hour in hours]
+    joins = []
+
+    def watched(*arguments, **options):
+        joins.append(join_lookup(*arguments, **options))
+        return joins[-1]
+
+    monkeypatch.setattr(url_filter, "join_lookup", watched)
+    judged = judge_captures(captures([("hot.test", when) for when in days]), entries(log))
+    assert_rows(judged.select("day", "blocked"), [(when, actions[24 * when % 5] == "block") for when in days])
+    assert joins[0].count() < 30 * len(days)
+
+
 def test_empty_tables(entries, captures):
     no_list = entries([]).drop("expires_at")
     assert_rows(judge_captures(captures([("http://a.test", 1)]), no_list).select("blocked"), [(False,)])
