@@ -1,7 +1,8 @@
 """From raw documents to training sequences: drop toxic texts and copies, redact secrets, and pack.
 
 Every stage takes ``(spark, docs, sf_dir)``, where the folder holds ``documents`` and ``labels``. All but the
-last return the columns that they were given, and no rows for no rows.
+last return the columns that they were given, whatever their names. Only ``doc_id`` and ``text`` decide
+anything, texts are read whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,19 @@ from pyspark.sql import functions as F
 
 from statmart.llm.exact_dedup import drop_exact_duplicates
 from statmart.llm.near_dedup import Similarity, drop_near_duplicates
-from statmart.llm.queries import TOXIC_FROM, packing_manifest, read_table, toxicity_model
+from statmart.llm.queries import TOXIC_FROM, read_table, toxicity_model, training_pieces
 from statmart.llm.secret_scan import redact_secrets
 from statmart.llm.toxicity import drop_toxic
 from statmart.scratch import scratch_folder, temporary_stages
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted to the folder's labels, takes for toxic. Null and empty texts stay."""
-    return drop_toxic(docs, toxicity_model(docs, read_table(spark, sf_dir, "labels")), TOXIC_FROM)
+    """Drop what a classifier, fitted to the folder's labelled documents, takes for toxic.
+
+    Every row is judged by its text alone, so repeats go or stay together. Null and empty texts stay.
+    """
+    model = toxicity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return drop_toxic(docs, model, TOXIC_FROM)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +44,11 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences, and list its pieces. A null or empty text is the end token alone."""
-    return packing_manifest(docs)
+    """Pack every row into sequences, and give their pieces with the token ids, sequence by sequence.
+
+    A null or empty text is the end token alone. Rows with a null or repeated id are packed like any other.
+    """
+    return training_pieces(docs)
 
 
 STAGES = [

@@ -46,15 +46,15 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    return training_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
-def packing_manifest(docs: DataFrame, tokenizer: str = BYTE_TOKENIZER) -> DataFrame:
-    """Pack documents, and list each piece with its place and the CRC-32 of the ids that lie there."""
+def training_pieces(docs: DataFrame, tokenizer: str = BYTE_TOKENIZER) -> DataFrame:
+    """Pack documents, and list each piece with its place, the ``ids`` that lie there and their CRC-32."""
     sequences = pack_documents(docs, tokenizer, end_id=END_OF_DOCUMENT, capacity=SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
     return sequence_pieces(sequences).select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 

@@ -1,10 +1,13 @@
 """The pipeline's stages on a small corpus. Its texts, insults and password are made up for the tests."""
 
 import random
+from collections import defaultdict
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from statmart.llm.packing import ID_TYPE
 from statmart.llm.queries import BYTE_TOKENIZER
 from statmart.session import literal_rows
 from tests.compare import assert_rows
@@ -36,8 +39,18 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, folder_of):
     folder = folder_of(rows, [(id_, int(id_ in toxic)) for id_ in range(10, 120)])
 
     kept = clean | {500: "use <redacted> today"}
-    sizes = [len(ids) + 1 for ids in library_ids(BYTE_TOKENIZER, list(kept.values()))]
-    assert_rows(corpus_pipeline.run(spark, folder).groupBy("doc_id").sum("length"), zip(kept, sizes))
+    packed = defaultdict(list)
+    for piece in corpus_pipeline.run(spark, folder).orderBy("start").collect():
+        packed[piece.doc_id] += np.frombuffer(piece.ids, ID_TYPE).tolist()
+    encoded = library_ids(BYTE_TOKENIZER, list(kept.values()))
+    assert packed == {id_: [*ids, 1] for id_, ids in zip(kept, encoded)}
+
+
+def test_documents_without_labels_are_judged_by_those_of_the_folder(spark, folder_of, corpus):
+    labelled = [(id_, prose(id_) + " nitwit" * (id_ < 20)) for id_ in range(80)]
+    folder = folder_of(labelled, [(id_, int(id_ < 20)) for id_ in range(80)])
+    clean = [(0, "harmless"), (0, "harmless"), (None, None), (900, "")]
+    assert_rows(corpus_pipeline.without_toxic(spark, corpus([*clean, (50, "Nitwit!")]), folder), clean)
 
 
 def test_redaction_keeps_the_columns_and_measures_the_text_anew(spark):
