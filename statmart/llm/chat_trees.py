@@ -1,8 +1,9 @@
 """Chat formatting into prefix trees, so that turns which conversations share are trained on only once.
 
-Conversations are sorted by their turns and split into even ranges. Those that begin alike thus lie side by
-side, while a beginning that very many share is spread over as many tasks as it needs. In that order, each
-conversation only adds the turns in which it leaves the one before, which lays every tree out depth-first.
+Conversations that share their first turn with another are sorted by their turns and split into even ranges.
+Those that begin alike thus lie side by side, while a beginning that very many share is spread over as many
+tasks as it needs. In that order, each conversation only adds the turns in which it leaves the one before,
+which lays every tree out depth-first. Any other conversation is a tree by itself, and is spared that sort.
 
 A turn is written ``<turn>role<text>text</turn>`` and a line break. Where a role or text holds a marker or
 a special token of the tokenizer, a backslash is put after its first character; if backslashes are there
@@ -32,6 +33,7 @@ from statmart.llm.batches import (
     whole_text,
 )
 from statmart.llm.tokens import ByteTokenizer, byte_tokenizer, read_lossless_tokenizer
+from statmart.scratch import stage
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>"
 
@@ -68,20 +70,29 @@ def format_chat_trees(
     """
     content = read_lossless_tokenizer(tokenizer)
     order = column_named(order_column)
-    role, text = (_escaped(whole_text(name), content) for name in (role_column, text_column))
-    sort_keys = order.isNull().alias("last"), order.alias("number")
-    turn = F.struct(*sort_keys, role.alias("role"), text.alias("text"))
-    rows = turns.select(integer_id(id_column), turn.alias("turn"))
-    conversations = rows.groupBy("id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    paths = conversations.selectExpr("id", "turns", "transform(turns, t -> xxhash64(t.role, t.text)) AS path")
-    ordered = paths.repartitionByRange("path", "id").sortWithinPartitions("path", "id")
+    rows = turns.select(
+        # As a struct, a null id finds itself in a join.
+        F.struct(integer_id(id_column)).alias("key"),
+        order.isNull().alias("last"),
+        order.alias("number"),
+        whole_text(role_column).alias("role"),
+        whole_text(text_column).alias("text"),
+    )
+    sharing = _sharing_a_first_turn(rows)
+    alone, related = (_conversations(rows.join(sharing, "key", how)) for how in ("left_anti", "left_semi"))
+    paths = related.withColumn("path", F.expr("transform(turns, turn -> xxhash64(turn.role, turn.text))"))
+    ordered = paths.repartitionByRange("path", "key").sortWithinPartitions("path", "key").drop("path")
+    roles, texts = (
+        F.transform(f"turns.{part}", lambda text: _escaped(text, content)).alias(f"{part}s")
+        for part in ("role", "text")
+    )
 
     def grow(batches: Batches) -> Iterator[dict]:
         encoded = _encoded_conversations(batches, byte_tokenizer(content), trained_role)
         for trees in batched(_trees(encoded, max_tokens, max_conversations), _TREES_AT_ONCE):
             yield _tree_columns(trees)
 
-    return map_batches(ordered.selectExpr("id", "turns.role AS roles", "turns.text AS texts"), grow, _TREE)
+    return map_batches(ordered.union(alone).select("key.id", roles, texts), grow, _TREE)
 
 
 def read_chat_trees(trees: DataFrame, tokenizer: str) -> DataFrame:
@@ -105,6 +116,23 @@ def read_chat_trees(trees: DataFrame, tokenizer: str) -> DataFrame:
     return decoded.select("conv_id", "formatted", turns.alias("turns"), loss_text.alias("loss_text"))
 
 
+def _sharing_a_first_turn(rows: DataFrame) -> DataFrame:
+    """The ``key`` of each conversation that begins like another. Only digests are shuffled to find them.
+
+    Of turns that tie for first place, that with the least digest counts, which at worst leaves it unshared.
+    """
+    first = F.min(F.struct("last", "number", F.xxhash64("role", "text").alias("digest")))
+    beginnings = rows.groupBy("key").agg(first["digest"].alias("digest"))
+    counted = beginnings.groupBy("digest").agg(F.expr("min(key) AS key"), F.expr("count(*) AS count"))
+    related = beginnings.select("key").join(counted.where("count = 1"), "key", "left_anti")
+    return stage(related, "related-conversations")
+
+
+def _conversations(rows: DataFrame) -> DataFrame:
+    turn = F.struct("last", "number", "role", "text")
+    return rows.groupBy("key").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+
+
 def _escaped(text: Column, tokenizer_content: bytes) -> Column:
     return F.regexp_replace(text, _escape_places(tokenizer_content, ""), r"$0\\")
 
