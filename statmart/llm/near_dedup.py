@@ -34,6 +34,8 @@ from statmart.operators.joins import join_lookup
 from statmart.scratch import stage
 
 BLOCK_MEMBERS = 2048
+# A group that needs few such blocks gets up to 16 smaller ones, so that many tasks share its pairs too.
+_SMALL_BLOCKS, _SMALL_BLOCK_MEMBERS = 16, 128
 # A document counts as one more member of its block for every so many shingles.
 _SHINGLES_PER_MEMBER = 1024
 # Taking a member to a tile costs about as much as screening so many pairs.
@@ -189,11 +191,13 @@ class OpenBuckets:
 
     def _in_blocks(self, members: DataFrame) -> DataFrame:
         """Add each member's ``block``. Those of the outsiders are numbered first."""
-        counted = members.selectExpr(
-            "*",
-            f"ceil(outsiders / {self._block_members}) AS outer_blocks",
-            f"ceil((count - outsiders) / {self._block_members}) AS inner_blocks",
-        )
+
+        def blocks_for(count: str) -> str:
+            small = f"least(ceil(({count}) / {_SMALL_BLOCK_MEMBERS}), {_SMALL_BLOCKS})"
+            return f"greatest(ceil(({count}) / {self._block_members}), {small})"
+
+        sizes = {"outer_blocks": "outsiders", "inner_blocks": "count - outsiders"}
+        counted = members.withColumns({name: F.expr(blocks_for(size)) for name, size in sizes.items()})
         inner, outer = "outer_blocks + pmod(hash(id), inner_blocks)", "pmod(hash(id), outer_blocks)"
         return counted.selectExpr("*", f"if(label = leader, {inner}, {outer}) AS block")
 
