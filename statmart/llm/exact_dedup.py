@@ -63,12 +63,13 @@ def find_exact_duplicates(
     content = _content(text_column, normalise)
     records = docs.select(integer_id(id_column), content.alias("content"))
     records = records.withColumn("digest", digest(F.col("content"))).withColumn("hash", F.xxhash64("digest"))
+    records = records.selectExpr("id", "digest", "hash", "id AS leader", "1L AS weight", "content")
     # The order makes a repeated task choose the same leaders, however its input arrives.
     pending = map_batches(records.sortWithinPartitions("hash", F.asc_nulls_last("id")), _fold_copies, _RECORD)
 
     levels, buckets = [], []
     for level in count():
-        dealt = pending.repartition(*buckets, F.xxhash64(F.lit(level), "hash"))
+        dealt = pending.repartition(*buckets, F.expr(f"xxhash64({level}, hash, if(weight = 0, leader, 0))"))
         written = stage(map_batches(dealt, partial(_resolve_bucket, table_bytes), _VERDICT), "grace-level")
         levels.append(written.where("kept IS NOT NULL OR weight = 0").drop("content"))
         pending = written.where("content IS NOT NULL").select(pending.columns)
@@ -154,19 +155,26 @@ def _entries(table: ContentTable, records: pa.RecordBatch, limit: float = math.i
 
 
 def _fold_copies(batches: Batches) -> Iterator[dict]:
-    """Give the first record with each content the weight of all. The others lose weight and content."""
+    """Give the first record with each content the weight of all. The others lose weight and content.
+
+    Copies arrive one after the other, so only the leader of a batch's last record waits for the next batch.
+    """
+    waiting: list[pa.RecordBatch] = []
     for batch in batches:
-        entries = _entries(ContentTable(), batch)
-        _, firsts, sizes = np.unique(entries, return_index=True, return_counts=True)
-        rank = np.arange(len(batch)) - firsts[entries]
-        yield {
-            "id": batch["id"],
-            "digest": batch["digest"],
-            "hash": batch["hash"].to_numpy() ^ rank,
-            "leader": batch["id"].take(firsts[entries]),
-            "weight": np.where(rank == 0, sizes[entries], 0),
-            "content": batch["content"].take(pa.array(firsts[entries], mask=rank > 0)),
+        records = pa.concat_batches([*waiting, batch])
+        entries = _entries(ContentTable(), records)
+        leaders = np.unique(entries, return_index=True)[1][entries]
+        rank = np.arange(len(records)) - leaders
+        changed = {
+            "hash": records["hash"].to_numpy() ^ rank,
+            "leader": records["id"].take(leaders),
+            "weight": np.bincount(leaders, records["weight"].to_numpy(), len(records)).astype(np.int64),
+            "content": records["content"].take(pa.array(leaders, mask=rank > 0)),
         }
+        folded = pa.record_batch(_columns(records) | changed, records.schema)
+        waiting = [folded.take([leaders[-1]])]
+        yield _columns(folded.filter(np.arange(len(records)) != leaders[-1]))
+    yield from map(_columns, waiting)
 
 
 def _resolve_bucket(table_bytes: int, batches: Batches) -> Iterator[dict]:
@@ -199,7 +207,7 @@ def _columns(batch: pa.RecordBatch) -> dict:
 
 
 def _with_copies(records: DataFrame) -> DataFrame:
-    """Hand each leader's verdict to its copies, of which it has at most one batch."""
+    """Hand each leader's verdict to its copies, which are no more than one task has read."""
     keyed = records.withColumn("key", F.struct("digest", "leader"))
     groups = keyed.where("weight > 1").select("key", "keep_id", "group_size").distinct()
     copies = keyed.where("weight = 0").select("key", "id", "digest", F.lit(False).alias("kept"))

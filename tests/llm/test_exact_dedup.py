@@ -11,6 +11,7 @@ from statmart.llm import exact_dedup, queries, queries_sql
 from statmart.llm.exact_dedup import ContentTable, drop_exact_duplicates, find_exact_duplicates
 from statmart.scratch import stage
 from tests.compare import assert_rows, rows_of
+from tests.faults import failing_once
 from tests.llm.helpers import assert_matches_corpus_sql, with_clutter
 
 LONG = "word " * 300_000
@@ -75,11 +76,17 @@ def test_texts_whose_digests_collide_stay_apart(corpus, levels):
     assert len(levels) == 3
 
 
-def test_a_large_group_of_copies_is_spread_over_the_tasks(corpus, levels, as_if_large):
+def test_a_large_group_of_copies_is_spread_over_the_tasks(corpus, levels, as_if_large, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
     rows = [(number, "copy" if number % 2 else f"text {number}") for number in range(4000)]
-    assert_rows(find_exact_duplicates(corpus(rows)), verdicts_of(rows))
+    assert_rows(find_exact_duplicates(corpus(rows, partitions=3)), verdicts_of(rows))
     per_task = rows_of(levels[0].groupBy(F.input_file_name()).count())
     assert max(count for _, count in per_task) < len(rows) / 5
+    assert levels[0].where("weight > 1").count() == 3
+
+
+def test_lost_tasks_change_no_verdict(corpus):
+    assert_rows(find_exact_duplicates(failing_once(corpus(ROWS))), verdicts_of(ROWS))
 
 
 def test_no_rows_give_no_rows(corpus):
