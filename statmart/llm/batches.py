@@ -17,11 +17,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 import statmart
 from statmart.scratch import scratch_folder
-from statmart.session import parse_schema
+from statmart.session import parse_schema, set_default
 from statmart.sources.folders import hadoop_path
 
-# The text that a task works on at once. Its temporary arrays take about ten times as much.
-BLOCK_BYTES = 12 << 20
+# The text that a task works on at once. Its temporary arrays take about twenty times as much.
+BLOCK_BYTES = 6 << 20
+# The size at which Spark closes a batch, unless the session has chosen one. Such a batch is one block.
+_BATCH_BYTES = 4 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -50,24 +52,26 @@ def ids_and_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFram
 
 def map_batches(rows: DataFrame, step: Callable[[Batches], Iterable[dict]], schema: str) -> DataFrame:
     """Apply a step to each partition's batches. It yields the columns of its results by name."""
-    ship_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(parse_schema(schema))
 
     def run(batches: Batches) -> Batches:
         for columns in step(batch for batch in batches if len(batch)):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+            _release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
 def map_texts(spark: SparkSession, text: Column, step: Callable[[pa.Array], pa.Array], dtype: str) -> Column:
     """A column with one result for each text, which the step works out for a block of texts at a time."""
-    ship_library(spark)
+    _prepare_workers(spark)
 
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in arrays:
             for block in text_blocks(texts):
                 yield step(texts[block])
+                _release_memory()
 
     return F.arrow_udf(run, dtype)(text)
 
@@ -128,3 +132,14 @@ def ship_library(spark: SparkSession) -> None:
         stream.close()
     context.addPyFile(file_system.makeQualified(path).toString())
     _contexts_with_library.add(context)
+
+
+def _prepare_workers(spark: SparkSession) -> None:
+    """Ship the code, and keep batches small: both Spark and the worker hold each one outside the heap."""
+    ship_library(spark)
+    set_default(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
+
+
+def _release_memory() -> None:
+    """Workers are reused, and would otherwise keep their peak memory while Spark's own stages need it."""
+    pa.default_memory_pool().release_unused()

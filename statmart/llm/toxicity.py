@@ -52,7 +52,8 @@ IDENTITY_TERMS = (
 _DOUBT_IF_FREQUENT = 0.4
 _VECTORS = """id long, toxic boolean, features array<int>,
     swaps array<struct<gained: array<int>, lost: array<int>>>"""
-_BLOCK_BYTES = 4 << 20
+# Training takes smaller blocks than scoring, as it lists every stem of every word.
+_BLOCK_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
