@@ -13,7 +13,7 @@ from statmart.llm.batches import list_array, offsets_of
 BASIC_PLANE = 0x10000
 # So many words are held as Python objects at once.
 _WORDS_PER_SLICE = 4096
-_MEMO_BYTES = 24 << 20
+_MEMO_BYTES = 12 << 20
 
 
 @dataclass(frozen=True)
