@@ -50,6 +50,7 @@ def pack_documents(
     *,
     end_id: int,
     pad_id: int = 0,
+    pad_powers_of_two: bool = True,
     capacity: int = 2048,
     max_slack: int = 8,
     pool_size: int = 4096,
@@ -60,7 +61,8 @@ def pack_documents(
 
     A document is the ids of its text followed by ``end_id``, and each of them lands in exactly one piece.
     ``ids`` holds ``capacity`` little-endian unsigned 32-bit numbers, with ``pad_id`` after the first
-    ``n_tokens``. Sequence ids are unique, but not consecutive.
+    ``n_tokens``. Without ``pad_powers_of_two``, a sequence of such a length is left as short as it is, for
+    trainers that batch by length. Sequence ids are unique, but not consecutive.
 
     If the best choice among ``pool_size`` waiting pieces leaves more than ``max_slack`` places empty, one
     more piece is cut to fill them. A ``max_slack`` of ``capacity`` rules such cuts out.
@@ -72,6 +74,7 @@ def pack_documents(
         raise ValueError("capacity must be positive, and max_slack can't be negative")
     content = read_lossless_tokenizer(tokenizer)
     arrange = partial(fill_sequences, capacity=capacity, max_slack=max_slack, pool_size=pool_size)
+    lay_out = partial(_lay_out, capacity=capacity, pad_id=pad_id, pad_powers_of_two=pad_powers_of_two)
 
     def pack(batches: Batches) -> Iterator[dict]:
         if (first := next(batches, None)) is None:
@@ -79,7 +82,7 @@ def pack_documents(
         first_id = first["partition"][0].as_py() << 32
         sequences = enumerate(arrange(_documents(chain([first], batches), content, end_id)), first_id)
         for numbered in batched(sequences, _IDS_PER_BATCH // capacity + 1):
-            rows = [(number, *_lay_out(pieces, capacity, pad_id)) for number, pieces in numbered]
+            rows = [(number, *lay_out(pieces)) for number, pieces in numbered]
             yield dict(zip(("sequence_id", "n_tokens", "ids", "pieces"), zip(*rows)))
 
     rows = ids_and_texts(docs, id_column, text_column)
@@ -189,7 +192,9 @@ def _documents(batches: Batches, tokenizer_content: bytes, end_id: int) -> Itera
                 yield Piece(doc_id, end - start, 0, ids[start:end])
 
 
-def _lay_out(pieces: list[Piece], capacity: int, pad_id: int) -> tuple[int, bytes, list[tuple]]:
+def _lay_out(
+    pieces: list[Piece], capacity: int, pad_id: int, pad_powers_of_two: bool
+) -> tuple[int, bytes, list[tuple]]:
     """The number of tokens, the padded ids and the places of a sequence's pieces."""
     ids, offset, places = np.full(capacity, pad_id, ID_TYPE), 0, []
     for piece in pieces:
@@ -197,4 +202,5 @@ def _lay_out(pieces: list[Piece], capacity: int, pad_id: int) -> tuple[int, byte
         ids[offset : offset + length] = piece.ids
         places.append((piece.doc_id, piece.start, length, piece.doc_tokens, offset))
         offset += length
-    return offset, ids.tobytes(), places
+    is_padded = pad_powers_of_two or offset.bit_count() > 1
+    return offset, ids[: capacity if is_padded else offset].tobytes(), places

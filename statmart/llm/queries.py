@@ -51,7 +51,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_pieces(docs: DataFrame, tokenizer: str = BYTE_TOKENIZER) -> DataFrame:
     """Pack documents, and list each piece with its place, the ``ids`` that lie there and their CRC-32."""
-    sequences = pack_documents(docs, tokenizer, end_id=END_OF_DOCUMENT, capacity=SEQUENCE_TOKENS)
+    sequences = pack_documents(
+        docs, tokenizer, end_id=END_OF_DOCUMENT, capacity=SEQUENCE_TOKENS, pad_powers_of_two=False
+    )
     checksum = F.crc32("ids").alias("ids_crc32")
     return sequence_pieces(sequences).select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"

@@ -71,6 +71,13 @@ def test_every_document_can_be_put_together_from_the_sequences(corpus):
         assert whole == [*expected, 1]
 
 
+@pytest.mark.parametrize(("n_tokens", "stored"), [(1, 1), (4, 4), (5, 16), (16, 16)])
+def test_a_sequence_whose_length_is_a_power_of_two_can_go_without_padding(corpus, n_tokens, stored):
+    docs, options = corpus([(1, " word" * (n_tokens - 1))], 1), {"end_id": 1, "capacity": 16}
+    sequence = pack_documents(docs, BYTE_TOKENIZER, pad_powers_of_two=False, **options).first()
+    assert (sequence.n_tokens, len(sequence.ids) // ID_TYPE.itemsize) == (n_tokens, stored)
+
+
 def test_repeated_rows_and_null_ids_are_documents_in_any_input_order(corpus):
     rows = [(2, "b"), (1, "a"), (1, "a"), (None, "c")]
     forward = pack_documents(corpus(rows, 1), BYTE_TOKENIZER, end_id=1)
