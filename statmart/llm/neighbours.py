@@ -28,6 +28,8 @@ _LIST_SCHEMA = pa.schema(
     {"query_id": pa.int64(), "ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())}
 )
 _LARGEST_CODE = 127
+# Blocks of fewer numbers than this aren't worth a task of their own.
+_SMALL_BLOCK_NUMBERS = 1 << 19
 # So many numbers are held at once as the products of a tile, or as the vectors of its surviving pairs.
 _TILE_NUMBERS = 1 << 20
 # Room in the bounds, relative to the product of the norms, for floating-point rounding.
@@ -43,7 +45,7 @@ def nearest_neighbours(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     skip_own_id: bool = True,
-    block_numbers: int = 1 << 19,
+    block_numbers: int = 1 << 21,
 ) -> DataFrame:
     """Each query's ``k`` vectors of largest inner product: ``query_id``, ``rank``, the id and ``score``.
 
@@ -53,14 +55,15 @@ def nearest_neighbours(
     Rows take no part if their id is null, or their vector is null, empty, zero or holds a null or non-finite
     number. A repeated id counts once, with its greatest vector. An empty table gives no rows.
 
-    A block or stripe holds about ``block_numbers`` numbers. Larger ones mean fewer copies of each vector in
-    the shuffle, and more memory and time for each task.
+    A block or stripe holds up to about ``block_numbers`` numbers. Larger ones mean fewer copies of each
+    vector in the shuffle, and more memory and time for each task.
     """
     if k < 1:
         raise ValueError("k must be positive")
     ship_library(vectors.sparkSession)
     asked, searched = (_usable(rows, id_column, vector_column) for rows in (queries, vectors))
-    blocks, stripes = (_parts_needed(rows, block_numbers) for rows in (asked, searched))
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks, stripes = tile_grid(_numbers_in(asked), _numbers_in(searched), block_numbers, tasks)
     asked = asked.withColumn("block", _own_part(blocks)).withColumn("stripe", _every_part(stripes))
     searched = searched.withColumn("block", _every_part(blocks)).withColumn("stripe", _own_part(stripes))
 
@@ -77,6 +80,16 @@ def nearest_neighbours(
     return found.select("query_id", rank, *hit)
 
 
+def tile_grid(asked: int, searched: int, block_numbers: int, tasks: int) -> tuple[int, int]:
+    """How many blocks and stripes to make of so many numbers on either side.
+
+    Each side is shuffled once for every part of the other, so square tiles move the least. They are as large
+    as ``block_numbers`` allows, unless that would leave some of the ``tasks`` without one.
+    """
+    side = min(max(math.sqrt(asked * searched / tasks), _SMALL_BLOCK_NUMBERS), block_numbers)
+    return max(math.ceil(asked / side), 1), max(math.ceil(searched / side), 1)
+
+
 class Quantised:
     """Vectors as int8 ``codes`` times a scale for each, with their norms and their rounding errors'."""
 
@@ -108,8 +121,8 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return stage(distinct.withColumn("length", F.size("vector")), "vectors")
 
 
-def _parts_needed(rows: DataFrame, block_numbers: int) -> int:
-    return math.ceil((rows.select(F.sum("length")).first()[0] or 1) / block_numbers)
+def _numbers_in(rows: DataFrame) -> int:
+    return rows.select(F.sum("length")).first()[0] or 0
 
 
 def _own_part(parts: int) -> Column:

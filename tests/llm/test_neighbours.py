@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from statmart.llm import queries, queries_sql
-from statmart.llm.neighbours import Quantised, nearest_neighbours
+from statmart.llm.neighbours import Quantised, nearest_neighbours, tile_grid
 from statmart.session import literal_rows
 from tests.compare import assert_rows
 from tests.llm.helpers import assert_matches_corpus_sql, with_clutter
@@ -66,3 +66,11 @@ def test_an_empty_table_or_a_lone_vector_gives_no_rows(table):
 def test_the_job_matches_sql(spark, sample_dir):
     found = queries.embedding_neighbours(spark, sample_dir)
     assert_matches_corpus_sql(found, queries_sql.EMBEDDING_NEIGHBOURS, sample_dir)
+
+
+@pytest.mark.parametrize(
+    ("asked", "searched", "grid"),
+    [(0, 0, (1, 1)), (1000, 1 << 20, (1, 2)), (1 << 22, 1 << 24, (4, 16)), (1 << 30, 1 << 32, (512, 2048))],
+)
+def test_tiles_grow_with_the_tables_until_they_reach_their_bound(asked, searched, grid):
+    assert tile_grid(asked, searched, block_numbers=1 << 21, tasks=64) == grid
