@@ -13,9 +13,9 @@ from statmart.domain import TOTAL_LABEL
 from statmart.functions.arithmetic import percent, percent_change, rounded_mean
 from statmart.functions.labels import as_printed
 from statmart.functions.sql_text import quoted
-from statmart.operators.numbering import top_per_group
+from statmart.operators.numbering import index_in_partitions, top_per_group
 from statmart.operators.series import country_totals
-from statmart.operators.shaping import pick
+from statmart.operators.shaping import numbered_elements, pick
 from statmart.operators.subtotals import exclude_subtotals, mentions_subtotal
 
 TOP_SOURCES = 5
@@ -74,14 +74,8 @@ def top_sources_overall(points: DataFrame, k: int = TOP_SOURCES) -> DataFrame:
     totals = country_totals(points).withColumn("scope", F.explode(scopes))
     grand_totals = totals.groupBy("scope").agg(F.expr("sum(total) AS grand_total"))
     leaders = top_per_group(totals, ["scope"], [F.desc("total"), "country"], k)
-    shares = leaders.join(grand_totals, "scope").withColumns(
-        {
-            "share": percent("total", "grand_total"),
-            "concentration": percent("sum(total) OVER (PARTITION BY scope)", "grand_total"),
-        }
-    )
-    risk = f"if(concentration > {HIGH_RISK_SHARE}, 'High', 'Moderate') AS risk"
-    return shares.selectExpr("scope", "position", "country", "total", "share", "concentration", risk)
+    shares = _with_shares(leaders.join(grand_totals, "scope"), "sum(total) OVER (PARTITION BY scope)")
+    return shares.select("scope", "position", "country", "total", "share", "concentration", "risk")
 
 
 def dataset_overview(points: DataFrame) -> DataFrame:
@@ -89,9 +83,44 @@ def dataset_overview(points: DataFrame) -> DataFrame:
 
     Of years with equal sums, the earliest is the peak and the latest the low.
     """
-    # One scan gives a row per year and a row per country; the aggregates over years skip the latter.
+    return _overview(_year_and_country_totals(points))
+
+
+def overview_with_leaders(points: DataFrame, k: int = TOP_SOURCES) -> DataFrame:
+    """The `top_sources_overall` among all labels, each beside the `dataset_overview`, from a single scan.
+
+    Each task hands its ``k`` largest countries to the aggregation that makes the overview.
+    """
+    order = [F.isnull("country"), F.desc("total"), "country"]
+    sums = index_in_partitions(_year_and_country_totals(points), order, "place")
+    # The complement sorts like the negative, but can't overflow.
+    candidate = f"if(place < {k} AND country IS NOT NULL, struct(~total, country, total), NULL)"
+    overview = _overview(sums, f"slice(sort_array(collect_list({candidate})), 1, {k}) AS leaders")
+    together = overview.selectExpr("*", "aggregate(leaders.total, 0L, (a, b) -> a + b) AS top_total")
+    leaders = numbered_elements(together, "leaders", "position", "leader")
+    return _with_shares(leaders.select("*", "leader.country", "leader.total").drop("leader"), "top_total")
+
+
+def share_of_year(amount: str) -> Column:
+    """The amount as a percentage of ``year_total``; null unless that is positive."""
+    return F.when(F.expr("year_total > 0"), percent(amount, "year_total"))
+
+
+def _with_shares(leaders: DataFrame, joint_total: str) -> DataFrame:
+    """Add each leader's ``share`` of the ``grand_total``, and their joint ``concentration`` and ``risk``."""
+    shares = {"share": percent("total", "grand_total"), "concentration": percent(joint_total, "grand_total")}
+    risk = f"if(concentration > {HIGH_RISK_SHARE}, 'High', 'Moderate') AS risk"
+    return leaders.withColumns(shares).selectExpr("*", risk)
+
+
+def _year_and_country_totals(points: DataFrame) -> DataFrame:
+    """A ``total`` for each year, with a null country, and for each country, with a null year."""
     groups = points.groupingSets([["year"], ["country"]], "year", "country")
-    sums = groups.agg(F.expr("sum(estimate) AS total"))
+    return groups.agg(F.expr("sum(estimate) AS total"))
+
+
+def _overview(sums: DataFrame, *further: str) -> DataFrame:
+    """The totals as one row, with any ``further`` aggregates. Those over years skip the countries' rows."""
     ranked = sums.selectExpr("*", "if(year IS NULL, NULL, struct(total, -bigint(year))) AS standing")
     overview = ranked.selectExpr(
         "sum(total) FILTER (WHERE year IS NOT NULL) AS grand_total",
@@ -105,6 +134,7 @@ def dataset_overview(points: DataFrame) -> DataFrame:
         "max(standing).total AS peak_total",
         "min_by(year, standing) AS low_year",
         "min(standing).total AS low_total",
+        *further,
     )
     derived = overview.where("years > 0").withColumns(
         {
@@ -114,8 +144,3 @@ def dataset_overview(points: DataFrame) -> DataFrame:
     )
     trend = F.when(as_printed("growth") > 0, "Positive").otherwise("Negative")
     return derived.withColumn("growth_trend", trend)
-
-
-def share_of_year(amount: str) -> Column:
-    """The amount as a percentage of ``year_total``; null unless that is positive."""
-    return F.when(F.expr("year_total > 0"), percent(amount, "year_total"))

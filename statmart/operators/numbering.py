@@ -95,6 +95,12 @@ def top_per_group(
     return rows.withColumn(name, position).where(f"{name} <= {k}")
 
 
+def index_in_partitions(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Sort each partition, and add every row's index within it, counting from 0. Nothing is shuffled."""
+    index = f"monotonically_increasing_id() % {_INDEX_LIMIT} AS {name}"
+    return rows.sortWithinPartitions(*order).selectExpr("*", index)
+
+
 def _first_positions(numbered: DataFrame, k: int, name: str) -> DataFrame:
     kept = numbered if k < 0 else numbered.where(f"{name} <= {k}")
     return kept.withColumn(name, F.col(name).cast("int"))
@@ -105,9 +111,8 @@ def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
 
     They are staged because Spark draws new range bounds for every action.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    index = f"monotonically_increasing_id() % {_INDEX_LIMIT} AS _index"
-    return stage(ranges.selectExpr("*", "spark_partition_id() AS _range", index), "ranges")
+    ranges = index_in_partitions(rows.repartitionByRange(*order), order, "_index")
+    return stage(ranges.selectExpr("*", "spark_partition_id() AS _range"), "ranges")
 
 
 def _sum_before_range(ranges: DataFrame, amount: str) -> str:

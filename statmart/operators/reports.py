@@ -10,10 +10,9 @@ from statmart.domain import AGE_ROOT
 from statmart.functions.labels import percent_text
 from statmart.operators.concentration import (
     TOP_SOURCES,
-    dataset_overview,
+    overview_with_leaders,
     share_of_year,
     top_sources_by_year,
-    top_sources_overall,
 )
 from statmart.operators.panels import Section, panel
 from statmart.operators.segments import top_segments
@@ -112,9 +111,6 @@ def segment_report(nodes: DataFrame) -> DataFrame:
 
 def summary_report(points: DataFrame) -> DataFrame:
     """The one panel over the whole series: totals, leaders, extreme years, growth and concentration risk."""
-    overview = dataset_overview(points).selectExpr("struct(*)").scalar()
-    top_sources = top_sources_overall(points).where("scope = 'all_labels'")
-    figures = top_sources.withColumn("overview", overview).select("*", "overview.*")
     totals = {
         "Arrivals {first_year}-{last_year}": "{grand_total:amount}",
         "Years covered": "{years}",
@@ -139,4 +135,4 @@ def summary_report(points: DataFrame) -> DataFrame:
         Section("Over the years", years),
         Section("Assessment", verdicts),
     ]
-    return panel(figures, [], "Migration at a glance", sections)
+    return panel(overview_with_leaders(points), [], "Migration at a glance", sections)

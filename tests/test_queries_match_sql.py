@@ -54,6 +54,11 @@ def test_salted_joins_and_ranged_numbering_give_the_same_rows(spark, awkward_dir
     compare_with_sql(spark, awkward_dir, name)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_summary_report_finds_leaders_that_lie_in_different_partitions(spark, data_dir):
+    compare_with_sql(spark, data_dir, "summary_report")
+
+
 @pytest.mark.parametrize(
     "name",
     [
