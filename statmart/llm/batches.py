@@ -63,13 +63,19 @@ def map_batches(rows: DataFrame, step: Callable[[Batches], Iterable[dict]], sche
     return rows.mapInArrow(run, schema)
 
 
-def map_texts(spark: SparkSession, text: Column, step: Callable[[pa.Array], pa.Array], dtype: str) -> Column:
+def map_texts(
+    spark: SparkSession,
+    text: Column,
+    step: Callable[[pa.Array], pa.Array],
+    dtype: str,
+    block_bytes: int = BLOCK_BYTES,
+) -> Column:
     """A column with one result for each text, which the step works out for a block of texts at a time."""
     _prepare_workers(spark)
 
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in arrays:
-            for block in text_blocks(texts):
+            for block in text_blocks(texts, block_bytes):
                 yield step(texts[block])
                 _release_memory()
 

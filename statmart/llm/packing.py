@@ -28,7 +28,7 @@ _SEQUENCE = (
     " pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"
 )
 # So many ids are handed back to Spark at once.
-_IDS_PER_BATCH = 1 << 20
+_IDS_PER_BATCH = 1 << 18
 
 
 class Piece(NamedTuple):

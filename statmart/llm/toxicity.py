@@ -52,8 +52,8 @@ IDENTITY_TERMS = (
 _DOUBT_IF_FREQUENT = 0.4
 _VECTORS = """id long, toxic boolean, features array<int>,
     swaps array<struct<gained: array<int>, lost: array<int>>>"""
-# Training takes smaller blocks than scoring, as it lists every stem of every word.
-_BLOCK_BYTES = 2 << 20
+# Listing every stem of every word takes forty times a block's size, and larger blocks are no faster.
+_BLOCK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -101,8 +101,8 @@ def score_toxicity(
     docs: DataFrame, model: ToxicityModel, *, text_column: str = "text", score_column: str = "toxicity"
 ) -> DataFrame:
     """Add the probability that each whole text is toxic. A null or empty text gets the model's lowest."""
-    text = whole_text(text_column)
-    score = map_texts(docs.sparkSession, text, lambda texts: pa.array(model.scores(texts)), "double")
+    spark, text = docs.sparkSession, whole_text(text_column)
+    score = map_texts(spark, text, lambda texts: pa.array(model.scores(texts)), "double", _BLOCK_BYTES)
     return docs.withColumn(score_column, score)
 
 
