@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from statmart.llm.bpe import encode_texts
 from statmart.llm.chat_trees import format_chat_trees, read_chat_trees
 from statmart.llm.exact_dedup import find_exact_duplicates
+from statmart.llm.filter_audit import TEXT_FILTERS, audit_filters, screen_texts
 from statmart.llm.near_dedup import Similarity, find_near_duplicates
 from statmart.llm.neighbours import nearest_neighbours
 from statmart.llm.packing import pack_documents, sequence_pieces
+from statmart.llm.prefix_trie import ending_digests, prefix_trie
+from statmart.llm.quality_rules import fit_line_model, judge_quality, spliced_examples
 from statmart.llm.secret_scan import SHAPES, scan_secrets
 from statmart.llm.token_counts import count_tokens
 from statmart.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -134,5 +137,36 @@ def chat_round_trip(turns: DataFrame, tokenizer: str = BYTE_TOKENIZER) -> DataFr
     )
 
 
+def trie_nodes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Each node of the conversations' prefix trie, with a digest of the ids of those that end there."""
+    trie = prefix_trie(turns, conversations)
+    ends = F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    return trie.nodes.join(ending_digests(trie.endings), "node_id", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", ends
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, content share and verdict, by a model fitted without the held-out fifth."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = fit_line_model(spliced_examples(docs, labels.where(~_is_held_out())))
+    judged = judge_quality(docs, model).select("doc_id", "quality.*")
+    boilerplate = F.size(F.filter("is_content", lambda is_content: ~is_content)).cast("long")
+    return judged.withColumn("n_boilerplate_lines", boilerplate).drop("is_content")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source, what five text filters remove in every order, and how much of it is good or toxic."""
+    screened = screen_texts(read_table(spark, data_dir, "documents"))
+    by_id = read_table(spark, data_dir, "labels").groupBy(F.col("doc_id").alias("id"))
+    labels = by_id.agg(F.expr("bool_or(quality = 1) AS is_good"), F.expr("bool_or(toxic = 1) AS is_toxic"))
+    return audit_filters(
+        screened.join(labels, "id", "left"),
+        {name: F.col(name) for name in TEXT_FILTERS},
+        part=F.col("part"),
+        losses={"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")},
+    )
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0

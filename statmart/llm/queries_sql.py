@@ -44,3 +44,54 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
        vec_id, score
 FROM scored QUALIFY rank <= 20
 """
+
+# The counts of `quality_verdicts`; SQL can't state the labelling that follows them.
+QUALITY_COUNTS = r"""
+WITH worded AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
+           list_filter(string_split(whole, chr(10)), lambda x: regexp_matches(x, '[^\x20\x09-\x0D]')) AS lines
+    FROM documents),
+windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 6)) AS start,
+           unnest(list_transform(range(1, len(words) - 6), lambda n: words[n:n + 7])) AS run
+    FROM worded),
+repeated AS (SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
+covered AS (SELECT doc_id, count(DISTINCT start + step) AS n FROM repeated, range(8) AS t(step) GROUP BY 1)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+       n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+FROM worded LEFT JOIN covered USING (doc_id)
+"""
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+orders(filter_order) AS (
+    SELECT '' UNION ALL
+    SELECT filter_order || letter FROM orders, letters WHERE NOT contains(filter_order, letter)),
+worded AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+judged AS (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 50, 'A', ''), if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(whole, '[A-Z]')) > 5 * length(whole), 'C', ''),
+        if(regexp_matches(whole, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY whole), 'E', '')) AS fails
+    FROM worded LEFT JOIN labels USING (doc_id)),
+applied AS (
+    SELECT *, coalesce(list_min(list_filter(
+        range(1, 6), lambda n: contains(fails, filter_order[n]))), 6) AS removed_at
+    FROM judged, orders WHERE length(filter_order) = 5),
+steps AS (
+    SELECT part, filter_order, step::INT AS step, count(*) FILTER (removed_at > step) AS kept,
+           count(*) FILTER (removed_at = step) AS removed,
+           count(*) FILTER (removed_at < step AND contains(fails, filter_order[step])) AS redundant,
+           count(*) FILTER (fails = filter_order[step]) AS unique_fails,
+           count(*) FILTER (removed_at = step AND quality = 1) AS good_lost,
+           count(*) FILTER (removed_at = step AND toxic = 1) AS toxic_lost
+    FROM applied, range(1, 6) AS t(step) GROUP BY part, filter_order, step)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley FROM steps
+"""

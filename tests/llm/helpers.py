@@ -2,6 +2,7 @@
 
 import os
 import random
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -45,8 +46,8 @@ def with_clutter(rows: DataFrame, *names: str) -> DataFrame:
 def assert_matches_corpus_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as DuckDB gives for the SQL."""
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         wanted = pa.table(connection.sql(sql))
     got = actual.toArrow()
     assert (got.schema.names, got.schema.types) == (wanted.schema.names, wanted.schema.types)
