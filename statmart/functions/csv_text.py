@@ -6,20 +6,40 @@ quotes; a quote that doesn't open a cell is ordinary text.
 """
 
 # Possessive quantifiers keep matching linear, and off the call stack, on long cells.
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_WITHIN_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED = f'"{_WITHIN_QUOTES}"'
 _LINE = rf'(?:(?<![^,\n]){_QUOTED}|[^"\r\n]++|\r(?!\n)|")++'
-_CELL = rf",({_QUOTED}(?=,|\z)|[^,]*+)"
+_CELL = f',((?:"{_WITHIN_QUOTES})?+[^,]*+)'
+_BLOCK_LINES = 512
 
 
 def split_lines(text: str) -> str:
     """The header and records of a CSV text, without a leading byte-order mark or empty lines."""
-    return rf"regexp_extract_all(regexp_replace({text}, r'^\x{{FEFF}}', ''), r'{_LINE}', 0)"
+    return block_lines(_without_mark(text))
+
+
+def line_blocks(text: str) -> str:
+    """The lines of `split_lines`, as texts that each hold a bounded run of them."""
+    return rf"regexp_extract_all({_without_mark(text)}, r'(?:{_LINE}(?:\r?\n)*+){{1,{_BLOCK_LINES}}}+', 0)"
+
+
+def block_lines(block: str) -> str:
+    """The lines in one of `line_blocks`."""
+    return f"regexp_extract_all({block}, r'{_LINE}', 0)"
+
+
+def ends_within_quotes(line: str, starts_within: bool) -> str:
+    """Whether a quoted cell is still open at the end of a line, given whether one was at its start."""
+    opened = f"""'"' || {line}""" if starts_within else line
+    pattern = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"{_WITHIN_QUOTES}\z'
+    return f"""if(contains({line}, '"'), {opened} RLIKE r'{pattern}', {starts_within})"""
 
 
 def split_cells(line: str) -> str:
-    """The unquoted cells of one line."""
-    inner = """replace(substr(cell, 2, length(cell) - 2), '""', '"')"""
-    unquoted = rf"cell -> if(cell RLIKE r'^{_QUOTED}\z', {inner}, cell)"
+    """The unquoted cells of one line. Text after a closing quote is kept, and the line's end closes one."""
+    halves = rf'\A"({_WITHIN_QUOTES})"?(?s)(.*)'
+    inner, rest = (f"regexp_extract(cell, r'{halves}', {group})" for group in (1, 2))
+    unquoted = f"""cell -> if(startswith(cell, '"'), replace({inner}, '""', '"') || {rest}, cell)"""
     cells = f"transform(regexp_extract_all(',' || {line}, r'{_CELL}'), {unquoted})"
     return f"""if(contains({line}, '"'), {cells}, split({line}, ','))"""
 
@@ -34,3 +54,7 @@ def join_cells(cells: str) -> str:
 def join_lines(rows: str) -> str:
     """The CSV text of an array of rows of cells, without a final line break."""
     return rf"array_join(transform({rows}, row_cells -> {join_cells('row_cells')}), '\n')"
+
+
+def _without_mark(text: str) -> str:
+    return rf"if(startswith({text}, '\uFEFF'), substr({text}, 2), {text})"

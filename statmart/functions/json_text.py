@@ -1,50 +1,178 @@
-"""SQL for checking and splitting JSON as text, which has no size limit and keeps every value's spelling."""
+"""SQL for checking JSON and taking it apart as text, which sets no limit to size, depth or digits.
 
-from statmart.functions.json_values import kind_of, member
+A valid text is indexed by cutting it into *tokens*, each with the separators before it. A token is a small
+value, a run of an array's small elements, or a single bracket of a value that isn't small. Counting those
+brackets gives the depth between the tokens, and so the *parts* of the outermost value, however deep they are:
+an object's names and values in turn, or an array's runs of elements. Only the parts that are asked for are
+opened, so no other can affect them, and each keeps its spelling.
 
-# Values are split off if they nest no deeper than this.
-SPLIT_DEPTH = 32
+An object whose members are all small needs no counting, and is taken apart by a pattern alone.
+"""
+
+from statmart.functions.sql_text import bound
+
+# A small value has at most so many levels, and so many items on each. That sets the grain of the tokens, and
+# so the time and memory that a text takes, but never a result.
+_SMALL_DEPTH, _SMALL_ITEMS = 6, 512
 
 # Possessive quantifiers keep matching linear, and off the call stack, on long values.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_OPENING = rf'[\[{{](?:[^\[\]{{}}"]++|{_STRING}'
-_NESTED = "|".join([_OPENING] * SPLIT_DEPTH) + r")*+[\]}]" * SPLIT_DEPTH
-_PART = rf"\G\s*+[\[{{,:]?+\s*+({_STRING}|{_NESTED}|[\w.+-]++|[\]}}])"
+_STRING = r'"(?:[^"\\]+|\\.)*+"'
+_OPENING, _CLOSING = rf'[\[{{](?:[^\[\]{{}}"]+|{_STRING}', rf"){{0,{_SMALL_ITEMS}}}+[\]}}]"
+_SMALL = rf"(?:{_STRING}|[\w.+-]++|{'|'.join([_OPENING] * _SMALL_DEPTH)}{_CLOSING * _SMALL_DEPTH})"
+_RUN = rf"{_SMALL}(?:\s*+,\s*+{_SMALL}(?!\s*+:)){{0,{_SMALL_ITEMS - 1}}}+"
+_TOKEN = rf"\A[\s,:]*+[\[{{]|\G[\s,:]*+(?:{_RUN}|[\[\]{{}}])"
+_SEPARATORS = r"' \t\r\n,:'"
+
+# A member's name and value. Both are empty if the name has an escape or the value isn't small.
+_SMALL_MEMBER = rf'\G[\s{{,]*+"(?:([^"\\]*+)"[\s:]++({_SMALL}))?+'
+# An object up to the name of its first array, and a whole one whose only array is a single run.
+_NO_ARRAY = rf"[\s:]++(?!\[){_SMALL}[\s,]*+"
+_UP_TO_ARRAY = rf'\A\s*+\{{\s*+(?:{_STRING}{_NO_ARRAY})*+"([^"\\]*+)"[\s:]++\['
+_ONE_SMALL_ARRAY = rf'{_UP_TO_ARRAY}\s*+({_RUN})\s*+\][\s,]*+(?:"(?!\1")[^"\\]*+"{_NO_ARRAY})*+\}}'
 
-_STRICT_AND_UNLIMITED = f"""map(
+_STANDARD_STRING = r'"(?:[^"\\\x00-\x1F]+|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_OPTIONS = f"""map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'maxNestingDepth', '{2**31 - 1}', 'maxNumLen', '{2**31 - 1}', 'maxStringLen', '{2**31 - 1}')"""
 
 
 def is_json(text: str) -> str:
-    """Whether all of a text, however long or deep, is one standard JSON value."""
-    # Only a single whole value can stand both as a member and as an element, and let the parser go on.
+    """Whether all of a text is one standard JSON value. The parser only skips over it, and builds nothing."""
     seal = f"string(xxhash64({text}))"
-    framed = f"""'{{"a":' || {text} || ',"b":[' || {text} || '],"seal":' || {seal} || '}}'"""
-    return f"(from_json({framed}, 'seal string', {_STRICT_AND_UNLIMITED}).seal <=> {seal})"
+
+    def parses(value: str, opening: str, closing: str) -> str:
+        framed = f"""'{{"value":{opening}' || {value} || '{closing},"seal":' || {seal} || '}}'"""
+        return f"from_json({framed}, 'seal string', {_OPTIONS}).seal <=> {seal}"
+
+    def is_one_value(value: str) -> str:
+        """Only that can stand both as a member and as an element, and let the parser go on to the seal."""
+        return f"{parses(value, '', '')} AND {parses(value, '[', ']')}"
+
+    # The parser has a limit for names that no option lifts, so a refused text is tried with empty strings.
+    emptied = rf"""regexp_replace({text}, r'\G([^"]*+){_STANDARD_STRING}', '$1""')"""
+    return f"({is_one_value(text)} OR {is_one_value(emptied)})"
+
+
+def kind_of(text: str) -> str:
+    """What a valid text holds, or a token begins: object, array, string, number, boolean or null."""
+    first = f"left(ltrim({_SEPARATORS}, {text}), 1)"
+    kinds = "'number', 'object', 'array', 'string', 'boolean', 'boolean', 'null'"
+    return f"""elt(1 + instr('{{["tfn', {first}), {kinds})"""
+
+
+def array_blocks(text: str) -> str:
+    """A valid array as *blocks*: texts that each hold a bounded run of elements, or a single large one."""
+    return _blocks(_tokens(text))
+
+
+def block_elements(block: str) -> str:
+    """The texts of the elements in a block."""
+    return rf"regexp_extract_all({block}, r'\G[\s,]*+({_SMALL}|(?s:.+))')"
+
+
+def member_array(text: str, wanted: str, or_first: str) -> str:
+    """The ``name`` and the ``blocks`` of a valid object's array-valued member; null if it has no such member.
+
+    That is the one with the ``wanted`` name, or else, if ``or_first`` holds, the first in the text.
+    """
+    its_name = f"regexp_extract({text}, r'{_UP_TO_ARRAY}')"
+    only = f"if({or_first} OR {its_name} = {wanted}, struct({its_name} AS name, array(run) AS blocks), NULL)"
+
+    is_array = f"(name, n) -> {kind_of('tokens[ends[n] + 1]')} = 'array'"
+    names = f"array_intersect(array({wanted}) || if({or_first}, members.name, array()), map_keys(arrays))"
+    own = "slice(tokens, ends[arrays[name]] + 2, ends[arrays[name] + 1] - ends[arrays[name]])"
+    opened = bound(own, "own", f"if(array_size(own) = 1, {_tokens('own[0]')}, own)")
+    found = f"if(name IS NULL, NULL, struct(name, {_blocks(opened)} AS blocks))"
+    named = bound(f"get({names}, 0)", "name", found)
+    chosen = bound(f"map_filter({_PARTS_BY_NAME}, {is_array})", "arrays", named)
+
+    run = f"regexp_extract({text}, r'{_ONE_SMALL_ARRAY}', 2)"
+    return bound(run, "run", f"if(run != '', {only}, {_with_members(text, chosen)})")
+
+
+def element_count(text: str) -> str:
+    """The length of a valid array."""
+    in_block = f"array_size({block_elements('block')})"
+    return f"aggregate({array_blocks(text)}, 0, (total, block) -> total + {in_block})"
+
+
+def member_count(text: str) -> str:
+    """The number of distinct names in a valid object."""
+    return _if_all_small(text, "array_size(names)", "array_size(array_distinct(members.name))")
 
 
 def element_texts(text: str) -> str:
-    """The elements of a valid JSON array; null for any other value, and if one nests too deep."""
-    return f"if({kind_of(text)} = 'array', {_parts(text)}, NULL)"
+    """The elements of a valid text that holds an array; null for any other value."""
+    elements = f"flatten(transform({array_blocks(text)}, block -> {block_elements('block')}))"
+    return f"if({kind_of(text)} = 'array', {elements}, NULL)"
 
 
 def member_texts(text: str) -> str:
     """Like `element_texts` for an object, as a map by name. Of repeated names the last counts."""
-    name = member("try_parse_json(parts[place - 1])", dtype="string")
-    entry = f"(value, place) -> if(place % 2 = 1, struct({name} AS name, -place AS age, value), NULL)"
-    ordered = bound(_parts(text), "parts", f"sort_array(array_compact(transform(parts, {entry})))")
-    latest = "filter(entries, (entry, place) -> place = 0 OR entry.name != get(entries, place - 1).name)"
-    pairs = bound(ordered, "entries", f"transform({latest}, entry -> struct(entry.name, entry.value))")
-    return f"if({kind_of(text)} = 'object', map_from_entries({pairs}), NULL)"
+    small = f"map_from_arrays(names, regexp_extract_all({text}, r'{_SMALL_MEMBER}', 2))"
+    texts = _if_all_small(text, small, f"transform_values({_PARTS_BY_NAME}, (name, n) -> {_PART_TEXT})")
+    return f"if({kind_of(text)} = 'object', {texts}, NULL)"
+
+
+def plain(text: str) -> str:
+    """An element or member as a cell: a string's content, null for null, and all else as it is spelled."""
+    return f"""if(startswith({text}, '"'), {_unquoted(text)}, if({text} = 'null', NULL, {text}))"""
+
+
+def plain_fields(text: str) -> str:
+    """Like `member_texts`, with every value made `plain`."""
+    return f"transform_values({member_texts(text)}, (name, text) -> {plain('text')})"
+
+
+# Within `_indexed`: the text of the part with the number ``n``.
+_PART_TEXT = f"""
+    ltrim({_SEPARATORS}, array_join(transform(sequence(ends[n] + 1, ends[n + 1]), at -> tokens[at]), ''))"""
+
+# Within `_with_members`: a map from each name to the number of the last part that is given as its value.
+_PARTS_BY_NAME = bound(
+    "sort_array(members)",
+    "sorted",
+    "map_from_entries(filter(sorted, (member, at) -> NOT member.name <=> get(sorted, at + 1).name))",
+)
+
+
+def _tokens(text: str) -> str:
+    return f"regexp_extract_all({text}, r'{_TOKEN}', 0)"
+
+
+def _indexed(tokens: str, expression: str) -> str:
+    """An expression over a value's ``tokens`` and the ``ends`` of its opening bracket and of each part.
+
+    Those are the tokens after which the depth is 1. Within the outermost brackets, that holds from the n-th
+    closing bracket up to the opening one after the n-th, if that comes later.
+    """
+    places, last = "sequence(0, array_size(tokens) - 1)", "array_size(tokens) - 1"
+    opens = f"endswith(tokens[at], '[') OR endswith(tokens[at], '{{') OR at = {last}"
+    closes = f"ltrim({_SEPARATORS}, tokens[at]) IN (']', '}}')"
+    brackets = f"filter({places}, at -> at = 0 OR {closes}), filter({places}, at -> at > 0 AND ({opens}))"
+    ends = f"flatten(zip_with({brackets}, (a, b) -> if(a < b, sequence(a, b - 1), array())))"
+    return bound(tokens, "tokens", bound(ends, "ends", expression))
+
+
+def _blocks(tokens: str) -> str:
+    return _indexed(tokens, f"transform(array_repeat(0, array_size(ends) - 1), (zero, n) -> {_PART_TEXT})")
+
+
+def _with_members(text: str, expression: str) -> str:
+    """An expression as for `_indexed`, which also has an object's ``members``: each ``name`` and part."""
+    member = f"struct({_unquoted('tokens[ends[2 * n + 1]]')} AS name, 2 * n + 1 AS part)"
+    members = f"transform(array_repeat(0, shiftright(array_size(ends), 1)), (zero, n) -> {member})"
+    return _indexed(_tokens(text), bound(members, "members", expression))
 
 
-def bound(value: str, name: str, expression: str) -> str:
-    """An expression in which ``name`` stands for a value that is worked out only once."""
-    return f"transform(array({value}), {name} -> {expression})[0]"
+def _if_all_small(text: str, over_names: str, over_members: str) -> str:
+    """One expression if an object's members are all small, with plain and distinct ``names``, or another."""
+    is_simple = "array_size(array_except(names, array(''))) = array_size(names)"
+    either = f"if({is_simple}, {over_names}, {_with_members(text, over_members)})"
+    return bound(f"regexp_extract_all({text}, r'{_SMALL_MEMBER}')", "names", either)
 
 
-def _parts(text: str) -> str:
-    """The elements of an array, or the names and values of an object, if matching got to its end."""
-    whole = "if(try_element_at(found, -1) IN (']', '}'), slice(found, 1, array_size(found) - 1), NULL)"
-    return bound(f"regexp_extract_all({text}, r'{_PART}')", "found", whole)
+def _unquoted(token: str) -> str:
+    decoded = f"from_json('[' || ltrim({_SEPARATORS}, {token}) || ']', 'array<string>', {_OPTIONS})[0]"
+    between_quotes = f"""substring_index(substring_index({token}, '"', 2), '"', -1)"""
+    return rf"if(contains({token}, '\\'), {decoded}, {between_quotes})"

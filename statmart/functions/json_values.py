@@ -1,7 +1,4 @@
-"""SQL for looking into JSON values of unknown shape, which are held as variants.
-
-The ``first_*`` functions and `difference` read ``record``, a JSON object's fields as a map of texts.
-"""
+"""SQL for reading typed values from ``record``, a JSON object's fields as a map of plain texts."""
 
 from statmart.functions.cells import WHITE_SPACE, decimal_sql, double_sql
 from statmart.functions.sql_text import listed, quoted
@@ -10,26 +7,6 @@ from statmart.functions.sql_text import listed, quoted
 _EXACT = "decimal(37, 18)"
 
 
-def kind_of(json_text: str) -> str:
-    """What a valid JSON text holds: object, array, string, number, boolean or null."""
-    return rf"""
-        CASE left(ltrim(' \t\r\n', {json_text}), 1)
-            WHEN '{{' THEN 'object' WHEN '[' THEN 'array' WHEN '"' THEN 'string'
-            WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null'
-            ELSE 'number'
-        END"""
-
-
-def member(value: str, path: str = "$", dtype: str = "variant") -> str:
-    """What lies at a JSON path, as the given type. Any part of it that doesn't fit the type is null."""
-    return f"try_variant_get({value}, {quoted(path)}, '{dtype}')"
-
-
-def elements(value: str, path: str = "$") -> str:
-    """The elements of the array at ``path``; null if there is no array."""
-    return member(value, path, "array<variant>")
-
-
 def first_text(*names: str) -> str:
     """The first of the named fields that is present and not empty, else ''."""
     return _first([f"nullif({_field(name)}, '')" for name in names], "''")

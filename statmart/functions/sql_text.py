@@ -1,4 +1,4 @@
-"""Putting Python values into SQL expressions."""
+"""Putting Python values into SQL expressions, and building blocks that SQL lacks."""
 
 from collections.abc import Iterable
 
@@ -11,3 +11,21 @@ def quoted(text: str) -> str:
 def listed(expressions: Iterable[object]) -> str:
     """SQL expressions as an argument list."""
     return ", ".join(map(str, expressions))
+
+
+def text_array(texts: Iterable[str]) -> str:
+    """Texts as a SQL array."""
+    return f"array({listed(map(quoted, texts))})"
+
+
+def bound(value: str, name: str, expression: str) -> str:
+    """An expression in which ``name`` stands for a value that is worked out only once."""
+    # Unlike a transform of one element, an aggregate over none doesn't copy its result.
+    return f"aggregate(array(), {value}, ({name}, nothing) -> {name}, {name} -> {expression})"
+
+
+def running_sums(numbers: str) -> str:
+    """The sum of an array's integers up to each one. Every pass doubles how far back the sums reach."""
+    passes = "sequence(0, int(log2(array_size(numbers) + 1)))"
+    widened = "transform(sums, (own, at) -> own + ifnull(get(sums, at - shiftleft(1, pass)), 0))"
+    return bound(numbers, "numbers", f"aggregate({passes}, numbers, (sums, pass) -> {widened})")

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from statmart.functions.cells import WHITE_SPACE
 from statmart.functions.csv_text import split_cells, split_lines
-from statmart.functions.sql_text import listed, quoted
+from statmart.functions.sql_text import text_array
 from statmart.operators.shaping import numbered_elements, with_parsed
 
+# A record's ``cells`` in the order of the columns of `with_places`.
+PLACED_CELLS = "transform(places, at -> get(cells, at))"
+
 
 def parse_csv(rows: DataFrame, body: str = "body") -> DataFrame:
     """Add ``header``, the body's header cells, and ``lines``, its records still unsplit."""
@@ -18,17 +21,20 @@ def parse_csv(rows: DataFrame, body: str = "body") -> DataFrame:
     return with_parsed(split, header=F.expr(header), lines=F.expr(records))
 
 
-def with_cells_under(parsed: DataFrame, columns: str) -> DataFrame:
-    """Add ``columns``, from an array expression, and ``rows``: each record's cells in that order.
+def with_places(headed: DataFrame, columns: str) -> DataFrame:
+    """Add ``columns``, from an array expression, and their ``places`` in the ``header``, for `PLACED_CELLS`.
 
     A cell comes from the last header of exactly that name, and is null if there is none.
     """
     place = "int(array_size(header) - nullif(array_position(reverse(header), name), 0))"
-    named = parsed.selectExpr("*", f"{columns} AS columns")
-    placed = with_parsed(named, _places=F.expr(f"transform(columns, name -> {place})"))
-    records = f"transform(lines, line -> {split_cells('line')})"
-    rows = f"transform({records}, cells -> transform(_places, place -> get(cells, place)))"
-    return placed.selectExpr("* EXCEPT (_places)", f"{rows} AS rows")
+    named = headed.selectExpr("*", f"{columns} AS columns")
+    return with_parsed(named, places=F.expr(f"transform(columns, name -> {place})"))
+
+
+def with_cells_under(parsed: DataFrame, columns: str) -> DataFrame:
+    """Add ``columns``, as `with_places` does, and ``rows``: each record's cells in that order."""
+    rows = f"transform(transform(lines, line -> {split_cells('line')}), cells -> {PLACED_CELLS})"
+    return with_places(parsed, columns).selectExpr("* EXCEPT (places)", f"{rows} AS rows")
 
 
 def csv_records(parsed: DataFrame, keys: Sequence[str] = ("payload_id",)) -> DataFrame:
@@ -59,7 +65,7 @@ def check_headers(parsed: DataFrame, required: Sequence[str]) -> DataFrame:
         END"""
     return (
         with_parsed(parsed, header=F.expr(normalized))
-        .selectExpr("*", f"get(array_except({_texts(required)}, header), 0) AS _missing")
+        .selectExpr("*", f"get(array_except({text_array(required)}, header), 0) AS _missing")
         .selectExpr("*", f"{status} AS status")
         .selectExpr("* EXCEPT (_missing)", "if(status = 'missing_column', _missing, NULL) AS missing_column")
     )
@@ -67,11 +73,7 @@ def check_headers(parsed: DataFrame, required: Sequence[str]) -> DataFrame:
 
 def bound_records(checked: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """The records of the files that passed `check_headers`: the keys, ``record_no`` and the named columns."""
-    tables = with_cells_under(checked.where("status = 'ok'"), _texts(columns))
+    tables = with_cells_under(checked.where("status = 'ok'"), text_array(columns))
     records = numbered_elements(tables.select(*keys, "rows"), "rows", "record_no", "cells")
     cells = (f"cells[{place}] AS `{name}`" for place, name in enumerate(columns))
     return records.selectExpr(*keys, "record_no", *cells)
-
-
-def _texts(names: Sequence[str]) -> str:
-    return f"array({listed(map(quoted, names))})"

@@ -1,107 +1,89 @@
-"""Fetched JSON bodies: strict parsing, and finding the records in a document of unknown shape."""
+"""Fetched JSON bodies: strict checking, and finding the records in a document of unknown shape.
+
+A body is cut into *blocks* of whole records in the task that reads it. From there on each block, and then
+each record, is a row of its own. So a large body isn't copied through a plan, and many tasks share its work.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmart.functions.json_text import bound, element_texts, is_json, member_texts
-from statmart.functions.json_values import elements, kind_of, member
-from statmart.operators.shaping import numbered_elements, with_parsed
-from statmart.session import set_default
+from statmart.functions.json_text import (
+    array_blocks,
+    block_elements,
+    element_count,
+    is_json,
+    kind_of,
+    member_array,
+    member_count,
+)
+from statmart.functions.sql_text import bound, listed, running_sums
+from statmart.operators.shaping import numbered_elements
 
-# A condition on the rows of `parse_documents`: valid JSON of which a single element is beyond the parser.
-IS_UNREADABLE = "is_json AND document IS NULL AND items IS NULL AND arrays IS NULL"
+# The records in a row of `record_blocks`.
+BLOCK_RECORDS = f"if(is_whole, array(block), {block_elements('block')})"
 
 
-def parse_documents(rows: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``is_json``, whether all of the body is one standard JSON value, and its contents as variants.
+def check_documents(rows: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``is_json``: whether all of the body is one standard JSON value, of whatever size and depth."""
+    return rows.selectExpr("*", f"{is_json(body)} AS is_json")
 
-    ``items`` are the elements of a top-level array, and ``arrays`` maps an object's array-valued properties
-    to their elements. ``document`` is the whole value. It is null for a body that is too large for one
-    variant, whose arrays are cut into their elements as text instead.
 
-    Of repeated keys the last counts. Spark offers that only as a session setting, which is switched on
-    here unless the session has chosen for itself.
-    """
-    set_default(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark stops reading after the first value and would accept trailing text. So the body is parsed as
-    # the first element of an array, and must be followed directly by its own hash.
-    seal = f"string(xxhash64({body}))"
-    sealed = rows.selectExpr("*", f"try_parse_json('[' || {body} || ',' || {seal} || ']') AS _sealed")
-    document = f"if({member('_sealed', '$[1]', 'string')} = {seal}, {member('_sealed', '$[0]')}, NULL)"
-    parsed = sealed.selectExpr("* EXCEPT (_sealed)", f"{document} AS document")
-    checked = with_parsed(
-        parsed, document=F.col("document"), is_json=F.expr(f"document IS NOT NULL OR {is_json(body)}")
-    )
-
-    properties = member("document", dtype="map<string, array<variant>>")
-    listed_in_document = f"map_filter({properties}, (key, list) -> list IS NOT NULL)"
-    listed = f"map_filter({member_texts(body)}, (key, text) -> startswith(text, '['))"
-    split = f"transform_values({listed}, (key, text) -> {_parsed_elements('text')})"
-    all_split = bound(split, "lists", "if(exists(map_values(lists), list -> list IS NULL), NULL, lists)")
-    return checked.selectExpr(
-        "*",
-        f"{_whole_or_split(elements('document'), _parsed_elements(body))} AS items",
-        f"{_whole_or_split(listed_in_document, all_split)} AS arrays",
-    )
-
-
-def require_readable(documents: DataFrame, key: str) -> DataFrame:
-    """Make the use of an unreadable body's ``arrays`` fail the job, instead of passing for a lack of them."""
-    message = f"'The body with {key} ' || {key} || ' is valid JSON, but an element is too large or too deep'"
-    return documents.withColumn("arrays", F.expr(f"if({IS_UNREADABLE}, raise_error({message}), arrays)"))
-
-
-def describe_documents(documents: DataFrame) -> DataFrame:
-    """Add each parsed body's ``kind`` and ``member_count``, and its ``raw_text`` if it is invalid."""
-
-    def count(array: str, members: str) -> str:
-        return f"ifnull(array_size({array}), array_size(map_keys({members})))"
-
-    of_document = count(elements("document"), member("document", dtype="map<string, variant>"))
-    return documents.selectExpr(
-        "*",
-        f"if(is_json, {kind_of('body')}, 'invalid') AS kind",
-        f"{_whole_or_split(of_document, count(element_texts('body'), member_texts('body')))} AS member_count",
-        "if(is_json, NULL, body) AS raw_text",
-    )
-
-
-def find_records(documents: DataFrame, keep_whole: str = "false") -> DataFrame:
-    """Add the default reading of each parsed body: its ``records``, and the ``property`` that held them.
-
-    An array gives its elements, and an object those of its first array-valued property. Anything else,
-    and a body for which ``keep_whole`` holds, ``is_whole``: its single record is its ``document``.
-    """
-    # A variant sorts its keys, so a choice between several arrays needs their order in the text.
-    in_text_order = "array_intersect(json_object_keys(body), map_keys(arrays))"
-    first_name = f"get(if(cardinality(arrays) > 1, {in_text_order}, map_keys(arrays)), 0)"
-    return (
-        documents.selectExpr("*", f"if({keep_whole}, NULL, {first_name}) AS property")
-        .selectExpr("*", f"if({keep_whole}, true, property IS NULL AND items IS NULL) AS is_whole")
-        .selectExpr("*", "if(is_whole, array(document), ifnull(items, arrays[property])) AS records")
-    )
+def describe_documents(checked: DataFrame) -> DataFrame:
+    """Add each checked body's ``kind`` and ``member_count``, and its ``raw_text`` if it is invalid."""
+    counts = f"WHEN 'array' THEN {element_count('body')} WHEN 'object' THEN {member_count('body')}"
+    kinds = checked.selectExpr("*", f"if(is_json, {kind_of('body')}, 'invalid') AS kind")
+    count = f"CASE kind {counts} END AS member_count"
+    return kinds.selectExpr("*", count, "if(is_json, NULL, body) AS raw_text")
 
 
-def record_rows(found: DataFrame) -> DataFrame:
-    """One row per record of `find_records`, with its ``kind`` and its JSON text as the body spells it.
+def find_records(checked: DataFrame, envelope: str = "NULL", unwrap: str = "true") -> DataFrame:
+    """Add ``found``: the ``blocks`` of each checked body's records, and the ``property`` that held them.
 
-    A body that is ``invalid`` or ``unreadable`` has that as its kind, and is its own single record.
+    They are the elements of the top-level array that the expression ``envelope`` names. Failing that, and if
+    ``unwrap`` holds, an array gives its elements, and an object those of its first array-valued property.
+    Any other body, an invalid one included, ``is_whole``: it is its own single record.
     """
-    array = f"if(property IS NULL, body, {member_texts('body')}[property])"
-    spelled = bound(array, "text", element_texts("text"))
-    texts = f"if(is_whole, array(body), ifnull({spelled}, transform(records, record -> to_json(record))))"
-    fault = f"CASE WHEN NOT is_json THEN 'invalid' WHEN {IS_UNREADABLE} THEN 'unreadable' END"
-    records = found.selectExpr("payload_id", "property", f"{fault} AS fault", f"{texts} AS texts")
-    return numbered_elements(records, "texts", "record_no", "record").selectExpr(
-        "payload_id", "record_no", "property", f"ifnull(fault, {kind_of('record')}) AS kind", "record"
-    )
+    chosen = f"""
+        CASE WHEN NOT is_json OR NOT ({unwrap}) AND {envelope} IS NULL THEN NULL
+             WHEN {kind_of("body")} = 'object' THEN {member_array("body", envelope, unwrap)}
+             WHEN {kind_of("body")} = 'array' AND {unwrap}
+             THEN struct(string(NULL) AS name, {array_blocks("body")} AS blocks)
+        END"""
+    blocks = "ifnull(chosen.blocks, array(body)) AS blocks"
+    found = f"struct(chosen.name AS property, chosen IS NULL AS is_whole, {blocks})"
+    return checked.withColumn("found", F.expr(bound(chosen, "chosen", found)))
+
+
+def record_blocks(found: DataFrame, split: Callable[[str], str] = block_elements, **shared: str) -> DataFrame:
+    """Replace each body of `find_records` by one row per ``block``, with the number of its ``first_record``.
+
+    ``split`` gives SQL for a block's records. Every block also gets ``property``, ``is_whole`` and the
+    ``shared`` expressions, which are worked out once for the body. A body without records keeps one row, in
+    which all of these are null.
+    """
+    sizes = f"transform(found.blocks, (block, n) -> if(n = 0, 1, array_size({split('found.blocks[n - 1]')})))"
+    shared = {"property": "found.property", "is_whole": "found.is_whole", **shared}
+    repeated = {name: f"array_repeat({value}, array_size(found.blocks))" for name, value in shared.items()}
+    columns = {"first_record": running_sums(sizes), "block": "found.blocks", **repeated}
+    rows = f"inline_outer(arrays_zip({listed(columns.values())})) AS ({listed(columns)})"
+    return found.selectExpr("* EXCEPT (body, found)", rows)
+
+
+def distinct_blocks(blocks: DataFrame) -> DataFrame:
+    """The blocks of one copy of each ``payload_id``. The shuffle also deals a large body over the tasks."""
+    return blocks.dropDuplicates(["payload_id", "first_record"])
 
 
-def _whole_or_split(from_document: str, from_text: str) -> str:
-    return f"CASE WHEN document IS NOT NULL THEN {from_document} WHEN is_json THEN {from_text} END"
+def block_records(blocks: DataFrame) -> DataFrame:
+    """One row per record of `record_blocks`: its ``record_no``, and as ``element`` its text in the body."""
+    listed_records = blocks.selectExpr("* EXCEPT (block)", f"{BLOCK_RECORDS} AS records")
+    records = numbered_elements(listed_records, "records", "record_no", "element")
+    return records.withColumn("record_no", F.expr("first_record + record_no - 1")).drop("first_record")
 
 
-def _parsed_elements(text: str) -> str:
-    """The elements of an array, each parsed on its own; null unless all of them can be."""
-    parsed = f"transform({element_texts(text)}, element -> try_parse_json(element))"
-    return bound(parsed, "parsed", "if(exists(parsed, element -> element IS NULL), NULL, parsed)")
+def record_rows(blocks: DataFrame) -> DataFrame:
+    """The records of payloads' blocks, each with its ``kind``. An invalid body has the kind ``invalid``."""
+    kind = f"if(is_json, {kind_of('element')}, 'invalid') AS kind"
+    return block_records(blocks).selectExpr("payload_id", "record_no", "property", kind, "element AS record")

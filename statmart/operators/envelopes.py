@@ -10,53 +10,42 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame
 
 from statmart.functions.cells import double_sql
-from statmart.functions.json_values import (
-    difference,
-    elements,
-    first_double,
-    first_integer,
-    first_text,
-    member,
-)
-from statmart.functions.sql_text import listed, quoted
-from statmart.operators.documents import find_records, require_readable
-from statmart.operators.shaping import numbered_elements
+from statmart.functions.json_text import element_texts, member_texts, plain_fields
+from statmart.functions.json_values import difference, first_double, first_integer, first_text
+from statmart.functions.sql_text import bound, listed, quoted
+from statmart.operators.documents import block_records, find_records, record_blocks
+from statmart.operators.shaping import matching, numbered_elements
 
 
 @dataclass(frozen=True)
 class Transform:
-    """Where a source's records lie, and how each column is read from one of them.
+    """Under which top-level ``key`` a source lists its elements, and how each column is read from them.
 
-    ``records`` is an expression that gives an array, over the columns of `parse_documents`. It is null for
-    a document that isn't in the source's envelope, which then gets the default unwrapping. ``columns``
-    are expressions over ``record``, an element of that array. ``countable`` may give an array of the
-    same length that is cheaper to build.
+    An element is known as its JSON text ``element``, its number ``record_no``, and ``fields``, a map of its
+    members as plain texts. ``records`` is an expression for the array of records that it gives, by default
+    just its fields, and ``count`` one over ``element`` alone for that array's length. ``columns`` are
+    expressions over all of these and one ``record``. A body without the array gets the default unwrapping.
     """
 
-    records: str
+    key: str
     columns: Mapping[str, str]
-    countable: str | None = None
-
-    def count(self) -> str:
-        """SQL for the number of the document's records."""
-        return f"array_size({self.countable or self.records})"
-
-    def as_structs(self) -> str:
-        """SQL for the document's records as typed structs."""
-        fields = listed(f"{quoted(name)}, {sql}" for name, sql in self.columns.items())
-        return f"transform({self.records}, record -> named_struct({fields}))"
+    records: str = "array(fields)"
+    count: str = "1"
 
     def as_cells(self) -> str:
-        """SQL for the document's records as maps from column name to text."""
+        """SQL for an element's records as maps from column name to text."""
         entries = listed(f"{quoted(name)}, string({sql})" for name, sql in self.columns.items())
         return f"transform({self.records}, record -> map({entries}))"
 
+    def as_json(self) -> str:
+        """SQL for an element's records as JSON objects."""
+        typed = f"named_struct({listed(f'{quoted(name)}, {sql}' for name, sql in self.columns.items())})"
+        return f"transform({self.records}, record -> to_json({typed}, map('ignoreNullFields', 'false')))"
+
 
 def envelope(key: str, /, **columns: str) -> Transform:
     """The transform of a source that lists flat objects under a top-level key; ``record`` is a map."""
-    found = f"arrays[{quoted(key)}]"
-    records = f"transform({found}, element -> {member('element', dtype='map<string, string>')})"
-    return Transform(records, columns, countable=found)
+    return Transform(key, columns)
 
 
 _YEAR = first_integer("year", dtype="int", default="NULL")
@@ -91,19 +80,21 @@ FLOWS = envelope(
 
 RADAR = envelope("indicators", category=first_text("name", "category"), value=first_double("value"))
 
+_CHILDREN = bound(f"{member_texts('element')}['subcategories']", "children", element_texts("children"))
+
 # One record per subcategory; a category without a list of them stands for itself as child 0.
 CATEGORIES = Transform(
-    records=f"""
-        flatten(transform(arrays['categories'], (category, i) -> ifnull(
-            transform({elements("category", "$.subcategories")}, (child, j) ->
-                struct(i + 1 AS category_no, j + 1 AS child_no, category, child AS node)),
-            array(struct(i + 1 AS category_no, 0 AS child_no, category, category AS node)))))""",
+    key="categories",
+    records=f"""ifnull(
+        transform({_CHILDREN}, (child, n) -> struct(n + 1 AS child_no, {plain_fields("child")} AS node)),
+        array(struct(0 AS child_no, fields AS node)))""",
+    count=f"ifnull(array_size({_CHILDREN}), 1)",
     columns={
-        "category_no": "record.category_no",
+        "category_no": "record_no",
         "child_no": "record.child_no",
-        "category": member("record.category", "$.name", "string"),
-        "subcategory": f"if(record.child_no = 0, '', {member('record.node', '$.name', 'string')})",
-        "value": double_sql(member("record.node", "$.value", "string")),
+        "category": "fields['name']",
+        "subcategory": "if(record.child_no = 0, '', record.node['name'])",
+        "value": double_sql("record.node['value']"),
     },
 )
 
@@ -120,14 +111,16 @@ TRANSFORMS: Mapping[str, Transform] = MappingProxyType(
 )
 
 
-def reshape(documents: DataFrame, transform: Transform) -> DataFrame:
-    """Add ``reshaped``, the transform's records, or where it doesn't apply the default ``records``."""
-    readable = require_readable(documents, "payload_id")
-    reshaped = readable.selectExpr("*", f"{transform.as_structs()} AS reshaped")
-    return find_records(reshaped, keep_whole="reshaped IS NOT NULL")
+def envelope_blocks(checked: DataFrame, transform: Transform) -> DataFrame:
+    """The `record_blocks` of each checked body's envelope, or where it has none of the default unwrapping."""
+    return record_blocks(find_records(checked, quoted(transform.key)))
 
 
-def reshaped_rows(reshaped: DataFrame) -> DataFrame:
-    """One row per record that `reshape` found in an envelope, numbered within its payload."""
-    records = numbered_elements(reshaped.select("payload_id", "reshaped"), "reshaped", "record_no", "record")
-    return records.select("payload_id", "record_no", "record.*")
+def reshape(blocks: DataFrame, transform: Transform) -> DataFrame:
+    """One row per record in the `envelope_blocks` that lay in the envelope, with its element's number."""
+    elements = block_records(matching(blocks, property=transform.key))
+    read = elements.selectExpr("*", f"{plain_fields('element')} AS fields")
+    with_records = read.selectExpr("*", f"{transform.records} AS records")
+    records = numbered_elements(with_records, "records", "part_no", "record")
+    columns = (f"{sql} AS `{name}`" for name, sql in transform.columns.items())
+    return records.selectExpr("payload_id", "record_no", *columns)

@@ -6,26 +6,32 @@ from pyspark.sql import functions as F
 from statmart.domain import DASHBOARD_YEARS, YearSpan
 from statmart.functions.arithmetic import threshold_class
 from statmart.functions.cells import leading_number, leading_year, whole_number
-from statmart.functions.json_values import member
+from statmart.functions.json_text import member_texts, plain
 from statmart.functions.labels import grouped, money_text
-from statmart.operators.documents import parse_documents, require_readable
+from statmart.operators.documents import block_records, check_documents, find_records, record_blocks
 from statmart.operators.gdp import first_gdp_rows, with_gdp_name
 from statmart.operators.joins import join_lookup
-from statmart.operators.shaping import numbered_elements, pick
+from statmart.operators.shaping import pick
 
 NO_DATA = "No data"
 
 
 def geojson_features(documents: DataFrame) -> DataFrame:
-    """One row per feature of every valid document, with the coordinates passed through as JSON text."""
-    parsed = require_readable(parse_documents(documents), "document_id")
-    lists = parsed.selectExpr("document_id", "arrays['features'] AS features")
-    return numbered_elements(lists, "features", "feature_no", "feature").selectExpr(
+    """One row per feature of every valid document, with the coordinates passed through as it spells them.
+
+    Only the members on the way to these columns are opened, so nothing else in a document can affect them.
+    """
+    found = find_records(check_documents(documents), envelope="'features'", unwrap="false")
+    features = block_records(record_blocks(found).where("NOT is_whole")).selectExpr(
+        "document_id", "record_no AS feature_no", f"{member_texts('element')} AS feature"
+    )
+    opened = (f"{member_texts(f'feature.{name}')} AS {name}" for name in ("properties", "geometry"))
+    return features.selectExpr("document_id", "feature_no", *opened).selectExpr(
         "document_id",
         "feature_no",
-        f"{member('feature', '$.properties.name', 'string')} AS name",
-        f"{member('feature', '$.geometry.type', 'string')} AS geometry_type",
-        f"nullif(to_json({member('feature', '$.geometry.coordinates')}), 'null') AS coordinates",
+        f"{plain('properties.name')} AS name",
+        f"{plain('geometry.type')} AS geometry_type",
+        "nullif(geometry.coordinates, 'null') AS coordinates",
     )
 
 

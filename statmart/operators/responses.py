@@ -2,20 +2,26 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmart.functions.cells import is_blank
-from statmart.functions.csv_text import join_lines
-from statmart.functions.json_values import member
-from statmart.functions.sql_text import quoted
-from statmart.operators.csv_payloads import parse_csv, with_cells_under
-from statmart.operators.documents import IS_UNREADABLE, find_records, parse_documents
+from statmart.functions.csv_text import block_lines, join_cells, line_blocks, split_cells
+from statmart.functions.json_text import block_elements, member_texts, plain, plain_fields
+from statmart.functions.sql_text import bound, quoted, text_array
+from statmart.operators.csv_payloads import PLACED_CELLS, parse_csv, with_cells_under, with_places
+from statmart.operators.documents import BLOCK_RECORDS, check_documents, find_records, record_blocks
 from statmart.operators.envelopes import TRANSFORMS, Transform
 from statmart.operators.joins import join_lookup
 from statmart.operators.shaping import matching
 
 OK = "ok"
+# What every row that comes from a response says about it.
+RESPONSE = ("payload_id", "run_id", "source", "fetched_at", "output_file", "output_format", "refusal")
+
+_IS_CSV = "input_format = 'csv'"
+# The header line of a CSV body counts as its first record.
+_RECORDS = f"if({_IS_CSV}, {block_lines('block')}, {BLOCK_RECORDS})"
 
 
 def distinct_payloads(rows: DataFrame) -> DataFrame:
@@ -40,12 +46,6 @@ def with_settings(payloads: DataFrame, sources: DataFrame) -> DataFrame:
     return joined.selectExpr("*", f"{refusal} AS refusal")
 
 
-def without_refused_bodies(payloads: DataFrame, sources: DataFrame) -> DataFrame:
-    """Empty the bodies that won't be read, so that a shuffle needn't carry them. Refusals stay the same."""
-    body = F.expr("if(refusal IS NULL, body, left(body, 0))")
-    return with_settings(payloads, sources).withColumn("body", body).select(*payloads.columns)
-
-
 def fetched_as(payloads: DataFrame, sources: DataFrame, input_format: str) -> DataFrame:
     """The non-null bodies of the sources that send the given format, with their ``output_format``."""
     senders = matching(sources, input_format=input_format).select("source", "output_format")
@@ -63,53 +63,98 @@ def csv_outputs(payloads: DataFrame, sources: DataFrame) -> DataFrame:
     return tables.select("source", "payload_id", "columns", "rows")
 
 
-def assess_responses(
+def response_blocks(
     payloads: DataFrame, sources: DataFrame, transforms: Mapping[str, Transform] = TRANSFORMS
 ) -> DataFrame:
-    """Parse each accepted response, and add its ``status`` and, if that is ok, its ``record_count``.
+    """Cut the accepted responses, CSV and JSON alike, into `record_blocks`. Any other keeps an empty row.
 
-    All of this happens within the response's own row, so one bad body can't affect another. Valid JSON
-    with a record that is beyond the parser has the status ``unreadable``.
+    A block has its source's settings, tells whether it lay ``in_envelope``, and knows the body's own columns
+    as ``header``: those of its header line, of the transform, or of its first record in order of name.
     """
     settled = with_settings(payloads, sources)
-    parsed = parse_csv(settled, "if(refusal IS NULL AND input_format = 'csv', body, NULL)")
-    parsed = parse_documents(parsed, "if(refusal IS NULL AND input_format != 'csv', body, NULL)")
-    found = find_records(
-        parsed.selectExpr("*", f"{_by_source(transforms, Transform.count)} AS in_envelope"),
-        keep_whole="in_envelope IS NOT NULL OR output_format = 'json'",
-    )
-    count = "if(output_format = 'json', 1L, coalesce(array_size(lines), in_envelope, array_size(records)))"
-    is_one_large_row = "document IS NULL AND is_json AND is_whole AND in_envelope IS NULL"
-    status = f"""
-        CASE WHEN refusal IS NOT NULL THEN refusal
-             WHEN {IS_UNREADABLE} OR {is_one_large_row} AND output_format = 'csv' THEN 'unreadable'
-             WHEN {count} = 0 THEN 'no_records'
-             ELSE '{OK}'
+    checked = check_documents(settled, f"if(refusal IS NULL AND NOT {_IS_CSV}, body, NULL)")
+    envelope = f"string({_by_source(transforms, lambda transform: quoted(transform.key))})"
+    of_csv = f"struct(string(NULL) AS property, false AS is_whole, {line_blocks('body')} AS blocks)"
+    of_either = F.expr(f"CASE WHEN refusal IS NOT NULL THEN NULL WHEN {_IS_CSV} THEN {of_csv} ELSE found END")
+    found = find_records(checked, envelope, unwrap="output_format = 'csv'").withColumn("found", of_either)
+
+    def split(block: str) -> str:
+        return f"if({_IS_CSV}, {block_lines(block)}, {block_elements(block)})"
+
+    first_block = "get(found.blocks, 0)"
+    header = f"""
+        CASE WHEN {_IS_CSV} THEN {split_cells("element")}
+             WHEN output_format != 'csv' THEN NULL
+             WHEN found.property = {envelope}
+             THEN {_by_source(transforms, lambda transform: text_array(transform.columns))}
+             ELSE ifnull(if(is_json, sort_array(map_keys({member_texts("element")})), NULL), array('value'))
+        END"""
+    first_record = f"if(found.is_whole, {first_block}, get({split(first_block)}, 0))"
+    blocks = record_blocks(found, split, header=bound(first_record, "element", header))
+    return blocks.selectExpr("*", f"(property = {envelope}) IS TRUE AS in_envelope")
+
+
+def assess_responses(
+    payloads: DataFrame, sources: DataFrame, transforms: Mapping[str, Transform] = TRANSFORMS
+) -> DataFrame:
+    """The `statuses` that the responses would get, without building any output or shuffling any body."""
+
+    def counted(transform: Transform) -> str:
+        return f"aggregate(records, 0, (total, element) -> total + {transform.count})"
+
+    count = f"""
+        CASE WHEN {_IS_CSV} THEN array_size(records) - int(first_record = 1)
+             WHEN in_envelope THEN {_by_source(transforms, counted)}
+             ELSE array_size(records)
         END"""
-    assessed = found.selectExpr("*", f"{status} AS status")
-    return assessed.selectExpr("*", f"if(status = '{OK}', {count}, NULL) AS record_count")
+    blocks = response_blocks(payloads, sources, transforms).selectExpr("*", f"{_RECORDS} AS records")
+    return statuses(blocks.selectExpr(*RESPONSE, "first_record", f"{count} AS records").distinct(), "records")
 
 
-def with_content(assessed: DataFrame, transforms: Mapping[str, Transform] = TRANSFORMS) -> DataFrame:
-    """Add the ``content`` to save for each of `assess_responses` that is ok, as CSV or JSON text.
+def output_lines(blocks: DataFrame, transforms: Mapping[str, Transform] = TRANSFORMS) -> DataFrame:
+    """One row per ``line`` to save, as CSV or JSON, in the order of ``record_no`` and ``part_no``.
 
-    CSV has the source's headers. Without those it has the body's own columns: those of its header line,
-    of the transform, or of its first record in order of name. A record that is no object goes under
-    ``value``.
+    CSV has the source's headers, or else the body's own, as its ``header`` line. A record that is no object
+    goes under ``value``. JSON has a line for each record of a CSV body or an envelope, and any other body as
+    it came. A response or a record that gives no line keeps a row in which it is null.
     """
-    content = f"""
-        CASE WHEN status != '{OK}' THEN NULL
-             WHEN output_format = 'csv' THEN {join_lines("array(columns) || rows")}
-             WHEN input_format = 'csv' THEN to_json(transform(rows, cells -> map_from_arrays(columns, cells)))
-             WHEN in_envelope IS NOT NULL THEN {_by_source(transforms, _as_json)}
-             ELSE body
+    columns = "ifnull(if(output_format = 'csv', headers, NULL), array_distinct(header))"
+    placed = with_places(blocks, columns).withColumn(
+        "header", F.expr(f"if(output_format = 'csv', {join_cells('columns')}, NULL)")
+    )
+    records = placed.selectExpr("* EXCEPT (block)", f"posexplode_outer({_RECORDS}) AS (place, element)")
+    is_read = "is_json AND (in_envelope OR output_format = 'csv')"
+    read = records.selectExpr(
+        "*",
+        "ifnull(first_record + place, 1) AS record_no",
+        f"if({is_read}, {plain_fields('element')}, NULL) AS fields",
+        f"if({_IS_CSV}, {bound(split_cells('element'), 'cells', PLACED_CELLS)}, NULL) AS cells",
+    )
+    unwrapped = f"array(ifnull(fields, map('value', if(is_json, {plain('element')}, element))))"
+    objects = f"if(in_envelope, {_by_source(transforms, Transform.as_cells)}, {unwrapped})"
+    lines = f"""
+        CASE WHEN element IS NULL OR {_IS_CSV} AND record_no = 1 THEN NULL
+             WHEN {_IS_CSV} AND output_format = 'csv' THEN array({join_cells("cells")})
+             WHEN {_IS_CSV} THEN array(to_json(map_from_arrays(columns, cells)))
+             WHEN output_format = 'csv'
+             THEN transform({objects}, object -> {join_cells("transform(columns, name -> object[name])")})
+             WHEN in_envelope THEN {_by_source(transforms, Transform.as_json)}
+             ELSE array(element)
         END"""
-    return _with_table(assessed, transforms).selectExpr(*assessed.columns, f"{content} AS content")
+    return read.selectExpr(*RESPONSE, "header", "record_no", f"posexplode_outer({lines}) AS (part_no, line)")
 
 
-def run_summary(statuses: DataFrame) -> DataFrame:
+def statuses(rows: DataFrame, records: str, *measures: Column) -> DataFrame:
+    """Each response's ``status`` and, if that is ok, its ``record_count``, from an amount in its rows."""
+    counted = rows.groupBy(*RESPONSE).agg(F.expr(f"ifnull(sum({records}), 0) AS records"), *measures)
+    count = "if(output_format = 'json', 1L, records)"
+    judged = counted.selectExpr("*", f"ifnull(refusal, if({count} = 0, 'no_records', '{OK}')) AS status")
+    return judged.selectExpr("*", f"if(status = '{OK}', {count}, NULL) AS record_count")
+
+
+def run_summary(assessed: DataFrame) -> DataFrame:
     """Per run: when it started, and how many of its responses succeeded and failed."""
-    return statuses.groupBy("run_id").agg(
+    return assessed.groupBy("run_id").agg(
         F.expr("min(fetched_at) AS started_at"),
         F.expr(f"count_if(status = '{OK}') AS succeeded"),
         F.expr(f"count_if(status != '{OK}') AS failed"),
@@ -117,31 +162,7 @@ def run_summary(statuses: DataFrame) -> DataFrame:
     )
 
 
-def _with_table(assessed: DataFrame, transforms: Mapping[str, Transform]) -> DataFrame:
-    """Add the ``columns`` and ``rows`` of cells of each response that is read or saved as CSV."""
-    headers = "if(output_format = 'csv', headers, NULL)"
-    of_csv = with_cells_under(assessed, f"ifnull({headers}, array_distinct(header))")
-
-    plain_text = f"if(document IS NULL, body, {member('record', dtype='string')})"
-    fields = f"ifnull({member('record', dtype='map<string, string>')}, map('value', {plain_text}))"
-    objects = f"""
-        CASE WHEN input_format = 'csv' OR output_format != 'csv' THEN NULL
-             WHEN in_envelope IS NOT NULL THEN {_by_source(transforms, Transform.as_cells)}
-             ELSE transform(records, record -> {fields})
-        END"""
-    cells = "transform(objects, object -> transform(columns, name -> object[name]))"
-    return (
-        of_csv.withColumn("objects", F.expr(objects))
-        .withColumn("columns", F.expr("ifnull(columns, map_keys(get(objects, 0)))"))
-        .withColumn("rows", F.expr(f"ifnull(rows, {cells})"))
-    )
-
-
 def _by_source(transforms: Mapping[str, Transform], sql_of: Callable[[Transform], str]) -> str:
     """SQL that applies each row's own transform; null for a source without one."""
     cases = [f"WHEN {quoted(source)} THEN {sql_of(transform)}" for source, transform in transforms.items()]
     return f"CASE source {' '.join(cases)} END" if cases else "NULL"
-
-
-def _as_json(transform: Transform) -> str:
-    return f"to_json({transform.as_structs()}, map('ignoreNullFields', 'false'))"

@@ -1,46 +1,53 @@
 """The ingest job: turn landed responses into each source's current dataset, keeping earlier versions."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from statmart.errors import InputError
 from statmart.functions.times import file_stamp, in_utc
+from statmart.operators.documents import distinct_blocks
 from statmart.operators.envelopes import TRANSFORMS, Transform
-from statmart.operators.responses import (
-    OK,
-    assess_responses,
-    distinct_payloads,
-    with_content,
-    without_refused_bodies,
-)
+from statmart.operators.responses import OK, output_lines, response_blocks, statuses
 from statmart.operators.shaping import matching
-from statmart.session import parse_schema
+from statmart.session import literal_rows, parse_schema
 from statmart.sources.archive import RETENTION
 from statmart.sources.folders import children
 from statmart.sources.tables import VersionedFolder, VersionedTable
 
 STATUS_COLUMNS = ("payload_id", "run_id", "source", "fetched_at", "status", "record_count")
+RECORDS_PER_FILE = 1 << 19
 
-_OUTCOMES = (
-    "payload_id bigint, run_id bigint, source string, fetched_at timestamp, status string,"
-    " record_count bigint, output_file string, content string, attempt string"
-)
+_RESPONSE = "payload_id bigint, run_id bigint, source string, fetched_at timestamp, output_file string"
+_OUTCOMES = f"{_RESPONSE}, status string, record_count bigint, last_record int, attempt string"
+_LINES = f"""{_RESPONSE}, output_format string, refusal string,
+    header string, record_no int, part_no int, line string, attempt string"""
 
 
 class Ingest:
     """The outputs of ingest runs under one root folder. Nothing is fetched; responses must have landed.
 
-    ``outcomes`` is a table with the status of every response in every attempt, and the saved CSV or JSON
-    text of those that succeeded. ``current`` holds each source's latest text as a plain file, in
-    ``source=<name>/output_file=<name>/``.
+    ``lines`` is a table with a row for every line of every output, and ``outcomes`` one with the status of
+    every response in every attempt. Lines count only once their outcome is written. ``current`` holds each
+    source's latest output as plain CSV or JSON Lines files, in ``source=<name>/output_file=<name>/``. Each
+    has up to ``records_per_file`` of the response's records, and each CSV file its own header line.
     """
 
-    def __init__(self, spark: SparkSession, root: str, transforms: Mapping[str, Transform] = TRANSFORMS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        transforms: Mapping[str, Transform] = TRANSFORMS,
+        records_per_file: int = RECORDS_PER_FILE,
+    ):
+        self._spark = spark
         self._transforms = transforms
+        self._records_per_file = records_per_file
+        self._lines_folder = f"{root}/lines"
         self._outcomes = VersionedTable(spark, f"{root}/outcomes", parse_schema(_OUTCOMES), ["attempt"])
         self._current = VersionedFolder(spark, f"{root}/current")
 
@@ -52,11 +59,13 @@ class Ingest:
         """
         chosen = payloads if names is None else payloads.where(F.col("source").isin(list(names)))
         saved_before = self._saved()
-        distinct = distinct_payloads(without_refused_bodies(chosen, sources))
-        pending = distinct.join(saved_before, "payload_id", "left_anti")
+        pending = chosen.join(saved_before, "payload_id", "left_anti")
+        blocks = response_blocks(pending, sources, self._transforms)
 
         attempt = f"{in_utc():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        outcomes = with_content(assess_responses(pending, sources, self._transforms), self._transforms)
+        output_lines(distinct_blocks(blocks), self._transforms).write.parquet(self._folder_of(attempt))
+        last_record = F.expr("ifnull(max(record_no) FILTER (WHERE line IS NOT NULL), 0) AS last_record")
+        outcomes = statuses(self._written_in([attempt]), "int(line IS NOT NULL)", last_record)
         self._outcomes.append(outcomes.withColumn("attempt", F.lit(attempt)))
         self._publish_latest()
 
@@ -65,34 +74,74 @@ class Ingest:
         return processed.unionByName(skipped).select(*STATUS_COLUMNS)
 
     def current_folders(self) -> dict[str, str]:
-        """The folder of each source's current file. It is named like that file, so it can serve as a feed."""
-        spark, current = self._current.spark, self._current.current()
+        """The folder of each source's current files. It is named like the output, so it can be a feed."""
+        current = self._current.current()
         return {
             unquote(source.removeprefix("source=")): f"{current}/{source}/{output_file}"
-            for source in (children(spark, current) if current else [])
+            for source in (children(self._spark, current) if current else [])
             if source.startswith("source=")
-            for output_file in children(spark, f"{current}/{source}")
+            for output_file in children(self._spark, f"{current}/{source}")
         }
 
     def datasets(self) -> DataFrame:
         """One row per source that has a dataset: which response is current, and how many were ever saved."""
-        latest = "max(struct(fetched_at, payload_id, output_file, record_count)) AS latest"
-        sources = self._saved().groupBy("source").agg(F.expr(latest), F.expr("count(*) AS saved_versions"))
-        return sources.select("source", "latest.*", "saved_versions")
+        return self._latest().drop("last_record", "attempt")
 
     def versions(
         self, source: str | None = None, now: datetime | None = None, keep: timedelta = RETENTION
     ) -> DataFrame:
         """The saved outputs fetched no more than ``keep`` before ``now``, each with a ``version_label``."""
         recent = matching(self._saved(), source=source).where(F.col("fetched_at") >= in_utc(now) - keep)
-        return recent.withColumn("version_label", file_stamp("fetched_at")).drop("status", "attempt")
+        labelled = recent.withColumn("version_label", file_stamp("fetched_at"))
+        return labelled.drop("status", "last_record", "attempt")
+
+    def export(self, payload_id: int, path: str) -> None:
+        """Write the files of one of the `versions` into a new folder, as they were when it was current."""
+        saved = matching(self._saved(), payload_id=payload_id).head(1)
+        if not saved:
+            raise InputError(f"The response {payload_id} has not been saved")
+        self._files(saved).select("text").write.option("maxRecordsPerFile", 0).text(path)
 
     def _saved(self) -> DataFrame:
         return matching(self._outcomes.read(), status=OK)
 
+    def _latest(self) -> DataFrame:
+        columns = "fetched_at", "payload_id", "output_file", "record_count", "last_record", "attempt"
+        latest = F.max(F.struct(*columns)).alias("latest")
+        sources = self._saved().groupBy("source").agg(latest, F.expr("count(*) AS saved_versions"))
+        return sources.select("source", "latest.*", "saved_versions")
+
     def _publish_latest(self) -> None:
-        # One id per configured source. As a literal filter, the ids keep the scan away from older texts.
-        latest = [row.payload_id for row in self.datasets().collect()]
-        files = self._saved().where(F.col("payload_id").isin(latest))
-        writer = files.select("source", "output_file", "content").write.partitionBy("source", "output_file")
-        self._current.publish(writer.text)
+        # One row per configured source is collected.
+        writer = self._files(self._latest().collect()).write.option("maxRecordsPerFile", 0)
+        self._current.publish(writer.partitionBy("source", "output_file").text)
+
+    def _files(self, outcomes: Sequence[Row]) -> DataFrame:
+        """The ``text`` of some responses, sorted, with the n-th file of each in the n-th partition."""
+        lines = self._written_in({outcome.attempt for outcome in outcomes})
+        # As a literal filter, the ids keep the scan away from older lines.
+        wanted = lines.where(F.col("payload_id").isin([outcome.payload_id for outcome in outcomes]))
+        keys = [f"{outcome.payload_id}/{outcome.attempt}" for outcome in outcomes]
+        own = wanted.where(F.concat_ws("/", "payload_id", "attempt").isin(keys))
+
+        size, most_records = self._records_per_file, max([1, *(each.last_record for each in outcomes)])
+        opens_file = f"(record_no - 1) % {size} = 0 AND nvl(part_no, 0) = 0 AND record_no <= {most_records}"
+        # A JSON output without any line still gets its file.
+        is_empty = F.col("payload_id").isin([each.payload_id for each in outcomes if not each.last_record])
+        text = rf"concat_ws('\n', if({opens_file}, header, NULL), line) AS text"
+        return (
+            own.where(F.isnotnull("line") | F.expr(opens_file) & (F.isnotnull("header") | is_empty))
+            .selectExpr("source", "output_file", "record_no", "part_no", text)
+            .repartitionById((most_records - 1) // size + 1, F.expr(f"int((record_no - 1) DIV {size})"))
+            .sortWithinPartitions("source", "output_file", "record_no", "part_no")
+            .select("source", "output_file", "text")
+        )
+
+    def _written_in(self, attempts: Iterable[str]) -> DataFrame:
+        folders = list(map(self._folder_of, attempts))
+        if not folders:
+            return literal_rows(self._spark, [], _LINES)
+        return self._spark.read.schema(_LINES).option("basePath", self._lines_folder).parquet(*folders)
+
+    def _folder_of(self, attempt: str) -> str:
+        return f"{self._lines_folder}/attempt={attempt}"

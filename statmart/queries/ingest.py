@@ -23,8 +23,7 @@ def ingest_sources_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many responses of each fetch run could be ingested, and how many could not."""
-    statuses = responses.assess_responses(*_payloads_and_sources(spark, data_dir))
-    return responses.run_summary(responses.distinct_payloads(statuses))
+    return responses.run_summary(responses.assess_responses(*_payloads_and_sources(spark, data_dir)))
 
 
 def current_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,14 +54,15 @@ def validate_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_json_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each JSON response holds at its top level, with the raw text of those that don't parse."""
-    described = documents.describe_documents(documents.parse_documents(_json_responses(spark, data_dir)))
+    described = documents.describe_documents(documents.check_documents(_json_responses(spark, data_dir)))
     return responses.distinct_payloads(described.select("payload_id", "kind", "member_count", "raw_text"))
 
 
 def unwrap_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the default transform finds in each JSON response. Those saved as JSON stay whole."""
-    parsed = documents.parse_documents(responses.distinct_payloads(_json_responses(spark, data_dir)))
-    return documents.record_rows(documents.find_records(parsed, keep_whole="output_format = 'json'"))
+    checked = documents.check_documents(_json_responses(spark, data_dir))
+    blocks = documents.record_blocks(documents.find_records(checked, unwrap="output_format != 'json'"))
+    return documents.record_rows(documents.distinct_blocks(blocks))
 
 
 def normalize_age_sex(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,5 +119,6 @@ def _json_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reshaped(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    parsed = documents.parse_documents(responses.distinct_payloads(payloads_of(spark, data_dir, source)))
-    return envelopes.reshaped_rows(envelopes.reshape(parsed, envelopes.TRANSFORMS[source]))
+    checked = documents.check_documents(payloads_of(spark, data_dir, source))
+    blocks = envelopes.envelope_blocks(checked, envelopes.TRANSFORMS[source])
+    return envelopes.reshape(documents.distinct_blocks(blocks), envelopes.TRANSFORMS[source])

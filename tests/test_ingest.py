@@ -2,20 +2,24 @@
 
 import csv
 import io
+import json
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from statmart.errors import InputError
 from statmart.functions.csv_text import join_lines, split_cells, split_lines
 from statmart.functions.json_values import first_integer, first_text
 from statmart.operators import envelopes
-from statmart.operators.documents import parse_documents
+from statmart.operators.documents import block_records, check_documents
 from statmart.operators.responses import csv_outputs
 from statmart.plans.ingest import Ingest
 from statmart.sources.csv_bundles import CsvBundles
+from statmart.sources.tables import VersionedTable
 from tests.compare import assert_rows
+from tests.faults import failing_once
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -42,12 +46,12 @@ def sources(feed):
     return build
 
 
+def texts_in(folder):
+    return [path.read_text().removesuffix("\n") for path in sorted(Path(folder).glob("part*"))]
+
+
 def current_texts(ingest):
-    return {
-        source: path.read_text().removesuffix("\n")
-        for source, folder in ingest.current_folders().items()
-        for path in Path(folder).glob("part*")
-    }
+    return {source: text for source, folder in ingest.current_folders().items() for text in texts_in(folder)}
 
 
 def test_each_source_is_saved_in_its_own_format(spark, tmp_path, payloads, sources):
@@ -66,12 +70,18 @@ def test_each_source_is_saved_in_its_own_format(spark, tmp_path, payloads, sourc
         "radar": (("json", "csv", None), '{"z": 1, "y": [{"k": 1}, {"j": 2}], "a": [2]}', 'k\n1\n""'),
         "notes": (("json", "csv", None), "<html>", "value\n<html>"),
         "ports": (("csv", "csv", ["b", "a", "c"]), 'a,b,a\r\n1,"x ""y""",2\r\n', 'b,a,c\n"x ""y""",2,'),
-        "census": (("csv", "json", ["ignored"]), "a,b\n1,2", '[{"a":"1","b":"2"}]'),
+        "census": (("csv", "json", ["ignored"]), "a,b\n1,2\n3", '{"a":"1","b":"2"}\n{"a":"3","b":null}'),
+        "quiet": (("csv", "json", None), "", ""),
+        "treemap": (
+            ("json", "csv", None),
+            '{"categories": [{"subcategories": []}, {"name": "a", "subcategories": [{"name": "b"}, 7]}]}',
+            "category_no,child_no,category,subcategory,value\n2,1,a,b,\n2,2,a,,",
+        ),
         "outline": (("json", "json", None), '{"features": [ 1 ]}', '{"features": [ 1 ]}'),
         "indicators": (
             ("json", "json", None),
             '{"dataset": [{"value": 1.5}]}',
-            '[{"indicator":"","value":1.5,"year":null}]',
+            '{"indicator":"","value":1.5,"year":null}',
         ),
     }
     ingest = Ingest(spark, str(tmp_path))
@@ -92,8 +102,44 @@ def test_the_latest_success_is_current_and_earlier_ones_are_versions(spark, tmp_
     assert current_texts(ingest) == {"ports": "n\n2"}
     versions = [("2024-01-01T00-00-00-000Z", "n\n1"), ("2024-01-02T00-00-00-000Z", "n\n2")]
     for days, kept in ((90, versions), (91, versions[1:])):
-        served = ingest.versions("ports", now=START + timedelta(days=days))
-        assert_rows(served.select("version_label", "content"), kept)
+        served = []
+        for version in ingest.versions("ports", now=START + timedelta(days=days)).collect():
+            folder = tmp_path / f"{days}-{version.version_label}"
+            ingest.export(version.payload_id, str(folder))
+            served.append((version.version_label, *texts_in(folder)))
+        assert sorted(served) == kept
+    with pytest.raises(InputError, match="has not been saved"):
+        ingest.export(2, str(tmp_path / "refused"))
+
+
+def test_a_long_response_becomes_ordered_files_with_a_header_each(spark, tmp_path, payloads, sources):
+    numbers, children = range(1, 1301), [[], [{"name": "x"}, {"name": "y"}]]
+    tree = json.dumps({"categories": [{"name": n, "subcategories": children[n % 3 > 0]} for n in numbers]})
+    responses = payloads(("treemap", tree), ("ports", "\r\n\r\n".join(["n", *(f'"{n}\n"' for n in numbers)])))
+    settings = sources(treemap=("json", "csv", ["category_no", "subcategory"]), ports=("csv", "csv"))
+    ingest = Ingest(spark, str(tmp_path), records_per_file=500)
+    statuses = ingest.run(failing_once(responses.union(responses)), settings)
+
+    expected = {
+        "treemap": [[str(n), child] for n in numbers if n % 3 for child in "xy"],
+        "ports": [[f"{n}\n"] for n in numbers],
+    }
+    assert dict(statuses.select("source", "record_count").collect()) == {"treemap": 1734, "ports": 1300}
+    for source, folder in ingest.current_folders().items():
+        files = [list(csv.reader(io.StringIO(text))) for text in texts_in(folder)]
+        assert len(files) == 3 and files[0][0] == files[1][0] == files[2][0]
+        assert [record for records in files for record in records[1:]] == expected.pop(source)
+    assert not expected
+
+
+def test_lines_whose_outcome_was_never_written_do_not_count(spark, tmp_path, payloads, sources, monkeypatch):
+    ingest = Ingest(spark, str(tmp_path), transforms={})
+    job = payloads(("ports", "n\n1")), sources(ports=("csv", "csv"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(VersionedTable, "append", lambda *arguments: 1 / 0)
+        ingest.run(*job)
+    assert_rows(ingest.run(*job).select("record_count"), [(1,)])
+    assert current_texts(ingest) == {"ports": "n\n1"}
 
 
 def test_named_sources_with_a_transform_of_ones_own(spark, tmp_path, payloads, sources):
@@ -110,15 +156,16 @@ def test_named_sources_with_a_transform_of_ones_own(spark, tmp_path, payloads, s
 
 
 def test_a_body_outside_its_envelope_gets_the_default_unwrapping(payloads):
-    documents = parse_documents(payloads(("radar", '{"indicators": 5, "rows": [7, 8]}')))
-    reshaped = envelopes.reshape(documents, envelopes.RADAR)
-    assert_rows(reshaped.selectExpr("reshaped", "property", "to_json(records)"), [(None, "rows", "[7,8]")])
+    documents = check_documents(payloads(("radar", '{"indicators": 5, "rows": [7, 8]}')))
+    blocks = envelopes.envelope_blocks(documents, envelopes.RADAR)
+    assert envelopes.reshape(blocks, envelopes.RADAR).isEmpty()
+    assert_rows(block_records(blocks).select("property", "element"), [("rows", "7"), ("rows", "8")])
 
 
 def test_a_quoted_number_may_be_padded_like_any_cell(payloads):
     body = '{"migration": [{"arrivals": "\N{NO-BREAK SPACE}12.9 ", "departures": "+2"}]}'
-    reshaped = envelopes.reshape(parse_documents(payloads(("flows", body))), envelopes.FLOWS)
-    assert_rows(envelopes.reshaped_rows(reshaped), [(0, 1, None, 12, 2, 10)])
+    blocks = envelopes.envelope_blocks(check_documents(payloads(("flows", body))), envelopes.FLOWS)
+    assert_rows(envelopes.reshape(blocks, envelopes.FLOWS), [(0, 1, None, 12, 2, 10)])
 
 
 def test_bundles_are_plain_csv_and_are_replaced_only_by_records(spark, tmp_path, payloads, sources):

@@ -1,7 +1,11 @@
-"""JSON beyond what one variant can hold is read in parts, or reported. All bodies are made up."""
+"""JSON of any size, depth and number of digits is read like any other. All bodies are made up."""
 
 import json
+import random
+import subprocess
+import sys
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,72 +13,188 @@ from pyspark.sql import functions as F
 from statmart.functions.json_text import element_texts, is_json, member_texts
 from statmart.operators import documents
 from statmart.operators.maps import geojson_features
-from statmart.plans.ingest import Ingest
+from statmart.queries.catalog import all_queries
+from statmart.session import run_together
 from tests import plain_parsing as plain
-from tests.awkward_feeds import ODD_JSON
+from tests.awkward_feeds import ENVELOPES, ODD_JSON, awkward_rows, write_feeds
 from tests.compare import assert_rows, rows_of
 
-TOO_DEEP = "[" * 2000 + "]" * 2000
 TRICKY = [
-    *('1,"x":2', '1],"x":[2', "1}", '"abc', "01", '"\t"'),
-    *(' [ "a,]\\"" ,\n{"k": ["}"]} , -1.5e3 ] ', '{"\\u0061":1,"a":2}'),
+    *('1,"x":2', '1],"x":[2', "1}", '"abc', "01", '"\t"', '"a\\x" "b"', '{"a":1}{"a":1}'),
+    *(' [ "a,]\\"" ,\n{"k": ["}"]} , -1.5e3 ] ', '{"\\u0061":1,"a":2}', '{ "a" : "b" , "c" : [ ] }'),
+]
+LONG_NUMBER = "9" * 2000
+START = datetime(2024, 1, 1, tzinfo=UTC)
+
+
+def nested(depth, core="1"):
+    return "[" * depth + core + "]" * depth
+
+
+# Values that a parser with limits refuses.
+EXTREMES = [
+    nested(33),
+    nested(5000, '"]"'),
+    '{"k":' * 5000 + "{}" + "}" * 5000,
+    LONG_NUMBER,
+    f'{{"{"n" * 60_000}":0.{LONG_NUMBER}e-9999}}',
+]
+JSON_QUERIES = [
+    *("ingest_geojson_features", "map_layer", "map_tooltips", "name_match_audit", "publish_chart_data"),
+    *("normalize_age_sex", "normalize_gdp", "normalize_indicators", "normalize_flows"),
+    *("normalize_radar_categories", "flatten_categories", "parse_json_payloads", "unwrap_records"),
+    *("ingest_sources_run", "ingest_run_summary", "current_datasets"),
 ]
 
 
 @pytest.fixture
 def payloads(feed):
     def build(*bodies):
-        start = datetime(2024, 1, 1, tzinfo=UTC)
-        rows = ((n, n, "gdp", start + timedelta(n), body) for n, body in enumerate(bodies))
-        return feed("feed_payloads", *rows)
+        rows = ((n, n, "gdp", START + timedelta(n), body) for n, body in enumerate(bodies))
+        return documents.check_documents(feed("feed_payloads", *rows))
 
     return build
 
 
+def records_of(checked):
+    return documents.record_rows(documents.record_blocks(documents.find_records(checked)))
+
+
+def random_json(draw, levels):
+    """A value with a deep spine and some long lists, spelled with odd spacing."""
+    if not levels:
+        return draw.choice(["0", "-1.5E+3", "null", "true", '""', '"],:{\\"\\\\"', '"é😀"', "[]", "{ }"])
+    inner = [random_json(draw, levels - 1)]
+    inner += [random_json(draw, draw.choice([0, 0, 0, levels // 2])) for _ in range(draw.randrange(3))]
+    inner += [random_json(draw, 0) for _ in range(draw.choice([0] * 12 + [255, 511, 512, 1100]))]
+    draw.shuffle(inner)
+    space = draw.choice(["", " ", "\r\n\t"])
+    if draw.random() < 0.5:
+        return f"[{space}{f'{space},{space}'.join(inner)}{space}]"
+    listed = (f'"k{draw.randrange(2 * len(inner))}"{space}:{space}{value}' for value in inner)
+    return f"{{{space}{f'{space},'.join(listed)}{space}}}"
+
+
 def test_json_is_checked_and_split_as_text_as_python_parses_it(evaluate):
-    texts = [*ODD_JSON, *TRICKY]
-    values = dict(zip(texts, map(plain.parse_json, texts)))
-    assert evaluate(F.expr(is_json("x")), texts) == [value is not plain.INVALID for value in values.values()]
-    valid = [text for text in texts if values[text] is not plain.INVALID]
+    draw = random.Random(1)
+    whole = [random_json(draw, draw.randrange(1, 14)) for _ in range(200)]
+    broken = [text[: (cut := draw.randrange(len(text)))] + text[cut + 1 :] for text in whole]
+    values = {text: plain.parse_json(text) for text in [*ODD_JSON, *TRICKY, *whole, *broken]}
+    verdicts = evaluate(F.expr(is_json("x")), list(values))
+    assert verdicts == [value is not plain.INVALID for value in values.values()]
+    valid = [text for text, value in values.items() if value is not plain.INVALID]
     split = zip(valid, *(evaluate(F.expr(parts("x")), valid) for parts in (element_texts, member_texts)))
     for text, elements, members in split:
         value = values[text]
         assert (elements and list(map(json.loads, elements))) == (value if isinstance(value, list) else None)
         parsed = members and {name: json.loads(part) for name, part in members.items()}
         assert parsed == (value if isinstance(value, dict) else None)
+        assert all(part in text for part in elements or (members or {}).values())
 
 
-def test_a_map_larger_than_a_variant_gives_all_its_features_unless_it_is_cut_off(spark):
-    feature = """'{"properties":{"name":"n' || n || '","note":"' || repeat('x', 100000) || '"}}'"""
-    body = f"""'{{"features":[' || array_join(transform(sequence(1, id), n -> {feature}), ',') || ']'"""
-    for ending, count in (("}", 1400), ("", 0)):
-        maps = spark.range(1400, 1401).selectExpr("id AS document_id", f"{body} || '{ending}' AS body")
-        expected = [(number, f"n{number}") for number in range(1, count + 1)]
-        assert_rows(geojson_features(maps).select("feature_no", "name"), expected)
+def test_the_records_of_any_shape_are_those_that_python_finds(payloads):
+    values = ["0", "[]", "[1, 2]", '{"a": [3]}', '"[4]"', nested(8), f'{{"b": {nested(8)}}}']
+    draw, names = random.Random(2), ['"a"', '"b"', '"c"', '""', '"\\u0061"']
+
+    def members():
+        return (f"{draw.choice(names)} : {draw.choice(values)}" for _ in range(draw.randrange(5)))
+
+    bodies = [f" {{ {' , '.join(members())} }} " for _ in range(600)]
+    bodies += [random_json(draw, 8) for _ in range(40)]
+    unwrapped = enumerate(plain.unwrap(json.loads(body)) for body in bodies)
+    expected = [(n, *place, name) for n, (name, records) in unwrapped for place in enumerate(records, 1)]
+    found = sorted(rows_of(records_of(payloads(*bodies))))
+    assert [(n, number, json.loads(text), name) for n, number, name, _, text in found] == expected
+    counts = documents.describe_documents(payloads(*bodies)).select("payload_id", "member_count")
+    assert_rows(counts, enumerate(len(json.loads(body)) for body in bodies))
+
 
+def test_counts_and_records_are_right_at_any_depth_and_length(payloads):
+    records = ["1e999", *EXTREMES, *map(str, range(1500)), *EXTREMES * 2]
+    listed = f"[{' , '.join(records)}]"
+    checked = payloads(listed, f'{{"a":{EXTREMES[2]},"b":{listed},"a":{LONG_NUMBER}}}', nested(5000)[:-1])
 
-def test_a_body_beyond_the_parser_is_reported_and_replaces_nothing(spark, tmp_path, feed, payloads):
-    responses = payloads('{"data": [{"year": 2020}]}', f'{{"data": [{TOO_DEEP}]}}')
-    ingest = Ingest(spark, str(tmp_path))
-    statuses = ingest.run(responses, feed("feed_sources", ("gdp", True, "file:x", "out", "json", "csv")))
-    assert_rows(statuses.drop("run_id", "source", "fetched_at"), [(0, "ok", 1), (1, "unreadable", None)])
-    assert_rows(ingest.datasets().select("payload_id"), [(0,)])
+    described = documents.describe_documents(checked).select("kind", "member_count")
+    assert_rows(described, [("array", len(records)), ("object", 2), ("invalid", None)])
+    found = records_of(checked).where("payload_id < 2").select("property", "record_no", "record")
+    assert_rows(found, [(name, *numbered) for name in (None, "b") for numbered in enumerate(records, 1)])
 
-    parsed = documents.parse_documents(payloads(TOO_DEEP))
-    assert_rows(documents.describe_documents(parsed).select("kind", "raw_text"), [("array", None)])
-    assert_rows(documents.record_rows(documents.find_records(parsed)), [(0, 1, None, "unreadable", TOO_DEEP)])
-    with pytest.raises(Exception, match="document_id 7 is valid JSON, but"):
-        geojson_features(feed("map_documents", (7, f'{{"features": [{TOO_DEEP}]}}'))).collect()
+
+def test_many_deep_records_take_linear_time(payloads):
+    found = records_of(payloads(f"[{','.join(nested(9, str(n)) for n in range(1, 30_001))}]"))
+    assert found.where("btrim(record, '[]') = string(record_no)").count() == 30_000
 
 
 def test_records_keep_the_values_that_no_double_or_utf8_text_can_hold(payloads):
-    nested = "[" * 100 + "]" * 100
-    bodies = ["[1e999]", r'{"n": 1, "a": [ "\ud800", -1e999 ]}', "1e999", f"[{nested}]"]
-    records = documents.record_rows(documents.find_records(documents.parse_documents(payloads(*bodies))))
-    assert rows_of(records.select("kind", "record")) == [
+    bodies = ["[1e999]", r'{"n": 1, "a": [ "\ud800", -1e999 ]}', "1e999", nested(101, "")]
+    assert rows_of(records_of(payloads(*bodies)).select("kind", "record")) == [
         ("number", "1e999"),
         ("string", r'"\ud800"'),
         ("number", "-1e999"),
         ("number", "1e999"),
-        ("array", nested),
+        ("array", nested(100, "")),
     ]
+
+
+def feeds_padded_with(fillers):
+    """The awkward feeds, and further bodies that have a filler as an unrelated member on every level."""
+    feeds = awkward_rows(seed=7)
+    for filler in fillers:
+        own = f'"filler":{filler},"name":"Alba","year":2020,"value":7,"male":2,"in":3'
+        for source, (key, *_) in ENVELOPES.items():
+            body = f'{{"{key}":[{{{own},"subcategories":[{{{own}}},{{}}]}},{{}}],"filler":{filler}}}'
+            feeds["feed_payloads"].append((-len(feeds["feed_payloads"]), 0, source, START, body))
+        feature = f'{{{own},"properties":{{{own}}},"geometry":{{{own},"type":"Point","coordinates":[1, 2]}}}}'
+        body = f'{{{own},"features":[{feature},{{}}]}}'
+        feeds["map_documents"].append((-len(feeds["map_documents"]), body))
+    return feeds
+
+
+def test_no_query_is_affected_by_an_extreme_member_that_it_does_not_ask_for(spark, tmp_path):
+    extreme = write_feeds(tmp_path / "extreme", feeds_padded_with(EXTREMES))
+    harmless = write_feeds(tmp_path / "harmless", feeds_padded_with(["0"] * len(EXTREMES)))
+
+    def compare(names):
+        for name in names:
+            got, wanted = (all_queries()[name](spark, feeds).drop("record") for feeds in (extreme, harmless))
+            assert_rows(got, rows_of(wanted))
+
+    run_together(spark, [lambda start=start: compare(JSON_QUERIES[start::4]) for start in range(4)])
+
+
+def test_coordinates_pass_through_as_they_are_spelled(feed):
+    shapes = [nested(5000), f"[ {LONG_NUMBER}, 1.50, 1e999 ]"]
+    features = [f'{{"geometry": {{"coordinates": {shape}}}}}' for shape in shapes]
+    body = f'{{"features": [{",".join([*features, nested(2000)])}]}}'
+    found = geojson_features(feed("map_documents", (7, body)))
+    assert_rows(found.select("feature_no", "coordinates"), enumerate([*shapes, None], 1))
+
+
+def test_a_map_of_140_megabytes_gives_all_its_features_unless_it_is_cut_off(spark):
+    feature = """'{"properties":{"name":"n' || n || '","note":"' || repeat('x', 100000) || '"}}'"""
+    body = f"""'{{"features":[' || array_join(transform(sequence(1, id), n -> {feature}), ',') || ']'"""
+    for ending, count in (("}", 1400), ("", 0)):
+        maps = spark.range(1400, 1401).selectExpr("id AS document_id", f"{body} || '{ending}' AS body")
+        expected = [(number, f"n{number}") for number in range(1, count + 1)]
+        assert_rows(geojson_features(maps).select("feature_no", "name"), expected)
+
+
+@pytest.mark.parametrize("input_format", ["json", "csv"])
+def test_a_response_of_over_128_mebibytes_is_saved_as_csv_within_a_small_heap(tmp_path, input_format):
+    numbers, note = range(600_000), "x" * 220
+    lines = [f"{number},{note}" for number in numbers]
+    body = "\n".join(["n,note", *lines])
+    if input_format == "json":
+        body = json.dumps({"rows": [{"n": number, "note": note} for number in numbers]})
+    assert len(body) > 128 << 20
+    source = ("big", True, "file:x", "big.csv", input_format, "csv", None)
+    write_feeds(tmp_path, {"feed_payloads": [(1, 1, "big", START, body)], "feed_sources": [source]})
+
+    settings = {"spark.master": "local[2]", "spark.driver.memory": "1800m", "spark.sql.shuffle.partitions": 8}
+    job = f"from statmart import cli; cli.start_session(settings={settings}); raise SystemExit(cli.main())"
+    command = [sys.executable, "-c", job, "ingest", "--datasets", tmp_path / "out", "--feeds", tmp_path]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=600)
+
+    files = [path.read_text().splitlines() for path in sorted(tmp_path.glob("out/current/*/*/*/part*"))]
+    assert len(files) > 1 and all(saved[0] == "n,note" for saved in files)
+    assert [line for saved in files for line in saved[1:]] == lines
