@@ -11,6 +11,7 @@ from statmart.errors import InputError, MissingInputError
 from statmart.operators.seeds import default_lookup
 from statmart.operators.shaping import conform, header_name, normalize_headers, require_columns
 from statmart.session import parse_schema
+from statmart.sources.csv_files import scan_csv
 from statmart.sources.files import read_csv, scan_documents, with_file_order
 from statmart.sources.folders import exists
 
@@ -76,7 +77,7 @@ class Feeds:
     """A set of input feeds, each a file or folder named ``<feed>.parquet``, ``.csv`` or ``.json``.
 
     A keyword argument named after a feed places it elsewhere: at a path, in a DataFrame, or nowhere
-    (``None``). Turn ``multiline_csv`` off if no cell holds a line break, so that large files are split.
+    (``None``). Turn ``multiline_csv`` off if no cell holds a line break, which spares CSV files a shuffle.
     """
 
     def __init__(
@@ -168,8 +169,10 @@ class Feeds:
         return with_file_order(rows) if "line_no" in absent else rows
 
     def _scan(self, path: str, layout: Layout) -> DataFrame:
+        if _extension(path) == "csv" and self._multiline_csv:
+            return scan_csv(self.spark, path)
         if _extension(path) == "csv":
-            return read_csv(self.spark, path, multiline=self._multiline_csv)
+            return read_csv(self.spark, path, multiline=False)
         if _extension(path) not in ("json", "geojson"):
             return self.spark.read.parquet(path)
         if layout.documents:

@@ -28,7 +28,8 @@ def read_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataF
     """Read CSV files by their header, with every cell as text and empty cells as null.
 
     Files whose headers differ fail the read instead of being bound by position. ``multiline`` allows
-    line breaks in quoted cells, at the price of one task per file; turn it off for a few huge files.
+    line breaks in quoted cells, at the price of one task per file, which suits files that Spark wrote.
+    `statmart.sources.csv_files.scan_csv` splits files of any size.
     """
     # Left to itself, the parser takes NUL for the character that escapes an escape, and drops it.
     reader = spark.read.options(**_CSV_OPTIONS, charToEscapeQuoteEscaping='"')
