@@ -1,7 +1,7 @@
 """Fact rows: cleaned feeds with their dimension keys resolved.
 
 The calendar, age bands and genders have a fixed number of rows and are always broadcast. The country
-dimension grows with the data, so it is joined by size.
+dimension grows with the data; once it is too large, only its frequent members are broadcast.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from statmart.functions.arithmetic import rounded_quotient
 from statmart.functions.cells import stated_decimal
 from statmart.operators.cleaning import IS_LOADABLE, IS_WELL_FORMED, recode_demographics
 from statmart.operators.gdp import first_gdp_rows, with_gdp_name
-from statmart.operators.joins import join_lookup
+from statmart.operators.joins import join_heavy_first
 from statmart.operators.numbering import LineIndex, number_rows
 
 
@@ -35,9 +35,7 @@ def migration_facts(
     """
     loadable = screened.where(IS_LOADABLE).withColumn("year", F.col("year_no"))
     keys = countries.select("country_name", "country_id")
-    keyed = join_lookup(
-        loadable, keys, ["country_name"], spread_by=["line_no"], how="inner", key_counts=members
-    )
+    keyed = join_heavy_first(loadable, keys, ["country_name"], spread_by=["line_no"], key_counts=members)
     numbered = index.number(keyed.join(_januaries(months), "year"), "migration_id")
     return numbered.selectExpr(
         "migration_id", "country_id", "time_id", "arrivals AS arrival_count", "arrivals AS net_migration"

@@ -11,6 +11,8 @@ from statmart.session import literal_rows
 
 # A hot key is cut into pieces, of which this many make up a shuffle partition's share of the rows.
 _PIECES_PER_PARTITION = 8
+# What a row takes in a broadcast hash table beyond the length of its JSON text.
+_ENTRY_BYTES = 64
 
 
 def join_lookup(
@@ -48,15 +50,41 @@ def join_lookup(
         marked = side.join(hot_keys, F.expr(f"xxhash64({listed(on)}) = _key_hash"), "left")
         return marked.withColumn("_salt", F.expr(salt)).drop("_key_hash", "_salts")
 
-    spread = salted(rows, f"pmod(xxhash64({listed(spread_by)}), ifnull(_salts, 1))")
+    spread = salted(rows, f"if(_salts IS NULL, 0L, pmod(xxhash64({listed(spread_by)}), _salts))")
     copies = salted(lookup, "explode(sequence(0L, ifnull(_salts, 1) - 1))")
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def join_heavy_first(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], *, spread_by: Sequence[str], key_counts: DataFrame
+) -> DataFrame:
+    """An inner `join_lookup` that leaves the rows of frequent keys in place, however large the lookup is.
+
+    A key is *heavy* if its share of the rows is no less than its lookup row's share of the broadcast
+    threshold. The shares of the rows add up to one, so the heavy lookup rows fit that threshold, and they are
+    broadcast. Only the other keys' rows are shuffled. For that the rows are read twice, once for either kind.
+    """
+    on, limit = list(on), _broadcast_limit(rows)
+    if limit > 0 and not fits_broadcast(lookup):
+        size = F.octet_length(F.to_json(F.struct(*lookup.columns))) + _ENTRY_BYTES
+        share = F.col("count") / key_counts.select(F.sum("count")).scalar()
+        counted = lookup.join(key_counts.select(*on, "count"), on)
+        heavy = stage(counted.where(share * limit >= size).drop("count"), "heavy-keys")
+        if not heavy.isEmpty():
+            tail, counts = (side.join(F.broadcast(heavy), on, "left_anti") for side in (rows, key_counts))
+            shuffled = join_lookup(tail, lookup, on, spread_by=spread_by, how="inner", key_counts=counts)
+            return rows.join(F.broadcast(heavy), on).unionByName(shuffled)
+    return join_lookup(rows, lookup, on, spread_by=spread_by, how="inner", key_counts=key_counts)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= _broadcast_limit(rows)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _salt_counts(counts: DataFrame) -> list[tuple[int, int]]:
