@@ -1,15 +1,15 @@
-"""Arrivals along the dimensions that the yearly facts leave out: visa type and calendar month.
+"""Migration along the dimensions that the stored facts leave out: visa type, calendar month and direction.
 
-Both work on the cleaned migration feed, and sum it before they meet the small, fixed dimension.
+Each works on a cleaned feed, and sums it before it meets the small, fixed dimensions.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmart.domain import NON_VISA_LABELS, UNCLASSIFIED_VISA
+from statmart.domain import CALENDAR, NON_VISA_LABELS, UNCLASSIFIED_VISA, YearSpan
 from statmart.functions.arithmetic import percent
 from statmart.functions.cells import trimmed
-from statmart.operators.cleaning import clean_migration
+from statmart.operators.cleaning import clean_demographics, clean_migration, recode_demographics
 from statmart.operators.rollups import feed_rollup
 from statmart.session import literal_rows
 
@@ -55,3 +55,28 @@ def arrivals_by_month(feed: DataFrame, months: DataFrame) -> DataFrame:
         f"{arrivals} AS arrivals",
         f"sum({arrivals}) OVER (PARTITION BY fiscal_year ORDER BY time_id) AS fiscal_year_to_date",
     )
+
+
+def net_migration_by_age(
+    feed: DataFrame, age_groups: DataFrame, genders: DataFrame, span: YearSpan = CALENDAR
+) -> DataFrame:
+    """Arrivals, departures and their difference by year, age band and gender, from the age and sex feed.
+
+    The feed also states net figures, which seldom equal that difference. Their sum stands beside it as
+    ``published_net``, which is null where none is stated. Ages that belong to no band drop.
+    """
+
+    def total(direction: str) -> str:
+        return f"sum(estimate) FILTER (WHERE direction = '{direction}')"
+
+    moves = clean_demographics(feed.where("direction IN ('Arrivals', 'Departures', 'Net')"))
+    coded = recode_demographics(moves.where(span.covers("year")))
+    banded = coded.join(F.broadcast(age_groups), "age_group_code")
+    sums = banded.groupBy("year", "age_group_name", "gender_code").agg(
+        F.expr(f"ifnull({total('Arrivals')}, 0) AS arrivals"),
+        F.expr(f"ifnull({total('Departures')}, 0) AS departures"),
+        F.expr(f"{total('Net')} AS published_net"),
+    )
+    flows = "arrivals", "departures", "arrivals - departures AS net_migration", "published_net"
+    named = sums.join(F.broadcast(genders), "gender_code")
+    return named.selectExpr("year", "age_group_name", "gender_name", *flows)

@@ -52,20 +52,23 @@ def rejected_migration(feed: DataFrame, span: YearSpan = CALENDAR) -> DataFrame:
     return rejected.select("line_no", *MIGRATION_COLUMNS, "reason")
 
 
-def sum_demographics(feed: DataFrame) -> DataFrame:
-    """Arrivals summed by published age label, sex label and year, as ``population_count``."""
-    arrivals = with_parsed(
-        feed.where("direction = 'Arrivals'"),
+def clean_demographics(feed: DataFrame) -> DataFrame:
+    """The rows with a ``source_age``, a ``source_sex`` and a ``year``; an unreadable ``estimate`` is 0."""
+    parsed = with_parsed(
+        feed,
         source_age=trimmed("age"),
         source_sex=trimmed("sex"),
         year=leading_year("year"),
-        estimate=leading_integer("estimate"),
-    )
-    return (
-        arrivals.where("source_age != '' AND source_sex != '' AND year IS NOT NULL")
-        .groupBy("source_age", "source_sex", "year")
-        .agg(F.expr("ifnull(sum(estimate), 0) AS population_count"))
+        estimate=F.zeroifnull(leading_integer("estimate")),
     )
+    return parsed.where("source_age != '' AND source_sex != '' AND year IS NOT NULL")
+
+
+def sum_demographics(feed: DataFrame) -> DataFrame:
+    """Arrivals summed by published age label, sex label and year, as ``population_count``."""
+    arrivals = clean_demographics(feed.where("direction = 'Arrivals'"))
+    groups = arrivals.groupBy("source_age", "source_sex", "year")
+    return groups.agg(F.expr("sum(estimate) AS population_count"))
 
 
 def recode_demographics(sums: DataFrame, bands: Mapping[str, str] = AGE_BAND_OF_LABEL) -> DataFrame:

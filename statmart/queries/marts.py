@@ -66,6 +66,12 @@ def migration_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.arrivals_by_month(read_feed(spark, data_dir, "migration_feed"), seeds.months(spark))
 
 
+def net_migration_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which age groups the country gains and loses: arrivals against departures, beside the published net."""
+    feed = read_feed(spark, data_dir, "age_sex_feed")
+    return breakdowns.net_migration_by_age(feed, seeds.age_groups(spark), seeds.genders(spark))
+
+
 def approx_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each year's countries, and estimate their number per year and overall from those."""
     built = sketches.country_sketches(_cleaned(spark, data_dir))

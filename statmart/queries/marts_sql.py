@@ -100,6 +100,19 @@ SELECT band || ' years' AS age_group_name, gender_name, sum(people)::BIGINT AS p
        row_number() OVER (ORDER BY band_id, gender_name)::INTEGER AS position
 FROM age_facts GROUP BY band_id, band, gender_name"""
 
+NET_MIGRATION_BY_AGE = f"""
+WITH {DEMOGRAPHICS},
+moves AS (
+    SELECT direction, {text("age")} AS age, {text("sex")} AS sex, {YEAR} AS year,
+           coalesce({integer("estimate")}, 0) AS people
+    FROM age_sex_feed WHERE direction IN ('Arrivals', 'Departures', 'Net'))
+SELECT year, band || ' years' AS age_group_name, if(sex IN ('Male', 'Female'), sex, 'Other') AS gender_name,
+       sum(if(direction = 'Arrivals', people, 0))::BIGINT AS arrivals,
+       sum(if(direction = 'Departures', people, 0))::BIGINT AS departures,
+       arrivals - departures AS net_migration, sum(people) FILTER (direction = 'Net')::BIGINT AS published_net
+FROM moves JOIN age_labels USING (age) JOIN bands USING (band_id)
+WHERE sex IS NOT NULL AND year BETWEEN 2013 AND 2026 GROUP BY 1, 2, 3"""
+
 LIST_EXPORTS = f"""
 WITH {CATEGORIES}
 SELECT row_number() OVER (ORDER BY value DESC NULLS LAST, name, line_no) AS position, * FROM categories"""

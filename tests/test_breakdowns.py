@@ -2,6 +2,8 @@
 
 from datetime import UTC, date, datetime, timedelta
 
+from statmart.operators import seeds
+from statmart.operators.breakdowns import net_migration_by_age
 from statmart.queries import insights, marts
 from tests.awkward_feeds import write_feeds
 from tests.compare import assert_rows, rows_of
@@ -74,3 +76,23 @@ def test_line_chart_axes_span_the_readable_points(spark, tmp_path):
     )
     extents = insights.line_chart_extents(spark, write_feeds(tmp_path, {"annual_arrivals": arrivals}))
     assert_rows(extents, [("Alba", 2015, 2019, 0, 75), ("Brio", 2020, 2020, 0, 3)])
+
+
+def test_net_migration_is_worked_out_and_never_taken_from_the_published_figure(spark, feed):
+    moves = feed(
+        "age_sex_feed",
+        *[("Arrivals", "20-24 years", "Male", "2020", "10")] * 2,
+        ("Departures", " 20-29", "Male", "2020-07", "25*"),
+        ("Net", "25-29 years", "Male", "2020", "3"),
+        ("Departures", "65+ years", "TOTAL", "2020", "4"),
+        ("Net", "0-4 years", "Female", "2021", "n/a"),
+        *[("Arrivals", "80-84 years", "Male", "2020", "9000000000000000000")] * 2,
+        ("arrivals", "0-4 years", "Male", "2020", "1"),
+        ("Arrivals", "0-4 years", "Male", "2012", "1"),
+    )
+    expected = [
+        (2020, "20-29 years", "Male", 20, 25, -5, 3),
+        (2020, "70+ years", "Other", 0, 4, -4, None),
+        (2021, "0-9 years", "Female", 0, 0, 0, 0),
+    ]
+    assert_rows(net_migration_by_age(moves, seeds.age_groups(spark), seeds.genders(spark)), expected)
