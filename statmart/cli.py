@@ -6,7 +6,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +20,13 @@ from statmart.plans.dashboard import REPORT_KEYS, Dashboard
 from statmart.plans.ingest import Ingest
 from statmart.plans.load import WarehouseLoad, region_lookup
 from statmart.plans.quality import check_feeds
+from statmart.plans.retention import Retention
 from statmart.plans.serving import WarehouseAnswers
 from statmart.plans.snapshots import refresh_lake, refresh_warehouse
 from statmart.queries.catalog import all_queries
 from statmart.scratch import temporary_stages
 from statmart.session import literal_rows, start_session
+from statmart.sources.archive import RETENTION
 from statmart.sources.feeds import LAYOUTS, Feeds
 from statmart.sources.files import scan_responses, write_csv, write_json
 from statmart.sources.lake import Lake
@@ -121,6 +123,23 @@ def refresh(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return refresh_warehouse(Lake(spark, arguments.lake), warehouse, pieces, lookup)
 
 
+def expire(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Discard the expired backups of the deliveries, and list the folders that housekeeping may remove."""
+    folders = _retention(spark, arguments).expire()
+    return literal_rows(spark, [(folder,) for folder in folders], "folder string")
+
+
+def restore(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Read the yearly rollup of every kept version of the deliveries, or one version's rollup or rows."""
+    retention = _retention(spark, arguments)
+    if arguments.fetched_at is not None:
+        version = retention.restore(arguments.fetched_at)
+        return version.rows if arguments.rows else version.rollup
+    if arguments.rows:
+        raise CommandError("--rows needs the time of a delivery")
+    return retention.rollups()
+
+
 def charts(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Compute the data of all charts, and publish it in the lake's curated zone."""
     published = Charts(Lake(spark, arguments.lake))
@@ -219,6 +238,11 @@ def _parser() -> argparse.ArgumentParser:
         explained = f"the visa feed's own names for {', '.join(VISA_AXES)}"
         sub.add_argument("--visa-labels", nargs=len(VISA_AXES), metavar="LABEL", help=explained)
 
+    def with_retention(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        sub.add_argument("--keep-days", type=int, default=RETENTION.days, help="default: %(default)s")
+        sub.add_argument("--now", type=datetime.fromisoformat, help="ISO time; default: the newest delivery")
+        return sub
+
     command(init, "warehouse")
     sub = command(ingest, "datasets")
     sub.add_argument("sources", nargs="*", help="default: all")
@@ -232,6 +256,10 @@ def _parser() -> argparse.ArgumentParser:
     command(check)
     command(snapshots, "lake")
     command(refresh, "lake", "warehouse")
+    with_retention(command(expire, "lake", feeds=False))
+    sub = with_retention(command(restore, "lake", feeds=False))
+    sub.add_argument("fetched_at", nargs="?", type=datetime.fromisoformat, help="ISO time; default: all")
+    sub.add_argument("--rows", action="store_true", help="give the delivered rows instead of the rollup")
     with_visa_labels(command(charts, "lake"))
     sub = command(chart, "lake", feeds=False)
     sub.add_argument("dataset", choices=DATASETS)
@@ -275,6 +303,10 @@ def _feeds(spark: SparkSession, arguments: Arguments) -> Feeds:
     return Feeds(spark, arguments.feeds, multiline_csv=not arguments.split_csv, **places)
 
 
+def _retention(spark: SparkSession, arguments: Arguments) -> Retention:
+    return Retention(Lake(spark, arguments.lake), arguments.now, timedelta(days=arguments.keep_days))
+
+
 def _existing_warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
     warehouse = Warehouse(spark, arguments.warehouse)
     if not warehouse.has("etl_log"):

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from statmart.operators.cleaning import clean_migration
 from statmart.operators.joins import join_lookup
 from statmart.operators.numbering import number_rows
-from statmart.scratch import stage
 
 _KEY = ("country_name", "year")
 _ROW_KEY = ["fetched_at", "line_no"]
@@ -20,21 +19,18 @@ def newest_delivery(deliveries: DataFrame) -> int | None:
     return deliveries.selectExpr("unix_micros(max(fetched_at))").first()[0]
 
 
-def grown_deliveries(stored: DataFrame, pieces: DataFrame) -> DataFrame:
-    """All rows, stored and new, of the deliveries to which the pieces add something.
+def new_rows(stored: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The rows of the pieces that aren't stored yet.
 
     A row is known by its ``fetched_at`` and ``line_no``, so pieces may come again. One that comes again with
     other cells fails the job, as the line numbers then can't be trusted.
     """
-    cells = [name for name in pieces.columns if name not in (*_ROW_KEY, "landed_at")]
-    known = stored.select(*_ROW_KEY, F.xxhash64(*cells).alias("_cells"))
-    is_same = F.col("_cells") == F.xxhash64(*cells)
+    cells = F.struct(*(f"`{name}`" for name in pieces.columns if name not in (*_ROW_KEY, "landed_at")))
+    known, stored_cells = stored.select(*_ROW_KEY, cells.alias("_cells")), F.col("_cells")
     clash = F.expr("'Line ' || line_no || ' of the delivery of ' || fetched_at || ' has changed'")
-    is_new = F.when(F.col("_cells").isNull(), True).when(is_same, False).otherwise(F.raise_error(clash))
-    added = stage(pieces.join(known, _ROW_KEY, "left").where(is_new).select(*pieces.columns), "new-rows")
-    # The broadcast holds one row per delivery.
-    grown = F.broadcast(added.select("fetched_at").distinct())
-    return added.unionByName(stored.join(grown, "fetched_at", "left_semi"))
+    is_same = stored_cells.eqNullSafe(cells)
+    is_new = F.when(stored_cells.isNull(), True).when(is_same, False).otherwise(F.raise_error(clash))
+    return pieces.join(known, _ROW_KEY, "left").where(is_new).drop("_cells")
 
 
 def delivery_sequence(rows: DataFrame) -> DataFrame:
@@ -55,10 +51,9 @@ def delivery_changes(deliveries: DataFrame, baseline: DataFrame | None = None) -
     it is only the starting point and reports no changes.
     """
     sequence = delivery_sequence(deliveries)
-    sums = clean_migration(deliveries).groupBy("fetched_at", *_KEY).agg(F.expr("sum(arrivals) AS total"))
     # A sum is the new value in its own delivery and the old value in the next.
     own = "if(position > 1, fetched_at, NULL)" if baseline is None else "fetched_at"
-    sides = join_lookup(sums, sequence, ["fetched_at"], spread_by=_KEY).selectExpr(
+    sides = join_lookup(_sums(deliveries), sequence, ["fetched_at"], spread_by=_KEY).selectExpr(
         *_KEY, "total", f"stack(2, {own}, true, replaced_at, false) AS (fetched_at, is_new)"
     )
     if baseline is not None:
@@ -96,3 +91,28 @@ def apply_changes(rollup: DataFrame, changes: DataFrame) -> DataFrame:
         )
         .where("total_arrivals IS NOT NULL")
     )
+
+
+def merge_deliveries(rollup: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The rollup after the changes of whole deliveries, which are all later than it."""
+    return apply_changes(rollup, delivery_changes(deliveries, baseline=rollup))
+
+
+def rollup_history(deliveries: DataFrame, sequence: DataFrame, baseline: DataFrame) -> DataFrame:
+    """The rollup that `merge_deliveries` gives after each one of the deliveries, all in one plan.
+
+    ``sequence`` has one row per delivery, empty ones included, with its ``fetched_at`` and its ``position``
+    after the baseline, from 1. Its columns are added to the rollups' rows.
+    """
+    placed = _sums(deliveries).join(F.broadcast(sequence), "fetched_at")
+    own = placed.selectExpr("* EXCEPT (total)", "total AS total_arrivals", "fetched_at AS last_updated")
+    rows = own.unionByName(baseline.selectExpr("*", "0L AS position"), allowMissingColumns=True)
+    # A key has at most one row per delivery here, so the windows stay small.
+    by_key = "OVER (PARTITION BY country_name, year ORDER BY position)"
+    is_same = f"lag(position) {by_key} = position - 1 AND lag(total_arrivals) {by_key} = total_arrivals"
+    changes = rows.withColumn("last_updated", F.expr(f"if({is_same}, NULL, last_updated)"))
+    return changes.withColumn("last_updated", F.expr(f"max(last_updated) {by_key}")).where("position > 0")
+
+
+def _sums(deliveries: DataFrame) -> DataFrame:
+    return clean_migration(deliveries).groupBy("fetched_at", *_KEY).agg(F.expr("sum(arrivals) AS total"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from statmart.domain import UNPLACED
 from statmart.functions.cells import has_text, trimmed
+from statmart.functions.sql_text import listed
 from statmart.operators.numbering import number_rows
 
 # The country dimension's natural key, its surrogate key, and the order in which new members get theirs.
@@ -38,24 +39,24 @@ def delivered_countries(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def upsert_countries(current: DataFrame, members: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The country dimension after merging in members from `feed_countries` or `delivered_countries`."""
-    return upsert_dimension(current, with_region(members, lookup), *_COUNTRY_KEYS)
+def country_changes(current: DataFrame, members: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The `dimension_changes` of merging in members from `feed_countries` or `delivered_countries`."""
+    return dimension_changes(current, with_region(members, lookup), *_COUNTRY_KEYS)
 
 
 def new_countries(current: DataFrame, members: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Only the rows that `upsert_countries` would add."""
+    """Only the rows that `country_changes` adds."""
     return _new_members(current, with_region(members, lookup), *_COUNTRY_KEYS)
 
 
-def upsert_dimension(
+def dimension_changes(
     current: DataFrame, incoming: DataFrame, key: str, surrogate: str, order: Sequence[str]
 ) -> DataFrame:
-    """Merge members, one row per ``key``, into a dimension.
+    """The rows that change, or are added, when members with one row per ``key`` are merged into a dimension.
 
     Known members take the incoming attributes but keep their ``surrogate`` key and ``created_at``.
     New members get the next keys in the given order, and absent members stay. Merging the same members
-    again changes nothing.
+    again gives no rows.
     """
 
     def merged(name: str) -> str:
@@ -65,12 +66,27 @@ def upsert_dimension(
             return "greatest(old.updated_at, new.updated_at) AS updated_at"
         return f"if(new.{key} IS NULL, old.{name}, new.{name}) AS {name}"
 
-    matched = current.alias("old").join(incoming.alias("new"), F.expr(f"old.{key} = new.{key}"), "left")
-    known = matched.selectExpr(*map(merged, current.columns))
+    matched = current.alias("old").join(incoming.alias("new"), F.expr(f"old.{key} = new.{key}"))
+    after = f"struct({listed(map(merged, current.columns))}) AS after"
+    both = matched.selectExpr("struct(old.*) AS before", after)
+    known = both.where("before IS DISTINCT FROM after").select("after.*")
     added = _new_members(current, incoming, key, surrogate, order)
     return known.unionByName(added, allowMissingColumns=True).select(*current.columns)
 
 
+def with_country_keys(members: DataFrame, current: DataFrame) -> DataFrame:
+    """Stage rows that are unique on ``country_name``, with the ``country_id`` that each has or would get.
+
+    A member that ``is_new`` gets its key in the order of ``first_line``.
+    """
+    known = members.join(current.select("country_name", "country_id"), "country_name", "left")
+    marked = known.selectExpr("*", "country_id IS NULL AS is_new")
+    last_key = current.selectExpr("ifnull(max(country_id), 0)").first()[0]
+    numbered = number_rows(marked, [F.desc("is_new"), "first_line"])
+    key = f"ifnull(country_id, {last_key} + position) AS country_id"
+    return numbered.selectExpr("* EXCEPT (country_id, position)", key)
+
+
 def _new_members(
     current: DataFrame, incoming: DataFrame, key: str, surrogate: str, order: Sequence[str]
 ) -> DataFrame:

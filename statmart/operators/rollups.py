@@ -55,12 +55,13 @@ def country_rollup(yearly: DataFrame) -> DataFrame:
 
 
 def add_to_country_rollup(rollup: DataFrame, added: DataFrame, yearly_before: DataFrame) -> DataFrame:
-    """The all-time rollup with yearly rows added. A year that ``yearly_before`` has isn't counted again."""
+    """The all-time rows that added yearly ones change. A year in ``yearly_before`` isn't counted again."""
     known = yearly_before.selectExpr("country_id", "year", "0L AS new_years")
     spans = added.join(known, ["country_id", "year"], "left").selectExpr(
         "country_id", *_TOTALS, *_YEAR_AS_SPAN, "ifnull(new_years, 1) AS years_count"
     )
-    return _by_country(rollup.select(*spans.columns).unionByName(spans))
+    touched = rollup.join(added, "country_id", "left_semi")
+    return _by_country(touched.select(*spans.columns).unionByName(spans))
 
 
 def with_country(rollup: DataFrame, countries: DataFrame) -> DataFrame:

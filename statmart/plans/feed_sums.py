@@ -5,11 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statmart.domain import CALENDAR
 from statmart.functions.times import in_utc
 from statmart.operators.cleaning import IS_LOADABLE, rejection_reason, screen_migration
-from statmart.operators.dimensions import feed_countries, new_countries
-from statmart.operators.rollups import country_rollup, with_country_id, with_flows
+from statmart.operators.dimensions import feed_countries, new_countries, with_country_keys, with_region
+from statmart.operators.rollups import with_country_id, with_flows
 from statmart.scratch import stage, temporary_stages
+from statmart.session import run_together
 from statmart.sources.warehouse import Warehouse, as_declared
 
 
@@ -32,13 +34,40 @@ def add_countries(warehouse: Warehouse, sums: DataFrame, lookup: DataFrame, run_
     """
     members = feed_countries(sums.withColumnRenamed("country_name", "country"), run_time)
     added = new_countries(warehouse.table("dim_country"), members, lookup)
-    warehouse.storage("dim_country").append(as_declared("dim_country", added, run_time))
+    warehouse.storage("dim_country").insert(as_declared("dim_country", added, run_time))
     return with_country_id(sums.where(IS_LOADABLE), warehouse.table("dim_country"))
 
 
 def load_country_rollup(warehouse: Warehouse, feed: DataFrame, lookup: DataFrame) -> None:
-    """Replace ``agg_migration_by_country`` in a single pass over the feed."""
+    """Replace ``agg_migration_by_country``, and add the countries that it needs, in one pass over the feed.
+
+    The feed is summed straight to one row per country, and both tables are written from those rows, side by
+    side. If only one of them succeeds, repeating the call gives the same keys and completes the other.
+    """
     run_time = in_utc()
     with temporary_stages(warehouse.spark):
-        yearly = add_countries(warehouse, sum_feed(feed), lookup, run_time)
-        warehouse.replace("agg_migration_by_country", country_rollup(yearly), run_time)
+        keyed = with_country_keys(_sum_countries(feed), warehouse.table("dim_country"))
+
+        def write_countries() -> None:
+            added = with_region(keyed.where("is_new"), lookup)
+            warehouse.storage("dim_country").insert(as_declared("dim_country", added, run_time))
+
+        def write_rollup() -> None:
+            sums = with_flows(keyed.where("years_count > 0")).selectExpr("*", "country_id AS agg_id")
+            warehouse.replace("agg_migration_by_country", sums, run_time)
+
+        run_together(warehouse.spark, [write_countries, write_rollup])
+
+
+def _sum_countries(feed: DataFrame) -> DataFrame:
+    """Every name's ``first_line`` and the all-time figures of its loadable rows. Years count as bits."""
+    loadable = f"FILTER (WHERE {IS_LOADABLE})"
+    years = f"bit_or(shiftleft(1L, year_no - {CALENDAR.first})) {loadable}"
+    countries = screen_migration(feed).where("country_name != ''").groupBy("country_name")
+    return countries.agg(
+        F.expr("min(line_no) AS first_line"),
+        F.expr(f"sum(arrivals) {loadable} AS total_arrivals"),
+        F.expr(f"min(year_no) {loadable} AS first_year"),
+        F.expr(f"max(year_no) {loadable} AS last_year"),
+        F.expr(f"bit_count({years}) AS years_count"),
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from statmart.functions.times import in_utc
 from statmart.operators import cleaning, facts, rollups
-from statmart.operators.dimensions import feed_countries, upsert_countries
+from statmart.operators.dimensions import country_changes, feed_countries
 from statmart.operators.numbering import LineIndex
 from statmart.plans.run_log import Counters, Job, RunLog
 from statmart.scratch import stage, temporary_stages
@@ -151,12 +151,18 @@ class WarehouseLoad:
             rows = rollups.country_rollup(self._table("agg_migration_yearly"))
             self._replace("agg_migration_by_country", rows)
 
+    def log_unchanged(self) -> None:
+        """Log the jobs of the migration feed as done, with counters of 0, when it is what was last loaded."""
+        for name, target in (("etl_countries", "dim_country"), ("etl_migration", "fact_migration")):
+            self.log.record(Job(name, self._source_file("migration_feed"), target), in_utc(), Counters())
+
     def _load_countries(self) -> DataFrame | None:
         """The job behind `countries`. Unless it fails, it returns the feed's names, which stay staged."""
         with self._logged("etl_countries", "migration_feed", "dim_country", log_success=True) as counters:
             members = stage(feed_countries(self.feeds.read("migration_feed"), self.run_time), "countries")
             lookup = region_lookup(self.warehouse, self.feeds)
-            self._replace("dim_country", upsert_countries(self._table("dim_country"), members, lookup))
+            changes = country_changes(self._table("dim_country"), members, lookup)
+            self.warehouse.upsert("dim_country", changes, self.run_time)
             counters.processed = counters.inserted = members.count()
             return members
         return None

@@ -5,30 +5,34 @@ of them again, and leaves its tables as if all pieces so far had come at once.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statmart.functions.times import in_utc, utc_date
 from statmart.operators.cleaning import clean_migration
-from statmart.operators.deliveries import apply_changes, delivery_changes
-from statmart.operators.dimensions import delivered_countries, upsert_countries
-from statmart.plans.load import WarehouseLoad
+from statmart.operators.deliveries import merge_deliveries
+from statmart.operators.dimensions import country_changes, delivered_countries
+from statmart.plans.load import WarehouseLoad, region_lookup
 from statmart.scratch import stage, temporary_stages
 from statmart.session import parse_schema, run_together
 from statmart.sources.archive import ArchivedDataset, DeliveryLog
 from statmart.sources.feeds import Feeds
 from statmart.sources.lake import Lake
-from statmart.sources.tables import PartitionedTable, VersionedTable
+from statmart.sources.manifest import Manifest
+from statmart.sources.partitions import PartitionedTable
+from statmart.sources.tables import VersionedTable
 from statmart.sources.warehouse import Warehouse
 
 # The lake's (domain, dataset) of the deliveries.
 SNAPSHOTS = ("migration", "snapshots")
 
 _ROLLUP_COLUMNS = "country_name string, year int, total_arrivals bigint, last_updated timestamp"
+# The tables that a refresh loads.
+_LOADED = "dim_country", "fact_migration", "rejected_rows", "agg_migration_yearly", "agg_migration_by_country"
 
 
 def refresh_warehouse(
@@ -41,7 +45,8 @@ def refresh_warehouse(
     """The recurring job: land the pieces, back up what they replace, and reload the warehouse.
 
     The facts, rejected rows and rollups become those of the newest delivery, as far as it has landed, and
-    countries keep their ids. The result is one row that describes what is stored afterwards.
+    countries keep their ids. If they already are, the load is only logged, with counters of 0. The result
+    is one row that describes what is stored afterwards.
     """
     spark, dataset = lake.spark, current_snapshot(lake, pieces.schema)
 
@@ -49,7 +54,19 @@ def refresh_warehouse(
         dataset.replace(pieces)
         feeds = Feeds(spark, migration_feed=dataset.current.read(), country_lookup=lookup)
         load = WarehouseLoad(warehouse, feeds, run_time, keep_going=False)
-        run_together(spark, [load.run, load.quarantine])
+        loaded = Manifest(spark, f"{warehouse.root}/_refreshed")
+        digest = F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))
+        regions = region_lookup(warehouse, feeds).select(digest).first()[0]
+
+        def state() -> dict:
+            tables = [warehouse.storage(name).current() for name in _LOADED]
+            return {"pieces": dataset.current.folders(), "regions": regions, "tables": tables}
+
+        if loaded.read() == state():
+            load.log_unchanged()
+        else:
+            run_together(spark, [load.run, load.quarantine])
+            loaded.write(state())
 
     raw, _ = run_together(spark, [partial(lake.land, pieces, *SNAPSHOTS), reload])
     figures = {
@@ -73,10 +90,10 @@ def refresh_lake(lake: Lake, pieces: DataFrame) -> DataFrame:
     process_snapshots(lake, raw, days)
     dataset = current_snapshot(lake, pieces.schema)
     dataset.replace(pieces)
-    return _catch_up(revised_rollup(lake), dataset.history)
+    return catch_up(lake, dataset.history)
 
 
-def current_snapshot(lake: Lake, schema: StructType) -> ArchivedDataset:
+def current_snapshot(lake: Lake, schema: StructType | None = None) -> ArchivedDataset:
     """The curated dataset of the newest delivery, with its backups."""
     return ArchivedDataset(lake.spark, lake.path("curated", *SNAPSHOTS), schema)
 
@@ -92,42 +109,54 @@ def merge_countries(warehouse: Warehouse, deliveries: DataFrame, lookup: DataFra
     """Merge the countries of whole deliveries, oldest first, into ``dim_country``, and return that."""
     with temporary_stages(warehouse.spark):
         members = stage(delivered_countries(deliveries), "countries")
-        merged = upsert_countries(warehouse.table("dim_country"), members, lookup)
-        return warehouse.replace("dim_country", merged, in_utc())
+        changes = country_changes(warehouse.table("dim_country"), members, lookup)
+        warehouse.upsert("dim_country", changes, in_utc())
+    return warehouse.table("dim_country")
 
 
 def revised_rollup(lake: Lake) -> VersionedTable:
     """The curated table of arrivals by country and year as last revised."""
-    path = lake.path("curated", "migration", "yearly_arrivals")
-    return VersionedTable(lake.spark, path, parse_schema(_ROLLUP_COLUMNS))
+    return _rollup_table(lake, "yearly_arrivals")
+
+
+def compacted_rollup(lake: Lake) -> VersionedTable:
+    """The `revised_rollup` as it stood after the last discarded delivery, with which it is marked."""
+    return _rollup_table(lake, "yearly_arrivals_compacted")
+
+
+def first_uncompacted(lake: Lake) -> int | None:
+    """From when on deliveries are not in the `compacted_rollup`; ``None`` if it holds none."""
+    last = compacted_rollup(lake).mark()
+    return None if last is None else last + 1
 
 
 def merge_rollup(lake: Lake, pieces: DataFrame) -> DataFrame:
     """Add the pieces to the lake's deliveries, merge their changes into the stored rollup and return it."""
     deliveries = current_snapshot(lake, pieces.schema).history
     deliveries.add(pieces)
-    return _catch_up(revised_rollup(lake), deliveries)
+    return catch_up(lake, deliveries)
 
 
-def _catch_up(rollup: VersionedTable, deliveries: DeliveryLog) -> DataFrame:
-    """Bring the rollup up to date with the deliveries that have grown since it was last written.
+def catch_up(lake: Lake, deliveries: DeliveryLog) -> DataFrame:
+    """Bring the `revised_rollup` up to date with the deliveries that have grown since it was last written.
 
     The rollup as it was before the newest delivery is kept beside it. A further piece of that delivery, or
-    a newer one, is merged from there; only a piece of an older one makes the merge start from the first.
+    a newer one, is merged from there; a piece of an older one is merged from the `compacted_rollup`.
     """
+    rollup, earlier = revised_rollup(lake), _rollup_table(lake, "yearly_arrivals_before")
     changes, seen = deliveries.last_changes(), rollup.mark() or 0
     grown = [name for name, number in changes.items() if number > seen]
     if not grown:
         return rollup.read()
-    newest, earlier = max(changes), replace(rollup, path=f"{rollup.path}_before")
-    base, start = earlier.read(), earlier.mark()
-    if start is not None and start > min(grown):
-        base, start = base.limit(0), None
-    with temporary_stages(rollup.spark):
+    newest, base, start = max(changes), earlier.read(), earlier.mark()
+    if start is None or start > min(grown):
+        base, start = compacted_rollup(lake).read(), first_uncompacted(lake)
+    with temporary_stages(lake.spark):
         if start != newest:
-            base = earlier.replace(_merged(base, deliveries.read(start, before=newest)), mark=newest)
-        return rollup.replace(_merged(base, deliveries.read(newest)), mark=max(changes.values()))
+            base = earlier.replace(merge_deliveries(base, deliveries.read(start, newest)), mark=newest)
+        return rollup.replace(merge_deliveries(base, deliveries.read(newest)), mark=max(changes.values()))
 
 
-def _merged(rollup: DataFrame, deliveries: DataFrame) -> DataFrame:
-    return apply_changes(rollup, delivery_changes(deliveries, baseline=rollup))
+def _rollup_table(lake: Lake, dataset: str) -> VersionedTable:
+    path = lake.path("curated", "migration", dataset)
+    return VersionedTable(lake.spark, path, parse_schema(_ROLLUP_COLUMNS))

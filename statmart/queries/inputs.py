@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from statmart.operators.cleaning import series_points
 from statmart.plans.load import WarehouseLoad
-from statmart.scratch import scratch_folder
+from statmart.scratch import scratch_store
 from statmart.sources.feeds import Feeds, read_feed
 from statmart.sources.lake import Lake
 from statmart.sources.warehouse import Warehouse
@@ -23,12 +23,12 @@ def payloads_of(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
 
 def new_lake(spark: SparkSession) -> Lake:
     """An empty lake in a new scratch folder."""
-    return Lake(spark, scratch_folder(spark, "lake"))
+    return Lake(spark, scratch_store(spark, "lake"))
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in a new scratch folder."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
+    return Warehouse(spark, scratch_store(spark, "warehouse"))
 
 
 def new_load(spark: SparkSession, data_dir: str) -> WarehouseLoad:

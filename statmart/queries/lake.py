@@ -8,8 +8,9 @@ from statmart.operators.cleaning import MIGRATION_COLUMNS
 from statmart.operators.deliveries import delivery_changes
 from statmart.operators.shaping import union_all
 from statmart.plans import snapshots
+from statmart.plans.retention import Retention
 from statmart.queries.inputs import new_lake, new_warehouse
-from statmart.scratch import scratch_folder
+from statmart.scratch import remove_from_store, scratch_folder
 from statmart.sources.archive import ArchivedDataset
 from statmart.sources.feeds import Feeds, read_feed
 
@@ -55,6 +56,20 @@ def archive_and_expire_versions(spark: SparkSession, data_dir: str) -> DataFrame
     return backups.select("line_no", "version_ts", "version_label", "fetched_at", *MIGRATION_COLUMNS)
 
 
+def expire_and_restore_backups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill for retention: the yearly rollup of every kept version, once the expired backups are gone.
+
+    What had landed by the newest delivery's last piece is loaded into a throwaway lake, whose expired backups
+    are then discarded and removed. Only after that do the late pieces follow.
+    """
+    lake, pieces, landed = new_lake(spark), _deliveries(spark, data_dir), F.unix_micros("landed_at")
+    last_piece = F.lit(pieces.select(F.max_by(landed, F.struct("fetched_at", landed))).first()[0])
+    snapshots.merge_rollup(lake, pieces.where(landed <= last_piece))
+    remove_from_store(spark, Retention(lake).expire())
+    snapshots.merge_rollup(lake, pieces.where(landed > last_piece))
+    return Retention(lake).rollups()
+
+
 def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country-year figures that each delivery added, removed or revised."""
     return delivery_changes(_deliveries(spark, data_dir))

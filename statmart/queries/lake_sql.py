@@ -59,6 +59,32 @@ SELECT line_no, version_ts, strftime(version_ts, '%Y-%m-%dT%H-%M-%S-%gZ') AS ver
        {utc("fetched_at")} AS fetched_at, country, year, estimate
 FROM snapshot_rows JOIN versions USING (fetched_at) WHERE version_ts >= newest - INTERVAL 90 DAY"""
 
+# A late row is passed over if its delivery is no later than one that was discarded before it landed.
+EXPIRE_AND_RESTORE_BACKUPS = f"""
+WITH timed AS (
+    SELECT * REPLACE ({utc("fetched_at")} AS fetched_at), max({utc("fetched_at")}) OVER () AS newest,
+           landed_at > first(landed_at) OVER (ORDER BY fetched_at DESC, landed_at DESC) AS is_late
+    FROM snapshot_rows),
+discarded AS (
+    SELECT fetched_at AS gone FROM timed WHERE NOT is_late GROUP BY fetched_at, newest
+    QUALIFY lead(fetched_at) OVER (ORDER BY fetched_at) < newest - INTERVAL 90 DAY),
+taken AS (
+    SELECT * FROM timed WHERE NOT is_late OR NOT EXISTS (SELECT 1 FROM discarded WHERE fetched_at <= gone)),
+deliveries AS (
+    SELECT fetched_at, newest, row_number() OVER (ORDER BY fetched_at) AS n,
+           lead(fetched_at) OVER (ORDER BY fetched_at) AS version_ts
+    FROM taken GROUP BY fetched_at, newest),
+sums AS (
+    SELECT fetched_at, {text("country")} AS country_name, {YEAR} AS year,
+           sum(coalesce({integer("estimate")}, 0))::BIGINT AS total_arrivals
+    FROM taken WHERE {text("country")} IS NOT NULL AND {YEAR} BETWEEN 2013 AND 2026 GROUP BY 1, 2, 3),
+streaks AS (
+    SELECT *, n - row_number() OVER (PARTITION BY country_name, year, total_arrivals ORDER BY n) AS streak
+    FROM sums JOIN deliveries USING (fetched_at))
+SELECT fetched_at, country_name, year, version_ts, total_arrivals,
+       min(fetched_at) OVER (PARTITION BY country_name, year, total_arrivals, streak) AS last_updated
+FROM streaks QUALIFY version_ts IS NULL OR version_ts >= newest - INTERVAL 90 DAY"""
+
 SNAPSHOT_REVISIONS = f"""
 WITH {_COMPARED}
 SELECT fetched_at, country_name, year,

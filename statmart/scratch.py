@@ -7,7 +7,7 @@ only the columns they need, and joins see their true size.
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -18,6 +18,7 @@ from statmart.sources.folders import hadoop_path
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
+_stores: set[str] = set()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -26,6 +27,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{own_part}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_store(spark: SparkSession, purpose: str) -> str:
+    """A `scratch_folder` for a throwaway lake or warehouse, within which `remove_from_store` may remove."""
+    _stores.add(folder := scratch_folder(spark, purpose))
+    return folder
+
+
+def remove_from_store(spark: SparkSession, folders: Iterable[str]) -> None:
+    """Remove folders of a `scratch_store` that this very run has made. Any other path is refused."""
+    for folder in folders:
+        if ".." in folder.split("/") or not any(folder.startswith(f"{store}/") for store in tuple(_stores)):
+            raise ValueError(f"{folder} is not in a scratch store of this run")
+        _remove(spark, folder)
+
+
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to a new scratch folder and read them back, which cuts their lineage."""
     spark = rows.sparkSession
@@ -49,8 +64,12 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
     finally:
         _temporary_folders.reset(token)
         for folder in made:
-            file_system, path = hadoop_path(spark, folder)
-            file_system.delete(path, True)
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, path = hadoop_path(spark, folder)
+    file_system.delete(path, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:

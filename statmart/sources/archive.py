@@ -1,103 +1,128 @@
 """Deliveries put together from their pieces, and a dataset that is backed up before each overwrite."""
 
+from dataclasses import dataclass
 from datetime import datetime, timedelta
-from itertools import pairwise
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from statmart.functions.times import epoch_micros, file_stamp
-from statmart.operators.deliveries import grown_deliveries
-from statmart.scratch import temporary_stages
+from statmart.operators.deliveries import new_rows
 from statmart.session import literal_rows
-from statmart.sources.tables import PartitionedTable, VersionedTable
+from statmart.sources.partitions import PartitionedTable, stored_schema
 
 RETENTION = timedelta(days=90)
 _DELIVERY = "fetched_micros"
 
 
 class DeliveryLog:
-    """Every delivery with all its rows that have landed so far, in a folder of its own.
+    """Every delivery with all its rows that have landed so far. Each row is written once, as its piece lands.
 
     A delivery is named by its ``fetched_at`` in microseconds since 1970. ``schema`` is that of the rows, and
-    includes ``fetched_at`` and ``line_no``.
+    includes ``fetched_at`` and ``line_no``; a log that has been written knows its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        with_name = StructType([*schema.fields, StructField(_DELIVERY, LongType())])
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+        name = StructField(_DELIVERY, LongType())
+        with_name = stored_schema(spark, path) if schema is None else StructType([*schema.fields, name])
         self.table = PartitionedTable(spark, path, with_name, _DELIVERY)
 
     def add(self, pieces: DataFrame) -> None:
-        """Add rows of any deliveries, in any order and however often. Only those that grow are rewritten."""
-        rows = pieces.withColumn(_DELIVERY, F.unix_micros("fetched_at"))
-        if not self.names():
-            self.table.replace_partitions(rows)
-            return
-        brought = [row[0] for row in rows.select(_DELIVERY).distinct().collect()]
-        with temporary_stages(rows.sparkSession):
-            stored = self.table.read().where(F.col(_DELIVERY).isin(brought))
-            self.table.replace_partitions(grown_deliveries(stored, rows))
-
-    def names(self) -> list[int]:
-        """The deliveries, oldest first."""
-        return sorted(map(int, self.table.partitions()))
+        """Add rows of any deliveries, in any order and however often. Only new rows are written.
+
+        A delivery that is no later than a discarded one has expired as well, and is passed over.
+        """
+        rows, discarded = pieces.withColumn(_DELIVERY, F.unix_micros("fetched_at")), self.table.mark()
+        if discarded is not None:
+            rows = rows.where(F.col(_DELIVERY) > discarded)
+        if self.names():
+            brought = [name for (name,) in rows.select(_DELIVERY).distinct().collect()]
+            rows = new_rows(self.table.read(brought), rows)
+        self.table.append(rows, mark=discarded)
+
+    def discard(self, through: int) -> None:
+        """Drop the deliveries up to one for good. Their folders are no longer opened, and may be removed."""
+        self.table.drop((name for name in self.names() if name <= through), mark=through)
+
+    def names(self, first: int | None = None) -> list[int]:
+        """The deliveries, or those from one on, oldest first."""
+        return sorted(name for name in map(int, self.table.partitions()) if first is None or name >= first)
 
     def last_changes(self) -> dict[int, int]:
         """For each delivery, the number of the addition in which it last grew."""
         return {int(name): number for name, number in self.table.written_in().items()}
 
+    def folders(self, names: list[int]) -> list[str]:
+        """The folders of these deliveries' pieces."""
+        partitions = self.table.partitions()
+        return [folder for name in names for folder in partitions[str(name)]]
+
     def read(self, first: int | None = None, before: int | None = None) -> DataFrame:
         """The rows of all deliveries, or of a range of them. Other folders aren't opened."""
-        rows = self.table.read()
-        if first is not None:
-            rows = rows.where(F.col(_DELIVERY) >= first)
-        if before is not None:
-            rows = rows.where(F.col(_DELIVERY) < before)
-        return rows.drop(_DELIVERY)
+        wanted = [name for name in self.names(first) if before is None or name < before]
+        return self.table.read(wanted).drop(_DELIVERY)
+
+    def sequence(self, first: int | None = None) -> DataFrame:
+        """Each delivery's ``position``, its ``fetched_at``, and the next one's as ``version_ts`` or null."""
+        names = self.names(first)
+        rows = [(position, *pair) for position, pair in enumerate(zip_longest(names, names[1:]), 1)]
+        return literal_rows(self.table.spark, rows, "position bigint, own bigint, next bigint").selectExpr(
+            "position", "timestamp_micros(own) AS fetched_at", "timestamp_micros(next) AS version_ts"
+        )
+
+
+@dataclass(frozen=True)
+class NewestDelivery:
+    """The newest delivery of a log. It is the log's own pieces, so making it current copies nothing."""
+
+    log: DeliveryLog
+
+    def read(self) -> DataFrame:
+        """All its rows that have landed so far."""
+        return self.log.read(first=max(self.log.names(), default=None))
+
+    def folders(self) -> list[str]:
+        """The folders that hold those rows; they are the same for as long as the rows are."""
+        return self.log.folders(self.log.names()[-1:])
 
 
 class ArchivedDataset:
     """The ``current`` delivery of a dataset, and the ``history`` that serves those which it replaced.
 
     A delivery enters the history as it lands, so it is backed up before anything can replace it. Its backup
-    is dated by the delivery that follows it in ``fetched_at`` order, whichever of them landed first.
+    is dated by the delivery that follows it in ``fetched_at`` order, whichever of them landed first. It
+    expires when that lies more than ``keep`` before ``now``, which by default is the current delivery's time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
-        self.current = VersionedTable(spark, f"{root}/current", schema)
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | None = None):
         self.history = DeliveryLog(spark, f"{root}/history", schema)
+        self.current = NewestDelivery(self.history)
 
     def replace(self, pieces: DataFrame) -> None:
-        """Add whole deliveries or pieces of them, and make all known rows of the newest the current dataset.
-
-        The history is written first, so a stop in between loses nothing and the call can simply be repeated.
-        """
+        """Add whole deliveries or pieces of them. The newest becomes current in the same single step."""
         self.history.add(pieces)
-        if changes := self.history.last_changes():
-            newest = max(changes)
-            if changes[newest] != self.current.mark():
-                self.current.replace(self.history.read(first=newest), mark=changes[newest])
 
-    def retained(self, now: datetime | None = None, keep: timedelta = RETENTION) -> DataFrame:
-        """The rows that were replaced no more than ``keep`` ago, with ``version_ts`` and ``version_label``.
+    def kept_names(self, now: datetime | None = None, keep: timedelta = RETENTION) -> list[int]:
+        """The deliveries whose backups haven't expired, and the current one."""
+        names = self.history.names()
+        end = epoch_micros(now) if now else max(names, default=0)
+        oldest_kept = end - keep // timedelta(microseconds=1)
+        return [own for own, later in zip_longest(names, names[1:]) if later is None or later >= oldest_kept]
 
-        Age counts back from ``now``, by default the current delivery's time. Expired folders aren't read.
-        """
-        oldest_kept = self._oldest_kept(now, keep)
-        kept = [pair for pair in pairwise(self.history.names()) if pair[1] >= oldest_kept]
-        rows = self.history.read(first=kept[0][0] if kept else None)
-        versions = literal_rows(rows.sparkSession, kept, "own bigint, next bigint").selectExpr(
-            "timestamp_micros(own) AS fetched_at", "timestamp_micros(next) AS version_ts"
-        )
-        stamped = rows.join(F.broadcast(versions), "fetched_at").select(*rows.columns, "version_ts")
-        return stamped.withColumn("version_label", file_stamp("version_ts"))
+    def expired_names(self, now: datetime | None = None, keep: timedelta = RETENTION) -> list[int]:
+        """The deliveries before the `kept_names` that haven't been discarded yet."""
+        return self.history.names()[: -len(self.kept_names(now, keep))]
 
-    def expired(self, now: datetime | None = None, keep: timedelta = RETENTION) -> list[str]:
-        """The folders of the backups that `retained` no longer serves, which housekeeping may remove."""
-        oldest_kept, folders = self._oldest_kept(now, keep), self.history.table.partitions()
-        return [folders[str(own)] for own, later in pairwise(self.history.names()) if later < oldest_kept]
+    def retained(self, now: datetime | None = None, keep: timedelta = RETENTION) -> DataFrame:
+        """The rows of the unexpired backups, with ``version_ts`` and ``version_label``."""
+        kept = self.kept_names(now, keep)
+        rows = self.history.read(min(kept, default=None), before=max(kept, default=None))
+        # The broadcast holds one row per delivery.
+        stamped = rows.join(F.broadcast(self.history.sequence()), "fetched_at")
+        return stamped.select(*rows.columns, "version_ts", file_stamp("version_ts").alias("version_label"))
 
-    def _oldest_kept(self, now: datetime | None, keep: timedelta) -> int:
-        end = epoch_micros(now) if now else max(self.history.names(), default=0)
-        return end - keep // timedelta(microseconds=1)
+    def expired(self, now: datetime | None = None, keep: timedelta = RETENTION) -> list[str]:
+        """The folders of the `expired_names`. They may be removed once the history has discarded them."""
+        return self.history.folders(self.expired_names(now, keep))

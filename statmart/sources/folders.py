@@ -27,12 +27,6 @@ def modified_at(spark: SparkSession, uri: str) -> datetime:
     return datetime.fromtimestamp(file_system.getFileStatus(location).getModificationTime() / 1000, UTC)
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create an empty folder, and any that it lies in."""
-    file_system, location = hadoop_path(spark, folder)
-    file_system.mkdirs(location)
-
-
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` for a path, with the session's credentials."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

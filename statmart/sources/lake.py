@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statmart.functions.times import utc_date
-from statmart.operators.deliveries import grown_deliveries
-from statmart.scratch import temporary_stages
-from statmart.sources.tables import VERSION_COLUMN, PartitionedTable
+from statmart.operators.deliveries import new_rows
+from statmart.sources.partitions import PartitionedTable, stored_schema
 
 ZONES = ("raw", "processed", "curated")
 DOMAINS = ("migration", "demographics", "economic", "geographic")
@@ -39,10 +38,9 @@ class Lake:
     def dataset(
         self, zone: str, domain: str, dataset: str, schema: StructType | None = None
     ) -> PartitionedTable:
-        """A dated dataset. Without a schema it must already hold files to take one from."""
+        """A dated dataset. Without a schema it must have been written before."""
         path = self.path(zone, domain, dataset)
-        schema = schema or self.spark.read.parquet(path).drop(VERSION_COLUMN).schema
-        return PartitionedTable(self.spark, path, schema, DATE)
+        return PartitionedTable(self.spark, path, schema or stored_schema(self.spark, path), DATE)
 
     def copy(self, rows: DataFrame, domain: str, dataset: str, day: date) -> PartitionedTable:
         """Make the rows the raw zone's copy for one date, in place of any earlier copy of that date."""
@@ -55,20 +53,20 @@ class Lake:
         """Copy deliveries, told apart by ``fetched_at``, into the raw zone under their UTC dates.
 
         A date keeps only its latest delivery, whether that is among these or was landed before. It may come
-        in pieces, which are put together by ``line_no``. A missing input (``None``) is skipped.
+        in pieces, which are put together by ``line_no``; only rows that are new are written. A missing
+        input (``None``) is skipped.
         """
         if deliveries is None:
             return None
         dated = deliveries.withColumn(DATE, utc_date("fetched_at"))
         raw = self.dataset("raw", domain, dataset, dated.schema)
-        # Both broadcasts hold one row per calendar day. The first also limits the read to those days.
-        incoming = dated.groupBy(DATE).agg(F.expr("max(fetched_at) AS fetched_at"))
-        stored = raw.read().join(F.broadcast(incoming.select(DATE)), DATE, "left_semi")
-        both = incoming.unionByName(stored.select(DATE, "fetched_at"))
-        latest = F.broadcast(both.groupBy(DATE).agg(F.expr("max(fetched_at) AS fetched_at")))
-        earlier, pieces = (rows.join(latest, "fetched_at", "left_semi") for rows in (stored, dated))
-        with temporary_stages(self.spark):
-            raw.replace_partitions(grown_deliveries(earlier, pieces) if raw.partitions() else pieces)
+        # One row per calendar day is collected. A stored date is labelled with its delivery's time.
+        fetched, held = F.unix_micros("fetched_at"), raw.labels()
+        brought = {str(day): time for day, time in dated.groupBy(DATE).agg(F.max(fetched)).collect()}
+        if latest := {day: time for day, time in brought.items() if time >= held.get(day, time)}:
+            continued = {day for day, time in latest.items() if time == held.get(day)}
+            pieces = dated.where(fetched.isin(list(latest.values())))
+            raw.append(new_rows(raw.read(continued), pieces), latest.keys() - continued, labels=latest)
         return raw
 
     def process(

@@ -20,12 +20,14 @@ class Table:
     """A table's columns, further unique columns, folder partitioning, file order and column defaults.
 
     A table with a ``replaced_by`` column is partitioned by it, and can be replaced a partition at a time.
+    One that is ``bucketed_by`` a unique integer can be changed a row at a time.
     """
 
     columns: str
     unique: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     replaced_by: str | None = None
+    bucketed_by: str | None = None
     sort_by: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
 
@@ -40,6 +42,7 @@ TABLES = {
         "country_id bigint NOT NULL, country_code string, country_name string NOT NULL, region string,"
         " continent string, iso_alpha2 string, iso_alpha3 string, created_at timestamp, updated_at timestamp",
         unique=("country_name",),
+        bucketed_by="country_id",
     ),
     "dim_time": Table(
         "time_id bigint NOT NULL, full_date date, year int NOT NULL, quarter int, month int,"
@@ -89,6 +92,7 @@ TABLES = {
         f"agg_id bigint NOT NULL, country_id bigint NOT NULL, {_TOTALS},"
         " first_year int, last_year int, years_count bigint, last_updated timestamp",
         unique=("country_id",),
+        bucketed_by="country_id",
     ),
     "etl_log": Table(
         "log_id bigint NOT NULL, job_name string NOT NULL, source_file string, target_table string,"

@@ -1,14 +1,14 @@
 """Stored datasets that readers never see half-written. Replacing one removes no files."""
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from statmart.session import literal_rows
-from statmart.sources.folders import children, exists, make_folder
+from statmart.sources.folders import children, exists
 
 # Version folders are named like partitions, so that one scan can read from several.
 VERSION_COLUMN = "table_version"
@@ -81,7 +81,7 @@ class VersionedTable(VersionedFolder):
         current = self.current()
         if current is None:
             return literal_rows(self.spark, [], self.schema)
-        return _in_order(self.spark.read.schema(self.schema).parquet(current), self.schema)
+        return in_order(self.spark.read.schema(self.schema).parquet(current), self.schema)
 
     def replace(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
         """Make the rows the table's new content, and return them as stored."""
@@ -97,85 +97,21 @@ class VersionedTable(VersionedFolder):
             self._writer(rows).parquet(current, mode="append")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return _writer(rows, self.schema, self.partition_by, self.sort_by)
+        return sorted_writer(in_order(rows, self.schema), self.partition_by, self.sort_by)
 
 
-@dataclass(frozen=True)
-class PartitionedTable(VersionedFolder):
-    """A Parquet table that is replaced by partition: a version holds only the partitions it replaces."""
-
-    schema: StructType
-    partition: str
-    sort_by: Sequence[str] = ()
-
-    def read(self) -> DataFrame:
-        """The rows of each partition's newest version. A filter on the partition opens only its folders."""
-        folders = self.partitions().values()
-        if not folders:
-            return literal_rows(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return _in_order(reader.parquet(*folders), self.schema)
-
-    def partitions(self) -> dict[str, str]:
-        """Each partition's value, as text, and its current folder."""
-        return dict(self._partition_folders())
-
-    def written_in(self) -> dict[str, int]:
-        """Each partition's value, as text, and the number of the version that last replaced it."""
-        versions = {value: folder.rpartition("/")[0] for value, folder in self.partitions().items()}
-        return {value: int(_parse_name(version)["number"]) for value, version in versions.items()}
-
-    def replace(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
-        """Make the rows the whole table's new content, and return them as stored."""
-        self.replace_partitions(rows, self.partitions(), mark)
-        return self.read()
-
-    def replace_partitions(
-        self, rows: DataFrame, including: Iterable[object] = (), mark: int | None = None
-    ) -> None:
-        """Replace the partitions that occur in the rows or in ``including``, and leave the others untouched.
-
-        The rows are not shuffled by partition, so a very large one is still written by many tasks.
-        """
-        replaced_anyway = self.partitions().keys() & map(str, including)
-
-        def write(folder: str) -> None:
-            for value in replaced_anyway:
-                make_folder(self.spark, f"{folder}/{self.partition}={value}")
-            _writer(rows, self.schema, [self.partition], self.sort_by).parquet(folder, mode="append")
-
-        self.publish(write, mark)
-
-    def superseded(self) -> list[str]:
-        """The partition folders that later versions have replaced."""
-        folders = self._partition_folders()
-        current = dict(folders)
-        return [folder for value, folder in folders if folder != current[value]]
-
-    def _partition_folders(self) -> list[tuple[str, str]]:
-        """The value and the folder of every partition in every finished version, oldest first."""
-        prefix = f"{self.partition}="
-        return [
-            (name.removeprefix(prefix), f"{version}/{name}")
-            for version in sorted(self._finished())
-            for name in children(self.spark, version)
-            if name.startswith(prefix)
-        ]
-
-
-def _writer(
-    rows: DataFrame, schema: StructType, partition_by: Sequence[str], sort_by: Sequence[str]
-) -> DataFrameWriter:
-    rows = _in_order(rows, schema)
+def sorted_writer(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]) -> DataFrameWriter:
+    """A writer of a folder for each partition, whose files are sorted."""
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
     return rows.write.partitionBy(*partition_by)
 
 
-def _parse_name(folder: str) -> re.Match:
-    return _VERSION_NAME.fullmatch(folder.rpartition("/")[2])
-
-
-def _in_order(rows: DataFrame, schema: StructType) -> DataFrame:
+def in_order(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Just the schema's columns, in its order."""
     # Raw copies keep their publisher's headers, which may contain dots.
     return rows if rows.columns == schema.names else rows.select(*(f"`{name}`" for name in schema.names))
+
+
+def _parse_name(folder: str) -> re.Match:
+    return _VERSION_NAME.fullmatch(folder.rpartition("/")[2])

@@ -13,8 +13,9 @@ from statmart.operators import seeds
 from statmart.operators.rollups import demographics_summary, migration_summary
 from statmart.operators.shaping import conform
 from statmart.session import literal_rows, run_together
+from statmart.sources.partitions import BUCKET_KEYS, BucketedTable, PartitionedTable
 from statmart.sources.star_schema import STAMP_COLUMNS, TABLES
-from statmart.sources.tables import PartitionedTable, VersionedTable
+from statmart.sources.tables import VersionedTable
 
 # The tables that start out with rows.
 SEEDS = {
@@ -44,10 +45,13 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    bucket_keys: int = BUCKET_KEYS
 
     def storage(self, name: str) -> VersionedTable | PartitionedTable:
         """The stored form of a declared table."""
         table, path = TABLES[name], f"{self.root}/{name}"
+        if key := table.bucketed_by:
+            return BucketedTable(self.spark, path, table.schema, key=key, bucket_keys=self.bucket_keys)
         if table.replaced_by:
             return PartitionedTable(self.spark, path, table.schema, table.replaced_by, table.sort_by)
         return VersionedTable(self.spark, path, table.schema, table.partition_by, table.sort_by)
@@ -79,6 +83,10 @@ class Warehouse:
         """Replace a table whole with the rows in its declared schema, and return them as stored."""
         return self.storage(name).replace(as_declared(name, rows, run_time, source_file), mark)
 
+    def upsert(self, name: str, rows: DataFrame, run_time: datetime, *, mark: int | None = None) -> None:
+        """Add rows to a bucketed table, in place of those with the same keys."""
+        self.storage(name).upsert(as_declared(name, rows, run_time), mark)
+
     def initialize(self, lookup: DataFrame | None = None, run_time: datetime | None = None) -> None:
         """Create every table, or reset it: the fixed dimensions and the lookup seeded, the others empty."""
         contents = {name: build(self.spark) for name, build in SEEDS.items()}

@@ -2,7 +2,8 @@
 
 from pyspark.sql.streaming import DataStreamWriter
 
-from statmart.sources.tables import PartitionedTable, VersionedTable
+from statmart.sources.partitions import PartitionedTable
+from statmart.sources.tables import VersionedTable
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:

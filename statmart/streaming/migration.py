@@ -24,7 +24,7 @@ class MigrationStream:
     """Keeps a warehouse's ``dim_country`` and both its rollups current from a stream of feed rows.
 
     The stored rollups are the only state, so there is no watermark and a late row always counts. A batch
-    writes its new countries, the years that it touches and one all-time row per country. The stream owns
+    writes its new countries, and the years and the buckets of all-time rows that it touches. The stream owns
     the rollups: it refuses to add to those that a batch load has built.
     """
 
@@ -70,7 +70,7 @@ class MigrationStream:
         def write_countries() -> None:
             if not is_replay(warehouse.storage(_BY_COUNTRY), batch_id):
                 rows = rollups.add_to_country_rollup(warehouse.table(_BY_COUNTRY), added, touched)
-                warehouse.replace(_BY_COUNTRY, rows, run_time, mark=batch_id)
+                warehouse.upsert(_BY_COUNTRY, rows, run_time, mark=batch_id)
 
         run_together(warehouse.spark, [write_years, write_countries])
 

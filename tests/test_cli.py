@@ -124,3 +124,17 @@ def test_a_refresh_loads_the_newest_delivery(run, tmp_path):
     stores = ("--lake", tmp_path / "lake", "--warehouse", tmp_path / "warehouse")
     (figures,) = run("refresh", *stores, "--feeds", tmp_path)
     assert (figures["lake_rows"], figures["fact_rows"], figures["total_arrivals"]) == (2, 1, 7)
+
+
+def test_backups_are_expired_and_restored(run, tmp_path, capsys):
+    deliveries = [f"2024-0{month}-01T12:00:00Z,Alba,2020,{total}" for month, total in enumerate([5, 5, 7], 1)]
+    (tmp_path / "snapshot_rows.csv").write_text("\n".join(["fetched_at,country,year,estimate", *deliveries]))
+    lake = ("--lake", str(tmp_path / "lake"))
+    run("snapshots", *lake, "--feeds", tmp_path)
+
+    assert len(run("expire", *lake, "--keep-days", 10)) == 1
+    assert [row["last_updated"][:10] for row in run("restore", "2024-02-01T12", *lake)] == ["2024-01-01"]
+    assert [row["estimate"] for row in run("restore", "2024-03-01T12", "--rows", *lake)] == ["7"]
+    assert len(run("restore", *lake)) == 2
+    assert main(["restore", "2024-01-01T12", *lake]) == 1
+    assert "has expired or never landed" in capsys.readouterr().err

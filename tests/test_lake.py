@@ -3,6 +3,7 @@
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -182,3 +183,42 @@ def test_a_refresh_keeps_ids_and_backups_and_can_be_repeated(lake, warehouse, de
     backups = snapshots.current_snapshot(lake, newer.schema).retained()
     assert_rows(backups.select("country"), [("Brio",), ("China",)])
     assert_rows(warehouse.table("etl_log").select("job_name"), [("etl_countries",), ("etl_migration",)] * 3)
+
+
+def test_a_line_whose_nulls_have_moved_is_refused(lake, feed):
+    sent = feed("snapshot_rows", (MORNING, MORNING, "A", "2019", None))
+    again = feed("snapshot_rows", (MORNING, MORNING, "A", None, "2019"))
+    archive = snapshots.current_snapshot(lake, sent.schema)
+    for take in (lambda rows: lake.land(rows, *snapshots.SNAPSHOTS), archive.replace):
+        take(sent)
+        take(sent)
+        with pytest.raises(Exception, match="Line 1 of the delivery of .* has changed"):
+            take(again)
+
+
+def test_a_late_piece_writes_only_its_own_rows(lake, delivery):
+    def stored_files():
+        return {path: pq.read_metadata(path).num_rows for path in Path(lake.root).rglob("*.parquet")}
+
+    rows = delivery(MORNING, *"abcdefgh").union(delivery(NEXT_DAY, *"abcdefgh"))
+    dataset = snapshots.current_snapshot(lake, rows.schema)
+    for seen, added in (("line_no < 7", 12), ("line_no < 8", 2), ("line_no = 8", 2), ("true", 0)):
+        before = stored_files()
+        raw = lake.land(rows.where(seen), *snapshots.SNAPSHOTS)
+        dataset.replace(rows.where(seen))
+        assert before.items() <= stored_files().items()
+        # Once in the raw zone, and once in the history, at which the current dataset points.
+        assert sum(stored_files().values()) - sum(before.values()) == 2 * added
+    assert (raw.read().count(), dataset.current.read().count()) == (16, 8)
+
+
+def test_a_refresh_reloads_only_for_a_changed_delivery_or_lookup(lake, warehouse, delivery, feed):
+    def is_reloaded(pieces, lookup=None):
+        before = warehouse.storage("fact_migration").current()
+        snapshots.refresh_warehouse(lake, warehouse, pieces, lookup)
+        return warehouse.storage("fact_migration").current() != before
+
+    assert is_reloaded(delivery(NEXT_DAY, "Alba"))
+    assert not is_reloaded(delivery(MORNING, "Brio"))
+    assert is_reloaded(delivery(NEXT_DAY, "Alba"), feed("country_lookup", ("Alba", "North", "Norvia")))
+    assert_rows(warehouse.table("dim_country").select("country_name", "region"), [("Alba", "North")])

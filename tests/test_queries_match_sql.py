@@ -67,6 +67,9 @@ def test_the_summary_report_finds_leaders_that_lie_in_different_partitions(spark
         "write_processed_zone",
         "archive_and_expire_versions",
         "merge_yearly_rollup",
+        "expire_and_restore_backups",
+        "net_migration_by_age",
+        "top_countries",
         "check_constraints",
         "dashboard_refresh",
         "tree_totals",

@@ -9,7 +9,8 @@ from statmart.plans.run_log import RunLog
 from statmart.plans.serving import WarehouseAnswers
 from statmart.queries import loads_sql, marts_sql, streams_sql
 from statmart.sources.feeds import Feeds
-from statmart.sources.tables import PartitionedTable, VersionedTable
+from statmart.sources.partitions import BucketedTable, PartitionedTable
+from statmart.sources.tables import VersionedTable
 from statmart.streaming.fetch_health import FetchHealth
 from statmart.streaming.migration import MigrationStream
 from statmart.streaming.snapshots import refresh_on_arrival
@@ -109,7 +110,7 @@ def test_a_batch_leaves_the_files_of_other_years_and_known_countries(warehouse,
     assert_rows(rollup, [(1, 2020, 5), (1, 2021, 2), (2, 2021, 2)])
 
 
-@pytest.mark.parametrize("step", [(VersionedTable, "replace"), (PartitionedTable, "replace_partitions")])
+@pytest.mark.parametrize("step", [(BucketedTable, "upsert"), (PartitionedTable, "replace_partitions")])
 def test_a_batch_that_wrote_only_one_rollup_completes_the_other(warehouse, feed, monkeypatch, step):
     stream = MigrationStream(warehouse, feed("country_lookup"))
     batch = feed("migration_feed", ("Alba", "2020", "5"))
