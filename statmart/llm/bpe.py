@@ -61,6 +61,7 @@ def encode_texts(
 
     No special tokens are added, but their strings inside a text become their ids. A null or empty text has
     no ids. With ``decoded_column``, the same pass also adds what `decode_ids` makes of the ids.
+    Repeated rows are each encoded, no rows give no rows, and one text must fit a task.
     """
     content = _read_checked(tokenizer)
     text, spark = whole_text(text_column), docs.sparkSession

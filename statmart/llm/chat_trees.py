@@ -12,10 +12,11 @@ already, one more is added, so the escape can always be undone. All other text i
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import batched, chain
+from itertools import chain
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,10 @@ TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>"
 _TREE = """tree_id long, input_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     turns array<struct<start: int, end: int, uses: int, attends: array<struct<start: int, end: int>>>>,
     conversations array<struct<conv_id: long, last_turn: int>>"""
-_TREES_AT_ONCE = 256
+# Laying a token out takes about sixty bytes.
+_TOKENS_AT_ONCE = 1 << 18
+
+T = TypeVar("T")
 
 
 def format_chat_trees(
@@ -89,8 +93,8 @@ def format_chat_trees(
 
     def grow(batches: Batches) -> Iterator[dict]:
         encoded = _encoded_conversations(batches, byte_tokenizer(content), trained_role)
-        for trees in batched(_trees(encoded, max_tokens, max_conversations), _TREES_AT_ONCE):
-            yield _tree_columns(trees)
+        trees = _trees(encoded, max_tokens, max_conversations)
+        return map(_tree_columns, _batched_by_tokens(trees, lambda tree: tree.n_tokens))
 
     return map_batches(ordered.union(alone).select("key.id", roles, texts), grow, _TREE)
 
@@ -246,7 +250,20 @@ def _trees(
         yield tree
 
 
-def _tree_columns(trees: tuple[_Tree, ...]) -> dict:
+def _batched_by_tokens(items: Iterator[T], n_tokens: Callable[[T], int]) -> Iterator[list[T]]:
+    """Runs of items. None exceeds `_TOKENS_AT_ONCE` by more than its last."""
+    batch, total = [], 0
+    for item in items:
+        batch.append(item)
+        total += n_tokens(item)
+        if total >= _TOKENS_AT_ONCE:
+            yield batch
+            batch, total = [], 0
+    if batch:
+        yield batch
+
+
+def _tree_columns(trees: list[_Tree]) -> dict:
     nodes = [node for tree in trees for node in tree.nodes]
     lengths = [len(node.turn.ids) for node in nodes]
     within_turn = np.arange(sum(lengths)) - np.repeat(offsets_of(lengths)[:-1], lengths)
@@ -268,7 +285,7 @@ def _decode_paths(tokenizer_content: bytes, batches: Batches) -> Iterator[dict]:
         ids = list_array(offsets_of(list(map(len, lists))), np.concatenate([np.empty(0, np.int32), *lists]))
         return byte_tokenizer(tokenizer_content).decode(ids)
 
-    for paths in batched(_paths(batches), _TREES_AT_ONCE):
+    for paths in _batched_by_tokens(_paths(batches), lambda path: len(path[1])):
         conv_ids, visible, runs = zip(*paths)
         trained = list_array(offsets_of(list(map(len, runs))), decoded(list(chain.from_iterable(runs))))
         yield {"conv_id": conv_ids, "formatted": decoded(visible), "trained": trained}

@@ -69,6 +69,7 @@ def pack_documents(
 
     A null or empty text is ``end_id`` alone. Every row is a document, even if its id is null or repeats.
     Of pieces of equal length, that with the smaller id is placed first. No rows give no sequences.
+    A text of any length is encoded whole, long runs of white space included, so its ids must fit a task.
     """
     if capacity < 1 or max_slack < 0:
         raise ValueError("capacity must be positive, and max_slack can't be negative")

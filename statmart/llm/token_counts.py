@@ -47,6 +47,7 @@ def count_tokens(
     Element ``i`` of ``running_column`` is that number for the first ``(i + 1) * chunk_chars`` characters,
     which tells where a long text can be cut. A null or empty text has 0 tokens and no chunks. Strings like
     ``<s>`` are ordinary text. The model must be BPE with byte fallback that leaves its texts as they are.
+    Repeated rows are each counted, no rows give no rows, and one text must fit a task.
     """
     if chunk_chars < 1:
         raise ValueError("chunk_chars must be positive")

@@ -21,6 +21,9 @@ from statmart.llm.tokenizer_files import (
 )
 from statmart.llm.words import WordMemo, cut_words
 
+# tiktoken's pattern matcher overflows its stack on a run of about a million characters.
+_LONGEST_QUICK_WORD = 4096
+
 
 def read_lossless_tokenizer(path: str) -> bytes:
     """The content of a byte-level BPE file whose tokens spell their text exactly."""
@@ -35,7 +38,7 @@ class ByteTokenizer:
     """Encodes each distinct word of a block once.
 
     Ordinary words go to ``tiktoken``, which is several times faster. Words with a special token, or with
-    characters that the two libraries might class differently, go to ``tokenizers`` itself.
+    characters that the two libraries might class differently, and very long ones, go to ``tokenizers``.
     """
 
     def __init__(self, content: bytes):
@@ -70,7 +73,9 @@ class ByteTokenizer:
     def _encode_words(self, words: list[str]) -> list[list[int]]:
         needs_library, quick, library = self._needs_library, self._quick.encode_ordinary, self._library.encode
         return [
-            library(word, add_special_tokens=False).ids if needs_library(word) else quick(word)
+            library(word, add_special_tokens=False).ids
+            if len(word) > _LONGEST_QUICK_WORD or needs_library(word)
+            else quick(word)
             for word in words
         ]
 

@@ -2,13 +2,17 @@
 
 import hashlib
 import random
+from collections import defaultdict
 
 import pytest
 
+from statmart.llm import chat_trees
+from statmart.llm.batches import map_batches
 from statmart.llm.chat_trees import format_chat_trees, read_chat_trees
-from statmart.llm.queries import BYTE_TOKENIZER, chat_round_trip
+from statmart.llm.queries import BYTE_TOKENIZER, chat_round_trip, read_table
 from statmart.session import literal_rows
 from tests.compare import assert_rows
+from tests.faults import failing_once
 from tests.llm.helpers import FRAGMENTS, library_ids, with_clutter
 
 CONTROLS = [
@@ -107,5 +111,36 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(table):
     assert_rows(result, [summary(1, ordered), summary(None, [("assistant", "")])])
 
 
+def test_millions_of_spaces_or_line_feeds_come_back(table):
+    conversations = {id_: [("assistant", f"hello{space * 2_000_000}x")] for id_, space in enumerate(" \n")}
+    result = chat_round_trip(table(turn_rows(conversations))).drop("formatted_chars")
+    assert_rows(result, [summary(*conversation) for conversation in conversations.items()])
+
+
+def test_long_conversations_leave_a_worker_in_batches_of_bounded_size(spark, monkeypatch):
+    def bounded(rows, step, schema):
+        def checked(batches):
+            for columns in step(batches):
+                if max(map(len, columns.values())) > 3:
+                    raise MemoryError("The batch holds more than 300,000 tokens")
+                yield columns
+
+        return map_batches(rows, checked, schema)
+
+    monkeypatch.setattr(chat_trees, "map_batches", bounded)
+    said = "id AS conv_id", "0 AS turn", "'assistant' AS role", "id || repeat(' word', 100000) AS text"
+    turns = spark.range(10, 40, numPartitions=1).selectExpr(*said)
+    assert_rows(chat_round_trip(turns).select("loss_chars"), [(500_002,)] * 30)
+
+
+def test_the_sample_conversations_come_back_although_tasks_are_lost(spark, sample_dir, monkeypatch):
+    turns, conversations = read_table(spark, sample_dir, "conversations"), defaultdict(list)
+    for row in turns.orderBy("turn").collect():
+        conversations[row.conv_id].append((row.role or "", row.text or ""))
+    monkeypatch.setattr(chat_trees, "map_batches", lambda *arguments: failing_once(map_batches(*arguments)))
+    expected = [summary(*conversation) for conversation in conversations.items()]
+    assert_rows(chat_round_trip(turns).drop("formatted_chars"), expected)
+
+
 def test_no_rows_give_no_rows(table):
     assert chat_round_trip(table([])).isEmpty()

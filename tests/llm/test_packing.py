@@ -14,6 +14,7 @@ from statmart.llm import queries
 from statmart.llm.packing import ID_TYPE, Piece, closest_fill, fill_sequences, pack_documents
 from statmart.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tests.compare import plan_of
+from tests.faults import failing_once
 from tests.llm.helpers import awkward_texts, library_ids, with_clutter
 
 
@@ -86,6 +87,14 @@ def test_repeated_rows_and_null_ids_are_documents_in_any_input_order(corpus):
     assert forward.collect() == backward.collect()
 
 
+def test_millions_of_spaces_or_line_feeds_get_the_library_ids_although_tasks_are_lost(corpus):
+    texts = [f"hello{space * 2_000_000}x" for space in " \n"]
+    pieces = failing_once(queries.training_pieces(corpus(enumerate(texts)))).collect()
+    for doc_id, expected in enumerate(library_ids(BYTE_TOKENIZER, texts)):
+        own = sorted((piece.start, piece.ids) for piece in pieces if piece.doc_id == doc_id)
+        assert b"".join(ids for _, ids in own) == np.array([*expected, 1], ID_TYPE).tobytes()
+
+
 def test_no_rows_give_no_sequences(corpus):
     assert pack_documents(corpus([]), BYTE_TOKENIZER, end_id=1).isEmpty()
 
