@@ -22,6 +22,8 @@ from statmart.llm.batches import column_named, whole_text
 
 # Sums of count * log2(count) are held as integers in this many parts of a bit, so sliding adds no error.
 _BIT = 1 << 20
+# Long texts and candidates are cut into blocks of so many characters, never into single ones.
+_BLOCK = 1024
 
 
 @dataclass(frozen=True)
@@ -69,18 +71,19 @@ ALLOW_LIST = (
     r"[A-Z_-]+|[\d+/_-]+",
     # UUIDs
     r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}",
-    # Placeholders and alphabets
-    r"(?i).*(?:example|placeholder|changeme|abcdefgh|0123456789).*",
 )
+# Words of placeholders and alphabets, in any case. One excuses only the run of letters and digits around it.
+PLACEHOLDERS = ("example", "placeholder", "changeme", "abcdefgh", "0123456789")
 
 
 @dataclass(frozen=True)
 class ScanRules:
-    """What counts as a secret. The allow-list excuses only findings by entropy, never those by shape."""
+    """What counts as a secret. Only findings by entropy can be excused, never those by shape."""
 
     shapes: Sequence[Shape] = SHAPES
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
     allow_list: Sequence[str] = ALLOW_LIST
+    placeholders: Sequence[str] = PLACEHOLDERS
 
 
 def scan_secrets(
@@ -94,6 +97,8 @@ def scan_secrets(
 
     Places count code points from 0, and the end is exclusive. Spans of one kind don't overlap. They are
     ordered by start, and then as the rules list their kinds. A null or empty text has an empty array.
+    Repeated rows are each scanned, and no rows give no rows. A task needs about fifteen times the size of its
+    longest text on the heap.
     """
     return docs.withColumn(spans_column, _let(whole_text(text_column), lambda text: _spans(text, rules)))
 
@@ -101,7 +106,10 @@ def scan_secrets(
 def redact_secrets(
     docs: DataFrame, rules: ScanRules = ScanRules(), *, text_column: str = "text", mark: str = "<redacted>"
 ) -> DataFrame:
-    """Replace every stretch of text that `scan_secrets` covers by one mark. Other texts, and nulls, stay."""
+    """Replace every stretch of text that `scan_secrets` covers by one mark. Other texts, and nulls, stay.
+
+    Every row is kept, so no rows give no rows. Very long texts need the memory that scanning them does.
+    """
 
     def redacted(text: Column) -> Column:
         def blanked(spans: Column) -> Column:
@@ -142,9 +150,14 @@ def reaches_entropy(candidate: Column, character_class: CharacterClass) -> Colum
 
         return F.transform(symbols, step)
 
-    symbols = F.transform(F.split(candidate, ""), lambda character: F.instr(F.lit(alphabet), character) - 1)
-    empty = state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0).cast("long"), F.lit(False))
-    return F.aggregate(_let(symbols, steps), empty, slide, lambda last: last["found"])
+    def is_found_in(block: Column) -> Column:
+        symbols = F.transform(F.split(block, ""), lambda character: F.instr(F.lit(alphabet), character) - 1)
+        empty = state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0).cast("long"), F.lit(False))
+        return F.aggregate(_let(symbols, steps), empty, slide, lambda last: last["found"])
+
+    # Blocks overlap, so that every window lies within one.
+    overlapping = f"(?=(.{{{window},{_BLOCK + window - 1}}})).{{1,{_BLOCK}}}"
+    return F.exists(F.regexp_extract_all(candidate, F.lit(overlapping), 1), is_found_in)
 
 
 def _spans(text: Column, rules: ScanRules) -> Column:
@@ -152,11 +165,13 @@ def _spans(text: Column, rules: ScanRules) -> Column:
         return lambda match: F.length(F.regexp_extract(match, shape.pattern, shape.group)) >= shape.min_length
 
     def random_enough(character_class: CharacterClass) -> Callable[[Column], Column]:
-        def test(candidate: Column) -> Column:
-            excuses = (candidate.rlike(f"^(?:{pattern})$") for pattern in rules.allow_list)
-            return ~reduce(or_, excuses, F.lit(False)) & reaches_entropy(candidate, character_class)
+        def test(stretch: Column) -> Column:
+            excuses = (stretch.rlike(f"^(?:{pattern})$") for pattern in rules.allow_list)
+            return ~reduce(or_, excuses, F.lit(False)) & reaches_entropy(stretch, character_class)
 
-        return test
+        words = "|".join(map(re.escape, rules.placeholders)) or "(?!)"
+        placeholder = rf"(?i)(?<!\p{{Alnum}})\p{{Alnum}}*?(?:{words})\p{{Alnum}}*+"
+        return lambda candidate: F.exists(F.split(candidate, placeholder), test)
 
     every_rule = [*rules.shapes, *rules.classes]
     tests = [*map(long_enough, rules.shapes), *map(random_enough, rules.classes)]
@@ -200,17 +215,19 @@ def _blank_out(text: Column, spans: Column, mark: str) -> Column:
         every = F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), (b - a).alias("size")))
         return F.filter(every, lambda gap, at: (gap["size"] > 0) | (at == 0) | (at == F.size(spans)))
 
-    def stretches(characters: Column) -> Column:
+    def stretches(blocks: Column) -> Column:
         uncovered = _let(_running(spans["end"], F.greatest), gaps)
-        return F.transform(uncovered, lambda gap: _characters_at(characters, gap["start"], gap["size"]))
+        return F.transform(uncovered, lambda gap: _characters_at(blocks, gap["start"], gap["size"]))
 
-    return F.array_join(_let(F.split(text, ""), stretches), mark)
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}+"), 0)
+    return F.array_join(_let(blocks, stretches), mark)
 
 
-def _characters_at(characters: Column, start: Column, size: Column) -> Column:
-    """A substring, in time that depends on its own length only; ``substring`` counts from the start."""
-    picked = F.transform(F.array_repeat(F.lit(0), size), lambda _, at: F.get(characters, start + at))
-    return F.array_join(picked, "")
+def _characters_at(blocks: Column, start: Column, size: Column) -> Column:
+    """A substring, from just the blocks that it touches; ``substring`` would count from the text's start."""
+    first, last = (F.floor(place / _BLOCK).cast("int") for place in (start, start + size))
+    touched = F.transform(F.sequence(first, last), lambda at: F.get(blocks, at))
+    return F.substring(F.array_join(touched, ""), start % _BLOCK + 1, size)
 
 
 def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
