@@ -19,6 +19,7 @@ from statmart.llm.quality_rules import fit_line_model, judge_quality, spliced_ex
 from statmart.llm.secret_scan import SHAPES, scan_secrets
 from statmart.llm.token_counts import count_tokens
 from statmart.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from statmart.llm.url_filter import judge_captures
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -84,6 +85,11 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_verdicts(pages: DataFrame, entries: DataFrame) -> DataFrame:
+    """Whether the dated list entries blocked each page when it was fetched, and which of them decided."""
+    return judge_captures(pages, entries).select("page_id", "url", "fetched_at", "blocked", "rule.*")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of those of a known shape."""
 

@@ -11,19 +11,15 @@ has changed its mind about a pattern, a capture therefore meets only a few dozen
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statmart.llm.addresses import address_parts
 from statmart.llm.batches import column_named
 from statmart.operators.joins import join_lookup
 from statmart.operators.numbering import number_rows
+from statmart.operators.shaping import with_parsed
 from statmart.scratch import stage
 
 BLOCK, ALLOW, REMOVE = "block", "allow", "remove"
 
-# An optional scheme and user, the host, an optional port and the path.
-_ADDRESS = (
-    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/\\?#]*@)?"
-    r"(\[[^\]/]*\]|[^/\\?#:\s]*)[^/\\?#]*([^?#\s]*)"
-)
-
 # A cell of time at scale s lasts 2 ** s microseconds. Scales are this far apart.
 _SCALE_STEP = 6
 # Few intervals fit end to end that outlast a cell of the first of these scales, 51 days. They get the second.
@@ -34,27 +30,31 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """The ``valid_from`` and ``valid_to`` of a log's entries.
 
     The log has ``list_name``, ``pattern``, ``action`` and ``listed_at``. A pattern is a domain, which covers
-    its subdomains, with an optional path, which covers what lies below it. The action is ``block``, ``allow``
-    or ``remove``. An optional column ``expires_at`` ends an entry early. Intervals include their start but
-    not their end, which is null while the entry holds.
+    its subdomains, with an optional path, which covers what lies below it. With a query, it covers only that
+    very path, and only with all of those parameters. The action is ``block``, ``allow`` or ``remove``. An
+    optional column ``expires_at`` ends an entry early. Intervals include their start but not their end, which
+    is null while the entry holds.
 
     Entries without a host, a time or a known action are ignored. Of those that one list has for one pattern
     at the same time, ``block`` beats ``allow``, which beats ``remove``, and then the latest expiry counts.
     """
     expiry = F.col("expires_at") if "expires_at" in entries.columns else F.lit(None)
-    labels, segments = _labels_and_segments(F.regexp_replace("pattern", r"^\s*\*\.", ""))
-    stated = entries.select(
+    parsed = entries.withColumn("pattern", address_parts(r"regexp_replace(pattern, r'^\s*\*\.', '')"))
+    labels, segments, parameters = (F.col("pattern")[part] for part in ("labels", "segments", "parameters"))
+    stated = parsed.select(
         "list_name",
-        _pattern(labels, segments).alias("pattern"),
+        _pattern(labels, segments, parameters).alias("pattern"),
         F.size(labels).alias("labels"),
         F.size(segments).alias("depth"),
+        parameters.alias("parameters"),
         F.col("listed_at").cast("timestamp").alias("valid_from"),
         F.array_position(F.lit([REMOVE, ALLOW, BLOCK]), F.lower("action")).alias("strength"),
         F.lower("action").alias("action"),
         expiry.cast("timestamp").alias("expires_at"),
     ).where("labels > 0 AND valid_from IS NOT NULL AND strength > 0")
     strongest = F.expr("max(struct(strength, expires_at IS NULL AS lasts, expires_at, action)) AS entry")
-    changes = stated.groupBy("list_name", "pattern", "labels", "depth", "valid_from").agg(strongest)
+    moments = stated.groupBy("list_name", "pattern", "labels", "depth", "parameters", "valid_from")
+    changes = moments.agg(strongest)
     # A change finds the next by its place in the sorted log. A window would take a whole history to one task.
     placed = number_rows(changes, ["pattern", "list_name", "valid_from"], "place")
     own, previous = (f"struct(list_name, pattern, place - {back} AS place) AS key" for back in (0, 1))
@@ -70,32 +70,41 @@ def judge_captures(
     """Add ``blocked``, and as ``rule`` the row of `validity_intervals` that decided it, or null if none did.
 
     Of the entries that held at the fetch time, that with the longest domain decides, then that with the
-    longest path. On a tie ``block`` wins, and then the first list by name. Hosts are matched in any case, and
-    paths exactly, by whole segments; scheme, user, port, query and fragment are ignored.
+    longest path, and then that with the most parameters. On a tie ``block`` wins, and then the first list by
+    name. Both sides are brought to the form of `address_parts`, and matched by whole labels, segments and
+    parameters; scheme, user, port and fragment are ignored.
 
     A capture whose URL is null or has no host, or whose time is null, matches nothing and isn't blocked.
     With an empty list, none is. A host or URL that holds a large share of the captures is salted.
     """
-    intervals = stage(_in_time_cells(validity_intervals(entries)), "list-intervals")
+    # An entry with a query is found by its longest parameter, which is the least likely to be shared.
+    longest = "array_max(transform(parameters, one -> struct(length(one), one))).one"
+    key = F.expr(f"concat_ws('?', substring_index(pattern, '?', 1), {longest})")
+    intervals = stage(_in_time_cells(validity_intervals(entries)).withColumn("key", key), "list-intervals")
     # A capture is looked up once for each shape that entries have. There are no more shapes for more entries.
-    shapes, most, deepest = intervals.selectExpr(
-        "collect_set(array(labels, depth, scale))", "ifnull(max(labels), 0)", "ifnull(max(depth), 0)"
-    ).first()
-
-    # Labels and segments beyond those of every pattern can't matter, which makes many captures alike.
-    labels, segments = _labels_and_segments(column_named(url_column))
+    shape = F.expr("array(labels, depth, scale, int(size(parameters) > 0))")
+    shapes = intervals.select(F.collect_set(shape)).first()[0]
+    most, deepest, _, has_queries = map(max, zip([0] * 4, *shapes))
+
+    # What lies beyond the parts of every pattern can't matter, which makes many captures alike.
+    named = captures.select(column_named(url_column), column_named(time_column), F.struct("*"))
+    parts = address_parts("url", deepest + has_queries)
+    parsed = with_parsed(named.toDF("url", "time", "capture"), url=parts)
     probe = F.struct(
-        F.reverse(F.slice(F.reverse(labels), 1, most)).alias("labels"),
-        F.slice(segments, 1, deepest).alias("segments"),
-        column_named(time_column).cast("timestamp").alias("time"),
+        F.reverse(F.slice(F.reverse("url.labels"), 1, most)).alias("labels"),
+        "url.segments",
+        F.when(F.lit(bool(has_queries)), F.col("url.parameters")).alias("parameters"),
+        F.col("time").cast("timestamp").alias("time"),
     )
-    keyed = captures.select(probe.alias("probe"), F.struct("*").alias("capture"))
+    keyed = parsed.select(probe.alias("probe"), "capture")
 
-    lookups, keys = _lookups(keyed.select("probe").distinct(), shapes), ["pattern", "cell"]
-    listed = join_lookup(lookups, intervals, keys, spread_by=["probe"], how="inner", costly=True)
-    active = listed.where("valid_from <= probe.time AND (valid_to IS NULL OR probe.time < valid_to)")
+    lookups = _lookups(keyed.select("probe").distinct(), shapes)
+    listed = join_lookup(lookups, intervals, ["key", "cell"], spread_by=["probe"], how="inner", costly=True)
+    matching = listed.where("forall(parameters, one -> array_contains(probe.parameters, one))")
+    active = matching.where("valid_from <= probe.time AND (valid_to IS NULL OR probe.time < valid_to)")
     rule = F.struct("list_name", "pattern", "action", "valid_from", "valid_to")
-    precedence = F.struct(-F.col("labels"), -F.col("depth"), F.col("action") != BLOCK, "list_name")
+    closest = -F.col("labels"), -F.col("depth"), -F.size("parameters")
+    precedence = F.struct(*closest, F.col("action") != BLOCK, "list_name", "pattern")
     verdicts = stage(active.groupBy("probe").agg(F.min_by(rule, precedence).alias("rule")), "url-verdicts")
 
     judged = join_lookup(keyed, verdicts, ["probe"], spread_by=["to_json(capture)"])
@@ -114,12 +123,15 @@ def _in_time_cells(intervals: DataFrame) -> DataFrame:
 
 
 def _lookups(probes: DataFrame, shapes: list[list[int]]) -> DataFrame:
-    """The ``pattern`` and ``cell`` under which an entry of each shape would match a ``probe``."""
+    """The ``key`` and ``cell`` under which an entry of each shape would match a ``probe``."""
     shaped = probes.withColumn("shape", F.explode(F.lit(shapes).cast("array<array<int>>")))
-    labels, depth, scale = (F.col("shape")[place] for place in range(3))
-    pattern = _pattern(F.slice("probe.labels", -labels, labels), F.slice("probe.segments", 1, depth))
-    possible = shaped.where((labels <= F.size("probe.labels")) & (depth <= F.size("probe.segments")))
-    return possible.select("probe", pattern.alias("pattern"), _cell(F.unix_micros("probe.time"), scale))
+    labels, depth, scale, has_query = (F.col("shape")[place] for place in range(4))
+    path_fits = (depth == F.size("probe.segments")) | (depth < F.size("probe.segments")) & (has_query == 0)
+    parameter = F.explode(F.when(has_query == 1, F.col("probe.parameters")).otherwise(F.array(F.lit(""))))
+    possible = shaped.where((labels <= F.size("probe.labels")) & path_fits).withColumn("one", parameter)
+    domain, path = F.slice("probe.labels", -labels, labels), F.slice("probe.segments", 1, depth)
+    key = _pattern(domain, path, F.array("one")).alias("key")
+    return possible.select("probe", key, _cell(F.unix_micros("probe.time"), scale))
 
 
 def _cell(microseconds: Column, scale: Column) -> Column:
@@ -127,11 +139,6 @@ def _cell(microseconds: Column, scale: Column) -> Column:
     return F.struct(scale.alias("scale"), number.alias("number")).alias("cell")
 
 
-def _labels_and_segments(address: Column) -> tuple[Column, Column]:
-    """The labels of an address's host in lower case, and the segments of its path."""
-    host, path = (F.regexp_extract(F.coalesce(address, F.lit("")), _ADDRESS, group) for group in (1, 2))
-    return F.array_remove(F.split(F.lower(host), r"\."), ""), F.array_remove(F.split(path, r"[/\\]"), "")
-
-
-def _pattern(labels: Column, segments: Column) -> Column:
-    return F.concat_ws("/", F.array_join(labels, "."), segments)
+def _pattern(labels: Column, segments: Column, parameters: Column) -> Column:
+    query = F.nullif(F.array_join(parameters, "&"), F.lit(""))
+    return F.concat_ws("?", F.concat_ws("/", F.array_join(labels, "."), segments), query)

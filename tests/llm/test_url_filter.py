@@ -1,11 +1,15 @@
 """URL lists as of the fetch time, by hand and against replaying the log. All addresses are made up."""
 
 import random
+from collections import Counter
 from datetime import UTC, datetime, timedelta
+from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
 from statmart.llm import url_filter
+from statmart.llm.queries import page_verdicts, read_table
 from statmart.llm.url_filter import judge_captures, validity_intervals
 from statmart.operators.joins import join_lookup
 from statmart.session import literal_rows
@@ -63,6 +67,41 @@ def test_addresses_are_matched_by_whole_labels_and_segments(entries, captures):
     assert_rows(judged.select("url", "day", "blocked"), [(*row, row in blocked) for row in blocked + passed])
 
 
+def test_other_spellings_of_an_address_get_its_verdict(entries, captures):
+    patterns = ["bad.test/adult", "bücher.test", "xn--caf-dma.test/%c3%a9", "evil.test", "old.test/%E9"]
+    log = [("a", pattern, "block", 1, None) for pattern in patterns]
+    log.append(("a", "evil.test/ok", "allow", 1, None))
+    blocked = [
+        *("bad.test/%61dult", "bad.test/./adult", "bad.test/x/../adult", "bad.test/x/%2E%2e/adult/%zz"),
+        *("bad.test/../../adult", "bad.test/adult//..", f"bad.test/{'x/' * 9000}{'../' * 9000}adult"),
+        *("b%61d.test/adult", "xn--bcher-kva.test", "www.BÜCHER。test", "café.test/é"),
+        *("evil.test/ok/../bad", "evil.test/ok%2Fx", "old.test/%E9"),
+    ]
+    passed = ["bad.test/adult/..", "bad.test/%2561dult", "evil.test/x/../ok", "old.test/%E8"]
+    judged = judge_captures(captures([(url, 5) for url in blocked + passed]), entries(log))
+    assert_rows(judged.select("url", "blocked"), [(url, url in blocked) for url in blocked + passed])
+
+
+def test_an_entry_with_a_query_covers_only_addresses_with_its_parameters(entries, captures):
+    actions = {"v=abc": "block", "v=abc&e=1": "allow"}
+    log = [("a", f"video.test/watch?{query}", action, 1, None) for query, action in actions.items()]
+    blocked = ["/watch?v=abc", "/watch/?t=9&v=%61bc#top", "/watch?v=abc&e=2"]
+    passed = ["/watch", "/watch?v=other", "/watch?v=abcd", "/watch/x?v=abc", "?v=abc", "/watch?e=1&v=abc"]
+    judged = judge_captures(captures([(f"video.test{rest}", 5) for rest in blocked + passed]), entries(log))
+    expected = [(f"video.test{rest}", rest in blocked) for rest in blocked + passed]
+    assert_rows(judged.select("url", "blocked"), expected)
+
+
+def test_the_sample_pages_of_a_site_are_blocked_while_it_is_listed(spark, sample_dir, entries):
+    pages = read_table(spark, sample_dir, "pages")
+    hosts = {page.page_id: urlsplit(page.url).hostname for page in pages.select("page_id", "url").collect()}
+    ((site, _),) = Counter(hosts.values()).most_common(1)
+    dated = pages.withColumn("fetched_at", F.when(F.col("page_id") % 4 > 0, day(5)).otherwise(day(9)))
+    verdicts = page_verdicts(dated, entries([("a", site, "block", 1, 9)]))
+    expected = [(id_, id_ % 4 > 0 and f".{host}".endswith(f".{site}")) for id_, host in hosts.items()]
+    assert_rows(verdicts.select("page_id", "blocked"), expected)
+
+
 def test_a_hot_host_gets_the_verdicts_of_replaying_the_log(entries, captures, as_if_large):
     draw = random.Random(1)
     hosts = [f"{sub}{site}.test" for site in "abc" for sub in ("", "m.")]
