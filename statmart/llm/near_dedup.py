@@ -6,8 +6,11 @@ component *leads* it, and the rest are *outsiders*.
 
 Every outsider is first compared with one pivot only, which gathers groups of near copies in linear work and
 closes most buckets. The rest are cut into blocks of bounded size, and a task compares one pair of blocks.
-Members of the leading component are never compared with each other. Nothing is capped: in the end, every
-two members of a bucket are in one component or have been found to differ.
+Members of the leading component are never compared with each other.
+
+Pages that share a template but aren't near copies stay in *crowded* buckets, with many outsiders. Those are
+split by the exact prefix filter, so that only pages which share one of their rarest shingles still meet.
+Nothing is capped: in the end, every two members of a bucket are in one component or are known to differ.
 """
 
 from functools import partial
@@ -28,6 +31,7 @@ from statmart.llm.near_pairs import (
     sketch_texts,
     verify_tiles,
 )
+from statmart.llm.prefix_filter import shared_prefixes
 from statmart.llm.selection import with_ids, without_ids
 from statmart.llm.set_sketch import REGISTER
 from statmart.operators.joins import join_lookup
@@ -42,6 +46,9 @@ _SHINGLES_PER_MEMBER = 1024
 _PAIRS_PER_MOVE = 64
 # The pairs in a group that have an outsider in them.
 _PAIRS = "outsiders * (count - outsiders / 2)"
+_IS_CROWDED = f"outsiders > {_SMALL_BLOCK_MEMBERS}"
+# Ranking a member's shingles costs about as much as screening so many pairs.
+_PAIRS_PER_RANKING = 1024
 _BAND_MASK = MAX_BANDS - 1
 
 
@@ -101,13 +108,16 @@ def _link(
     candidates = stage(with_ids(texts, F.col("id"), members).distinct(), "candidate-texts")
     confirmed = partial(_confirmed_links, sets=sets, texts=candidates, similarity=similarity)
     labels = sets.selectExpr("id", "id AS component").limit(0)
-    buckets, is_worth_a_pass = OpenBuckets(members, labels, block_members), True
+    buckets = OpenBuckets(members, labels, block_members)
+    is_worth_a_pass = buckets.n_pairs > 0
     while is_worth_a_pass:
         labels = smallest_reachable(labels.union(confirmed(buckets.pivot_tiles())))
         pairs_before, buckets = buckets.n_pairs, OpenBuckets(members, labels, block_members)
         is_worth_a_pass = _PAIRS_PER_MOVE * buckets.n_members < buckets.n_pairs < pairs_before / 2
     links = labels.union(copies.select("id", "first_id"))
-    return sketches, smallest_reachable(links.union(confirmed(buckets.all_tiles())))
+    if buckets.n_pairs:
+        links = links.union(confirmed(buckets.all_tiles(candidates, similarity)))
+    return sketches, smallest_reachable(links)
 
 
 def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -139,14 +149,14 @@ class OpenBuckets:
             F.expr(f"min_by(pivot, {largest_first}) AS pivot"),
         )
         buckets = stage(buckets.where("outsiders > 0"), "open-buckets")
-        totals = buckets.selectExpr("sum(count)", f"sum({_PAIRS})").first()
-        self.n_members, self.n_pairs = (total or 0 for total in totals)
+        totals = buckets.selectExpr("sum(count)", f"sum({_PAIRS})", f"sum(if({_IS_CROWDED}, {_PAIRS}, 0))")
+        self.n_members, self.n_pairs, self._crowded_pairs = (total or 0 for total in totals.first())
         self._block_members = block_members
         self._members = _with_group(labelled, buckets, "bucket")
 
     def pivot_tiles(self) -> DataFrame:
         """Tiles that pair each outsider with one pivot: that with which it shares most buckets."""
-        outsiders = self._in_blocks(self._members).where("label != leader")
+        outsiders = self._in_blocks(_with_inner_leader(self._members)).where("NOT is_inner")
         shared = outsiders.groupBy("id", "label", "pivot", "leader").agg(
             F.expr("count(*) AS buckets"), F.expr("min(xxhash64(bucket, block)) AS tile")
         )
@@ -155,21 +165,54 @@ class OpenBuckets:
         ends = f"stack(2, {LEFT}, id, label, {RIGHT}, best.pivot, best.leader) AS (side, id, label)"
         return chosen.selectExpr("best.tile", f"{ALL_BANDS}L AS bands", ends).distinct()
 
-    def all_tiles(self) -> DataFrame:
-        """Tiles that pair every outsider with every other member of its buckets."""
-        blocks_to_meet = "sequence(0, outer_blocks + if(label = leader, 0, inner_blocks) - 1)"
-        met = self._in_blocks(self._groups()).withColumn("other", F.explode(F.expr(blocks_to_meet)))
+    def all_tiles(self, texts: DataFrame, similarity: Similarity) -> DataFrame:
+        """Tiles that pair every outsider with every other member of its buckets that could be similar."""
+        split = self._prefix_groups(texts, similarity) if self._crowded_pairs else None
+        whole = self._members if split is None else self._members.where(f"NOT {_IS_CROWDED}")
+        groups = _with_inner_leader(self._groups(whole))
+        if split is not None:
+            groups = groups.unionByName(split, allowMissingColumns=True)
+        blocks_to_meet = "sequence(0, outer_blocks + if(is_inner, 0, inner_blocks) - 1)"
+        met = self._in_blocks(groups).withColumn("other", F.explode(F.expr(blocks_to_meet)))
         tile = F.xxhash64("leader", "bucket", F.least("block", "other"), F.greatest("block", "other"))
         side = F.expr(f"CASE WHEN block = other THEN {BOTH} WHEN block < other THEN {LEFT} ELSE {RIGHT} END")
         return met.select(tile.alias("tile"), "bands", side.alias("side"), "id", "label")
 
-    def _groups(self) -> DataFrame:
+    def _prefix_groups(self, texts: DataFrame, similarity: Similarity) -> DataFrame | None:
+        """The members of crowded buckets in a group for each shingle of their prefixes, if that saves work.
+
+        Two members needn't meet if both are of the leading component, or if the shingle is short for neither.
+        A group takes the larger of those two sets as its inner one.
+        """
+        crowded = self._members.where(_IS_CROWDED).groupBy("id", "label")
+        crowd = stage(crowded.agg(F.expr("max(weight) AS weight")), "crowd")
+        if self._crowded_pairs < _PAIRS_PER_RANKING * crowd.selectExpr("sum(weight)").first()[0]:
+            return None
+        prefixes = shared_prefixes(with_ids(texts, F.col("id"), crowd), similarity)
+        members = stage(prefixes.withColumnRenamed("shingle", "bucket").join(crowd, "id"), "prefix-members")
+        parts = members.groupBy("bucket", "label").agg(
+            F.expr("sum(weight) AS weight"), F.expr("sum(if(is_short, weight, 0)) AS short")
+        )
+        leader = "min_by(label, struct(-weight, label))"
+        groups = parts.groupBy("bucket").agg(
+            F.expr("sum(weight) AS count"),
+            F.expr("least(sum(short), sum(weight) - max(weight)) AS outsiders"),
+            F.expr(f"if(sum(short) > sum(weight) - max(weight), {leader}, NULL) AS leader"),
+        )
+        groups = stage(groups.where("outsiders > 0"), "prefix-groups")
+        work = groups.selectExpr(f"ifnull(sum({_PAIRS} + {_PAIRS_PER_MOVE} * count), 0)").first()[0]
+        if work >= self._crowded_pairs:
+            return None
+        is_inner = "ifnull(label = leader, NOT is_short) AS is_inner"
+        return _with_group(members, groups, "bucket").selectExpr("*", is_inner, f"{ALL_BANDS}L AS bands")
+
+    def _groups(self, members: DataFrame) -> DataFrame:
         """The members of each group that is tiled, with the ``bands`` that they are there for as bits.
 
         The buckets that one component leads tend to hold the same documents, band after band. They form one
         group, without a ``bucket``, unless that would take more work than it saves.
         """
-        members = self._members.withColumn("bands", F.expr(f"1L << int(bucket & {_BAND_MASK})"))
+        members = members.withColumn("bands", F.expr(f"1L << int(bucket & {_BAND_MASK})"))
         own_work = f"weight * (if(label = leader, outsiders, count) / 2 + {_PAIRS_PER_MOVE})"
         pooled = members.groupBy("leader", "id", "label").agg(
             F.expr("bit_or(bands) AS bands"),
@@ -199,7 +242,12 @@ class OpenBuckets:
         sizes = {"outer_blocks": "outsiders", "inner_blocks": "count - outsiders"}
         counted = members.withColumns({name: F.expr(blocks_for(size)) for name, size in sizes.items()})
         inner, outer = "outer_blocks + pmod(hash(id), inner_blocks)", "pmod(hash(id), outer_blocks)"
-        return counted.selectExpr("*", f"if(label = leader, {inner}, {outer}) AS block")
+        return counted.selectExpr("*", f"if(is_inner, {inner}, {outer}) AS block")
+
+
+def _with_inner_leader(members: DataFrame) -> DataFrame:
+    """Mark the leading component as ``is_inner``: as those who needn't be compared with each other."""
+    return members.withColumn("is_inner", F.expr("label = leader"))
 
 
 def _with_group(members: DataFrame, groups: DataFrame, key: str) -> DataFrame:

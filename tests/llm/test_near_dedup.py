@@ -1,7 +1,9 @@
 """Near-duplicate detection against comparing all pairs, and the properties of its sketch."""
 
+import math
 import random
 import re
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -12,10 +14,13 @@ from statmart.llm import near_dedup, queries, queries_sql
 from statmart.llm.batches import offsets_of
 from statmart.llm.components import smallest_reachable
 from statmart.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates
+from statmart.llm.near_pairs import BOTH, LEFT, RIGHT
+from statmart.llm.prefix_filter import shared_prefixes
 from statmart.llm.set_sketch import JointLikelihood, merge, sketch
 from statmart.llm.shingles import ShingleSets, shingle_sets
 from statmart.session import literal_rows
 from tests.compare import assert_rows
+from tests.faults import failing_once
 from tests.llm.helpers import assert_matches_corpus_sql, awkward_texts, with_clutter
 
 
@@ -97,6 +102,43 @@ def test_large_groups_around_the_threshold_lose_no_link(corpus, as_if_large, mon
     assert pairs_left[-1] < pairs_left[0] / 10
 
 
+def templated_pages(count):
+    """Made-up pages of which any two have a similarity of 0.71, except that every tenth has a near copy."""
+    own = [1000 + 100 * page for page in range(count)]
+    own += [start + 20 for start in own[::10]]
+    return list(enumerate(f"{words(0, 200)} {words(start, start + 40)}" for start in own))
+
+
+def test_templated_pages_are_compared_in_linear_work_and_lose_no_link(corpus, monkeypatch):
+    rows, compared, all_tiles = templated_pages(800), [], near_dedup.OpenBuckets.all_tiles
+
+    def watched(buckets, *arguments):
+        tiles = all_tiles(buckets, *arguments)
+        sides = tiles.groupBy("tile").pivot("side", [BOTH, LEFT, RIGHT]).count().fillna(0).collect()
+        compared.append((buckets.n_pairs, sum(math.comb(both, 2) + a * b for _, both, a, b in sides)))
+        return tiles
+
+    monkeypatch.setattr(near_dedup.OpenBuckets, "all_tiles", watched)
+    expected = by_brute_force(rows, 2)
+    assert_rows(find_near_duplicates(failing_once(corpus(rows)), Similarity(shingle_words=2)), expected)
+    ((in_buckets, in_tiles),) = compared
+    assert sum(not kept for *_, kept in expected) == 80
+    assert in_buckets > 1000 * len(rows) and in_tiles < in_buckets / 100
+
+
+def test_every_similar_pair_shares_a_shingle_that_is_in_a_short_prefix(corpus):
+    draw = random.Random(5)
+    texts = [" ".join(draw.sample("abcdefghijklmn", draw.randint(1, 14))) for _ in range(300)]
+    rows = [(number % 290, text) for number, text in enumerate(texts)]
+    long, short = defaultdict(set), defaultdict(set)
+    for id_, shingle, is_short in shared_prefixes(corpus(rows).toDF("id", "text"), Similarity(1)).collect():
+        long[id_].add(shingle)
+        short[id_].update([shingle] * is_short)
+    sets = [(id_, shingles_of(text, 1)) for id_, text in rows]
+    similar = [(i, j) for (i, a), (j, b) in combinations(sets, 2) if 5 * len(a & b) >= 4 * len(a | b)]
+    assert similar and all(short[i] & long[j] or short[j] & long[i] for i, j in similar)
+
+
 def test_no_rows_give_no_rows(corpus):
     assert find_near_duplicates(corpus([])).isEmpty()
 
