@@ -1,9 +1,13 @@
 """Nearest neighbours by inner product, as a block matrix join.
 
-Queries are dealt into blocks and the searched vectors into stripes, and a task multiplies one block with one
-stripe. It does so on int8 codes, whose rounding errors are known, so every product comes with bounds. A pair
-whose upper bound is below the k-th best lower bound can't be among the nearest. The few others are worked
-out again in double precision, and each query's sorted lists from all stripes are merged through a heap.
+The searched vectors stay where they are, and the queries pass over them in *waves*: blocks of bounded size,
+which are broadcast. A task multiplies the block with one stripe of its vectors after another. It does so on
+int8 codes, whose rounding errors are known, so every product comes with bounds. A pair whose upper bound is
+below the query's k-th best so far can't be among the nearest. The few others are worked out again in double
+precision, and each query's sorted lists from all tasks are merged through a heap.
+
+Only those lists are shuffled. To keep them short, a wave meets the vectors in *phases* that grow eightfold,
+and carries each query's k-th best into the next. About ``7 * k`` pairs beat it there, however many tasks run.
 
 As the bounds are strict, the result is that of a search by brute force.
 """
@@ -17,19 +21,19 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmart.llm.batches import Batches, column_named, integer_id, list_array, map_batches, ship_library
-from statmart.scratch import stage
+from statmart.llm.batches import Batches, column_named, integer_id, list_array, map_batches
+from statmart.operators.numbering import running_sum
+from statmart.scratch import scratch_folder, stage, temporary_stages
+from statmart.session import literal_rows
 
 _LISTS = "query_id long, ids array<long>, scores array<double>"
-_LIST_SCHEMA = pa.schema(
-    {"query_id": pa.int64(), "ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())}
-)
 _LARGEST_CODE = 127
-# Blocks of fewer numbers than this aren't worth a task of their own.
-_SMALL_BLOCK_NUMBERS = 1 << 19
+_PHASE_GROWTH = 8
 # So many numbers are held at once as the products of a tile, or as the vectors of its surviving pairs.
 _TILE_NUMBERS = 1 << 20
 # Room in the bounds, relative to the product of the norms, for floating-point rounding.
@@ -55,41 +59,29 @@ def nearest_neighbours(
     Rows take no part if their id is null, or their vector is null, empty, zero or holds a null or non-finite
     number. A repeated id counts once, with its greatest vector. An empty table gives no rows.
 
-    A block or stripe holds up to about ``block_numbers`` numbers. Larger ones mean fewer copies of each
-    vector in the shuffle, and more memory and time for each task.
+    A block ends with the query that takes it to ``block_numbers``, counting its vector and its ``k`` results.
+    Larger blocks mean fewer scans of the vectors, and more memory in the driver and in each task.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    ship_library(vectors.sparkSession)
-    asked, searched = (_usable(rows, id_column, vector_column) for rows in (queries, vectors))
-    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks, stripes = tile_grid(_numbers_in(asked), _numbers_in(searched), block_numbers, tasks)
-    asked = asked.withColumn("block", _own_part(blocks)).withColumn("stripe", _every_part(stripes))
-    searched = searched.withColumn("block", _every_part(blocks)).withColumn("stripe", _own_part(stripes))
-
-    def search(block: pa.Table, stripe: pa.Table) -> pa.Table:
-        return _search_stripe(block, stripe, k, skip_own_id)
-
-    tile = ["block", "stripe", "length"]
-    lists = asked.groupBy(*tile).cogroup(searched.groupBy(*tile)).applyInArrow(search, _LISTS)
-    by_query = lists.repartition("query_id").sortWithinPartitions("query_id")
-    merged = map_batches(by_query, partial(_merge_lists, k), _LISTS)
+    spark, folder = vectors.sparkSession, scratch_folder(vectors.sparkSession, "neighbours")
+    with temporary_stages(spark):
+        asked, searched = (_usable(rows, id_column, vector_column) for rows in (queries, vectors))
+        placed = running_sum(asked, ["id"], f"length + {k}", "numbers")
+        blocks = placed.withColumn("wave", F.expr(f"(numbers - length - {k}) DIV {block_numbers}"))
+        phases = _phases(searched, _PHASE_GROWTH * block_numbers)
+        # One row per wave is collected. As a filter, its range of ids skips the other waves' files.
+        waves = blocks.groupBy("wave").agg(F.min("id"), F.max("id")).collect()
+        for _, first, last in waves:
+            block = blocks.where(F.col("id").between(first, last)).select("id", "vector", "length").toArrow()
+            _wave(block, phases, k, skip_own_id).write.parquet(folder, mode="append")
+    merged = spark.read.schema(_LISTS).parquet(folder) if waves else literal_rows(spark, [], _LISTS)
     found = merged.select("query_id", F.posexplode(F.arrays_zip("ids", "scores")).alias("place", "hit"))
     rank = (F.col("place") + 1).alias("rank")
     hit = F.col("hit.ids").alias(id_column), F.col("hit.scores").alias("score")
     return found.select("query_id", rank, *hit)
 
 
-def tile_grid(asked: int, searched: int, block_numbers: int, tasks: int) -> tuple[int, int]:
-    """How many blocks and stripes to make of so many numbers on either side.
-
-    Each side is shuffled once for every part of the other, so square tiles move the least. They are as large
-    as ``block_numbers`` allows, unless that would leave some of the ``tasks`` without one.
-    """
-    side = min(max(math.sqrt(asked * searched / tasks), _SMALL_BLOCK_NUMBERS), block_numbers)
-    return max(math.ceil(asked / side), 1), max(math.ceil(searched / side), 1)
-
-
 class Quantised:
     """Vectors as int8 ``codes`` times a scale for each, with their norms and their rounding errors'."""
 
@@ -121,40 +113,94 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return stage(distinct.withColumn("length", F.size("vector")), "vectors")
 
 
-def _numbers_in(rows: DataFrame) -> int:
-    return rows.select(F.sum("length")).first()[0] or 0
-
-
-def _own_part(parts: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
-
-
-def _every_part(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-
-def _search_stripe(block: pa.Table, stripe: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-    """For each query of a block, its nearest in a stripe as sorted lists."""
-    if not len(block) or not len(stripe):
-        return _LIST_SCHEMA.empty_table()
-    # The query's own row may be among the best, so one more is kept until it has been taken out.
-    wanted = k + skip_own_id
-    (query_ids, queries), (ids, vectors) = _matrix(block), _without_surplus_copies(*_matrix(stripe), wanted)
-    coded, step, found = Quantised(vectors), _TILE_NUMBERS // len(ids) + 1, []
-    for first in range(0, len(queries), step):
-        lower, upper = Quantised(queries[first : first + step]).product_bounds(coded)
+def _phases(searched: DataFrame, first_numbers: int) -> list[DataFrame]:
+    """The vectors in random parts. The first has up to about so many numbers, and each next one more."""
+    numbers = searched.selectExpr("ifnull(sum(length), 1)").first()[0]
+    later = max(math.ceil(math.log(numbers / first_numbers, _PHASE_GROWTH)), 0)
+    phases = []
+    for power in range(1, later + 1):
+        is_earlier = F.xxhash64("id") % _PHASE_GROWTH**power == 0
+        phases.append(searched.where(~is_earlier))
+        searched = stage(searched.where(is_earlier), "earlier-vectors")
+    return [searched, *reversed(phases)]
+
+
+def _wave(block: pa.Table, phases: list[DataFrame], k: int, skip_own_id: bool) -> DataFrame:
+    """The nearest of each query of a block, as sorted lists."""
+    context = phases[0].sparkSession.sparkContext
+    best, floors = None, pa.repeat(-math.inf, len(block))
+    for phase in phases:
+        if best is not None:
+            known = best.selectExpr("query_id", f"get(scores, {k - 1}) AS floor").toArrow()
+            floors = known["floor"].take(pc.index_in(block["id"], known["query_id"])).fill_null(-math.inf)
+        shared = context.broadcast(block.append_column("floor", floors))
+        lists = map_batches(phase, partial(_search_stripes, shared, k, skip_own_id), _LISTS)
+        by_query = (lists if best is None else lists.union(best)).repartition("query_id")
+        merged = map_batches(by_query.sortWithinPartitions("query_id"), partial(_merge_lists, k), _LISTS)
+        best = stage(merged, "nearest-so-far")
+        shared.destroy()
+    return best
+
+
+def _search_stripes(block: Broadcast, k: int, skip_own_id: bool, stripes: Batches) -> Iterator[dict]:
+    """For each query of the block, those of a task's vectors that may be among its nearest."""
+    searches = {length: _Search(queries, k, skip_own_id) for length, queries in _by_length(block.value)}
+    for stripe in stripes:
+        for length, rows in _by_length(pa.table(stripe)):
+            if length in searches:
+                searches[length].add(rows)
+    return (search.lists() for search in searches.values())
+
+
+def _by_length(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    lengths = rows["length"].unique().to_pylist()
+    return ((length, rows.filter(pc.equal(rows["length"], length))) for length in lengths)
+
+
+class _Search:
+    """The best pairs so far of queries of one length. A ``floor`` is a score that ``k`` pairs reach."""
+
+    def __init__(self, queries: pa.Table, k: int, skip_own_id: bool):
+        self._query_ids, self._queries = _matrix(queries)
+        self._floors = queries.sort_by("id")["floor"].to_numpy().copy()
+        self._k, self._skip_own_id = k, skip_own_id
+        # The row of the query, the id and the score, best first within each row.
+        self._pairs = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+
+    def add(self, stripe: pa.Table) -> None:
+        # The query's own row may be among the best, so one more is kept until it has been taken out.
+        wanted = self._k + self._skip_own_id
+        ids, vectors = _without_surplus_copies(*_matrix(stripe), wanted)
+        coded, step, found = Quantised(vectors), _TILE_NUMBERS // len(ids) + 1, [self._pairs]
         place = max(len(ids) - wanted, 0)
-        rows, columns = np.nonzero(~(upper < np.partition(lower, place, axis=1)[:, [place]]))
-        if skip_own_id:
-            is_other = query_ids[first + rows] != ids[columns]
-            rows, columns = rows[is_other], columns[is_other]
-        scores = _inner_products(queries, vectors, first + rows, columns)
-        order = np.lexsort((ids[columns], -scores, rows))
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        offsets = np.searchsorted(rows[best], np.arange(len(lower) + 1))
-        lists = [list_array(offsets, ids[columns[best]]), list_array(offsets, scores[best])]
-        found.append(pa.table([query_ids[first : first + step], *lists], schema=_LIST_SCHEMA))
-    return pa.concat_tables(found)
+        for first in range(0, len(self._queries), step):
+            lower, upper = Quantised(self._queries[first : first + step]).product_bounds(coded)
+            floors = np.fmax(np.partition(lower, place, axis=1)[:, place], self._floors[first : first + step])
+            rows, columns = np.nonzero(~(upper < floors[:, None]))
+            rows += first
+            scores = _inner_products(self._queries, vectors, rows, columns)
+            is_own = self._skip_own_id & (self._query_ids[rows] == ids[columns])
+            counts = ~is_own & ~(scores < self._floors[rows])
+            found.append(self._best(rows[counts], ids[columns[counts]], scores[counts]))
+        rows, _, scores = self._pairs = self._best(*map(np.concatenate, zip(*found)))
+        is_last = _places(rows) == self._k - 1
+        self._floors[rows[is_last]] = scores[is_last]
+
+    def lists(self) -> dict:
+        rows, ids, scores = self._pairs
+        answered, starts = np.unique(rows, return_index=True)
+        by_query = partial(list_array, np.append(starts, len(rows)))
+        return {"query_id": self._query_ids[answered], "ids": by_query(ids), "scores": by_query(scores)}
+
+    def _best(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, ...]:
+        order = np.lexsort((ids, -scores, rows))
+        best = order[_places(rows[order]) < self._k]
+        return rows[best], ids[best], scores[best]
+
+
+def _places(groups: np.ndarray) -> np.ndarray:
+    """Each item's place within its group, given the groups in ascending order."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -170,7 +216,7 @@ def _without_surplus_copies(
     """Equal vectors tie, which no bound can part. But only the first few of them can be anyone's nearest."""
     _, groups = np.unique(vectors.view(f"V{vectors.strides[0]}").ravel(), return_inverse=True)
     order = np.argsort(groups, kind="stable")
-    kept = order[np.arange(len(ids)) - np.searchsorted(groups[order], groups[order]) < wanted]
+    kept = order[_places(groups[order]) < wanted]
     return ids[kept], vectors[kept]
 
 
@@ -198,4 +244,4 @@ def _merge_lists(k: int, batches: Batches) -> Iterator[dict]:
             yield query_id, [id_ for id_, _ in best], [score for _, score in best]
 
     for some_queries in batched(merged(), _LISTS_AT_ONCE):
-        yield dict(zip(_LIST_SCHEMA.names, zip(*some_queries)))
+        yield dict(zip(("query_id", "ids", "scores"), zip(*some_queries)))

@@ -5,10 +5,11 @@ import math
 import numpy as np
 import pytest
 
-from statmart.llm import queries, queries_sql
-from statmart.llm.neighbours import Quantised, nearest_neighbours, tile_grid
+from statmart.llm import neighbours, queries, queries_sql
+from statmart.llm.neighbours import Quantised, nearest_neighbours
 from statmart.session import literal_rows
 from tests.compare import assert_rows
+from tests.faults import failing_once
 from tests.llm.helpers import assert_matches_corpus_sql, with_clutter
 
 
@@ -68,9 +69,23 @@ def test_the_job_matches_sql(spark, sample_dir):
     assert_matches_corpus_sql(found, queries_sql.EMBEDDING_NEIGHBOURS, sample_dir)
 
 
-@pytest.mark.parametrize(
-    ("asked", "searched", "grid"),
-    [(0, 0, (1, 1)), (1000, 1 << 20, (1, 2)), (1 << 22, 1 << 24, (4, 16)), (1 << 30, 1 << 32, (512, 2048))],
-)
-def test_tiles_grow_with_the_tables_until_they_reach_their_bound(asked, searched, grid):
-    assert tile_grid(asked, searched, block_numbers=1 << 21, tasks=64) == grid
+def test_waves_are_bounded_and_later_phases_shuffle_few_pairs_even_if_tasks_are_lost(table, monkeypatch):
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(6000, 4)).tolist()))
+    blocks, pairs, wave, map_batches = [], [], neighbours._wave, neighbours.map_batches
+
+    def watched_wave(block, phases, *options):
+        blocks.append((len(block), len(phases)))
+        return wave(block, [phases[0], *(phase.repartition(40) for phase in phases[1:])], *options)
+
+    def watched_step(source, step, schema):
+        result = map_batches(source, step, schema)
+        if "vector" not in source.columns:
+            return failing_once(result)
+        pairs.append(result.selectExpr("sum(size(ids))").first()[0])
+        return result
+
+    monkeypatch.setattr(neighbours, "_wave", watched_wave)
+    monkeypatch.setattr(neighbours, "map_batches", watched_step)
+    found = nearest_neighbours(table(rows[:100]), table(rows), 5, block_numbers=450)
+    assert_rows(found, by_brute_force(rows[:100], rows, 5))
+    assert blocks == [(50, 2)] * 2 and max(pairs) < 50 * 5 * 10
