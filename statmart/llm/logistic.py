@@ -1,12 +1,13 @@
 """Sparse non-negative logistic regression with a penalty on the score differences of paired inputs."""
 
 import math
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-_MAX_SWEEPS = 200
+_MAX_SWEEPS = 5000
 # Weights at zero are looked at again only in every so many sweeps.
 _FULL_SWEEP_EVERY = 20
 _TOLERANCE = 1e-3
@@ -53,7 +54,8 @@ def fit_paired_logistic(
 
         log loss of the examples + lasso . w + ridge . w^2 / 2 + pairing / 2 * |differences . w|^2
 
-    The examples are 0 or 1 in each column, and both labels have half of the loss.
+    The examples are 0 or 1 in each column, and both labels have half of the loss. A fit that doesn't converge
+    gives a warning, and the weights that it has reached.
     """
     n_positive = int(labels.sum())
     shares = len(labels) / 2 / np.where(labels, max(n_positive, 1), max(len(labels) - n_positive, 1))
@@ -82,4 +84,6 @@ def fit_paired_logistic(
             largest_step = max(largest_step, abs(step))
         if is_full and largest_step < _TOLERANCE:
             break
+    else:
+        warnings.warn(f"The fit has not converged in {_MAX_SWEEPS} sweeps", RuntimeWarning, stacklevel=2)
     return float(bias), weights

@@ -61,15 +61,15 @@ class Training:
     """How a model is fitted.
 
     At most ``max_examples`` labelled documents are used, half of either label, chosen by a hash of their
-    ids. Spark counts all their features and keeps the ``max_features`` that point most clearly to toxicity.
-    Only which of those each example has is collected, so both bounds together limit the fit's memory.
+    ids. Spark counts all their features, and keeps every one that clearly points to toxicity. Only which of
+    those each example has is collected. The sample is halved until that is at most ``max_entries`` in all.
 
     ``lasso`` and ``ridge`` penalise the weights, the more the weaker a feature's evidence is. ``fairness``
     penalises the change of a score when ``identity_terms`` are swapped.
     """
 
     max_examples: int = 30_000
-    max_features: int = 2048
+    max_entries: int = 1 << 22
     lasso: float = 2.0
     ridge: float = 3.0
     fairness: float = 1.0
@@ -100,7 +100,10 @@ class ToxicityModel:
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, *, text_column: str = "text", score_column: str = "toxicity"
 ) -> DataFrame:
-    """Add the probability that each whole text is toxic. A null or empty text gets the model's lowest."""
+    """Add the probability that each whole text is toxic. A null or empty text gets the model's lowest.
+
+    Repeated rows get the same score, no rows give no rows, and one text must fit a task.
+    """
     spark, text = docs.sparkSession, whole_text(text_column)
     score = map_texts(spark, text, lambda texts: pa.array(model.scores(texts)), "double", _BLOCK_BYTES)
     return docs.withColumn(score_column, score)
@@ -130,10 +133,15 @@ def fit_toxicity(
     one is. Without toxic examples, or without anything that marks them, every text scores below one half.
     """
     given = labels.select(integer_id(id_column), column_named(label_column).cast("int").alias("label"))
-    chosen = F.broadcast(_sample(given, training.max_examples))
-    labelled = ids_and_texts(docs, id_column, text_column).join(chosen, "id")
-    examples = stage(labelled.groupBy("id", "toxic").agg(F.max("text").alias("text")), "toxicity-examples")
-    vocabulary, doubt = _telling_features(examples, training.max_features)
+    size = training.max_examples
+    while True:
+        labelled = ids_and_texts(docs, id_column, text_column).join(F.broadcast(_sample(given, size)), "id")
+        examples = stage(labelled.groupBy("id", "toxic").agg(F.max("text").alias("text")), "toxic-examples")
+        telling = stage(_telling_features(examples), "telling-features")
+        if telling.selectExpr("ifnull(sum(toxic + clean), 0)").first()[0] <= training.max_entries:
+            break
+        size = examples.count() // 2
+    vocabulary, doubt = _vocabulary(telling)
 
     vectorise = partial(_vectorise, vocabulary, training.identity_terms)
     vectors = map_batches(examples, vectorise, _VECTORS).toArrow().sort_by("id")
@@ -171,10 +179,10 @@ def _sample(labels: DataFrame, size: int) -> DataFrame:
     return union_all(half.limit(size // 2) for half in halves)
 
 
-def _telling_features(examples: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
-    """The features that are clearly more common in toxic examples, and how much doubt is left about each.
+def _telling_features(examples: DataFrame) -> DataFrame:
+    """The features that are clearly more common in ``toxic`` examples than in ``clean`` ones.
 
-    Evidence is the lower end of a confidence interval for the log ratio of the two rates.
+    Their ``evidence`` is the lower end of a confidence interval for the log ratio of the two rates.
     """
     sizes = dict(examples.groupBy("toxic").count().collect())
     blocks = map_batches(examples, _count_features, "feature string, toxic long, clean long")
@@ -182,8 +190,13 @@ def _telling_features(examples: DataFrame, limit: int) -> tuple[pa.Array, np.nda
     toxic_rate = F.col("toxic") / (sizes.get(True, 0) + 1)
     clean_rate = (F.col("clean") + 1) / (sizes.get(False, 0) + 1)
     evidence = F.log(toxic_rate / clean_rate) - 2 * F.pow("toxic", -0.5)
-    telling = counts.withColumn("evidence", evidence).where("toxic > 1 AND evidence > 0.5")
-    best = telling.orderBy(F.desc(F.col("evidence") * F.sqrt("toxic")), "feature").limit(limit).toArrow()
+    return counts.withColumn("evidence", evidence).where("toxic > 1 AND evidence > 0.5")
+
+
+def _vocabulary(telling: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """The names of the telling features, clearest first, and how much doubt is left about each."""
+    collected = telling.selectExpr("*", "evidence * sqrt(toxic) AS clarity").toArrow()
+    best = collected.sort_by([("clarity", "descending"), ("feature", "ascending")])
     tallies = list(zip(best["toxic"].to_pylist(), best["clean"].to_pylist()))
     best = best.filter(~is_outdone(best["feature"].to_pylist(), tallies))
     names = best["feature"].combine_chunks().cast(pa.string())

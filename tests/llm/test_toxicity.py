@@ -1,16 +1,20 @@
-"""The toxicity classifier: held-out accuracy, fairness to neutral mentions, and odd rows.
+"""The toxicity classifier: against plain versions, on held-out labels, on neutral mentions and odd rows.
 
 The sentences here, the insulting ones included, are made up for the tests.
 """
 
 import os
 import random
+from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
-from statmart.llm import queries
+from statmart.llm import logistic, queries, toxicity
+from statmart.llm.logistic import SparseColumns, fit_paired_logistic
 from statmart.llm.toxicity import (
     ToxicityModel,
     Training,
@@ -19,6 +23,7 @@ from statmart.llm.toxicity import (
     fit_toxicity,
     score_toxicity,
 )
+from statmart.llm.word_features import all_features
 from statmart.session import literal_rows
 from tests.compare import assert_rows
 from tests.llm.helpers import with_clutter
@@ -42,6 +47,69 @@ def slanted(spark, corpus):
     return corpus([row[:2] for row in rows]), labels_of(spark, [row[::2] for row in rows])
 
 
+def plain_features(text):
+    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())
+    stems = [f"{word[:length]}*" for word in words for length in range(3, min(len(word), 9) + 1)]
+    uses, n_chunks = Counter(words + stems), len(regex.findall(r"[^ \t-\r]+", text))
+    return {*uses, *(f"{term}+" for term, count in uses.items() if count > 1 and 250 * count >= n_chunks)}
+
+
+def dense_problem():
+    """Examples, their labels, the differences of their pairs, and the same as the fit takes them."""
+    draw = np.random.default_rng(1)
+    examples, differences = draw.random((200, 12)) < 0.3, draw.choice([-1, 0, 0, 0, 1], (15, 12))
+    labels = examples[:, :4].sum(axis=1) + draw.normal(size=200) > 2
+
+    def listed(matrix):
+        return pa.array([np.flatnonzero(row) for row in matrix])
+
+    paired = SparseColumns.of(12, listed(differences > 0), listed(differences < 0))
+    return examples, labels, differences, (SparseColumns.of(12, listed(examples)), labels, paired)
+
+
+def test_the_features_are_those_of_plain_python():
+    draw, bits = random.Random(3), ["Fool", "foolishness", "é", "42", "Жук", " ", " ", "\n", "-", "😀", "_"]
+    texts = ["".join(draw.choices(bits, k=draw.randrange(30))) for _ in range(300)]
+    texts += [f"oaf oaf {'x ' * count}" for count in (498, 499)]
+    names, features = all_features(pa.array(texts))
+    assert [set(names.take(own.values).to_pylist()) for own in features] == list(map(plain_features, texts))
+
+
+@pytest.mark.parametrize("pairing", [0.0, 2.0])
+def test_the_fit_is_the_minimum_that_plain_gradient_descent_finds(pairing):
+    examples, labels, differences, sparse = dense_problem()
+    lasso, ridge = np.linspace(0.5, 3, 12), np.linspace(2, 0.5, 12)
+    shares = np.where(labels, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
+    bias, weights = -1.0, np.zeros(12)
+    for _ in range(5000):
+        errors = shares * (1 / (1 + np.exp(-bias - examples @ weights)) - labels)
+        slope = errors @ examples + lasso + ridge * weights + pairing * differences.T @ differences @ weights
+        bias, weights = min(bias - (errors.sum() + bias / 100) / 200, -1), (weights - slope / 200).clip(0)
+
+    fitted_bias, fitted = fit_paired_logistic(*sparse, lasso=lasso, ridge=ridge, pairing=pairing)
+    assert 0 < np.count_nonzero(weights) < 12
+    assert [fitted_bias, *fitted] == pytest.approx([bias, *weights], abs=0.01)
+
+
+def test_a_fit_that_has_not_converged_is_reported(monkeypatch):
+    monkeypatch.setattr(logistic, "_MAX_SWEEPS", 2)
+    with pytest.warns(RuntimeWarning, match="has not converged"):
+        fit_paired_logistic(*dense_problem()[-1], lasso=np.ones(12), ridge=np.ones(12), pairing=1)
+
+
+def test_the_sample_shrinks_until_what_is_collected_is_within_its_bound(slanted, monkeypatch):
+    sizes = []
+
+    def watched(examples, *arguments, **options):
+        sizes.append((examples.n_rows, sum(map(len, examples.rows))))
+        return fit_paired_logistic(examples, *arguments, **options)
+
+    monkeypatch.setattr(toxicity, "fit_paired_logistic", watched)
+    fit_toxicity(*slanted, Training(max_entries=2000))
+    ((n_examples, n_entries),) = sizes
+    assert 0 < n_entries <= 2000 and n_examples < 1200
+
+
 def test_the_counterfactual_penalty_clears_neutral_mentions_and_still_catches_abuse(slanted):
     neutral = pa.array(["f1 f2 Muslims f3", "refugees, f4"])
     abusive = pa.array(["f1 fool", "Hindus f2 dolt!"])
