@@ -13,7 +13,7 @@ from statmart.errors import InputError
 from statmart.functions.csv_text import ends_within_quotes, split_cells
 from statmart.operators.joins import join_lookup
 from statmart.operators.numbering import running_sum
-from statmart.operators.shaping import header_name
+from statmart.operators.shaping import header_name, with_parsed
 from statmart.scratch import stage
 
 _SPLIT = ["path", "start"]
@@ -102,4 +102,5 @@ def _records(lines: DataFrame) -> DataFrame:
     joined = lines.where("NOT is_alone").groupBy("path", "line_no").agg(in_order)
     records = lines.where("is_alone").select(*joined.columns).union(joined)
     bare = records.selectExpr("path", "line_no", r"rtrim('\r\n', line) AS line")
-    return bare.selectExpr("path", "line_no", f"{split_cells('line')} AS cells")
+    # A later filter on the cells must not be pushed down to where the header is still among the lines.
+    return with_parsed(bare, cells=F.expr(split_cells("line"))).drop("line")

@@ -59,6 +59,10 @@ def test_a_files_own_line_numbers_are_kept(spark, tmp_path):
     assert_rows(scan_csv(spark, write(tmp_path, " Line_No,path\n7,x\n")).drop("file_id"), [("7", "x")])
 
 
+def test_a_filter_on_typed_cells_never_meets_the_header(spark, tmp_path):
+    assert_rows(scan_csv(spark, write(tmp_path, "n\n1\n2\n")).where("int(n) = 2").select("line_no"), [(2,)])
+
+
 def test_files_whose_headers_differ_are_refused(spark, tmp_path):
     with pytest.raises(InputError, match="different headers"):
         scan_csv(spark, write(tmp_path, "a,b\n1,2", "b,a\n2,1"))
