@@ -167,22 +167,21 @@ class OpenBuckets:
 
     def all_tiles(self, texts: DataFrame, similarity: Similarity) -> DataFrame:
         """Tiles that pair every outsider with every other member of its buckets that could be similar."""
-        split = self._prefix_groups(texts, similarity) if self._crowded_pairs else None
-        whole = self._members if split is None else self._members.where(f"NOT {_IS_CROWDED}")
-        groups = _with_inner_leader(self._groups(whole))
-        if split is not None:
-            groups = groups.unionByName(split, allowMissingColumns=True)
+        groups = self._split_groups(texts, similarity) if self._crowded_pairs else None
+        if groups is None:
+            groups = _with_inner_leader(self._groups(self._members))
         blocks_to_meet = "sequence(0, outer_blocks + if(is_inner, 0, inner_blocks) - 1)"
         met = self._in_blocks(groups).withColumn("other", F.explode(F.expr(blocks_to_meet)))
         tile = F.xxhash64("leader", "bucket", F.least("block", "other"), F.greatest("block", "other"))
         side = F.expr(f"CASE WHEN block = other THEN {BOTH} WHEN block < other THEN {LEFT} ELSE {RIGHT} END")
         return met.select(tile.alias("tile"), "bands", side.alias("side"), "id", "label")
 
-    def _prefix_groups(self, texts: DataFrame, similarity: Similarity) -> DataFrame | None:
-        """The members of crowded buckets in a group for each shingle of their prefixes, if that saves work.
+    def _split_groups(self, texts: DataFrame, similarity: Similarity) -> DataFrame | None:
+        """The groups if the members of crowded buckets meet by the shingles of their prefixes, and that pays.
 
         Two members needn't meet if both are of the leading component, or if the shingle is short for neither.
-        A group takes the larger of those two sets as its inner one.
+        A group takes the larger of those two sets as its inner one. Of the buckets, only those remain that
+        have a member from outside the crowd.
         """
         crowded = self._members.where(_IS_CROWDED).groupBy("id", "label")
         crowd = stage(crowded.agg(F.expr("max(weight) AS weight")), "crowd")
@@ -204,7 +203,11 @@ class OpenBuckets:
         if work >= self._crowded_pairs:
             return None
         is_inner = "ifnull(label = leader, NOT is_short) AS is_inner"
-        return _with_group(members, groups, "bucket").selectExpr("*", is_inner, f"{ALL_BANDS}L AS bands")
+        split = _with_group(members, groups, "bucket").selectExpr("*", is_inner, f"{ALL_BANDS}L AS bands")
+
+        mixed = self._members.join(crowd, "id", "left_anti").select("bucket", "count").distinct()
+        remaining = _with_group(self._members.drop("count"), stage(mixed, "mixed-buckets"), "bucket")
+        return _with_inner_leader(self._groups(remaining)).unionByName(split, allowMissingColumns=True)
 
     def _groups(self, members: DataFrame) -> DataFrame:
         """The members of each group that is tiled, with the ``bands`` that they are there for as bits.

@@ -123,7 +123,7 @@ def test_templated_pages_are_compared_in_linear_work_and_lose_no_link(corpus, mo
     assert_rows(find_near_duplicates(failing_once(corpus(rows)), Similarity(shingle_words=2)), expected)
     ((in_buckets, in_tiles),) = compared
     assert sum(not kept for *_, kept in expected) == 80
-    assert in_buckets > 1000 * len(rows) and in_tiles < in_buckets / 100
+    assert in_buckets > 1000 * len(rows) and in_tiles < 10 * len(rows)
 
 
 def test_every_similar_pair_shares_a_shingle_that_is_in_a_short_prefix(corpus):
