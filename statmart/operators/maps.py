@@ -8,6 +8,7 @@ from statmart.functions.arithmetic import threshold_class
 from statmart.functions.cells import leading_number, leading_year, whole_number
 from statmart.functions.json_text import member_texts, plain
 from statmart.functions.labels import grouped, money_text
+from statmart.functions.sql_text import bound
 from statmart.operators.documents import block_records, check_documents, find_records, record_blocks
 from statmart.operators.gdp import first_gdp_rows, with_gdp_name
 from statmart.operators.joins import join_lookup
@@ -21,20 +22,19 @@ def geojson_features(documents: DataFrame) -> DataFrame:
 
     Only the members on the way to these columns are opened, so nothing else in a document can affect them.
     """
-    found = find_records(check_documents(documents), envelope="'features'", unwrap="false")
-    features = block_records(record_blocks(found).where("NOT is_whole")).selectExpr(
-        "document_id", "record_no AS feature_no", f"{member_texts('element')} AS feature"
-    )
-    opened = (f"{member_texts(f'feature.{name}')} AS {name}" for name in ("properties", "geometry"))
-    return features.selectExpr("document_id", "feature_no", *opened).selectExpr(
-        "document_id",
-        "feature_no",
-        f"{plain('properties.name')} AS name",
+    opened = _named_features(documents).selectExpr("*", f"{member_texts('feature.geometry')} AS geometry")
+    return opened.selectExpr(
+        "* EXCEPT (feature, geometry)",
         f"{plain('geometry.type')} AS geometry_type",
         "nullif(geometry.coordinates, 'null') AS coordinates",
     )
 
 
+def feature_names(documents: DataFrame) -> DataFrame:
+    """Just the ``document_id``, ``feature_no`` and ``name`` of `geojson_features`."""
+    return _named_features(documents).drop("feature")
+
+
 def with_point_count(features: DataFrame) -> DataFrame:
     """Add ``point_count``, the number of non-empty innermost arrays in the coordinates."""
     return features.selectExpr("*", r"ifnull(regexp_count(coordinates, r'\[[^\[\]]++\]'), 0) AS point_count")
@@ -69,6 +69,15 @@ def map_tooltips(
     )
 
 
+def _named_features(documents: DataFrame) -> DataFrame:
+    found = find_records(check_documents(documents), envelope="'features'", unwrap="false")
+    features = block_records(record_blocks(found).where("NOT is_whole")).selectExpr(
+        "document_id", "record_no AS feature_no", f"{member_texts('element')} AS feature"
+    )
+    name = bound(f"{member_texts('feature.properties')}['name']", "name", plain("name"))
+    return features.selectExpr("*", f"{name} AS name")
+
+
 def _values_by_year(arrivals: DataFrame, span: YearSpan) -> DataFrame:
     """Per name, the last row's number for each year of the span, so that a feature is joined only once."""
     rows = arrivals.withColumns({"year": leading_year("year"), "value": leading_number("estimate")})

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statmart.functions.sql_text import listed
-from statmart.operators.joins import join_lookup
+from statmart.operators.joins import fits_broadcast, join_lookup
 from statmart.scratch import stage
 
 Order = Sequence[Column | str]
@@ -25,6 +25,13 @@ def number_rows(rows: DataFrame, order: Order, name: str = "position") -> DataFr
     return ranges.selectExpr("* EXCEPT (_range, _index)", f"{position} AS {name}")
 
 
+def number_stored(stored: DataFrame, order: Order, name: str = "position") -> DataFrame:
+    """Like `number_rows` for rows of known size. If they are few enough to broadcast, one task sorts them."""
+    if not fits_broadcast(stored):
+        return number_rows(stored, order, name)
+    return index_in_partitions(stored.coalesce(1), order, name).withColumn(name, F.col(name) + 1)
+
+
 def running_sum(rows: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
     """Add the sum of an integer expression over the rows up to each one, in an order without ties."""
     ranges = _sorted_ranges(rows, order)

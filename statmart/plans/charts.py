@@ -59,8 +59,7 @@ class Charts:
             run_together(spark, [partial(self._write, *dataset) for dataset in datasets.items()])
 
         def from_maps() -> None:
-            parsed = maps.geojson_features(feeds.read("map_documents"))
-            features = stage(parsed.select("document_id", "feature_no", "name"), "map-features")
+            features = stage(maps.feature_names(feeds.read("map_documents")), "map-features")
             write(map=maps.map_layer(features, arrivals), tooltips=maps.map_tooltips(features, *with_gdp))
 
         def from_trees() -> None:
