@@ -114,7 +114,7 @@ def judge_quality(
 
     A text that is null, empty or without words has counts and a share of 0. Every row is judged by its text
     alone, so repeats get the same verdict, and no rows give no rows. Of two labellings that tie, content
-    wins. A very long text takes about twenty times its size in a worker's memory.
+    wins. A very long text is judged whole, so a few numbers for each of its words must fit a task.
     """
     judge = partial(_judge, model, rules)
     quality = map_texts(docs.sparkSession, whole_text(text_column), judge, _QUALITY, _BLOCK_BYTES)

@@ -97,8 +97,8 @@ def scan_secrets(
 
     Places count code points from 0, and the end is exclusive. Spans of one kind don't overlap. They are
     ordered by start, and then as the rules list their kinds. A null or empty text has an empty array.
-    Repeated rows are each scanned, and no rows give no rows. A task needs about fifteen times the size of its
-    longest text on the heap.
+    Repeated rows are each scanned, and no rows give no rows. One text must fit a task; 32 MB fit a heap of
+    1,800 MB.
     """
     return docs.withColumn(spans_column, _let(whole_text(text_column), lambda text: _spans(text, rules)))
 
