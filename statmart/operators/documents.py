@@ -21,6 +21,7 @@ from statmart.functions.json_text import (
 from statmart.functions.sql_text import bound, listed, running_sums
 from statmart.operators.shaping import numbered_elements
 
+BLOCK_KEY = ["payload_id", "first_record"]
 # The records in a row of `record_blocks`.
 BLOCK_RECORDS = f"if(is_whole, array(block), {block_elements('block')})"
 
@@ -73,7 +74,7 @@ def record_blocks(found: DataFrame, split: Callable[[str], str] = block_elements
 
 def distinct_blocks(blocks: DataFrame) -> DataFrame:
     """The blocks of one copy of each ``payload_id``. The shuffle also deals a large body over the tasks."""
-    return blocks.dropDuplicates(["payload_id", "first_record"])
+    return blocks.dropDuplicates(BLOCK_KEY)
 
 
 def block_records(blocks: DataFrame) -> DataFrame:

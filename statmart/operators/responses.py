@@ -1,6 +1,7 @@
 """From landed responses to outputs: each source's settings decide how a body is read and saved."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -130,6 +131,7 @@ def output_lines(blocks: DataFrame, transforms: Mapping[str, Transform] = TRANSF
         f"if({is_read}, {plain_fields('element')}, NULL) AS fields",
         f"if({_IS_CSV}, {bound(split_cells('element'), 'cells', PLACED_CELLS)}, NULL) AS cells",
     )
+    read, transforms = _with_own_records(read, transforms)
     unwrapped = f"array(ifnull(fields, map('value', if(is_json, {plain('element')}, element))))"
     objects = f"if(in_envelope, {_by_source(transforms, Transform.as_cells)}, {unwrapped})"
     lines = f"""
@@ -162,6 +164,21 @@ def run_summary(assessed: DataFrame) -> DataFrame:
     )
 
 
+def _with_own_records(
+    elements: DataFrame, transforms: Mapping[str, Transform]
+) -> tuple[DataFrame, dict[str, Transform]]:
+    """The elements with a column for each transform's records, and the transforms that read those columns.
+
+    The plan then holds each expression once, however many output formats use it.
+    """
+    columns, readers = [], {}
+    for number, (source, transform) in enumerate(transforms.items()):
+        is_own = f"in_envelope AND source = {quoted(source)}"
+        columns.append(f"if({is_own}, {transform.records}, NULL) AS records_{number}")
+        readers[source] = replace(transform, records=f"records_{number}")
+    return elements.selectExpr("*", *columns), readers
+
+
 def _by_source(transforms: Mapping[str, Transform], sql_of: Callable[[Transform], str]) -> str:
     """SQL that applies each row's own transform; null for a source without one."""
     cases = [f"WHEN {quoted(source)} THEN {sql_of(transform)}" for source, transform in transforms.items()]

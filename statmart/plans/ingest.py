@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from statmart.errors import InputError
 from statmart.functions.times import file_stamp, in_utc
-from statmart.operators.documents import distinct_blocks
+from statmart.operators.documents import BLOCK_KEY, distinct_blocks
 from statmart.operators.envelopes import TRANSFORMS, Transform
+from statmart.operators.joins import fits_broadcast
 from statmart.operators.responses import OK, output_lines, response_blocks, statuses
 from statmart.operators.shaping import matching
 from statmart.session import literal_rows, parse_schema
@@ -60,10 +61,13 @@ class Ingest:
         chosen = payloads if names is None else payloads.where(F.col("source").isin(list(names)))
         saved_before = self._saved()
         pending = chosen.join(saved_before, "payload_id", "left_anti")
-        blocks = response_blocks(pending, sources, self._transforms)
+        blocks = distinct_blocks(response_blocks(pending, sources, self._transforms))
+        if fits_broadcast(chosen):
+            # Spark merges partitions by their compressed size, which would leave a small run a task or two.
+            blocks = blocks.repartitionById(self._spark.sparkContext.defaultParallelism, F.hash(*BLOCK_KEY))
 
         attempt = f"{in_utc():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        output_lines(distinct_blocks(blocks), self._transforms).write.parquet(self._folder_of(attempt))
+        output_lines(blocks, self._transforms).write.parquet(self._folder_of(attempt))
         last_record = F.expr("ifnull(max(record_no) FILTER (WHERE line IS NOT NULL), 0) AS last_record")
         outcomes = statuses(self._written_in([attempt]), "int(line IS NOT NULL)", last_record)
         self._outcomes.append(outcomes.withColumn("attempt", F.lit(attempt)))

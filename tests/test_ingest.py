@@ -132,6 +132,19 @@ def test_a_long_response_becomes_ordered_files_with_a_header_each(spark, tmp_pat
     assert not expected
 
 
+def test_a_small_run_is_spread_over_the_cores_and_saves_what_a_large_one_would(
+    spark, tmp_path, payloads, sources, configure
+):
+    bodies = [("flows", json.dumps({"migration": [{"in": n}] * n})) for n in range(1, 41)]
+    job = payloads(*bodies), sources(flows=("json", "csv", ["arrivals"]))
+    for name, threshold in (("small", "10m"), ("large", -1)):
+        configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+        ingest = Ingest(spark, str(tmp_path / name))
+        assert_rows(ingest.run(*job).select("payload_id", "record_count"), [(n, n + 1) for n in range(40)])
+        assert current_texts(ingest) == {"flows": "arrivals" + "\n40" * 40}
+    assert len(list(tmp_path.glob("small/lines/*/part*"))) >= min(spark.sparkContext.defaultParallelism, 2)
+
+
 def test_lines_whose_outcome_was_never_written_do_not_count(spark, tmp_path, payloads, sources, monkeypatch):
     ingest = Ingest(spark, str(tmp_path), transforms={})
     job = payloads(("ports", "n\n1")), sources(ports=("csv", "csv"))
