@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from statmart.functions.cells import has_text, trimmed
 from statmart.functions.sql_text import listed
 from statmart.operators.numbering import number_rows, number_stored
 from statmart.scratch import stage
+from statmart.session import run_together
 
 # The country dimension's natural key, its surrogate key, and the order in which new members get theirs.
 _COUNTRY_KEYS = ("country_name", "country_id", ("created_at", "first_line"))
@@ -81,8 +83,9 @@ def with_country_keys(members: DataFrame, current: DataFrame) -> DataFrame:
     A member that ``is_new`` gets its key in the order of ``first_line``.
     """
     known = members.join(current.select("country_name", "country_id"), "country_name", "left")
-    marked = stage(known.selectExpr("*", "country_id IS NULL AS is_new"), "members")
-    last_key = current.selectExpr("ifnull(max(country_id), 0)").first()[0]
+    mark = partial(stage, known.selectExpr("*", "country_id IS NULL AS is_new"), "members")
+    find_last_key = current.selectExpr("ifnull(max(country_id), 0)").first
+    marked, (last_key,) = run_together(members.sparkSession, [mark, find_last_key])
     numbered = number_stored(marked, [F.desc("is_new"), "first_line"])
     key = f"ifnull(country_id, {last_key} + position) AS country_id"
     return numbered.selectExpr("* EXCEPT (country_id, position)", key)

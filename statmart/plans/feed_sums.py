@@ -63,11 +63,13 @@ def _sum_countries(feed: DataFrame) -> DataFrame:
     """Every name's ``first_line`` and the all-time figures of its loadable rows. Years count as bits."""
     loadable = f"FILTER (WHERE {IS_LOADABLE})"
     years = f"bit_or(shiftleft(1L, year_no - {CALENDAR.first})) {loadable}"
-    countries = screen_migration(feed).where("country_name != ''").groupBy("country_name")
-    return countries.agg(
-        F.expr("min(line_no) AS first_line"),
+    countries = screen_migration(feed).groupBy("country_name")
+    # A filter on the name itself would be pushed down to the scan, and trim every row a second time.
+    sums = countries.agg(
+        F.expr("min(line_no) FILTER (WHERE country_name != '') AS first_line"),
         F.expr(f"sum(arrivals) {loadable} AS total_arrivals"),
         F.expr(f"min(year_no) {loadable} AS first_year"),
         F.expr(f"max(year_no) {loadable} AS last_year"),
         F.expr(f"bit_count({years}) AS years_count"),
     )
+    return sums.where("first_line IS NOT NULL")

@@ -5,6 +5,7 @@ operators that serve the stored rollups; numbering and writing the facts first w
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from statmart.plans.feed_sums import load_country_rollup
 from statmart.plans.serving import ChartData, WarehouseAnswers
 from statmart.queries.inputs import load_migration, new_load, new_warehouse
 from statmart.scratch import scratch_folder
+from statmart.session import run_together
 from statmart.sources.feeds import Feeds, read_feed
 from statmart.sources.tables import VersionedTable
 
@@ -25,7 +27,8 @@ LATEST_YEAR_SUMMARY = f"SELECT * FROM vw_migration_summary WHERE year = {DASHBOA
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten countries that sent the most arrivals, from the all-time rollup."""
     feeds, warehouse = Feeds(spark, data_dir), new_warehouse(spark)
-    load_country_rollup(warehouse, feeds.read("migration_feed"), feeds.lookup())
+    feed, lookup = run_together(spark, [partial(feeds.read, "migration_feed"), feeds.lookup])
+    load_country_rollup(warehouse, feed, lookup)
     return WarehouseAnswers(warehouse).top_countries()
 
 
