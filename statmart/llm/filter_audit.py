@@ -9,13 +9,15 @@ import json
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, permutations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statmart.llm.batches import Batches, integer_id, list_array, map_batches, whole_text
+from statmart.llm.batches import Batches, integer_id, list_array, map_batches, text_blocks, whole_text
+from statmart.llm.words import split_on_whitespace
 from statmart.operators.joins import join_lookup
 from statmart.scratch import stage
 
@@ -23,6 +25,7 @@ TEXT_FILTERS = "ABCDE"
 # Seven filters have 35,280 steps in each part, and eight would have nine times as many.
 MAX_FILTERS = 7
 
+_SCREENED = "id long, part string, A boolean, B boolean, C boolean, D boolean, digest binary"
 _STEP = "array<struct<filter_order: string, step: int, filter: int, before: int, after: int>>"
 
 
@@ -53,25 +56,23 @@ def screen_texts(
     Those are the four of `TextLimits`, and E for a text that a smaller integer id has too, in any part. Words
     are runs of anything but the space and U+0009 to U+000D, in their own case. A null text or part is empty.
     Rows that tie on their id don't fail E by each other, and a null id is neither smaller nor greater than
-    any. The words of one text must fit a task. No rows give no rows.
+    any. No rows give no rows. A very long text is judged whole, so a few numbers for each of its words must
+    fit a task.
 
     Texts aren't shuffled, only their SHA-256 digests, and one that very many rows share is salted.
     """
     rows = docs.select(
         integer_id(id_column), whole_text(part_column).alias("part"), whole_text(text_column).alias("text")
     )
-    n_words, n_distinct = (F.size(words).cast("long") for words in ("words", F.array_distinct("words")))
-    n_chars, n_upper = F.length("text").cast("long"), F.regexp_count("text", F.lit("[A-Z]")).cast("long")
-    measured = rows.withColumn("words", F.regexp_extract_all("text", F.lit(r"[^ \t-\r]+"), 0)).select(
-        "id",
-        "part",
-        (n_words < limits.min_words).alias("A"),
-        (100 * n_distinct < limits.min_distinct_percent * n_words).alias("B"),
-        (100 * n_upper > limits.max_upper_percent * n_chars).alias("C"),
+    # Spark's own counting of matches or words would make an object of each, and a long text has millions.
+    n_upper = F.octet_length("text") - F.octet_length(F.regexp_replace("text", "[A-Z]+", ""))
+    marked = rows.select(
+        "*",
+        (100 * n_upper.cast("long") > limits.max_upper_percent * F.length("text").cast("long")).alias("C"),
         F.col("text").rlike(limits.symbols).alias("D"),
         F.unhex(F.sha2("text", 256)).alias("digest"),
     )
-    measured = stage(measured, "screened-texts")
+    measured = stage(map_batches(marked, partial(_screen_words, limits), _SCREENED), "screened-texts")
     groups = measured.groupBy("digest").agg(F.expr("min(id) AS first_id"), F.expr("count(*) AS count"))
     copied = stage(groups.where("count > 1"), "copied-texts")
     matched = join_lookup(measured, copied.drop("count"), ["digest"], spread_by=["id"], key_counts=copied)
@@ -172,6 +173,19 @@ def gray_walk(cells: np.ndarray) -> np.ndarray:
     return states
 
 
+def _screen_words(limits: TextLimits, batches: Batches) -> Iterator[dict]:
+    """Replace each text by whether it fails the two filters that count its words."""
+    for batch in batches:
+        for block in (batch[rows] for rows in text_blocks(batch["text"])):
+            words = split_on_whitespace(block["text"])
+            n_words = np.diff(words.offsets)
+            yield {
+                **{name: block[name] for name in block.column_names if name != "text"},
+                "A": n_words < limits.min_words,
+                "B": 100 * words.n_distinct() < limits.min_distinct_percent * n_words,
+            }
+
+
 def _steps(names: Sequence[str], separator: str) -> Iterator[dict]:
     """Every step of every order, with the subsets of the filters that have run before it and after it."""
     for order in permutations(range(len(names))):

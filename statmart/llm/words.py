@@ -38,6 +38,13 @@ class Words:
         """For each text, the sum of its words' integers."""
         return np.diff(offsets_of(per_word[self.codes])[self.offsets])
 
+    def n_distinct(self) -> np.ndarray:
+        """For each text, the number of different words in it."""
+        owned = np.repeat(np.arange(len(self.offsets) - 1, dtype=np.int64) << 32, np.diff(self.offsets))
+        owned |= self.codes
+        owned.sort()
+        return np.diff(offsets_of(np.append(True, owned[1:] != owned[:-1]))[self.offsets])
+
 
 class WordMemo:
     """A function of words that remembers its results for the latest ones, within a fixed number of bytes."""
