@@ -25,14 +25,15 @@ class ChainCrf:
     def best_labels(self, scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The likeliest labelling of each sequence, given its items' weighted features. Ties go to true."""
         (stay_false, to_true), (to_false, stay_true) = self.transitions
-        labels = bytearray(len(scores))
+        # A view gives plain floats one at a time, so a long sequence never becomes a list of them.
+        labels, scores = bytearray(len(scores)), memoryview(np.asarray(scores, float))
         for start, end in pairwise(offsets.tolist()):
             if start == end:
                 continue
-            if_false, if_true = 0.0, float(scores[start])
+            if_false, if_true = 0.0, scores[start]
             # For either label of each later item, the label before it on the best way there.
             came_from = bytearray(), bytearray()
-            for score in scores[start + 1 : end].tolist():
+            for score in scores[start + 1 : end]:
                 came_from[False].append(if_true + to_false >= if_false + stay_false)
                 came_from[True].append(if_true + stay_true >= if_false + to_true)
                 if_false, if_true = (

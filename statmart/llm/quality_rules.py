@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from statmart.llm.batches import (
     list_array,
     map_batches,
     map_texts,
+    offsets_of,
     text_blocks,
     whole_text,
 )
@@ -129,12 +131,12 @@ def keep_content(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, with the boilerplate lines taken out of their texts."""
-    rows = docs.select(F.struct("*").alias("row"), whole_text(text_column).alias("text"))
+    clean = partial(_content, model, rules)
+    content = map_texts(docs.sparkSession, whole_text(text_column), clean, "string", _BLOCK_BYTES)
     # Behind a generator, Spark can't copy the judging into the filter and so do it twice.
-    judged = judge_quality(rows, model, rules).selectExpr("row", "text", "inline(array(quality))")
-    lines = r"filter(split(text, '\n'), (line, place) -> is_content[place] IS NOT FALSE)"
-    cleaned = F.col("row").withField(f"`{text_column}`", F.array_join(F.expr(lines), "\n"))
-    return judged.where("kept").select(cleaned.alias("row")).select("row.*")
+    judged = docs.select(F.struct("*").alias("row"), F.explode(F.array(content)).alias("content"))
+    cleaned = F.col("row").withField(f"`{text_column}`", F.col("content"))
+    return judged.where("content IS NOT NULL").select(cleaned.alias("row")).select("row.*")
 
 
 def fit_line_model(
@@ -150,7 +152,7 @@ def fit_line_model(
     Repeats count as often as they come. Without examples the model is `PRIOR`.
     """
     named = examples.select(whole_text(text_column), column_named(labels_column)).toDF("text", "labels")
-    usable = named.where(rf"size(labels) = size(split(text, '\n')) AND size(labels) <= {training.max_lines}")
+    usable = named.where(f"size(labels) = {_n_lines('text')} AND size(labels) <= {training.max_lines}")
     drawn = usable.withColumn("draw", F.xxhash64("text", "labels"))
     schema = "draw long, labels array<boolean>, " + ", ".join(f"{name} array<double>" for name in FEATURES)
     described = map_batches(drawn, _describe_examples, schema).where("forall(labels, x -> x IS NOT NULL)")
@@ -169,13 +171,14 @@ def spliced_examples(
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "quality",
+    max_lines: int = LineTraining.max_lines,
 ) -> DataFrame:
     """Up to ``count`` examples for `fit_line_model`, where only whole documents are labelled, with 1 or 0.
 
     Each sets the lines of a bad document between those of a good one, so that it shows changes of label too.
     Documents are paired by a hash of their integer ids. Other labels and null ids are ignored, an id that is
     labelled both ways is bad, and one that repeats stands for its greatest text. It takes both labels to give
-    any example.
+    any example, and a pair with more than ``max_lines`` lines gives none.
     """
     given = labels.select(integer_id(id_column), column_named(label_column).cast("int").alias("label"))
     usable = given.where("id IS NOT NULL AND label IN (0, 1)")
@@ -185,10 +188,12 @@ def spliced_examples(
     chosen = F.broadcast(literal_rows(docs.sparkSession, places, "id long, label int, pair int"))
     pairs = ids_and_texts(docs, id_column, text_column).join(chosen, "id").groupBy("pair")
     sides = pairs.agg(
-        F.expr(r"split(max(text) FILTER (WHERE label = 1), '\n') AS good"),
-        F.expr(r"split(max(text) FILTER (WHERE label = 0), '\n') AS bad"),
+        F.expr("max(text) FILTER (WHERE label = 1) AS good"),
+        F.expr("max(text) FILTER (WHERE label = 0) AS bad"),
     )
-    cut = sides.dropna().selectExpr("*", "pmod(hash(pair), size(good) + 1) AS cut")
+    short = sides.where(f"{_n_lines('good')} + {_n_lines('bad')} <= {max_lines}")
+    lines = short.selectExpr("pair", r"split(good, '\n') AS good", r"split(bad, '\n') AS bad")
+    cut = lines.selectExpr("*", "pmod(hash(pair), size(good) + 1) AS cut")
     return cut.selectExpr(
         r"array_join(slice(good, 1, cut) || bad || slice(good, cut + 1, size(good)), '\n') AS text",
         """array_repeat(true, cut) || array_repeat(false, size(bad)) || array_repeat(true, size(good) - cut)
@@ -221,6 +226,20 @@ def _judge(model: ChainCrf, rules: QualityRules, texts: pa.Array) -> pa.StructAr
     return pa.record_batch(fields).to_struct_array()
 
 
+def _content(model: ChainCrf, rules: QualityRules, texts: pa.Array) -> pa.Array:
+    """Each text without its boilerplate lines, or null if it isn't kept."""
+    quality = _judge(model, rules, texts)
+    lines, stays = pc.split_pattern(texts, "\n"), quality.field("is_content").flatten().fill_null(True)
+    offsets = offsets_of(stays.to_numpy(zero_copy_only=False))[lines.offsets.to_numpy()]
+    joined = pc.binary_join(list_array(offsets, lines.values.filter(stays)), pa.scalar("\n", texts.type))
+    return pc.if_else(quality.field("kept"), joined, None)
+
+
+def _n_lines(text: str) -> str:
+    """SQL for a text's number of lines, which makes no object of each as splitting it would."""
+    return rf"(1 + octet_length({text}) - octet_length(replace({text}, '\n')))"
+
+
 def _describe_examples(batches: Batches) -> Iterator[dict]:
     """The labels and the features of each example's lines, without the blank ones."""
     for batch in batches:
