@@ -101,6 +101,14 @@ def member_count(text: str) -> str:
     return _if_all_small(text, "array_size(names)", "array_size(array_distinct(members.name))")
 
 
+def innermost_count(text: str) -> str:
+    """The number of arrays, at any depth of a valid text, that hold something but no further array."""
+    without_strings = f"regexp_replace({text}, r'{_STRING}', '0')"
+    # Marks are counted by their length, since counting matches would make an object of each.
+    marked = rf"regexp_replace({without_strings}, r'\[\s*+[^\[\]]++\]', '*')"
+    return bound(marked, "marked", "octet_length(marked) - octet_length(replace(marked, '*'))")
+
+
 def element_texts(text: str) -> str:
     """The elements of a valid text that holds an array; null for any other value."""
     elements = f"flatten(transform({array_blocks(text)}, block -> {block_elements('block')}))"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from statmart.domain import DASHBOARD_YEARS, YearSpan
 from statmart.functions.arithmetic import threshold_class
 from statmart.functions.cells import leading_number, leading_year, whole_number
-from statmart.functions.json_text import member_texts, plain
+from statmart.functions.json_text import innermost_count, member_texts, plain
 from statmart.functions.labels import grouped, money_text
 from statmart.functions.sql_text import bound
 from statmart.operators.documents import block_records, check_documents, find_records, record_blocks
@@ -37,7 +37,7 @@ def feature_names(documents: DataFrame) -> DataFrame:
 
 def with_point_count(features: DataFrame) -> DataFrame:
     """Add ``point_count``, the number of non-empty innermost arrays in the coordinates."""
-    return features.selectExpr("*", r"ifnull(regexp_count(coordinates, r'\[[^\[\]]++\]'), 0) AS point_count")
+    return features.selectExpr("*", f"ifnull({innermost_count('coordinates')}, 0) AS point_count")
 
 
 def map_layer(features: DataFrame, arrivals: DataFrame, span: YearSpan = DASHBOARD_YEARS) -> DataFrame:

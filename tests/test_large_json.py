@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from statmart.functions.json_text import element_texts, is_json, member_texts
 from statmart.operators import documents
-from statmart.operators.maps import geojson_features
+from statmart.operators.maps import geojson_features, with_point_count
 from statmart.queries.catalog import all_queries
 from statmart.session import run_together
 from tests import plain_parsing as plain
@@ -170,6 +170,13 @@ def test_coordinates_pass_through_as_they_are_spelled(feed):
     assert_rows(found.select("feature_no", "coordinates"), enumerate([*shapes, None], 1))
 
 
+def test_points_are_counted_however_the_coordinates_are_spelled(feed):
+    counts = {"[ ]": 0, "[[\r\n\t], [ 1, 2 ], []]": 1, '["[1]", "[2]*"]': 1, '"[1]"': 0, nested(5000): 1}
+    features = ",".join(f'{{"geometry": {{"coordinates": {shape}}}}}' for shape in counts)
+    found = with_point_count(geojson_features(feed("map_documents", (7, f'{{"features": [{features}]}}'))))
+    assert_rows(found.select("coordinates", "point_count"), counts.items())
+
+
 def test_a_map_of_140_megabytes_gives_all_its_features_unless_it_is_cut_off(spark):
     feature = """'{"properties":{"name":"n' || n || '","note":"' || repeat('x', 100000) || '"}}'"""
     body = f"""'{{"features":[' || array_join(transform(sequence(1, id), n -> {feature}), ',') || ']'"""
