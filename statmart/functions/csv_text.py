@@ -5,12 +5,17 @@ These expressions work on arrays of cells instead. Quotes protect commas, line b
 quotes; a quote that doesn't open a cell is ordinary text.
 """
 
+from statmart.functions.sql_text import bound
+
+BLOCK_LINES = 512
+
 # Possessive quantifiers keep matching linear, and off the call stack, on long cells.
 _WITHIN_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = f'"{_WITHIN_QUOTES}"'
 _LINE = rf'(?:(?<![^,\n]){_QUOTED}|[^"\r\n]++|\r(?!\n)|")++'
 _CELL = f',((?:"{_WITHIN_QUOTES})?+[^,]*+)'
-_BLOCK_LINES = 512
+_BREAKS = r"(?:\r?\n)*+"
+_BLOCK = f"(?:{_LINE}{_BREAKS}){{1,{BLOCK_LINES}}}+"
 
 
 def split_lines(text: str) -> str:
@@ -20,7 +25,19 @@ def split_lines(text: str) -> str:
 
 def line_blocks(text: str) -> str:
     """The lines of `split_lines`, as texts that each hold a bounded run of them."""
-    return rf"regexp_extract_all({_without_mark(text)}, r'(?:{_LINE}(?:\r?\n)*+){{1,{_BLOCK_LINES}}}+', 0)"
+    return f"regexp_extract_all({_without_mark(text)}, r'{_BLOCK}', 0)"
+
+
+def header_cells(text: str) -> str:
+    """The cells of the first of `split_lines`; null unless a record follows it."""
+    first = rf"regexp_extract({_without_mark(text)}, r'\A{_BREAKS}({_LINE}){_BREAKS}(?!\z)')"
+    return bound(first, "line", f"if(line != '', {split_cells('line')}, NULL)")
+
+
+def blocks_below_header(text: str) -> str:
+    """Like `line_blocks` without the header. Every block but the last has exactly `BLOCK_LINES` records."""
+    below = rf"(?:\A{_BREAKS}{_LINE}{_BREAKS}|\G(?!\A))({_BLOCK})"
+    return f"regexp_extract_all({_without_mark(text)}, r'{below}')"
 
 
 def block_lines(block: str) -> str:

@@ -1,4 +1,8 @@
-"""Fetched CSV bodies, each read by its own header."""
+"""Fetched CSV bodies, each read by its own header.
+
+A body is cut into blocks of whole records in the task that reads it, and each block is a row from there on.
+So no row holds all the lines or cells of a large body, and after a shuffle many tasks share its work.
+"""
 
 from collections.abc import Sequence
 
@@ -6,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmart.functions.cells import WHITE_SPACE
-from statmart.functions.csv_text import split_cells, split_lines
+from statmart.functions.csv_text import (
+    BLOCK_LINES,
+    block_lines,
+    blocks_below_header,
+    header_cells,
+    split_cells,
+)
 from statmart.functions.sql_text import text_array
 from statmart.operators.shaping import numbered_elements, with_parsed
 
@@ -15,10 +25,21 @@ PLACED_CELLS = "transform(places, at -> get(cells, at))"
 
 
 def parse_csv(rows: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``header``, the body's header cells, and ``lines``, its records still unsplit."""
-    split = rows.selectExpr("*", f"{split_lines(body)} AS lines")
-    header, records = split_cells("get(lines, 0)"), "slice(lines, 2, array_size(lines))"
-    return with_parsed(split, header=F.expr(header), lines=F.expr(records))
+    """Replace each body by its blocks: unsplit ``lines`` from ``first_record`` on, with the ``header`` cells.
+
+    A body without records keeps one row, in which ``first_record`` is 1 and the other two are null.
+    """
+    cut = f"{header_cells(body)} AS header", f"{blocks_below_header(body)} AS _blocks"
+    blocks = rows.selectExpr(f"* EXCEPT ({body})", *cut).selectExpr(
+        "* EXCEPT (_blocks)", "posexplode_outer(_blocks) AS (_place, _block)"
+    )
+    first_record = f"ifnull(_place, 0) * {BLOCK_LINES} + 1 AS first_record"
+    return blocks.selectExpr("* EXCEPT (_place, _block)", first_record, f"{block_lines('_block')} AS lines")
+
+
+def first_blocks(parsed: DataFrame) -> DataFrame:
+    """One row of `parse_csv` for each body, which is enough to judge its header."""
+    return parsed.where("first_record = 1")
 
 
 def with_places(headed: DataFrame, columns: str) -> DataFrame:
@@ -39,7 +60,7 @@ def with_cells_under(parsed: DataFrame, columns: str) -> DataFrame:
 
 def csv_records(parsed: DataFrame, keys: Sequence[str] = ("payload_id",)) -> DataFrame:
     """One row per record of `parse_csv`: the keys, ``record_no``, the ``header`` and the ``cells``."""
-    lines = numbered_elements(parsed.select(*keys, "header", "lines"), "lines", "record_no", "line")
+    lines = _numbered(parsed, [*keys, "header"], "lines", "line")
     return lines.selectExpr(*keys, "record_no", "header", f"{split_cells('line')} AS cells")
 
 
@@ -74,6 +95,12 @@ def check_headers(parsed: DataFrame, required: Sequence[str]) -> DataFrame:
 def bound_records(checked: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """The records of the files that passed `check_headers`: the keys, ``record_no`` and the named columns."""
     tables = with_cells_under(checked.where("status = 'ok'"), text_array(columns))
-    records = numbered_elements(tables.select(*keys, "rows"), "rows", "record_no", "cells")
+    records = _numbered(tables, keys, "rows", "cells")
     cells = (f"cells[{place}] AS `{name}`" for place, name in enumerate(columns))
     return records.selectExpr(*keys, "record_no", *cells)
+
+
+def _numbered(blocks: DataFrame, kept: Sequence[str], array: str, element: str) -> DataFrame:
+    """One row for each of a block's records in an array, with its ``record_no`` in the whole body."""
+    records = numbered_elements(blocks.select(*kept, "first_record", array), array, "record_no", element)
+    return records.selectExpr(*kept, "first_record + record_no - 1 AS record_no", element)

@@ -11,7 +11,13 @@ from statmart.functions.csv_text import block_lines, join_cells, line_blocks, sp
 from statmart.functions.json_text import block_elements, member_texts, plain, plain_fields
 from statmart.functions.sql_text import bound, quoted, text_array
 from statmart.operators.csv_payloads import PLACED_CELLS, parse_csv, with_cells_under, with_places
-from statmart.operators.documents import BLOCK_RECORDS, check_documents, find_records, record_blocks
+from statmart.operators.documents import (
+    BLOCK_RECORDS,
+    check_documents,
+    distinct_blocks,
+    find_records,
+    record_blocks,
+)
 from statmart.operators.envelopes import TRANSFORMS, Transform
 from statmart.operators.joins import join_lookup
 from statmart.operators.shaping import matching
@@ -55,13 +61,13 @@ def fetched_as(payloads: DataFrame, sources: DataFrame, input_format: str) -> Da
 
 
 def csv_outputs(payloads: DataFrame, sources: DataFrame) -> DataFrame:
-    """The accepted CSV-to-CSV responses, each with its source's ``columns`` and its ``rows`` under them."""
+    """The blocks of the accepted CSV-to-CSV responses, as ``rows`` under their sources' ``columns``."""
     accepted = with_settings(payloads, sources).where(
         "refusal IS NULL AND input_format = 'csv' AND output_format = 'csv'"
     )
-    parsed = parse_csv(distinct_payloads(accepted))
+    parsed = distinct_blocks(parse_csv(accepted))
     tables = with_cells_under(parsed, "ifnull(headers, array_distinct(header))")
-    return tables.select("source", "payload_id", "columns", "rows")
+    return tables.select("source", "payload_id", "first_record", "columns", "rows")
 
 
 def response_blocks(

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from statmart.functions.times import in_utc
 from statmart.operators.cleaning import MIGRATION_COLUMNS
-from statmart.operators.csv_payloads import bound_records, check_headers, parse_csv
+from statmart.operators.csv_payloads import bound_records, check_headers, first_blocks, parse_csv
+from statmart.operators.documents import BLOCK_KEY, distinct_blocks
 from statmart.operators.numbering import running_sum
-from statmart.operators.responses import distinct_payloads
 from statmart.plans.load import WarehouseLoad
 from statmart.scratch import stage, temporary_stages
 from statmart.sources.feeds import Feeds
@@ -18,14 +18,15 @@ from statmart.sources.warehouse import Warehouse
 def load_landed_files(warehouse: Warehouse, payloads: DataFrame, run_time: datetime | None = None) -> None:
     """Load migration files, one per payload with a body, into the countries, facts and both rollups.
 
-    A file whose header is unusable goes to ``refused_files`` with the reason, and the others load.
+    A file whose header is unusable goes to ``refused_files`` with the reason, and the others load. The
+    records of a large file are read and numbered by many tasks.
     """
     spark, run_time = warehouse.spark, in_utc(run_time)
-    files = distinct_payloads(payloads.where("body IS NOT NULL").select("payload_id", "body"))
+    files = payloads.where("body IS NOT NULL").select("payload_id", "body")
     with temporary_stages(spark):
-        parsed = check_headers(parse_csv(files), MIGRATION_COLUMNS)
-        checked = stage(parsed.selectExpr("* EXCEPT (body)", "array_size(lines) AS records"), "landed-files")
-        refused = checked.where("status != 'ok'").withColumnRenamed("status", "reason")
+        parsed = check_headers(distinct_blocks(parse_csv(files)), MIGRATION_COLUMNS)
+        checked = stage(parsed.selectExpr("*", "array_size(lines) AS records"), "landed-files")
+        refused = first_blocks(checked).where("status != 'ok'").withColumnRenamed("status", "reason")
         warehouse.replace("refused_files", refused, run_time)
 
         feed = stage(_numbered_records(checked), "landed-records")
@@ -33,9 +34,9 @@ def load_landed_files(warehouse: Warehouse, payloads: DataFrame, run_time: datet
 
 
 def _numbered_records(checked: DataFrame) -> DataFrame:
-    """The accepted files' records, with a ``line_no`` that runs through them. Only the files are sorted."""
-    sizes = checked.where("status = 'ok'").select("payload_id", "records")
-    ends = running_sum(sizes, ["payload_id"], "records", "last_line")
-    files = checked.join(ends.selectExpr("payload_id", "last_line - records AS lines_before"), "payload_id")
-    records = bound_records(files, MIGRATION_COLUMNS, keys=["lines_before"])
+    """The accepted files' records, with a ``line_no`` that runs through them. Only block sizes are sorted."""
+    sizes = checked.where("status = 'ok'").select(*BLOCK_KEY, "records")
+    ends = running_sum(sizes, BLOCK_KEY, "records", "last_line")
+    starts = ends.selectExpr(*BLOCK_KEY, "last_line - records - (first_record - 1) AS lines_before")
+    records = bound_records(checked.join(starts, BLOCK_KEY), MIGRATION_COLUMNS, keys=["lines_before"])
     return records.selectExpr("lines_before + record_no AS line_no", *MIGRATION_COLUMNS)

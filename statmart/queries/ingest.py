@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from statmart.operators import documents, envelopes, responses
 from statmart.operators.cleaning import MIGRATION_COLUMNS
-from statmart.operators.csv_payloads import check_headers, csv_cells, csv_records, parse_csv
+from statmart.operators.csv_payloads import check_headers, csv_cells, csv_records, first_blocks, parse_csv
 from statmart.operators.maps import geojson_features, with_point_count
 from statmart.plans.ingest import Ingest
 from statmart.queries.inputs import payloads_of
@@ -43,12 +43,13 @@ def save_feed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_csv_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every CSV response, under that response's own header."""
     bodies = responses.fetched_as(*_payloads_and_sources(spark, data_dir), "csv")
-    return csv_cells(csv_records(parse_csv(responses.distinct_payloads(bodies))))
+    return csv_cells(csv_records(documents.distinct_blocks(parse_csv(bodies))))
 
 
 def validate_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed migration file has records and a usable header, and if not, why."""
-    checked = check_headers(parse_csv(payloads_of(spark, data_dir, "migration")), MIGRATION_COLUMNS)
+    heads = first_blocks(parse_csv(payloads_of(spark, data_dir, "migration")))
+    checked = check_headers(heads, MIGRATION_COLUMNS)
     return responses.distinct_payloads(checked.select("payload_id", "status", "missing_column"))
 
 

@@ -1,27 +1,29 @@
-"""Saving very many small CSV responses, whose columns may differ, as a moderate number of CSV files."""
+"""Saving CSV responses of any number and size, whose columns may differ, as CSV files of an even size."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from statmart.functions.csv_text import join_cells, join_lines
-from statmart.operators.csv_payloads import csv_records, parse_csv
+from statmart.operators.documents import BLOCK_KEY
+from statmart.operators.numbering import running_sum
 from statmart.scratch import stage, temporary_stages
 from statmart.session import literal_rows
-from statmart.sources.folders import children
+from statmart.sources.csv_files import scan_records
 from statmart.sources.tables import VersionedFolder
 
 BUNDLE_BYTES = 32 * 1024 * 1024
 
 # A file is known by its folder's layout and the number of the task that wrote it.
 _FILE = ["layout", "part"]
-_INDEX = "layout string, part int, payload_id bigint, first_record int, records int"
+_INDEX = "layout string, part int, first_line int, payload_id bigint, first_record int, records int"
+_RECORDS = "payload_id bigint, record_no int, header array<string>, cells array<string>"
 
 
 class CsvBundles:
     """A dataset of plain CSV files of up to about ``bundle_bytes``, in a folder per source and header line.
 
-    A file has that header line and then the records of whole responses, under the configured columns only.
-    The Parquet table in ``index`` tells which records of which file are those of a response.
+    A file has that header line and then records, under the configured columns only. They run through a
+    folder's files in the order of the responses, so small ones share a file and a large one fills several.
+    The Parquet table in ``index`` tells at which record of which file each block of a response begins.
     """
 
     def __init__(self, spark: SparkSession, path: str, bundle_bytes: int = BUNDLE_BYTES):
@@ -35,48 +37,50 @@ class CsvBundles:
         A response without records is refused. The result is the folder of the new files; if every
         response is refused it is ``None``, and the earlier files stay current.
         """
-        header, records = f"{join_cells('columns')} AS header", f"{join_lines('rows')} AS text"
-        texts = tables.selectExpr("source", "payload_id", "array_size(rows) AS records", header, records)
+        header, text = f"{join_cells('columns')} AS header", f"{join_lines('rows')} AS text"
+        texts = tables.selectExpr("source", *BLOCK_KEY, "array_size(rows) AS records", header, text)
+        measures = "md5(to_json(array(source, header))) AS layout", "octet_length(text) + 1 AS bytes"
         with temporary_stages(self._spark):
-            accepted = stage(texts, "csv-texts").where("records > 0")
-            size = accepted.selectExpr("sum(octet_length(text))").first()[0]
-            return None if size is None else self._write(accepted, size // self._bundle_bytes + 1)
+            accepted = stage(texts.selectExpr("*", *measures), "csv-texts").where("records > 0")
+            places = stage(self._places(accepted), "csv-places")
+            last_part = places.selectExpr("max(part)").first()[0]
+            return None if last_part is None else self._write(accepted, places, last_part + 1)
 
     def read(self) -> DataFrame:
-        """The saved records, each under the header line of its own file."""
-        files, index = self._stored()
-        name = r"r'/layout=(\w+)/part-(\d+)[^/]*$'"
-        named = files.selectExpr(
-            f"regexp_extract(path, {name}, 1) AS layout",
-            f"int(regexp_extract(path, {name}, 2)) AS part",
-            "body",
-        )
-        # A file's entries are fewer than its lines.
-        entries = F.expr("collect_list(struct(payload_id, first_record, records)) AS entries")
-        parsed = parse_csv(named.join(index.groupBy(*_FILE).agg(entries), _FILE))
-        own_lines = "e -> struct(e.payload_id, slice(lines, e.first_record, e.records) AS lines)"
-        return csv_records(parsed.selectExpr("header", f"inline_outer(transform(entries, {own_lines}))"))
-
-    def _stored(self) -> tuple[DataFrame, DataFrame]:
+        """The saved records, each under the header line of its own file. No task holds a whole file."""
         spark, folder = self._spark, self._folder.current()
         if folder is None:
-            return literal_rows(spark, [], "path string, body string"), literal_rows(spark, [], _INDEX)
-        sources = [f"{folder}/{name}" for name in children(spark, folder) if name.startswith("source=")]
-        files = spark.read.text(sources, wholetext=True, recursiveFileLookup=True)
-        index = spark.read.schema(_INDEX).parquet(f"{folder}/index")
-        return files.selectExpr("_metadata.file_path AS path", "value AS body"), index
+            return literal_rows(spark, [], _RECORDS)
+        lines = scan_records(spark, f"{folder}/source=*/layout=*").selectExpr(
+            "substring_index(split_part(path, '/', -2), '=', -1) AS layout",
+            "int(split_part(split_part(path, '/', -1), '-', 2)) AS part",
+            "record_no - 1 AS line",
+            "cells",
+        )
+        headers = lines.where("line = 0").selectExpr(*_FILE, "cells AS header")
+        blocks = spark.read.schema(_INDEX).parquet(f"{folder}/index").join(headers, _FILE)
+        owners = blocks.selectExpr("*", "explode(sequence(first_line, first_line + records - 1)) AS line")
+        # Spark takes the owners for as small as the index, and would broadcast them.
+        owned = lines.join(owners.hint("merge"), [*_FILE, "line"])
+        record_no = "int(first_record + line - first_line) AS record_no"
+        return owned.selectExpr("payload_id", record_no, "header", "cells")
+
+    def _places(self, texts: DataFrame) -> DataFrame:
+        """The index. Only the blocks' sizes are sorted; one goes to the file in which its first byte lies."""
+        order = ["layout", *BLOCK_KEY]
+        ends = running_sum(texts.select(*order, "records", "bytes"), order, "bytes", "end")
+        placed = ends.selectExpr("*", f"int((end - bytes) DIV {self._bundle_bytes}) AS part")
+        first_line = "int(sum(records) OVER (PARTITION BY layout, part ORDER BY end)) - records + 1"
+        return placed.selectExpr(*_FILE, f"{first_line} AS first_line", *BLOCK_KEY, "records")
 
-    def _write(self, texts: DataFrame, parts: int) -> str:
-        layout = "md5(to_json(array(source, header))) AS layout"
-        placed = texts.selectExpr("*", layout, f"int(pmod(xxhash64(payload_id), {parts})) AS part")
-        first = "int(sum(records) OVER (PARTITION BY layout, part ORDER BY payload_id)) - records + 1"
-        index = placed.selectExpr(*_FILE, "payload_id", f"{first} AS first_record", "records")
+    def _write(self, texts: DataFrame, index: DataFrame, parts: int) -> str:
+        placed = texts.join(index.select(*BLOCK_KEY, "part"), BLOCK_KEY)
         headers = placed.selectExpr("source", *_FILE, "header AS text").distinct()
         # A header line belongs to no payload, and nulls sort first.
         lines = (
             placed.unionByName(headers, allowMissingColumns=True)
             .repartitionById(parts, "part")
-            .sortWithinPartitions("source", "layout", "payload_id")
+            .sortWithinPartitions("source", "layout", *BLOCK_KEY)
             .select("source", "layout", "text")
         )
 

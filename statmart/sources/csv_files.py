@@ -40,6 +40,11 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     return _records(lines.where("record_no > 1")).select(*cells, *absent)
 
 
+def scan_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every record's ``path``, ``record_no`` and ``cells``. Headers count as record 1, and may differ."""
+    return _records(_numbered_lines(spark, path)).drop("line_no")
+
+
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a record, with the ``record_no`` in its file and the ``line_no`` among all data."""
     lines = stage(_read_both_ways(spark, path), "csv-lines")
@@ -97,10 +102,10 @@ def _with_starts(stretches: DataFrame, window: str) -> DataFrame:
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    """The ``path``, ``line_no`` and ``cells`` of the records that the lines make up."""
+    """The ``path``, ``record_no``, ``line_no`` and ``cells`` of the records that the lines make up."""
     in_order = F.expr("array_join(sort_array(collect_list(struct(start, place, line))).line, '') AS line")
-    joined = lines.where("NOT is_alone").groupBy("path", "line_no").agg(in_order)
+    joined = lines.where("NOT is_alone").groupBy("path", "record_no", "line_no").agg(in_order)
     records = lines.where("is_alone").select(*joined.columns).union(joined)
-    bare = records.selectExpr("path", "line_no", r"rtrim('\r\n', line) AS line")
+    bare = records.selectExpr("* EXCEPT (line)", r"rtrim('\r\n', line) AS line")
     # A later filter on the cells must not be pushed down to where the header is still among the lines.
     return with_parsed(bare, cells=F.expr(split_cells("line"))).drop("line")
