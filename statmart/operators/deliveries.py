Compare deliveries without shuffling each sum on both sides

Symptom: expire_and_restore_backups shuffled 170 MB for 7.6 MB of deliveries.
Evidence: 84 MB of that came from the comparison in its five merges, which sent every sum out twice, as the new value of its own delivery and the old value of the next.
Fix: delivery_changes sends each sum once, to its country and year, where a window compares it with its neighbours. Rows are still added up first, so a window holds one row per delivery even for a hot key.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 447 -> 404 s, shuffle 1.82 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.35 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 336 -> 134 MB; at 6 GB of input CPU 1367 -> 1021 s, shuffle 10.89 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 1.96 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 1107 -> 570 MB; with hot keys, at 1 GB of input CPU 396 -> 376 s, shuffle 1.82 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.35 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -51,21 +51,23 @@ def delivery_changes(deliveries: DataFrame, baseline: DataFrame | None = None) -
     it is only the starting point and reports no changes.
     """
     sequence = delivery_sequence(deliveries)
-    # A sum is the new value in its own delivery and the old value in the next.
-    own = "if(position > 1, fetched_at, NULL)" if baseline is None else "fetched_at"
-    sides = join_lookup(_sums(deliveries), sequence, ["fetched_at"], spread_by=_KEY).selectExpr(
-        *_KEY, "total", f"stack(2, {own}, true, replaced_at, false) AS (fetched_at, is_new)"
-    )
+    placed = join_lookup(_sums(deliveries), sequence, ["fetched_at"], spread_by=_KEY)
     if baseline is not None:
         earliest = sequence.where("position = 1").select("fetched_at").scalar()
-        before = baseline.selectExpr(*_KEY, "total_arrivals AS total", "false AS is_new")
-        sides = sides.unionByName(before.withColumn("fetched_at", earliest))
-    keys = sides.where("fetched_at IS NOT NULL").groupBy("fetched_at", *_KEY)
-    compared = keys.agg(
-        F.expr("max(total) FILTER (WHERE NOT is_new) AS old_estimate"),
-        F.expr("max(total) FILTER (WHERE is_new) AS new_estimate"),
+        before = baseline.selectExpr(*_KEY, "total_arrivals AS total", "0L AS position")
+        placed = placed.unionByName(before.withColumn("replaced_at", earliest), allowMissingColumns=True)
+    # A key has one sum per delivery, so the windows stay small. Of a baseline's repeats the greatest counts.
+    by_key = "OVER (PARTITION BY country_name, year ORDER BY position, total)"
+    neighbours = placed.selectExpr(
+        "*",
+        f"if(lag(position) {by_key} = position - 1, lag(total) {by_key}, NULL) AS previous",
+        f"if(lead(position) {by_key} <= position + 1, NULL, replaced_at) AS removed_at",
     )
-    return compared.where("old_estimate IS DISTINCT FROM new_estimate").selectExpr(
+    # A sum replaces the previous one in its own delivery, and is removed by the next if that lacks its key.
+    own = "if(position > 1, fetched_at, NULL)" if baseline is None else "fetched_at"
+    steps = f"stack(2, {own}, previous, total, removed_at, total, NULL)"
+    compared = neighbours.selectExpr(*_KEY, f"{steps} AS (fetched_at, old_estimate, new_estimate)")
+    return compared.where("fetched_at IS NOT NULL AND old_estimate IS DISTINCT FROM new_estimate").selectExpr(
         "fetched_at",
         *_KEY,
         """CASE WHEN old_estimate IS NULL THEN 'added' WHEN new_estimate IS NULL THEN 'removed'
