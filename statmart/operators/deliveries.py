Apply a merge's changes in the tasks that find them

Symptom: merge_yearly_rollup still shuffled 54.3 MB for 7.6 MB of deliveries (77.0 MB before the previous commit).
Evidence: after comparing, a merge scanned the stored rollup a second time and shuffled it again with the changes (103,180 rows, 2.4 MB), although both were already partitioned by key. That cost grows with the whole rollup, however little a delivery changes.
Fix: the stored rows come out of the comparison together with the changes, and apply_changes keeps each key's latest row right there, with one sort in place of two hash tables.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 250 -> 230 s, shuffle 0.83 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.16 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 336 -> 143 MB; at 6 GB of input CPU 778 -> 598 s, shuffle 5.03 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.90 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 1107 -> 671 MB; with hot keys, at 1 GB of input CPU 268 -> 246 s, shuffle 0.83 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.16 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 143 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from statmart.operators.cleaning import clean_migration
 from statmart.operators.joins import join_lookup
-from statmart.operators.numbering import number_rows
+from statmart.operators.numbering import number_rows, top_per_group
 
 _KEY = ("country_name", "year")
 _ROW_KEY = ["fetched_at", "line_no"]
@@ -44,17 +44,21 @@ def delivery_sequence(rows: DataFrame) -> DataFrame:
     )
 
 
-def delivery_changes(deliveries: DataFrame, baseline: DataFrame | None = None) -> DataFrame:
+def delivery_changes(
+    deliveries: DataFrame, baseline: DataFrame | None = None, *, from_empty: bool = False
+) -> DataFrame:
     """What each delivery added, removed or revised, by ``country_name`` and ``year``.
 
     The earliest delivery is compared with ``baseline``, a rollup with ``total_arrivals``; without one
-    it is only the starting point and reports no changes.
+    it is only the starting point and reports no changes. With ``from_empty``, the baseline's own rows are
+    reported too, as added at their ``last_updated``.
     """
     sequence = delivery_sequence(deliveries)
     placed = join_lookup(_sums(deliveries), sequence, ["fetched_at"], spread_by=_KEY)
     if baseline is not None:
         earliest = sequence.where("position = 1").select("fetched_at").scalar()
-        before = baseline.selectExpr(*_KEY, "total_arrivals AS total", "0L AS position")
+        added_at = "last_updated AS fetched_at" if from_empty else "NULL AS fetched_at"
+        before = baseline.selectExpr(*_KEY, "total_arrivals AS total", "0L AS position", added_at)
         placed = placed.unionByName(before.withColumn("replaced_at", earliest), allowMissingColumns=True)
     # A key has one sum per delivery, so the windows stay small. Of a baseline's repeats the greatest counts.
     by_key = "OVER (PARTITION BY country_name, year ORDER BY position, total)"
@@ -84,20 +88,16 @@ def apply_changes(rollup: DataFrame, changes: DataFrame) -> DataFrame:
     A key's latest change decides its row and its ``last_updated``; a key without changes stays as it is.
     """
     updates = changes.selectExpr(*_KEY, "new_estimate AS total_arrivals", "fetched_at AS last_updated")
-    return (
-        rollup.unionByName(updates)
-        .groupBy(*_KEY)
-        .agg(
-            F.expr("max_by(total_arrivals, last_updated) AS total_arrivals"),
-            F.expr("max(last_updated) AS last_updated"),
-        )
-        .where("total_arrivals IS NOT NULL")
-    )
+    # This shares a task with the comparison, and one sort takes less memory than an aggregate's two tables.
+    latest = top_per_group(rollup.unionByName(updates), _KEY, [F.desc("last_updated")], 1)
+    return latest.where("total_arrivals IS NOT NULL AND last_updated IS NOT NULL").select(*updates.columns)
 
 
 def merge_deliveries(rollup: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The rollup after the changes of whole deliveries, which are all later than it."""
-    return apply_changes(rollup, delivery_changes(deliveries, baseline=rollup))
+    # The comparison has already brought each rollup row to the task that has its key's changes. Taking the
+    # rows from there, as the first changes to an empty rollup, spares another scan and shuffle.
+    return apply_changes(rollup.limit(0), delivery_changes(deliveries, baseline=rollup, from_empty=True))
 
 
 def rollup_history(deliveries: DataFrame, sequence: DataFrame, baseline: DataFrame) -> DataFrame:

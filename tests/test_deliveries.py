@@ -7,7 +7,7 @@ import pytest
 
 from statmart.domain import CALENDAR
 from statmart.functions.times import in_utc
-from statmart.operators.deliveries import delivery_changes, merge_deliveries
+from statmart.operators.deliveries import apply_changes, delivery_changes, merge_deliveries
 from statmart.scratch import stage
 from statmart.session import literal_rows
 from tests.compare import assert_rows, plan_of
@@ -81,6 +81,13 @@ def test_a_merge_shuffles_a_sum_once_to_add_it_up_and_once_to_compare_it(full_de
     assert_rows(merged, [(*key, DAYS, day(DAYS)) for key in KEYS])
 
 
+def test_a_merge_shuffles_the_stored_rollup_once_and_its_changes_not_at_all(full_deliveries, rollup):
+    stored = stage(rollup([(*key, 0) for key in KEYS]), "rollup")
+    merged = merge_deliveries(stored, full_deliveries)
+    assert shuffled_rows(merged) <= shuffled_rows(delivery_changes(full_deliveries, stored))
+    assert_rows(merged, [(*key, DAYS, day(DAYS)) for key in KEYS])
+
+
 @pytest.mark.parametrize("undated", [[], [(None, "Alba", "2013", "1")]])
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_changes_tell_zero_from_absent_and_skip_unusable_rows(
@@ -113,5 +120,6 @@ def test_a_baseline_may_hold_nulls_repeats_and_years_outside_the_calendar(delive
 )
 def test_a_merge_keeps_what_is_unchanged_and_drops_what_is_missing(deliveries, rollup, last_day, expected):
     stored = rollup([*ODD_ROLLUP, *ODD_ROLLUP, ("Cora", 2020, None)]).union(rollup([("Dune", 2020, 1)], None))
-    merged = merge_deliveries(stored, deliveries(row for row in ODD_ROWS if row[0] <= last_day))
-    assert_rows(merged, [(*row, day(n)) for n, *row in expected])
+    rows = deliveries(row for row in ODD_ROWS if row[0] <= last_day)
+    for merged in (merge_deliveries(stored, rows), apply_changes(stored, delivery_changes(rows, stored))):
+        assert_rows(merged, [(*row, day(n)) for n, *row in expected])
