Shuffle a country's years as one row per delivery

Symptom: snapshot_revisions still shuffled 50 MB for 7.6 MB of deliveries (66 MB two commits earlier).
Evidence: adding up by delivery, country and year hardly reduced the rows, so both shuffles carried 1.01 million of them, each repeating the country's name and the delivery's time.
Fix: a country's years are summed into the columns of one row, which is partitioned by country and split into years only where they are compared. Merges and restores share this code. Repeats are still added up before the first shuffle, and nothing more is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 182 -> 158 s, shuffle 0.72 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 336 -> 101 MB; at 6 GB of input CPU 576 -> 358 s, shuffle 4.37 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 1040 -> 537 MB; with hot keys, at 1 GB of input CPU 170 -> 150 s, shuffle 0.72 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 336 -> 101 MB.

@@ -6,12 +6,15 @@ Any number of deliveries is handled in one plan, with the result of applying the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statmart.domain import CALENDAR
+from statmart.functions.sql_text import listed
 from statmart.operators.cleaning import clean_migration
 from statmart.operators.joins import join_lookup
 from statmart.operators.numbering import number_rows, top_per_group
 
 _KEY = ("country_name", "year")
 _ROW_KEY = ["fetched_at", "line_no"]
+_YEAR_COLUMNS = {year: f"in_{year}" for year in CALENDAR.years}
 
 
 def newest_delivery(deliveries: DataFrame) -> int | None:
@@ -54,15 +57,15 @@ def delivery_changes(
     reported too, as added at their ``last_updated``.
     """
     sequence = delivery_sequence(deliveries)
-    placed = join_lookup(_sums(deliveries), sequence, ["fetched_at"], spread_by=_KEY)
+    placed = join_lookup(_sums(deliveries), sequence, ["fetched_at"], spread_by=["country_name"])
     if baseline is not None:
         earliest = sequence.where("position = 1").select("fetched_at").scalar()
         added_at = "last_updated AS fetched_at" if from_empty else "NULL AS fetched_at"
-        before = baseline.selectExpr(*_KEY, "total_arrivals AS total", "0L AS position", added_at)
+        before = baseline.selectExpr(*_KEY, "total_arrivals", "0L AS position", added_at)
         placed = placed.unionByName(before.withColumn("replaced_at", earliest), allowMissingColumns=True)
     # A key has one sum per delivery, so the windows stay small. Of a baseline's repeats the greatest counts.
     by_key = "OVER (PARTITION BY country_name, year ORDER BY position, total)"
-    neighbours = placed.selectExpr(
+    neighbours = _by_year(placed.repartition("country_name")).selectExpr(
         "*",
         f"if(lag(position) {by_key} = position - 1, lag(total) {by_key}, NULL) AS previous",
         f"if(lead(position) {by_key} <= position + 1, NULL, replaced_at) AS removed_at",
@@ -107,14 +110,35 @@ def rollup_history(deliveries: DataFrame, sequence: DataFrame, baseline: DataFra
     after the baseline, from 1. Its columns are added to the rollups' rows.
     """
     placed = _sums(deliveries).join(F.broadcast(sequence), "fetched_at")
-    own = placed.selectExpr("* EXCEPT (total)", "total AS total_arrivals", "fetched_at AS last_updated")
-    rows = own.unionByName(baseline.selectExpr("*", "0L AS position"), allowMissingColumns=True)
+    before = baseline.selectExpr(*_KEY, "total_arrivals", "0L AS position", "last_updated AS fetched_at")
+    rows = _by_year(placed.unionByName(before, allowMissingColumns=True).repartition("country_name"))
     # A key has at most one row per delivery here, so the windows stay small.
     by_key = "OVER (PARTITION BY country_name, year ORDER BY position)"
-    is_same = f"lag(position) {by_key} = position - 1 AND lag(total_arrivals) {by_key} = total_arrivals"
-    changes = rows.withColumn("last_updated", F.expr(f"if({is_same}, NULL, last_updated)"))
-    return changes.withColumn("last_updated", F.expr(f"max(last_updated) {by_key}")).where("position > 0")
+    is_same = f"lag(position) {by_key} = position - 1 AND lag(total) {by_key} = total"
+    changes = rows.withColumn("changed_at", F.expr(f"if({is_same}, NULL, fetched_at)"))
+    return changes.selectExpr(
+        "fetched_at",
+        *_KEY,
+        *sequence.drop("fetched_at").columns,
+        "total AS total_arrivals",
+        f"max(changed_at) {by_key} AS last_updated",
+    ).where("position > 0")
 
 
 def _sums(deliveries: DataFrame) -> DataFrame:
-    return clean_migration(deliveries).groupBy("fetched_at", *_KEY).agg(F.expr("sum(arrivals) AS total"))
+    """One row per delivery and country, with a column for each year's sum; null for a year without rows.
+
+    In this form a country's name and delivery cross a shuffle once, instead of once for every year.
+    """
+    # Spark's pivot would first shuffle a row for every year.
+    sums = (f"sum(arrivals) FILTER (WHERE year = {year}) AS {name}" for year, name in _YEAR_COLUMNS.items())
+    return clean_migration(deliveries).groupBy("fetched_at", "country_name").agg(*map(F.expr, sums))
+
+
+def _by_year(sums: DataFrame) -> DataFrame:
+    """A row with ``year`` and ``total`` for each of the `_sums`, and for each row of a rollup among them."""
+    totals = _YEAR_COLUMNS | ({"year": "total_arrivals"} if "year" in sums.columns else {})
+    pairs = listed(f"{year}, {total}" for year, total in totals.items())
+    others = sums.drop("year", *totals.values()).columns
+    years = sums.select(*others, F.expr(f"stack({len(totals)}, {pairs}) AS (year, total)"))
+    return years.where("total IS NOT NULL")

@@ -7,7 +7,7 @@ import pytest
 
 from statmart.domain import CALENDAR
 from statmart.functions.times import in_utc
-from statmart.operators.deliveries import apply_changes, delivery_changes, merge_deliveries
+from statmart.operators.deliveries import apply_changes, delivery_changes, merge_deliveries, rollup_history
 from statmart.scratch import stage
 from statmart.session import literal_rows
 from tests.compare import assert_rows, plan_of
@@ -58,6 +58,12 @@ def rollup(spark):
     return lambda rows, updated=STORED_AT: literal_rows(spark, [(*row, updated) for row in rows], schema)
 
 
+@pytest.fixture
+def sequence(spark):
+    rows = [(n, in_utc(day(n))) for n in range(1, DAYS + 1)]
+    return literal_rows(spark, rows, "position bigint, fetched_at timestamp")
+
+
 @pytest.fixture
 def full_deliveries(deliveries):
     """Every year of every country, revised every day. One key holds half of the rows."""
@@ -88,6 +94,19 @@ def test_a_merge_shuffles_the_stored_rollup_once_and_its_changes_not_at_all(full
     assert_rows(merged, [(*key, DAYS, day(DAYS)) for key in KEYS])
 
 
+def test_the_changes_shuffle_a_countrys_years_as_one_row(full_deliveries):
+    changes = delivery_changes(full_deliveries)
+    assert shuffled_rows(changes) <= 2 * COUNTRIES * DAYS + SEQUENCE_ROWS
+    revised = [(n, *key, "revised", n) for n in range(2, DAYS + 1) for key in KEYS]
+    assert_rows(changes.drop("old_estimate"), dated(revised))
+
+
+def test_the_history_shuffles_a_countrys_years_as_one_row(full_deliveries, sequence, rollup):
+    history = rollup_history(full_deliveries, sequence, rollup(ODD_ROLLUP))
+    assert shuffled_rows(history) <= 2 * COUNTRIES * DAYS + len(ODD_ROLLUP)
+    assert history.count() == SUMS
+
+
 @pytest.mark.parametrize("undated", [[], [(None, "Alba", "2013", "1")]])
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_changes_tell_zero_from_absent_and_skip_unusable_rows(
@@ -123,3 +142,17 @@ def test_a_merge_keeps_what_is_unchanged_and_drops_what_is_missing(deliveries, r
     rows = deliveries(row for row in ODD_ROWS if row[0] <= last_day)
     for merged in (merge_deliveries(stored, rows), apply_changes(stored, delivery_changes(rows, stored))):
         assert_rows(merged, [(*row, day(n)) for n, *row in expected])
+
+
+def test_the_history_tells_zero_from_absent_and_skips_unusable_rows(deliveries, sequence, rollup):
+    rows = deliveries([*ODD_ROWS, (None, "Alba", "2013", "1")])
+    expected = [
+        *[(1, "Alba", 2013, 3, 0), (1, "Alba", 2026, 0, 1), (1, "Brio", 2020, 0, 1)],
+        *[(2, "Alba", 2013, 3, 0), (2, "alba", 2026, 0, 2), (2, "Brio", 2020, 8, 2)],
+        (4, "Alba", 2013, 3, 4),
+    ]
+    assert_rows(
+        rollup_history(rows, sequence, rollup(ODD_ROLLUP)),
+        [(day(n), name, year, n, total, day(since)) for n, name, year, total, since in expected],
+    )
+    assert rollup_history(deliveries([]), sequence, rollup(ODD_ROLLUP)).isEmpty()
